@@ -18,7 +18,7 @@ def _parser() -> argparse.ArgumentParser:
     project = argparse.ArgumentParser(add_help=False)
     project.add_argument("--root", default=".", help="the store, with config.json and the list in it (default: here)")
     project.add_argument("--sources", help="the folder with the source tables, as <table>.parquet")
-    project.add_argument("--municipalities", nargs="+", default=(), metavar="CODE", help="used if there is no list file")
+    project.add_argument("--municipalities", nargs="+", default=(), metavar="CODE", help="used without a list file")
 
     parser = argparse.ArgumentParser(prog="recorte", description="Municipal extracts of labour and company microdata.")
     parser.add_argument("--version", action="version", version=__version__)

@@ -59,6 +59,11 @@ def known(*names: str) -> Column:
     return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
 
+def sum_where(condition: Column, name: str) -> Column:
+    """Aggregate: the sum of a column over the rows that meet `condition`, 0 if none does."""
+    return F.sum(F.when(condition, F.col(name)).otherwise(0))
+
+
 def at_latest(frame: DataFrame, period: str) -> DataFrame:
     """The rows at the greatest value of `period`. That value is looked up first, so the filter reaches the scan."""
     latest = frame.agg(F.max(period).cast("string")).first()[0]

@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from recorte.functions.text import is_digits, zero_pad
+from recorte.functions.text import is_digits, matches, zero_pad
 
 MUNICIPALITY_DIGITS = 7
+MUNICIPALITY_CODE = f"[0-9]{{{MUNICIPALITY_DIGITS}}}"
 ACTIVITY_DIGITS = 7
 OCCUPATION_DIGITS = 6
 
@@ -18,7 +19,7 @@ MAN, WOMAN = "1", "2"
 
 def is_municipality_code(code: Column | str) -> Column:
     """Whether `code` has the shape of a municipality code. There is no check digit and no lookup."""
-    return is_digits(code, MUNICIPALITY_DIGITS)
+    return matches(code, MUNICIPALITY_CODE)
 
 
 def has_numeric_codes(records: DataFrame) -> bool:
@@ -73,6 +74,11 @@ def is_separation() -> Column:
     return F.col("saldo_movimentacao") == -1
 
 
+def starts_or_ends_job() -> Column:
+    """Whether a movement is an admission or a separation."""
+    return F.col("saldo_movimentacao").isin(1, -1)
+
+
 def net_jobs() -> Column:
     """Aggregate: admissions minus separations. Other movements add nothing."""
     return F.count_if(is_admission()) - F.count_if(is_separation())

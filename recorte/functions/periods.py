@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from recorte.frames import known
-from recorte.functions.text import zero_pad
+from recorte.functions.text import is_one_of, zero_pad
 
 MONTH_LABEL = "(-?[0-9]+)-(-?[0-9]+)"
 SECONDS_PER_DAY = 86_400
@@ -83,7 +83,7 @@ class Years(Grain):
         return F.col("ano").cast("long")
 
     def among(self, labels: Sequence[str]) -> Column:
-        return F.col("ano").isin([int(label) for label in labels])
+        return is_one_of("ano", [int(label) for label in labels])
 
     def within(self, label: Column, first: Column, last: Column) -> Column:
         year = label.try_cast("long")
@@ -111,7 +111,7 @@ class Months(Grain):
         for label in labels:
             year, month = re.fullmatch(MONTH_LABEL, label).groups()
             months_by_year[int(year)].append(int(month))
-        tests = ((F.col("ano") == year) & F.col("mes").isin(months) for year, months in months_by_year.items())
+        tests = (is_one_of("ano", [year]) & is_one_of("mes", months) for year, months in months_by_year.items())
         return functools.reduce(operator.or_, tests, F.lit(False))
 
 

@@ -1,5 +1,6 @@
 """Expressions for cleaning and formatting text."""
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column
@@ -39,6 +40,19 @@ def pipe_list(values: Column) -> Column:
     return F.array_join(F.sort_array(values).cast("array<string>"), "|")
 
 
+def _sql_literals(values: Sequence[str | int]) -> str:
+    """Codes, labels or integers as a SQL list. One call into the JVM builds it, where `lit` takes several for each."""
+    for value in values:
+        if not re.fullmatch(r"[\w+-]+", str(value), re.ASCII):
+            raise ValueError(f"{value!r} is not a plain code, label or integer.")
+    return ", ".join(map(repr, values))
+
+
 def text_array(values: Sequence[str]) -> Column:
-    """A literal array of text, with that type even when it is empty."""
-    return F.lit(list(values)).cast("array<string>")
+    """A literal array of plain codes or labels, typed as text even when it is empty."""
+    return F.expr(f"CAST(array({_sql_literals(values)}) AS array<string>)")
+
+
+def is_one_of(name: str, values: Sequence[str | int]) -> Column:
+    """`isin` for long lists of plain codes or integers."""
+    return F.expr(f"{name} IN ({_sql_literals(values)})") if values else F.lit(False)

@@ -11,12 +11,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, MOVEMENTS, REGISTRY, Dataset
-from recorte.operators.cells import expected_cells, stale_cells, unfinished_cells
+from recorte.functions.text import is_one_of
+from recorte.operators.cells import expected_cells, outdated_cells, stale_cells, unfinished_cells
 from recorte.operators.cohort import Cohort
 from recorte.operators.coverage import cell_coverage, clear_cells, member_counts
 from recorte.operators.enrichment import enrich
 from recorte.operators.periods import require_periods, time_axis
-from recorte.operators.slices import CELL, assign_cells, tag_regime
+from recorte.operators.slices import assign_cells, tag_regime
 from recorte.plans.sizing import estimate_bytes
 from recorte.settings import Settings
 from recorte.sinks.store import Store
@@ -45,7 +46,7 @@ def extract_dataset(
 ) -> str | None:
     """Bring one dataset of a store up to date. Returns the run in the manifest, or None if nothing had to be done.
 
-    Without `settings.overwrite`, a stored cell is written again only if it lost a file or its batch has other
+    Unless the settings ask for more, a stored cell is written again only if it lost a file or its batch has other
     municipalities now. Cells of a changed batch that this run does not write are retired, so no record is ever in two
     batches. `batches` limits the run to some batches, for splitting a very large extract into several commits.
     """
@@ -55,18 +56,19 @@ def extract_dataset(
     require_periods(labels, dataset, bounds)
 
     holdings = store.holdings(dataset)
-    pending = expected_cells(cohort, labels)
-    if batches is not None:
-        pending = pending.where(F.col("lote").isin(list(batches)))
-    if store.has_entries(dataset) and not settings.overwrite:
-        pending = unfinished_cells(pending, holdings)
-        labels = pending.agg(F.sort_array(F.collect_set("periodo"))).first()[0]
+    in_scope = F.lit(True) if batches is None else is_one_of("lote", list(batches))
+    if store.has_entries(dataset) and not (settings.overwrite or settings.refresh):
+        labels = _periods_of(unfinished_cells(expected_cells(cohort, labels).where(in_scope), holdings))
     if settings.estimate:
         size = estimate_bytes(sources, dataset, labels)
         log.info("%s: %d period(s) to read, %s bytes", dataset.title, len(labels), "unknown" if size is None else size)
 
-    coverage = cell_coverage(member_counts(source, dataset, cohort, labels), dataset, settings.coverage)
-    cells, failure = clear_cells(materialize(pending.join(coverage, CELL)), dataset, settings.coverage)
+    due = cell_coverage(member_counts(source, dataset, cohort, labels), dataset, settings.coverage).where(in_scope)
+    if not settings.overwrite:
+        due = outdated_cells(due, holdings) if settings.refresh else unfinished_cells(due, holdings)
+    cells, failure = clear_cells(materialize(due), dataset, settings.coverage)
+    if settings.refresh or failure:
+        labels = _periods_of(cells)
     run = store.write(dataset, cell_records(sources, cohort, dataset, labels), cells, stale_cells(holdings, cohort))
     if failure:
         raise failure
@@ -75,10 +77,13 @@ def extract_dataset(
 
 def cell_records(sources: Sources, cohort: Cohort, dataset: Dataset, labels: Sequence[str]) -> DataFrame:
     """The cohort's records of some periods as a store keeps them: movements tagged, establishments enriched."""
-    selected = dataset.grain.among(labels)
-    records = assign_cells(sources.records(dataset).where(selected), dataset, cohort)
+    records = assign_cells(sources.records(dataset).where(dataset.grain.among(labels)), dataset, cohort)
     if dataset is MOVEMENTS:
         return tag_regime(records)
     if dataset is REGISTRY:
-        return enrich(records, sources.companies.where(selected), sources.tax_regimes)
+        return enrich(records, sources.companies, sources.tax_regimes)
     return records
+
+
+def _periods_of(cells: DataFrame) -> list[str]:
+    return cells.agg(F.sort_array(F.collect_set("periodo"))).first()[0]

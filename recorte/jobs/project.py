@@ -1,6 +1,6 @@
 """The entry point: a folder with a settings file and a municipality list, which is also the root of its store."""
 
-import json
+import posixpath
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -12,14 +12,12 @@ from recorte.jobs.extract import extract
 from recorte.jobs.validate import validate_store
 from recorte.operators.cohort import Cohort
 from recorte.plans.dry_run import dry_run as write_plans
-from recorte.settings import DEFAULT_BATCH_SIZE, Settings
+from recorte.settings import SETTINGS_FILE, Settings, SettingsFile
 from recorte.sinks.store import Store
-from recorte.sources.filesystem import exists, read_text
+from recorte.sources.filesystem import exists, qualify, read_text
 from recorte.sources.municipality_list import read_municipality_list
 from recorte.sources.tables import Sources
 
-SETTINGS_FILE = "config.json"
-DEFAULT_LIST_FILE = "municipios.csv"
 JOBS = {"rais": (LINKS, EMPLOYERS), "caged": (MOVEMENTS,), "cnpj": (REGISTRY,), "all": DATASETS}
 
 
@@ -43,17 +41,13 @@ class Project:
         """
         store = Store(spark, root)
         settings_file = f"{store.root}/{SETTINGS_FILE}"
-        values = json.loads(read_text(settings_file)) if exists(settings_file) else {}
-        values = {key: value for key, value in values.items() if value is not None}
-        settings = Settings.from_mapping(values)
-
-        batch_size = int(values.get("lote_tamanho", DEFAULT_BATCH_SIZE))
-        list_file = f"{store.root}/{values.get('arquivo_municipios', DEFAULT_LIST_FILE)}"
+        given = SettingsFile(read_text(settings_file)) if exists(settings_file) else SettingsFile()
+        list_file = qualify(spark, posixpath.join(store.root, given.list_file))
         if exists(list_file):
-            cohort = Cohort.from_list(read_municipality_list(spark, list_file), batch_size)
+            cohort = Cohort.from_list(read_municipality_list(spark, list_file), given.batch_size)
         else:
-            cohort = Cohort.from_codes(spark, inline, batch_size)
-        return cls(Sources(spark, source_folder, values.get("fontes")), cohort.require_valid(), store, settings)
+            cohort = Cohort.from_codes(spark, inline, given.batch_size)
+        return cls(Sources(spark, source_folder, given.locations), cohort.require_valid(), store, given.settings)
 
     def run(self, job: str = "all", dry_run: bool = False) -> DataFrame:
         """Run one of `JOBS` and return its cells. A dry run returns the plan, and writes nothing but the plan."""

@@ -10,11 +10,12 @@ from recorte.functions.names import cell_name
 from recorte.operators import inventory
 from recorte.operators.cohort import Cohort
 from recorte.operators.slices import CELL
-from recorte.sinks.reports import write_report
+from recorte.sinks.reports import write_reports
 from recorte.sinks.store import RUN, Store, is_data_file, with_cell_of_path
 from recorte.sources.files import inspect_files
 from recorte.workspace import materialize
 
+MANIFEST_REPORT = "manifesto_execucoes"
 FAILURES = {
     inventory.UNREADABLE_FILE: "{detail} is not a Parquet file.",
     inventory.EMPTY_FILE: "{detail} has no rows.",
@@ -31,13 +32,13 @@ def inspect_store(store: Store) -> DataFrame:
     """
     files = materialize(store.files())
     in_cells = with_cell_of_path(inventory.dataset_files(files)).join(store.cells(), ["tipo", RUN, *CELL], "left_semi")
-    in_cells = in_cells.withColumn("particao", F.when(is_data_file(), cell_name())).drop(RUN)
+    in_cells = in_cells.withColumn("particao", F.when(is_data_file(F.col("arquivo")), cell_name())).drop(RUN)
     named = inventory.candidates(files).unionByName(in_cells)
     return materialize(inspect_files(named, store.root, only=F.col("particao").isNotNull()))
 
 
 def validate_store(store: Store, cohort: Cohort) -> DataFrame:
-    """Replace the store's index and its list of misnamed files, and return the index.
+    """Replace the store's CSV reports (index, misnamed files and a copy of the manifest), and return the index.
 
     An unreadable or empty file fails before the reports are written. Batches that the cohort does not have fail
     after that, and misnamed files last. Absent cells are no fault.
@@ -53,9 +54,14 @@ def validate_store(store: Store, cohort: Cohort) -> DataFrame:
     if not result.reports_written:
         raise failure()
     index = materialize(inventory.index_files(inspected).drop("id_acervo"))
-    write_report(index.orderBy("position").drop("position"), store.control_folder, inventory.INDEX_REPORT)
-    misnamed = inventory.misnamed_files(inspected).drop("id_acervo").orderBy("arquivo_fora_padrao")
-    write_report(misnamed, store.control_folder, inventory.MISNAMED_REPORT)
+    write_reports(
+        store.control_folder,
+        {
+            inventory.INDEX_REPORT: index.orderBy("position").drop("position"),
+            inventory.MISNAMED_REPORT: inventory.misnamed_files(inspected.orderBy("arquivo")).drop("id_acervo"),
+            MANIFEST_REPORT: store.manifest().drop("esquema").orderBy(RUN, *CELL, "arquivo"),
+        },
+    )
     if result.verdict != inventory.OK:
         raise failure()
     return index

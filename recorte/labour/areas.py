@@ -22,7 +22,8 @@ def labour_market_areas(links: DataFrame) -> DataFrame:
     )
     ties = flows.groupBy("src").agg(F.min_by("dst", F.struct(-F.col("count"), "dst")).alias("dst"))
     places = flows.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
-    areas = places.join(connected_components(ties), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    tied = places.join(connected_components(ties), "node", "left")
+    areas = tied.withColumn("component", F.coalesce("component", "node"))
     return (
         with_component_size(areas)
         .join(ties.toDF("node", "dominant"), "node", "left")

@@ -15,6 +15,7 @@ from recorte.functions.codes import (
     is_occupation_code,
     is_separation,
     net_jobs,
+    starts_or_ends_job,
 )
 from recorte.functions.periods import is_calendar_month, month_number
 
@@ -23,7 +24,7 @@ def monthly_job_balance(movements: DataFrame) -> DataFrame:
     """Per municipality and month: admissions, separations, their balance, and its sums over the year and 12 months."""
     timeline = Window.partitionBy("id_municipio").orderBy(month_number())
     return (
-        movements.where(known("id_municipio") & is_calendar_month() & (is_admission() | is_separation()))
+        movements.where(known("id_municipio") & is_calendar_month() & starts_or_ends_job())
         .groupBy("id_municipio", "ano", "mes")
         .agg(
             F.count_if(is_admission()).alias("admissions"),

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recorte.frames import at_latest, known
+from recorte.frames import at_latest, known, sum_where
 from recorte.functions.codes import division, exact_product, is_activity_code, is_year_end_job
 from recorte.workspace import broadcast_if_small, materialize
 
@@ -19,8 +19,10 @@ def jobs_by_division(links: DataFrame, *keys: str) -> DataFrame:
 
 
 def _with_shares(jobs: DataFrame, scope: Sequence[str], industry: str) -> DataFrame:
-    """Add an industry's share of a municipality's jobs and of all jobs, as the exact numerators `local_share` and
-    `national_share` over one common denominator."""
+    """Add an industry's share of a municipality's jobs and of all jobs.
+
+    `local_share` and `national_share` are exact numerators over one common denominator.
+    """
     jobs = materialize(jobs)
     national = (
         jobs.groupBy(*scope, industry)
@@ -55,9 +57,13 @@ def shift_share(links: DataFrame) -> DataFrame:
     division in the country. The three steps from start to end are national trend, industry mix and local performance.
     """
     jobs = materialize(jobs_by_division(links, "ano", "id_municipio"))
-    years = dict(zip(("start", "end"), jobs.agg(F.min("ano"), F.max("ano")).first(), strict=True))
-    at_ends = [F.sum(F.when(F.col("ano") == year, F.col("jobs")).otherwise(0)).alias(end) for end, year in years.items()]
-    local = jobs.where(F.col("ano").isin(*years.values())).groupBy("id_municipio", "division").agg(*at_ends)
+    first, last = jobs.agg(F.min("ano"), F.max("ano")).first()
+    at_start, at_end = F.col("ano") == first, F.col("ano") == last
+    local = (
+        jobs.where(at_start | at_end)
+        .groupBy("id_municipio", "division")
+        .agg(sum_where(at_start, "jobs").alias("start"), sum_where(at_end, "jobs").alias("end"))
+    )
     growth = F.try_divide(F.sum("end"), F.sum("start"))
     return (
         local.join(local.groupBy("division").agg(growth.alias("growth")), "division")

@@ -27,7 +27,9 @@ def pay_inequality(links: DataFrame) -> DataFrame:
     group = ["ano", "id_municipio"]
     pays = paid_jobs(links, *group).groupBy(*group, "pay").agg(F.count("*").alias("holders"))
     pay, holders = F.col("pay"), F.col("holders")
-    ranked = with_running_total(pays, group, ["pay"], F.floor(F.log2(pay) * BANDS_PER_DOUBLING), holders)
+    # Never null in fact. Saying so keeps a null check out of one of the two reads, which can then share their scan.
+    band = F.coalesce(F.floor(F.log2(pay) * BANDS_PER_DOUBLING), F.lit(0))
+    ranked = with_running_total(pays, group, ["pay"], band, holders)
     up_to, jobs = F.col("running_total"), F.col("group_total")
     below, above = up_to - holders, jobs - up_to
 

@@ -7,7 +7,8 @@ WITH RECURSIVE holdings AS MATERIALIZED (
             AND regexp_full_match(cnae_2_subclasse, '[0-9]{7}')
         GROUP BY ALL
     )
-    QUALIFY jobs * sum(jobs) OVER () >= sum(jobs) OVER (PARTITION BY activity) * sum(jobs) OVER (PARTITION BY id_municipio)
+    QUALIFY jobs * sum(jobs) OVER ()
+        >= sum(jobs) OVER (PARTITION BY activity) * sum(jobs) OVER (PARTITION BY id_municipio)
 ), ties AS MATERIALIZED (
     SELECT 'm' || id_municipio AS node, 'a' || activity AS other FROM holdings
     UNION ALL SELECT 'a' || activity, 'm' || id_municipio FROM holdings

@@ -1,5 +1,6 @@
 WITH jobs AS (
-    SELECT *, if(isfinite(valor_remuneracao_media) AND valor_remuneracao_media > 0, valor_remuneracao_media, NULL) AS pay
+    SELECT *, if(isfinite(valor_remuneracao_media)
+        AND valor_remuneracao_media > 0, valor_remuneracao_media, NULL) AS pay
     FROM rais_vinculos
     WHERE vinculo_ativo_3112 = 1 AND ano IS NOT NULL
 ), areas AS (

@@ -11,7 +11,8 @@ FROM (
     GROUP BY ALL
 )
 FULL JOIN (
-    SELECT ano, workplace AS id_municipio, count(*) AS worked, count(*) FILTER (workplace <> jobs.id_municipio) AS received
+    SELECT ano, workplace AS id_municipio, count(*) AS worked,
+        count(*) FILTER (workplace <> jobs.id_municipio) AS received
     FROM jobs
     GROUP BY ano, workplace
 ) USING (ano, id_municipio)

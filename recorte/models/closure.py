@@ -41,8 +41,10 @@ def closure_risk(establishments: DataFrame, companies: DataFrame, tax_regimes: D
 
     # The traits are coarse, so the optimizer iterates over their distinct combinations and not over establishments.
     examples = cases.where(~is_scored & known("stopped"))
-    examples = materialize(examples.groupBy(*NUMBERS, *CATEGORIES, F.col("stopped").cast("double").alias("label")).count())
-    total, stops = (value or 0 for value in examples.agg(F.sum("count"), F.sum(F.col("label") * F.col("count"))).first())
+    label = F.col("stopped").cast("double").alias("label")
+    examples = materialize(examples.groupBy(*NUMBERS, *CATEGORIES, label).count())
+    by_label = dict(examples.groupBy("label").sum("count").collect())
+    total, stops = sum(by_label.values()), by_label.get(1.0, 0)
     if stops in (0, total):
         return cases.where(is_scored).select("cnpj", F.lit((stops + 1) / (total + 2)).alias("risk"), "stopped")
     model = LogisticRegression(weightCol="count", regParam=PRIOR_WEIGHT / total, tol=1e-4).fit(_with_features(examples))

@@ -59,8 +59,9 @@ def _k_means(points: DataFrame, clusters: int) -> DataFrame:
     if clusters == 1:
         return points.withColumn("group", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("profile"))
-    starts = [KMeans(k=clusters, seed=seed, maxIter=100, weightCol="weight", predictionCol="group") for seed in range(STARTS)]
-    models = concurrently(points.sparkSession, [partial(start.fit, vectors) for start in starts])
+    k_means = partial(KMeans, k=clusters, maxIter=100, weightCol="weight", predictionCol="group")
+    fits = [partial(k_means(seed=seed).fit, vectors) for seed in range(STARTS)]
+    models = concurrently(points.sparkSession, fits)
     return min(models, key=lambda model: model.summary.trainingCost).transform(vectors)
 
 

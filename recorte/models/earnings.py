@@ -13,10 +13,12 @@ from recorte.functions.codes import MAN, WOMAN
 from recorte.labour.pay import paid_jobs
 
 TERMS = ["schooling", "age", "age_squared", "woman", "log_hours"]
-FIT = pa.schema({"ano": pa.int32(), "links": pa.int64()} | dict.fromkeys(["intercept", *TERMS, "r_squared"], pa.float64()))
+ESTIMATES = ["intercept", *TERMS, "r_squared"]
+FIT = pa.schema({"ano": pa.int32(), "links": pa.int64()} | dict.fromkeys(ESTIMATES, pa.float64()))
 MIN_LINKS = 30
-# Terms whose correlations have an eigenvalue this small are collinear but for floating-point noise.
-COLLINEAR = 1e-12
+# But for floating-point noise, a variable with a relative spread this small is constant, and terms whose
+# correlations have an eigenvalue this small are collinear.
+CONSTANT, COLLINEAR = 1e-13, 1e-10
 
 
 def pay_regression(links: DataFrame) -> DataFrame:
@@ -57,7 +59,7 @@ def _solve(ano: int, links: int, means: list[float], covariances: list[float]) -
     covariance[np.triu_indices(len(means))] = covariances
     covariance += np.triu(covariance, 1).T
     spread = np.sqrt(np.diag(covariance))
-    if not spread.all():
+    if (spread <= CONSTANT * np.abs(means)).any():
         return None
     correlation = covariance / np.outer(spread, spread)
     among_terms, with_pay = correlation[:-1, :-1], correlation[:-1, -1]
@@ -65,4 +67,5 @@ def _solve(ano: int, links: int, means: list[float], covariances: list[float]) -
         return None
     standardized = np.linalg.solve(among_terms, with_pay)
     slopes = standardized * spread[-1] / spread[:-1]
-    return dict(zip(FIT.names, [ano, links, means[-1] - slopes @ means[:-1], *slopes, standardized @ with_pay], strict=True))
+    estimates = [means[-1] - slopes @ means[:-1], *slopes, standardized @ with_pay]
+    return {"ano": ano, "links": links} | dict(zip(ESTIMATES, estimates, strict=True))

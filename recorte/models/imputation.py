@@ -1,47 +1,44 @@
 """Filling in the pay that employers did not declare."""
 
-from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recorte.frames import column
-from recorte.functions.codes import declared_amount, division, is_occupation_code
+from recorte.functions.codes import MAN, WOMAN, declared_amount, division, is_occupation_code
+from recorte.functions.text import matches
+from recorte.models.ridge import fit_ridge
 
 PAY = "valor_remuneracao_media"
-# Some 300 categories share these slots. So few keep the normal equations small enough to solve from a single pass.
-CATEGORY_SLOTS = 1024
-RIDGE = 1e-3
+PENALTY_ROWS = 5.0
 TYPICAL_AGE, FULL_TIME_HOURS = 35, 44
 # The range of logarithms whose power is a finite double above 0.
 LOG_LIMIT = 700.0
 
 
-def _with_features(links: DataFrame, target_year: int) -> DataFrame:
-    def plausible(name: str, low: int, high: int) -> Column:
-        return F.when(F.col(name).between(low, high), F.col(name))
+def _plausible(name: str, low: int, high: int, otherwise: int) -> Column:
+    return F.when(F.col(name).between(low, high), F.col(name)).otherwise(otherwise)
 
-    age, hours = plausible("idade", 10, 100), plausible("quantidade_horas_contratadas", 1, 100)
-    decades = (F.coalesce(age, F.lit(TYPICAL_AGE)) - TYPICAL_AGE) / 10
-    numbers = {
-        "_years": F.col("ano").cast("double") - target_year,
-        "_age": decades,
-        "_age_squared": decades * decades,
-        "_hours": F.log(F.coalesce(hours, F.lit(FULL_TIME_HOURS)) / FULL_TIME_HOURS),
-        "_tenure": F.log1p(F.coalesce(plausible("tempo_emprego", 0, 1200), F.lit(0))),
+
+def _numbers(target_year: int | None) -> dict[str, Column]:
+    decades = (_plausible("idade", 10, 100, TYPICAL_AGE) - TYPICAL_AGE) / 10
+    return {
+        "years": F.col("ano").cast("double") - F.lit(target_year),
+        "age": decades,
+        "age_squared": decades * decades,
+        "hours": F.log(_plausible("quantidade_horas_contratadas", 1, 100, FULL_TIME_HOURS) / FULL_TIME_HOURS),
+        "tenure": F.log1p(_plausible("tempo_emprego", 0, 1200, 0)),
     }
-    categories = {
-        "_schooling": F.col("grau_instrucao"),
-        "_sex": F.col("sexo"),
-        "_state": F.col("sigla_uf"),
-        "_division": division("cnae_2_subclasse"),
-        "_occupation": F.when(is_occupation_code("cbo_2002"), F.substring("cbo_2002", 1, 2)),
-        "_unknown": F.concat(age.isNull().cast("string"), hours.isNull().cast("string")),
+
+
+def _categories() -> dict[str, Column]:
+    """Each is cut down to a shape with few levels; anything else is one more level."""
+    levels = {
+        "schooling": _plausible("grau_instrucao", 1, 11, 0).cast("string"),
+        "sex": F.when(F.col("sexo").isin(MAN, WOMAN), F.col("sexo")),
+        "state": F.when(matches("sigla_uf", "[A-Z]{2}"), F.col("sigla_uf")),
+        "division": division("cnae_2_subclasse"),
+        "occupation": F.when(is_occupation_code("cbo_2002"), F.substring("cbo_2002", 1, 1)),
     }
-    as_text = {name: F.coalesce(value.cast("string"), F.lit("")) for name, value in categories.items()}
-    hasher = FeatureHasher(numFeatures=CATEGORY_SLOTS, inputCols=list(categories), outputCol="_categories")
-    assembler = VectorAssembler(inputCols=[*numbers, "_categories"], outputCol="_features")
-    return assembler.transform(hasher.transform(links.withColumns(numbers | as_text)))
+    return {name: F.coalesce(level, F.lit("other")) for name, level in levels.items()}
 
 
 def impute_pay(links: DataFrame) -> DataFrame:
@@ -53,18 +50,11 @@ def impute_pay(links: DataFrame) -> DataFrame:
     latest = links.agg(F.max("ano")).first()[0]
     pay = declared_amount(PAY)
     training = links.where((F.col("ano") < latest) & pay.isNotNull())
-    if training.isEmpty():
-        scored = links.limit(0).withColumn("_log_pay", F.lit(0.0))
-    else:
-        regression = LinearRegression(
-            featuresCol="_features", labelCol="_label", predictionCol="_log_pay", regParam=RIDGE, solver="normal"
-        )
-        model = regression.fit(_with_features(training, latest).withColumn("_label", F.log(pay)))
-        scored = model.transform(_with_features(links.where(F.col("ano") == latest), latest))
-    predicted = F.exp(F.least(F.greatest("_log_pay", F.lit(-LOG_LIMIT)), F.lit(LOG_LIMIT)))
-    return scored.select(
-        *map(column, links.columns),
-        predicted.alias("predicted_pay"),
-        pay.isNull().alias("imputed"),
-        F.coalesce(pay, predicted).alias("filled_pay"),
+    log_pay = fit_ridge(training, F.log(pay), _numbers(latest), _categories(), PENALTY_ROWS)
+    if log_pay is None:
+        links, log_pay = links.limit(0), F.lit(0.0)
+    return (
+        links.where(F.col("ano") == latest)
+        .withColumn("predicted_pay", F.exp(F.least(F.greatest(log_pay, F.lit(-LOG_LIMIT)), F.lit(LOG_LIMIT))))
+        .withColumns({"imputed": pay.isNull(), "filled_pay": F.coalesce(pay, "predicted_pay")})
     )

@@ -3,8 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from recorte.frames import column, known
-from recorte.functions.codes import is_admission, is_municipality_code, is_separation, net_jobs
+from recorte.frames import column
+from recorte.functions.codes import is_municipality_code, net_jobs, starts_or_ends_job
 from recorte.functions.periods import is_calendar_month, month_number, year_and_month
 from recorte.workspace import materialize
 
@@ -67,7 +67,7 @@ def seasonally_adjusted_balance(movements: DataFrame) -> DataFrame:
 
 def _monthly_series(movements: DataFrame) -> DataFrame:
     """Every municipality in every source month: `net` as reported, and `balance` and `volume` with each load once."""
-    used = movements.where(is_municipality_code("id_municipio") & is_calendar_month() & (is_admission() | is_separation()))
+    used = movements.where(is_municipality_code("id_municipio") & is_calendar_month() & starts_or_ends_job())
     # A second load repeats everything but perhaps the time of loading.
     record = F.xxhash64(*(column(name) for name in movements.columns if name != "carregado_em"))
     state_month = [F.coalesce("sigla_uf", F.lit("")).alias("state"), month_number().alias("month")]

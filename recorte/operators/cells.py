@@ -19,6 +19,12 @@ def unfinished_cells(expected: DataFrame, holdings: DataFrame) -> DataFrame:
     return expected.join(holdings.where("intact"), [*CELL, "lote_hash"], "left_anti")
 
 
+def outdated_cells(counted: DataFrame, holdings: DataFrame) -> DataFrame:
+    """The unfinished cells, and those whose source has other `linhas` now than when they were written."""
+    as_written = holdings.where("intact").withColumnRenamed("linhas_fonte", "linhas")
+    return counted.join(as_written, [*CELL, "lote_hash", "linhas"], "left_anti")
+
+
 def stale_cells(holdings: DataFrame, cohort: Cohort) -> DataFrame:
     """The stored cells, of any period, whose batch has other municipalities now or no longer exists."""
     return holdings.join(cohort.batches(), ["lote", "lote_hash"], "left_anti")

@@ -1,6 +1,7 @@
 """The cohort: the municipalities to extract, in the order of their list and cut into batches."""
 
 import math
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass
 
@@ -9,15 +10,15 @@ from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
 from recorte.frames import local_frame, require_columns
-from recorte.functions.codes import has_numeric_codes, is_municipality_code, municipality_code
-from recorte.functions.text import pipe_list, strip
+from recorte.functions.codes import MUNICIPALITY_CODE, has_numeric_codes, is_municipality_code, municipality_code
+from recorte.functions.text import is_one_of, pipe_list, strip
 from recorte.operators.ranking import with_position
 from recorte.settings import DEFAULT_BATCH_SIZE
 from recorte.workspace import broadcast_if_small, materialize
 
 # A list up to this long becomes a constant of the query plans. Brazil has under 6,000 municipalities.
 MAX_CONSTANT_CODES = 20_000
-# A list up to this long is also handed to the scan, which can then skip partitions and row groups.
+# A list of proper codes up to this long is also handed to the scan, which can then skip partitions and row groups.
 MAX_PUSHED_CODES = 1_000
 MAX_CODES_IN_MESSAGE = 100
 
@@ -27,6 +28,11 @@ def batch_number(position: Column, batch_size: Column | int) -> Column:
     return (F.floor((position - 1) / batch_size) + 1).cast("int")
 
 
+def batch_fingerprint() -> Column:
+    """Aggregate over a batch's members: `lote_hash`, which changes exactly when its set of codes does."""
+    return F.sha2(pipe_list(F.collect_list("id_municipio")), 256).alias("lote_hash")
+
+
 def clean_list(codes: Column) -> Column:
     """The cohort in an array of codes: stripped, without nulls and blanks, first occurrences in order."""
     stripped = F.transform(F.coalesce(codes, F.array()), strip)
@@ -65,7 +71,8 @@ class Cohort:
             size = len(codes)
             schema = "id_municipio string, position int"
             numbered = local_frame(listing.sparkSession, schema, id_municipio=codes, position=range(1, size + 1))
-            pushed = codes if size <= MAX_PUSHED_CODES else None
+            all_proper = all(re.fullmatch(MUNICIPALITY_CODE, code) for code in codes)
+            pushed = codes if all_proper and size <= MAX_PUSHED_CODES else None
         else:
             numbered = materialize(with_position(firsts, [], order, F.shiftright("linha", 16)).drop("linha"))
             size, pushed = numbered.count(), None
@@ -102,9 +109,8 @@ class Cohort:
         return self
 
     def batches(self) -> DataFrame:
-        """`lote` and `lote_hash`, a fingerprint of the batch's set of codes that shows when the list was edited."""
-        fingerprint = F.sha2(pipe_list(F.collect_list("id_municipio")), 256)
-        return self.members.groupBy("lote").agg(fingerprint.alias("lote_hash"))
+        """`lote` and `lote_hash` of every batch."""
+        return self.members.groupBy("lote").agg(batch_fingerprint())
 
     def restrict(self, records: DataFrame) -> DataFrame:
         """The records whose `id_municipio` is exactly a cohort code. Source codes are never stripped."""
@@ -123,7 +129,5 @@ class Cohort:
     def _prefiltered(self, records: DataFrame) -> DataFrame:
         if self.pushed_codes is None:
             return records
-        codes = list(self.pushed_codes)
-        if has_numeric_codes(records):
-            codes = [int(code) for code in codes if code.isdecimal() and code == f"{int(code):07d}"]
-        return records.where(F.col("id_municipio").isin(codes))
+        codes = list(map(int, self.pushed_codes)) if has_numeric_codes(records) else self.pushed_codes
+        return records.where(is_one_of("id_municipio", codes))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from recorte.datasets import REGISTRY, Dataset
 from recorte.errors import CoverageError, CoverageWarning, EmptySnapshotError
 from recorte.functions.text import pipe_list
-from recorte.operators.cohort import Cohort
+from recorte.operators.cohort import Cohort, batch_fingerprint
 from recorte.operators.periods import census, for_each_period
 from recorte.operators.slices import CELL, select_slice
 from recorte.settings import CoverageMode
@@ -28,24 +28,24 @@ def member_counts(records: DataFrame, dataset: Dataset, cohort: Cohort, labels:
 
 
 def cell_coverage(counts: DataFrame, dataset: Dataset, mode: CoverageMode = CoverageMode.WARNING) -> DataFrame:
-    """From `member_counts`, per cell: its `linhas`, those of its whole period, and who is missing.
+    """From `member_counts`, per cell: its `lote_hash`, its `linhas`, and who is missing.
 
     `municipios_faltantes` lists the batch's codes without a row. For the registry, `municipios_faltantes_snapshot`
-    does so for the whole cohort; elsewhere it is null. With coverage off, nobody counts as missing.
+    does so for the whole cohort, whose rows are `linhas_snapshot`; elsewhere it is null. With coverage off, nobody
+    counts as missing.
     """
     is_missing = (F.col("linhas") == 0) & F.lit(mode != CoverageMode.OFF)
     cells = counts.groupBy(*CELL).agg(
-        F.sum("linhas").alias("linhas"), F.collect_list(F.when(is_missing, F.col("id_municipio"))).alias("missing")
-    )
-    period = Window.partitionBy("periodo")
-    in_period = pipe_list(F.flatten(F.collect_list("missing").over(period)))
-    return cells.select(
-        *CELL,
-        "linhas",
-        F.sum("linhas").over(period).alias("linhas_periodo"),
-        pipe_list(F.col("missing")).alias(MISSING),
-        (in_period if dataset is REGISTRY else F.lit(None).cast("string")).alias(MISSING_IN_SNAPSHOT),
+        batch_fingerprint(),
+        F.sum("linhas").alias("linhas"),
+        F.collect_list(F.when(is_missing, F.col("id_municipio"))).alias("missing"),
     )
+    lists = {MISSING: pipe_list(F.col("missing")), MISSING_IN_SNAPSHOT: F.lit(None).cast("string")}
+    if dataset is REGISTRY:
+        snapshot = Window.partitionBy("periodo")
+        lists[MISSING_IN_SNAPSHOT] = pipe_list(F.flatten(F.collect_list("missing").over(snapshot)))
+        cells = cells.withColumn("linhas_snapshot", F.sum("linhas").over(snapshot))
+    return cells.withColumns(lists).drop("missing")
 
 
 class Clearance(NamedTuple):
@@ -64,7 +64,7 @@ def clear_cells(cells: DataFrame, dataset: Dataset, mode: CoverageMode) -> Clear
     strict = F.lit(mode == CoverageMode.STRICT)
     if dataset is REGISTRY:
         order = ["periodo"]
-        fails = (F.col("linhas_periodo") == 0) | (strict & (F.col(MISSING_IN_SNAPSHOT) != ""))
+        fails = (F.col("linhas_snapshot") == 0) | (strict & (F.col(MISSING_IN_SNAPSHOT) != ""))
     else:
         order = ["lote", F.length("periodo"), "periodo"]
         fails = strict & (F.col(MISSING) != "")
@@ -83,7 +83,7 @@ def clear_cells(cells: DataFrame, dataset: Dataset, mode: CoverageMode) -> Clear
 def _failure(cell: Row, dataset: Dataset) -> Exception:
     if dataset is not REGISTRY:
         return CoverageError(dataset.title, cell.periodo, cell.lote, cell[MISSING].split("|"))
-    if cell.linhas_periodo == 0:
+    if cell.linhas_snapshot == 0:
         return EmptySnapshotError(f"{dataset.title} {cell.periodo} has no record of any municipality of the cohort.")
     return CoverageError(dataset.title, cell.periodo, None, cell[MISSING_IN_SNAPSHOT].split("|"))
 

@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recorte.frames import column, make_room, require_columns
+from recorte.datasets import REGISTRY
+from recorte.frames import column, known, make_room, require_columns
+from recorte.functions.periods import SNAPSHOTS
 from recorte.sources.tables import COMPANIES, TAX_REGIMES
 from recorte.workspace import fits_broadcast, materialize
 
@@ -31,7 +33,8 @@ TAX_ATTRIBUTES = [
 
 def company_keys(establishments: DataFrame) -> DataFrame:
     """The distinct companies and snapshots of some establishments."""
-    return establishments.select(*COMPANY_KEY).dropna().distinct()
+    keys = require_columns(establishments, COMPANY_KEY, REGISTRY.table).select(*COMPANY_KEY)
+    return keys.where(known(*COMPANY_KEY)).distinct()
 
 
 def companies_of(companies: DataFrame, keys: DataFrame) -> DataFrame:
@@ -63,12 +66,14 @@ def add_tax_regime(establishments: DataFrame, tax_regimes: DataFrame) -> DataFra
 def enrich(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFrame) -> DataFrame:
     """The establishments' own columns followed by the six company and six tax attributes.
 
-    If the companies at hand are few, both national tables are cut down to them at their scans and never shuffled
-    whole. If they are many, that would save no shuffle, and the plain joins let adaptive execution split the
-    partition of a large chain.
+    Only their snapshots of the companies are read. If the companies at hand are few, both national tables are cut
+    down to them at their scans and never shuffled whole. If they are many, that would save no shuffle, and the plain
+    joins let adaptive execution split the partition of a large chain.
     """
     keys = materialize(company_keys(establishments))
-    if fits_broadcast(keys.count()):
+    per_snapshot = dict(keys.groupBy(SNAPSHOTS.label()).count().collect())
+    companies = companies.where(SNAPSHOTS.among(sorted(per_snapshot)))
+    if fits_broadcast(sum(per_snapshot.values())):
         companies = companies_of(companies, F.broadcast(keys))
         tax_regimes = tax_regimes_of(tax_regimes, F.broadcast(keys))
     return add_tax_regime(add_company(establishments, companies), tax_regimes)

@@ -75,7 +75,9 @@ def file_fault(batches: Column | None = None) -> Column:
         .when(F.col("linhas").isNull(), UNREADABLE)
         .when(F.col("linhas") <= 0, EMPTY)
     )
-    return fault if batches is None else fault.when(batches.isNotNull() & ~F.col("lote").between(1, batches), BATCH_RANGE)
+    if batches is None:
+        return fault
+    return fault.when(batches.isNotNull() & ~F.col("lote").between(1, batches), BATCH_RANGE)
 
 
 def judge_stores(stores: DataFrame, inspected: DataFrame) -> DataFrame:

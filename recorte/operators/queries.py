@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.datasets import EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Dataset
+from recorte.frames import union_all
 from recorte.functions.names import cell_name, cell_path
 from recorte.operators import enrichment
 from recorte.operators.cells import expected_cells
@@ -121,7 +122,9 @@ def partition_name(spark: SparkSession, folder: str) -> DataFrame:
     """The name of each of the cohort's cells, and its path in a store with one file per cell."""
     sources = Sources(spark, folder)
     cohort, axes = Cohort.from_list(sources.municipalities), time_axes(sources.each(distinct_periods))
-    cells = sources.each(lambda _, dataset: expected_cells(cohort, axes[dataset]).withColumn("tipo", F.lit(dataset.tipo)))
+    cells = union_all(
+        expected_cells(cohort, labels).withColumn("tipo", F.lit(dataset.tipo)) for dataset, labels in axes.items()
+    )
     return cells.select("tipo", *CELL, cell_name().alias("particao"), cell_path().alias("arquivo"))
 
 

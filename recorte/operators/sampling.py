@@ -1,26 +1,29 @@
 """An exact, repeatable stratified sample of rows that have no key."""
 
+import itertools
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recorte.frames import column
+from recorte.operators.ranking import with_position
 from recorte.workspace import as_lookup, materialize, spread
 
-# A stratum's tickets fall into up to 2^16 equal ranges, and only the one at the cut-off is ever sorted.
-RANGE_BITS = 16
+# The standard deviations by which a stratum's candidates should outnumber its places.
+SAFETY_MARGIN = 8
+CANDIDATES_PER_RANGE = 100_000
 COPIES_PER_TASK = 100_000
 
 
 def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Each row as a struct `row`, with a pseudo-random `ticket` that depends on its values alone.
+    """Each row as a struct `row`, with a `ticket` between 0 and 1 that looks random but depends on its values alone.
 
-    The copies of a row are numbered, so each has a ticket of its own.
+    The copies of a row are numbered, so each has a ticket of its own, and many copies are dealt out in blocks.
     """
     # A hash skips nulls, so which columns are null is hashed too.
     values = [part for name in rows.columns for part in (column(name), column(name).isNull())]
-    counted = materialize(
+    counted = (
         rows.groupBy(*map(column, rows.columns))
         .agg(F.count("*").alias("_copies"))
         .select(F.struct(*map(column, rows.columns)).alias("row"), F.xxhash64(*values).alias("digest"), "_copies")
@@ -32,37 +35,29 @@ def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
     return (
         few.unionByName(spread(many, "digest", "first"))
         .withColumn("copy", F.explode(F.sequence(first, F.least(copies, first + COPIES_PER_TASK - 1))))
-        .select("row", F.xxhash64(F.lit(seed), "digest", "copy").alias("ticket"))
+        .select("row", (F.xxhash64(F.lit(seed), "digest", "copy") / 2.0**64 + 0.5).alias("ticket"))
     )
 
 
 def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100, seed: int = 0) -> DataFrame:
     """Draw ceil(n / `one_in`) of the n rows of each stratum, without replacement, and add their `weight`.
 
-    Null is a stratum value like any other. The same rows give the same sample in any order or partitioning. The rows
-    with the lowest tickets win: counting tickets by range finds each stratum's cut-off without sorting it.
+    Null is a stratum value like any other. The same rows give the same sample in any order or partitioning: those
+    with the lowest tickets. As in Meng (2013), only the few rows whose ticket could be among them are ranked. Should a
+    stratum ever have too few such candidates, the margin is widened, so the size is always exact.
     """
-    tickets = _with_tickets(rows, seed).withColumns(
-        {
-            "stratum": F.struct(*(F.col("row")[name].alias(name) for name in strata)),
-            "range": F.shiftright("ticket", 64 - RANGE_BITS),
-        }
-    )
-    whole = Window.partitionBy("stratum")
-    size, up_to = F.sum("count").over(whole), F.sum("count").over(whole.orderBy("range"))
-    wanted = F.ceil(size / one_in)
-    cutoffs = as_lookup(
-        tickets.groupBy("stratum", "range")
-        .count()
-        .withColumns({"places": wanted - up_to + F.col("count"), "weight": size / wanted})
-        .where(F.col("places").between(1, F.col("count")))
-        .select("stratum", F.col("range").alias("cutoff"), "places", "weight")
-    )
-    entered = tickets.join(cutoffs, "stratum")
-    certain = entered.where(F.col("range") < F.col("cutoff"))
-    contested = (
-        entered.where(F.col("range") == F.col("cutoff"))
-        .withColumn("place", F.row_number().over(whole.orderBy("ticket", "row")))
-        .where(F.col("place") <= F.col("places"))
-    )
-    return certain.select("row.*", "weight").unionByName(contested.select("row.*", "weight"))
+    places = F.ceil(F.col("count") / one_in)
+    sizes = rows.groupBy(F.struct(*map(column, strata)).alias("stratum")).count().withColumn("places", places)
+    sizes = as_lookup(sizes)
+    stratum = F.struct(*(F.col("row")[name].alias(name) for name in strata))
+    tickets = _with_tickets(rows, seed).withColumn("stratum", stratum).join(sizes, "stratum")
+    likely_position = F.col("ticket") * F.col("count")
+    wanted = sizes.agg(F.sum("places")).first()[0] or 0
+
+    for margin in itertools.count(SAFETY_MARGIN, SAFETY_MARGIN):
+        candidates = materialize(tickets.where(likely_position <= F.pow(F.sqrt("places") + margin / 2, 2)))
+        ranges = F.floor(likely_position / CANDIDATES_PER_RANGE)
+        ranked = with_position(candidates, ["stratum"], ["ticket", "row"], ranges)
+        sample = materialize(ranked.where(F.col("position") <= F.col("places")))
+        if sample.count() == wanted:
+            return sample.select("row.*", (F.col("count") / F.col("places")).alias("weight"))

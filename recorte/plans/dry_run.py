@@ -12,7 +12,7 @@ from recorte.operators.cohort import Cohort
 from recorte.operators.periods import distinct_periods, require_periods, time_axes
 from recorte.plans.sizing import bytes_by_dataset, estimate_bytes
 from recorte.settings import Settings
-from recorte.sinks.reports import write_report
+from recorte.sinks.reports import write_reports
 from recorte.sources.tables import BLOCKS, Sources
 from recorte.workspace import materialize
 
@@ -27,10 +27,12 @@ def plan_extracts(
     Cells count whether stored already or not. `consultas` is the slices that are asked of the source: one per cell,
     but one per snapshot for the registry. However many they are, an extract serves them all from the same scan.
     """
+
+    def selected_periods(records: DataFrame, dataset: Dataset) -> DataFrame:
+        return distinct_periods(records, dataset, settings.bounds(dataset.grain))
+
     cohort.require_valid()
-    periods = materialize(
-        sources.each(lambda records, dataset: distinct_periods(records, dataset, settings.bounds(dataset.grain)), datasets)
-    )
+    periods = materialize(sources.each(selected_periods, datasets))
     axes = time_axes(periods)
     for dataset in datasets:
         require_periods(axes[dataset], dataset, settings.bounds(dataset.grain))
@@ -66,7 +68,10 @@ def dry_run(
 ) -> DataFrame:
     """`plan_extracts`, which also replaces the CSV plans of those datasets in `reports_folder`."""
     plan = materialize(plan_extracts(sources, cohort, settings, datasets))
-    for name, covered in PLAN_REPORTS.items():
-        if titles := [dataset.title for dataset in covered if dataset in datasets]:
-            write_report(plan.where(F.col("base").isin(titles)), reports_folder, name)
+    reports = {
+        name: plan.where(F.col("base").isin([dataset.title for dataset in covered]))
+        for name, covered in PLAN_REPORTS.items()
+        if set(covered) & set(datasets)
+    }
+    write_reports(reports_folder, reports)
     return plan

@@ -38,7 +38,7 @@ def _with_selection(stores: DataFrame, axes: Axes, *keep: str) -> DataFrame:
 
 
 def selected_periods(stores: DataFrame, axes: Axes) -> DataFrame:
-    """How many periods each store's bounds select of each dataset, the first and last, and whether none, which fails."""
+    """Per store and dataset: how many periods its bounds select, the first and the last. Selecting none fails."""
     return _with_selection(stores, axes).select(
         "id_acervo",
         "tipo",

@@ -1,8 +1,9 @@
 """How well the three registry tables fit together."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recorte.frames import column, free_name, known, sum_where
 from recorte.operators.enrichment import COMPANY_KEY, TAX_KEY
 
 
@@ -15,9 +16,6 @@ def registry_join_audit(establishments: DataFrame, companies: DataFrame, tax_reg
     def counted(table: DataFrame, key: list[str], name: str) -> DataFrame:
         return table.groupBy(*key).agg(F.count("*").alias(name))
 
-    def rows_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col("rows")).otherwise(0))
-
     company, tax = F.col("company_rows"), F.col("tax_rows")
     return (
         counted(establishments.where(F.col("data").isNotNull()), COMPANY_KEY, "rows")
@@ -27,10 +25,32 @@ def registry_join_audit(establishments: DataFrame, companies: DataFrame, tax_reg
         .groupBy("data")
         .agg(
             F.sum("rows").alias("linhas"),
-            rows_where(company == 0).alias("no_company"),
-            rows_where(company > 1).alias("many_companies"),
-            rows_where(tax == 0).alias("no_tax"),
-            rows_where(tax > 1).alias("many_tax"),
+            sum_where(company == 0, "rows").alias("no_company"),
+            sum_where(company > 1, "rows").alias("many_companies"),
+            sum_where(tax == 0, "rows").alias("no_tax"),
+            sum_where(tax > 1, "rows").alias("many_tax"),
             F.sum(F.col("rows") * F.greatest(company, F.lit(1)) * F.greatest(tax, F.lit(1))).alias("enriched_rows"),
         )
     )
+
+
+def key_conflicts(table: DataFrame, key: str) -> DataFrame:
+    """Per snapshot, how many values of `key` there are, how many repeat, and how many of those with differing rows.
+
+    Plain copies can be dropped before a join; conflicting rows need a rule, or word to the publisher.
+    """
+    copies = free_name("copies", table.columns)
+    return (
+        table.where(known("data", key))
+        .groupBy(*map(column, table.columns))
+        .agg(F.count("*").alias(copies))
+        .groupBy("data", key)
+        .agg(F.count("*").alias("variants"), F.sum(copies).alias("rows"))
+        .groupBy(F.lit(key).alias("key"), "data")
+        .agg(
+            F.count("*").alias("keys"),
+            F.count_if(F.col("rows") > 1).alias("repeated_keys"),
+            F.count_if(F.col("variants") > 1).alias("conflicting_keys"),
+            F.sum(F.col("rows") - 1).alias("surplus_rows"),
+        )
+    )

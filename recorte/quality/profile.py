@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recorte.datasets import DATASETS, Dataset
-from recorte.frames import column, free_name, make_room
+from recorte.frames import column, free_name, make_room, sum_where
 from recorte.functions.codes import is_municipality_code, municipality_code
 from recorte.functions.text import strip
 from recorte.sinks.versioned import VersionedTable
@@ -81,15 +81,14 @@ def column_profile(records: DataFrame, dataset: Dataset) -> DataFrame:
     )
     is_null = F.col("text").isNull() & F.col("whole").isNull() & F.col("real").isNull()
     is_string = F.col("index").isin([i for i, field in enumerate(fields) if isinstance(field.dataType, T.StringType)])
-    rows = F.col("count")
     profile = (
         values.groupBy(*values.columns)
         .count()
         .groupBy(*period, F.lit([field.name for field in fields])[F.col("index")].alias("column_name"))
         .agg(
-            F.sum(rows).alias("linhas"),
-            F.sum(F.when(is_null, rows).otherwise(0)).alias("nulls"),
-            F.sum(F.when(is_string & (strip("text") == ""), rows).otherwise(0)).alias("blanks"),
+            F.sum("count").alias("linhas"),
+            sum_where(is_null, "count").alias("nulls"),
+            sum_where(is_string & (strip("text") == ""), "count").alias("blanks"),
             F.count_if(~is_null).alias("distinct_values"),
         )
     )

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from recorte.operators.cohort import Cohort
 from recorte.operators.periods import census
-from recorte.quality import gaps, joins, profile, reconciliation
+from recorte.quality import gaps, joins, places, profile, reconciliation
 from recorte.sources.tables import Sources
 from recorte.workspace import new_folder
 
@@ -26,6 +26,16 @@ def unroutable_rows(spark: SparkSession, folder: str) -> DataFrame:
     return profile.quarantine_unroutable(Sources(spark, folder), new_folder(spark, "quarantine"))
 
 
+def recoverable_codes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every malformed municipality code in the sources, with the proper code that it can only stand for."""
+    return places.recoverable_codes(Sources(spark, folder).each(places.rows_by_place))
+
+
+def state_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The source rows that put a municipality in another state than most of its rows do."""
+    return places.state_conflicts(Sources(spark, folder).each(places.rows_by_place))
+
+
 def source_column_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Nulls, blanks and distinct values of every source column in every period."""
     return Sources(spark, folder).each(profile.column_profile)
@@ -42,6 +52,13 @@ def registry_join_audit(spark: SparkSession, folder: str) -> DataFrame:
     return joins.registry_join_audit(sources.establishments, sources.companies, sources.tax_regimes)
 
 
+def registry_key_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per snapshot, the establishments and companies that are listed more than once, alike or in conflict."""
+    sources = Sources(spark, folder)
+    of_establishments = joins.key_conflicts(sources.establishments, "cnpj")
+    return of_establishments.unionByName(joins.key_conflicts(sources.companies, "cnpj_basico"))
+
+
 def late_movement_revisions(spark: SparkSession, folder: str) -> DataFrame:
     """How late rows revise each month's job balance."""
     return reconciliation.late_revisions(Sources(spark, folder).movements)

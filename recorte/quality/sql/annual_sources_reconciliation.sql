@@ -5,7 +5,8 @@ SELECT *, active_links - declared_links AS difference,
         WHEN active_links = declared_links THEN 'equal'
         ELSE 'different'
     END AS status
-FROM (SELECT ano, id_municipio, count(*) FILTER (vinculo_ativo_3112 = 1) AS active_links FROM rais_vinculos GROUP BY ALL)
+FROM (SELECT ano, id_municipio, count(*) FILTER (vinculo_ativo_3112 = 1) AS active_links
+    FROM rais_vinculos GROUP BY ALL)
 FULL JOIN (
     SELECT ano, id_municipio, sum(coalesce(quantidade_vinculos_ativos, 0))::BIGINT AS declared_links
     FROM rais_estabelecimentos

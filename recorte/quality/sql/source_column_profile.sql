@@ -14,7 +14,8 @@ WITH cells AS (
     )
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (tipo, periodo))))
     UNION ALL
-    FROM (SELECT 'snapshot' AS tipo, data::VARCHAR AS periodo, COLUMNS(* EXCLUDE (data))::VARCHAR FROM cnpj_estabelecimentos)
+    FROM (SELECT 'snapshot' AS tipo, data::VARCHAR AS periodo, COLUMNS(* EXCLUDE (data))::VARCHAR
+        FROM cnpj_estabelecimentos)
     UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(* EXCLUDE (tipo, periodo))))
 )
 SELECT tipo, periodo, column_name, count(*) AS linhas, count(*) - count(value) AS nulls,

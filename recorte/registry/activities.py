@@ -9,14 +9,15 @@ from recorte.functions.text import strip
 from recorte.workspace import materialize, spread
 
 MIN_SHARED = 2
+CODES_PER_BLOCK = 32
 
 
 def activity_cooccurrence(establishments: DataFrame) -> DataFrame:
     """Pairs of activities that at least two active establishments of the latest snapshot share, with their lift.
 
     Establishments are never paired with each other. Those with the same set of codes are counted together, and a
-    set is bounded by the list of activity codes, not by the rows. Each code of a set goes, with the codes after it,
-    to a task of its own, so a long list is shared out, and pairs are summed there before they are shuffled.
+    set is bounded by the list of activity codes, not by the rows. A long set is shared out in blocks of codes, and
+    each task sums its pairs of codes before they are shuffled.
     """
     pieces = F.split(F.concat_ws(",", "cnae_fiscal_principal", "cnae_fiscal_secundaria"), ",")
     code_sets = materialize(
@@ -32,12 +33,12 @@ def activity_cooccurrence(establishments: DataFrame) -> DataFrame:
     )
     alone = code_sets.select(F.explode("codes").alias("code"), "count").groupBy("code").agg(F.sum("count"))
     everyone = code_sets.agg(F.sum("count")).scalar()
-    tails = code_sets.select("*", F.posexplode("codes").alias("index", "activity_a")).select(
-        "activity_a", "count", F.slice("codes", F.col("index") + 2, F.size("codes")).alias("later")
-    )
+    blocks = code_sets.withColumn("start", F.explode(F.sequence(F.lit(1), F.size("codes"), F.lit(CODES_PER_BLOCK))))
+    later_codes = F.slice("codes", F.col("start") + F.col("offset") + 1, F.size("codes"))
     together = (
-        spread(tails.where(F.size("later") > 0), "activity_a", "later")
-        .select("activity_a", F.explode("later").alias("activity_b"), "count")
+        spread(blocks.where(F.col("start") < F.size("codes")), "codes", "start")
+        .select("*", F.posexplode(F.slice("codes", F.col("start"), CODES_PER_BLOCK)).alias("offset", "activity_a"))
+        .select("activity_a", F.explode(later_codes).alias("activity_b"), "count")
         .groupBy("activity_a", "activity_b")
         .agg(F.sum("count").alias("establishments"))
         .where(F.col("establishments") >= MIN_SHARED)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from recorte.frames import at_latest, known
+from recorte.frames import at_latest, known, sum_where
 from recorte.functions.codes import BRANCH, HEAD_OFFICE, is_active_establishment
 from recorte.functions.text import strip
 from recorte.operators.graph import connected_components, page_rank, with_component_size
@@ -25,7 +25,8 @@ def outside_control(establishments: DataFrame) -> DataFrame:
     """
     place = ["data", "id_municipio"]
     presence = (
-        establishments.where(known(*place, "cnpj", "cnpj_basico") & (is_active_establishment() | _has_role(HEAD_OFFICE)))
+        establishments.where(known(*place, "cnpj", "cnpj_basico"))
+        .where(is_active_establishment() | _has_role(HEAD_OFFICE))
         .groupBy(*place, "cnpj_basico")
         .agg(
             F.count_distinct(F.when(is_active_establishment(), F.col("cnpj"))).alias("active"),
@@ -41,15 +42,11 @@ def outside_control(establishments: DataFrame) -> DataFrame:
     )
     seat, active = F.col("seat"), F.col("active")
     elsewhere = seat != F.col("id_municipio")
-
-    def units_where(condition: Column) -> Column:
-        return F.sum(F.when(condition, active).otherwise(0))
-
     return by_seat.groupBy(*place).agg(
         F.sum(active).alias("units"),
-        units_where(~elsewhere).alias("seat_here"),
-        units_where(elsewhere).alias("seat_elsewhere"),
-        units_where(seat.isNull()).alias("seat_unknown"),
+        sum_where(~elsewhere, "active").alias("seat_here"),
+        sum_where(elsewhere, "active").alias("seat_elsewhere"),
+        sum_where(seat.isNull(), "active").alias("seat_unknown"),
         F.min_by(seat, F.when(elsewhere, F.struct(-active, seat))).alias("main_seat"),
     )
 

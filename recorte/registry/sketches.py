@@ -19,7 +19,8 @@ def store_company_sketches(establishments: DataFrame, table: VersionedTable) ->
     # Hashed first because the sketch would pass over an empty string.
     sketch = F.hll_sketch_agg(F.xxhash64("cnpj_basico"), REGISTER_BITS)
     active = establishments.where(is_active_establishment() & known("data", "sigla_uf", "cnpj_basico"))
-    table.replace_partitions(active.groupBy("data", "sigla_uf").agg(F.count("*").alias("linhas"), sketch.alias("sketch")))
+    sketches = active.groupBy("data", "sigla_uf").agg(F.count("*").alias("linhas"), sketch.alias("sketch"))
+    table.replace_partitions(sketches)
 
 
 def distinct_companies(sketches: DataFrame) -> DataFrame:

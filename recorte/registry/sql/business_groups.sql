@@ -1,7 +1,8 @@
 WITH RECURSIVE contacts AS MATERIALIZED (
     SELECT *
     FROM (
-        SELECT cnpj_basico, 'email' AS kind, lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS contact
+        SELECT cnpj_basico, 'email' AS kind,
+            lower(regexp_replace(email, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g')) AS contact
         FROM {{latest_registry}}
         UNION
         SELECT cnpj_basico, 'phone', regexp_replace(telefone, '[^0-9]', '', 'g') FROM {{latest_registry}}

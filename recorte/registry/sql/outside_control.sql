@@ -5,7 +5,8 @@ WITH used AS (
     SELECT *, count(*) OVER (PARTITION BY data, id_municipio, seat) AS of_seat
     FROM (SELECT DISTINCT data, id_municipio, cnpj, cnpj_basico FROM used WHERE situacao_cadastral = '2')
     LEFT JOIN (
-        SELECT data, cnpj_basico, min(id_municipio) AS seat FROM used WHERE identificador_matriz_filial = '1' GROUP BY ALL
+        SELECT data, cnpj_basico, min(id_municipio) AS seat
+            FROM used WHERE identificador_matriz_filial = '1' GROUP BY ALL
     ) USING (data, cnpj_basico)
 )
 SELECT data, id_municipio, count(*) AS units, count(*) FILTER (seat = id_municipio) AS seat_here,

@@ -7,7 +7,8 @@ WITH active AS (
     FROM (SELECT DISTINCT data FROM cnpj_estabelecimentos WHERE data IS NOT NULL)
     QUALIFY previous_data IS NOT NULL
 ), sides AS (
-    SELECT s.*, a.cnpj, a.id_municipio, a.data = s.data AS is_now, if(a.data = s.data, previous_data, s.data) AS other_date
+    SELECT s.*, a.cnpj, a.id_municipio, a.data = s.data AS is_now,
+        if(a.data = s.data, previous_data, s.data) AS other_date
     FROM steps s JOIN active a ON a.data IN (s.data, s.previous_data)
 ), compared AS (
     SELECT *,

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from recorte.datasets import REGISTRY
 from recorte.frames import known
 from recorte.functions.codes import is_active_establishment
+from recorte.functions.text import text_array
 from recorte.operators.enrichment import COMPANY_KEY
-from recorte.operators.periods import for_each_period, time_axis
+from recorte.operators.periods import time_axis
 
 GENERAL_REGIME = "general"
 
@@ -23,14 +24,13 @@ def special_regimes(tax_regimes: DataFrame, snapshots: Sequence[str]) -> DataFra
 
     def was_in(regime: str) -> Column:
         left = F.col(f"data_exclusao_{regime}")
-        return F.bool_or((F.col(f"data_opcao_{regime}") <= F.col("data")) & (left.isNull() | (left > F.col("data"))))
+        return (F.col(f"data_opcao_{regime}") <= F.col("data")) & (left.isNull() | (left > F.col("data")))
 
     return (
-        for_each_period(tax_regimes, snapshots)
-        .withColumn("data", F.col("periodo").cast("date"))
+        tax_regimes.withColumn("data", F.explode(text_array(snapshots).cast("array<date>")))
+        .where(was_in("mei") | was_in("simples"))
         .groupBy(*COMPANY_KEY)
-        .agg(F.when(was_in("mei"), "mei").when(was_in("simples"), "simples").alias("regime"))
-        .where(known("regime"))
+        .agg(F.when(F.bool_or(was_in("mei")), "mei").otherwise("simples").alias("regime"))
     )
 
 

@@ -8,12 +8,15 @@ DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One municipality, chain or store can hold a third of the rows: split its join partitions even when that
     # costs the next aggregation a shuffle of its own.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # An extract is many short queries that recur for every dataset; the default of 100 would recompile them all.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression takes longer than planning most of these queries.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

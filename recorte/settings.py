@@ -1,6 +1,6 @@
 """The settings of an extract."""
 
-from collections.abc import Mapping
+import json
 from dataclasses import dataclass
 from enum import StrEnum
 from typing import Any
@@ -8,6 +8,8 @@ from typing import Any
 from recorte.errors import SettingsError
 from recorte.functions.periods import MONTHS, SNAPSHOTS, UNBOUNDED, YEARS, Bounds, Grain
 
+SETTINGS_FILE = "config.json"
+DEFAULT_LIST_FILE = "municipios.csv"
 DEFAULT_BATCH_SIZE = 5
 
 
@@ -29,13 +31,18 @@ class CoverageMode(StrEnum):
 
 @dataclass(frozen=True)
 class Settings:
-    """Which periods to extract, and how. The municipalities and their batches are a `Cohort`."""
+    """Which periods to extract, and how. The municipalities and their batches are a `Cohort`.
+
+    `overwrite` rewrites every selected cell. `refresh` rewrites only those whose source has gained or lost rows since,
+    as late declarations make it do; it cannot see values that were revised in place.
+    """
 
     years: Bounds = UNBOUNDED
     months: Bounds = UNBOUNDED
     snapshots: Bounds = UNBOUNDED
     coverage: CoverageMode | str = CoverageMode.WARNING
     overwrite: bool = False
+    refresh: bool = False
     estimate: bool = True
 
     def __post_init__(self):
@@ -45,19 +52,38 @@ class Settings:
         """The bounds on one time axis."""
         return Bounds(*{YEARS: self.years, MONTHS: self.months, SNAPSHOTS: self.snapshots}[grain])
 
-    @classmethod
-    def from_mapping(cls, values: Mapping[str, Any]) -> "Settings":
-        """Settings under the keys of a settings file. An absent or null key takes its default."""
-        given = {key: value for key, value in values.items() if value is not None}
-
-        def bounds(grain: Grain, kind: type) -> Bounds:
-            return Bounds(*(kind(given[name]) if name in given else None for name in grain.bound_names))
-
-        return cls(
-            years=bounds(YEARS, int),
-            months=bounds(MONTHS, str),
-            snapshots=bounds(SNAPSHOTS, str),
-            coverage=given.get("validacao_municipios", cls.coverage),
-            overwrite=bool(given.get("sobrescrever", cls.overwrite)),
-            estimate=bool(given.get("estimar_custo", cls.estimate)),
+
+class SettingsFile:
+    """The JSON settings of a project. An absent or null key takes its default."""
+
+    def __init__(self, text: str = "{}"):
+        try:
+            self._values = json.loads(text)
+        except json.JSONDecodeError as error:
+            raise SettingsError(f"The settings are not JSON: {error}") from None
+        if not isinstance(self._values, dict):
+            raise SettingsError("The settings must be a JSON object.")
+        self.list_file = self._value("arquivo_municipios", str, DEFAULT_LIST_FILE)
+        self.batch_size = self._value("lote_tamanho", int, DEFAULT_BATCH_SIZE)
+        self.locations = self._value("fontes", dict, {})
+        self.settings = Settings(
+            years=self._bounds(YEARS, int),
+            months=self._bounds(MONTHS, str),
+            snapshots=self._bounds(SNAPSHOTS, str),
+            coverage=self._value("validacao_municipios", str, Settings.coverage),
+            overwrite=self._value("sobrescrever", bool, Settings.overwrite),
+            refresh=self._value("atualizar", bool, Settings.refresh),
+            estimate=self._value("estimar_custo", bool, Settings.estimate),
         )
+
+    def _bounds(self, grain: Grain, kind: type) -> Bounds:
+        return Bounds(*(self._value(key, kind, None) for key in grain.bound_names))
+
+    def _value(self, key: str, kind: type, default: Any) -> Any:
+        value = self._values.get(key)
+        if kind is int and isinstance(value, str) and value.strip().isdecimal():
+            return int(value)
+        # Checked, not converted: the text "false" must not switch overwriting on.
+        if value is not None and type(value) is not kind:
+            raise SettingsError(f"The setting {key} must be of type {kind.__name__}, not {value!r}.")
+        return default if value is None else value

@@ -1,7 +1,12 @@
 """Reports for people and spreadsheets."""
 
+from collections.abc import Mapping
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
+from recorte.workspace import concurrently
+
 # Quotes are doubled as in RFC 4180, and padding is data.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
@@ -11,6 +16,12 @@ def write_report(report: DataFrame, folder: str, name: str) -> None:
     report.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{folder}/{name}.csv")
 
 
+def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> None:
+    """Replace several reports, by name, side by side."""
+    spark = next(iter(reports.values())).sparkSession
+    concurrently(spark, [partial(write_report, report, folder, name) for name, report in reports.items()])
+
+
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A report as it was written, with every column as text."""
     return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{folder}/{name}.csv")

@@ -10,9 +10,9 @@ atomic, and no file is ever changed or removed.
 
 import json
 import math
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,16 +21,21 @@ from recorte.errors import StoreError
 from recorte.frames import column, empty_frame, make_room, union_all
 from recorte.functions.names import cell_name
 from recorte.functions.periods import UNBOUNDED, Bounds
+from recorte.functions.text import is_one_of
 from recorte.operators.slices import CELL
-from recorte.sinks.versioned import ROWS_PER_FILE, VersionedTable, unique_version
-from recorte.sources.files import inspect_files, list_files
+from recorte.sinks.parquet import write_parquet
+from recorte.sinks.versioned import VersionedTable, unique_version
+from recorte.sources.files import folder_entries, inspect_files, list_files, size_on_disk
 from recorte.sources.filesystem import qualify
-from recorte.workspace import broadcast_if_small, materialize
+from recorte.workspace import broadcast_if_small, materialize, spread
+
+ROWS_PER_TASK = 500_000
 
 RUN = "execucao"
 WRITTEN, RETIRED = "written", "retired"
 
-# One entry for each file written. An empty or a retired cell has one entry without a file.
+# One entry for each file written. An empty or a retired cell has one entry without a file. The last three columns
+# say what the cell was written from: its batch's codes, its source rows before enrichment, and their schema.
 MANIFEST_COLUMNS = {
     "timestamp_utc": "timestamp",
     RUN: "string",
@@ -47,6 +52,7 @@ MANIFEST_COLUMNS = {
     "municipios_faltantes": "string",
     "municipios_faltantes_snapshot": "string",
     "lote_hash": "string",
+    "linhas_fonte": "long",
     "esquema": "string",
 }
 FILE_COLUMNS = ("arquivo", "linhas", "tamanho_bytes", "sha256")
@@ -63,7 +69,7 @@ class Store:
 
     def manifest(self) -> DataFrame:
         """Every entry ever logged."""
-        return self._log.read(", ".join(f"{name} {kind}" for name, kind in MANIFEST_COLUMNS.items()))
+        return self._log.read(_manifest_schema(MANIFEST_COLUMNS))
 
     def has_entries(self, dataset: Dataset) -> bool:
         """Whether any run logged a cell of this dataset."""
@@ -71,67 +77,47 @@ class Store:
 
     def cells(self) -> DataFrame:
         """One row per cell in force: its latest write, that write's `linhas` and `files`, and its `logged_writes`."""
-        about_cell = [name for name in MANIFEST_COLUMNS if name not in FILE_COLUMNS]
-        totals = [F.sum("linhas").alias("linhas"), F.count("arquivo").alias("files")]
-        writes = self.manifest().groupBy(*about_cell).agg(*totals)
-        history = Window.partitionBy("tipo", *CELL)
-        is_write = F.col("evento") == WRITTEN
-        return (
-            writes.withColumns(
-                {
-                    "logged_writes": F.count_if(is_write).over(history).cast("int"),
-                    "latest": F.max(RUN).over(history),
-                }
-            )
-            .where(is_write & (F.col(RUN) == F.col("latest")))
-            .drop("latest", "evento")
-        )
+        about_cell = [name for name in MANIFEST_COLUMNS if name not in (*FILE_COLUMNS, "evento")]
+        cells = self._entries_in_force().groupBy(*about_cell, "logged_writes")
+        return cells.agg(F.sum("linhas").alias("linhas"), F.count("arquivo").alias("files"))
 
     def logged_files(self) -> DataFrame:
         """The manifest entries of the files in force."""
-        write = ["tipo", RUN, *CELL]
-        return self.manifest().where(F.col("arquivo").isNotNull()).join(self.cells(), write, "left_semi")
+        return self._entries_in_force().where(F.col("arquivo").isNotNull())
 
-    def files(self, datasets: Sequence[Dataset] = DATASETS) -> DataFrame:
+    def files(self) -> DataFrame:
         """`arquivo` and `tamanho_bytes` of everything that lies in the datasets' folders, logged or not."""
-        return list_files(self.spark, self.root, [dataset.folder for dataset in datasets], fan_out=2)
+        return list_files(self.spark, self.root, [dataset.folder for dataset in DATASETS], fan_out=2)
 
     def obsolete_files(self) -> DataFrame:
         """Files of replaced cells, retired cells and crashed runs, which may be deleted while no job uses the store."""
-        written = self.files().where(F.col("arquivo").contains(f"/{RUN}=") & is_data_file())
+        written = self.files().where(F.col("arquivo").contains(f"/{RUN}=") & is_data_file(F.col("arquivo")))
         return written.join(self.logged_files(), "arquivo", "left_anti")
 
     def holdings(self, dataset: Dataset) -> DataFrame:
-        """A dataset's cells in force, with `lote_hash` and `intact`: whether all their files are there, at full size."""
+        """A dataset's cells in force, what they were written from, and whether all their files are still `intact`."""
+        written_from = [*CELL, "lote_hash", "linhas_fonte"]
         if not self.has_entries(dataset):
-            return empty_frame(self.spark, "periodo string, lote int, lote_hash string, intact boolean")
-        this_dataset = F.col("tipo") == dataset.tipo
-        present = self.manifest().where(this_dataset).join(self.files([dataset]), ["arquivo", "tamanho_bytes"])
-        found = present.groupBy(RUN, *CELL).agg(F.count("*").alias("found"))
-        intact = F.coalesce("found", F.lit(0)) == F.col("files")
-        cells = self.cells().where(this_dataset).join(found, [RUN, *CELL], "left")
-        return materialize(cells.select(*CELL, "lote_hash", intact.alias("intact")))
+            return empty_frame(self.spark, f"{_manifest_schema(written_from)}, intact boolean")
+        cells = self._checked_entries(dataset, UNBOUNDED).groupBy(*written_from)
+        return materialize(cells.agg((F.count("lost") == 0).alias("intact")))
 
     def read(self, dataset: Dataset, bounds: Bounds = UNBOUNDED) -> DataFrame:
-        """The stored records within `bounds`, followed by `lote` and `periodo`.
+        """The stored records within `bounds`, followed by `lote` and `periodo`. Fails if one of their files is lost.
 
-        A column that the source gained or lost between runs is null where it is absent.
+        Only the folders of those cells are opened. A column that the source gained or lost between runs is null where
+        it is absent.
         """
-        if not self.has_entries(dataset):
+        blocks = self._blocks(dataset, Bounds(*bounds))
+        if not blocks:
             raise StoreError(f"{self.root} holds no extract of {dataset.title}.")
-        in_bounds = dataset.grain.selects(F.col("periodo"), Bounds(*bounds))
-        cells = self.cells().where(F.col("tipo") == dataset.tipo)
-        cells = materialize(cells.select(RUN, *CELL, "esquema", (in_bounds & (F.col("files") > 0)).alias("wanted")))
-        runs = cells.groupBy(RUN, "esquema").agg(F.count_if("wanted").alias("cells")).orderBy(F.desc(RUN)).collect()
-        if not runs:
-            raise StoreError(f"Every cell of {dataset.title} in {self.root} was retired.")
+        if lost := [block.lost for block in blocks if block.lost]:
+            raise StoreError(f"{self.root} has lost {min(lost)}; run the extract again to repair it.")
         records = union_all(
-            self._scan(dataset, schema, [run[RUN] for run in runs if run.esquema == schema and run.cells])
-            for schema in dict.fromkeys(run.esquema for run in runs)
+            self._scan(dataset, schema, [block for block in blocks if block.esquema == schema and block.periods])
+            for schema in dict.fromkeys(block.esquema for block in blocks)
         )
-        wanted = broadcast_if_small(cells.where("wanted").select(RUN, *CELL), sum(run.cells for run in runs))
-        own_columns = [column(name) for name in records.columns if name not in (RUN, *CELL)]
-        return records.where(in_bounds).join(wanted, [RUN, *CELL], "left_semi").select(*own_columns, "lote", "periodo")
+        return records.select(*map(column, records.drop(RUN, *CELL).columns), "lote", "periodo")
 
     def write(self, dataset: Dataset, records: DataFrame, cells: DataFrame, stale: DataFrame) -> str | None:
         """Store `cells` and retire the other `stale` ones, in one commit. Returns the run, or None if nothing is due.
@@ -147,40 +133,79 @@ class Store:
         folder = f"{dataset.folder}/{RUN}={run}"
         if rows:
             due = records.join(broadcast_if_small(cells.select(*CELL), count), CELL, "left_semi")
-            writer = self._by_cell(due, rows, largest).write.partitionBy(*CELL)
-            writer.option("maxRecordsPerFile", ROWS_PER_FILE).parquet(f"{self.root}/{folder}", compression="snappy")
+            write_parquet(self._by_cell(due, rows, largest), f"{self.root}/{folder}", CELL)
 
-        written = cells.drop("linhas").join(self._run_files(folder), CELL, "left")
+        written = self._with_files(cells.withColumnRenamed("linhas", "linhas_fonte"), folder)
         written = written.withColumns({"evento": F.lit(WRITTEN), "esquema": F.lit(records.drop(*CELL).schema.json())})
         retired = stale.select(*CELL).join(cells, CELL, "left_anti").withColumn("evento", F.lit(RETIRED))
         self._log.append(_as_entries(union_all([written, retired]), dataset, run))
         return run
 
     def _by_cell(self, records: DataFrame, rows: int, largest_cell: int) -> DataFrame:
-        if largest_cell > ROWS_PER_FILE:
+        if largest_cell > ROWS_PER_TASK:
             # Adaptive execution splits a large cell over tasks by size, even if all its rows are alike.
             return records.hint("rebalance", *CELL)
         # Small cells cost by the file, not by the byte, so they must not be merged into a few tasks.
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_FILE))
+        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
         return records.repartition(tasks, *CELL)
 
-    def _run_files(self, folder: str) -> DataFrame:
-        files = list_files(self.spark, self.root, [folder], fan_out=1).where(is_data_file())
-        return with_cell_of_path(inspect_files(files, self.root))
+    def _with_files(self, cells: DataFrame, folder: str) -> DataFrame:
+        """Each cell once for each of its files, with what the file turned out to hold; an empty cell just once."""
+        cell_folder = F.concat(F.lit(f"{folder}/periodo="), "periodo", F.lit("/lote="), "lote")
+        listed = spread(cells, *CELL).withColumn("inside", folder_entries(self.root, cell_folder))
+        data_files = F.filter("inside", lambda entry: is_data_file(entry["arquivo"]))
+        return inspect_files(listed.select(*cells.columns, F.inline_outer(data_files)), self.root)
+
+    def _entries_in_force(self) -> DataFrame:
+        history = Window.partitionBy("tipo", *CELL)
+        is_write = F.col("evento") == WRITTEN
+        writes = F.size(F.collect_set(F.when(is_write, F.col(RUN))).over(history))
+        entries = self.manifest().withColumns({"logged_writes": writes, "latest": F.max(RUN).over(history)})
+        return entries.where(is_write & (F.col(RUN) == F.col("latest"))).drop("latest")
+
+    def _checked_entries(self, dataset: Dataset, bounds: Bounds) -> DataFrame:
+        """A dataset's entries in force, with `wanted` if within bounds, and then `lost`, the path, if the file is."""
+        entries = self._entries_in_force().where(F.col("tipo") == dataset.tipo)
+        path = F.when(F.col("wanted"), F.col("arquivo"))
+        return (
+            spread(entries, *CELL, "arquivo")
+            .withColumn("wanted", dataset.grain.selects(F.col("periodo"), bounds))
+            .withColumn("lost", F.when(~size_on_disk(self.root, path).eqNullSafe(F.col("tamanho_bytes")), path))
+        )
+
+    def _blocks(self, dataset: Dataset, bounds: Bounds) -> list[Row]:
+        """The cells in force as a few blocks of `periods` by `batches`, newest run first, with a `lost` file if any."""
+        periods = (
+            self._checked_entries(dataset, bounds)
+            .groupBy(RUN, "esquema", "periodo")
+            .agg(
+                F.sort_array(F.collect_set("lote")).alias("batches"),
+                F.bool_or(F.col("wanted") & F.col("arquivo").isNotNull()).alias("to_read"),
+                F.min("lost").alias("lost"),
+            )
+        )
+        to_read = F.collect_list(F.when(F.col("to_read"), F.col("periodo")))
+        blocks = periods.groupBy(RUN, "esquema", "batches").agg(to_read.alias("periods"), F.min("lost").alias("lost"))
+        return sorted(blocks.collect(), key=lambda block: block[RUN], reverse=True)
 
-    def _scan(self, dataset: Dataset, schema_json: str, runs: Sequence[str]) -> DataFrame:
+    def _scan(self, dataset: Dataset, schema_json: str, blocks: Sequence[Row]) -> DataFrame:
         schema = StructType.fromJson(json.loads(schema_json))
         schema.add(RUN, "string").add("periodo", "string").add("lote", "integer")
-        if not runs:
+        if not blocks:
             return empty_frame(self.spark, schema)
         folder = f"{self.root}/{dataset.folder}"
-        reader = self.spark.read.schema(schema).option("basePath", folder)
-        return reader.parquet(*(f"{folder}/{RUN}={run}" for run in runs))
+        runs = sorted({f"{folder}/{RUN}={block[RUN]}" for block in blocks})
+        in_block = (
+            is_one_of(RUN, [block[RUN]]) & is_one_of("periodo", block.periods) & is_one_of("lote", block.batches)
+            for block in blocks
+        )
+        in_force = F.array_contains(F.array(*in_block), True)
+        return self.spark.read.schema(schema).option("basePath", folder).parquet(*runs).where(in_force)
 
 
-def is_data_file() -> Column:
-    """Whether the path `arquivo` ends in a name that Spark gives to the files it writes."""
-    return F.col("arquivo").rlike(r"/part-[0-9]+-[0-9a-f-]+[.-]c[0-9]+\.snappy\.parquet\z")
+def is_data_file(path: Column) -> Column:
+    """Whether a path ends in a name that Spark gives to the files it writes."""
+    return path.rlike(r"/part-[0-9]+-[0-9a-f-]+[.-]c[0-9]+\.snappy\.parquet\z")
 
 
 def with_cell_of_path(files: DataFrame) -> DataFrame:
@@ -190,6 +215,10 @@ def with_cell_of_path(files: DataFrame) -> DataFrame:
     return files.withColumns({RUN: run, "periodo": period, "lote": batch.try_cast("int")})
 
 
+def _manifest_schema(names: Iterable[str]) -> str:
+    return ", ".join(f"{name} {MANIFEST_COLUMNS[name]}" for name in names)
+
+
 def _as_entries(events: DataFrame, dataset: Dataset, run: str) -> DataFrame:
     stamped = events.withColumns(
         {

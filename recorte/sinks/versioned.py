@@ -16,11 +16,10 @@ from pyspark.sql.types import StructType
 
 from recorte.errors import StoreError
 from recorte.frames import column, empty_frame
+from recorte.sinks.parquet import write_parquet
 from recorte.sources.filesystem import child_names, publish_text, qualify, read_text
 from recorte.workspace import materialize
 
-ROWS_PER_FILE = 2_000_000
-
 
 def unique_version(number: int) -> str:
     """A folder name that sorts by `number` and never meets the leftovers of an attempt that crashed."""
@@ -63,7 +62,8 @@ class VersionedTable:
         if not commit.folders:
             return empty_frame(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", self.path)
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in commit.folders)).select(*map(column, schema.names))
+        paths = [f"{self.path}/{folder}" for folder in commit.folders]
+        return reader.parquet(*paths).select(*map(column, schema.names))
 
     def append(self, rows: DataFrame, delivery: int | None = None) -> None:
         """Add `rows`."""
@@ -92,8 +92,8 @@ class VersionedTable:
         stored = self.read(changes.schema)
         if self.partition_by and self.latest().folders:
             changes = materialize(changes)
-            touched = [row[0] for row in changes.select(self.partition_by[0]).distinct().collect()]
-            stored = stored.where(F.col(self.partition_by[0]).isin(touched))
+            partition = F.coalesce(F.col(self.partition_by[0]).cast("string"), F.lit(""))
+            stored = stored.where(partition.isin(changes.agg(F.collect_set(partition)).first()[0]))
         self.replace_partitions(merge(stored, changes), delivery)
 
     def obsolete_folders(self) -> list[str]:
@@ -111,13 +111,15 @@ class VersionedTable:
             schema=rows.schema.jsonValue(),
             folders=combine(before.folders, written),
         )
-        publish_text(f"{self.path}/_commits/{after.number:012d}.json", json.dumps(asdict(after)))
+        try:
+            publish_text(f"{self.path}/_commits/{after.number:012d}.json", json.dumps(asdict(after)))
+        except FileExistsError:
+            raise StoreError(f"Another job changed {self.path} meanwhile, so this change was not applied.") from None
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         keys = self.partition_by
         # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        writer = rows.hint("rebalance", *keys).write.partitionBy(*keys).option("maxRecordsPerFile", ROWS_PER_FILE)
-        writer.parquet(f"{self.path}/{version}", compression="snappy")
+        write_parquet(rows.hint("rebalance", *keys), f"{self.path}/{version}", keys)
         if not keys:
             return [version]
         return [f"{version}/{name}" for name in child_names(f"{self.path}/{version}") if "=" in name]

@@ -5,71 +5,91 @@ the very files a validation must find, and it holds a whole file in memory, up t
 """
 
 import hashlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Sequence
 from functools import partial
+from typing import Any
 
 import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
 
 from recorte.frames import local_frame
 from recorte.functions.parquet import COUNTS, TRAILER_BYTES, counts_of, parse_footer
 from recorte.sources.filesystem import resolve
 from recorte.workspace import spread
 
-ENTRY = pa.schema({"arquivo": pa.string(), "tamanho_bytes": pa.int64()})
+ENTRIES = pa.list_(pa.struct({"arquivo": pa.string(), "tamanho_bytes": pa.int64()}))
 INSPECTION = pa.struct({"sha256": pa.string(), "counts": COUNTS})
 READ_BYTES = 8 << 20
 
 
-def _open_folders(root: str, recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace each folder, which is an entry without a size, by what it holds."""
-    system, base = resolve(root)
-    for batch in batches:
-        yield batch.filter(batch["tamanho_bytes"].is_valid()).cast(ENTRY)
-        for folder in batch["arquivo"].filter(batch["tamanho_bytes"].is_null()).to_pylist():
-            found = system.get_file_info(fs.FileSelector(f"{base}/{folder}", allow_not_found=True, recursive=recursive))
-            paths = [info.path.removeprefix(f"{base}/") for info in found]
-            yield pa.record_batch([paths, [info.size if info.is_file else None for info in found]], ENTRY)
+def _at_each_path(visit: Callable[[fs.FileSystem, str], Any], result: pa.DataType, root: str, path: Column) -> Column:
+    """What `visit` finds at a path relative to the URI `root`; null for a null path."""
 
+    def visit_each(paths: pa.Array) -> pa.Array:
+        system, base = resolve(root)
+        below_root = fs.SubTreeFileSystem(base, system)
+        return pa.array([None if each is None else visit(below_root, each) for each in paths.to_pylist()], result)
 
-def list_files(spark: SparkSession, root: str, folders: Sequence[str], fan_out: int = 0) -> DataFrame:
-    """Every file at any depth below `folders`: `arquivo`, its path from the URI `root`, and `tamanho_bytes`.
+    return F.arrow_udf(visit_each, from_arrow_type(result)).asNondeterministic()(path)
+
+
+def _size(info: fs.FileInfo) -> int | None:
+    return info.size if info.is_file else None
 
-    Absent folders hold nothing. The first `fan_out` levels of subfolders are each dealt out over the cluster.
-    """
-    schema = from_arrow_schema(ENTRY)
-    entries = local_frame(spark, schema.toDDL(), arquivo=folders, tamanho_bytes=[None] * len(folders))
-    for _ in range(fan_out):
-        entries = spread(entries.mapInArrow(partial(_open_folders, root, False), schema), "arquivo")
-    return entries.mapInArrow(partial(_open_folders, root, True), schema).where(F.col("tamanho_bytes").isNotNull())
+
+def _list(system: fs.FileSystem, folder: str, recursive: bool) -> list[tuple[str, int | None]]:
+    found = system.get_file_info(fs.FileSelector(folder, allow_not_found=True, recursive=recursive))
+    return [(info.path, _size(info)) for info in found]
 
 
 def _inspect(system: fs.FileSystem, path: str) -> tuple:
     # Reading stays apart from parsing, so that a failing disk or network fails the task and is not taken for damage.
     digest = hashlib.sha256()
     with system.open_input_file(path) as file:
-        while block := file.read_buffer(READ_BYTES):
-            digest.update(block)
         size = file.size()
+        while block := file.read_buffer(min(size, READ_BYTES)):
+            digest.update(block)
         length = int.from_bytes(file.read_at(4, max(size - TRAILER_BYTES, 0)), "little") + TRAILER_BYTES
         tail = file.read_at(length, size - length) if length <= size else None
     return digest.hexdigest(), counts_of(parse_footer(tail))
 
 
+def size_on_disk(root: str, path: Column) -> Column:
+    """The size of the file at `path` below the URI `root`; null if there is none."""
+    return _at_each_path(lambda system, each: _size(system.get_file_info(each)), pa.int64(), root, path)
+
+
+def folder_entries(root: str, folder: Column, recursive: bool = False) -> Column:
+    """An array of `arquivo`, the path from `root`, and `tamanho_bytes`, null for a subfolder. Empty if it is absent."""
+    return _at_each_path(partial(_list, recursive=recursive), ENTRIES, root, folder)
+
+
+def list_files(spark: SparkSession, root: str, folders: Sequence[str], fan_out: int = 0) -> DataFrame:
+    """`arquivo` and `tamanho_bytes` of every file at any depth below `folders`.
+
+    The first `fan_out` levels of subfolders are each dealt out over the cluster.
+    """
+    schema = "arquivo string, tamanho_bytes long"
+    entries = local_frame(spark, schema, arquivo=folders, tamanho_bytes=[None] * len(folders))
+    is_folder = F.col("tamanho_bytes").isNull()
+
+    def with_folders_opened(listing: DataFrame, recursive: bool) -> DataFrame:
+        opened = listing.withColumn("inside", folder_entries(root, F.when(is_folder, F.col("arquivo")), recursive))
+        return opened.select(F.inline(F.coalesce("inside", F.array(F.struct(*listing.columns)))))
+
+    for _ in range(fan_out):
+        entries = spread(with_folders_opened(entries, recursive=False), "arquivo")
+    return with_folders_opened(entries, recursive=True).where(~is_folder)
+
+
 def inspect_files(files: DataFrame, root: str, only: Column | None = None) -> DataFrame:
     """Add `sha256`, and `linhas`, `row_groups` and `colunas` from the footer, null if it is no Parquet file.
 
     A file of any size is hashed in constant memory, and no record is decoded. Files that fail `only` stay unopened.
     """
-
-    def inspect_each(paths: pa.Array) -> pa.Array:
-        system, base = resolve(root)
-        return pa.array([path and _inspect(system, f"{base}/{path}") for path in paths.to_pylist()], INSPECTION)
-
-    inspection = F.arrow_udf(inspect_each, from_arrow_type(INSPECTION)).asNondeterministic()
     path = F.col("arquivo") if only is None else F.when(only, F.col("arquivo"))
-    inspected = spread(files, "arquivo").withColumn("inspection", inspection(path))
+    inspected = spread(files, *files.columns).withColumn("inspection", _at_each_path(_inspect, INSPECTION, root, path))
     return inspected.select(*files.columns, "inspection.sha256", "inspection.counts.*")

@@ -6,5 +6,6 @@ WHERE CASE tipo
         periodo BETWEEN coalesce(competencia_inicial, '') AND coalesce(nullif(competencia_final, ''), periodo)
     WHEN 'snapshot' THEN
         periodo BETWEEN coalesce(snapshot_inicial, '') AND coalesce(nullif(snapshot_final, ''), periodo)
-    ELSE coalesce(try_cast(periodo AS INT) >= ano_inicial, true) AND coalesce(try_cast(periodo AS INT) <= ano_final, true)
+    ELSE coalesce(try_cast(periodo AS INT) >= ano_inicial, true)
+        AND coalesce(try_cast(periodo AS INT) <= ano_final, true)
 END

@@ -14,8 +14,8 @@ import pyarrow.compute as pc
 from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
-from pyspark.sql.types import DataType, DoubleType, IntegralType, LongType, NullType, NumericType, StringType, StructType
 
 from recorte.datasets import DATASETS, Dataset
 from recorte.frames import column, free_name, union_all
@@ -90,11 +90,11 @@ def _summarize(content: pa.Scalar) -> dict | None:
     return {"codes": list(codes), "fields": fields}
 
 
-def _spark_type(kind: pa.DataType) -> DataType:
+def _spark_type(kind: pa.DataType) -> T.DataType:
     try:
         return from_arrow_type(kind, prefer_timestamp_ntz=True)
     except PySparkTypeError:
-        return StringType()
+        return T.StringType()
 
 
 def _codes_to_keep(summaries: DataFrame) -> DataFrame:
@@ -110,28 +110,28 @@ def _codes_to_keep(summaries: DataFrame) -> DataFrame:
     return kept.groupBy(*FILE).agg(F.collect_list(F.struct("code"))["code"].alias("keep"))
 
 
-def _columns_by_dataset(summaries: DataFrame) -> dict[str, dict[str, DataType]]:
+def _columns_by_dataset(summaries: DataFrame) -> dict[str, dict[str, T.DataType]]:
     """Every column name of each dataset but `id_municipio`, with a type that holds all its variants."""
     fields = summaries.select("tipo", F.inline("summary.fields")).where(F.col("name") != "id_municipio")
     columns = defaultdict(dict)
     for tipo, name, types in fields.groupBy("tipo", "name").agg(F.collect_set("type")).orderBy("name").collect():
-        variants = StructType.fromJson({"fields": [{"name": name, "type": json.loads(kind)} for kind in types]})
+        variants = T.StructType.fromJson({"fields": [{"name": name, "type": json.loads(kind)} for kind in types]})
         columns[tipo][name] = _common_type(field.dataType for field in variants)
     return columns
 
 
-def _common_type(variants: Iterable[DataType]) -> DataType:
-    types = {kind for kind in variants if not isinstance(kind, NullType)}
+def _common_type(variants: Iterable[T.DataType]) -> T.DataType:
+    types = {kind for kind in variants if not isinstance(kind, T.NullType)}
     if len(types) == 1:
         return types.pop()
-    if types and all(isinstance(kind, NumericType) for kind in types):
-        return LongType() if all(isinstance(kind, IntegralType) for kind in types) else DoubleType()
-    return StringType()
+    if types and all(isinstance(kind, T.NumericType) for kind in types):
+        return T.LongType() if all(isinstance(kind, T.IntegralType) for kind in types) else T.DoubleType()
+    return T.StringType()
 
 
-def _decode(files: DataFrame, columns: dict[str, DataType]) -> DataFrame:
+def _decode(files: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
     """The records of `files` whose code is in `keep`, with their origin, `id_municipio` and all of `columns`."""
-    schema = StructType()
+    schema = T.StructType()
     for name, kind in [*ORIGIN.items(), ("id_municipio", "string"), *columns.items()]:
         schema.add(free_name(name, schema.names), kind)
     return files.mapInArrow(partial(_kept_records, list(columns), to_arrow_schema(schema)), schema)
@@ -155,7 +155,8 @@ def _conformed(records: pa.RecordBatch, name: str, kind: pa.DataType) -> pa.Arra
         return pa.nulls(records.num_rows, kind)
     values = records[name]
     if pa.types.is_nested(values.type) and not pa.types.is_nested(kind):
-        return pa.array([None if value is None else json.dumps(value, default=str) for value in values.to_pylist()], kind)
+        texts = [None if value is None else json.dumps(value, default=str) for value in values.to_pylist()]
+        return pa.array(texts, kind)
     return values.cast(kind, safe=False)
 
 

@@ -14,9 +14,10 @@ def resolve_settings(stores: DataFrame) -> DataFrame:
 
     `lotes` is the number of batches, and null for a store with any problem.
     """
-    resolved = stores.withColumns(
+    # Exploding an array of one keeps the optimizer from cleaning the list anew in every filter that depends on it.
+    cleaned = stores.withColumn("cohort", F.explode(F.array(clean_list(F.col("lista_municipios")))))
+    resolved = cleaned.withColumns(
         {
-            "cohort": clean_list(F.col("lista_municipios")),
             "batch_size": F.coalesce("lote_tamanho", F.lit(DEFAULT_BATCH_SIZE)),
             "mode": F.coalesce(F.lower(strip("validacao_municipios")), F.lit(CoverageMode.WARNING.value)),
         }

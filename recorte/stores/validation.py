@@ -1,15 +1,14 @@
 """Validating and indexing every store of a fleet. One store's failure is a row here, and stops no other."""
 
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recorte.operators import inventory
-from recorte.sinks.reports import write_report
+from recorte.sinks.reports import write_reports
 from recorte.stores.fleet import resolve_settings
-from recorte.workspace import as_lookup, concurrently, materialize
+from recorte.workspace import as_lookup, materialize
 
 VERDICT_REPORT = "veredictos"
 
@@ -50,13 +49,13 @@ def validate_fleet(stores: DataFrame, files: DataFrame, reports_folder: str) ->
     """
     inspected = materialize(inventory.inspect_contents(inventory.candidates(files)))
     verdicts = materialize(inventory.judge_stores(resolve_settings(stores), inspected))
-    reported = inspected.join(as_lookup(verdicts.where("reports_written").select("id_acervo")), "id_acervo", "left_semi")
+    indexable = as_lookup(verdicts.where("reports_written").select("id_acervo"))
+    reported = inspected.join(indexable, "id_acervo", "left_semi")
     result = FleetValidation(verdicts, materialize(inventory.index_files(reported)), inventory.misnamed_files(reported))
     reports = {
         inventory.INDEX_REPORT: result.index.orderBy("id_acervo", "position"),
         inventory.MISNAMED_REPORT: result.misnamed.orderBy("id_acervo", "arquivo_fora_padrao"),
         VERDICT_REPORT: verdicts,
     }
-    writes = [partial(write_report, report, reports_folder, name) for name, report in reports.items()]
-    concurrently(files.sparkSession, writes)
+    write_reports(reports_folder, reports)
     return result

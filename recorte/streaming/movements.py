@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recorte.datasets import MOVEMENTS
-from recorte.frames import known
-from recorte.functions.codes import division, is_admission, is_separation, net_jobs
+from recorte.frames import known, sum_where
+from recorte.functions.codes import division, is_admission, is_separation, net_jobs, starts_or_ends_job
 from recorte.functions.periods import MONTHS, is_calendar_month, utc_month_number
 from recorte.operators.cohort import Cohort
 from recorte.operators.slices import CELL, assign_cells, tag_regime
@@ -61,14 +61,14 @@ class JobBalance(RunningTotals):
     def transform(self, arrivals: DataFrame) -> DataFrame:
         on_time = ~F.col("indicador_fora_prazo").eqNullSafe(1)
         return (
-            arrivals.where(known("sigla_uf") & is_calendar_month() & (is_admission() | is_separation()))
+            arrivals.where(known("sigla_uf") & is_calendar_month() & starts_or_ends_job())
             .withColumn("division", F.coalesce(division("cnae_2_subclasse"), F.lit("unknown")))
             .groupBy(*self.key)
             .agg(
                 F.count_if(is_admission()).alias("admissions"),
                 F.count_if(is_separation()).alias("separations"),
                 net_jobs().alias("net"),
-                F.sum(F.when(on_time, F.col("saldo_movimentacao")).otherwise(0)).alias("net_on_time"),
+                sum_where(on_time, "saldo_movimentacao").alias("net_on_time"),
             )
         )
 
@@ -90,7 +90,11 @@ class LoadWaves(RunningTotals):
         return (
             arrivals.where(known("sigla_uf", "carregado_em"))
             .groupBy("sigla_uf", hour.alias("hour"), F.coalesce(MONTHS.label(), F.lit("")).alias("month"))
-            .agg(F.min("carregado_em").alias("first"), F.max("carregado_em").alias("last"), F.count("*").alias("linhas"))
+            .agg(
+                F.min("carregado_em").alias("first"),
+                F.max("carregado_em").alias("last"),
+                F.count("*").alias("linhas"),
+            )
             .withColumn("load_year", F.floor(utc_month_number("first") / 12))
         )
 

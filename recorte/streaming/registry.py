@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from recorte.datasets import REGISTRY
 from recorte.frames import known
 from recorte.operators.cohort import Cohort
 from recorte.operators.enrichment import enrich
-from recorte.operators.periods import time_axis
 from recorte.streaming.job import StreamJob
 
 LAST_SEEN = "last_seen"
@@ -32,8 +30,7 @@ class RegistryEnrichment(StreamJob):
         return self.cohort.restrict(arrivals.where(known("data")))
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        companies = self.companies.where(REGISTRY.grain.among(time_axis(rows, REGISTRY)))
-        self.table.append(enrich(rows, companies, self.tax_regimes), delivery)
+        self.table.append(enrich(rows, self.companies, self.tax_regimes), delivery)
 
     def composition(self) -> DataFrame:
         """The stored rows and distinct establishments by snapshot, municipality, company size and tax option."""
@@ -59,9 +56,8 @@ class StatusChanges(StreamJob):
         if self.table.latest().folders:
             rows = rows.unionByName(self.table.read().where(F.col("part") == LAST_SEEN).select(*rows.columns))
         timeline = Window.partitionBy("cnpj").orderBy("data")
-        parts = F.array(
-            F.when(F.col("is_last"), LAST_SEEN), F.when(F.col("old_status") != F.col("new_status"), f"events_{delivery}")
-        )
+        is_event = F.col("old_status") != F.col("new_status")
+        parts = F.array(F.when(F.col("is_last"), LAST_SEEN), F.when(is_event, f"events_{delivery}"))
         sightings = (
             rows.groupBy("cnpj", "data")
             .agg(F.max("new_status").alias("new_status"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recorte.frames import sum_where
 from recorte.operators.inventory import candidates, file_fault, inspect_contents
 from recorte.stores.manifests import FILE, parse_entries
 from recorte.streaming.job import StreamJob
@@ -66,12 +67,6 @@ class FileIndex(StreamJob):
     def totals(self) -> DataFrame:
         """Per store and dataset, the indexed and rejected files, and the rows and bytes of the former."""
         is_indexed = F.col("outcome") == INDEXED
-        return (
-            self.result()
-            .groupBy("id_acervo", "tipo")
-            .agg(
-                F.count_if(is_indexed).alias(INDEXED),
-                F.count_if(~is_indexed).alias(REJECTED),
-                *(F.sum(F.when(is_indexed, F.col(name)).otherwise(0)).alias(name) for name in ("linhas", "tamanho_bytes")),
-            )
-        )
+        counts = [F.count_if(is_indexed).alias(INDEXED), F.count_if(~is_indexed).alias(REJECTED)]
+        sums = [sum_where(is_indexed, name).alias(name) for name in ("linhas", "tamanho_bytes")]
+        return self.result().groupBy("id_acervo", "tipo").agg(*counts, *sums)

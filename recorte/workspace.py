@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
+from recorte.sources.filesystem import qualify
 
 # Everything this package broadcasts has a few short columns, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
@@ -25,12 +26,14 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor reaches: `spark.checkpoint.dir`. Only a local session may leave it unset."""
     context = spark.sparkContext
-    folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    in_use = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
         if not re.fullmatch(r"local(\[.*\])?", context.master):
             raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = _local_folder().name
-    if context.getCheckpointDir() is None:
+    # Spark reads the setting by itself only when the session starts.
+    if in_use is None or not in_use.startswith(qualify(spark, folder)):
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
 
