@@ -19,7 +19,7 @@ def _plain(value):
 
 
 def rows_of(result: DataFrame | pa.Table | Iterable[tuple]) -> list[tuple]:
-    """The rows in a fixed order: by their exact values first, since floating-point ones may differ in the last digits."""
+    """The rows in a fixed order: by exact values first, since floating-point ones may differ in the last digits."""
     if isinstance(result, DataFrame):
         result = result.toArrow()
     if isinstance(result, pa.Table):
