@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from recorte import __version__
 from recorte.errors import RecorteError
+from recorte.jobs.export import export_store
 from recorte.jobs.project import JOBS, Project
 from recorte.session import build_session
 
@@ -27,13 +28,15 @@ def _parser() -> argparse.ArgumentParser:
     extract.add_argument("job", nargs="?", default="all", choices=JOBS)
     extract.add_argument("--dry-run", action="store_true", help="write only the plan: periods, cells and source bytes")
     commands.add_parser("validate", parents=[project], help="check and index the store's files")
+    export = commands.add_parser("export", parents=[project], help="copy the cells out, for tools other than this one")
+    export.add_argument("target", help="a new folder")
     commands.add_parser("settings", parents=[project], help="check the settings and the list, and show them")
     return parser
 
 
 def _show_totals(rows: DataFrame, unit: str) -> None:
-    totals = rows.groupBy("base", "tipo").agg(F.count("*").alias(unit), F.sum("linhas").alias("linhas"))
-    totals.orderBy("base", "tipo").show(truncate=False)
+    totals = rows.groupBy("tipo").agg(F.count("*").alias(unit), F.sum("linhas").alias("linhas"))
+    totals.orderBy("tipo").show(truncate=False)
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -47,6 +50,8 @@ def main(argv: Sequence[str] | None = None) -> int:
             print(f"{project.cohort.size} municipalities in {project.cohort.batch_count} batches; {project.settings}")
         elif arguments.command == "validate":
             _show_totals(project.validate(), "files")
+        elif arguments.command == "export":
+            _show_totals(export_store(project.store, arguments.target), "files")
         elif arguments.dry_run:
             project.run(arguments.job, dry_run=True).show(truncate=False)
         else:

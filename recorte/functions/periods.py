@@ -74,7 +74,7 @@ class Years(Grain):
     bound_names = ("ano_inicial", "ano_final")
 
     def label(self) -> Column:
-        return F.col("ano").cast("string")
+        return F.col("ano").cast("long").cast("string")
 
     def parse(self, label: Column) -> list[Column]:
         return [label.try_cast("int").alias("ano")]
@@ -97,14 +97,15 @@ class Months(Grain):
     bound_names = ("competencia_inicial", "competencia_final")
 
     def label(self) -> Column:
-        return F.concat(zero_pad(F.col("ano"), 4), F.lit("-"), zero_pad(F.col("mes"), 2))
+        year, month = (F.col(name).cast("long") for name in self.columns)
+        return F.concat(zero_pad(year, 4), F.lit("-"), zero_pad(month, 2))
 
     def parse(self, label: Column) -> list[Column]:
         groups = enumerate(self.columns, start=1)
         return [F.regexp_extract(label, MONTH_LABEL, group).try_cast("int").alias(name) for group, name in groups]
 
     def ordinal(self) -> Column:
-        return F.shiftleft(F.col("ano").cast("long"), 32) + F.col("mes")
+        return F.shiftleft(F.col("ano").cast("long"), 32) + F.col("mes").cast("long")
 
     def among(self, labels: Sequence[str]) -> Column:
         months_by_year = defaultdict(list)

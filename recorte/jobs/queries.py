@@ -9,6 +9,7 @@ from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Da
 from recorte.errors import CoverageError
 from recorte.frames import union_all
 from recorte.functions.periods import Bounds
+from recorte.jobs.export import export_store
 from recorte.jobs.extract import extract, extract_dataset
 from recorte.jobs.validate import recount_cells, validate_store, verify_cells
 from recorte.operators.cells import expected_cells, unfinished_cells
@@ -107,6 +108,15 @@ def partition_index(spark: SparkSession, folder: str) -> DataFrame:
     return cells.agg(F.sum("linhas").alias("linhas"), F.max("colunas").alias("colunas"))
 
 
+def export_cells(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the cohort's employers and export them under the cells' names; returns the records read from each."""
+    sources, target = Sources(spark, folder), new_folder(spark, "export")
+    export_store(extracted_store(sources, Cohort.from_list(sources.municipalities), EMPLOYERS), target)
+    records = spark.read.option("recursiveFileLookup", True).parquet(target)
+    path = F.regexp_extract("_metadata.file_path", f"{EMPLOYERS.folder}/[^/]+", 0)
+    return records.groupBy(path.alias("arquivo")).agg(F.count("*").alias("linhas"))
+
+
 def extract_coverage_modes(spark: SparkSession, folder: str) -> DataFrame:
     """Extract the cohort's links once under each coverage mode; returns what became of every cell."""
     sources = Sources(spark, folder)

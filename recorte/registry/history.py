@@ -17,7 +17,7 @@ class CompanyHistory:
     """
 
     def __init__(self, spark: SparkSession, path: str):
-        self._table = VersionedTable(spark, path, partition_by=["valid_to"])
+        self._table = VersionedTable(spark, path, partition_by=["valid_to"], rebalance=False)
 
     def versions(self) -> DataFrame:
         """One row per company and `version`, valid from `valid_from` until `valid_to`, which is null for the last."""

@@ -92,7 +92,7 @@ def registry_current_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Load the older snapshots into a new table, upsert the latest, then the one before it; returns the table."""
     establishments = Sources(spark, folder).establishments
     snapshots = time_axis(establishments, REGISTRY)
-    table = VersionedTable(spark, new_folder(spark, "current-establishments"))
+    table = VersionedTable(spark, new_folder(spark, "current-establishments"), rebalance=False)
     for load in (snapshots[:-2], snapshots[-1:], snapshots[-2:-1]):
         upsert_establishments(table, establishments.where(REGISTRY.grain.among(load)))
     return table.read()

@@ -154,7 +154,11 @@ class Store:
         cell_folder = F.concat(F.lit(f"{folder}/periodo="), "periodo", F.lit("/lote="), "lote")
         listed = spread(cells, *CELL).withColumn("inside", folder_entries(self.root, cell_folder))
         data_files = F.filter("inside", lambda entry: is_data_file(entry["arquivo"]))
-        return inspect_files(listed.select(*cells.columns, F.inline_outer(data_files)), self.root)
+        inspected = inspect_files(listed.select(*cells.columns, F.inline_outer(data_files)), self.root)
+        # Otherwise a cell whose files cannot be found again would be logged as empty, and count as finished.
+        is_accounted_for = F.col("linhas").isNotNull() | (F.col("linhas_fonte") == 0)
+        complaint = F.concat(F.lit("The files just written cannot be read back from "), cell_folder)
+        return inspected.where(F.assert_true(is_accounted_for, complaint).isNull())
 
     def _entries_in_force(self) -> DataFrame:
         history = Window.partitionBy("tipo", *CELL)
@@ -200,12 +204,13 @@ class Store:
             for block in blocks
         )
         in_force = F.array_contains(F.array(*in_block), True)
-        return self.spark.read.schema(schema).option("basePath", folder).parquet(*runs).where(in_force)
+        reader = self.spark.read.schema(schema).options(basePath=folder, pathGlobFilter="part-*.snappy.parquet")
+        return reader.parquet(*runs).where(in_force)
 
 
 def is_data_file(path: Column) -> Column:
     """Whether a path ends in a name that Spark gives to the files it writes."""
-    return path.rlike(r"/part-[0-9]+-[0-9a-f-]+[.-]c[0-9]+\.snappy\.parquet\z")
+    return path.rlike(r"/part-[^/]*\.snappy\.parquet\z")
 
 
 def with_cell_of_path(files: DataFrame) -> DataFrame:

@@ -41,12 +41,17 @@ def _partition_of(folder: str) -> str:
 
 
 class VersionedTable:
-    """The table at `path`. The first column of `partition_by` makes its partitions; any others subdivide them."""
+    """The table at `path`. The first column of `partition_by` makes its partitions; any others subdivide them.
 
-    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = ()):
+    With `rebalance`, rows are shuffled before a write, which gives a small partition one file and spreads a large one
+    over many tasks. It is wasted where every task holds a large piece of a few partitions already.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str] = (), rebalance: bool = True):
         self.spark = spark
         self.path = qualify(spark, path)
         self.partition_by = partition_by
+        self.rebalance = rebalance
 
     def latest(self) -> Commit:
         """The commit in force; number 0 if nothing was committed yet."""
@@ -96,6 +101,10 @@ class VersionedTable:
             stored = stored.where(partition.isin(changes.agg(F.collect_set(partition)).first()[0]))
         self.replace_partitions(merge(stored, changes), delivery)
 
+    def compact(self) -> None:
+        """Rewrite the many small files that appends leave into few large ones."""
+        self.replace(self.read())
+
     def obsolete_folders(self) -> list[str]:
         """Version folders with nothing in force, which may be deleted while no job uses the table."""
         in_force = {folder.partition("/")[0] for folder in self.latest().folders}
@@ -118,8 +127,7 @@ class VersionedTable:
 
     def _write(self, rows: DataFrame, version: str) -> list[str]:
         keys = self.partition_by
-        # Rebalancing gives a small partition one file and spreads a large one over many tasks.
-        write_parquet(rows.hint("rebalance", *keys), f"{self.path}/{version}", keys)
+        write_parquet(rows.hint("rebalance", *keys) if self.rebalance else rows, f"{self.path}/{version}", keys)
         if not keys:
             return [version]
         return [f"{version}/{name}" for name in child_names(f"{self.path}/{version}") if "=" in name]

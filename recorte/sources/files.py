@@ -5,7 +5,8 @@ the very files a validation must find, and it holds a whole file in memory, up t
 """
 
 import hashlib
-from collections.abc import Callable, Sequence
+import shutil
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any
 
@@ -17,8 +18,8 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from recorte.frames import local_frame
 from recorte.functions.parquet import COUNTS, TRAILER_BYTES, counts_of, parse_footer
-from recorte.sources.filesystem import resolve
-from recorte.workspace import spread
+from recorte.sources.filesystem import resolve, whole_file
+from recorte.workspace import materialize, spread
 
 ENTRIES = pa.list_(pa.struct({"arquivo": pa.string(), "tamanho_bytes": pa.int64()}))
 INSPECTION = pa.struct({"sha256": pa.string(), "counts": COUNTS})
@@ -93,3 +94,23 @@ def inspect_files(files: DataFrame, root: str, only: Column | None = None) -> Da
     path = F.col("arquivo") if only is None else F.when(only, F.col("arquivo"))
     inspected = spread(files, *files.columns).withColumn("inspection", _at_each_path(_inspect, INSPECTION, root, path))
     return inspected.select(*files.columns, "inspection.sha256", "inspection.counts.*")
+
+
+def copy_files(files: DataFrame, root: str, target: str) -> DataFrame:
+    """Copy each `arquivo` below the URI `root` to its `destino` below the URI `target`, now, and return `files`.
+
+    A copy gets its name only when it is whole, so a task that is lost or repeated does no harm.
+    """
+
+    def copy_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        (source, source_base), (destination, destination_base) = resolve(root), resolve(target)
+        for batch in batches:
+            for file in batch.select(["arquivo", "destino"]).to_pylist():
+                with (
+                    source.open_input_stream(f"{source_base}/{file['arquivo']}") as original,
+                    whole_file(destination, f"{destination_base}/{file['destino']}") as copy,
+                ):
+                    shutil.copyfileobj(original, copy, READ_BYTES)
+            yield batch
+
+    return materialize(spread(files, "arquivo").mapInArrow(copy_each, files.schema))

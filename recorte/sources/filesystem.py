@@ -1,8 +1,11 @@
 """Access to single files at the paths that Spark uses, through Arrow so that it works inside tasks too."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import SparkSession
 
@@ -43,14 +46,20 @@ def read_text(uri: str) -> str:
         return stream.read().decode("utf-8-sig")
 
 
-def publish_text(uri: str, text: str) -> None:
-    """Create a small file that readers see whole or not at all. An existing file is never replaced."""
-    if exists(uri):
-        raise FileExistsError(uri)
-    system, path = resolve(uri)
+@contextmanager
+def whole_file(system: fs.FileSystem, path: str) -> Iterator[pa.NativeFile]:
+    """A stream for writing a file that readers see whole or not at all."""
     folder = path.rpartition("/")[0]
     draft = f"{folder}/.{uuid.uuid4().hex}"
     system.create_dir(folder)
     with system.open_output_stream(draft) as stream:
-        stream.write(text.encode())
+        yield stream
     system.move(draft, path)
+
+
+def publish_text(uri: str, text: str) -> None:
+    """Create a small text file, whole or not at all. An existing file is never replaced."""
+    if exists(uri):
+        raise FileExistsError(uri)
+    with whole_file(*resolve(uri)) as stream:
+        stream.write(text.encode())

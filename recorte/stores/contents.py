@@ -10,7 +10,7 @@ from recorte.functions.parquet import DAMAGE, arrow_function, footer_leaves
 from recorte.operators.inventory import well_named
 from recorte.stores.fleet import store_members, valid_stores
 from recorte.stores.records import municipality_codes, record_batches, text_column
-from recorte.workspace import materialize, spread_if_narrow
+from recorte.workspace import as_lookup, materialize, spread_if_narrow
 
 FILE = ["id_acervo", "arquivo"]
 PERIOD_COLUMNS = ("ano", "mes", "data")
@@ -86,7 +86,7 @@ def misplaced_records(stores: DataFrame, files: DataFrame) -> DataFrame:
     records = F.col("records")
     return (
         record_tallies(files)
-        .join(members, ["id_acervo", "lote", "id_municipio"], "left")
+        .join(as_lookup(members), ["id_acervo", "lote", "id_municipio"], "left")
         .groupBy(*FILE)
         .agg(
             F.sum(records).alias("linhas"),

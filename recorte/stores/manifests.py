@@ -60,7 +60,8 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
 def import_manifests(lines: DataFrame, target: str) -> DataFrame:
     """Replace the tables `<target>/entries` and `<target>/rejected_lines`, and return the former."""
     spark = lines.sparkSession
-    entries, rejects = VersionedTable(spark, f"{target}/entries"), VersionedTable(spark, f"{target}/rejected_lines")
+    entries = VersionedTable(spark, f"{target}/entries", rebalance=False)
+    rejects = VersionedTable(spark, f"{target}/rejected_lines")
     writes = [partial(entries.replace, parse_entries(lines)), partial(rejects.replace, rejected_lines(lines))]
     concurrently(spark, writes)
     return entries.read()

@@ -21,12 +21,13 @@ class StreamJob(ABC):
     """A stream that maintains the table `<folder>/table`, and keeps its progress in `<folder>/progress`."""
 
     partition_by: Sequence[str] = ()
+    rebalance = True
     output_mode = "append"
 
     def __init__(self, arrivals: DataFrame, folder: str):
         self.arrivals = arrivals
         self.folder = folder
-        self.table = VersionedTable(arrivals.sparkSession, f"{folder}/table", self.partition_by)
+        self.table = VersionedTable(arrivals.sparkSession, f"{folder}/table", self.partition_by, self.rebalance)
 
     @abstractmethod
     def transform(self, arrivals: DataFrame) -> DataFrame:

@@ -47,6 +47,7 @@ class StatusChanges(StreamJob):
     """
 
     partition_by = ["part"]
+    rebalance = False
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         columns = ["cnpj", "data", "situacao_cadastral"]

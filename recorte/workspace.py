@@ -55,8 +55,11 @@ def fits_broadcast(rows: int) -> bool:
 
 
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
-    """Mark `frame` for broadcast if `rows`, a bound on its size, allows it. Otherwise it is joined by shuffle."""
-    return F.broadcast(frame) if fits_broadcast(rows) else frame
+    """Mark `frame` for broadcast if `rows`, a bound on its size, allows it, and else for a shuffled join.
+
+    The second mark overrules Spark's own estimate, which takes an exploded table for as small as its source.
+    """
+    return F.broadcast(frame) if fits_broadcast(rows) else frame.hint("shuffle_merge")
 
 
 def as_lookup(frame: DataFrame) -> DataFrame:

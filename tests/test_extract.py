@@ -18,6 +18,7 @@ from recorte.errors import (
     StoreError,
 )
 from recorte.functions.periods import Bounds
+from recorte.jobs.export import export_store
 from recorte.jobs.extract import extract_dataset
 from recorte.operators.cohort import Cohort
 from recorte.settings import Settings
@@ -110,6 +111,13 @@ def test_a_run_that_dies_before_its_commit_leaves_no_trace_in_the_store(run, sto
     assert_same_rows(store.read(LINKS), [*STORED, (2022, A, 9, 1, "2022")])
 
 
+def test_a_write_that_cannot_be_read_back_is_not_logged(run, store, monkeypatch):
+    monkeypatch.setattr(store_module, "write_parquet", lambda *_: None)
+    with pytest.raises(Exception, match="cannot be read back"):
+        run()
+    assert store.manifest().isEmpty()
+
+
 def test_overwrite_replaces_the_selected_cells_even_by_nothing(run, store, root):
     run()
     before = data_files(root)
@@ -187,6 +195,20 @@ def test_a_large_cell_spans_files_and_is_rewritten_if_it_loses_one(run, store, r
     assert store.read(LINKS).count() == 10
 
 
+def test_an_export_can_be_read_by_cell_name_without_the_manifest(run, store, tmp_path, monkeypatch):
+    monkeypatch.setitem(parquet.OPTIONS, "maxRecordsPerFile", 1)
+    run()
+    export_store(store, str(tmp_path / "export"))
+    exported = {path.name: pq.read_table(path)["x"].to_pylist() for path in tmp_path.glob(f"export/{LINKS.folder}/*")}
+    assert exported == {
+        "rais_vinculos_lote01_2020.parquet": [1, 1],
+        "rais_vinculos_lote02_2020.parquet": [2],
+        "rais_vinculos_lote01_2021.parquet": [3],
+    }
+    with pytest.raises(StoreError, match="not empty"):
+        export_store(store, str(tmp_path / "export"))
+
+
 def test_the_regime_tag_replaces_one_in_the_source(spark, store):
     schema = "ano int, mes int, id_municipio string, regime_caged string"
     movements = frame(spark, schema, [(2023, 1, A, "antigo"), (2023, None, A, "antigo")])

@@ -5,7 +5,6 @@ import math
 import random
 from collections import Counter
 
-import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,6 +13,7 @@ from recorte.operators import graph, sampling
 from recorte.operators.enrichment import COMPANY_ATTRIBUTES, TAX_ATTRIBUTES, enrich
 from recorte.operators.ranking import with_running_total
 from tests.comparison import assert_same_rows, rows_of
+from tests.graphs_by_hand import components_by_hand, page_rank_by_hand
 from tests.tables import JAN, JUN, frame, sources_of
 
 
@@ -41,14 +41,6 @@ def test_enrichment_matches_the_same_snapshot_and_deduplicates_nothing(spark, mo
     assert_same_rows(enriched.select("data", "porte", "opcao_mei"), expected)
 
 
-def components_by_hand(edges):
-    groups = {node: {node} for edge in edges for node in edge}
-    for one, other in edges:
-        merged = groups[one] | groups[other]
-        groups.update(dict.fromkeys(merged, merged))
-    return [(node, min(group)) for node, group in groups.items()]
-
-
 @pytest.mark.parametrize("edges_per_task", [7, 10_000])
 def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch, session_option, edges_per_task):
     monkeypatch.setattr(graph, "EDGES_PER_COMBINE", edges_per_task)
@@ -62,15 +54,6 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch
     assert_same_rows(found, components_by_hand(edges))
 
 
-def page_rank_by_hand(size, edges):
-    weights = np.zeros((size, size))
-    for source, target, weight in edges:
-        weights[target, source] += weight
-    weights[:, weights.sum(axis=0) == 0] = 1
-    scores = np.linalg.solve(np.eye(size) - 0.85 * weights / weights.sum(axis=0), np.full(size, 0.15 / size))
-    return list(enumerate(scores.tolist()))
-
-
 @pytest.mark.parametrize(
     "edges",
     [

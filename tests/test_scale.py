@@ -108,7 +108,7 @@ def test_a_large_cell_of_identical_rows_is_written_by_many_tasks(spark, tmp_path
     assert cell.files > 1
 
 
-def test_only_a_counted_small_table_is_broadcast(spark, monkeypatch, tiny_partitions):
+def test_only_a_counted_small_table_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
     plans = [final_plan(spark.range(99).join(workspace.as_lookup(spark.range(rows)), "id")) for rows in (10, 11)]
     assert ["Broadcast" in plan for plan in plans] == [True, False]

@@ -18,8 +18,8 @@ from recorte.registry.history import CompanyHistory
 from recorte.sinks.versioned import VersionedTable
 from recorte.sources.tables import Sources
 from tests.comparison import assert_same_rows, rows_of, run_sql
+from tests.graphs_by_hand import page_rank_by_hand
 from tests.tables import DEC, JAN, JUN, A, B, C, D, frame
-from tests.test_operators import page_rank_by_hand
 
 
 def test_gini_equals_its_definition_over_all_pairs(spark):
@@ -102,6 +102,21 @@ def test_command_rank_follows_distinct_active_branches_to_the_smallest_seat(spar
     assert_same_rows(ownership.command_rank(frame(spark, "cnpj_estabelecimentos", rows)), expected)
 
 
+def test_command_rank_solves_the_national_network(spark, large_tables):
+    statement = """WITH used AS (
+            SELECT *, identificador_matriz_filial AS role FROM cnpj_estabelecimentos
+            WHERE data = '2024-12-14' AND situacao_cadastral = '2' AND cnpj || cnpj_basico || id_municipio IS NOT NULL
+        )
+        SELECT id_municipio, seat, count(DISTINCT cnpj) FILTER (role = '2' AND seat <> id_municipio)
+        FROM (SELECT *, min(id_municipio) FILTER (role = '1') OVER (PARTITION BY cnpj_basico) AS seat FROM used)
+        GROUP BY ALL"""
+    ties = rows_of(run_sql(statement, large_tables))
+    codes = sorted({place for place, _, _ in ties})
+    edges = [(codes.index(place), codes.index(seat), branches) for place, seat, branches in ties if branches]
+    expected = [(codes[node], score) for node, score in page_rank_by_hand(len(codes), edges)]
+    assert_same_rows(registry.municipal_command_rank(spark, large_tables), expected)
+
+
 def test_groups_ignore_bookkeepers_and_never_match_an_email_with_a_phone(spark):
     # The contacts are made up for this test.
     rows = [establishment("a", email=" Dono@loja.example"), establishment("b1", email="dono@loja.example\xa0")]

@@ -37,6 +37,14 @@ def test_an_upsert_rewrites_only_the_partitions_that_it_touches(spark, table):
     assert len(before & set(table.latest().folders)) == 1
 
 
+def test_compacting_keeps_the_rows_and_the_last_delivery(spark, table):
+    table.append(frame(spark, SCHEMA, [("007", 4)]), delivery=5)
+    before = table.read()
+    table.compact()
+    assert_same_rows(table.read(), before)
+    assert (len(table.latest().folders), table.latest().delivery) == (3, 5)
+
+
 def test_a_change_that_dies_before_its_commit_is_invisible(spark, table, monkeypatch):
     def die(*_):
         raise KeyboardInterrupt
