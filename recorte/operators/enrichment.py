@@ -1,11 +1,12 @@
 """Adding company and tax-regime attributes to registered establishments."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.datasets import REGISTRY
 from recorte.frames import column, known, make_room, require_columns
 from recorte.functions.periods import SNAPSHOTS
+from recorte.operators.skew import fair_share, salted_left_join
 from recorte.sources.tables import COMPANIES, TAX_REGIMES
 from recorte.workspace import fits_broadcast, materialize
 
@@ -33,8 +34,7 @@ TAX_ATTRIBUTES = [
 
 def company_keys(establishments: DataFrame) -> DataFrame:
     """The distinct companies and snapshots of some establishments."""
-    keys = require_columns(establishments, COMPANY_KEY, REGISTRY.table).select(*COMPANY_KEY)
-    return keys.where(known(*COMPANY_KEY)).distinct()
+    return establishments.where(known(*COMPANY_KEY)).select(*COMPANY_KEY).distinct()
 
 
 def companies_of(companies: DataFrame, keys: DataFrame) -> DataFrame:
@@ -47,33 +47,58 @@ def tax_regimes_of(tax_regimes: DataFrame, keys: DataFrame) -> DataFrame:
     return tax_regimes.join(keys, TAX_KEY, "left_semi").select(*map(column, tax_regimes.columns))
 
 
-def _add_attributes(rows: DataFrame, table: DataFrame, name: str, key: list[str], attributes: list[str]) -> DataFrame:
+def _add_attributes(
+    rows: DataFrame, table: DataFrame, key: list[str], attributes: list[str], is_chain: Column | None
+) -> DataFrame:
     rows = make_room(rows, attributes)
-    narrow = require_columns(table, [*key, *attributes], name).select(*key, *attributes)
-    return rows.join(narrow, key, "left").select(*map(column, rows.columns), *attributes)
+    joined = salted_left_join(rows, table.select(*key, *attributes), key, is_chain)
+    return joined.select(*map(column, rows.columns), *attributes)
 
 
-def add_company(establishments: DataFrame, companies: DataFrame) -> DataFrame:
+def add_company(establishments: DataFrame, companies: DataFrame, is_chain: Column | None = None) -> DataFrame:
     """Add the company as of the same snapshot, never another. No match gives nulls; several multiply the row."""
-    return _add_attributes(establishments, companies, COMPANIES, COMPANY_KEY, COMPANY_ATTRIBUTES)
+    require_columns(companies, [*COMPANY_KEY, *COMPANY_ATTRIBUTES], COMPANIES)
+    return _add_attributes(establishments, companies, COMPANY_KEY, COMPANY_ATTRIBUTES, is_chain)
 
 
-def add_tax_regime(establishments: DataFrame, tax_regimes: DataFrame) -> DataFrame:
+def add_tax_regime(establishments: DataFrame, tax_regimes: DataFrame, is_chain: Column | None = None) -> DataFrame:
     """Add the company's tax options, the same at every snapshot. No match gives nulls; several multiply the row."""
-    return _add_attributes(establishments, tax_regimes, TAX_REGIMES, TAX_KEY, TAX_ATTRIBUTES)
+    require_columns(tax_regimes, [*TAX_KEY, *TAX_ATTRIBUTES], TAX_REGIMES)
+    return _add_attributes(establishments, tax_regimes, TAX_KEY, TAX_ATTRIBUTES, is_chain)
+
+
+class CompanyCensus:
+    """The establishment rows per company and snapshot, counted once to decide how to join them."""
+
+    def __init__(self, establishments: DataFrame):
+        require_columns(establishments, COMPANY_KEY, REGISTRY.table)
+        self.keys = materialize(establishments.groupBy(*COMPANY_KEY).agg(F.count("*").alias("rows")))
+        totals = [F.count("*").alias("keys"), F.sum("rows").alias("rows"), F.max("rows").alias("most")]
+        self._snapshots = self.keys.groupBy(SNAPSHOTS.label().alias("label")).agg(*totals).collect()
+        self.labels = sorted(snapshot.label for snapshot in self._snapshots if snapshot.label)
+        self.size = sum(snapshot["keys"] for snapshot in self._snapshots)
+
+    def is_chain(self) -> Column | None:
+        """Whether a row's company, or the lack of one, has too many rows for one task. None if no company has."""
+        limit = fair_share(self.keys.sparkSession, sum(snapshot.rows for snapshot in self._snapshots))
+        if sum(snapshot.most for snapshot in self._snapshots) <= limit:
+            return None
+        company = F.coalesce(F.col("cnpj_basico").cast("string"), F.lit(""))
+        sizes = self.keys.groupBy(company.alias("company")).agg(F.sum("rows").alias("rows"))
+        return company.isin([chain.company for chain in sizes.where(F.col("rows") > limit).collect()])
 
 
 def enrich(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFrame) -> DataFrame:
     """The establishments' own columns followed by the six company and six tax attributes.
 
     Only their snapshots of the companies are read. If the companies at hand are few, both national tables are cut
-    down to them at their scans and never shuffled whole. If they are many, that would save no shuffle, and the plain
-    joins let adaptive execution split the partition of a large chain.
+    down to them at their scans and never shuffled whole; if they are many, that would save no shuffle. Either way the
+    rows of a large chain are joined in many tasks.
     """
-    keys = materialize(company_keys(establishments))
-    per_snapshot = dict(keys.groupBy(SNAPSHOTS.label()).count().collect())
-    companies = companies.where(SNAPSHOTS.among(sorted(per_snapshot)))
-    if fits_broadcast(sum(per_snapshot.values())):
-        companies = companies_of(companies, F.broadcast(keys))
-        tax_regimes = tax_regimes_of(tax_regimes, F.broadcast(keys))
-    return add_tax_regime(add_company(establishments, companies), tax_regimes)
+    census = CompanyCensus(establishments)
+    companies = companies.where(SNAPSHOTS.among(census.labels))
+    if fits_broadcast(census.size):
+        companies = companies_of(companies, F.broadcast(census.keys))
+        tax_regimes = tax_regimes_of(tax_regimes, F.broadcast(census.keys))
+    is_chain = census.is_chain()
+    return add_tax_regime(add_company(establishments, companies, is_chain), tax_regimes, is_chain)

@@ -103,13 +103,15 @@ def distinct_company_keys(spark: SparkSession, folder: str) -> DataFrame:
 def company_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every establishment in the country with its company's attributes at the same snapshot."""
     sources = Sources(spark, folder)
-    return enrichment.add_company(sources.establishments, sources.companies)
+    is_chain = enrichment.CompanyCensus(sources.establishments).is_chain()
+    return enrichment.add_company(sources.establishments, sources.companies, is_chain)
 
 
 def tax_regime_left_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every establishment in the country with its company's tax options."""
     sources = Sources(spark, folder)
-    return enrichment.add_tax_regime(sources.establishments, sources.tax_regimes)
+    is_chain = enrichment.CompanyCensus(sources.establishments).is_chain()
+    return enrichment.add_tax_regime(sources.establishments, sources.tax_regimes, is_chain)
 
 
 def registry_projection(spark: SparkSession, folder: str) -> DataFrame:

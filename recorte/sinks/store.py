@@ -22,6 +22,7 @@ from recorte.frames import column, empty_frame, make_room, union_all
 from recorte.functions.names import cell_name
 from recorte.functions.periods import UNBOUNDED, Bounds
 from recorte.functions.text import is_one_of
+from recorte.operators.skew import rows_per_task, salt
 from recorte.operators.slices import CELL
 from recorte.sinks.parquet import write_parquet
 from recorte.sinks.versioned import VersionedTable, unique_version
@@ -29,8 +30,6 @@ from recorte.sources.files import folder_entries, inspect_files, list_files, siz
 from recorte.sources.filesystem import qualify
 from recorte.workspace import broadcast_if_small, materialize, spread
 
-ROWS_PER_TASK = 500_000
-
 RUN = "execucao"
 WRITTEN, RETIRED = "written", "retired"
 
@@ -126,14 +125,13 @@ class Store:
         `lote_hash` and the lists of missing municipalities.
         """
         run = unique_version(self._log.latest().number + 1)
-        count, rows, largest = cells.agg(F.count("*"), F.sum("linhas"), F.max("linhas")).first()
+        count, rows = cells.agg(F.count("*"), F.sum("linhas")).first()
         if count == 0 and stale.isEmpty():
             return None
         records = make_room(records, [RUN])
         folder = f"{dataset.folder}/{RUN}={run}"
         if rows:
-            due = records.join(broadcast_if_small(cells.select(*CELL), count), CELL, "left_semi")
-            write_parquet(self._by_cell(due, rows, largest), f"{self.root}/{folder}", CELL)
+            write_parquet(self._by_cell(records, cells, count, rows), f"{self.root}/{folder}", CELL)
 
         written = self._with_files(cells.withColumnRenamed("linhas", "linhas_fonte"), folder)
         written = written.withColumns({"evento": F.lit(WRITTEN), "esquema": F.lit(records.drop(*CELL).schema.json())})
@@ -141,13 +139,14 @@ class Store:
         self._log.append(_as_entries(union_all([written, retired]), dataset, run))
         return run
 
-    def _by_cell(self, records: DataFrame, rows: int, largest_cell: int) -> DataFrame:
-        if largest_cell > ROWS_PER_TASK:
-            # Adaptive execution splits a large cell over tasks by size, even if all its rows are alike.
-            return records.hint("rebalance", *CELL)
-        # Small cells cost by the file, not by the byte, so they must not be merged into a few tasks.
-        tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(rows / ROWS_PER_TASK))
-        return records.repartition(tasks, *CELL)
+    def _by_cell(self, records: DataFrame, cells: DataFrame, count: int, rows: int) -> DataFrame:
+        """The records of `count` cells, shuffled so that a small cell is in one task and a large one in several."""
+        per_task = rows_per_task(self.spark, rows)
+        pieces = cells.where(F.col("linhas") > 0).select(*CELL, F.ceil(F.col("linhas") / per_task).alias("_pieces"))
+        # Small cells cost by the file, not by the byte, so the number of tasks is not left to adaptive execution.
+        tasks = max(self.spark.sparkContext.defaultParallelism, 2 * math.ceil(rows / per_task))
+        due = records.join(broadcast_if_small(pieces, count), CELL)
+        return due.repartition(tasks, *CELL, salt(F.col("_pieces"))).drop("_pieces")
 
     def _with_files(self, cells: DataFrame, folder: str) -> DataFrame:
         """Each cell once for each of its files, with what the file turned out to hold; an empty cell just once."""

@@ -19,6 +19,7 @@ class RegistryEnrichment(StreamJob):
     """
 
     partition_by = ["data"]
+    rebalance = False
 
     def __init__(
         self, establishments: DataFrame, folder: str, cohort: Cohort, companies: DataFrame, tax_regimes: DataFrame

@@ -185,7 +185,6 @@ def test_any_further_columns_pass_through_and_may_change_between_runs(run, store
 
 
 def test_a_large_cell_spans_files_and_is_rewritten_if_it_loses_one(run, store, root, monkeypatch):
-    monkeypatch.setattr(store_module, "ROWS_PER_TASK", 4)
     monkeypatch.setitem(parquet.OPTIONS, "maxRecordsPerFile", 4)
     rows = [(2020, A, 1)] * 10
     run(rows, codes=(A,))

@@ -12,14 +12,15 @@ from recorte.datasets import LINKS, MOVEMENTS
 from recorte.errors import SettingsError
 from recorte.jobs.extract import cell_records, extract_dataset
 from recorte.labour import queries as labour
+from recorte.operators import skew
 from recorte.operators.cohort import Cohort
-from recorte.operators.enrichment import enrich
+from recorte.operators.enrichment import add_company, add_tax_regime, enrich
 from recorte.registry import queries as registry
 from recorte.settings import Settings
-from recorte.sinks import store as store_module
 from recorte.sinks.store import Store
 from recorte.sources.tables import Sources
 from recorte.stores import queries as stores
+from tests.comparison import assert_same_rows
 from tests.tables import JAN, A, B, frame, sources_of
 
 
@@ -34,11 +35,12 @@ def full_plans(session_option):
 
 
 @pytest.fixture
-def tiny_partitions(session_option):
-    """Thresholds under which a few thousand rows count as large."""
+def small_tasks(session_option, monkeypatch):
+    """Thresholds under which a few thousand rows are too many for one task, and nothing is broadcast."""
     session_option("spark.sql.autoBroadcastJoinThreshold", -1)
-    session_option("spark.sql.adaptive.advisoryPartitionSizeInBytes", "2k")
-    session_option("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "2k")
+    session_option("spark.sql.adaptive.coalescePartitions.enabled", False)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_TASK", 100)
 
 
 def test_periods_and_codes_reach_the_scan(spark, tmp_path):
@@ -86,20 +88,22 @@ def test_a_result_comes_from_one_scan_of_few_columns(spark, tables, query, colum
     assert "Python" not in plan
 
 
-def test_a_chain_with_a_third_of_the_establishments_is_joined_in_many_tasks(spark, monkeypatch, tiny_partitions):
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
-    company = F.when(F.col("id") % 3 == 0, "chain").otherwise(F.col("id").cast("string")).alias("cnpj_basico")
-    name = F.when(F.col("id") % 3 == 0, F.sha2(F.col("id").cast("string"), 256)).alias("nome_fantasia")
-    establishments = spark.range(9_000, numPartitions=8).select(F.lit(JAN).alias("data"), company, name)
-    chain = {"cnpj_basico": "chain"}
-    static = sources_of(spark, cnpj_empresas=[chain | {"data": JAN}], cnpj_simples=[chain])
-    plan = final_plan(enrich(establishments, static.companies, static.tax_regimes))
-    assert plan.count("SortMergeJoin(skew=true)") == 2
-    assert "Broadcast" not in plan
-
-
-def test_a_large_cell_of_identical_rows_is_written_by_many_tasks(spark, tmp_path, monkeypatch, tiny_partitions):
-    monkeypatch.setattr(store_module, "ROWS_PER_TASK", 1_000)
+@pytest.mark.parametrize("chain", ["chain", None])
+def test_a_chain_with_most_establishments_is_joined_in_several_tasks(spark, small_tasks, chain):
+    company = F.when(F.col("id") % 3 > 0, chain).otherwise(F.col("id").cast("string")).alias("cnpj_basico")
+    establishments = spark.range(9_000, numPartitions=8).select(F.lit(JAN).alias("data"), company)
+    static = sources_of(
+        spark,
+        cnpj_empresas=[{"data": JAN, "cnpj_basico": key, "porte": "5"} for key in (chain, "3")],
+        cnpj_simples=[{"cnpj_basico": chain, "opcao_mei": flag} for flag in (0, 1)],
+    )
+    enriched = enrich(establishments, static.companies, static.tax_regimes)
+    assert_same_rows(enriched, add_tax_regime(add_company(establishments, static.companies), static.tax_regimes))
+    placed = enriched.select("cnpj_basico", "porte", "opcao_mei", F.spark_partition_id().alias("task")).collect()
+    assert len({row.task for row in placed if row.cnpj_basico == chain}) > 1
+
+
+def test_a_large_cell_of_identical_rows_is_written_by_many_tasks(spark, tmp_path, small_tasks):
     links = spark.range(80_000, numPartitions=8).select(F.lit(2020).alias("ano"), F.lit(A).alias("id_municipio"))
     sources, store = Sources(spark, locations={LINKS.table: links}), Store(spark, str(tmp_path))
     extract_dataset(sources, Cohort.from_codes(spark, [A]), store, Settings(), LINKS)
