@@ -15,7 +15,9 @@ from recorte.sinks.store import RUN, Store, is_data_file, with_cell_of_path
 from recorte.sources.files import inspect_files
 from recorte.workspace import materialize
 
-MANIFEST_REPORT = "manifesto_execucoes"
+# The inventory operators take the files of many stores; here there is one.
+ONLY_STORE = 0
+MANIFEST_REPORT = "copia_do_manifesto"
 FAILURES = {
     inventory.UNREADABLE_FILE: "{detail} is not a Parquet file.",
     inventory.EMPTY_FILE: "{detail} has no rows.",
@@ -33,7 +35,7 @@ def inspect_store(store: Store) -> DataFrame:
     files = materialize(store.files())
     in_cells = with_cell_of_path(inventory.dataset_files(files)).join(store.cells(), ["tipo", RUN, *CELL], "left_semi")
     in_cells = in_cells.withColumn("particao", F.when(is_data_file(F.col("arquivo")), cell_name())).drop(RUN)
-    named = inventory.candidates(files).unionByName(in_cells)
+    named = inventory.candidates(files).unionByName(in_cells).withColumn("id_acervo", F.lit(ONLY_STORE))
     return materialize(inspect_files(named, store.root, only=F.col("particao").isNotNull()))
 
 
@@ -44,8 +46,8 @@ def validate_store(store: Store, cohort: Cohort) -> DataFrame:
     after that, and misnamed files last. Absent cells are no fault.
     """
     batches = cohort.require_valid().batch_count
-    inspected = inspect_store(store).withColumn("id_acervo", F.lit(0))
-    this_store = local_frame(store.spark, "id_acervo int, lotes int", id_acervo=[0], lotes=[batches])
+    inspected = inspect_store(store)
+    this_store = local_frame(store.spark, "id_acervo int, lotes int", id_acervo=[ONLY_STORE], lotes=[batches])
     result = inventory.judge_stores(this_store, inspected).first()
 
     def failure() -> StoreError:

@@ -19,7 +19,8 @@ def activity_cooccurrence(establishments: DataFrame) -> DataFrame:
     set is bounded by the list of activity codes, not by the rows. A long set is shared out in blocks of codes, and
     each task sums its pairs of codes before they are shuffled.
     """
-    pieces = F.split(F.concat_ws(",", "cnae_fiscal_principal", "cnae_fiscal_secundaria"), ",")
+    secondary = F.split(F.coalesce("cnae_fiscal_secundaria", F.lit("")), ",")
+    pieces = F.array_append(secondary, F.col("cnae_fiscal_principal"))
     code_sets = materialize(
         at_latest(establishments, "data")
         .where(is_active_establishment() & known("cnpj"))

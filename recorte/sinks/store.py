@@ -197,14 +197,14 @@ class Store:
         if not blocks:
             return empty_frame(self.spark, schema)
         folder = f"{self.root}/{dataset.folder}"
-        runs = sorted({f"{folder}/{RUN}={block[RUN]}" for block in blocks})
+        paths = [f"{folder}/{RUN}={block[RUN]}/periodo={period}" for block in blocks for period in block.periods]
         in_block = (
             is_one_of(RUN, [block[RUN]]) & is_one_of("periodo", block.periods) & is_one_of("lote", block.batches)
             for block in blocks
         )
         in_force = F.array_contains(F.array(*in_block), True)
         reader = self.spark.read.schema(schema).options(basePath=folder, pathGlobFilter="part-*.snappy.parquet")
-        return reader.parquet(*runs).where(in_force)
+        return reader.parquet(*paths).where(in_force)
 
 
 def is_data_file(path: Column) -> Column:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from recorte.frames import local_frame
 from recorte.functions.parquet import COUNTS, TRAILER_BYTES, counts_of, parse_footer
@@ -23,6 +23,7 @@ from recorte.workspace import materialize, spread
 
 ENTRIES = pa.list_(pa.struct({"arquivo": pa.string(), "tamanho_bytes": pa.int64()}))
 INSPECTION = pa.struct({"sha256": pa.string(), "counts": COUNTS})
+CONTENT = pa.schema({"arquivo": pa.string(), "modificado_em": pa.timestamp("us", "UTC"), "conteudo": pa.binary()})
 READ_BYTES = 8 << 20
 
 
@@ -96,6 +97,18 @@ def inspect_files(files: DataFrame, root: str, only: Column | None = None) -> Da
     return inspected.select(*files.columns, "inspection.sha256", "inspection.counts.*")
 
 
+def with_contents(files: DataFrame, root: str) -> DataFrame:
+    """`arquivo`, `modificado_em` and all bytes as `conteudo` of each file. Only one file is in memory at a time."""
+
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = resolve(root)
+        for path in (path for batch in batches for path in batch["arquivo"].to_pylist()):
+            with system.open_input_file(f"{base}/{path}") as file:
+                yield pa.record_batch([[path], [system.get_file_info(f"{base}/{path}").mtime], [file.read()]], CONTENT)
+
+    return spread(files.select("arquivo"), "arquivo").mapInArrow(read_each, from_arrow_schema(CONTENT))
+
+
 def copy_files(files: DataFrame, root: str, target: str) -> DataFrame:
     """Copy each `arquivo` below the URI `root` to its `destino` below the URI `target`, now, and return `files`.
 

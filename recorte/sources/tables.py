@@ -1,6 +1,7 @@
 """The input tables, wherever they lie."""
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -8,6 +9,7 @@ from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Da
 from recorte.errors import SourceError
 from recorte.frames import require_columns, union_all
 from recorte.sources.filesystem import exists, qualify
+from recorte.workspace import concurrently
 
 COMPANIES = "cnpj_empresas"
 TAX_REGIMES = "cnpj_simples"
@@ -53,10 +55,11 @@ class Sources:
         return require_columns(self.table(dataset.table), ["id_municipio", *dataset.grain.columns], dataset.table)
 
     def each(
-        self, summary: Callable[[DataFrame, Dataset], DataFrame], datasets: Iterable[Dataset] = DATASETS
+        self, summary: Callable[[DataFrame, Dataset], DataFrame], datasets: Sequence[Dataset] = DATASETS
     ) -> DataFrame:
         """The same summary of several datasets, in one table. Their records are never mixed."""
-        return union_all(summary(self.records(dataset), dataset) for dataset in datasets)
+        opened = concurrently(self.spark, [partial(self.records, dataset) for dataset in datasets])
+        return union_all(map(summary, opened, datasets))
 
     @property
     def links(self) -> DataFrame:

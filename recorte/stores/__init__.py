@@ -2,4 +2,5 @@
 
 A fleet is three tables: the settings of each store (`acervos`), its files with their bytes (`arquivos`), and the lines
 of its CSV manifest (`manifesto`). Its stores keep one file per cell, named for the batch and the period.
+`gathering` builds the tables from such stores on disk.
 """

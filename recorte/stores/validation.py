@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from recorte.operators import inventory
 from recorte.sinks.reports import write_reports
-from recorte.stores.fleet import resolve_settings
+from recorte.stores.fleet import resolve_settings, valid_stores
 from recorte.workspace import as_lookup, materialize
 
 VERDICT_REPORT = "veredictos"
@@ -37,7 +37,7 @@ def file_faults(stores: DataFrame, files: DataFrame) -> DataFrame:
 def stray_batches(stores: DataFrame, files: DataFrame) -> DataFrame:
     """The batches, each once, that a valid store has files of but no municipalities for. No file is opened."""
     held = inventory.well_named(files).select("id_acervo", "lote").distinct()
-    strays = held.join(resolve_settings(stores), "id_acervo").where(~F.col("lote").between(1, F.col("lotes")))
+    strays = held.join(valid_stores(stores), "id_acervo").where(~F.col("lote").between(1, F.col("lotes")))
     return strays.select("id_acervo", "lote")
 
 

@@ -1,6 +1,6 @@
 """Jobs that keep tables current as files arrive.
 
-Each takes a streaming DataFrame and a folder of its own for its output and its progress. It offers `writer()`, to be
-started with any trigger, `catch_up()`, which processes what has arrived and stops, and `result()`. All of them survive
-a stop or a crash at any point with nothing lost or doubled, and no row is ever too late.
+Each takes a streaming DataFrame and a folder of its own for its output and its progress. It offers `start()` with any
+trigger, `catch_up()`, which processes what has arrived and stops, and `result()`. All of them survive a stop or a crash
+at any point with nothing lost or doubled.
 """

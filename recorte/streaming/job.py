@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from recorte.errors import StoreError
@@ -41,14 +41,14 @@ class StreamJob(ABC):
         """The table as of the last delivery."""
         return self.table.read()
 
-    def writer(self) -> DataStreamWriter:
-        """The stream, ready to start."""
-        writer = self.transform(self.arrivals).writeStream.outputMode(self.output_mode)
-        return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self._store_once)
+    def start(self, **trigger) -> StreamingQuery:
+        """Start the stream, with the arguments of `DataStreamWriter.trigger`."""
+        writer = self.transform(self.arrivals).writeStream.outputMode(self.output_mode).trigger(**trigger)
+        return writer.option("checkpointLocation", f"{self.folder}/progress").foreachBatch(self._store_once).start()
 
     def catch_up(self) -> None:
         """Process everything that has arrived, and stop."""
-        self.writer().trigger(availableNow=True).start().awaitTermination()
+        self.start(availableNow=True).awaitTermination()
 
     def _store_once(self, rows: DataFrame, delivery: int) -> None:
         stored = self.table.latest().delivery
@@ -59,3 +59,32 @@ class StreamJob(ABC):
             rows.write.format("noop").mode("append").save()
         else:
             raise StoreError(f"The progress in {self.folder} is behind its table; start over in a new folder.")
+
+
+class RunningTotals(StreamJob):
+    """A streaming aggregation by `key` whose changed rows replace the stored ones.
+
+    There is no watermark, because a row may revise any period. The state is bounded all the same: it is one row per
+    key, and the keys come from the calendar and from short code lists.
+    """
+
+    key: list[str]
+    output_mode = "update"
+    state_partitions = 8
+
+    def start(self, **trigger) -> StreamingQuery:
+        # A stream copies this setting as it starts and commits that many state files per delivery ever after. The
+        # session's value suits the records, and is far too many for their totals.
+        options, name = self.arrivals.sparkSession.conf, "spark.sql.shuffle.partitions"
+        usual = options.get(name)
+        options.set(name, self.state_partitions)
+        try:
+            return super().start(**trigger)
+        finally:
+            options.set(name, usual)
+
+    def store(self, rows: DataFrame, delivery: int) -> None:
+        def newer_wins(stored: DataFrame, changed: DataFrame) -> DataFrame:
+            return changed.unionByName(stored.join(changed, self.key, "left_anti"))
+
+        self.table.upsert(rows, newer_wins, delivery)

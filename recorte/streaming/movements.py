@@ -9,7 +9,7 @@ from recorte.functions.codes import division, is_admission, is_separation, net_j
 from recorte.functions.periods import MONTHS, is_calendar_month, utc_month_number
 from recorte.operators.cohort import Cohort
 from recorte.operators.slices import CELL, assign_cells, tag_regime
-from recorte.streaming.job import StreamJob
+from recorte.streaming.job import RunningTotals, StreamJob
 
 WAVE_GAP_MICROSECONDS = 60 * 60 * 1_000_000
 
@@ -35,23 +35,6 @@ class MovementExtract(StreamJob):
         return by_place.agg(F.count("*").alias("linhas"), F.max("carregado_em").alias("last_loaded"))
 
 
-class RunningTotals(StreamJob):
-    """A streaming aggregation by `key` whose changed rows replace the stored ones.
-
-    There is no watermark, because a row may revise any period. The state is bounded all the same: it is one row per
-    key, and the keys come from the calendar and from short code lists.
-    """
-
-    key: list[str]
-    output_mode = "update"
-
-    def store(self, rows: DataFrame, delivery: int) -> None:
-        def newer_wins(stored: DataFrame, changed: DataFrame) -> DataFrame:
-            return changed.unionByName(stored.join(changed, self.key, "left_anti"))
-
-        self.table.upsert(rows, newer_wins, delivery)
-
-
 class JobBalance(RunningTotals):
     """Monthly admissions, separations and their balance by state and division, with and without late declarations."""
 

@@ -1,7 +1,6 @@
 """Intermediate results that survive the loss of executors, and broadcasts behind a size check."""
 
 import functools
-import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
@@ -24,12 +23,12 @@ def _local_folder() -> tempfile.TemporaryDirectory:
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor reaches: `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    """The folder that every executor reaches: `spark.checkpoint.dir`. It may be unset only on a single machine."""
     context = spark.sparkContext
     in_use = context.getCheckpointDir()
     folder = spark.conf.get("spark.checkpoint.dir", None) or in_use
     if not folder:
-        if not re.fullmatch(r"local(\[.*\])?", context.master):
+        if not context.master.startswith("local"):
             raise SettingsError("Set spark.checkpoint.dir to a folder that all executors share.")
         folder = _local_folder().name
     # Spark reads the setting by itself only when the session starts.

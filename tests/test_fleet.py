@@ -1,6 +1,7 @@
 """The jobs over many stores. The damaged files and torn log lines are made up for these tests."""
 
 import json
+import os
 
 import pyarrow as pa
 import pytest
@@ -9,11 +10,12 @@ from recorte.datasets import LINKS, MOVEMENTS
 from recorte.operators.inventory import INDEX_REPORT, MISNAMED_REPORT
 from recorte.sinks.reports import read_report
 from recorte.sinks.versioned import VersionedTable
-from recorte.stores import queries
+from recorte.stores import gathering, queries
 from recorte.stores.consolidation import Consolidation
 from recorte.stores.contents import misplaced_records
 from recorte.stores.manifests import audit_files, import_manifests, parse_entries
-from recorte.stores.validation import file_faults, validate_fleet
+from recorte.stores.validation import file_faults, store_verdicts, stray_batches, validate_fleet
+from recorte.workspace import materialize
 from tests.comparison import assert_same_rows, rows_of
 from tests.fleet_by_hand import Fleet
 from tests.tables import A, B, frame, instant, parquet_bytes
@@ -62,7 +64,7 @@ def test_query_matches_opening_every_file_by_hand(spark, large_tables, by_hand,
 def test_each_store_fails_by_itself_and_only_late_failures_are_reported(spark, tmp_path):
     stores = frame(spark, "acervos", [{"id_acervo": n, "lista_municipios": [A] if n else []} for n in range(5)])
     odd_name = f"{LINKS.folder}/copy.parquet"
-    rows = [file(0, links_path(9)), file(1, links_path(), b""), file(1, odd_name), file(2, links_path(0))]
+    rows = [file(0, links_path(0)), file(1, links_path(), b""), file(1, odd_name), file(2, links_path(0))]
     rows += [file(2, odd_name), file(3, odd_name, b""), file(9, links_path(9)), file(9, links_path(8), b"")]
     files = frame(spark, "arquivos", rows)
     assert_same_rows(
@@ -79,6 +81,7 @@ def test_each_store_fails_by_itself_and_only_late_failures_are_reported(spark, t
     assert_same_rows(read_report(spark, str(tmp_path), MISNAMED_REPORT), [("2", odd_name), ("3", odd_name)])
     without_settings = file_faults(stores, files).where("id_acervo IN (0, 9)").select("id_acervo", "fault")
     assert_same_rows(without_settings, [(9, "unreadable")])
+    assert_same_rows(stray_batches(stores, files), [(2, 0)])
 
 
 def test_records_without_key_columns_are_misplaced(spark):
@@ -133,3 +136,28 @@ def test_the_audit_believes_the_last_line_not_the_latest_clock(spark):
         audit_files(entries, files).select("arquivo", "status"),
         [("a.parquet", "ok"), ("b.tmp", "changed"), ("c", "lost"), ("d.parquet", "unlogged")],
     )
+
+
+def test_stores_on_disk_become_the_three_tables(spark, tmp_path):
+    given = {"arquivo_municipios": "lista.csv", "lote_tamanho": 1, "sobrescrever": True}
+    on_disk = {
+        "7/config.json": json.dumps(given, indent=2).encode("utf-8-sig"),
+        "7/lista.csv": f'nome,id_municipio\r\n"a, b",{A}\r\nc, {B}\r\n'.encode("utf-8-sig"),
+        f"7/{links_path(2)}": GOOD,
+        f"7/{gathering.MANIFEST_FILE}": f"timestamp_utc,base\r\n\r\n{line()}\r\n".encode(),
+        "bahia/municipios.csv": f"id_municipio\n{A}\n".encode(),
+        f"bahia/{LINKS.folder}/_empty.parquet": b"",
+        "stray.txt": b"",
+    }
+    for path, content in on_disk.items():
+        (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / path).write_bytes(content)
+        os.utime(tmp_path / path, (0, instant("2025-01-01").timestamp()))
+    files = materialize(gathering.gather_files(spark, str(tmp_path)))
+    expected = [(path, instant("2025-01-01"), content) for path, content in on_disk.items() if "/" in path]
+    assert_same_rows(files.selectExpr("concat(pasta, '/', arquivo)", "modificado_em", "conteudo"), expected)
+    assert_same_rows(gathering.manifest_lines(files), [(7, 1, "timestamp_utc,base"), (7, 2, ""), (7, 3, line())])
+    stores = gathering.store_settings(files)
+    settings = stores.select("lista_municipios", "lote_tamanho", "sobrescrever")
+    assert_same_rows(settings, [([A, f" {B}"], 1, True), ([A], None, None)])
+    assert_same_rows(store_verdicts(stores, files).select("verdict"), [("ok",), ("misnamed",)])

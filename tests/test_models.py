@@ -13,6 +13,7 @@ from recorte.models.clusters import municipality_clusters
 from recorte.models.earnings import pay_regression
 from recorte.models.forecast import admissions_forecast
 from recorte.models.imputation import PAY, impute_pay
+from recorte.models.ridge import fit_ridge
 from recorte.models.seasonal import seasonally_adjusted_balance
 from recorte.models.trade_names import divisions_from_names
 from recorte.sources.tables import Sources
@@ -51,6 +52,16 @@ def test_the_regression_is_least_squares_and_skips_years_without_a_unique_fit(sp
     assert_same_rows(pay_regression(frame(spark, "rais_vinculos", rows).repartition(7)), [expected])
 
 
+def test_ridge_regression_solves_the_penalised_normal_equations(spark):
+    chance = random.Random(3)
+    rows = [(chance.random(), chance.choice("ab"), chance.choice("abc"), chance.gauss()) for _ in range(60)]
+    design = np.array([(1, x, u == "a", u == "b", v == "a", v == "b", v == "c") for x, u, v, _ in rows])
+    weights = np.linalg.solve(design.T @ design + np.diag([0, *[2] * 6]), design.T @ [row[3] for row in rows])
+    table = frame(spark, "x double, u string, v string, y double", rows)
+    prediction = fit_ridge(table, F.col("y"), {"x": F.col("x")}, {"u": F.col("u"), "v": F.col("v")}, penalty=2)
+    assert [row[0] for row in table.select(prediction).collect()] == pytest.approx(design @ weights)
+
+
 def test_imputed_pay_explains_much_of_the_declared_pay_without_seeing_it(spark, tables):
     links = Sources(spark, tables).links
     result = impute_pay(links).toArrow().to_pandas()
@@ -121,7 +132,10 @@ def test_clusters_are_tight_and_their_distances_true(spark, large_tables):
     assert (result.distance**2).sum() < 0.6 * ((profiles - profiles.mean()) ** 2).sum(axis=1).sum()
 
 
-def test_few_profiles_get_a_cluster_each(spark):
+@pytest.mark.parametrize("collapsed", [False, True])
+def test_few_profiles_get_a_cluster_each_even_if_k_means_leaves_one_empty(spark, monkeypatch, collapsed):
+    if collapsed:
+        monkeypatch.setattr("recorte.models.clusters._k_means", lambda points, _: points.withColumn("group", F.lit(0)))
     mixes = {C: {"01": 20}, B: {"01": 10, "02": 10}, A: {"01": 40}, "small": {"03": 19}}
     rows = [
         {"id_municipio": code, "vinculo_ativo_3112": 1, "cnae_2_subclasse": f"{division}00000"}

@@ -70,6 +70,13 @@ def test_a_late_movement_revises_its_own_month_once(deliver, crash):
     assert_same_rows(send([movement(2020, 1)]).result(), expected)
 
 
+def test_small_totals_are_not_spread_over_a_large_cluster(spark, deliver, session_option, tmp_path):
+    session_option("spark.sql.shuffle.partitions", 5_000)
+    deliver(JobBalance, "caged_movimentacao", [movement()])
+    assert len(list(tmp_path.glob("job/progress/state/0/[0-9]*"))) == JobBalance.state_partitions
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_exactly_an_hour_continues_a_wave_across_deliveries(deliver):
     times = [instant(f"2024-06-25T{time}") for time in ("06:30", "07:30", "08:00", "08:59", "09:59:00.000001")]
     send = partial(deliver, LoadWaves, "caged_movimentacao")

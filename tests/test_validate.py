@@ -67,8 +67,12 @@ def test_files_are_indexed_by_dataset_then_name(spark, store, cohort, put):
     assert [row.lote for row in report.collect()] == ["2", "1", "2", "1"]
 
 
-def test_a_store_without_files_is_fine(spark, store, cohort):
+def test_a_store_without_files_is_fine_and_keeps_its_csv_log(spark, store, cohort, tmp_path):
+    log = tmp_path / "dados/controle/manifesto_execucoes.csv"
+    log.parent.mkdir(parents=True)
+    log.write_text("timestamp_utc,base\n")
     assert validate_store(store, cohort).isEmpty()
+    assert log.read_text() == "timestamp_utc,base\n"
     assert read_report(spark, store.control_folder, INDEX_REPORT).columns == INDEX_COLUMNS
 
 
