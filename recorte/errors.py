@@ -22,12 +22,11 @@ class EmptySnapshotError(RecorteError, RuntimeError):
 
 
 class CoverageError(RecorteError, RuntimeError):
-    """Under strict coverage, municipalities have no record in a cell, or in a whole snapshot if `lote` is None."""
+    """Under strict coverage, the `missing` municipalities have no record, in `periodo` and `lote` where those apply."""
 
-    def __init__(self, title: str, periodo: str, lote: int | None, missing: list[str]):
-        place = periodo if lote is None else f"{periodo} lote {lote:02d}"
-        super().__init__(f"{title} {place} has no record of {', '.join(missing)}.")
-        self.periodo, self.lote, self.missing = periodo, lote, missing
+    def __init__(self, what: str, missing: list[str], periodo: str | None = None, lote: int | None = None):
+        super().__init__(f"{what} has no record of {', '.join(missing)}.")
+        self.missing, self.periodo, self.lote = missing, periodo, lote
 
 
 class CoverageWarning(RuntimeWarning):

@@ -22,8 +22,8 @@ NUMBERS = ["log_age", "log_capital"]
 CATEGORIES = ["role", "division", "porte", "natureza_juridica", "regime", "age_unknown", "capital_unknown"]
 CATEGORY_SLOTS = 4096
 TYPICAL_LOG_AGE, TYPICAL_LOG_CAPITAL = 1.5, 4.5
-# A ridge penalty that fades with the amount of data, like a fixed prior.
-PRIOR_WEIGHT = 100.0
+# A ridge penalty that fades with the amount of data, like a fixed prior. It holds back rare categories most.
+PRIOR_WEIGHT = 10.0
 
 
 def closure_risk(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFrame) -> DataFrame:
@@ -47,7 +47,8 @@ def closure_risk(establishments: DataFrame, companies: DataFrame, tax_regimes: D
     total, stops = sum(by_label.values()), by_label.get(1.0, 0)
     if stops in (0, total):
         return cases.where(is_scored).select("cnpj", F.lit((stops + 1) / (total + 2)).alias("risk"), "stopped")
-    model = LogisticRegression(weightCol="count", regParam=PRIOR_WEIGHT / total, tol=1e-4).fit(_with_features(examples))
+    regression = LogisticRegression(weightCol="count", regParam=PRIOR_WEIGHT / total, standardization=False, tol=1e-4)
+    model = regression.fit(_with_features(examples))
     scored = model.transform(_with_features(cases.where(is_scored)))
     return scored.select("cnpj", vector_to_array("probability")[1].alias("risk"), "stopped")
 

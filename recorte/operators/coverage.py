@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from recorte.datasets import REGISTRY, Dataset
 from recorte.errors import CoverageError, CoverageWarning, EmptySnapshotError
+from recorte.frames import require_columns
+from recorte.functions.codes import municipality_code
 from recorte.functions.text import pipe_list
 from recorte.operators.cohort import Cohort, batch_fingerprint
 from recorte.operators.periods import census, for_each_period
@@ -20,6 +22,23 @@ MISSING_IN_SNAPSHOT = "municipios_faltantes_snapshot"
 MAX_GAPS_IN_WARNING = 20
 
 
+def check_coverage(
+    records: DataFrame, cohort: Cohort, mode: CoverageMode | str = CoverageMode.WARNING, what: str = "The slice"
+) -> list[str]:
+    """The cohort's codes, ascending, that any one table of records lacks, after acting on them as `mode` says."""
+    mode = CoverageMode.parse(mode)
+    if mode == CoverageMode.OFF:
+        return []
+    found = require_columns(records, ["id_municipio"], what).select(municipality_code(records).alias("id_municipio"))
+    absent = cohort.members.join(found.distinct(), "id_municipio", "left_anti")
+    missing = sorted(member.id_municipio for member in absent.collect())
+    if missing and mode == CoverageMode.STRICT:
+        raise CoverageError(what, missing)
+    if missing:
+        warnings.warn(f"{what} has no record of {', '.join(missing)}.", CoverageWarning, stacklevel=2)
+    return missing
+
+
 def member_counts(records: DataFrame, dataset: Dataset, cohort: Cohort, labels: Sequence[str]) -> DataFrame:
     """`linhas` for every member of the cohort in every given period, 0 where the source has nothing."""
     found = census(select_slice(records, dataset, cohort, labels), dataset).select("periodo", "id_municipio", "linhas")
@@ -81,11 +100,12 @@ def clear_cells(cells: DataFrame, dataset: Dataset, mode: CoverageMode) -> Clear
 
 
 def _failure(cell: Row, dataset: Dataset) -> Exception:
+    period = f"{dataset.title} {cell.periodo}"
     if dataset is not REGISTRY:
-        return CoverageError(dataset.title, cell.periodo, cell.lote, cell[MISSING].split("|"))
+        return CoverageError(f"{period} lote {cell.lote:02d}", cell[MISSING].split("|"), cell.periodo, cell.lote)
     if cell.linhas_snapshot == 0:
-        return EmptySnapshotError(f"{dataset.title} {cell.periodo} has no record of any municipality of the cohort.")
-    return CoverageError(dataset.title, cell.periodo, None, cell[MISSING_IN_SNAPSHOT].split("|"))
+        return EmptySnapshotError(f"{period} has no record of any municipality of the cohort.")
+    return CoverageError(period, cell[MISSING_IN_SNAPSHOT].split("|"), cell.periodo)
 
 
 def _warn(places: DataFrame, dataset: Dataset) -> None:

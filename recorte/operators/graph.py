@@ -1,4 +1,4 @@
-"""Graph algorithms over a table of edges `src` and `dst`. Every iteration is checkpointed to the shared folder."""
+"""Graph algorithms over a table of edges `src` and `dst`. Every iteration is saved to the shared folder."""
 
 import itertools
 import math
@@ -10,7 +10,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recorte.workspace import as_lookup, materialize
+from recorte.workspace import as_lookup, materialize, stage
 
 EDGES_PER_COMBINE = 2_000_000
 STEPS_PER_JOB = 8
@@ -68,7 +68,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             .agg(F.min_by("dst", F.struct(ranks["dst_rank"], "dst")).alias("leader"))
         )
         levels.append(leaders)
-        edges = materialize(
+        edges = stage(
             stars.join(leaders.toDF("src", "one"), "src")
             .join(leaders.toDF("dst", "other"), "dst")
             .where(F.col("one") != F.col("other"))

@@ -23,7 +23,7 @@ from recorte.functions.parquet import DAMAGE, arrow_function
 from recorte.operators.inventory import well_named
 from recorte.sinks.versioned import VersionedTable
 from recorte.stores.records import municipality_codes, open_content, record_batches
-from recorte.workspace import as_lookup, concurrently, materialize, new_folder, spread_if_narrow
+from recorte.workspace import as_lookup, concurrently, materialize, spread_if_narrow, stage
 
 FILE = ["id_acervo", "arquivo"]
 ORIGIN = {"periodo": "string", "id_acervo": "long", "arquivo": "string"}
@@ -54,9 +54,7 @@ class Consolidation:
 
         # Staged by dataset, so that the writes below do not each scan the bytes of all files.
         needed = named.join(as_lookup(_codes_to_keep(summaries)), FILE).select(*ORIGIN, "keep", "conteudo", "tipo")
-        staging = new_folder(self.spark, "consolidation")
-        needed.write.partitionBy("tipo").parquet(staging)
-        staged = self.spark.read.schema(needed.schema).parquet(staging)
+        staged = stage(needed, partition_by=["tipo"])
 
         columns = _columns_by_dataset(summaries)
         has_code = F.col("id_municipio").isNotNull()

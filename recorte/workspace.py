@@ -3,7 +3,7 @@
 import functools
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
+from recorte.sinks.parquet import write_parquet
 from recorte.sources.filesystem import qualify
 
 # Everything this package broadcasts has a few short columns, so this is some tens of megabytes.
@@ -48,6 +49,17 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Like `materialize`, but as a Parquet table, which can be read in part and has a measured size.
+
+    A checkpoint keeps the optimizer's estimate. In a loop that joins its state with itself, that number's digits
+    multiply with every iteration until planning stalls.
+    """
+    folder = new_folder(frame.sparkSession, "stage")
+    write_parquet(frame, folder, partition_by)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def fits_broadcast(rows: int) -> bool:
     """Whether a narrow table of so many rows may be sent to every executor."""
     return rows <= MAX_BROADCAST_ROWS

@@ -3,9 +3,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from recorte import workspace
-from recorte.errors import SettingsError, SourceError
+from recorte.errors import CoverageError, CoverageWarning, SettingsError, SourceError
 from recorte.operators import cohort as cohort_module
 from recorte.operators.cohort import Cohort
+from recorte.operators.coverage import check_coverage
 from recorte.sources.municipality_list import read_municipality_list
 from recorte.stores.fleet import resolve_settings, settings_problems, store_members
 from tests.comparison import assert_same_rows
@@ -61,6 +62,19 @@ def test_records_are_routed_by_their_exact_code(spark, monkeypatch, huge):
     assert_same_rows(cohort.route(numbers), [(int(A), 2)])
 
 
+def test_coverage_of_a_single_table_under_each_mode(spark):
+    cohort = Cohort.from_codes(spark, [C, B, A])
+    records = frame(spark, "id_municipio string", [(B,), (None,), ("9999999",)])
+    with pytest.raises(CoverageError, match=f"{A}, {C}"):
+        check_coverage(records, cohort, "STRICT")
+    with pytest.warns(CoverageWarning, match=f"{A}, {C}"):
+        assert check_coverage(records, cohort) == [A, C]
+    assert check_coverage(records, Cohort.from_codes(spark, [B]), "strict") == []
+    assert check_coverage(records.toDF("other"), cohort, "off") == []
+    with pytest.raises(SourceError, match="id_municipio"):
+        check_coverage(records.toDF("other"), cohort)
+
+
 def test_all_problems_of_a_store_are_listed(spark):
     stores = [
         {"id_acervo": 1, "lista_municipios": [f"\t{A}", None], "validacao_municipios": " Strict\xa0"},

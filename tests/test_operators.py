@@ -54,6 +54,21 @@ def test_components_of_a_long_chain_a_hub_and_scattered_edges(spark, monkeypatch
     assert_same_rows(found, components_by_hand(edges))
 
 
+def test_size_estimates_do_not_compound_over_the_iterations(spark, monkeypatch, session_option):
+    def measured(step):
+        stored = workspace.materialize(step)
+        estimates.append(stored._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+        return stored
+
+    estimates = []
+    monkeypatch.setattr(graph, "materialize", measured)
+    monkeypatch.setattr(graph, "EDGES_PER_COMBINE", 1)
+    session_option("spark.sql.execution.arrow.maxRecordsPerBatch", 1)
+    graph.connected_components(spark.range(60).selectExpr("id AS src", "id + 1 AS dst"))
+    assert len(estimates) > 10
+    assert max(estimates) < 1e60
+
+
 @pytest.mark.parametrize(
     "edges",
     [
