@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recorte.frames import column
 from recorte.functions.codes import is_municipality_code, net_jobs, starts_or_ends_job
 from recorte.functions.periods import is_calendar_month, month_number, year_and_month
-from recorte.workspace import materialize
+from recorte.workspace import broadcast_if_small, materialize
 
 # A state's month with fewer rows than this may repeat by chance.
 MIN_ROWS_OF_A_LOAD = 20
@@ -28,41 +28,54 @@ def seasonally_adjusted_balance(movements: DataFrame) -> DataFrame:
     * `adjusted` is the balance, counted once, less that swing. In a silent or swollen month it is the trend.
     * `trend` is the centred twelve-month mean of the adjusted balance, without silent and swollen months.
     """
-    place = Window.partitionBy("id_municipio")
-    volume, usual = F.col("volume"), F.col("usual")
+    series = _with_faults(_monthly_series(movements)).withColumn("seasonal", F.lit(0.0))
+    # Near the ends of the series and its gaps the first trend still holds some season, which a second pass takes out.
+    for _ in range(2):
+        series = _with_seasonal(_with_trend(series))
+    adjusted = F.coalesce(_if_sound(F.col("balance") - F.col("seasonal")), F.col("trend")).alias("adjusted")
+    return _with_trend(series).select("id_municipio", "ano", "mes", "net", "fault", "seasonal", adjusted, "trend")
+
+
+def _with_faults(series: DataFrame) -> DataFrame:
+    volume, usual = F.col("volume"), F.get("around", (F.size("around") / 2).cast("int"))
     is_far = F.abs(volume - usual) > FAULT_DEVIATIONS * F.sqrt(usual + 2)
     fault = (
         F.when(is_far & (volume * FAULT_FACTOR <= usual), "silent")
         .when(is_far & (volume >= usual * FAULT_FACTOR), "swollen")
         .when(F.col("loads") > 1, "repeated")
     )
-    series = (
-        _monthly_series(movements)
-        .withColumn("usual", F.percentile(volume, 0.5).over(_months_around(HALF_YEAR)))
+    return (
+        series.withColumn("around", F.sort_array(F.collect_list(volume).over(_months_around(HALF_YEAR))))
         .withColumn("fault", fault)
         .withColumn("sound", F.coalesce(F.col("fault") == "repeated", F.lit(True)))
+        .drop("around")
     )
-    swings = materialize(series.withColumn("swing", _if_sound(F.col("balance") - _centred_mean(F.col("balance")))))
-    national = swings.groupBy("mes").agg(F.try_divide(F.sum("swing"), F.sum(_if_sound(volume))).alias("national_rate"))
 
-    calendar_month = Window.partitionBy("id_municipio", "mes")
 
-    def own(value: Column) -> Column:
-        return F.coalesce(F.sum(_if_sound(value)).over(calendar_month), F.lit(0.0))
+def _with_trend(series: DataFrame) -> DataFrame:
+    return series.withColumn("trend", F.coalesce(_centred_mean(F.col("balance") - F.col("seasonal")), F.lit(0.0)))
 
-    rate = (own(F.col("swing")) + SEASON_PRIOR * F.col("national_rate")) / (own(volume) + SEASON_PRIOR)
-    seasonal, once = F.col("seasonal"), F.col("once")
-    unseasoned = F.col("balance") - seasonal
-    return (
-        swings.join(national, "mes")
-        .fillna(0.0, "national_rate")
-        .withColumn("seasonal", rate * F.coalesce(F.avg(_if_sound(volume)).over(place), F.lit(0.0)))
-        .withColumn("once", 1 / F.count("*").over(calendar_month))
-        .withColumn("seasonal", seasonal - F.sum(seasonal * once).over(place) / F.sum(once).over(place))
-        .withColumn("trend", F.coalesce(_centred_mean(unseasoned), F.lit(0.0)))
-        .withColumn("adjusted", F.coalesce(_if_sound(unseasoned), F.col("trend")))
-        .select("id_municipio", "ano", "mes", "net", "fault", "seasonal", "adjusted", "trend")
+
+def _with_seasonal(series: DataFrame) -> DataFrame:
+    """Estimate `seasonal` from the swings about the present trend, as a rate per movement."""
+    series = materialize(series)
+    swing, volume = _if_sound(F.col("balance") - F.col("trend")), _if_sound(F.col("volume"))
+    own = (
+        series.groupBy("id_municipio", "mes")
+        .agg(F.sum(swing).alias("swing"), F.sum(volume).alias("volume"), F.count(volume).alias("months"))
+        .fillna(0)
+        .withColumn("borrowed", SEASON_PRIOR / (F.col("volume") + SEASON_PRIOR))
+    )
+    # Weighted by how much each municipality borrows, so that their seasons add up to the country's.
+    shared_rate = F.try_divide(F.sum(F.col("borrowed") * F.col("swing")), F.sum(F.col("borrowed") * F.col("volume")))
+    shared = own.groupBy("mes").agg(shared_rate.alias("shared_rate")).fillna(0)
+    rate = F.col("borrowed") * (F.col("swing") / SEASON_PRIOR + F.col("shared_rate"))
+    place = Window.partitionBy("id_municipio")
+    usual_volume = F.coalesce(F.try_divide(F.sum("volume").over(place), F.sum("months").over(place)), F.lit(0.0))
+    seasons = own.join(broadcast_if_small(shared, 12), "mes").select(
+        "id_municipio", "mes", ((rate - F.avg(rate).over(place)) * usual_volume).alias("seasonal")
     )
+    return series.drop("seasonal").join(seasons, ["id_municipio", "mes"])
 
 
 def _monthly_series(movements: DataFrame) -> DataFrame:

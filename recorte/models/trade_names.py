@@ -12,7 +12,7 @@ from recorte.workspace import as_lookup, broadcast_if_small, materialize
 HELD_OUT_DIGITS = ("0", "5")
 COMPANY_KEY_LENGTH = 8
 # Each word is taken to have been seen so many more times, spread like the divisions, so a rare word says little.
-WORD_PRIOR = 10.0
+WORD_PRIOR = 5.0
 
 
 def divisions_from_names(establishments: DataFrame) -> DataFrame:

@@ -80,17 +80,18 @@ def clear_cells(cells: DataFrame, dataset: Dataset, mode: CoverageMode) -> Clear
     A failure keeps the cells before it, so a rerun goes on from there. The registry goes snapshot by snapshot, and
     one without any row fails in every mode. The other datasets go by batch, then period.
     """
-    strict = F.lit(mode == CoverageMode.STRICT)
+    strict, grain = F.lit(mode == CoverageMode.STRICT), dataset.grain
+    cells = cells.select("*", *grain.parse(F.col("periodo"))).select(*cells.columns, grain.ordinal().alias("ordinal"))
     if dataset is REGISTRY:
-        order = ["periodo"]
+        turn = F.array("ordinal")
         fails = (F.col("linhas_snapshot") == 0) | (strict & (F.col(MISSING_IN_SNAPSHOT) != ""))
     else:
-        order = ["lote", F.length("periodo"), "periodo"]
+        turn = F.array("lote", "ordinal")
         fails = strict & (F.col(MISSING) != "")
 
     failure = None
-    if first := cells.where(fails).withColumn("turn", F.struct(*order)).orderBy("turn").first():
-        cells = cells.where(F.struct(*order) < F.struct(*map(F.lit, first.turn)))
+    if first := cells.where(fails).withColumn("turn", turn).orderBy("turn").first():
+        cells = cells.where(turn < F.lit(first.turn).cast("array<long>"))
         failure = _failure(first, dataset)
     if mode == CoverageMode.WARNING:
         if dataset is REGISTRY:

@@ -206,6 +206,12 @@ def test_seasonal_adjustment_recovers_a_flat_trend_from_seasons_and_faults(spark
     assert len(result) == 2 * len(months)
     assert {(row.id_municipio, row.ano, row.mes): row.fault for row in result if row.fault} == faults
     assert max(abs(row.net - 40) for row in result if not row.fault) == 60
-    assert max(abs(row.adjusted - 40) for row in result) < 8
-    assert max(abs(row.trend - 40) for row in result) < 4
+    assert max(abs(row.adjusted - 40) for row in result) < 2
+    assert max(abs(row.trend - 40) for row in result) < 1
     assert sum(row.seasonal for row in result if row.ano == 2023) == pytest.approx(0, abs=1e-6)
+
+
+def test_little_season_is_left_in_the_national_balance(spark, large_tables):
+    months = seasonally_adjusted_balance(Sources(spark, large_tables).movements).groupBy("mes").avg("net", "adjusted")
+    reported, adjusted = np.std([row[1:] for row in months.collect()], axis=0)
+    assert adjusted < 0.05 * reported
