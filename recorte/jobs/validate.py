@@ -48,7 +48,7 @@ def validate_store(store: Store, cohort: Cohort) -> DataFrame:
     batches = cohort.require_valid().batch_count
     inspected = inspect_store(store)
     this_store = local_frame(store.spark, "id_acervo int, lotes int", id_acervo=[ONLY_STORE], lotes=[batches])
-    result = inventory.judge_stores(this_store, inspected).first()
+    result = inventory.assess_stores(this_store, inspected).first()
 
     def failure() -> StoreError:
         return StoreError(FAILURES[result.verdict].format(detail=result.detail, batches=batches))

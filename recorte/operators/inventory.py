@@ -1,4 +1,4 @@
-"""Telling a store's files apart, judging them and indexing them. One table may hold the files of many stores."""
+"""Telling a store's files apart, assessing them and indexing them. One table may hold the files of many stores."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from recorte.operators.ranking import with_position
 MISNAMED, UNREADABLE, EMPTY, BATCH_RANGE = "misnamed", "unreadable", "empty", "batch_range"
 OK, BAD_SETTINGS, UNREADABLE_FILE, EMPTY_FILE = "ok", "bad_settings", "unreadable_file", "empty_file"
 
+# The names of the two reports, and the columns of the index in their order.
 INDEX_REPORT = "indice_particoes"
 MISNAMED_REPORT = "indice_particoes_fora_padrao"
 INDEX_COLUMNS = [
@@ -80,7 +81,7 @@ def file_fault(batches: Column | None = None) -> Column:
     return fault.when(batches.isNotNull() & ~F.col("lote").between(1, batches), BATCH_RANGE)
 
 
-def judge_stores(stores: DataFrame, inspected: DataFrame) -> DataFrame:
+def assess_stores(stores: DataFrame, inspected: DataFrame) -> DataFrame:
     """Each store's `verdict`, its `detail`, and `reports_written`: whether its files are fit to be indexed.
 
     `stores` has `id_acervo` and `lotes`, null for bad settings. The verdict is the first of: bad settings; the first
@@ -108,9 +109,9 @@ def judge_stores(stores: DataFrame, inspected: DataFrame) -> DataFrame:
         .when(F.col("misnamed") > 0, outcome(MISNAMED, F.col("misnamed")))
         .otherwise(outcome(OK, F.coalesce("named", F.lit(0))))
     )
-    judged = stores.select("id_acervo", "lotes").join(findings, "id_acervo", "left").withColumn("result", result)
+    assessed = stores.select("id_acervo", "lotes").join(findings, "id_acervo", "left").withColumn("result", result)
     indexable = F.col("result.verdict").isin(BATCH_RANGE, MISNAMED, OK)
-    return judged.select("id_acervo", "result.*", indexable.alias("reports_written"))
+    return assessed.select("id_acervo", "result.*", indexable.alias("reports_written"))
 
 
 def in_index_order(named: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from recorte.sinks.reports import write_reports
 from recorte.sources.tables import BLOCKS, Sources
 from recorte.workspace import materialize
 
+# The names of the plan files, and the datasets in each.
 PLAN_REPORTS = {"plano_rais": (LINKS, EMPLOYERS), "plano_novo_caged": (MOVEMENTS,), "plano_cnpj": (REGISTRY,)}
 
 

@@ -8,11 +8,10 @@ WITH appearances AS (
             razao_social DESC NULLS LAST
     ) = 1
 ), starts AS (
-    SELECT * FROM appearances QUALIFY tracked
-        IS DISTINCT FROM lag(tracked) OVER (PARTITION BY cnpj_basico ORDER BY data)
+    SELECT * FROM appearances
+    QUALIFY tracked IS DISTINCT FROM lag(tracked) OVER (PARTITION BY cnpj_basico ORDER BY data)
 )
 SELECT cnpj_basico, (row_number() OVER timeline)::INT AS version, data AS valid_from,
-    lead(data) OVER timeline AS valid_to,
-    capital_social, porte, natureza_juridica, razao_social
+    lead(data) OVER timeline AS valid_to, capital_social, porte, natureza_juridica, razao_social
 FROM starts
 WINDOW timeline AS (PARTITION BY cnpj_basico ORDER BY data)

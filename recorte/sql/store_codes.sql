@@ -1,6 +1,6 @@
 -- The cleaned list of every store.
-SELECT id_acervo, code AS id_municipio, (row_number() OVER (PARTITION BY id_acervo ORDER BY min(place)))::INT
-    AS position
+SELECT id_acervo, code AS id_municipio,
+    (row_number() OVER (PARTITION BY id_acervo ORDER BY min(place)))::INT AS position
 FROM (
     SELECT id_acervo, place, regexp_replace(entry, '^[\pZ\t-\r\x85]+|[\pZ\t-\r\x85]+$', '', 'g') AS code
     FROM (

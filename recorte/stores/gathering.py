@@ -28,13 +28,13 @@ SETTING_TYPES = {
 }
 
 
-def gather_files(spark: SparkSession, folder: str) -> DataFrame:
+def gather_files(spark: SparkSession, root: str) -> DataFrame:
     """The table `arquivos`, with each store's folder as `pasta`. Store it: the other two tables derive from it.
 
     `id_acervo` is the name of the store's folder if that is a plain number, and else a hash of it. A file must be under
     2 GB to fit into a row.
     """
-    root = qualify(spark, folder)
+    root = qualify(spark, root)
     in_stores = list_files(spark, root, [""], fan_out=4).where(F.col("arquivo").contains("/"))
     name, path = (F.split("arquivo", "/", 2)[index] for index in (0, 1))
     number = name.try_cast("long")

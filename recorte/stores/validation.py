@@ -22,8 +22,8 @@ class FleetValidation(NamedTuple):
 
 
 def store_verdicts(stores: DataFrame, files: DataFrame) -> DataFrame:
-    """Each store's verdict: fine, or its first failure. See `inventory.judge_stores` for their order."""
-    return inventory.judge_stores(resolve_settings(stores), inventory.inspect_contents(inventory.candidates(files)))
+    """Each store's verdict: fine, or its first failure. See `inventory.assess_stores` for their order."""
+    return inventory.assess_stores(resolve_settings(stores), inventory.inspect_contents(inventory.candidates(files)))
 
 
 def file_faults(stores: DataFrame, files: DataFrame) -> DataFrame:
@@ -48,7 +48,7 @@ def validate_fleet(stores: DataFrame, files: DataFrame, reports_folder: str) ->
     row in the other two. One that fails on its batch range or on misnamed files is reported in full.
     """
     inspected = materialize(inventory.inspect_contents(inventory.candidates(files)))
-    verdicts = materialize(inventory.judge_stores(resolve_settings(stores), inspected))
+    verdicts = materialize(inventory.assess_stores(resolve_settings(stores), inspected))
     indexable = as_lookup(verdicts.where("reports_written").select("id_acervo"))
     reported = inspected.join(indexable, "id_acervo", "left_semi")
     result = FleetValidation(verdicts, materialize(inventory.index_files(reported)), inventory.misnamed_files(reported))

@@ -50,8 +50,8 @@ class FileIndex(StreamJob):
     partition_by = ["outcome"]
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
-        judged = inspect_contents(candidates(arrivals)).withColumn("reason", file_fault()).drop("particao")
-        return judged.withColumn("outcome", F.when(F.col("reason").isNull(), INDEXED).otherwise(REJECTED))
+        assessed = inspect_contents(candidates(arrivals)).withColumn("reason", file_fault()).drop("particao")
+        return assessed.withColumn("outcome", F.when(F.col("reason").isNull(), INDEXED).otherwise(REJECTED))
 
     def store(self, rows: DataFrame, delivery: int) -> None:
         self.table.append(rows, delivery)

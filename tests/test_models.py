@@ -87,11 +87,11 @@ def test_closure_risk_ranks_the_stops_high(spark, large_tables):
         FROM cnpj_estabelecimentos WHERE cnpj IS NOT NULL
         GROUP BY cnpj HAVING bool_or(data = '2024-05-18' AND situacao_cadastral = '2')"""
     assert_same_rows(result.select(["cnpj", "stopped"]), run_sql(statement, large_tables))
-    judged = result.drop_null().to_pandas()
-    stops, others = judged.stopped.sum(), (~judged.stopped).sum()
-    area_under_curve = (judged.risk.rank()[judged.stopped].mean() - (stops + 1) / 2) / others
+    assessed = result.drop_null().to_pandas()
+    stops, others = assessed.stopped.sum(), (~assessed.stopped).sum()
+    area_under_curve = (assessed.risk.rank()[assessed.stopped].mean() - (stops + 1) / 2) / others
     assert area_under_curve > 0.68
-    assert judged.risk.mean() == pytest.approx(judged.stopped.mean(), rel=0.2)
+    assert assessed.risk.mean() == pytest.approx(assessed.stopped.mean(), rel=0.2)
 
 
 def test_nothing_later_reaches_a_closure_risk(spark, rough_tables):
@@ -173,8 +173,8 @@ def test_trade_names_tell_the_division_of_held_out_companies(spark, large_tables
         GROUP BY cnpj HAVING declared IS NULL OR cnpj[8] IN ('0', '5')"""
     assert_same_rows(result.drop_columns("predicted"), run_sql(statement, large_tables))
     assert result["predicted"].null_count == 0
-    judged = result.drop_null().to_pandas()
-    assert (judged.predicted == judged.declared).mean() > 0.6
+    assessed = result.drop_null().to_pandas()
+    assert (assessed.predicted == assessed.declared).mean() > 0.6
 
 
 def test_a_name_is_read_in_any_case_and_an_unknown_one_gets_the_commonest_division(spark):
