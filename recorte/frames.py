@@ -17,6 +17,11 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def hashable_columns(frame: DataFrame) -> list[Column]:
+    """The columns that Spark's hash functions take: all but those with a map or a variant in them."""
+    return [column(name) for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
+
+
 def local_frame(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:
     """A short table of parameters. Built through Arrow it becomes part of the plan, where its size is known."""
     return spark.createDataFrame(pa.table({name: list(values) for name, values in columns.items()}), schema)

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from recorte.datasets import REGISTRY
 from recorte.frames import column, known, make_room, require_columns
 from recorte.functions.periods import SNAPSHOTS
-from recorte.operators.skew import fair_share, salted_left_join
+from recorte.operators.skew import fair_share, hot_keys, salted_join
 from recorte.sources.tables import COMPANIES, TAX_REGIMES
 from recorte.workspace import fits_broadcast, materialize
 
@@ -51,7 +51,8 @@ def _add_attributes(
     rows: DataFrame, table: DataFrame, key: list[str], attributes: list[str], is_chain: Column | None
 ) -> DataFrame:
     rows = make_room(rows, attributes)
-    joined = salted_left_join(rows, table.select(*key, *attributes), key, is_chain)
+    table = table.select(*key, *attributes).where(known(*key))
+    joined = salted_join(rows, table, key, "left", is_chain, hot_keys(table, key))
     return joined.select(*map(column, rows.columns), *attributes)
 
 
@@ -93,7 +94,7 @@ def enrich(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFra
 
     Only their snapshots of the companies are read. If the companies at hand are few, both national tables are cut
     down to them at their scans and never shuffled whole; if they are many, that would save no shuffle. Either way the
-    rows of a large chain are joined in many tasks.
+    rows of a large chain are joined in many tasks, and so are those of a key that a national table repeats very often.
     """
     census = CompanyCensus(establishments)
     companies = companies.where(SNAPSHOTS.among(census.labels))

@@ -10,13 +10,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recorte.operators.skew import join_lookup, join_stored
 from recorte.workspace import as_lookup, materialize, stage
 
-EDGES_PER_COMBINE = 2_000_000
+EDGES_PER_COMBINE = 500_000
 STEPS_PER_JOB = 8
 
 
-def _lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
+def lowest_connected(left: np.ndarray, right: np.ndarray, nodes: int) -> np.ndarray:
     """For nodes numbered from 0, the lowest one that each is connected to."""
     root = np.arange(nodes)
     while (root[left] != root[right]).any():
@@ -34,7 +35,7 @@ def _as_stars(edges: pa.Table) -> pa.RecordBatch:
     by_rank = np.argsort(ranks)
     left, right = np.split(np.argsort(by_rank)[ends.indices], 2)
     nodes = pc.take(ends.dictionary, by_rank)
-    return pa.record_batch([nodes, pc.take(nodes, _lowest_connected(left, right, len(nodes)))], ["src", "dst"])
+    return pa.record_batch([nodes, pc.take(nodes, lowest_connected(left, right, len(nodes)))], ["src", "dst"])
 
 
 def _combine_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -54,39 +55,43 @@ def connected_components(edges: DataFrame) -> DataFrame:
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its neighbour of lowest hash, and
     the merged graph is contracted again. The graph shrinks geometrically, so a chain of n nodes takes O(log n)
     iterations, and a hub's neighbours are only ever reduced to a minimum, never gathered. Like a combiner, each task
-    first short-circuits the paths among its own edges, which saves most of the iterations.
+    first short-circuits the paths among its own edges. The contracted graph gets only as many tasks as it fills, so
+    the combiner finishes off its last remnant.
     """
     edges = edges.select("src", "dst").dropna()
-    levels = []
-    while not levels or not edges.isEmpty():
+    levels, remaining = [], math.inf
+    while remaining:
         ranks = {f"{end}_rank": F.xxhash64(F.lit(len(levels)), end) for end in ("src", "dst")}
         stars = materialize(edges.withColumns(ranks).mapInArrow(_combine_edges, edges.schema))
+        if remaining < EDGES_PER_COMBINE:
+            levels.append(stars.toDF("node", "leader"))
+            break
         leaders = materialize(
-            stars.union(stars.select("dst", "src"))
-            .union(stars.select("src", "src"))
-            .groupBy(F.col("src").alias("node"))
+            stars.select(F.stack(F.lit(3), "src", "dst", "dst", "src", "src", "src").alias("node", "dst"))
+            .groupBy("node")
             .agg(F.min_by("dst", F.struct(ranks["dst_rank"], "dst")).alias("leader"))
         )
         levels.append(leaders)
-        edges = stage(
-            stars.join(leaders.toDF("src", "one"), "src")
-            .join(leaders.toDF("dst", "other"), "dst")
-            .where(F.col("one") != F.col("other"))
-            .select(F.least("one", "other").alias("src"), F.greatest("one", "other").alias("dst"))
-            .distinct()
+        for end in ("src", "dst"):
+            stars = join_stored(stars, leaders.toDF(end, f"{end}_leader"), [end])
+        merged = stars.where(F.col("src_leader") != F.col("dst_leader")).select(
+            F.least("src_leader", "dst_leader").alias("src"), F.greatest("src_leader", "dst_leader").alias("dst")
         )
+        edges = stage(merged.distinct())
+        remaining = edges.count()
+        edges = edges.coalesce(remaining // EDGES_PER_COMBINE + 1)
 
     labelled = levels.pop()
     for leaders in reversed(levels):
-        merged = leaders.join(labelled.toDF("leader", "label"), "leader", "left")
+        merged = join_stored(leaders, labelled.toDF("leader", "label"), ["leader"], "left")
         labelled = materialize(merged.select("node", F.coalesce("label", "leader").alias("leader")))
     smallest = labelled.groupBy("leader").agg(F.min("node").alias("component"))
-    return labelled.join(as_lookup(smallest), "leader").select("node", "component")
+    return join_lookup(labelled, smallest, ["leader"]).select("node", "component")
 
 
 def with_component_size(nodes: DataFrame) -> DataFrame:
     """Add `size`, the rows of each `component`. A join, because a window would put a giant component in one task."""
-    return nodes.join(as_lookup(nodes.groupBy("component").agg(F.count("*").alias("size"))), "component")
+    return join_lookup(nodes, nodes.groupBy("component").agg(F.count("*").alias("size")), ["component"])
 
 
 def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:

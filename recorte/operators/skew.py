@@ -9,6 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recorte.frames import column, hashable_columns
+from recorte.workspace import is_small, materialize
+
 MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK = 50_000, 2_000_000
 
 
@@ -31,11 +34,61 @@ def salt(pieces: Column | int) -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(pieces))
 
 
-def salted_left_join(left: DataFrame, right: DataFrame, key: Sequence[str], is_hot: Column | None) -> DataFrame:
-    """A left join that deals the left rows of hot keys out over the cluster, and repeats their few right rows."""
-    if is_hot is None:
-        return left.join(right, list(key), "left")
-    pieces = left.sparkSession.sparkContext.defaultParallelism
-    dealt = left.withColumn("_salt", F.when(is_hot, salt(pieces)).otherwise(0))
-    repeated = right.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0))))
-    return dealt.join(repeated, [*key, "_salt"], "left").drop("_salt")
+def hot_keys(frame: DataFrame, key: Sequence[str]) -> Column | None:
+    """Whether a row has one of the keys, null among them, with more than a fair share of `frame`. None if none has.
+
+    At most two keys per core can be that large, which bounds what is collected.
+    """
+    digest = F.xxhash64(*(F.xxhash64(column(name).cast("string")) for name in key))
+    counts = frame.groupBy(digest.alias("digest")).agg(F.count("*").alias("rows"))
+    share = counts.agg(F.sum("rows")).scalar() / (2 * frame.sparkSession.sparkContext.defaultParallelism)
+    found = counts.where(F.col("rows") > F.greatest(share, F.lit(MIN_ROWS_PER_TASK))).collect()
+    return digest.isin([row.digest for row in found]) if found else None
+
+
+def _deal_and_repeat(dealt: DataFrame, repeated: DataFrame, is_hot: Column, name: str) -> tuple[DataFrame, DataFrame]:
+    """Give each hot row of one side a piece, and each hot row of the other side every piece."""
+    pieces = dealt.sparkSession.sparkContext.defaultParallelism
+    piece = F.pmod(F.hash(F.spark_partition_id(), *hashable_columns(dealt)), F.lit(pieces))
+    every_piece = F.explode(F.sequence(F.lit(0), F.when(is_hot, pieces - 1).otherwise(0)))
+    return dealt.withColumn(name, F.when(is_hot, piece).otherwise(0)), repeated.withColumn(name, every_piece)
+
+
+def salted_join(
+    left: DataFrame,
+    right: DataFrame,
+    key: Sequence[str],
+    how: str,
+    hot_left: Column | None = None,
+    hot_right: Column | None = None,
+) -> DataFrame:
+    """An inner or left join in which the rows of a key that is hot on either side are dealt out over the cluster.
+
+    `hot_right` must hold only for keys that the right side has, and that have no null in them.
+    """
+    salts = []
+    if hot_left is not None:
+        left, right = _deal_and_repeat(left, right, hot_left, "_left_piece")
+        salts.append("_left_piece")
+    if hot_right is None:
+        return left.join(right, [*key, *salts], how).drop(*salts)
+    right, left = _deal_and_repeat(right, left, hot_right, "_right_piece")
+    salts.append("_right_piece")
+    joined = left.join(right.withColumn("_matched", F.lit(True)), [*key, *salts], how)
+    # A repeated left row that met an empty piece has its matches in the other pieces.
+    return joined.where(~hot_right | F.col("_matched").isNotNull()).drop(*salts, "_matched")
+
+
+def join_stored(rows: DataFrame, stored: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join of `rows`, whose keys may be hot, to a stored table with few rows per key.
+
+    That table is measured, and broadcast if small. Otherwise the keys of `rows` are counted and the hot ones salted.
+    """
+    if is_small(stored):
+        return rows.join(F.broadcast(stored), list(key), how)
+    return salted_join(rows, stored.hint("shuffle_merge"), key, how, hot_keys(rows, key))
+
+
+def join_lookup(rows: DataFrame, lookup: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """`join_stored` for a lookup table that is yet to be computed."""
+    return join_stored(rows, materialize(lookup), key, how)

@@ -7,15 +7,17 @@ from collections.abc import Callable, Iterable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from recorte.errors import SettingsError
+from recorte.frames import column
 from recorte.sinks.parquet import write_parquet
 from recorte.sources.filesystem import qualify
 
-# Everything this package broadcasts has a few short columns, so this is some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 @functools.cache
@@ -61,10 +63,32 @@ def stage(frame: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
 
 
 def fits_broadcast(rows: int) -> bool:
-    """Whether a narrow table of so many rows may be sent to every executor."""
+    """Whether so many rows of a few fixed-width columns may be sent to every executor."""
     return rows <= MAX_BROADCAST_ROWS
 
 
+def _bytes_of(value: Column, kind: T.DataType) -> Column:
+    """About what a value takes in memory: a slot of eight bytes, and whatever has a length."""
+    slot = F.lit(8).cast("long")
+    if isinstance(kind, T.StructType):
+        return sum((_bytes_of(value[field.name], field.dataType) for field in kind), slot)
+    if isinstance(kind, T.MapType):
+        keys = _bytes_of(F.map_keys(value), T.ArrayType(kind.keyType))
+        return keys + _bytes_of(F.map_values(value), T.ArrayType(kind.valueType))
+    if isinstance(kind, T.ArrayType):
+        return F.coalesce(F.aggregate(value, slot, lambda total, item: total + _bytes_of(item, kind.elementType)), slot)
+    if isinstance(kind, T.StringType | T.BinaryType):
+        return slot + F.coalesce(F.octet_length(value), F.lit(0))
+    return slot
+
+
+def is_small(stored: DataFrame) -> bool:
+    """Whether a stored table may be sent to every executor, going by its counted rows and bytes."""
+    width = sum(_bytes_of(column(field.name), field.dataType) for field in stored.schema)
+    rows, size = stored.agg(F.count("*"), F.sum(width)).first()
+    return fits_broadcast(rows) and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     """Mark `frame` for broadcast if `rows`, a bound on its size, allows it, and else for a shuffled join.
 
@@ -76,11 +100,11 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
 def as_lookup(frame: DataFrame) -> DataFrame:
     """Prepare a narrow, derived table for a join whose other side may have hot keys.
 
-    It is counted, and broadcast if small. If large it is still read from its checkpoint, which matters because
+    It is measured, and broadcast if small. If large it is still read from its checkpoint, which matters because
     adaptive execution splits a skewed join only when no aggregation sits between the join and its shuffles.
     """
     stored = materialize(frame)
-    return broadcast_if_small(stored, stored.count())
+    return F.broadcast(stored) if is_small(stored) else stored.hint("shuffle_merge")
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:

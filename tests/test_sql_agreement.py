@@ -8,7 +8,8 @@ import pytest
 import recorte
 from tests.comparison import assert_matches_sql
 
-STATEMENTS = sorted(Path(recorte.__file__).parent.glob("*/sql/*.sql"))
+PACKAGES = ["jobs", "labour", "models", "operators", "plans", "quality", "registry", "stores"]
+STATEMENTS = sorted(path for name in PACKAGES for path in Path(recorte.__file__).parent.glob(f"{name}/sql/*.sql"))
 
 
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
