@@ -49,8 +49,8 @@ def _combine_edges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         yield _as_stars(pa.Table.from_batches(held))
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """Every `node` of the undirected `edges` with its `component`, the smallest node that it is connected to.
+def component_leaders(edges: DataFrame) -> DataFrame:
+    """Every `node` of the undirected `edges` with a `leader`, the same for exactly the nodes that it is connected to.
 
     This is randomised contraction (Bögeholz, Brand and Todor, 2020): each node joins its neighbour of lowest hash, and
     the merged graph is contracted again. The graph shrinks geometrically, so a chain of n nodes takes O(log n)
@@ -85,6 +85,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     for leaders in reversed(levels):
         merged = join_stored(leaders, labelled.toDF("leader", "label"), ["leader"], "left")
         labelled = materialize(merged.select("node", F.coalesce("label", "leader").alias("leader")))
+    return labelled
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Every `node` of the undirected `edges` with its `component`, the smallest node that it is connected to."""
+    labelled = component_leaders(edges)
     smallest = labelled.groupBy("leader").agg(F.min("node").alias("component"))
     return join_lookup(labelled, smallest, ["leader"]).select("node", "component")
 
