@@ -36,10 +36,10 @@ def sized_runs(sizes: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     return equal_runs(offsets_of(sizes)[:-1] // limit)
 
 
-def slices(batches: Iterable[pa.RecordBatch], name: str) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches whose column `name` holds about `SLICE_BYTES`, or one longer value."""
+def slices(batches: Iterable[pa.RecordBatch], name: str, size: int | None = None) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches whose column `name` holds about `size` bytes, by default `SLICE_BYTES`."""
     for batch in batches:
-        for start, stop in sized_runs(pc.binary_length(batch[name]).fill_null(0).to_numpy(), SLICE_BYTES):
+        for start, stop in sized_runs(pc.binary_length(batch[name]).fill_null(0).to_numpy(), size or SLICE_BYTES):
             yield batch.slice(start, stop - start)
     pa.default_memory_pool().release_unused()
 

@@ -1,21 +1,32 @@
 """Each corpus operator, with its production settings, on a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.llm import byte_bpe, recipe, token_files
+from recorte.llm import (
+    byte_bpe,
+    mixing,
+    recipe,
+    secret_scan,
+    simhash,
+    substrings,
+    token_files,
+    toxicity,
+    vector_dedup,
+    web_archives,
+)
+from recorte.llm.top_k import top_k
+from recorte.llm.vectors import quantise
 from recorte.sources.tables import Sources
 from recorte.workspace import new_folder
 
-
-def _documents(spark: SparkSession, tables: str) -> DataFrame:
-    return Sources(spark, tables).table("documents")
+QUERY_STRIDE, NEIGHBOURS, QUANTISATION_SCALE = 50, 5, 256
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document encoded by byte-level BPE and decoded again: its tokens, and digests of the ids and the bytes."""
-    encoded = byte_bpe.encode(_documents(spark, folder), recipe.byte_vocabulary(), outputs=["packed_ids", "decoded"])
-    return encoded.select(
+    docs = Sources(spark, folder).table("documents")
+    return byte_bpe.encode(docs, recipe.byte_vocabulary(), outputs=["packed_ids", "decoded"]).select(
         "doc_id",
         (F.length("packed_ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("packed_ids", 256).alias("ids_sha256"),
@@ -23,9 +34,77 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents that the production mixture draws, once for each epoch, with their leaf and their tokens."""
+    docs = Sources(spark, folder).table("documents")
+    tokens = mixing.word_count(F.col("text")).alias("n_tokens")
+    sized = docs.select("doc_id", recipe.domain_of(F.col("source")).alias("domain"), "lang", "source", tokens)
+    return mixing.mix(sized, recipe.mixture(), F.col("n_tokens"))
+
+
 def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document written to token files and read back: its place in the stream and the checksum of its ids."""
-    target = new_folder(spark, "tokens")
-    token_files.write_token_files(_documents(spark, folder), target, recipe.word_encoder(spark), recipe.END_ID)
+    docs, target = Sources(spark, folder).table("documents"), new_folder(spark, "tokens")
+    token_files.write_token_files(docs, target, recipe.word_encoder(spark), recipe.END_ID)
     stored = token_files.read_token_files(spark, target, packed=True)
     return stored.select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to packaged web archives and read back: its payload's size and digest, and what it revisits."""
+    target = new_folder(spark, "archives")
+    web_archives.write_packages(Sources(spark, folder).table("pages"), target)
+    records = web_archives.read_packages(web_archives.written_packages(spark, target), payloads=False)
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, the words that go for being in a passage of an earlier one, and a digest of the rest."""
+    cleaned = substrings.remove_repeats(Sources(spark, folder).table("documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is divisible by 50, the five others with the highest quantised inner product."""
+    vector = quantise(F.col("embedding"), QUANTISATION_SCALE).alias("vector")
+    rows = Sources(spark, folder).table("embeddings").select("vec_id", vector)
+    return top_k(rows.where(F.col("vec_id") % QUERY_STRIDE == 0), rows, NEIGHBOURS)
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its links to near duplicates of the same label, its group, and whether it is kept."""
+    return vector_dedup.near_duplicates(Sources(spark, folder).table("embeddings"))
+
+
+def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document with its fingerprint and its group of near duplicates."""
+    groups = simhash.near_duplicates(Sources(spark, folder).table("documents"))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, how many secrets each pattern finds, a digest of those, and all spans with the random ones."""
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda span: span.kind.isin(*kinds))
+
+    return secret_scan.find_secrets(Sources(spark, folder).table("documents")).select(
+        "doc_id",
+        *(F.size(of_kinds(kind)).cast("long").alias(f"n_{kind}") for kind in secret_scan.PATTERN_KINDS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity, and whether its label was held out from training."""
+    sources = Sources(spark, folder)
+    return toxicity.with_scores(sources.table("documents"), recipe.toxicity_model(sources)).select(
+        "doc_id",
+        recipe.is_held_out(F.col("doc_id")).alias("held_out"),
+        "score",
+        (F.col("score") >= recipe.TOXIC_FROM).cast("int").alias("predicted"),
+    )

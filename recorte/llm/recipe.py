@@ -2,13 +2,29 @@
 
 import os
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, SparkSession
+from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
+from recorte.llm import toxicity
+from recorte.llm.mixing import Level, Mixture
+from recorte.llm.subwords import SubwordModel
 from recorte.llm.token_files import LibraryEncoder
 from recorte.llm.vocabulary import Vocabulary
+from recorte.sources.tables import Sources
 
 END_ID = 1
+TOXIC_FROM = 0.7
+
+# The curated domains and their sources. Any other source is of the open web.
+DOMAIN_SOURCES = {
+    "books": ["src1", "src2", "src3", "src4"],
+    "news": ["src5", "src6", "src7", "src8", "src9"],
+    "encyclopedia": ["src10", "src11"],
+}
+DOMAIN_WEIGHTS = {"web": 0.5, "news": 0.2, "books": 0.15, "encyclopedia": 0.15}
+LANGUAGE_WEIGHTS = {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}
+OTHER_LANGUAGE_WEIGHT = 0.05
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -26,3 +42,25 @@ def byte_vocabulary(folder: str | None = None) -> Vocabulary:
 def word_encoder(spark: SparkSession, folder: str | None = None) -> LibraryEncoder:
     """The lower-case tokenizer with word ends, of 49,408 tokens. It drops white space."""
     return LibraryEncoder(spark, tokenizer_file("word_bpe_49k.json", folder), by_word=True)
+
+
+def domain_of(source: Column) -> Column:
+    """The domain that a source belongs to."""
+    curated = [F.when(source.isin(sources), domain) for domain, sources in DOMAIN_SOURCES.items()]
+    return F.coalesce(*curated, F.lit("web"))
+
+
+def mixture(domain: str = "domain") -> Mixture:
+    """Four fifths of the corpus, by the column `domain`, language and equal sources, reading nothing more than twice."""
+    levels = [Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT), Level("source")]
+    return Mixture(levels, share=0.8, max_epochs=2)
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """Whether a document is in the third whose labels are never trained on. One without an id is not."""
+    return (F.crc32(doc_id.cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(sources: Sources) -> SubwordModel:
+    """A classifier trained on the `documents` whose `labels` are not held out."""
+    return toxicity.train(sources.table("documents"), sources.table("labels").where(~is_held_out(F.col("doc_id"))))
