@@ -17,9 +17,14 @@ def column(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def is_hashable(kind: str) -> bool:
+    """Whether Spark's hash functions take a type, as `dtypes` spells it: all but those with a map or a variant."""
+    return "map<" not in kind and "variant" not in kind
+
+
 def hashable_columns(frame: DataFrame) -> list[Column]:
-    """The columns that Spark's hash functions take: all but those with a map or a variant in them."""
-    return [column(name) for name, kind in frame.dtypes if "map<" not in kind and "variant" not in kind]
+    """The columns that Spark's hash functions take."""
+    return [column(name) for name, kind in frame.dtypes if is_hashable(kind)]
 
 
 def local_frame(spark: SparkSession, schema: str, **columns: Sequence) -> DataFrame:

@@ -95,6 +95,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return join_lookup(labelled, smallest, ["leader"]).select("node", "component")
 
 
+def lowest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+    """Each `node` with `lowest`, the smallest `rank` among the nodes that it reaches by `edges`, itself included."""
+    linked = materialize(join_stored(nodes.select("node", "rank"), component_leaders(edges), ["node"]))
+    lowest = join_lookup(linked, linked.groupBy("leader").agg(F.min("rank").alias("lowest")), ["leader"])
+    joined = nodes.join(lowest.select("node", "lowest"), "node", "left")
+    return joined.withColumn("lowest", F.coalesce("lowest", "rank"))
+
+
 def with_component_size(nodes: DataFrame) -> DataFrame:
     """Add `size`, the rows of each `component`. A join, because a window would put a giant component in one task."""
     return join_lookup(nodes, nodes.groupBy("component").agg(F.count("*").alias("size")), ["component"])

@@ -35,14 +35,13 @@ def salt(pieces: Column | int) -> Column:
 
 
 def hot_keys(frame: DataFrame, key: Sequence[str]) -> Column | None:
-    """Whether a row has one of the keys, null among them, with more than a fair share of `frame`. None if none has.
+    """Whether a row has one of the largest keys of `frame`, null among them. None if none is worth splitting.
 
-    At most two keys per core can be that large, which bounds what is collected.
+    Two keys per core are taken at most, since no more can each have over a fair share.
     """
     digest = F.xxhash64(*(F.xxhash64(column(name).cast("string")) for name in key))
-    counts = frame.groupBy(digest.alias("digest")).agg(F.count("*").alias("rows"))
-    share = counts.agg(F.sum("rows")).scalar() / (2 * frame.sparkSession.sparkContext.defaultParallelism)
-    found = counts.where(F.col("rows") > F.greatest(share, F.lit(MIN_ROWS_PER_TASK))).collect()
+    counts = frame.groupBy(digest.alias("digest")).count().where(F.col("count") > MIN_ROWS_PER_TASK)
+    found = counts.orderBy(F.desc("count"), "digest").take(2 * frame.sparkSession.sparkContext.defaultParallelism)
     return digest.isin([row.digest for row in found]) if found else None
 
 

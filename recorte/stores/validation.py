@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from recorte.operators import inventory
 from recorte.sinks.reports import write_reports
 from recorte.stores.fleet import resolve_settings, valid_stores
-from recorte.workspace import as_lookup, materialize
+from recorte.workspace import marked_by_size, materialize
 
 VERDICT_REPORT = "veredictos"
 
@@ -49,7 +49,7 @@ def validate_fleet(stores: DataFrame, files: DataFrame, reports_folder: str) ->
     """
     inspected = materialize(inventory.inspect_contents(inventory.candidates(files)))
     verdicts = materialize(inventory.assess_stores(resolve_settings(stores), inspected))
-    indexable = as_lookup(verdicts.where("reports_written").select("id_acervo"))
+    indexable = marked_by_size(verdicts.where("reports_written").select("id_acervo"))
     reported = inspected.join(indexable, "id_acervo", "left_semi")
     result = FleetValidation(verdicts, materialize(inventory.index_files(reported)), inventory.misnamed_files(reported))
     reports = {

@@ -97,14 +97,18 @@ def broadcast_if_small(frame: DataFrame, rows: int) -> DataFrame:
     return F.broadcast(frame) if fits_broadcast(rows) else frame.hint("shuffle_merge")
 
 
+def marked_by_size(stored: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it measures small, and else for a shuffled join."""
+    return F.broadcast(stored) if is_small(stored) else stored.hint("shuffle_merge")
+
+
 def as_lookup(frame: DataFrame) -> DataFrame:
     """Prepare a narrow, derived table for a join whose other side may have hot keys.
 
     It is measured, and broadcast if small. If large it is still read from its checkpoint, which matters because
     adaptive execution splits a skewed join only when no aggregation sits between the join and its shuffles.
     """
-    stored = materialize(frame)
-    return F.broadcast(stored) if is_small(stored) else stored.hint("shuffle_merge")
+    return marked_by_size(materialize(frame))
 
 
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
