@@ -1,4 +1,4 @@
-"""What the near-duplicate searches share: an equality join on hash buckets that lists no pairs, and its components."""
+"""What the near-duplicate searches share: an equality join on hash buckets that lists no pairs."""
 
 from collections.abc import Callable, Iterator
 
@@ -8,8 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recorte.llm.batches import sized_runs
-from recorte.operators.graph import component_leaders
-from recorte.operators.skew import join_lookup, join_stored
+from recorte.operators.skew import join_stored
 from recorte.workspace import materialize
 
 ROWS_PER_SIDE = 512
@@ -20,7 +19,7 @@ ROWS_PER_SLAB = 128
 def join_in_buckets(
     entries: DataFrame, verify: Callable[[pa.Table], pa.Table], schema: str, details: DataFrame | None = None
 ) -> DataFrame:
-    """Bring each `probing` entry together with each `indexed` one of its `bucket`, once, and return what `verify` finds.
+    """Let each `probing` entry meet each `indexed` one of its `bucket`, once, and return what `verify` finds.
 
     An entry names its `node`, and may have both roles. Buckets are counted first, and those without a pair go no
     further. A large one is cut into a grid of tiles with a bounded number of entries on each side, so that a bucket of
@@ -65,10 +64,3 @@ def slabs(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]
         rows = order[bounds[first] : bounds[stop]]
         left, right = rows[probing[rows]], rows[indexed[rows]]
         yield left, right, number[left, None] == number[right]
-
-
-def lowest_reachable(nodes: DataFrame, edges: DataFrame) -> DataFrame:
-    """Each `node` with `lowest`, the smallest `rank` among the nodes that it reaches by `edges`, itself included."""
-    linked = materialize(join_stored(nodes.select("node", "rank"), component_leaders(edges), ["node"]))
-    lowest = join_lookup(linked, linked.groupBy("leader").agg(F.min("rank").alias("lowest")), ["leader"])
-    return nodes.join(lowest.select("node", "lowest"), "node", "left").withColumn("lowest", F.coalesce("lowest", "rank"))

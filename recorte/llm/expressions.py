@@ -23,7 +23,10 @@ def running_sums(values: Column) -> Column:
         stride = F.pow(2, step).cast("int")
         return F.transform(sums, lambda value, place: value + F.coalesce(F.get(sums, place - stride), F.lit(0)))
 
-    return let(values, lambda start: F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(start)))), start, add_earlier))
+    def scan(start: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), F.ceil(F.log2(F.size(start)))), start, add_earlier)
+
+    return let(values, scan)
 
 
 def located_matches(text: Column, pattern: str) -> Column:

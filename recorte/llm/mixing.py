@@ -33,14 +33,15 @@ class Level:
 
     def weight(self, path: Column) -> Column:
         """The weight of the node at the end of `path`."""
-        by_path = [F.when(path == F.lit(list(key)), value) for key, value in self.weights.items() if isinstance(key, tuple)]
-        by_name = [F.when(F.element_at(path, -1) == key, value) for key, value in self.weights.items() if isinstance(key, str)]
+        name, given = F.element_at(path, -1), self.weights.items()
+        by_path = [F.when(path == F.lit(list(key)), value) for key, value in given if isinstance(key, tuple)]
+        by_name = [F.when(name == key, value) for key, value in given if isinstance(key, str)]
         return F.coalesce(*by_path, *by_name, F.lit(self.default)).cast("double")
 
 
 @dataclass(frozen=True)
 class Mixture:
-    """What to draw: `tokens` in all, or else that `share` of the corpus, reading no leaf more than `max_epochs` times."""
+    """What to draw: `tokens` in all, or else that `share` of the corpus, reading a leaf at most `max_epochs` times."""
 
     levels: Sequence[Level]
     tokens: int | None = None
@@ -50,7 +51,8 @@ class Mixture:
 
     def __post_init__(self):
         weights = [weight for level in self.levels for weight in (level.default, *level.weights.values())]
-        if not self.levels or not all(value >= 0 for value in (*weights, self.tokens or 0, self.share, self.max_epochs)):
+        amounts = [*weights, self.tokens or 0, self.share, self.max_epochs]
+        if not self.levels or not all(amount >= 0 for amount in amounts):
             raise SettingsError("A mixture needs a level, and no weight or amount may be negative.")
 
 

@@ -51,7 +51,7 @@ def token_file_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def web_archive_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Every page written to packaged web archives and read back: its payload's size and digest, and what it revisits."""
+    """Every page written to packaged web archives and read back: its payload's size and digest, and its original."""
     target = new_folder(spark, "archives")
     web_archives.write_packages(Sources(spark, folder).table("pages"), target)
     records = web_archives.read_packages(web_archives.written_packages(spark, target), payloads=False)
@@ -83,7 +83,7 @@ def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
-    """For every document, how many secrets each pattern finds, a digest of those, and all spans with the random ones."""
+    """For every document, how many secrets each pattern finds, a digest of those, and all spans, random ones too."""
 
     def listed(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")

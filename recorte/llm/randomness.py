@@ -61,14 +61,16 @@ def _chi_squared(token: Column, alphabet: Column, cells: Column) -> Column:
 def _uniformity(token: Column, alphabet: Column) -> Column:
     """The p-values of the chi-squared tests between classes of symbols, and between the symbols within them."""
     symbols = F.split(alphabet, "")
-    within = F.transform(F.lit(SYMBOL_CLASSES), lambda kind: F.array_join(F.array_intersect(F.split(kind, ""), symbols), ""))
+    members = F.transform(F.lit(SYMBOL_CLASSES), lambda kind: F.array_intersect(F.split(kind, ""), symbols))
+    within = F.transform(members, lambda own: F.array_join(own, ""))
+    overall = _chi_squared(token, alphabet, symbols)
 
     def tests(classes: Column) -> Column:
         return let(
             _chi_squared(token, alphabet, classes),
             lambda between: F.array(
                 _chi_squared_tail(between, F.size(classes) - 1),
-                _chi_squared_tail(_chi_squared(token, alphabet, symbols) - between, F.length(alphabet) - F.size(classes)),
+                _chi_squared_tail(overall - between, F.length(alphabet) - F.size(classes)),
             ),
         )
 

@@ -51,7 +51,7 @@ def domain_of(source: Column) -> Column:
 
 
 def mixture(domain: str = "domain") -> Mixture:
-    """Four fifths of the corpus, by the column `domain`, language and equal sources, reading nothing more than twice."""
+    """Four fifths of the corpus, by the column `domain`, language and equal sources, reading nothing over twice."""
     levels = [Level(domain, DOMAIN_WEIGHTS), Level("lang", LANGUAGE_WEIGHTS, OTHER_LANGUAGE_WEIGHT), Level("source")]
     return Mixture(levels, share=0.8, max_epochs=2)
 

@@ -31,13 +31,14 @@ def _tested(token: Column) -> Column:
 
     def test(encoding: Column) -> Column:
         p_value = randomness.combined(randomness.battery(token, encoding))
-        return F.when(encoding.isNotNull(), F.struct(_stratum(token, encoding).alias("stratum"), p_value.alias("p_value")))
+        result = F.struct(_stratum(token, encoding).alias("stratum"), p_value.alias("p_value"))
+        return F.when(encoding.isNotNull(), result)
 
     return let(randomness.encoding_of(token), test)
 
 
 def _corpus_cuts(texts: DataFrame, false_discovery_rate: float, dismissal_rate: float) -> Column:
-    """A map from stratum to cut. Each token counts once, however often it was copied. There are at most 8 x 27 strata."""
+    """A map from stratum to cut, of at most 8 x 27 entries. Each token counts once, however often it was copied."""
     tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("token")).distinct()
     tested = tokens.select(F.inline(F.array_compact(F.array(_tested(F.col("token"))))))
     cuts = randomness.cuts(tested, false_discovery_rate, dismissal_rate).collect()
@@ -47,7 +48,9 @@ def _corpus_cuts(texts: DataFrame, false_discovery_rate: float, dismissal_rate:
 def _spans(text: Column, cuts: Column) -> Column:
     def of_kind(kind: str, matches: Column) -> Column:
         rank = F.lit(KINDS.index(kind))
-        return F.transform(matches, lambda each: F.struct(each.start.alias("start"), rank.alias("rank"), each.end.alias("end")))
+        return F.transform(
+            matches, lambda each: F.struct(each.start.alias("start"), rank.alias("rank"), each.end.alias("end"))
+        )
 
     def is_long_enough(found: Column) -> Column:
         return F.length(F.regexp_extract(found.match, ASSIGNMENT, 2)) >= SHORTEST_ASSIGNED
@@ -99,7 +102,8 @@ def redacted(text: Column, spans: Column, mark: str) -> Column:
             piece = F.substring(wide, 4 * gap.start + 1, 4 * (gap.end - gap.start))
             return F.decode(F.concat(F.lit(b"\x00\x00\xfe\xff"), piece), "UTF-32")
 
-        pieces = let(F.encode(F.make_valid_utf8(text), "UTF-32"), lambda wide: F.transform(kept, lambda gap: cut(wide, gap)))
+        wide_text = F.encode(F.make_valid_utf8(text), "UTF-32")
+        pieces = let(wide_text, lambda wide: F.transform(kept, lambda gap: cut(wide, gap)))
         return F.when(F.size(spans) > 0, F.array_join(pieces, mark)).otherwise(text)
 
     return let(spans, replace)

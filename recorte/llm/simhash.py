@@ -1,6 +1,6 @@
 """Near-duplicate documents by SimHash fingerprints and deletion variants.
 
-Two fingerprints that differ in at most k bits, cut into k // 2 + 1 segments, have a segment that differs in at most one.
+If two fingerprints differ in at most k bits, one of k // 2 + 1 segments of them differs in at most one bit.
 So each segment is indexed once for each of its bits, with that bit as a wildcard. The variants are joined on equality,
 and the pairs that meet are verified on the whole fingerprint. No link is missed.
 """
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 from recorte.errors import SettingsError
 from recorte.frames import hashable_columns
 from recorte.llm.batches import join_words, offsets_of, ranges, slices, split_words, xxh64
-from recorte.llm.buckets import join_in_buckets, lowest_reachable, slabs
-from recorte.operators.graph import lowest_connected
+from recorte.llm.buckets import join_in_buckets, slabs
+from recorte.operators.graph import lowest_connected, lowest_reachable
 from recorte.operators.skew import join_lookup
 from recorte.workspace import spread, stage
 

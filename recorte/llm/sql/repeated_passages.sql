@@ -6,7 +6,8 @@ WITH texts AS (
     FROM texts
 ), windows AS (
     SELECT *,
-        string_agg(word, ' ') OVER (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING) AS passage
+        string_agg(word, ' ') OVER (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
+            AS passage
     FROM words
 ), judged AS (
     SELECT *, coalesce(place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY passage), false) AS repeats

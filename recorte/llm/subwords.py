@@ -90,13 +90,15 @@ def _softmax(logits: np.ndarray) -> np.ndarray:
     return odds / odds.sum(axis=1, keepdims=True)
 
 
-def _sparse_product(rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int) -> np.ndarray:
+def _sparse_product(
+    rows: np.ndarray, columns: np.ndarray, values: np.ndarray, dense: np.ndarray, size: int
+) -> np.ndarray:
     return np.stack([np.bincount(rows, values * each.take(columns), size) for each in dense.T.copy()], axis=1)
 
 
 @dataclass(frozen=True)
 class SubwordModel:
-    """The `embeddings` of the subwords in `vocabulary`, and the `weights` and `bias` of the softmax over two classes."""
+    """The `embeddings` of the subwords in `vocabulary`, and the `weights` and `bias` of a softmax over two classes."""
 
     vocabulary: np.ndarray
     embeddings: np.ndarray

@@ -32,7 +32,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     Both tables have `vec_id` and a `vector` of integers; other columns are ignored. Ties go to the smaller id, a query
     with fewer candidates gets them all, and no row is a candidate for a query with its own id. Repeated candidates each
     take a rank, and queries that share an id share one ranking. Shorter vectors are filled up with zeros. A row takes
-    no part if its id or vector is null, a component is null, or its norm is 2^31 or more, as scores could then overflow.
+    no part if its id or vector is null, a component is null, or its norm is 2^31 or more, so that scores may overflow.
 
     Each block of queries meets each tile of candidates in a group of bounded size, and nothing is broadcast.
     """
@@ -60,7 +60,7 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("vector").cast("array<long>").alias("vector"))
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
     mass = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
     stored = stage(rows.withColumns({"mass": mass, "number": F.monotonically_increasing_id()}))
     return stored.where(F.col("vec_id").isNotNull() & (F.col("mass") < LARGEST_SQUARED_NORM))
@@ -83,7 +83,8 @@ def _kth_best_bound(
     if strips < k:
         return np.full(len(partial_scores), -np.inf)
     length = partial_scores.shape[1] // strips
-    leaders = partial_scores[:, : strips * length].reshape(-1, strips, length).argmax(axis=2) + np.arange(strips) * length
+    by_strip = partial_scores[:, : strips * length].reshape(-1, strips, length)
+    leaders = by_strip.argmax(axis=2) + np.arange(strips) * length
     pairs = zip(queries.blocks, candidates.blocks, strict=True)
     scores = sum(np.einsum("dq,dqs->qs", ours, theirs[:, leaders]) for ours, theirs in pairs)
     return np.sort(np.where(np.take_along_axis(allowed, leaders, axis=1), scores, -np.inf))[:, -k]

@@ -35,7 +35,7 @@ def train(
     dimensions: int = 16,
     seed: int = 0,
 ) -> SubwordModel:
-    """Fit a model to the whole `text` of at most `max_examples` documents whose `doc_id` has `toxic` 0 or 1 in `labels`.
+    """Fit a model to the whole `text` of at most `max_examples` documents whose id has `toxic` 0 or 1 in `labels`.
 
     The sample goes by a seeded hash of the id, so it does not depend on partitioning. Of all its subwords, the
     `vocabulary_size` that best tell the classes apart get embeddings, and the rest count as zero vectors. The two

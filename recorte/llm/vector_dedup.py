@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
 from recorte.llm.batches import list_array
-from recorte.llm.buckets import join_in_buckets, lowest_reachable, slabs
+from recorte.llm.buckets import join_in_buckets, slabs
 from recorte.llm.cross_polytope import CrossPolytopeHash, finds
 from recorte.llm.vectors import as_matrix, is_finite
-from recorte.operators.graph import lowest_connected
+from recorte.operators.graph import lowest_connected, lowest_reachable
 from recorte.operators.skew import join_lookup
 from recorte.workspace import materialize, stage
 

@@ -64,7 +64,8 @@ def info_record(file_name: str, date: str) -> bytes:
 def page_record(page: Mapping, date: str) -> bytes:
     """A response for `page_id`, `url`, `payload` and its SHA-1 `digest`, or a revisit if the page has an `original`."""
     uri, digest = target_uri(page["url"], page["page_id"]), base32(page["digest"])
-    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(page['payload'])}\r\n\r\n"
+    size = len(page["payload"])
+    http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {size}\r\n\r\n"
     headers = {
         "WARC-Type": "response",
         "WARC-Record-ID": _record_id(page["page_id"], uri, digest, date),
@@ -133,7 +134,7 @@ def _describe(headers: Mapping[str, str], block: bytes) -> dict:
 
 
 def read_records(stream: BinaryIO) -> Iterator[dict]:
-    """Each record with the fields of `RECORD`. A payload is checked against its digest; a revisit has only the claim."""
+    """Each record with the fields of `RECORD`. A payload is checked against its digest; a revisit only claims one."""
     while line := stream.readline():
         if not line.strip():
             continue

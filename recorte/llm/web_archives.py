@@ -75,7 +75,8 @@ def write_packages(
         waiting = (page for batch in slices(batches, "payload") for page in batch.to_pylist())
         for first in waiting:
             name = uuid.uuid4().hex
-            with whole_file(*resolve(f"{root}/packages/{name}.wacz")) as stream, zipfile.ZipFile(stream, "w") as package:
+            place = resolve(f"{root}/packages/{name}.wacz")
+            with whole_file(*place) as stream, zipfile.ZipFile(stream, "w") as package:
                 records = _fill_package(package, name, itertools.chain([first], waiting), date, package_bytes)
             yield pa.record_batch([[f"packages/{name}.wacz"], [records]], PACKAGE)
 
@@ -127,7 +128,7 @@ def _fill_package(package: zipfile.ZipFile, name: str, pages: Iterator[dict], da
     resources = [
         _add_member(package, f"archive/{archive}", records()),
         _add_member(package, "indexes/index.cdxj", [b"".join(sorted(index))]),
-        _add_member(package, "pages/pages.jsonl", [b'{"format": "json-pages-1.0", "id": "pages"}\n', b"".join(listing)]),
+        _add_member(package, "pages/pages.jsonl", [b'{"format": "json-pages-1.0", "id": "pages"}\n', *listing]),
     ]
     description = {"profile": "data-package", "wacz_version": "1.1.1", "created": date, "resources": resources}
     package.writestr("datapackage.json", json.dumps(description))

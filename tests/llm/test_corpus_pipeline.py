@@ -44,7 +44,8 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
 
 
 def test_odd_rows_clashing_columns_and_an_empty_table(spark, tables):
-    nothing = {"lang": F.lit(None).cast("string"), "source": F.lit(None).cast("string"), "n_chars": F.lit(None).cast("long")}
+    types = {"lang": "string", "source": "string", "n_chars": "long"}
+    nothing = {name: F.lit(None).cast(kind) for name, kind in types.items()}
     clashing = dict.fromkeys(["score", "node", "secrets", "domain", "epoch", "ids"], F.lit(1))
     docs = documents(spark, odd_rows()).withColumns(nothing | clashing)
     given, civil, distinct, redacted, mixed, encoded = results_by_stage(spark, docs, tables)

@@ -14,7 +14,8 @@ SCHEMA = "doc_id long, source string, text string"
 
 
 def budgets(spark, supply, mixture):
-    leaves = spark.createDataFrame([(leaf.split("/"), size) for leaf, size in supply.items()], "leaf array<string>, tokens long")
+    rows = [(leaf.split("/"), size) for leaf, size in supply.items()]
+    leaves = spark.createDataFrame(rows, "leaf array<string>, tokens long")
     return {"/".join(leaf): budget for leaf, budget in mixing.leaf_budgets(leaves, mixture).collect()}
 
 
@@ -60,9 +61,10 @@ def test_budgets_add_up_and_stay_within_the_epochs(spark, share):
 def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark, monkeypatch, as_if_large):
     monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 25)
     draw = random.Random(5)
-    rows = [(key, draw.choices(["hot", "mid", "rare"], [20, 6, 2])[0], "w " * draw.randint(1, 30)) for key in range(900)]
+    sources = draw.choices(["hot", "mid", "rare"], [20, 6, 2], k=900)
+    rows = [(key, source, "w " * draw.randint(1, 30)) for key, source in enumerate(sources)]
     docs = spark.createDataFrame(rows, SCHEMA)
-    sized = docs.select("*", mixing.word_count(F.col("text")).alias("size"), F.explode(F.lit([0, 1, 2, 3, 4])).alias("epoch"))
+    sized = docs.withColumns({"size": mixing.word_count(F.col("text")), "epoch": F.explode(F.lit([0, 1, 2, 3, 4]))})
     turn = F.xxhash64(F.lit(11), F.col("epoch").cast("long"), F.xxhash64("doc_id"), "size")
     read, expected = Counter(), []
     for row in sorted(sized.withColumn("turn", turn).collect(), key=lambda row: (row.epoch, row.turn % 2**64)):
@@ -82,7 +84,8 @@ def test_odd_rows_and_clashing_columns(spark):
     mixture = Mixture([Level("source")], tokens=50, max_epochs=2)
     mixed = mixing.mix(docs, mixture)
     assert mixed.columns == ["doc_id", "source", "text", "epoch_origem", "leaf", "row", "size", "epoch"]
-    assert Counter((row.doc_id, row.epoch) for row in mixed.collect()) == {(1, 0): 10, (None, 0): 1, (None, 1): 1, (2, 0): 1}
+    drawn = Counter((row.doc_id, row.epoch) for row in mixed.collect())
+    assert drawn == {(1, 0): 10, (None, 0): 1, (None, 1): 1, (2, 0): 1}
     assert mixing.mix(docs.limit(0), mixture).collect() == []
     with pytest.raises(SettingsError):
         Mixture([Level("source", {"same": -1})])
@@ -94,5 +97,6 @@ def test_the_query_meets_its_weights_without_python(spark, large_tables):
     for row in result.collect():
         drawn[row.domain] += row.n_tokens
     corpus = sum(len(words_of(text)) for (text,) in table_rows(large_tables, "documents", "text"))
-    assert drawn == pytest.approx({name: 0.8 * corpus * weight for name, weight in recipe.DOMAIN_WEIGHTS.items()}, rel=0.04)
+    wanted = {name: 0.8 * corpus * weight for name, weight in recipe.DOMAIN_WEIGHTS.items()}
+    assert drawn == pytest.approx(wanted, rel=0.04)
     assert not re.search("Python|Pandas|Arrow", result._jdf.queryExecution().executedPlan().toString())

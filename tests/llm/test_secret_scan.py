@@ -65,7 +65,8 @@ def test_random_keys_are_found_and_look_alikes_are_not(spark):
         plain += ["".join(words), "".join(map(str.title, words)) + "2", "/v2/" + "-".join(words)]
         plain += ["_".join(words).upper() + "_64", str(uuid.UUID(int=draw.getrandbits(128)))]
     rows = [(at, f"use {token}, then stop") for at, token in enumerate(keys + plain)]
-    flagged = np.array([row.doc_id for row in secret_scan.find_secrets(documents(spark, rows)).collect() if row.secrets])
+    scanned = secret_scan.find_secrets(documents(spark, rows))
+    flagged = np.array([row.doc_id for row in scanned.collect() if row.secrets])
     assert np.count_nonzero(flagged < len(keys)) >= 0.97 * len(keys)
     assert np.count_nonzero(flagged >= len(keys)) <= 0.02 * len(flagged)
 

@@ -17,14 +17,16 @@ from tests.llm.corpus import components, documents, odd_rows, prose, table_rows,
 
 def fingerprint_by_hand(text, size=3) -> int:
     words = words_of((text or "").translate(str.maketrans(string.ascii_uppercase, string.ascii_lowercase)))
-    shingles = [" ".join(words[start : start + size]) for start in range(max(len(words) - size + 1, 1))] if words else []
+    starts = range(max(len(words) - size + 1, 1)) if words else []
+    shingles = [" ".join(words[start : start + size]) for start in starts]
     hashes = np.array([xxhash.xxh64_intdigest(shingle.encode(), 42) for shingle in shingles], np.uint64)
     return sum(1 << bit for bit in range(64) if 2 * np.count_nonzero(hashes >> bit & 1) > len(hashes))
 
 
 def groups_by_hand(marks, distance=3):
     pairs = itertools.combinations(range(len(marks)), 2)
-    root = components(range(len(marks)), [(a, b) for a, b in pairs if (marks[a][1] ^ marks[b][1]).bit_count() <= distance])
+    links = [(one, other) for one, other in pairs if (marks[one][1] ^ marks[other][1]).bit_count() <= distance]
+    root = components(range(len(marks)), links)
     ids = {}
     for row, (key, _) in enumerate(marks):
         ids.setdefault(root[row], set()).update({key} - {None})
@@ -86,7 +88,8 @@ def test_exactly_one_row_of_each_group_stays_with_its_columns(spark):
     kept = simhash.drop_near_duplicates(docs.withColumn("a.map", F.create_map(F.lit(1), F.lit(2))))
     groups = groups_by_hand(list(enumerate(fingerprint_by_hand(text) for _, text in rows)))
     assert kept.columns == [*docs.columns, "a.map"]
-    assert Counter(tuple(row[:2]) for row in kept.collect()) == Counter(rows[at] for at, _, first in groups if at == first)
+    expected = Counter(rows[at] for at, _, first in groups if at == first)
+    assert Counter(tuple(row[:2]) for row in kept.collect()) == expected
 
 
 def test_an_empty_table(spark):

@@ -45,7 +45,8 @@ def test_candidates_are_dropped_before_their_last_dimensions_are_read(monkeypatc
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(1, [1, 2]), (1, [5, -1]), (2, [3, 3]), (2, [3, 3]), (3, []), (4, [0, 0]), (5, [-1, 0, 9])]
     unusable = [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**62, 1])]
-    rows = spark.createDataFrame(usable + unusable, SCHEMA).withColumns(dict.fromkeys(["tile", "score", "rank"], F.lit(0)))
+    clashing = dict.fromkeys(["tile", "score", "rank"], F.lit(0))
+    rows = spark.createDataFrame(usable + unusable, SCHEMA).withColumns(clashing)
     assert_same_rows(top_k.top_k(rows, rows, 7), brute_force(usable, usable, 7))
     assert top_k.top_k(rows, rows.limit(0), 5).collect() == top_k.top_k(rows.limit(0), rows.limit(0), 5).collect() == []
 

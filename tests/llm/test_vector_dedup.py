@@ -23,7 +23,7 @@ def brute_force(rows):
     ids, vectors, labels = map(np.array, zip(*rows, strict=True))
     linked = (unit(vectors) @ unit(vectors).T >= 0.93) & (labels[:, None] == labels) & ~np.eye(len(ids), dtype=bool)
     root = components(ids.tolist(), ids[np.argwhere(linked)].tolist())
-    return [(key, int(links), root[key], key == root[key]) for key, links in zip(ids.tolist(), linked.sum(1), strict=True)]
+    return [(key, int(linked[at].sum()), root[key], key == root[key]) for at, key in enumerate(ids.tolist())]
 
 
 def test_the_fast_transform_is_the_hadamard_matrix():

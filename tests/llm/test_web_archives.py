@@ -51,7 +51,8 @@ def test_odd_pages_come_back_whole_across_packages(spark, tmp_path, as_if_large)
     assert packages.count() > 8
     assert_same_rows(records.select(COLUMNS), by_hand(rows))
     restored = web_archives.with_revisited_payloads(records).collect()
-    assert_same_rows([(row.page_id, row.payload) for row in restored], [(key, (html or "").encode()) for key, _, html in rows])
+    payloads = [(key, (html or "").encode()) for key, _, html in rows]
+    assert_same_rows([(row.page_id, row.payload) for row in restored], payloads)
     responses = {row.record_id: row.page_id for row in restored if row.record_type == "response"}
     assert all(responses[row.refers_to_record] == row.refers_to for row in restored if row.record_type == "revisit")
 
