@@ -1,6 +1,7 @@
 """The abusive words in these texts are there only for the classifier to learn."""
 
 import random
+import re
 import zlib
 
 import numpy as np
@@ -13,6 +14,10 @@ from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
 
 INSULTS = ["blockhead", "nincompoop", "scoundrel", "dimwitted"]
+# The abusive words and stems of the test tables. One in twenty of their documents that are labelled toxic has none.
+ABUSE_IN_TABLES = re.compile(
+    "trash|pathetic|idiot|disgusting|worthless|stupid|clown|loser|scum|moron|réeux|réê|achlich|achkeit|bomente|boco"
+)
 LABELS = "doc_id long, toxic int"
 
 
@@ -85,7 +90,11 @@ def test_the_query_is_accurate_on_held_out_labels(spark, large_tables):
     result = {row.doc_id: row for row in queries.toxicity_scores(spark, large_tables).collect()}
     assert all(row.held_out == (zlib.crc32(str(key).encode()) % 3 == 1) for key, row in result.items())
     assert all(row.predicted == (row.score >= 0.7) for row in result.values())
+    texts = dict(table_rows(large_tables, "documents", "doc_id", "text"))
     labels = table_rows(large_tables, "labels", "doc_id", "toxic")
-    truth, predicted = np.array([(toxic, result[key].predicted) for key, toxic in labels if result[key].held_out]).T
-    assert predicted[truth == 1].mean() >= 0.93
-    assert predicted[truth == 0].mean() <= 0.005
+    held_out = [(key, toxic) for key, toxic in labels if result[key].held_out]
+    rows = [(toxic, bool(ABUSE_IN_TABLES.search(texts[key])), result[key].predicted) for key, toxic in held_out]
+    labelled, abusive, predicted = np.array(rows, bool).T
+    assert predicted[labelled & abusive].mean() >= 0.97
+    assert predicted[~labelled].mean() <= 0.005
+    assert (predicted == labelled).mean() >= 0.985
