@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 from recorte.datasets import REGISTRY
 from recorte.frames import empty_frame, known
 from recorte.functions.codes import declared_amount, division, is_active_establishment
-from recorte.operators.enrichment import COMPANY_KEY
+from recorte.operators.enrichment import COMPANY_KEY, TAX_KEY
 from recorte.operators.periods import time_axis
+from recorte.operators.skew import hot_keys, salted_join
 from recorte.registry.demography import DAYS_PER_YEAR, UNKNOWN_OPENING
-from recorte.registry.tax import GENERAL_REGIME, special_regimes
-from recorte.workspace import as_lookup, materialize
+from recorte.registry.tax import regime_at, regime_spans
+from recorte.workspace import materialize
 
 NUMBERS = ["log_age", "log_capital"]
 CATEGORIES = ["role", "division", "porte", "natureza_juridica", "regime", "age_unknown", "capital_unknown"]
@@ -36,7 +37,10 @@ def closure_risk(establishments: DataFrame, companies: DataFrame, tax_regimes: D
     snapshots = time_axis(establishments, REGISTRY)
     if len(snapshots) < 3:
         return empty_frame(establishments.sparkSession, "cnpj string, risk double, stopped boolean")
-    cases = materialize(_with_traits(_with_outcome(establishments, snapshots), companies, tax_regimes, snapshots[:-1]))
+    cases, is_chain = _with_outcome(establishments, snapshots), hot_keys(establishments, TAX_KEY)
+    cases = salted_join(cases, _profiles(companies, snapshots[:-1]), COMPANY_KEY, "left", is_chain)
+    cases = salted_join(cases, regime_spans(tax_regimes, snapshots[:-1]), TAX_KEY, "left", is_chain)
+    cases = materialize(_with_traits(cases))
     is_scored = REGISTRY.grain.among(snapshots[-2:-1])
 
     # The traits are coarse, so the optimizer iterates over their distinct combinations and not over establishments.
@@ -75,8 +79,8 @@ def _with_outcome(establishments: DataFrame, snapshots: Sequence[str]) -> DataFr
     return outcomes.where(F.col("active") & (F.col("data") < snapshots[-1]))
 
 
-def _with_traits(cases: DataFrame, companies: DataFrame, tax_regimes: DataFrame, snapshots: Sequence[str]) -> DataFrame:
-    profiles = (
+def _profiles(companies: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    return (
         companies.where(REGISTRY.grain.among(snapshots))
         .groupBy(*COMPANY_KEY)
         .agg(
@@ -85,14 +89,16 @@ def _with_traits(cases: DataFrame, companies: DataFrame, tax_regimes: DataFrame,
             F.max(declared_amount("capital_social")).alias("capital"),
         )
     )
-    about_companies = profiles.join(special_regimes(tax_regimes, snapshots), COMPANY_KEY, "full")
+
+
+def _with_traits(cases: DataFrame) -> DataFrame:
     log_age = F.bround(F.log1p(F.datediff("data", "opening") / DAYS_PER_YEAR) * 4) / 4
     log_capital = F.bround(F.log10("capital") * 2) / 2
     return (
-        cases.join(as_lookup(about_companies), COMPANY_KEY, "left")
+        cases.withColumn("regime", regime_at(F.col("data")))
         .withColumns({"log_age": log_age, "age_unknown": log_age.isNull()})
         .withColumns({"log_capital": log_capital, "capital_unknown": log_capital.isNull()})
-        .fillna({"log_age": TYPICAL_LOG_AGE, "log_capital": TYPICAL_LOG_CAPITAL, "regime": GENERAL_REGIME})
+        .fillna({"log_age": TYPICAL_LOG_AGE, "log_capital": TYPICAL_LOG_CAPITAL})
         .select("cnpj", "data", "stopped", *NUMBERS, *CATEGORIES)
     )
 

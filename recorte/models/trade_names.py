@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from recorte.frames import at_latest, empty_frame, known, local_frame
 from recorte.functions.codes import division
 from recorte.functions.text import strip
-from recorte.workspace import as_lookup, broadcast_if_small, materialize
+from recorte.operators.skew import join_lookup
+from recorte.workspace import broadcast_if_small, materialize
 
 # The last digit of the company key decides, so that no company is both learnt from and tested on.
 HELD_OUT_DIGITS = ("0", "5")
@@ -41,7 +42,7 @@ def divisions_from_names(establishments: DataFrame) -> DataFrame:
     wanted = named.where(~is_training)
     commonest = max(sorted(sizes), key=sizes.get)
     better = _better_than(commonest, wanted.select("name_key", "words").distinct(), examples, sizes)
-    return wanted.join(as_lookup(better), "name_key", "left").select(
+    return join_lookup(wanted, better, ["name_key"], "left").select(
         "cnpj", "declared", F.coalesce("division", F.lit(commonest)).alias("predicted")
     )
 
@@ -64,8 +65,7 @@ def _better_than(commonest: str, names: DataFrame, examples: DataFrame, sizes: d
         .select("word", "division", "prior", evidence.alias("evidence"))
     )
     return (
-        names.select("name_key", F.explode("words").alias("word"))
-        .join(as_lookup(model), "word")
+        join_lookup(names.select("name_key", F.explode("words").alias("word")), model, ["word"])
         .groupBy("name_key", "division")
         .agg((F.log(F.max("prior") * total / sizes[commonest]) + F.sum("evidence")).alias("lead"))
         .where(F.col("lead") > 0)

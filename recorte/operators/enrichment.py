@@ -48,24 +48,27 @@ def tax_regimes_of(tax_regimes: DataFrame, keys: DataFrame) -> DataFrame:
 
 
 def _add_attributes(
-    rows: DataFrame, table: DataFrame, key: list[str], attributes: list[str], is_chain: Column | None
-) -> DataFrame:
+    rows: DataFrame, table: DataFrame, name: str, key: list[str], attributes: list[str], is_chain: Column | None
+) -> tuple[DataFrame, Column | None]:
+    """The joined rows, and which companies are hot now: the chains, and those that a repeated key multiplied."""
     rows = make_room(rows, attributes)
-    table = table.select(*key, *attributes).where(known(*key))
-    joined = salted_join(rows, table, key, "left", is_chain, hot_keys(table, key))
-    return joined.select(*map(column, rows.columns), *attributes)
+    table = require_columns(table, [*key, *attributes], name).select(*key, *attributes).where(known(*key))
+    is_repeated = hot_keys(table, key)
+    joined = salted_join(rows, table, key, "left", is_chain, is_repeated)
+    if is_repeated is not None:
+        is_multiplied = is_repeated if key == TAX_KEY else hot_keys(table, TAX_KEY)
+        is_chain = is_multiplied if is_chain is None else is_chain | is_multiplied
+    return joined.select(*map(column, rows.columns), *attributes), is_chain
 
 
 def add_company(establishments: DataFrame, companies: DataFrame, is_chain: Column | None = None) -> DataFrame:
     """Add the company as of the same snapshot, never another. No match gives nulls; several multiply the row."""
-    require_columns(companies, [*COMPANY_KEY, *COMPANY_ATTRIBUTES], COMPANIES)
-    return _add_attributes(establishments, companies, COMPANY_KEY, COMPANY_ATTRIBUTES, is_chain)
+    return _add_attributes(establishments, companies, COMPANIES, COMPANY_KEY, COMPANY_ATTRIBUTES, is_chain)[0]
 
 
 def add_tax_regime(establishments: DataFrame, tax_regimes: DataFrame, is_chain: Column | None = None) -> DataFrame:
     """Add the company's tax options, the same at every snapshot. No match gives nulls; several multiply the row."""
-    require_columns(tax_regimes, [*TAX_KEY, *TAX_ATTRIBUTES], TAX_REGIMES)
-    return _add_attributes(establishments, tax_regimes, TAX_KEY, TAX_ATTRIBUTES, is_chain)
+    return _add_attributes(establishments, tax_regimes, TAX_REGIMES, TAX_KEY, TAX_ATTRIBUTES, is_chain)[0]
 
 
 class CompanyCensus:
@@ -102,4 +105,5 @@ def enrich(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFra
         companies = companies_of(companies, F.broadcast(census.keys))
         tax_regimes = tax_regimes_of(tax_regimes, F.broadcast(census.keys))
     is_chain = census.is_chain()
-    return add_tax_regime(add_company(establishments, companies, is_chain), tax_regimes, is_chain)
+    owned, is_hot = _add_attributes(establishments, companies, COMPANIES, COMPANY_KEY, COMPANY_ATTRIBUTES, is_chain)
+    return add_tax_regime(owned, tax_regimes, is_hot)

@@ -8,34 +8,39 @@ from pyspark.sql import functions as F
 
 from recorte.frames import column
 from recorte.operators.ranking import with_position
-from recorte.workspace import as_lookup, materialize, spread
+from recorte.operators.skew import join_lookup, join_stored
+from recorte.workspace import materialize, spread
 
 # The standard deviations by which a stratum's candidates should outnumber its places.
 SAFETY_MARGIN = 8
 CANDIDATES_PER_RANGE = 100_000
 COPIES_PER_TASK = 100_000
+DIGEST = ["digest_low", "digest_high"]
 
 
-def _with_tickets(rows: DataFrame, seed: int) -> DataFrame:
-    """Each row as a struct `row`, with a `ticket` between 0 and 1 that looks random but depends on its values alone.
+def _with_digest(rows: DataFrame, strata: Sequence[str]) -> DataFrame:
+    """Each row as a struct `row`, with its `stratum` and a hash of its values that is wide enough to stand for it."""
+    # A hash skips nulls, so which columns are null is hashed too.
+    values = [part for name in rows.columns for part in (column(name), column(name).isNull())]
+    digest = [F.xxhash64(F.lit(half), *values).alias(half) for half in DIGEST]
+    stratum = F.struct(*map(column, strata)).alias("stratum")
+    return rows.select(F.struct(*map(column, rows.columns)).alias("row"), stratum, *digest)
+
+
+def _tickets(rows: DataFrame, seed: int) -> DataFrame:
+    """Each row's stratum and digest, with a `ticket` between 0 and 1 that looks random but depends on them alone.
 
     The copies of a row are numbered, so each has a ticket of its own, and many copies are dealt out in blocks.
     """
-    # A hash skips nulls, so which columns are null is hashed too.
-    values = [part for name in rows.columns for part in (column(name), column(name).isNull())]
-    counted = (
-        rows.groupBy(*map(column, rows.columns))
-        .agg(F.count("*").alias("_copies"))
-        .select(F.struct(*map(column, rows.columns)).alias("row"), F.xxhash64(*values).alias("digest"), "_copies")
-    )
-    copies, first = F.col("_copies"), F.col("first")
+    counted = rows.groupBy("stratum", *DIGEST).agg(F.count("*").alias("copies"))
+    copies, first = F.col("copies"), F.col("first")
     few = counted.where(copies <= COPIES_PER_TASK).withColumn("first", F.lit(1).cast("long"))
     many = counted.where(copies > COPIES_PER_TASK)
     many = many.withColumn("first", F.explode(F.sequence(F.lit(1), copies, F.lit(COPIES_PER_TASK))))
     return (
-        few.unionByName(spread(many, "digest", "first"))
+        few.unionByName(spread(many, *DIGEST, "first"))
         .withColumn("copy", F.explode(F.sequence(first, F.least(copies, first + COPIES_PER_TASK - 1))))
-        .select("row", (F.xxhash64(F.lit(seed), "digest", "copy") / 2.0**64 + 0.5).alias("ticket"))
+        .select("stratum", *DIGEST, (F.xxhash64(F.lit(seed), *DIGEST, "copy") / 2.0**64 + 0.5).alias("ticket"))
     )
 
 
@@ -44,20 +49,24 @@ def stratified_sample(rows: DataFrame, strata: Sequence[str], one_in: int = 100,
 
     Null is a stratum value like any other. The same rows give the same sample in any order or partitioning: those
     with the lowest tickets. As in Meng (2013), only the few rows whose ticket could be among them are ranked. Should a
-    stratum ever have too few such candidates, the margin is widened, so the size is always exact.
+    stratum ever have too few such candidates, the margin is widened, so the size is always exact. The draw is made on
+    digests, and only the rows that win are ever shuffled with their columns.
     """
-    places = F.ceil(F.col("count") / one_in)
-    sizes = rows.groupBy(F.struct(*map(column, strata)).alias("stratum")).count().withColumn("places", places)
-    sizes = as_lookup(sizes)
-    stratum = F.struct(*(F.col("row")[name].alias(name) for name in strata))
-    tickets = _with_tickets(rows, seed).withColumn("stratum", stratum).join(sizes, "stratum")
+    rows = _with_digest(rows, strata)
+    sizes = materialize(rows.groupBy("stratum").count().withColumn("places", F.ceil(F.col("count") / one_in)))
+    tickets = join_stored(_tickets(rows, seed), sizes, ["stratum"])
     likely_position = F.col("ticket") * F.col("count")
     wanted = sizes.agg(F.sum("places")).first()[0] or 0
 
     for margin in itertools.count(SAFETY_MARGIN, SAFETY_MARGIN):
         candidates = materialize(tickets.where(likely_position <= F.pow(F.sqrt("places") + margin / 2, 2)))
         ranges = F.floor(likely_position / CANDIDATES_PER_RANGE)
-        ranked = with_position(candidates, ["stratum"], ["ticket", "row"], ranges)
+        ranked = with_position(candidates, ["stratum"], ["ticket", *DIGEST], ranges)
         sample = materialize(ranked.where(F.col("position") <= F.col("places")))
         if sample.count() == wanted:
-            return sample.select("row.*", (F.col("count") / F.col("places")).alias("weight"))
+            break
+
+    weight = F.max(F.col("count") / F.col("places")).alias("weight")
+    winners = sample.groupBy(*DIGEST).agg(weight, F.count("*").alias("draws"))
+    fetched = join_lookup(rows, winners, DIGEST).select("row", "weight", "draws").distinct()
+    return fetched.withColumn("draw", F.explode(F.sequence(F.lit(1), "draws"))).select("row.*", "weight")

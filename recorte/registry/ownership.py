@@ -7,7 +7,8 @@ from recorte.frames import at_latest, known, sum_where
 from recorte.functions.codes import BRANCH, HEAD_OFFICE, is_active_establishment
 from recorte.functions.text import strip
 from recorte.operators.graph import connected_components, page_rank, with_component_size
-from recorte.workspace import as_lookup, materialize
+from recorte.operators.skew import join_lookup
+from recorte.workspace import materialize
 
 # A contact that more companies than this share is a bookkeeper's or a filler, and no sign of common ownership.
 MAX_COMPANIES_PER_CONTACT = 10
@@ -60,8 +61,7 @@ def command_rank(establishments: DataFrame) -> DataFrame:
     )
     seats = units.where(_has_role(HEAD_OFFICE)).groupBy("cnpj_basico").agg(F.min("id_municipio").alias("dst"))
     edges = (
-        units.where(_has_role(BRANCH))
-        .join(as_lookup(seats), "cnpj_basico")
+        join_lookup(units.where(_has_role(BRANCH)), seats, ["cnpj_basico"])
         .where(F.col("id_municipio") != F.col("dst"))
         .groupBy(F.col("id_municipio").alias("src"), "dst")
         .agg(F.count_distinct("cnpj").alias("weight"))
@@ -90,5 +90,5 @@ def business_groups(establishments: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("companies"), F.min("src").alias("dst"))
         .where(F.col("companies").between(2, MAX_COMPANIES_PER_CONTACT))
     )
-    groups = with_component_size(connected_components(users.join(as_lookup(telling), contact)))
+    groups = with_component_size(connected_components(join_lookup(users, telling, contact)))
     return groups.select("node", "component", "size").toDF("cnpj_basico", "group_id", "group_size")

@@ -9,29 +9,44 @@ from recorte.datasets import REGISTRY
 from recorte.frames import known
 from recorte.functions.codes import is_active_establishment
 from recorte.functions.text import text_array
-from recorte.operators.enrichment import COMPANY_KEY
+from recorte.operators.enrichment import COMPANY_KEY, TAX_KEY
 from recorte.operators.periods import time_axis
 
-GENERAL_REGIME = "general"
+# A company that is in both special regimes counts for the first.
+SPECIAL_REGIMES, GENERAL_REGIME = ("mei", "simples"), "general"
 
 
-def special_regimes(tax_regimes: DataFrame, snapshots: Sequence[str]) -> DataFrame:
-    """The `regime` of each company and snapshot at which it was not in the general one: `mei`, else `simples`.
+def regime_spans(tax_regimes: DataFrame, snapshots: Sequence[str]) -> DataFrame:
+    """One row per company that was in a special regime at any snapshot, with its spans in `mei` and in `simples`.
 
-    Each option's span is laid over the few snapshot dates first. That turns a range join into an equi-join with one
-    row per key, which overlapping spans cannot multiply.
+    Each end of a span is moved to the next snapshot. The spans of a company then merge into a set that the calendar
+    bounds, however many rows it has, and no row is repeated per snapshot.
     """
+    days = text_array(snapshots).cast("array<date>")
 
-    def was_in(regime: str) -> Column:
-        left = F.col(f"data_exclusao_{regime}")
-        return (F.col(f"data_opcao_{regime}") <= F.col("data")) & (left.isNull() | (left > F.col("data")))
+    def next_snapshot(name: str) -> Column:
+        return F.array_min(F.filter(days, lambda day: day >= F.col(name)))
 
-    return (
-        tax_regimes.withColumn("data", F.explode(text_array(snapshots).cast("array<date>")))
-        .where(was_in("mei") | was_in("simples"))
-        .groupBy(*COMPANY_KEY)
-        .agg(F.when(F.bool_or(was_in("mei")), "mei").otherwise("simples").alias("regime"))
-    )
+    def span(regime: str) -> Column:
+        since, until = next_snapshot(f"data_opcao_{regime}"), next_snapshot(f"data_exclusao_{regime}")
+        return F.struct(since.alias("since"), until.alias("until")).alias(regime)
+
+    def if_held(regime: str) -> Column:
+        return F.when(_covers(F.col(regime), F.col(regime)["since"]), F.col(regime))
+
+    spans = tax_regimes.select(*TAX_KEY, *map(span, SPECIAL_REGIMES)).groupBy(*TAX_KEY)
+    merged = spans.agg(*(F.collect_set(if_held(regime)).alias(regime) for regime in SPECIAL_REGIMES))
+    return merged.where(F.size(F.concat(*SPECIAL_REGIMES)) > 0)
+
+
+def _covers(span: Column, day: Column) -> Column:
+    return (span["since"] <= day) & (span["until"].isNull() | (span["until"] > day))
+
+
+def regime_at(snapshot: Column) -> Column:
+    """The regime at a snapshot, for a row that was left-joined to `regime_spans`."""
+    held = [F.when(F.exists(regime, lambda span: _covers(span, snapshot)), regime) for regime in SPECIAL_REGIMES]
+    return F.coalesce(*held, F.lit(GENERAL_REGIME))
 
 
 def companies_by_regime(establishments: DataFrame, tax_regimes: DataFrame) -> DataFrame:
@@ -39,8 +54,7 @@ def companies_by_regime(establishments: DataFrame, tax_regimes: DataFrame) -> Da
     presence = [*COMPANY_KEY, "id_municipio"]
     active = establishments.where(is_active_establishment() & known(*presence)).select(*presence).distinct()
     return (
-        active.join(special_regimes(tax_regimes, time_axis(establishments, REGISTRY)), COMPANY_KEY, "left")
-        .fillna(GENERAL_REGIME, "regime")
-        .groupBy("data", "id_municipio", "regime")
+        active.join(regime_spans(tax_regimes, time_axis(establishments, REGISTRY)), TAX_KEY, "left")
+        .groupBy("data", "id_municipio", regime_at(F.col("data")).alias("regime"))
         .agg(F.count("*").alias("companies"))
     )
