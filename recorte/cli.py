@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recorte import __version__
-from recorte.errors import RecorteError
-from recorte.jobs.export import export_store
+from recorte.errors import RecorteError, StoreError
+from recorte.jobs.export import export_store, verify_export
 from recorte.jobs.project import JOBS, Project
 from recorte.session import build_session
+from recorte.workspace import materialize
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -30,6 +31,7 @@ def _parser() -> argparse.ArgumentParser:
     commands.add_parser("validate", parents=[project], help="check and index the store's files")
     export = commands.add_parser("export", parents=[project], help="copy the cells out, for tools other than this one")
     export.add_argument("target", help="a new folder")
+    commands.add_parser("verify", parents=[project], help="check a received export against its manifest")
     commands.add_parser("settings", parents=[project], help="check the settings and the list, and show them")
     return parser
 
@@ -39,6 +41,12 @@ def _show_totals(rows: DataFrame, unit: str) -> None:
     totals.orderBy("tipo").show(truncate=False)
 
 
+def _require_intact(cells: DataFrame) -> None:
+    _show_totals(cells.where(F.col("status") == "ok"), "cells")
+    if faults := cells.where(F.col("status") != "ok").orderBy("arquivo").collect():
+        raise StoreError("\n".join(["The export is damaged.", *(f"{cell.status}: {cell.arquivo}" for cell in faults)]))
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1, after a message, if the job refused to start or one of its checks failed."""
     arguments = _parser().parse_args(argv)
@@ -51,7 +59,9 @@ def main(argv: Sequence[str] | None = None) -> int:
         elif arguments.command == "validate":
             _show_totals(project.validate(), "files")
         elif arguments.command == "export":
-            _show_totals(export_store(project.store, arguments.target), "files")
+            _show_totals(export_store(project.store, project.cohort, project.settings, arguments.target), "files")
+        elif arguments.command == "verify":
+            _require_intact(materialize(verify_export(project.store.spark, arguments.root)))
         elif arguments.dry_run:
             project.run(arguments.job, dry_run=True).show(truncate=False)
         else:

@@ -12,6 +12,7 @@ from recorte.functions.text import matches, zero_pad
 
 # How each kind of period is written in a file name.
 PERIOD_SHAPES = {YEARS: "[0-9]{4}", MONTHS: "[0-9]{4}_[0-9]{2}", SNAPSHOTS: "[0-9]{4}-[0-9]{2}-[0-9]{2}"}
+TWO_DIGITS, ANY_BATCH = "[0-9]{2}", "[0-9]{2}|[1-9][0-9]{2,8}"
 BATCH_AND_PERIOD = r"_lote([0-9]+)_(.+)\.parquet\z"
 
 
@@ -27,18 +28,18 @@ def cell_path() -> Column:
     return F.concat(by_dataset(lambda dataset: f"{dataset.folder}/"), cell_name())
 
 
-def _name_pattern(dataset: Dataset) -> str:
+def _name_pattern(dataset: Dataset, batch: str) -> str:
     prefixes = "|".join(other.file_prefix for other in DATASETS if other.base == dataset.base)
-    return rf"(?:{prefixes})_lote[0-9]{{2}}_{PERIOD_SHAPES[dataset.grain]}\.parquet"
+    return rf"(?:{prefixes})_lote(?:{batch})_{PERIOD_SHAPES[dataset.grain]}\.parquet"
 
 
-def is_well_named(name: Column) -> Column:
+def is_well_named(name: Column, batch: str = TWO_DIGITS) -> Column:
     """Whether a file name has the shape of its dataset's cells.
 
-    Only shape counts: month 13 passes, a batch of three digits does not, and the two annual datasets accept each
+    Only shape counts: month 13 passes, the batch must fit the pattern `batch`, and the two annual datasets accept each
     other's names.
     """
-    return by_dataset(lambda dataset: matches(name, _name_pattern(dataset)))
+    return by_dataset(lambda dataset: matches(name, _name_pattern(dataset, batch)))
 
 
 def batch_in_name(name: Column) -> Column:

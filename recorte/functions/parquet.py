@@ -9,9 +9,10 @@ from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.errors import PySparkTypeError
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 # What Arrow raises on bytes that are no Parquet file, depending on where the damage lies.
 DAMAGE = (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeDecodeError)
@@ -21,6 +22,7 @@ LEAVES = pa.list_(pa.struct({"column_name": pa.string(), "physical_type": pa.str
 
 # A file ends with its footer, the footer's length as four little-endian bytes, and a mark of four bytes.
 TRAILER_BYTES = 8
+SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
 
 
 def parse_footer(tail: bytes | None) -> pq.FileMetaData | None:
@@ -36,6 +38,24 @@ def counts_of(footer: pq.FileMetaData | None) -> tuple[int, int, int] | None:
     return None if footer is None else (footer.num_rows, footer.num_row_groups, footer.num_columns)
 
 
+def leaves_of(footer: pq.FileMetaData | None) -> list[tuple[str, str]] | None:
+    """The dotted path and the physical type of each leaf column."""
+    return None if footer is None else [(leaf.path, leaf.physical_type) for leaf in footer.schema]
+
+
+def spark_schema_of(footer: pq.FileMetaData | None) -> str | None:
+    """The schema, as JSON, under which Spark can read a file, if any. It cannot read a column that has no type."""
+    if footer is None:
+        return None
+    if written := (footer.metadata or {}).get(SPARK_SCHEMA_KEY):
+        return written.decode()
+    typed = pa.schema(field for field in footer.schema.to_arrow_schema() if not pa.types.is_null(field.type))
+    try:
+        return from_arrow_schema(typed, prefer_timestamp_ntz=True).json()
+    except PySparkTypeError:
+        return None
+
+
 def arrow_function(read: Callable[[pa.Scalar], Any], result: pa.DataType) -> Callable[[Column | str], Column]:
     """A column function that applies `read` to each binary value, moving them in Arrow batches."""
 
@@ -51,8 +71,7 @@ def _read_counts(tail: pa.Scalar) -> tuple[int, int, int] | None:
 
 
 def _read_leaves(tail: pa.Scalar) -> list[tuple[str, str]] | None:
-    footer = parse_footer(tail.as_py())
-    return None if footer is None else [(leaf.path, leaf.physical_type) for leaf in footer.schema]
+    return leaves_of(parse_footer(tail.as_py()))
 
 
 def _tail(content: Column) -> Column:

@@ -1,26 +1,83 @@
-"""Handing a store over to tools that know nothing of its manifest."""
+"""Handing a store over to tools that know nothing of its runs, and checking what arrived."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from recorte.errors import StoreError
 from recorte.functions.names import cell_path
+from recorte.jobs.validate import inspect_store
+from recorte.operators import inventory
+from recorte.operators.cohort import Cohort
+from recorte.operators.coverage import MISSING
 from recorte.operators.slices import CELL
+from recorte.settings import DEFAULT_LIST_FILE, SETTINGS_FILE, Settings
+from recorte.sinks.plain_manifest import MANIFEST_FILE, append_entries
+from recorte.sinks.reports import write_plain_csv, write_report
 from recorte.sinks.store import Store
-from recorte.sources.files import copy_files
-from recorte.sources.filesystem import child_names, qualify
+from recorte.sources.files import copy_files, inspect_files, records_on_disk
+from recorte.sources.filesystem import child_names, exists, publish_text
+from recorte.stores.manifests import parse_entries
+from recorte.workspace import spread
 
 
-def export_store(store: Store, target: str) -> DataFrame:
+def export_store(store: Store, cohort: Cohort, settings: Settings, target: str) -> DataFrame:
     """Copy the cells in force into the new folder `target`, each under its name; returns what went where.
 
     A cell becomes, say, `dados/processado/caged/novo_caged_lote03_2023_01.parquet`. For a cell of several files that
-    is a folder of them, which pandas, Arrow and Spark open just like a file, so no cell has to fit into one task.
+    is a folder of them, which pandas, Arrow and Spark open just like a file, so no cell has to fit into one task. The
+    list, the settings and an index of the copies go with them. The CSV manifest comes last, with the checksums that
+    were logged when the cells were written, so an export that has it is complete. It is a store in its own right.
     """
-    target = qualify(store.spark, target)
-    if child_names(target):
-        raise StoreError(f"{target} is not empty; export into a new folder.")
+    export = Store(store.spark, target)
+    if child_names(export.root):
+        raise StoreError(f"{export.root} is not empty; export into a new folder.")
     is_split = F.count("*").over(Window.partitionBy("tipo", *CELL)) > 1
     part = F.when(is_split, F.substring_index("arquivo", "/", -1))
-    files = store.logged_files().withColumn("destino", F.concat_ws("/", cell_path(), part))
-    return copy_files(files.select("tipo", *CELL, "linhas", "sha256", "arquivo", "destino"), store.root, target)
+    files = store.logged_files().drop("esquema").withColumn("destino", F.concat_ws("/", cell_path(), part))
+    copied = copy_files(files, store.root, export.root)
+
+    publish_text(f"{export.root}/{SETTINGS_FILE}", settings.as_json(cohort.batch_size))
+    codes = cohort.members.coalesce(1).sortWithinPartitions("position").select("id_municipio")
+    write_plain_csv(f"{export.root}/{DEFAULT_LIST_FILE}", codes.columns, codes.toLocalIterator())
+    index = inventory.index_files(inspect_store(export)).orderBy("position").select(*inventory.INDEX_COLUMNS)
+    write_report(index, export.control_folder, inventory.INDEX_REPORT)
+    append_entries(export.root, copied.withColumn("arquivo", F.col("destino")))
+    return copied.select("tipo", *CELL, "linhas", "sha256", "arquivo", "destino")
+
+
+def verify_export(spark: SparkSession, root: str) -> DataFrame:
+    """Check an export against its own manifest, without the store or the sources. One row per cell, logged or found.
+
+    Its `status` is `lost`, `unlogged`, `changed` if its files or their checksums differ from those logged, or `ok`.
+    `linhas` and the missing municipalities are as logged. `received` counts the records read from a cell that is ok.
+    """
+    export = Store(spark, root)
+    if not exists(f"{export.root}/{MANIFEST_FILE}"):
+        raise StoreError(f"{export.root} has no manifest, so it is no complete export.")
+    lines = spark.read.text(f"{export.root}/{MANIFEST_FILE}")
+    lines = lines.select(F.lit(0), F.monotonically_increasing_id(), "value").toDF("id_acervo", "linha", "texto")
+    claim = F.max_by(F.struct("sha256", "linhas", MISSING), "linha").alias("logged")
+    logged = parse_entries(lines).groupBy("arquivo").agg(claim)
+    present = inventory.named_cell_files(export.files()).select("arquivo")
+    found = inspect_files(present, export.root).select("arquivo", "sha256")
+
+    files = inventory.named_cell_files(logged.join(found, "arquivo", "full"))
+    is_intact = F.col("sha256").eqNullSafe(F.col("logged.sha256"))
+    received = records_on_disk(export.root, F.when(is_intact, F.col("arquivo")))
+    status = (
+        F.when(F.count("sha256") == 0, "lost")
+        .when(F.count("logged") == 0, "unlogged")
+        .when(F.bool_and(is_intact), "ok")
+        .otherwise("changed")
+    )
+    return (
+        spread(files, "arquivo")
+        .withColumn("received", received)
+        .groupBy("tipo", "lote", "periodo", F.regexp_extract("arquivo", r"\A.*?\.parquet(?=/|\z)", 0).alias("arquivo"))
+        .agg(
+            status.alias("status"),
+            F.sum("logged.linhas").alias("linhas"),
+            F.max(F.col("logged")[MISSING]).alias(MISSING),
+            F.when(F.bool_and(is_intact), F.sum("received")).alias("received"),
+        )
+    )

@@ -4,23 +4,25 @@ However many periods and batches there are, a dataset's source is scanned for it
 in the pending periods, and then once in full for the pending periods. A run with nothing to do stops after the first.
 """
 
+import json
 import logging
 from collections.abc import Collection, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, MOVEMENTS, REGISTRY, Dataset
+from recorte.frames import make_room
 from recorte.functions.text import is_one_of
-from recorte.operators.cells import expected_cells, outdated_cells, stale_cells, unfinished_cells
+from recorte.operators.cells import differing_cells, expected_cells, overlapping_cells, stale_cells, unfinished_cells
 from recorte.operators.cohort import Cohort
 from recorte.operators.coverage import cell_coverage, clear_cells, member_counts
 from recorte.operators.enrichment import enrich
 from recorte.operators.periods import require_periods, time_axis
-from recorte.operators.slices import assign_cells, tag_regime
-from recorte.plans.sizing import estimate_bytes
+from recorte.operators.slices import CELL, assign_cells, tag_regime
+from recorte.plans.sizing import period_sizes
 from recorte.settings import Settings
-from recorte.sinks.store import Store
+from recorte.sinks.store import RUN, Store
 from recorte.sources.tables import Sources
 from recorte.workspace import materialize
 
@@ -46,35 +48,50 @@ def extract_dataset(
 ) -> str | None:
     """Bring one dataset of a store up to date. Returns the run in the manifest, or None if nothing had to be done.
 
-    Unless the settings ask for more, a stored cell is written again only if it lost a file or its batch has other
-    municipalities now. Cells of a changed batch that this run does not write are retired, so no record is ever in two
-    batches. `batches` limits the run to some batches, for splitting a very large extract into several commits.
+    Cells that lie in the store under their own names are adopted first. Unless the settings ask for more, a stored cell
+    is written again only if it lost a file or its batch has other municipalities now. Cells of a changed batch that
+    this run does not write are retired, so no record is ever in two batches. A run that fails its coverage check
+    retires only those that overlap what it did write. `batches` limits the run to some batches, for splitting a very
+    large extract into several commits.
     """
     cohort.require_valid()
     source, bounds = sources.records(dataset), settings.bounds(dataset.grain)
     labels = time_axis(source, dataset, bounds)
     require_periods(labels, dataset, bounds)
 
+    store.adopt(dataset, cohort)
     holdings = store.holdings(dataset)
     in_scope = F.lit(True) if batches is None else is_one_of("lote", list(batches))
-    if store.has_entries(dataset) and not (settings.overwrite or settings.refresh):
-        labels = _periods_of(unfinished_cells(expected_cells(cohort, labels).where(in_scope), holdings))
-    if settings.estimate:
-        size = estimate_bytes(sources, dataset, labels)
-        log.info("%s: %d period(s) to read, %s bytes", dataset.title, len(labels), "unknown" if size is None else size)
+    current = holdings.limit(0) if settings.overwrite else holdings
+    if store.has_entries(dataset) and not settings.overwrite:
+        if settings.refresh and not holdings.isEmpty():
+            stored = store.read(dataset, bounds, only=holdings.where("intact"))
+            fresh = make_room(cell_records(sources, cohort, dataset, labels), [RUN])
+            current = materialize(holdings.join(differing_cells(stored, fresh), CELL, "left_anti"))
+        labels = _periods_of(unfinished_cells(expected_cells(cohort, labels).where(in_scope), current))
 
     due = cell_coverage(member_counts(source, dataset, cohort, labels), dataset, settings.coverage).where(in_scope)
-    if not settings.overwrite:
-        due = outdated_cells(due, holdings) if settings.refresh else unfinished_cells(due, holdings)
-    cells, failure = clear_cells(materialize(due), dataset, settings.coverage)
-    if settings.refresh or failure:
-        labels = _periods_of(cells)
-    run = store.write(dataset, cell_records(sources, cohort, dataset, labels), cells, stale_cells(holdings, cohort))
-    if failure:
-        raise failure
+    if settings.estimate:
+        due = due.withColumn("gb_estimados", _announce(sources, dataset, labels))
+    cleared = clear_cells(materialize(unfinished_cells(due, current)), dataset, settings.coverage)
+    stale = stale_cells(holdings, cohort)
+    if cleared.failure:
+        labels, stale = _periods_of(cleared.cells), overlapping_cells(stale, cleared.cells)
+    run = store.write(dataset, cell_records(sources, cohort, dataset, labels), cleared, stale)
+    if cleared.failure:
+        raise cleared.failure
     return run
 
 
+def _announce(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> Column:
+    """Log the size of each period that is about to be read. Returns that size for a row's `periodo`."""
+    log.info("%s: %d period(s) to read", dataset.title, len(labels))
+    sizes = period_sizes(sources, dataset, labels)
+    for label, size in sizes.items():
+        log.info("%s %s: %s", dataset.title, label, size)
+    return F.from_json(F.lit(json.dumps(sizes)), "map<string, string>")[F.col("periodo")]
+
+
 def cell_records(sources: Sources, cohort: Cohort, dataset: Dataset, labels: Sequence[str]) -> DataFrame:
     """The cohort's records of some periods as a store keeps them: movements tagged, establishments enriched."""
     records = assign_cells(sources.records(dataset).where(dataset.grain.among(labels)), dataset, cohort)

@@ -8,10 +8,12 @@ from pyspark.sql import functions as F
 from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Dataset
 from recorte.errors import CoverageError
 from recorte.frames import union_all
+from recorte.functions.names import cell_path
 from recorte.functions.periods import Bounds
 from recorte.jobs.export import export_store
 from recorte.jobs.extract import extract, extract_dataset
-from recorte.jobs.validate import recount_cells, validate_store, verify_cells
+from recorte.jobs.project import Project
+from recorte.jobs.validate import recount_cells, validate_store, verify_cells, with_period
 from recorte.operators.cells import expected_cells, unfinished_cells
 from recorte.operators.cohort import Cohort
 from recorte.operators.coverage import MISSING, MISSING_IN_SNAPSHOT
@@ -109,12 +111,12 @@ def partition_index(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def export_cells(spark: SparkSession, folder: str) -> DataFrame:
-    """Store the cohort's employers and export them under the cells' names; returns the records read from each."""
+    """Extract every dataset and export it, then validate the export; returns the records indexed in each cell."""
     sources, target = Sources(spark, folder), new_folder(spark, "export")
-    export_store(extracted_store(sources, Cohort.from_list(sources.municipalities), EMPLOYERS), target)
-    records = spark.read.option("recursiveFileLookup", True).parquet(target)
-    path = F.regexp_extract("_metadata.file_path", f"{EMPLOYERS.folder}/[^/]+", 0)
-    return records.groupBy(path.alias("arquivo")).agg(F.count("*").alias("linhas"))
+    cohort = Cohort.from_list(sources.municipalities)
+    export_store(extracted_store(sources, cohort, *DATASETS), cohort, Settings(), target)
+    index = with_period(Project.load(spark, target).validate())
+    return index.groupBy(cell_path().alias("arquivo")).agg(F.sum("linhas").alias("linhas"))
 
 
 def extract_coverage_modes(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,3 +1,3 @@
 SELECT 'dados/processado/' || folder || '/' || particao AS arquivo, linhas
 FROM {{cells}}
-WHERE tipo = 'estabelecimentos' AND linhas > 0
+WHERE linhas > 0

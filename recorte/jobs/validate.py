@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recorte.datasets import Dataset
+from recorte.datasets import Dataset, by_dataset
 from recorte.errors import StoreError
 from recorte.frames import local_frame
-from recorte.functions.names import cell_name
 from recorte.operators import inventory
 from recorte.operators.cohort import Cohort
 from recorte.operators.slices import CELL
 from recorte.sinks.reports import write_reports
-from recorte.sinks.store import RUN, Store, is_data_file, with_cell_of_path
+from recorte.sinks.store import RUN, Store, held_files
 from recorte.sources.files import inspect_files
 from recorte.workspace import materialize
 
@@ -27,15 +26,12 @@ FAILURES = {
 
 
 def inspect_store(store: Store) -> DataFrame:
-    """Every `.parquet` file in the folder of a cell in force, or directly in a dataset's folder, with what it holds.
+    """Every `.parquet` file of a cell in force, with what it holds. Misnamed files are listed, but not opened.
 
-    The latter is how stores with one file per cell are laid out. Files of replaced cells and crashed runs are no
-    part of the store and are passed over. Misnamed files are not opened.
+    A cell may also lie under its own name, as one file or a folder of parts, with any batch number. Files of replaced
+    cells and crashed runs are no part of the store and are passed over.
     """
-    files = materialize(store.files())
-    in_cells = with_cell_of_path(inventory.dataset_files(files)).join(store.cells(), ["tipo", RUN, *CELL], "left_semi")
-    in_cells = in_cells.withColumn("particao", F.when(is_data_file(F.col("arquivo")), cell_name())).drop(RUN)
-    named = inventory.candidates(files).unionByName(in_cells).withColumn("id_acervo", F.lit(ONLY_STORE))
+    named = held_files(materialize(store.files()), store.manifest()).withColumn("id_acervo", F.lit(ONLY_STORE))
     return materialize(inspect_files(named, store.root, only=F.col("particao").isNotNull()))
 
 
@@ -69,11 +65,17 @@ def validate_store(store: Store, cohort: Cohort) -> DataFrame:
     return index
 
 
+def with_period(index: DataFrame) -> DataFrame:
+    """Add to the rows of an index the label `periodo` that their `ano`, `mes` or `snapshot` stands for."""
+    label = by_dataset(lambda dataset: dataset.grain.label())
+    return index.withColumn("data", F.col("snapshot").try_cast("date")).withColumn("periodo", label).drop("data")
+
+
 def verify_cells(store: Store, index: DataFrame) -> DataFrame:
     """Per cell with files, its indexed `linhas` and `verified`: whether they are exactly the files that were logged."""
     file = ["base", "tipo", "lote", "periodo", "arquivo"]
     facts = F.struct("sha256", "linhas")
-    found = with_cell_of_path(index).where(F.col(RUN).isNotNull()).select(*file, facts.alias("found"))
+    found = with_period(index).select(*file, facts.alias("found"))
     logged = store.logged_files().select(*file, facts.alias("logged"))
     return (
         found.join(logged, file, "full")

@@ -3,7 +3,9 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from recorte.frames import column, is_hashable
 from recorte.operators.cohort import Cohort
 from recorte.operators.periods import for_each_period
 from recorte.operators.slices import CELL
@@ -11,7 +13,7 @@ from recorte.operators.slices import CELL
 
 def expected_cells(cohort: Cohort, labels: Sequence[str]) -> DataFrame:
     """Every batch in every period: `lote`, `lote_hash` and `periodo`."""
-    return for_each_period(cohort.batches(), labels)
+    return for_each_period(cohort.batches().drop("municipios"), labels)
 
 
 def unfinished_cells(expected: DataFrame, holdings: DataFrame) -> DataFrame:
@@ -19,12 +21,37 @@ def unfinished_cells(expected: DataFrame, holdings: DataFrame) -> DataFrame:
     return expected.join(holdings.where("intact"), [*CELL, "lote_hash"], "left_anti")
 
 
-def outdated_cells(counted: DataFrame, holdings: DataFrame) -> DataFrame:
-    """The unfinished cells, and those whose source has other `linhas` now than when they were written."""
-    as_written = holdings.where("intact").withColumnRenamed("linhas_fonte", "linhas")
-    return counted.join(as_written, [*CELL, "lote_hash", "linhas"], "left_anti")
+def differing_cells(stored: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The cells whose records differ between two tables, in any value or in how often one occurs.
+
+    A cell's fingerprint is the count and the sum of the hashes of its records, which no order changes, and only that
+    is shuffled. A column that one table lacks counts as null there.
+    """
+
+    def signed(records: DataFrame, sign: int) -> DataFrame:
+        fields = []
+        for name, kind in sorted(records.dtypes):
+            value = column(name) if is_hashable(kind) else F.to_json(column(name))
+            fields.append(F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)))
+        digest = F.xxhash64(*fields).cast("decimal(20, 0)")
+        return records.select(*CELL, F.lit(sign).alias("count"), (digest * sign).alias("digest"))
+
+    both = signed(stored, -1).union(signed(fresh, 1))
+    balance = both.groupBy(*CELL).agg(F.sum("count").alias("count"), F.sum("digest").alias("digest"))
+    return balance.where((F.col("count") != 0) | (F.col("digest") != 0)).select(*CELL)
 
 
 def stale_cells(holdings: DataFrame, cohort: Cohort) -> DataFrame:
     """The stored cells, of any period, whose batch has other municipalities now or no longer exists."""
     return holdings.join(cohort.batches(), ["lote", "lote_hash"], "left_anti")
+
+
+def overlapping_cells(stale: DataFrame, written: DataFrame) -> DataFrame:
+    """The `stale` cells that share a period and a municipality with a `written` one, or may, having logged no codes."""
+
+    def members(cells: DataFrame) -> DataFrame:
+        return cells.withColumn("code", F.explode(F.split("municipios", "[|]")))
+
+    sharing = members(stale).join(members(written), ["periodo", "code"], "left_semi").drop("code").distinct()
+    unknown = stale.where(F.col("municipios").isNull()).join(written, "periodo", "left_semi")
+    return sharing.unionByName(unknown)

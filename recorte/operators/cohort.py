@@ -28,9 +28,10 @@ def batch_number(position: Column, batch_size: Column | int) -> Column:
     return (F.floor((position - 1) / batch_size) + 1).cast("int")
 
 
-def batch_fingerprint() -> Column:
-    """Aggregate over a batch's members: `lote_hash`, which changes exactly when its set of codes does."""
-    return F.sha2(pipe_list(F.collect_list("id_municipio")), 256).alias("lote_hash")
+def batch_identity() -> list[Column]:
+    """Aggregates over a batch's members: their codes as `municipios`, and `lote_hash`, which changes when those do."""
+    codes = pipe_list(F.collect_list("id_municipio"))
+    return [F.sha2(codes, 256).alias("lote_hash"), codes.alias("municipios")]
 
 
 def clean_list(codes: Column) -> Column:
@@ -103,14 +104,16 @@ class Cohort:
         """This cohort, or an error if it is empty or has a code that is not seven digits."""
         if self.size == 0:
             raise SettingsError("The municipality list is empty.")
+        if self.pushed_codes is not None:
+            return self
         malformed = malformed_codes(self.members)
         if examples := [row.id_municipio for row in malformed.orderBy("position").take(MAX_CODES_IN_MESSAGE)]:
             raise SettingsError(f"{malformed.count()} municipality code(s) are not seven digits: {examples}")
         return self
 
     def batches(self) -> DataFrame:
-        """`lote` and `lote_hash` of every batch."""
-        return self.members.groupBy("lote").agg(batch_fingerprint())
+        """`lote`, `lote_hash` and `municipios` of every batch."""
+        return self.members.groupBy("lote").agg(*batch_identity())
 
     def restrict(self, records: DataFrame) -> DataFrame:
         """The records whose `id_municipio` is exactly a cohort code. Source codes are never stripped."""

@@ -4,7 +4,7 @@ import warnings
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recorte.datasets import REGISTRY, Dataset
@@ -12,7 +12,7 @@ from recorte.errors import CoverageError, CoverageWarning, EmptySnapshotError
 from recorte.frames import require_columns
 from recorte.functions.codes import municipality_code
 from recorte.functions.text import pipe_list
-from recorte.operators.cohort import Cohort, batch_fingerprint
+from recorte.operators.cohort import Cohort, batch_identity
 from recorte.operators.periods import census, for_each_period
 from recorte.operators.slices import CELL, select_slice
 from recorte.settings import CoverageMode
@@ -47,7 +47,7 @@ def member_counts(records: DataFrame, dataset: Dataset, cohort: Cohort, labels:
 
 
 def cell_coverage(counts: DataFrame, dataset: Dataset, mode: CoverageMode = CoverageMode.WARNING) -> DataFrame:
-    """From `member_counts`, per cell: its `lote_hash`, its `linhas`, and who is missing.
+    """From `member_counts`, per cell: its `lote_hash` and `municipios`, its `linhas`, and who is missing.
 
     `municipios_faltantes` lists the batch's codes without a row. For the registry, `municipios_faltantes_snapshot`
     does so for the whole cohort, whose rows are `linhas_snapshot`; elsewhere it is null. With coverage off, nobody
@@ -55,7 +55,7 @@ def cell_coverage(counts: DataFrame, dataset: Dataset, mode: CoverageMode = Cove
     """
     is_missing = (F.col("linhas") == 0) & F.lit(mode != CoverageMode.OFF)
     cells = counts.groupBy(*CELL).agg(
-        batch_fingerprint(),
+        *batch_identity(),
         F.sum("linhas").alias("linhas"),
         F.collect_list(F.when(is_missing, F.col("id_municipio"))).alias("missing"),
     )
@@ -68,9 +68,11 @@ def cell_coverage(counts: DataFrame, dataset: Dataset, mode: CoverageMode = Cove
 
 
 class Clearance(NamedTuple):
-    """The cells that may be written, and the error to raise afterwards if those are not all."""
+    """The cells that may be written, their `count` and `rows`, and the error to raise later if they are not all."""
 
     cells: DataFrame
+    count: int
+    rows: int
     failure: Exception | None
 
 
@@ -89,15 +91,29 @@ def clear_cells(cells: DataFrame, dataset: Dataset, mode: CoverageMode) -> Clear
         turn = F.array("lote", "ordinal")
         fails = strict & (F.col(MISSING) != "")
 
-    failure = None
-    if first := cells.where(fails).withColumn("turn", turn).orderBy("turn").first():
-        cells = cells.where(turn < F.lit(first.turn).cast("array<long>"))
-        failure = _failure(first, dataset)
+    # There is a row per batch and period at most, so one task can take stock of them without a shuffle.
+    stock = [
+        F.min_by(F.struct("*"), F.when(fails, F.col("turn"))).alias("failed"),
+        F.count("*").alias("cells"),
+        F.coalesce(F.sum("linhas"), F.lit(0)).alias("rows"),
+        _first_gaps(F.col("periodo"), MISSING_IN_SNAPSHOT).alias("snapshot_gaps"),
+        _first_gaps(F.format_string("%s lote %02d", *CELL), MISSING).alias("cell_gaps"),
+    ]
+    cells, failure = cells.withColumn("turn", turn), None
+    found = cells.coalesce(1).agg(*stock).first()
+    if found.failed:
+        failure = _failure(found.failed, dataset)
+        cells = cells.where(turn < F.lit(found.failed.turn).cast("array<long>"))
+        found = cells.coalesce(1).agg(*stock).first()
     if mode == CoverageMode.WARNING:
-        if dataset is REGISTRY:
-            _warn(cells.select("periodo", MISSING_IN_SNAPSHOT).distinct(), dataset)
-        _warn(cells.select(F.format_string("%s lote %02d", *CELL), MISSING), dataset)
-    return Clearance(cells, failure)
+        _warn(found.snapshot_gaps, dataset)
+        _warn(found.cell_gaps, dataset)
+    return Clearance(cells.drop("turn", "ordinal"), found.cells, found.rows, failure)
+
+
+def _first_gaps(place: Column, missing: str) -> Column:
+    gap = F.when(F.col(missing) != "", F.struct(place.alias("place"), F.col(missing).alias("codes")))
+    return F.slice(F.sort_array(F.collect_set(gap)), 1, MAX_GAPS_IN_WARNING + 1)
 
 
 def _failure(cell: Row, dataset: Dataset) -> Exception:
@@ -109,8 +125,7 @@ def _failure(cell: Row, dataset: Dataset) -> Exception:
     return CoverageError(period, cell[MISSING_IN_SNAPSHOT].split("|"), cell.periodo)
 
 
-def _warn(places: DataFrame, dataset: Dataset) -> None:
-    gaps = places.toDF("place", "codes").where(F.col("codes") != "").orderBy("place").take(MAX_GAPS_IN_WARNING + 1)
+def _warn(gaps: Sequence[Row], dataset: Dataset) -> None:
     if gaps:
         listed = "; ".join(f"{gap.place}: {gap.codes}" for gap in gaps[:MAX_GAPS_IN_WARNING])
         rest = "; the manifest lists the rest" if len(gaps) > MAX_GAPS_IN_WARNING else ""

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, by_dataset
-from recorte.functions.names import batch_in_name, is_well_named, period_fields, period_in_name
+from recorte.functions.names import ANY_BATCH, batch_in_name, is_well_named, period_fields, period_in_name
 from recorte.functions.parquet import footer_counts
 from recorte.functions.text import pipe_list
 from recorte.operators.ranking import with_position
@@ -33,36 +33,79 @@ INDEX_COLUMNS = [
 ]
 
 
-def dataset_files(files: DataFrame) -> DataFrame:
-    """The `.parquet` files at any depth in a dataset's folder, with that dataset's `tipo` and their `nome_arquivo`."""
+def _in_dataset_folders(files: DataFrame) -> DataFrame:
     path = F.col("arquivo")
     tipo = F.coalesce(*(F.when(path.startswith(f"{dataset.folder}/"), dataset.tipo) for dataset in DATASETS))
     placed = files.withColumns({"tipo": tipo, "nome_arquivo": F.substring_index(path, "/", -1)})
-    return placed.where(path.endswith(".parquet") & F.col("tipo").isNotNull())
+    return placed.where(F.col("tipo").isNotNull())
+
+
+def dataset_files(files: DataFrame) -> DataFrame:
+    """The `.parquet` files at any depth in a dataset's folder, with that dataset's `tipo` and their `nome_arquivo`."""
+    return _in_dataset_folders(files).where(F.col("arquivo").endswith(".parquet"))
 
 
 def candidates(files: DataFrame) -> DataFrame:
     """The `.parquet` files directly in a dataset's folder, each of which should be one whole cell.
 
-    `particao`, `lote` and `periodo` say which cell, unchecked, and are null for a misnamed file.
+    `particao`, `lote` and `periodo` say which cell, unchecked, and are null for a misnamed file. A table that was
+    gathered from disk says in `cell` which files count, and these include the parts of large cells.
     """
+    if "cell" in files.columns:
+        return dataset_files(files.where(F.col("cell").isNotNull())).select("*", "cell.*").drop("cell")
     name = F.col("nome_arquivo")
     directly_inside = F.col("arquivo") == F.concat(by_dataset(lambda dataset: f"{dataset.folder}/"), name)
-    named = dataset_files(files).where(directly_inside).withColumn("particao", F.when(is_well_named(name), name))
+    return _with_cell(dataset_files(files).where(directly_inside), F.when(is_well_named(name), name))
+
+
+def _with_cell(files: DataFrame, name: Column) -> DataFrame:
+    named = files.withColumn("particao", name)
     return named.withColumns({"lote": batch_in_name(F.col("particao")), "periodo": period_in_name(F.col("particao"))})
 
 
+def named_cell_files(files: DataFrame) -> DataFrame:
+    """The files that are, or lie below, a `.parquet` entry of a dataset's folder, with the cell which that names.
+
+    Unlike `candidates`, this takes a cell of any size and batch number: it may be one file or a folder of parts.
+    """
+    entry = F.substring_index(F.substr("arquivo", by_dataset(lambda dataset: len(dataset.folder) + 2)), "/", 1)
+    below = _in_dataset_folders(files).where(entry.endswith(".parquet"))
+    return _with_cell(below, F.when(is_well_named(entry, ANY_BATCH), entry))
+
+
 def well_named(files: DataFrame) -> DataFrame:
     """The candidates whose name is that of a cell."""
     return candidates(files).where(F.col("particao").isNotNull())
 
 
+def holds_bytes(files: DataFrame) -> bool:
+    """Whether a table has its files' bytes in `conteudo`. One gathered from disk has their facts and `uri` instead."""
+    return "conteudo" in files.columns
+
+
+def file_size(files: DataFrame) -> Column:
+    """The size of each file, in either kind of table."""
+    return F.length("conteudo").cast("long") if holds_bytes(files) else F.col("tamanho_bytes")
+
+
+def file_checksum(files: DataFrame) -> Column:
+    """The SHA-256 of each file in lower-case hex, in either kind of table."""
+    return F.sha2("conteudo", 256) if holds_bytes(files) else F.col("sha256")
+
+
+def file_content(files: DataFrame) -> Column:
+    """Each file's bytes, or else where a task can read them."""
+    return F.col("conteudo" if holds_bytes(files) else "uri")
+
+
 def inspect_contents(named: DataFrame) -> DataFrame:
     """Replace the bytes in `conteudo` by `tamanho_bytes`, `sha256`, `linhas`, `row_groups` and `colunas`.
 
     The last three are null for an unreadable file. A misnamed file is not opened. This is done at the scan, so no
     later join or aggregation carries the bytes.
     """
+    if not holds_bytes(named):
+        return named
     opened = F.when(F.col("particao").isNotNull(), F.col("conteudo"))
     facts = {"tamanho_bytes": F.length("conteudo").cast("long"), "sha256": F.sha2(opened, 256)}
     inspected = named.withColumns({**facts, "counts": footer_counts(opened)})

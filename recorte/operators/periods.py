@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, Dataset
@@ -42,17 +42,22 @@ def distinct_periods(records: DataFrame, dataset: Dataset, bounds: Bounds = UNBO
     return count_by_period(records, dataset).drop("linhas").where(dataset.grain.selects(F.col("periodo"), bounds))
 
 
-def time_axes(periods: DataFrame) -> dict[Dataset, list[str]]:
-    """Each dataset's labels in time order, from any table with `tipo`, `periodo` and `ordinal`."""
-    rows = periods.select("tipo", "periodo", "ordinal").distinct().orderBy("ordinal").take(MAX_PERIODS + 1)
+def _in_time_order(periods: DataFrame) -> list[Row]:
+    rows = periods.orderBy("ordinal").take(MAX_PERIODS + 1)
     if len(rows) > MAX_PERIODS:
         raise SourceError(f"The sources hold over {MAX_PERIODS} periods, so their period columns are corrupt.")
+    return rows
+
+
+def time_axes(periods: DataFrame) -> dict[Dataset, list[str]]:
+    """Each dataset's labels in time order, from any table with `tipo`, `periodo` and `ordinal`."""
+    rows = _in_time_order(periods.select("tipo", "periodo", "ordinal").distinct())
     return {dataset: [row.periodo for row in rows if row.tipo == dataset.tipo] for dataset in DATASETS}
 
 
 def time_axis(records: DataFrame, dataset: Dataset, bounds: Bounds = UNBOUNDED) -> list[str]:
     """The labels of a source's periods within `bounds`, in time order."""
-    return time_axes(distinct_periods(records, dataset, bounds))[dataset]
+    return list(dict.fromkeys(row.periodo for row in _in_time_order(distinct_periods(records, dataset, bounds))))
 
 
 def require_periods(labels: Sequence[str], dataset: Dataset, bounds: Bounds) -> None:

@@ -12,7 +12,8 @@ from recorte.operators.cohort import Cohort
 from recorte.operators.periods import distinct_periods, require_periods, time_axes
 from recorte.plans.sizing import bytes_by_dataset, estimate_bytes
 from recorte.settings import Settings
-from recorte.sinks.reports import write_reports
+from recorte.sinks.reports import write_plain_csv
+from recorte.sources.filesystem import qualify
 from recorte.sources.tables import BLOCKS, Sources
 from recorte.workspace import materialize
 
@@ -67,12 +68,10 @@ def plan_columns(batches: Column) -> list[Column]:
 def dry_run(
     sources: Sources, cohort: Cohort, settings: Settings, reports_folder: str, datasets: Sequence[Dataset] = DATASETS
 ) -> DataFrame:
-    """`plan_extracts`, which also replaces the CSV plans of those datasets in `reports_folder`."""
+    """`plan_extracts`, which also replaces the plans of those datasets in `reports_folder`, each one CSV file."""
     plan = materialize(plan_extracts(sources, cohort, settings, datasets))
-    reports = {
-        name: plan.where(F.col("base").isin([dataset.title for dataset in covered]))
-        for name, covered in PLAN_REPORTS.items()
-        if set(covered) & set(datasets)
-    }
-    write_reports(reports_folder, reports)
+    by_title = {row.base: row for row in plan.collect()}
+    for name, covered in PLAN_REPORTS.items():
+        if rows := [by_title[dataset.title] for dataset in covered if dataset in datasets]:
+            write_plain_csv(f"{qualify(sources.spark, reports_folder)}/{name}.csv", plan.columns, rows)
     return plan

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, REGISTRY, Dataset
 from recorte.frames import local_frame, union_all
-from recorte.functions.sizes import size_label, total_if_known
+from recorte.functions.sizes import UNKNOWN_SIZE, size_label, total_if_known
 from recorte.sources.tables import BLOCKS, COMPANIES, TAX_REGIMES, Sources
 
 # The dataset whose extract reads each dated table. The tax regimes have no date, and are read whole.
@@ -54,6 +54,24 @@ def bytes_by_dataset(periods: DataFrame, blocks: DataFrame, *keys: str) -> DataF
     return totals.select(*keys, "tipo", "periods", (F.col("bytes") + _undated_bytes(blocks)).alias("bytes_estimados"))
 
 
+def _periods(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> DataFrame:
+    periods = local_frame(sources.spark, "periodo string, ordinal long", periodo=labels, ordinal=range(len(labels)))
+    return periods.withColumn("tipo", F.lit(dataset.tipo))
+
+
+def _source_files(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> DataFrame | None:
+    """`file_path` and `file_size` for each source row of some periods, with its `periodo`, null for the tax regimes."""
+    selected, period = dataset.grain.among(labels), dataset.grain.label().alias("periodo")
+    tables = [(sources.records(dataset).where(selected), [period])]
+    if dataset is REGISTRY:
+        tables += [(sources.companies.where(selected), [period]), (sources.tax_regimes, [])]
+    try:
+        files = union_all(table.select(table.metadataColumn("_metadata").alias("file"), *own) for table, own in tables)
+    except AnalysisException:
+        return None
+    return files.select("periodo", "file.file_path", "file.file_size")
+
+
 def estimate_bytes(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> int | None:
     """The source bytes behind some periods of a dataset, or None if that is unknown.
 
@@ -62,14 +80,20 @@ def estimate_bytes(sources: Sources, dataset: Dataset, labels: Sequence[str]) ->
     if not labels:
         return 0
     if sources.has(BLOCKS):
-        periods = local_frame(sources.spark, "periodo string", periodo=labels).withColumn("tipo", F.lit(dataset.tipo))
-        return bytes_by_dataset(periods, sources.blocks).first().bytes_estimados
-    selected = dataset.grain.among(labels)
-    tables = [sources.records(dataset).where(selected)]
-    if dataset is REGISTRY:
-        tables += [sources.companies.where(selected), sources.tax_regimes]
-    try:
-        files = union_all(table.select(table.metadataColumn("_metadata").alias("file")) for table in tables)
-    except AnalysisException:
+        return bytes_by_dataset(_periods(sources, dataset, labels), sources.blocks).first().bytes_estimados
+    if (files := _source_files(sources, dataset, labels)) is None:
         return None
-    return files.select("file.file_path", "file.file_size").distinct().agg(total_if_known("file_size")).first()[0]
+    return files.drop("periodo").distinct().agg(total_if_known("file_size")).first()[0]
+
+
+def period_sizes(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> dict[str, str]:
+    """What each period costs to read by itself, in GB as the plans print it. It is found like `estimate_bytes`."""
+    sizes = dict.fromkeys(labels, UNKNOWN_SIZE)
+    if labels and sources.has(BLOCKS):
+        sized = bytes_by_period(_periods(sources, dataset, labels), sources.blocks)
+        return sizes | dict(sized.select("periodo", "gb_estimados").collect())
+    if (files := _source_files(sources, dataset, labels)) is None:
+        return sizes
+    totals = files.distinct().groupBy("periodo").agg(F.sum("file_size").alias("bytes"))
+    undated = totals.where(F.col("periodo").isNull()).agg(total_if_known("bytes")).scalar()
+    return sizes | dict(totals.dropna().select("periodo", size_label(F.col("bytes") + undated)).collect())

@@ -33,8 +33,8 @@ class CoverageMode(StrEnum):
 class Settings:
     """Which periods to extract, and how. The municipalities and their batches are a `Cohort`.
 
-    `overwrite` rewrites every selected cell. `refresh` rewrites only those whose source has gained or lost rows since,
-    as late declarations make it do; it cannot see values that were revised in place.
+    `overwrite` rewrites every selected cell. `refresh` rewrites only those that differ from what the sources give
+    now, by late, withdrawn or revised rows. It reads the selected cells and their source to find them.
     """
 
     years: Bounds = UNBOUNDED
@@ -52,6 +52,19 @@ class Settings:
         """The bounds on one time axis."""
         return Bounds(*{YEARS: self.years, MONTHS: self.months, SNAPSHOTS: self.snapshots}[grain])
 
+    def as_json(self, batch_size: int) -> str:
+        """A settings file that gives these settings again."""
+        values = {"lote_tamanho": batch_size}
+        for grain in (YEARS, MONTHS, SNAPSHOTS):
+            values |= zip(grain.bound_names, self.bounds(grain), strict=True)
+        values |= {
+            "validacao_municipios": self.coverage,
+            "sobrescrever": self.overwrite,
+            "atualizar": self.refresh,
+            "estimar_custo": self.estimate,
+        }
+        return json.dumps(values, indent=2) + "\n"
+
 
 class SettingsFile:
     """The JSON settings of a project. An absent or null key takes its default."""

@@ -1,10 +1,14 @@
 """Reports for people and spreadsheets."""
 
-from collections.abc import Mapping
+import csv
+import io
+import shutil
+from collections.abc import Iterable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from recorte.sources.filesystem import exists, resolve, whole_file
 from recorte.workspace import concurrently
 
 # Quotes are doubled as in RFC 4180, and padding is data.
@@ -22,6 +26,22 @@ def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> None:
     concurrently(spark, [partial(write_report, report, folder, name) for name, report in reports.items()])
 
 
+def write_plain_csv(uri: str, header: Sequence[str], rows: Iterable[Sequence], extend: bool = False) -> None:
+    """Write a short control table as one CSV file, whole or not at all. With `extend`, what the file had stays."""
+    system, path = resolve(uri)
+    is_continued = extend and exists(uri)
+    with whole_file(system, path) as stream:
+        if is_continued:
+            with system.open_input_file(path) as earlier:
+                shutil.copyfileobj(earlier, stream)
+                if earlier.size() and earlier.read_at(1, earlier.size() - 1) != b"\n":
+                    stream.write(b"\n")
+        with io.TextIOWrapper(stream, encoding="utf-8", newline="") as text:
+            writer = csv.writer(text, lineterminator="\n")
+            writer.writerows([] if is_continued else [header])
+            writer.writerows(rows)
+
+
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """A report as it was written, with every column as text."""
     return spark.read.options(**CSV_OPTIONS, multiLine=True).csv(f"{folder}/{name}.csv")

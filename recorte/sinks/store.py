@@ -2,10 +2,12 @@
 
     dados/processado/<dataset>/execucao=<run>/periodo=<label>/lote=<batch>/part-*.snappy.parquet
     dados/controle/manifesto/
+    dados/controle/manifesto_execucoes.csv
 
 Each run writes into a folder of its own and then logs its files in a single commit. The manifest alone says what the
-store holds: a cell is whatever its latest entries say. So a half-written cell is never seen, replacing a cell is
-atomic, and no file is ever changed or removed.
+store holds: a cell is its latest write and whatever was appended since. So a half-written cell is never seen, replacing
+a cell is atomic, and no file is ever changed or removed. Cells that lie under their own names, as in an export or a
+store with one file per cell, are adopted into the manifest where they are. The CSV file repeats the writes for people.
 """
 
 import json
@@ -19,22 +21,28 @@ from pyspark.sql.types import StructType
 from recorte.datasets import CONTROL_FOLDER, DATASETS, Dataset
 from recorte.errors import StoreError
 from recorte.frames import column, empty_frame, make_room, union_all
-from recorte.functions.names import cell_name
+from recorte.functions.codes import municipality_code
+from recorte.functions.names import batch_in_name, cell_name, period_in_name
 from recorte.functions.periods import UNBOUNDED, Bounds
 from recorte.functions.text import is_one_of
-from recorte.operators.skew import rows_per_task, salt
+from recorte.operators.cohort import Cohort
+from recorte.operators.coverage import Clearance
+from recorte.operators.inventory import dataset_files, named_cell_files
+from recorte.operators.skew import hot_keys, rows_per_task, salt, salted_join
 from recorte.operators.slices import CELL
 from recorte.sinks.parquet import write_parquet
+from recorte.sinks.plain_manifest import append_entries
 from recorte.sinks.versioned import VersionedTable, unique_version
-from recorte.sources.files import folder_entries, inspect_files, list_files, size_on_disk
-from recorte.sources.filesystem import qualify
-from recorte.workspace import broadcast_if_small, materialize, spread
+from recorte.sources.files import folder_entries, inspect_files, list_files, schema_on_disk, size_on_disk
+from recorte.sources.filesystem import child_names, publish_text, qualify
+from recorte.workspace import broadcast_if_small, fits_broadcast, materialize, spread
 
+MANIFEST_FOLDER = f"{CONTROL_FOLDER}/manifesto"
 RUN = "execucao"
-WRITTEN, RETIRED = "written", "retired"
+WRITTEN, APPENDED, ADOPTED, RETIRED = "written", "appended", "adopted", "retired"
 
-# One entry for each file written. An empty or a retired cell has one entry without a file. The last three columns
-# say what the cell was written from: its batch's codes, its source rows before enrichment, and their schema.
+# One entry for each file. An empty or a retired cell has one entry without a file. The last columns say what the cell
+# was written from: its batch's codes, its source rows before enrichment, the size announced, and the records' schema.
 MANIFEST_COLUMNS = {
     "timestamp_utc": "timestamp",
     RUN: "string",
@@ -51,7 +59,9 @@ MANIFEST_COLUMNS = {
     "municipios_faltantes": "string",
     "municipios_faltantes_snapshot": "string",
     "lote_hash": "string",
+    "municipios": "string",
     "linhas_fonte": "long",
+    "gb_estimados": "string",
     "esquema": "string",
 }
 FILE_COLUMNS = ("arquivo", "linhas", "tamanho_bytes", "sha256")
@@ -64,21 +74,23 @@ class Store:
         self.spark = spark
         self.root = qualify(spark, root)
         self.control_folder = f"{self.root}/{CONTROL_FOLDER}"
-        self._log = VersionedTable(spark, f"{self.control_folder}/manifesto", partition_by=["tipo"])
+        self.log = VersionedTable(spark, f"{self.root}/{MANIFEST_FOLDER}", partition_by=["tipo"])
 
     def manifest(self) -> DataFrame:
         """Every entry ever logged."""
-        return self._log.read(_manifest_schema(MANIFEST_COLUMNS))
+        return _with_manifest_columns(self.log.read(_manifest_schema(MANIFEST_COLUMNS)))
 
     def has_entries(self, dataset: Dataset) -> bool:
         """Whether any run logged a cell of this dataset."""
-        return any(folder.endswith(f"/tipo={dataset.tipo}") for folder in self._log.latest().folders)
+        return any(folder.endswith(f"/tipo={dataset.tipo}") for folder in self.log.latest().folders)
 
     def cells(self) -> DataFrame:
-        """One row per cell in force: its latest write, that write's `linhas` and `files`, and its `logged_writes`."""
-        about_cell = [name for name in MANIFEST_COLUMNS if name not in (*FILE_COLUMNS, "evento")]
-        cells = self._entries_in_force().groupBy(*about_cell, "logged_writes")
-        return cells.agg(F.sum("linhas").alias("linhas"), F.count("arquivo").alias("files"))
+        """One row per cell in force: what its latest run logged, its `linhas` and `files`, and its `logged_writes`."""
+        key = ["tipo", *CELL]
+        about_cell = [name for name in MANIFEST_COLUMNS if name not in (*key, *FILE_COLUMNS)]
+        cells = self._entries_in_force().groupBy(*key, "logged_writes")
+        latest = [F.max_by(name, RUN).alias(name) for name in about_cell]
+        return cells.agg(*latest, F.sum("linhas").alias("linhas"), F.count("arquivo").alias("files"))
 
     def logged_files(self) -> DataFrame:
         """The manifest entries of the files in force."""
@@ -95,49 +107,99 @@ class Store:
 
     def holdings(self, dataset: Dataset) -> DataFrame:
         """A dataset's cells in force, what they were written from, and whether all their files are still `intact`."""
-        written_from = [*CELL, "lote_hash", "linhas_fonte"]
+        written_from = [*CELL, "lote_hash", "municipios"]
         if not self.has_entries(dataset):
             return empty_frame(self.spark, f"{_manifest_schema(written_from)}, intact boolean")
         cells = self._checked_entries(dataset, UNBOUNDED).groupBy(*written_from)
         return materialize(cells.agg((F.count("lost") == 0).alias("intact")))
 
-    def read(self, dataset: Dataset, bounds: Bounds = UNBOUNDED) -> DataFrame:
+    def read(self, dataset: Dataset, bounds: Bounds = UNBOUNDED, only: DataFrame | None = None) -> DataFrame:
         """The stored records within `bounds`, followed by `lote` and `periodo`. Fails if one of their files is lost.
 
-        Only the folders of those cells are opened. A column that the source gained or lost between runs is null where
-        it is absent.
+        Only the folders of those cells are opened, and `only` may name still fewer by `periodo` and `lote`. A column
+        that the source gained or lost between runs is null where it is absent.
         """
-        blocks = self._blocks(dataset, Bounds(*bounds))
+        blocks = self._blocks(dataset, Bounds(*bounds), only)
         if not blocks:
             raise StoreError(f"{self.root} holds no extract of {dataset.title}.")
         if lost := [block.lost for block in blocks if block.lost]:
             raise StoreError(f"{self.root} has lost {min(lost)}; run the extract again to repair it.")
-        records = union_all(
-            self._scan(dataset, schema, [block for block in blocks if block.esquema == schema and block.periods])
-            for schema in dict.fromkeys(block.esquema for block in blocks)
-        )
+        scans = []
+        for kind in dict.fromkeys((block.esquema, block.adopted) for block in blocks):
+            own = [block for block in blocks if (block.esquema, block.adopted) == kind and block.periods]
+            scan = self._scan_named if own and own[0].adopted else self._scan_runs
+            scans.append(scan(dataset, StructType.fromJson(json.loads(kind[0])), own))
+        records = union_all(scans)
         return records.select(*map(column, records.drop(RUN, *CELL).columns), "lote", "periodo")
 
-    def write(self, dataset: Dataset, records: DataFrame, cells: DataFrame, stale: DataFrame) -> str | None:
-        """Store `cells` and retire the other `stale` ones, in one commit. Returns the run, or None if nothing is due.
+    def adopt(self, dataset: Dataset, cohort: Cohort) -> None:
+        """Log the cohort's cells that lie under their own names and that the manifest has never heard of.
+
+        They stay as they are, and are taken to be of the present list. A cell with an unreadable file is not adopted,
+        and so counts as absent.
+        """
+        if not any(name.endswith(".parquet") for name in child_names(f"{self.root}/{dataset.folder}")):
+            return
+        files = named_cell_files(list_files(self.spark, self.root, [dataset.folder], fan_out=1))
+        unknown = (
+            files.where(F.col("arquivo").endswith(".parquet") & (F.col("particao") == cell_name()))
+            .join(self.manifest(), ["tipo", *CELL], "left_anti")
+            .join(cohort.batches(), "lote")
+        )
+        inspected = inspect_files(unknown, self.root).withColumn("esquema", schema_on_disk(self.root, F.col("arquivo")))
+        schemas = F.collect_set(F.coalesce("esquema", F.lit(""))).over(Window.partitionBy(*CELL))
+        sound = inspected.withColumn("schemas", F.size(schemas)).where("schemas = 1 AND esquema IS NOT NULL")
+        if not (sound := materialize(sound)).isEmpty():
+            self._commit(sound.withColumn("evento", F.lit(ADOPTED)), dataset, self._new_run())
+
+    def write(self, dataset: Dataset, records: DataFrame, cleared: Clearance, stale: DataFrame) -> str | None:
+        """Store the cleared cells and retire the other `stale` ones, in one commit. Returns the run, if any was due.
 
-        `records` have `periodo` and `lote`; those of other cells are left out. `cells` have the `linhas` to expect,
-        `lote_hash` and the lists of missing municipalities.
+        `records` have `periodo` and `lote`; those of other cells are left out. The cells have the `linhas` to expect,
+        their batch's identity and the lists of missing municipalities.
         """
-        run = unique_version(self._log.latest().number + 1)
-        count, rows = cells.agg(F.count("*"), F.sum("linhas")).first()
-        if count == 0 and stale.isEmpty():
+        if cleared.count == 0 and stale.isEmpty():
+            self._update_plain_manifest()
             return None
-        records = make_room(records, [RUN])
-        folder = f"{dataset.folder}/{RUN}={run}"
+        run = self._new_run()
+        written = self._write_files(dataset, run, records, cleared.cells, cleared.count, cleared.rows)
+        retired = stale.select(*CELL).join(cleared.cells, CELL, "left_anti").withColumn("evento", F.lit(RETIRED))
+        self._commit(union_all([written.withColumn("evento", F.lit(WRITTEN)), retired]), dataset, run)
+        return run
+
+    def append(self, dataset: Dataset, records: DataFrame, cohort: Cohort, delivery: int | None = None) -> None:
+        """Add `records` to their cells, in one commit. More may follow, so no municipality is logged as missing."""
+        cells = materialize(records.groupBy(*CELL).agg(F.count("*").alias("linhas")).join(cohort.batches(), "lote"))
+        count, rows = cells.coalesce(1).agg(F.count("*"), F.sum("linhas")).first()
+        run = self._new_run()
+        appended = self._write_files(dataset, run, records, cells, count, rows)
+        self._commit(appended.withColumn("evento", F.lit(APPENDED)), dataset, run, delivery)
+
+    def _new_run(self) -> str:
+        return unique_version(self.log.latest().number + 1)
+
+    def _commit(self, events: DataFrame, dataset: Dataset, run: str, delivery: int | None = None) -> None:
+        self.log.append(_as_entries(events, dataset, run), delivery)
+        self._update_plain_manifest()
+
+    def _update_plain_manifest(self) -> None:
+        """Copy the writes of all commits since the last copy, so that a crash after a commit loses no line."""
+        marks, latest = f"{self.log.path}/_copied", self.log.latest().number
+        copied = max((int(name) for name in child_names(marks) if name.isdecimal()), default=0)
+        if copied < latest:
+            is_new = F.substring_index(RUN, "-", 1).cast("long") > copied
+            append_entries(self.root, self.manifest().where(is_new & F.col("evento").isin(WRITTEN, APPENDED)))
+            publish_text(f"{marks}/{latest}", "")
+
+    def _write_files(
+        self, dataset: Dataset, run: str, records: DataFrame, cells: DataFrame, count: int, rows: int
+    ) -> DataFrame:
+        """Write the records of `cells` into the folder of a run, and return what is to be logged about them."""
+        records, folder = make_room(records, [RUN]), f"{dataset.folder}/{RUN}={run}"
         if rows:
             write_parquet(self._by_cell(records, cells, count, rows), f"{self.root}/{folder}", CELL)
-
-        written = self._with_files(cells.withColumnRenamed("linhas", "linhas_fonte"), folder)
-        written = written.withColumns({"evento": F.lit(WRITTEN), "esquema": F.lit(records.drop(*CELL).schema.json())})
-        retired = stale.select(*CELL).join(cells, CELL, "left_anti").withColumn("evento", F.lit(RETIRED))
-        self._log.append(_as_entries(union_all([written, retired]), dataset, run))
-        return run
+        files = self._with_files(cells.withColumnRenamed("linhas", "linhas_fonte"), folder)
+        return files.withColumn("esquema", F.lit(records.drop(*CELL).schema.json()))
 
     def _by_cell(self, records: DataFrame, cells: DataFrame, count: int, rows: int) -> DataFrame:
         """The records of `count` cells, shuffled so that a small cell is in one task and a large one in several."""
@@ -145,7 +207,8 @@ class Store:
         pieces = cells.where(F.col("linhas") > 0).select(*CELL, F.ceil(F.col("linhas") / per_task).alias("_pieces"))
         # Small cells cost by the file, not by the byte, so the number of tasks is not left to adaptive execution.
         tasks = max(self.spark.sparkContext.defaultParallelism, 2 * math.ceil(rows / per_task))
-        due = records.join(broadcast_if_small(pieces, count), CELL)
+        is_hot = None if fits_broadcast(count) else hot_keys(records, CELL)
+        due = salted_join(records, broadcast_if_small(pieces, count), CELL, "inner", is_hot)
         return due.repartition(tasks, *CELL, salt(F.col("_pieces"))).drop("_pieces")
 
     def _with_files(self, cells: DataFrame, folder: str) -> DataFrame:
@@ -160,39 +223,53 @@ class Store:
         return inspected.where(F.assert_true(is_accounted_for, complaint).isNull())
 
     def _entries_in_force(self) -> DataFrame:
-        history = Window.partitionBy("tipo", *CELL)
-        is_write = F.col("evento") == WRITTEN
-        writes = F.size(F.collect_set(F.when(is_write, F.col(RUN))).over(history))
-        entries = self.manifest().withColumns({"logged_writes": writes, "latest": F.max(RUN).over(history)})
-        return entries.where(is_write & (F.col(RUN) == F.col("latest"))).drop("latest")
-
-    def _checked_entries(self, dataset: Dataset, bounds: Bounds) -> DataFrame:
-        """A dataset's entries in force, with `wanted` if within bounds, and then `lost`, the path, if the file is."""
+        return _with_standing(self.manifest()).where("in_force").drop("in_force")
+
+    def _checked_entries(self, dataset: Dataset, bounds: Bounds, only: DataFrame | None = None) -> DataFrame:
+        """A dataset's entries in force, with `wanted` if asked for, and then `lost`, the path, if the file is."""
         entries = self._entries_in_force().where(F.col("tipo") == dataset.tipo)
+        wanted = dataset.grain.selects(F.col("periodo"), bounds)
+        if only is not None:
+            entries = entries.join(only.select(*CELL, F.lit(True).alias("listed")), CELL, "left")
+            wanted &= F.col("listed").isNotNull()
         path = F.when(F.col("wanted"), F.col("arquivo"))
         return (
             spread(entries, *CELL, "arquivo")
-            .withColumn("wanted", dataset.grain.selects(F.col("periodo"), bounds))
+            .withColumn("wanted", wanted)
             .withColumn("lost", F.when(~size_on_disk(self.root, path).eqNullSafe(F.col("tamanho_bytes")), path))
         )
 
-    def _blocks(self, dataset: Dataset, bounds: Bounds) -> list[Row]:
-        """The cells in force as a few blocks of `periods` by `batches`, newest run first, with a `lost` file if any."""
+    def _blocks(self, dataset: Dataset, bounds: Bounds, only: DataFrame | None) -> list[Row]:
+        """The cells to read as a few blocks of `periods` by `batches`, newest run first, with a `lost` file if any.
+
+        A block of `adopted` cells has their `names` too.
+        """
+        to_read, adopted = F.col("wanted") & F.col("arquivo").isNotNull(), F.col("evento") == ADOPTED
         periods = (
-            self._checked_entries(dataset, bounds)
-            .groupBy(RUN, "esquema", "periodo")
+            self._checked_entries(dataset, bounds, only)
+            .groupBy(RUN, "esquema", adopted.alias("adopted"), "periodo")
             .agg(
-                F.sort_array(F.collect_set("lote")).alias("batches"),
-                F.bool_or(F.col("wanted") & F.col("arquivo").isNotNull()).alias("to_read"),
+                F.sort_array(F.collect_set(F.when(to_read, F.col("lote")))).alias("batches"),
+                F.collect_set(F.when(to_read & adopted, F.col("particao"))).alias("names"),
                 F.min("lost").alias("lost"),
             )
         )
-        to_read = F.collect_list(F.when(F.col("to_read"), F.col("periodo")))
-        blocks = periods.groupBy(RUN, "esquema", "batches").agg(to_read.alias("periods"), F.min("lost").alias("lost"))
+        blocks = periods.groupBy(RUN, "esquema", "adopted", "batches").agg(
+            F.collect_list(F.when(F.size("batches") > 0, F.col("periodo"))).alias("periods"),
+            F.flatten(F.collect_list("names")).alias("names"),
+            F.min("lost").alias("lost"),
+        )
         return sorted(blocks.collect(), key=lambda block: block[RUN], reverse=True)
 
-    def _scan(self, dataset: Dataset, schema_json: str, blocks: Sequence[Row]) -> DataFrame:
-        schema = StructType.fromJson(json.loads(schema_json))
+    def _scan_named(self, dataset: Dataset, schema: StructType, blocks: Sequence[Row]) -> DataFrame:
+        paths = [f"{self.root}/{dataset.folder}/{name}" for block in blocks for name in block.names]
+        records = self.spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(*paths)
+        name = F.regexp_extract(records.metadataColumn("_metadata")["file_path"], f".*/{dataset.folder}/([^/]+)", 1)
+        cell = {"periodo": period_in_name(name), "lote": batch_in_name(name)}
+        code = {"id_municipio": municipality_code(records)} if "id_municipio" in schema.names else {}
+        return make_room(records, [RUN, *CELL]).withColumns(cell | code)
+
+    def _scan_runs(self, dataset: Dataset, schema: StructType, blocks: Sequence[Row]) -> DataFrame:
         schema.add(RUN, "string").add("periodo", "string").add("lote", "integer")
         if not blocks:
             return empty_frame(self.spark, schema)
@@ -219,6 +296,35 @@ def with_cell_of_path(files: DataFrame) -> DataFrame:
     return files.withColumns({RUN: run, "periodo": period, "lote": batch.try_cast("int")})
 
 
+def _with_standing(entries: DataFrame, *store: str) -> DataFrame:
+    """Add to each entry whether it is `in_force`, and the `logged_writes` of its cell."""
+    history, event = Window.partitionBy(*store, "tipo", *CELL), F.col("evento")
+    writes = F.size(F.collect_set(F.when(event.isin(WRITTEN, APPENDED), F.col(RUN))).over(history))
+    since = F.coalesce(F.max(F.when(event != APPENDED, F.col(RUN))).over(history), F.lit(""))
+    return entries.withColumns({"logged_writes": writes, "in_force": (event != RETIRED) & (F.col(RUN) >= since)})
+
+
+def held_files(files: DataFrame, entries: DataFrame, *store: str) -> DataFrame:
+    """The `.parquet` files that a store holds according to its manifest `entries`, each cell once.
+
+    These lie in the folder of a run that is in force for their cell, or under a cell's own name, unless the manifest
+    has since replaced or retired that cell. `particao`, `lote` and `periodo` say which; a misnamed file has no
+    `particao`. The columns in `store` tell several stores apart.
+    """
+    entries = _with_standing(entries, *store)
+    in_runs = with_cell_of_path(dataset_files(files))
+    in_runs = in_runs.join(entries.where("in_force"), [*store, "tipo", RUN, *CELL], "left_semi")
+    in_runs = in_runs.withColumn("particao", F.when(is_data_file(F.col("arquivo")), cell_name())).drop(RUN)
+    replaced = entries.where(F.col("evento").isin(WRITTEN, RETIRED))
+    named = named_cell_files(files).where(F.col("arquivo").endswith(".parquet"))
+    return named.join(replaced, [*store, "tipo", "particao"], "left_anti").unionByName(in_runs)
+
+
+def _with_manifest_columns(entries: DataFrame) -> DataFrame:
+    values = {name: F.col(name) if name in entries.columns else F.lit(None) for name in MANIFEST_COLUMNS}
+    return entries.select(*(values[name].cast(kind).alias(name) for name, kind in MANIFEST_COLUMNS.items()))
+
+
 def _manifest_schema(names: Iterable[str]) -> str:
     return ", ".join(f"{name} {MANIFEST_COLUMNS[name]}" for name in names)
 
@@ -233,4 +339,4 @@ def _as_entries(events: DataFrame, dataset: Dataset, run: str) -> DataFrame:
             "linhas": F.coalesce("linhas", F.lit(0)),
         }
     ).withColumn("particao", cell_name())
-    return stamped.select(*(F.col(name).cast(kind) for name, kind in MANIFEST_COLUMNS.items()))
+    return _with_manifest_columns(stamped)

@@ -71,21 +71,21 @@ class VersionedTable:
         return reader.parquet(*paths).select(*map(column, schema.names))
 
     def append(self, rows: DataFrame, delivery: int | None = None) -> None:
-        """Add `rows`."""
-        self._commit(rows, delivery, lambda old, new: old + new)
+        """Add `rows`. A column that they or the stored rows lack is null there; one of another type is refused."""
+        self._commit(self._with_stored_columns(rows), delivery, lambda old, new: old + new)
 
     def replace(self, rows: DataFrame, delivery: int | None = None) -> None:
         """Make `rows` the whole table. They may be computed from the table itself."""
         self._commit(rows, delivery, lambda old, new: new)
 
     def replace_partitions(self, rows: DataFrame, delivery: int | None = None) -> None:
-        """Replace the partitions that occur in `rows`, and leave the others."""
+        """Replace the partitions that occur in `rows`, and leave the others. Columns go as in `append`."""
 
         def combine(old: list[str], new: list[str]) -> list[str]:
             replaced = set(map(_partition_of, new))
             return [folder for folder in old if _partition_of(folder) not in replaced] + new
 
-        self._commit(rows, delivery, combine)
+        self._commit(self._with_stored_columns(rows), delivery, combine)
 
     def upsert(
         self, changes: DataFrame, merge: Callable[[DataFrame, DataFrame], DataFrame], delivery: int | None = None
@@ -111,6 +111,19 @@ class VersionedTable:
         versions = (name for name in child_names(self.path) if name.startswith("versao="))
         return [f"{self.path}/{name}" for name in versions if name not in in_force]
 
+    def _with_stored_columns(self, rows: DataFrame) -> DataFrame:
+        commit = self.latest()
+        if not commit.folders:
+            return rows
+        stored = StructType.fromJson(commit.schema)
+        given = {field.name.lower(): field.dataType.simpleString() for field in rows.schema}
+        for old in stored:
+            if given.get(old.name.lower()) not in (None, kind := old.dataType.simpleString()):
+                raise StoreError(f"{self.path} holds {old.name} as {kind}, not as {given[old.name.lower()]}.")
+        absent = [F.lit(None).cast(old.dataType).alias(old.name) for old in stored if old.name.lower() not in given]
+        added = rows.drop(*stored.names).columns
+        return rows.select("*", *absent).select(*map(column, [*stored.names, *added]))
+
     def _commit(self, rows: DataFrame, delivery: int | None, combine: Callable[[list, list], list]) -> None:
         before = self.latest()
         written = self._write(rows, f"versao={unique_version(before.number + 1)}")

@@ -5,25 +5,38 @@ the very files a validation must find, and it holds a whole file in memory, up t
 """
 
 import hashlib
+import io
+import itertools
 import shutil
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any
 
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 
 from recorte.frames import local_frame
-from recorte.functions.parquet import COUNTS, TRAILER_BYTES, counts_of, parse_footer
+from recorte.functions.parquet import (
+    COUNTS,
+    LEAVES,
+    TRAILER_BYTES,
+    arrow_function,
+    counts_of,
+    leaves_of,
+    parse_footer,
+    spark_schema_of,
+)
 from recorte.sources.filesystem import resolve, whole_file
 from recorte.workspace import materialize, spread
 
 ENTRIES = pa.list_(pa.struct({"arquivo": pa.string(), "tamanho_bytes": pa.int64()}))
 INSPECTION = pa.struct({"sha256": pa.string(), "counts": COUNTS})
-CONTENT = pa.schema({"arquivo": pa.string(), "modificado_em": pa.timestamp("us", "UTC"), "conteudo": pa.binary()})
+LINES = pa.schema({"uri": pa.string(), "byte": pa.int64(), "texto": pa.string()})
+LINES_PER_BATCH = 10_000
 READ_BYTES = 8 << 20
 
 
@@ -47,16 +60,49 @@ def _list(system: fs.FileSystem, folder: str, recursive: bool) -> list[tuple[str
     return [(info.path, _size(info)) for info in found]
 
 
-def _inspect(system: fs.FileSystem, path: str) -> tuple:
+def _footer(file: pa.NativeFile) -> pq.FileMetaData | None:
     # Reading stays apart from parsing, so that a failing disk or network fails the task and is not taken for damage.
+    size = file.size()
+    length = int.from_bytes(file.read_at(4, max(size - TRAILER_BYTES, 0)), "little") + TRAILER_BYTES
+    return parse_footer(file.read_at(length, size - length) if length <= size else None)
+
+
+def _footer_at(system: fs.FileSystem, path: str) -> pq.FileMetaData | None:
+    with system.open_input_file(path) as file:
+        return _footer(file)
+
+
+def _inspect(system: fs.FileSystem, path: str) -> tuple:
     digest = hashlib.sha256()
     with system.open_input_file(path) as file:
-        size = file.size()
-        while block := file.read_buffer(min(size, READ_BYTES)):
+        while block := file.read_buffer(min(file.size(), READ_BYTES)):
             digest.update(block)
-        length = int.from_bytes(file.read_at(4, max(size - TRAILER_BYTES, 0)), "little") + TRAILER_BYTES
-        tail = file.read_at(length, size - length) if length <= size else None
-    return digest.hexdigest(), counts_of(parse_footer(tail))
+        return digest.hexdigest(), counts_of(_footer(file))
+
+
+def _count_records(system: fs.FileSystem, path: str) -> int:
+    with system.open_input_file(path) as file:
+        return sum(map(len, pq.ParquetFile(file).iter_batches(use_threads=False)))
+
+
+def schema_on_disk(root: str, path: Column) -> Column:
+    """The Spark schema, as JSON, of the Parquet file at `path` below the URI `root`; null if Spark cannot read it."""
+    return _at_each_path(lambda system, each: spark_schema_of(_footer_at(system, each)), pa.string(), root, path)
+
+
+def records_on_disk(root: str, path: Column) -> Column:
+    """How many records can be decoded from the Parquet file at `path`, whatever its schema."""
+    return _at_each_path(_count_records, pa.int64(), root, path)
+
+
+def time_on_disk(root: str, path: Column) -> Column:
+    """When the file at `path` below the URI `root` was last modified."""
+    return _at_each_path(lambda system, each: system.get_file_info(each).mtime, pa.timestamp("us", "UTC"), root, path)
+
+
+def leaves_at(uri: Column) -> Column:
+    """The leaf columns of the Parquet file at a full URI, from its footer alone; null if it is none."""
+    return arrow_function(lambda each: leaves_of(_footer_at(*resolve(each.as_py()))), LEAVES)(uri)
 
 
 def size_on_disk(root: str, path: Column) -> Column:
@@ -97,16 +143,28 @@ def inspect_files(files: DataFrame, root: str, only: Column | None = None) -> Da
     return inspected.select(*files.columns, "inspection.sha256", "inspection.counts.*")
 
 
-def with_contents(files: DataFrame, root: str) -> DataFrame:
-    """`arquivo`, `modificado_em` and all bytes as `conteudo` of each file. Only one file is in memory at a time."""
+def _lines_in_range(uri: str, start: int, stop: int) -> Iterator[tuple[str, int, str]]:
+    system, path = resolve(uri)
+    with io.BufferedReader(system.open_input_file(path), 1 << 20) as file:
+        if start:
+            file.seek(start - 1)
+            file.readline()
+        while (offset := file.tell()) < stop and (line := file.readline()):
+            text = line.removesuffix(b"\n").removesuffix(b"\r")
+            yield uri, offset, text.decode("utf-8" if offset else "utf-8-sig", errors="replace")
 
-    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = resolve(root)
-        for path in (path for batch in batches for path in batch["arquivo"].to_pylist()):
-            with system.open_input_file(f"{base}/{path}") as file:
-                yield pa.record_batch([[path], [system.get_file_info(f"{base}/{path}").mtime], [file.read()]], CONTENT)
 
-    return spread(files.select("arquivo"), "arquivo").mapInArrow(read_each, from_arrow_schema(CONTENT))
+def read_lines(files: DataFrame) -> DataFrame:
+    """`uri`, first `byte` and `texto` of each line of the files at `uri`, dealt out by their `tamanho_bytes`."""
+
+    def read_ranges(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for piece in (row for batch in batches for row in batch.to_pylist()):
+            lines = _lines_in_range(piece["uri"], piece["start"], piece["start"] + READ_BYTES)
+            for some in itertools.batched(lines, LINES_PER_BATCH):
+                yield pa.record_batch(list(zip(*some, strict=True)), LINES)
+
+    ranges = files.select("uri", F.explode(F.sequence(F.lit(0), "tamanho_bytes", F.lit(READ_BYTES))).alias("start"))
+    return spread(ranges, "uri", "start").mapInArrow(read_ranges, from_arrow_schema(LINES))
 
 
 def copy_files(files: DataFrame, root: str, target: str) -> DataFrame:

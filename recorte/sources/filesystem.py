@@ -39,11 +39,11 @@ def child_names(uri: str) -> list[str]:
     return sorted(info.base_name for info in system.get_file_info(fs.FileSelector(path, allow_not_found=True)))
 
 
-def read_text(uri: str) -> str:
+def read_text(uri: str, errors: str = "strict") -> str:
     """A small UTF-8 file, with or without a byte order mark."""
     system, path = resolve(uri)
     with system.open_input_stream(path) as stream:
-        return stream.read().decode("utf-8-sig")
+        return stream.read().decode("utf-8-sig", errors)
 
 
 @contextmanager

@@ -4,32 +4,21 @@ A first pass learns which municipalities and columns each file holds, and the wi
 alone. Only the files that contribute something are then decoded again, so losing records are never shuffled.
 """
 
-import json
-from collections import defaultdict
-from collections.abc import Iterable, Iterator
 from functools import partial
 
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.errors import PySparkTypeError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from recorte.datasets import DATASETS, Dataset
-from recorte.frames import column, free_name, union_all
-from recorte.functions.parquet import DAMAGE, arrow_function
-from recorte.operators.inventory import well_named
+from recorte.frames import column, union_all
+from recorte.operators.inventory import file_content, well_named
+from recorte.operators.skew import join_lookup
 from recorte.sinks.versioned import VersionedTable
-from recorte.stores.records import municipality_codes, open_content, record_batches
-from recorte.workspace import as_lookup, concurrently, materialize, spread_if_narrow, stage
+from recorte.stores import decoding
+from recorte.workspace import concurrently, is_small, marked_by_size, materialize, spread_if_narrow, stage
 
 FILE = ["id_acervo", "arquivo"]
-ORIGIN = {"periodo": "string", "id_acervo": "long", "arquivo": "string"}
-SUMMARY = pa.struct(
-    {"codes": pa.list_(pa.string()), "fields": pa.list_(pa.struct({"name": pa.string(), "type": pa.string()}))}
-)
+ORIGIN = ["periodo", *FILE]
 
 
 class Consolidation:
@@ -44,26 +33,33 @@ class Consolidation:
     def merge(self, files: DataFrame) -> None:
         """Replace all tables from the well-named files in `files`.
 
-        For each dataset, period and municipality, the records of one file are kept: the newest that has any. A table
-        has every column of any file of its dataset, after the period, store and path of each record. Records without
-        a municipality are set aside as JSON.
+        For each dataset, period and municipality, the records of one stored cell are kept, in however many files: the
+        newest that has any. A table has every column of any file of its dataset, after the period, store and path of
+        each record. Records without a municipality are set aside as JSON.
         """
-        named = spread_if_narrow(well_named(files), *FILE)
-        summary = arrow_function(_summarize, SUMMARY)("conteudo").alias("summary")
-        summaries = materialize(named.select(*FILE, "tipo", "periodo", "modificado_em", summary))
-
+        about_file = [*FILE, "tipo", "periodo", "particao", "modificado_em"]
+        named = spread_if_narrow(well_named(files).select(*about_file, file_content(files).alias("content")), *FILE)
+        summaries = materialize(named.select(*about_file, decoding.summary(F.col("content")).alias("summary")))
+
+        keep = materialize(_codes_to_keep(summaries))
+        if is_small(keep):
+            needed = named.join(F.broadcast(keep), FILE)
+        else:
+            # The names alone may still be few enough to drop the losing files before their bytes are shuffled.
+            winners = named.join(marked_by_size(keep.select(*FILE)), FILE, "left_semi")
+            needed = winners.join(keep.hint("shuffle_merge"), FILE)
         # Staged by dataset, so that the writes below do not each scan the bytes of all files.
-        needed = named.join(as_lookup(_codes_to_keep(summaries)), FILE).select(*ORIGIN, "keep", "conteudo", "tipo")
-        staged = stage(needed, partition_by=["tipo"])
+        staged = stage(needed.select(*ORIGIN, "keep", "content", "tipo"), partition_by=["tipo"])
 
-        columns = _columns_by_dataset(summaries)
+        columns = decoding.columns_by_dataset(summaries)
         has_code = F.col("id_municipio").isNotNull()
         writes, rejects = [], []
         for dataset, table in self.tables.items():
             own = staged.where(F.col("tipo") == dataset.tipo)
-            writes.append(partial(table.replace, _decode(own, columns[dataset.tipo]).where(has_code)))
+            decode = partial(decoding.decode, origin=ORIGIN, columns=columns[dataset.tipo])
+            writes.append(partial(table.replace, decode(own).where(has_code)))
             with_rejects = own.where(F.exists("keep", lambda code: code.isNull()))
-            rejects.append(_as_json(_decode(with_rejects, columns[dataset.tipo]).where(~has_code), dataset))
+            rejects.append(_as_json(decode(with_rejects).where(~has_code), dataset))
         unreadable = summaries.where(F.col("summary").isNull()).drop("summary")
         writes += [
             partial(self.rejected_records.replace, union_all(rejects)),
@@ -78,86 +74,19 @@ class Consolidation:
         return union_all(frame.select(*key) for frame in records).groupBy(*key).agg(F.count("*").alias("linhas"))
 
 
-def _summarize(content: pa.Scalar) -> dict | None:
-    """A file's distinct codes and its columns. All of it is decoded, so that damage anywhere shows now."""
-    try:
-        codes = {code for part in record_batches(content) for code in pc.unique(municipality_codes(part)).to_pylist()}
-        fields = [(field.name, _spark_type(field.type).json()) for field in open_content(content).schema_arrow]
-    except DAMAGE:
-        return None
-    return {"codes": list(codes), "fields": fields}
-
-
-def _spark_type(kind: pa.DataType) -> T.DataType:
-    try:
-        return from_arrow_type(kind, prefer_timestamp_ntz=True)
-    except PySparkTypeError:
-        return T.StringType()
-
-
 def _codes_to_keep(summaries: DataFrame) -> DataFrame:
-    """Per file, the codes that it wins, and a null if it has records to reject."""
-    codes = summaries.withColumn("code", F.explode("summary.codes"))
+    """Per file, the codes that its cell wins, and a null if it has records to reject."""
+    codes = summaries.withColumn("code", F.explode("summary.codes")).drop("summary")
     winners = (
         codes.where(F.col("code").isNotNull())
         .groupBy("tipo", "periodo", "code")
-        .agg(F.max(F.struct("modificado_em", *FILE)).alias("newest"))
-        .select("newest.id_acervo", "newest.arquivo", "code")
+        .agg(F.max(F.struct("modificado_em", "id_acervo", "particao")).alias("newest"))
+        .select("tipo", "code", "newest.id_acervo", "newest.particao")
     )
-    kept = winners.unionByName(codes.where(F.col("code").isNull()).select(*FILE, "code"))
+    kept = join_lookup(codes, winners, winners.columns).unionByName(codes.where(F.col("code").isNull()))
     return kept.groupBy(*FILE).agg(F.collect_list(F.struct("code"))["code"].alias("keep"))
 
 
-def _columns_by_dataset(summaries: DataFrame) -> dict[str, dict[str, T.DataType]]:
-    """Every column name of each dataset but `id_municipio`, with a type that holds all its variants."""
-    fields = summaries.select("tipo", F.inline("summary.fields")).where(F.col("name") != "id_municipio")
-    columns = defaultdict(dict)
-    for tipo, name, types in fields.groupBy("tipo", "name").agg(F.collect_set("type")).orderBy("name").collect():
-        variants = T.StructType.fromJson({"fields": [{"name": name, "type": json.loads(kind)} for kind in types]})
-        columns[tipo][name] = _common_type(field.dataType for field in variants)
-    return columns
-
-
-def _common_type(variants: Iterable[T.DataType]) -> T.DataType:
-    types = {kind for kind in variants if not isinstance(kind, T.NullType)}
-    if len(types) == 1:
-        return types.pop()
-    if types and all(isinstance(kind, T.NumericType) for kind in types):
-        return T.LongType() if all(isinstance(kind, T.IntegralType) for kind in types) else T.DoubleType()
-    return T.StringType()
-
-
-def _decode(files: DataFrame, columns: dict[str, T.DataType]) -> DataFrame:
-    """The records of `files` whose code is in `keep`, with their origin, `id_municipio` and all of `columns`."""
-    schema = T.StructType()
-    for name, kind in [*ORIGIN.items(), ("id_municipio", "string"), *columns.items()]:
-        schema.add(free_name(name, schema.names), kind)
-    return files.mapInArrow(partial(_kept_records, list(columns), to_arrow_schema(schema)), schema)
-
-
-def _kept_records(names: list[str], schema: pa.Schema, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    types = schema.types[len(ORIGIN) + 1 :]
-    for files in batches:
-        for row in range(files.num_rows):
-            for records in record_batches(files["conteudo"][row]):
-                codes = municipality_codes(records)
-                wanted = pc.is_in(codes, files["keep"][row].values)
-                kept = records.filter(wanted)
-                origin = [pa.repeat(files[name][row], kept.num_rows) for name in ORIGIN]
-                values = [_conformed(kept, name, kind) for name, kind in zip(names, types, strict=True)]
-                yield pa.record_batch([*origin, codes.filter(wanted), *values], schema)
-
-
-def _conformed(records: pa.RecordBatch, name: str, kind: pa.DataType) -> pa.Array:
-    if name not in records.schema.names:
-        return pa.nulls(records.num_rows, kind)
-    values = records[name]
-    if pa.types.is_nested(values.type) and not pa.types.is_nested(kind):
-        texts = [None if value is None else json.dumps(value, default=str) for value in values.to_pylist()]
-        return pa.array(texts, kind)
-    return values.cast(kind, safe=False)
-
-
 def _as_json(records: DataFrame, dataset: Dataset) -> DataFrame:
     values = F.struct(*(column(name) for name in records.columns if name not in ORIGIN))
     return records.select(F.lit(dataset.tipo).alias("tipo"), *ORIGIN, F.to_json(values).alias("record"))

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from recorte.datasets import Dataset, by_dataset
 from recorte.functions.names import period_fields
 from recorte.functions.parquet import DAMAGE, arrow_function, footer_leaves
-from recorte.operators.inventory import well_named
+from recorte.operators.inventory import file_content, holds_bytes, well_named
+from recorte.sources.files import leaves_at
 from recorte.stores.fleet import store_members, valid_stores
 from recorte.stores.records import municipality_codes, record_batches, text_column
 from recorte.workspace import as_lookup, materialize, spread_if_narrow
@@ -22,7 +23,8 @@ def schema_drift(files: DataFrame) -> DataFrame:
 
     Only footers are read, and files are first counted by their whole schema, of which there are few.
     """
-    described = well_named(files).select("tipo", F.array_distinct(footer_leaves(F.col("conteudo"))).alias("leaves"))
+    leaves = (footer_leaves if holds_bytes(files) else leaves_at)(file_content(files))
+    described = well_named(files).select("tipo", F.array_distinct(leaves).alias("leaves"))
     schemas = materialize(described.dropna().groupBy("tipo", "leaves").agg(F.count("*").alias("files")))
     per_dataset = schemas.groupBy("tipo").agg(F.sum("files").alias("all_files"))
     per_column = (
@@ -62,7 +64,8 @@ def _tally(content: pa.Scalar) -> list[dict] | None:
 
 def record_tallies(files: DataFrame) -> DataFrame:
     """The well-named, readable files with their `records` counted by `id_municipio` and period columns, all as text."""
-    tallied = spread_if_narrow(well_named(files), *FILE).withColumn("tally", arrow_function(_tally, TALLY)("conteudo"))
+    tally = arrow_function(_tally, TALLY)(file_content(files))
+    tallied = spread_if_narrow(well_named(files), *FILE).withColumn("tally", tally)
     return tallied.select(*FILE, "tipo", "lote", "periodo", F.inline("tally")).withColumnRenamed("count_all", "records")
 
 

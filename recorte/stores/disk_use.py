@@ -3,13 +3,15 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from recorte.operators.inventory import file_checksum, file_size
+
 
 def disk_use(files: DataFrame) -> DataFrame:
     """Per store: its files and bytes, those left in `.tmp` files, and those that keeping one of each copy would free.
 
     Copies are told by their SHA-256, so no content is shuffled.
     """
-    size, digest = F.length("conteudo").cast("long"), F.unhex(F.sha2("conteudo", 256))
+    size, digest = file_size(files), F.unhex(file_checksum(files))
     contents = files.groupBy("id_acervo", size.alias("size"), digest).agg(
         F.count("*").alias("copies"),
         F.count_if(F.col("arquivo").endswith(".tmp")).alias("temporary"),

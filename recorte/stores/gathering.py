@@ -2,18 +2,25 @@
 
 import csv
 import io
+import json
+from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.datasets import CONTROL_FOLDER
 from recorte.functions.parquet import arrow_function
+from recorte.operators.ranking import with_running_total
+from recorte.operators.skew import join_stored
 from recorte.settings import DEFAULT_LIST_FILE, SETTINGS_FILE
-from recorte.sources.files import list_files, with_contents
-from recorte.sources.filesystem import qualify
+from recorte.sinks.plain_manifest import MANIFEST_FILE
+from recorte.sinks.store import MANIFEST_FOLDER, RUN, held_files, is_data_file
+from recorte.sources.files import READ_BYTES, inspect_files, list_files, read_lines, time_on_disk
+from recorte.sources.filesystem import qualify, read_text
+from recorte.stores.records import record_batches
+from recorte.workspace import materialize
 
-MANIFEST_FILE = f"{CONTROL_FOLDER}/manifesto_execucoes.csv"
+FILE = ["id_acervo", "arquivo"]
 # The keys of a settings file that the fleet's jobs use, with their types.
 SETTING_TYPES = {
     "lote_tamanho": "int",
@@ -29,50 +36,81 @@ SETTING_TYPES = {
 
 
 def gather_files(spark: SparkSession, root: str) -> DataFrame:
-    """The table `arquivos`, with each store's folder as `pasta`. Store it: the other two tables derive from it.
+    """The fleet's table of files, with each store's folder as `pasta`. The other two tables derive from it.
 
-    `id_acervo` is the name of the store's folder if that is a plain number, and else a hash of it. A file must be under
-    2 GB to fit into a row.
+    `id_acervo` is the name of the store's folder if that is a plain number, and else a hash of it. In place of its
+    bytes, a file has its size, checksum and footer counts, and the `uri` from which the jobs that need its records read
+    them. So it may have any size. `cell` is set for the files that count as their store's, as in `held_files`: a store
+    with a manifest of runs is gathered through that.
     """
     root = qualify(spark, root)
-    in_stores = list_files(spark, root, [""], fan_out=4).where(F.col("arquivo").contains("/"))
-    name, path = (F.split("arquivo", "/", 2)[index] for index in (0, 1))
+    place = F.col("arquivo")
+    inspected = inspect_files(list_files(spark, root, [""], fan_out=4).where(place.contains("/")), root)
+    name, path = (F.split(place, "/", 2)[index] for index in (0, 1))
     number = name.try_cast("long")
-    store = F.when(number.cast("string") == name, number).otherwise(F.xxhash64(name))
-    return with_contents(in_stores, root).select(
-        store.alias("id_acervo"), path.alias("arquivo"), "modificado_em", "conteudo", name.alias("pasta")
+    files = materialize(
+        inspected.select(
+            F.when(number.cast("string") == name, number).otherwise(F.xxhash64(name)).alias("id_acervo"),
+            path.alias("arquivo"),
+            time_on_disk(root, place).alias("modificado_em"),
+            name.alias("pasta"),
+            F.concat(F.lit(f"{root}/"), place).alias("uri"),
+            *inspected.drop("arquivo").columns,
+        )
     )
+    held = held_files(files.select(*FILE), _manifest_entries(files), "id_acervo")
+    cells = held.select(*FILE, F.struct("particao", "lote", "periodo").alias("cell"))
+    return materialize(files.join(cells, FILE, "left"))
 
 
-def _as_text(content: str) -> Column:
-    return F.regexp_replace(F.col(content).cast("string"), r"\A\x{FEFF}", "")
+def _manifest_entries(files: DataFrame) -> DataFrame:
+    """The committed entries of every store that has a manifest of runs."""
+    within = F.substr("arquivo", F.lit(len(MANIFEST_FOLDER) + 2))
+    logs = files.where(F.col("arquivo").startswith(f"{MANIFEST_FOLDER}/"))
+    latest = logs.where(within.rlike(r"\A_commits/[0-9]+\.json\z")).groupBy("id_acervo").agg(F.max("uri").alias("uri"))
+    folders_of = arrow_function(lambda uri: json.loads(read_text(uri.as_py()))["folders"], pa.list_(pa.string()))
+    folders = latest.select("id_acervo", F.explode(folders_of("uri")).alias("folder"))
+    parts = logs.where(is_data_file(within)).withColumn("folder", F.substring_index(within, "/", 2))
+
+    def read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for store, folder, uri in zip(batch["id_acervo"], batch["folder"], batch["uri"], strict=True):
+                for entries in record_batches(uri, [RUN, "evento", "particao", "periodo", "lote"]):
+                    tipo = pa.repeat(folder.as_py().rpartition("=")[2], len(entries))
+                    yield entries.append_column("tipo", tipo).append_column("id_acervo", pa.repeat(store, len(entries)))
+
+    schema = f"{RUN} string, evento string, particao string, periodo string, lote int, tipo string, id_acervo long"
+    return materialize(parts.join(folders, ["id_acervo", "folder"], "left_semi").mapInArrow(read_entries, schema))
 
 
 def manifest_lines(files: DataFrame) -> DataFrame:
     """The table `manifesto`: the lines of every store's CSV manifest, numbered from 1."""
-    lines = F.split(F.regexp_replace(_as_text("conteudo"), r"\r?\n\z", ""), r"\r?\n")
     logs = files.where(F.col("arquivo") == MANIFEST_FILE)
-    return logs.select("id_acervo", F.posexplode(lines)).select(
-        "id_acervo", (F.col("pos") + 1).cast("long").alias("linha"), F.col("col").alias("texto")
-    )
+    lines = materialize(join_stored(read_lines(logs), logs.select("uri", "id_acervo"), ["uri"]))
+    numbered = with_running_total(lines, ["id_acervo"], ["byte"], F.floor(F.col("byte") / READ_BYTES), F.lit(1))
+    return numbered.select("id_acervo", F.col("running_total").alias("linha"), "texto")
+
+
+def _text_at(uri: pa.Scalar) -> str:
+    return read_text(uri.as_py(), errors="replace")
 
 
-def _listed_codes(content: pa.Scalar) -> list[str | None]:
-    text = io.StringIO(content.as_py().decode("utf-8-sig", errors="replace"), newline="")
-    return [row.get("id_municipio") for row in csv.DictReader(text)]
+def _listed_codes(uri: pa.Scalar) -> list[str | None] | None:
+    if not uri.is_valid:
+        return None
+    return [row.get("id_municipio") for row in csv.DictReader(io.StringIO(_text_at(uri), newline=""))]
 
 
 def store_settings(files: DataFrame) -> DataFrame:
     """The table `acervos`: every store's raw list and settings. Whatever is absent or unreadable is null."""
     schema = ", ".join(f"{key} string" for key in ("arquivo_municipios", *SETTING_TYPES))
     given = files.where(F.col("arquivo") == SETTINGS_FILE)
-    given = given.select("id_acervo", F.from_json(_as_text("conteudo"), schema).alias("given"))
+    given = given.select("id_acervo", F.from_json(arrow_function(_text_at, pa.string())("uri"), schema).alias("given"))
     stores = files.select("id_acervo").distinct().join(given, "id_acervo", "left")
-    lists = files.where(F.col("arquivo").endswith(".csv") & ~F.col("arquivo").startswith(f"{CONTROL_FOLDER}/"))
-    codes = arrow_function(_listed_codes, pa.list_(pa.string()))("conteudo").alias("lista_municipios")
+    codes = arrow_function(_listed_codes, pa.list_(pa.string()))("uri").alias("lista_municipios")
     return (
         stores.withColumn("arquivo", F.coalesce("given.arquivo_municipios", F.lit(DEFAULT_LIST_FILE)))
-        .join(lists.select("id_acervo", "arquivo", codes), ["id_acervo", "arquivo"], "left")
+        .join(files.select(*FILE, "uri"), FILE, "left")
         .withColumns({key: F.col("given")[key].try_cast(kind) for key, kind in SETTING_TYPES.items()})
-        .select("id_acervo", "lista_municipios", *SETTING_TYPES)
+        .select("id_acervo", codes, *SETTING_TYPES)
     )

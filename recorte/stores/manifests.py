@@ -6,22 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.functions.text import matches
+from recorte.operators.inventory import file_checksum
+from recorte.sinks.plain_manifest import FIELDS
 from recorte.sinks.versioned import VersionedTable
 from recorte.workspace import concurrently
 
-# The fields of a line. Only registry lines have the last one, whatever the header says.
-FIELDS = (
-    "timestamp_utc",
-    "base",
-    "tipo",
-    "lote",
-    "periodo",
-    "arquivo",
-    "linhas",
-    "sha256",
-    "municipios_faltantes",
-    "municipios_faltantes_snapshot",
-)
 FIELD_SHAPES = {"lote": "[0-9]{1,9}", "linhas": "[0-9]{1,9}", "sha256": "[0-9a-f]{64}"}
 ANY_FIELD = "[^,]*+"
 ENTRY_SHAPE = ",".join(FIELD_SHAPES.get(name, ANY_FIELD) for name in FIELDS[:-1]) + f"(?:,{ANY_FIELD})?"
@@ -69,7 +58,7 @@ def import_manifests(lines: DataFrame, target: str) -> DataFrame:
 
 def checksums(files: DataFrame) -> DataFrame:
     """The `sha256` of every file's bytes, in lower-case hex as the manifests log it."""
-    return files.select(*FILE, F.sha2("conteudo", 256).alias("sha256"))
+    return files.select(*FILE, file_checksum(files).alias("sha256"))
 
 
 def audit_files(entries: DataFrame, files: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from recorte.sources.tables import Sources
 from recorte.stores import contents, fleet, manifests, validation
 from recorte.stores.consolidation import Consolidation
 from recorte.stores.disk_use import disk_use
+from recorte.stores.rebatching import Rebatching
 from recorte.workspace import new_folder
 
 
@@ -39,7 +40,7 @@ def cohort_code_check(spark: SparkSession, folder: str) -> DataFrame:
 def file_inventory(spark: SparkSession, folder: str) -> DataFrame:
     """The `.parquet` files directly in every store's dataset folders, with their size."""
     files = inventory.candidates(Sources(spark, folder).store_files)
-    size = F.length("conteudo").cast("long").alias("tamanho_bytes")
+    size = inventory.file_size(files).alias("tamanho_bytes")
     return files.select("id_acervo", "tipo", "arquivo", "nome_arquivo", size)
 
 
@@ -145,3 +146,10 @@ def consolidate_stores(spark: SparkSession, folder: str) -> DataFrame:
     consolidation = Consolidation(spark, new_folder(spark, "consolidated"))
     consolidation.merge(Sources(spark, folder).store_files)
     return consolidation.origins()
+
+
+def rebatch_stores(spark: SparkSession, folder: str) -> DataFrame:
+    """Move every store's records into the cells of its present list; returns what each cell has, gained and lacks."""
+    sources, rebatching = Sources(spark, folder), Rebatching(spark, new_folder(spark, "rebatched"))
+    rebatching.move(sources.stores, sources.store_files)
+    return rebatching.cells(sources.stores)

@@ -1,4 +1,4 @@
-"""Opening the records inside Parquet files that a table holds as bytes.
+"""Opening the records inside Parquet files that a table holds as bytes, or names by their URI.
 
 The files come from many releases, with columns added, absent or retyped, so each is decoded under its own schema by
 Arrow. Everything that involves more than one file is left to Spark.
@@ -10,7 +10,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
 
+from recorte.errors import StoreError
 from recorte.functions.codes import MUNICIPALITY_DIGITS
+from recorte.sources.filesystem import resolve
 
 
 def record_batches(content: pa.Scalar, columns: Sequence[str] | None = None) -> Iterator[pa.RecordBatch]:
@@ -21,7 +23,14 @@ def record_batches(content: pa.Scalar, columns: Sequence[str] | None = None) ->
 
 
 def open_content(content: pa.Scalar) -> pq.ParquetFile:
-    """A binary value as a Parquet file, without copying it."""
+    """A binary value as a Parquet file, without copying it, or the file at a URI, without reading it yet."""
+    if isinstance(content, pa.StringScalar):
+        system, path = resolve(content.as_py())
+        try:
+            file = system.open_input_file(path)
+        except OSError as error:
+            raise StoreError(f"{content} cannot be reached, which is not to be taken for damage.") from error
+        return pq.ParquetFile(file)
     return pq.ParquetFile(pa.BufferReader(content.as_buffer()))
 
 

@@ -2,32 +2,50 @@
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from recorte.datasets import MOVEMENTS
-from recorte.frames import known, sum_where
+from recorte.errors import StoreError
+from recorte.frames import empty_frame, known, sum_where
 from recorte.functions.codes import division, is_admission, is_separation, net_jobs, starts_or_ends_job
 from recorte.functions.periods import MONTHS, is_calendar_month, utc_month_number
+from recorte.operators.cells import stale_cells
 from recorte.operators.cohort import Cohort
-from recorte.operators.slices import CELL, assign_cells, tag_regime
+from recorte.operators.slices import assign_cells, tag_regime
+from recorte.sinks.store import Store
 from recorte.streaming.job import RunningTotals, StreamJob
 
 WAVE_GAP_MICROSECONDS = 60 * 60 * 1_000_000
 
 
 class MovementExtract(StreamJob):
-    """Appends the cohort's movements, tagged with their regime, to the cell of their month and batch."""
+    """Appends the cohort's movements, tagged with their regime, to the cell of their month and batch.
 
-    partition_by = CELL
+    Its folder is a store like any other, which can be read, validated, refreshed and exported between deliveries.
+    """
 
     def __init__(self, movements: DataFrame, folder: str, cohort: Cohort):
         super().__init__(movements, folder)
-        self.cohort = cohort
+        self.cohort = cohort.require_valid()
+        self.cells = Store(movements.sparkSession, folder)
+        self.table = self.cells.log
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return assign_cells(tag_regime(arrivals), MOVEMENTS, self.cohort)
 
+    def start(self, **trigger) -> StreamingQuery:
+        self.cells.adopt(MOVEMENTS, self.cohort)
+        if not stale_cells(self.cells.cells().where(F.col("tipo") == MOVEMENTS.tipo), self.cohort).isEmpty():
+            raise StoreError(f"{self.folder} holds the batches of another list; run the extract on it first.")
+        return super().start(**trigger)
+
     def store(self, rows: DataFrame, delivery: int) -> None:
-        self.table.append(rows, delivery)
+        self.cells.append(MOVEMENTS, rows, self.cohort, delivery)
+
+    def result(self) -> DataFrame:
+        if self.cells.has_entries(MOVEMENTS):
+            return self.cells.read(MOVEMENTS)
+        return empty_frame(self.cells.spark, self.transform(self.arrivals).schema)
 
     def freshness(self) -> DataFrame:
         """Per month and municipality, the stored records and when the last of them reached the source."""

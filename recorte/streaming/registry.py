@@ -25,7 +25,7 @@ class RegistryEnrichment(StreamJob):
         self, establishments: DataFrame, folder: str, cohort: Cohort, companies: DataFrame, tax_regimes: DataFrame
     ):
         super().__init__(establishments, folder)
-        self.cohort, self.companies, self.tax_regimes = cohort, companies, tax_regimes
+        self.cohort, self.companies, self.tax_regimes = cohort.require_valid(), companies, tax_regimes
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         return self.cohort.restrict(arrivals.where(known("data")))

@@ -15,33 +15,31 @@ class ManifestState(StreamJob):
     """The latest logged state of every file, which is its entry with the highest `linha`, and its count of `entries`.
 
     Lines may arrive in any order. Files have no bound, so their state lives in the table and not in executor memory.
-    Stores are hashed into `buckets`, and a delivery rewrites only those it touches; the number must never change.
+    A delivery is upserted as a layer of changes, which costs no more than its own size. Readers merge the layers, and
+    the delivery that finds `max_layers` of them merges them for good.
     """
 
-    partition_by = ["bucket"]
-
-    def __init__(self, lines: DataFrame, folder: str, buckets: int = 16):
+    def __init__(self, lines: DataFrame, folder: str, max_layers: int = 32):
         super().__init__(lines, folder)
-        self.buckets = buckets
+        self.max_layers = max_layers
 
     def transform(self, arrivals: DataFrame) -> DataFrame:
         entries = parse_entries(arrivals).select(*FILE, "linha", "linhas", "sha256")
-        bucket = F.pmod(F.xxhash64("id_acervo"), F.lit(self.buckets))
-        return entries.withColumns({"entries": F.lit(1).cast("long"), "bucket": bucket})
+        return entries.withColumn("entries", F.lit(1).cast("long"))
 
     def store(self, rows: DataFrame, delivery: int) -> None:
-        def last_line_wins(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-            return (
-                arrived.unionByName(stored)
-                .groupBy("bucket", *FILE)
-                .agg(F.max(F.struct("linha", "linhas", "sha256")).alias("last"), F.sum("entries").alias("entries"))
-                .select(*FILE, "last.*", "entries", "bucket")
-            )
-
-        self.table.upsert(rows, last_line_wins, delivery)
+        if len(self.table.latest().folders) < self.max_layers:
+            self.table.append(_last_line_wins(rows), delivery)
+        else:
+            self.table.replace(_last_line_wins(rows.unionByName(self.table.read())), delivery)
 
     def result(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return _last_line_wins(self.table.read())
+
+
+def _last_line_wins(states: DataFrame) -> DataFrame:
+    last = F.max(F.struct("linha", "linhas", "sha256")).alias("last")
+    return states.groupBy(*FILE).agg(last, F.sum("entries").alias("entries")).select(*FILE, "last.*", "entries")
 
 
 class FileIndex(StreamJob):
