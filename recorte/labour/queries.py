@@ -19,6 +19,11 @@ def employment_stock(spark: SparkSession, folder: str) -> DataFrame:
     return stock.employment_stock(Sources(spark, folder).links)
 
 
+def month_end_employment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each municipality's jobs at the end of every month, rebuilt from the links' months of hiring and leaving."""
+    return stock.month_end_employment(Sources(spark, folder).links)
+
+
 def jobs_by_workplace(spark: SparkSession, folder: str) -> DataFrame:
     """Jobs recounted by where the work is done."""
     return stock.jobs_by_workplace(Sources(spark, folder).links)

@@ -1,4 +1,4 @@
-"""Year-end employment by place."""
+"""The stock of jobs by place."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -39,6 +39,35 @@ def employment_stock(links: DataFrame) -> DataFrame:
     return areas.withColumn("jobs_change", F.when(F.array_contains(years, year - 1), change))
 
 
+def month_end_employment(links: DataFrame) -> DataFrame:
+    """Per year, municipality and month, the links `hired` and `separated` in it, and the `jobs` at its close.
+
+    This shows the seasonal jobs that a year-end count misses. A link without a month of hiring began before the year,
+    and one that is active at its end has no month of leaving. Links with impossible months are left out.
+    """
+    start, active = F.col("mes_admissao"), F.col("vinculo_ativo_3112")
+    end, earliest = F.when(active == 0, F.col("mes_desligamento")), F.coalesce(start, F.lit(1))
+
+    def by_month(month: Column) -> Column:
+        return F.array(*(F.count_if(month == number) for number in range(1, 13)))
+
+    def close_of(hired: Column, index: Column) -> Column:
+        jobs = F.aggregate(F.slice("changes", 1, index + 1), F.col("carried"), lambda so_far, change: so_far + change)
+        separated = F.col("leavings")[index].alias("separated")
+        return F.struct((index + 1).alias("mes"), hired.alias("hired"), separated, jobs.alias("jobs"))
+
+    return (
+        links.where(known("ano", "id_municipio") & earliest.between(1, 12))
+        .where((active == 1) | end.between(earliest, 12))
+        .groupBy("ano", "id_municipio")
+        .agg(
+            F.count_if(start.isNull()).alias("carried"), by_month(start).alias("hires"), by_month(end).alias("leavings")
+        )
+        .withColumn("changes", F.zip_with("hires", "leavings", lambda hired, left: hired - left))
+        .select("ano", "id_municipio", F.inline(F.transform("hires", close_of)))
+    )
+
+
 def jobs_by_workplace(links: DataFrame) -> DataFrame:
     """Per year and municipality, the jobs declared there, sent elsewhere, received from elsewhere, and worked there."""
     flows = (

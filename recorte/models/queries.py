@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recorte.models import closure, clusters, earnings, forecast, imputation, seasonal, trade_names
+from recorte.models import closure, clusters, earnings, forecast, imputation, premium, seasonal, trade_names
 from recorte.sources.tables import Sources
 
 
@@ -11,6 +11,11 @@ def pay_regression(spark: SparkSession, folder: str) -> DataFrame:
     return earnings.pay_regression(Sources(spark, folder).links)
 
 
+def municipal_pay_premium(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more or less each municipality pays for the same occupations, year by year."""
+    return premium.pay_premiums(Sources(spark, folder).links)
+
+
 def pay_imputation(spark: SparkSession, folder: str) -> DataFrame:
     """The latest year's links, with undeclared pay filled in."""
     return imputation.impute_pay(Sources(spark, folder).links)

@@ -57,15 +57,19 @@ def snapshot_changes(establishments: DataFrame) -> DataFrame:
     )
 
 
-def _lifespans(establishments: DataFrame, name: str, trait: Column) -> DataFrame:
-    """Each establishment of the latest snapshot with a real `opening`, its `closing` if any, and its least `trait`."""
+def lifespans(establishments: DataFrame, **traits: Column) -> DataFrame:
+    """Each establishment of the latest snapshot with a real `opening`, its `closing` if any, and its least `traits`.
+
+    One that lacks a trait is left out.
+    """
     closing = F.when(F.col("situacao_cadastral") == CLOSED, F.col("data_situacao_cadastral"))
+    values = {"opening": F.col("data_inicio_atividade"), "closing": closing, **traits}
     return (
         at_latest(establishments, "data")
         .where(known("cnpj"))
         .groupBy("data", "cnpj")
-        .agg(F.min("data_inicio_atividade").alias("opening"), F.min(closing).alias("closing"), F.min(trait).alias(name))
-        .where(known(name) & (F.col("opening") > UNKNOWN_OPENING))
+        .agg(*(F.min(value).alias(name) for name, value in values.items()))
+        .where(known(*traits) & (F.col("opening") > UNKNOWN_OPENING))
     )
 
 
@@ -74,7 +78,7 @@ def business_demography(establishments: DataFrame) -> DataFrame:
 
     Only the status `closed` ends an establishment; suspended, unfit and void ones count as open.
     """
-    lives = _lifespans(establishments, "id_municipio", F.col("id_municipio"))
+    lives = lifespans(establishments, id_municipio=F.col("id_municipio"))
     events = (
         lives.where(F.coalesce("closing", "opening") >= F.col("opening"))
         .select("id_municipio", F.posexplode(F.array(F.year("opening"), F.year("closing"))).alias("event", "ano"))
@@ -96,7 +100,7 @@ def survival(establishments: DataFrame) -> DataFrame:
     days = F.datediff(F.coalesce("closing", "data"), "opening")
     in_division = Window.partitionBy("division")
     return (
-        _lifespans(establishments, "division", division("cnae_fiscal_principal"))
+        lifespans(establishments, division=division("cnae_fiscal_principal"))
         .where(days >= 0)
         .groupBy("division", F.floor(days / DAYS_PER_YEAR).cast("int").alias("age"))
         .agg(F.count("*").alias("ended"), F.count("closing").alias("closed"))

@@ -6,7 +6,7 @@ from recorte.datasets import REGISTRY
 from recorte.operators.cohort import Cohort
 from recorte.operators.enrichment import TAX_KEY, companies_of, company_keys, tax_regimes_of
 from recorte.operators.periods import time_axis
-from recorte.registry import activities, demography, ownership, sketches, tax
+from recorte.registry import activities, demography, ownership, sketches, succession, tax
 from recorte.registry.current import upsert_establishments
 from recorte.registry.history import CompanyHistory
 from recorte.sinks.versioned import VersionedTable
@@ -51,6 +51,11 @@ def establishment_survival(spark: SparkSession, folder: str) -> DataFrame:
     return demography.survival(Sources(spark, folder).establishments)
 
 
+def establishment_successions(spark: SparkSession, folder: str) -> DataFrame:
+    """Each establishment with the closed one that it carries on, if any, and the origin of that business."""
+    return succession.successions(Sources(spark, folder).establishments)
+
+
 def activity_cooccurrence(spark: SparkSession, folder: str) -> DataFrame:
     """Activities that the same establishments carry out together."""
     return activities.activity_cooccurrence(Sources(spark, folder).establishments)
