@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 
 from recorte.session import build_session
-from tests.tables import roughen
+from tests.tables import folder_of, roughen
 
 
 @pytest.fixture(scope="session")
@@ -45,6 +45,12 @@ def rough_tables(tables, tmp_path_factory) -> str:
     return roughen(Path(tables), tmp_path_factory.mktemp("rough"))
 
 
+@pytest.fixture
+def lake(spark, tmp_path_factory):
+    """Makes a folder of tables from rows, and returns the two arguments that a query takes."""
+    return lambda **rows: (spark, folder_of(tmp_path_factory.mktemp("lake"), **rows))
+
+
 @pytest.fixture
 def session_option(spark):
     """Sets session options for one test."""

@@ -66,6 +66,12 @@ def _record_period(file, record: dict) -> tuple:
     return record.get("ano"), record.get("mes") if file.tipo == "movimentacao" else None, None
 
 
+def _label(file, record: dict) -> str | None:
+    shape = {"snapshot": "{data}", "movimentacao": "{ano:04d}-{mes:02d}"}.get(file.tipo, "{ano}")
+    is_dated = all(record.get(name) is not None for name in re.findall(r"{(\w+)", shape))
+    return shape.format(**record) if is_dated else None
+
+
 class Fleet:
     """Each method yields the rows of the query of the same name."""
 
@@ -147,6 +153,20 @@ class Fleet:
                     kept[file.tipo, file.periodo, code] = (file.id_acervo, file.arquivo, count)
         return [key + origin for key, origin in kept.items()]
 
+    def rebatch_stores(self):
+        kept, cells = {}, defaultdict(dict)
+        for file in sorted(self.readable, key=lambda file: (file.modificado_em, file.arquivo)):
+            batches = self.batches.get(file.id_acervo) or {}
+            for (code, period), count in Counter((_code(each), _label(file, each)) for each in file.records).items():
+                if code in batches and period:
+                    moved = (batches[code], period) != (file.lote, file.periodo)
+                    kept[file.id_acervo, file.tipo, batches[code], period, code] = count, count * moved
+        for (*cell, code), counts in kept.items():
+            cells[tuple(cell)][code] = counts
+        for (store, tipo, batch, period), found in cells.items():
+            missing = sorted(code for code, own in self.batches[store].items() if own == batch and code not in found)
+            yield store, tipo, batch, period, *map(sum, zip(*found.values(), strict=True)), "|".join(missing)
+
     def indexed_totals(self):
         for store, tipo in {(file.id_acervo, file.tipo) for file in self.files}:
             own = [file for file in self.files if (file.id_acervo, file.tipo) == (store, tipo)]

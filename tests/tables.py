@@ -20,15 +20,17 @@ JAN, JUN, DEC = datetime.date(2023, 1, 14), datetime.date(2023, 6, 10), datetime
 SCHEMAS = {
     "rais_vinculos": """ano int, sigla_uf string, id_municipio string, id_municipio_trabalho string,
         vinculo_ativo_3112 int, tempo_emprego double, quantidade_horas_contratadas int, valor_remuneracao_media double,
-        cnae_2_subclasse string, cbo_2002 string, idade int, grau_instrucao int, sexo string""",
-    "rais_estabelecimentos": "ano int, id_municipio string, cnae_2_subclasse string, quantidade_vinculos_ativos int",
+        cnae_2_subclasse string, cbo_2002 string, idade int, grau_instrucao int, sexo string, mes_admissao int,
+        mes_desligamento int""",
+    "rais_estabelecimentos": """ano int, id_municipio string, cnae_2_subclasse string, quantidade_vinculos_ativos int,
+        sigla_uf string""",
     "caged_movimentacao": """ano int, mes int, sigla_uf string, id_municipio string, saldo_movimentacao int,
         salario_mensal double, cnae_2_subclasse string, cbo_2002 string, indicador_fora_prazo int,
         carregado_em timestamp""",
     "cnpj_estabelecimentos": """data date, cnpj string, cnpj_basico string, identificador_matriz_filial string,
         nome_fantasia string, situacao_cadastral string, data_situacao_cadastral date, data_inicio_atividade date,
         cnae_fiscal_principal string, cnae_fiscal_secundaria string, sigla_uf string, id_municipio string,
-        telefone string, email string""",
+        telefone string, email string, cep string""",
     "cnpj_empresas": """data date, cnpj_basico string, razao_social string, natureza_juridica string,
         qualificacao_responsavel string, capital_social double, porte string, ente_federativo string""",
     "cnpj_simples": """cnpj_basico string, opcao_simples int, data_opcao_simples date, data_exclusao_simples date,
@@ -39,16 +41,33 @@ SCHEMAS = {
         sobrescrever boolean, validacao_municipios string""",
     "arquivos": "id_acervo long, arquivo string, modificado_em timestamp, conteudo binary",
     "manifesto": "id_acervo long, linha long, texto string",
+    "municipios": "linha long, id_municipio string",
 }
 RECORD_TABLES = list(SCHEMAS)[:6]
 
 
+def _table(struct: StructType, rows: Iterable[Mapping | tuple]) -> pa.Table:
+    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
+    assert all(set(record) <= set(struct.names) for record in records)
+    return pa.Table.from_pylist(records, to_arrow_schema(struct))
+
+
 def frame(spark: SparkSession, schema: str, rows: Iterable[Mapping | tuple]) -> DataFrame:
     """Rows under a schema or the name of a table. A row given as a mapping is null in the columns it leaves out."""
     struct = StructType.fromDDL(SCHEMAS.get(schema, schema))
-    records = [row if isinstance(row, Mapping) else dict(zip(struct.names, row, strict=True)) for row in rows]
-    assert all(set(record) <= set(struct.names) for record in records)
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(_table(struct, rows), struct)
+
+
+def folder_of(folder: Path, **rows: Iterable[Mapping | tuple]) -> str:
+    """A folder of all tables, with the given rows in those that are named. It needs a running session."""
+    for name, schema in SCHEMAS.items():
+        pq.write_table(_table(StructType.fromDDL(schema), rows.get(name, ())), folder / f"{name}.parquet")
+    return str(folder)
+
+
+def rows_with(names: str, *rows: tuple) -> list[dict]:
+    """Rows that give only some columns, whose `names` are separated by spaces."""
+    return [dict(zip(names.split(), row, strict=True)) for row in rows]
 
 
 def sources_of(spark: SparkSession, **rows: Iterable[Mapping]) -> Sources:
@@ -84,7 +103,7 @@ def _odd_values(field: pa.Field) -> list:
 def roughen(source: Path, target: Path, share: float = 0.02) -> str:
     """Copy the tables, putting nulls and odd values into every record column, and repeating rows and keys."""
     chance = random.Random(7)
-    for name in [*SCHEMAS, "municipios"]:
+    for name in SCHEMAS:
         table = pq.read_table(source / f"{name}.parquet")
         if name in RECORD_TABLES:
             rows = table.to_pylist()

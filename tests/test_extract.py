@@ -1,5 +1,6 @@
 """The life of a store: first run, rerun, loss, crash, overwrite and an edited list."""
 
+import csv
 import hashlib
 import warnings
 from pathlib import Path
@@ -18,17 +19,17 @@ from recorte.errors import (
     StoreError,
 )
 from recorte.functions.periods import Bounds
-from recorte.jobs.export import export_store
 from recorte.jobs.extract import extract_dataset
 from recorte.operators.cohort import Cohort
 from recorte.settings import Settings
 from recorte.sinks import parquet
 from recorte.sinks import store as store_module
+from recorte.sinks.plain_manifest import MANIFEST_FILE
 from recorte.sinks.store import Store
 from recorte.sinks.versioned import VersionedTable
 from recorte.sources.tables import Sources
 from tests.comparison import assert_same_rows
-from tests.tables import DEC, JAN, JUN, A, B, C, frame, sources_of
+from tests.tables import DEC, JAN, JUN, A, B, C, D, frame, sources_of
 
 ROWS = [(2020, A, 1), (2020, A, 1), (2020, B, 2), (2021, A, 3), (2021, C, 4), (None, A, 5), (2020, None, 6)]
 STORED = [(2020, A, 1, 1, "2020"), (2020, A, 1, 1, "2020"), (2020, B, 2, 2, "2020"), (2021, A, 3, 1, "2021")]
@@ -137,6 +138,65 @@ def test_refresh_rewrites_only_the_cells_that_gained_or_lost_rows(run, store):
     assert run(revised, refresh=True) is None
 
 
+def test_refresh_finds_revisions_that_keep_the_count_and_repairs_a_loss(run, store, root):
+    schema = "ano int, id_municipio string, x int, tags map<string, int>"
+    run([*[(2020, A, 1, {})] * 2, (2020, B, 2, {"a": 1}), (2021, A, 3, None), (2021, B, 4, {})], schema=schema)
+    max(data_files(root)).unlink()
+    revised = [(2020, A, 5, {}), (2020, A, 5, {}), (2020, B, 2, {"a": 2}), (2021, A, 3, None), (2021, B, 4, {})]
+    second = run(revised, schema=schema, refresh=True)
+    rewritten = store.cells().where(f"execucao = '{second}'").select("periodo", "lote")
+    assert_same_rows(rewritten, [("2020", 1), ("2020", 2), ("2021", 2)])
+
+
+def test_refresh_follows_the_company_table(spark, store):
+    def refresh(size_in_june: str) -> None:
+        sources = sources_of(
+            spark,
+            cnpj_estabelecimentos=[{"data": day, "id_municipio": A, "cnpj_basico": "1"} for day in (JAN, JUN)],
+            cnpj_empresas=[{"data": JUN, "cnpj_basico": "1", "porte": size_in_june}],
+        )
+        extract_dataset(sources, Cohort.from_codes(spark, [A]), store, Settings(refresh=True), REGISTRY)
+
+    refresh("1")
+    refresh("3")
+    assert_same_rows(store.read(REGISTRY).select("data", "porte"), [(JAN, None), (JUN, "3")])
+    assert_same_rows(store.cells().select("periodo", "logged_writes"), [(str(JAN), 1), (str(JUN), 2)])
+
+
+def test_a_strict_failure_at_the_first_cell_after_a_list_edit_changes_nothing(run, store, root):
+    run()
+    everything = {path: path.stat().st_mtime_ns for path in root.rglob("*")}
+    with pytest.raises(CoverageError, match=D):
+        run(codes=(D, A, B), coverage="strict")
+    assert {path: path.stat().st_mtime_ns for path in root.rglob("*")} == everything
+    assert_same_rows(store.read(LINKS), STORED)
+
+
+def test_a_strict_failure_midway_retires_only_what_it_duplicated(run, store):
+    rows = [(year, code, 0) for year in (2020, 2021) for code in (A, B, C)][:-1]
+    run(rows, codes=(A, B, C))
+    with pytest.raises(CoverageError, match="2021 lote 01"):
+        run(rows, codes=(C, A, B), coverage="strict")
+    stored = store.read(LINKS).select("ano", "id_municipio", "lote")
+    assert_same_rows(stored, [(2020, C, 1), (2020, B, 2), (2021, A, 1), (2021, B, 2)])
+
+
+def test_every_write_reaches_the_plain_manifest_even_after_a_crash(run, store, root, monkeypatch):
+    def die(*_):
+        raise KeyboardInterrupt
+
+    run(years=Bounds(2020, 2020))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(store_module, "append_entries", die)
+        run()
+    assert run() is None
+    lines = list(csv.DictReader((root / MANIFEST_FILE).read_text().splitlines()))
+    logged = [(line["periodo"], line["lote"], line["linhas"], line["municipios_faltantes"]) for line in lines]
+    assert logged == [("2020", "1", "2", ""), ("2020", "2", "1", ""), ("2021", "1", "1", ""), ("2021", "2", "0", B)]
+    assert lines[0]["sha256"] == hashlib.sha256((root / lines[0]["arquivo"]).read_bytes()).hexdigest()
+    assert lines[0]["timestamp_utc"].endswith("+00:00")
+
+
 def test_an_edited_list_leaves_no_stale_batch_in_any_period(run, store):
     first = run([*ROWS, (2021, B, 7)], codes=(A, B, C))
     second = run(codes=(A, C), years=Bounds(2021, 2021))
@@ -194,20 +254,6 @@ def test_a_large_cell_spans_files_and_is_rewritten_if_it_loses_one(run, store, r
     assert store.read(LINKS).count() == 10
 
 
-def test_an_export_can_be_read_by_cell_name_without_the_manifest(run, store, tmp_path, monkeypatch):
-    monkeypatch.setitem(parquet.OPTIONS, "maxRecordsPerFile", 1)
-    run()
-    export_store(store, str(tmp_path / "export"))
-    exported = {path.name: pq.read_table(path)["x"].to_pylist() for path in tmp_path.glob(f"export/{LINKS.folder}/*")}
-    assert exported == {
-        "rais_vinculos_lote01_2020.parquet": [1, 1],
-        "rais_vinculos_lote02_2020.parquet": [2],
-        "rais_vinculos_lote01_2021.parquet": [3],
-    }
-    with pytest.raises(StoreError, match="not empty"):
-        export_store(store, str(tmp_path / "export"))
-
-
 def test_the_regime_tag_replaces_one_in_the_source(spark, store):
     schema = "ano int, mes int, id_municipio string, regime_caged string"
     movements = frame(spark, schema, [(2023, 1, A, "antigo"), (2023, None, A, "antigo")])

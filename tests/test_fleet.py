@@ -1,24 +1,28 @@
 """The jobs over many stores. The damaged files and torn log lines are made up for these tests."""
 
+import hashlib
 import json
 import os
+from decimal import Decimal
 
 import pyarrow as pa
 import pytest
 
+from recorte import workspace
 from recorte.datasets import LINKS, MOVEMENTS
 from recorte.operators.inventory import INDEX_REPORT, MISNAMED_REPORT
 from recorte.sinks.reports import read_report
 from recorte.sinks.versioned import VersionedTable
+from recorte.sources import files as disk
 from recorte.stores import gathering, queries
 from recorte.stores.consolidation import Consolidation
 from recorte.stores.contents import misplaced_records
 from recorte.stores.manifests import audit_files, import_manifests, parse_entries
+from recorte.stores.rebatching import Rebatching
 from recorte.stores.validation import file_faults, store_verdicts, stray_batches, validate_fleet
-from recorte.workspace import materialize
 from tests.comparison import assert_same_rows, rows_of
 from tests.fleet_by_hand import Fleet
-from tests.tables import A, B, frame, instant, parquet_bytes
+from tests.tables import A, B, C, D, frame, instant, parquet_bytes
 
 GOOD = parquet_bytes(id_municipio=[A], ano=[2020])
 EMPTY_DIGEST = "e3b0c44298fc1c149afbf4c8996fb92427ae41e4649b934ca495991b7852b855"
@@ -53,6 +57,7 @@ def by_hand(large_tables):
         "stored_codes",
         "misplaced_records",
         "consolidate_stores",
+        "rebatch_stores",
     ],
 )
 def test_query_matches_opening_every_file_by_hand(spark, large_tables, by_hand, name):
@@ -114,6 +119,38 @@ def test_consolidation_keeps_every_column_and_sets_the_rest_aside(spark, tmp_pat
     assert (reject.id_acervo, json.loads(reject.record)) == (1, {"pay": 9.0, "note": "m", "arquivo_origem": 8})
 
 
+def test_consolidation_changes_no_value_also_without_broadcasts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 0)
+    large, fine = Decimal("12345678901234567.89"), Decimal("0.12345")
+    first = parquet_bytes(id_municipio=[A], money=[large], whole=[2**62], count=[2**53 + 1], rate=[fine])
+    second = parquet_bytes(id_municipio=[B], money=[fine], whole=[fine], count=[0.5], rate=[0.25])
+    consolidation = Consolidation(spark, str(tmp_path))
+    consolidation.merge(frame(spark, "arquivos", [file(1, links_path(), first), file(2, links_path(), second)]))
+    assert_same_rows(
+        consolidation.tables[LINKS].read().select("id_municipio", "money", "whole", "count", "rate"),
+        [(A, large, 2**62, str(2**53 + 1), "0.12345"), (B, fine, fine, "0.5", "0.25")],
+    )
+
+
+def test_rebatching_follows_each_record_and_sets_the_rest_aside(spark, tmp_path):
+    stores = frame(spark, "acervos", [{"id_acervo": 1, "lista_municipios": [C, B, A], "lote_tamanho": 2}])
+    old = parquet_bytes(id_municipio=[int(A), int(B), int(B), int(A)], ano=[2020, 2020, 2020, 2019], lote=list("wxyz"))
+    new = parquet_bytes(id_municipio=[A, D, None, A], ano=[2020, 2020, 2020, None], pay=[1.5, 2.0, 3.0, 4.0])
+    rows = [file(1, links_path(1), old), file(1, links_path(2), new, day=2), file(1, links_path(3), b"cut off")]
+    rebatching = Rebatching(spark, str(tmp_path))
+    rebatching.move(stores, frame(spark, "arquivos", [*rows, file(9, links_path())]))
+
+    assert_same_rows(
+        rebatching.tables[LINKS].read().select("periodo", "lote", "id_municipio", "lote_origem", "pay"),
+        [("2020", 1, B, "x", None), ("2020", 1, B, "y", None), ("2019", 2, A, "z", None), ("2020", 2, A, None, 1.5)],
+    )
+    cells = rebatching.cells(stores).drop("id_acervo", "tipo")
+    assert_same_rows(cells, [(1, "2020", 2, 0, C), (2, "2019", 1, 1, ""), (2, "2020", 1, 0, "")])
+    rejects = {row.reason: json.loads(row.record)["pay"] for row in rebatching.rejected_records.read().collect()}
+    assert rejects == {"not_in_cohort": 2.0, "no_code": 3.0, "no_period": 4.0}
+    assert_same_rows(rebatching.unreadable_files.read(), [(1, links_path(3), "vinculos", "unreadable")])
+
+
 def test_manifest_lines_become_entries_rejects_or_nothing(spark, tmp_path):
     entries = [line("x\\y.parquet", "2025-01-01T03:00:00.25+03:00"), line(time="2025-01-01T00:00", rest=f"{A},{A}|{B}")]
     rejects = [line()[:40], line() + line(), line(digest="A" * 64), line(rest=",,"), " "]
@@ -138,7 +175,8 @@ def test_the_audit_believes_the_last_line_not_the_latest_clock(spark):
     )
 
 
-def test_stores_on_disk_become_the_three_tables(spark, tmp_path):
+def test_stores_on_disk_become_the_three_tables(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(disk, "READ_BYTES", 20)
     given = {"arquivo_municipios": "lista.csv", "lote_tamanho": 1, "sobrescrever": True}
     on_disk = {
         "7/config.json": json.dumps(given, indent=2).encode("utf-8-sig"),
@@ -153,9 +191,12 @@ def test_stores_on_disk_become_the_three_tables(spark, tmp_path):
         (tmp_path / path).parent.mkdir(parents=True, exist_ok=True)
         (tmp_path / path).write_bytes(content)
         os.utime(tmp_path / path, (0, instant("2025-01-01").timestamp()))
-    files = materialize(gathering.gather_files(spark, str(tmp_path)))
-    expected = [(path, instant("2025-01-01"), content) for path, content in on_disk.items() if "/" in path]
-    assert_same_rows(files.selectExpr("concat(pasta, '/', arquivo)", "modificado_em", "conteudo"), expected)
+    files = gathering.gather_files(spark, str(tmp_path))
+    facts = {path: (len(content), hashlib.sha256(content).hexdigest()) for path, content in on_disk.items()}
+    assert_same_rows(
+        files.selectExpr("concat(pasta, '/', arquivo)", "modificado_em", "tamanho_bytes", "sha256"),
+        [(path, instant("2025-01-01"), *facts[path]) for path in on_disk if "/" in path],
+    )
     assert_same_rows(gathering.manifest_lines(files), [(7, 1, "timestamp_utc,base"), (7, 2, ""), (7, 3, line())])
     stores = gathering.store_settings(files)
     settings = stores.select("lista_municipios", "lote_tamanho", "sobrescrever")

@@ -3,6 +3,7 @@
 import json
 import logging
 
+import pandas as pd
 import pytest
 
 from recorte.cli import main
@@ -12,7 +13,6 @@ from recorte.functions.periods import Bounds
 from recorte.jobs.project import Project
 from recorte.plans.sizing import estimate_bytes
 from recorte.settings import Settings
-from recorte.sinks.reports import read_report
 from recorte.sources.tables import Sources
 from tests.comparison import assert_same_rows
 from tests.tables import JAN, RECORD_TABLES, A, B, C, frame, sources_of
@@ -95,8 +95,8 @@ def test_a_dry_run_replaces_its_plan_and_writes_nothing_else(spark, tmp_path, so
         project = Project.load(spark, str(tmp_path), str(source_folder), [A, B, C])
         project.run("rais", dry_run=True)
     assert [path.name for path in tmp_path.glob("dados/*/*")] == ["plano_rais.csv"]
-    plan = read_report(spark, project.store.control_folder, "plano_rais").select("base", "particoes_previstas")
-    assert plan.collect() == [("RAIS vinculos", "6"), ("RAIS estabelecimentos", "3")]
+    plan = pd.read_csv(tmp_path / "dados/controle/plano_rais.csv")[["base", "particoes_previstas"]]
+    assert plan.values.tolist() == [["RAIS vinculos", 6], ["RAIS estabelecimentos", 3]]
 
 
 def test_the_first_failure_ends_a_run_of_all_jobs(spark, tmp_path, source_folder, caplog):
@@ -109,12 +109,18 @@ def test_the_first_failure_ends_a_run_of_all_jobs(spark, tmp_path, source_folder
     assert "to read" not in caplog.text
 
 
-def test_the_command_line_extracts_and_validates(spark, tmp_path, source_folder, capsys, caplog):
+def test_the_command_line_extracts_validates_and_hands_over(spark, tmp_path, source_folder, capsys, caplog):
     options = ["--root", str(tmp_path), "--sources", str(source_folder), "--municipalities", A, B]
     assert main(["extract", "caged", *options]) == 0
     assert "Novo CAGED: 1 period(s) to read" in caplog.text
+    assert "Novo CAGED 2023-01: 0.000 GB" in caplog.text
     assert main(["validate", *options]) == 0
     assert main(["settings", *options]) == 0
     assert "2 municipalities in 1 batches" in capsys.readouterr().out
+    export = tmp_path / "export"
+    assert main(["export", str(export), *options]) == main(["verify", "--root", str(export)]) == 0
+    next(export.glob("dados/processado/caged/*")).unlink()
+    assert main(["verify", "--root", str(export)]) == 1
+    assert "lost: dados/processado/caged/novo_caged_lote01_2023_01.parquet" in capsys.readouterr().err
     assert main(["extract", "--root", str(tmp_path)]) == 1
     assert "list is empty" in capsys.readouterr().err

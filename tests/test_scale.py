@@ -1,8 +1,13 @@
 """What must hold for the jobs to work on a cluster: pruned scans, split hot keys and a shared checkpoint folder."""
 
 import re
+import shutil
+import zlib
+from collections import Counter
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,7 +17,9 @@ from recorte.datasets import LINKS, MOVEMENTS
 from recorte.errors import SettingsError
 from recorte.jobs.extract import cell_records, extract_dataset
 from recorte.labour import queries as labour
-from recorte.operators import skew
+from recorte.models import closure
+from recorte.models import queries as models
+from recorte.operators import sampling, skew
 from recorte.operators.cohort import Cohort
 from recorte.operators.enrichment import add_company, add_tax_regime, enrich
 from recorte.registry import queries as registry
@@ -20,6 +27,8 @@ from recorte.settings import Settings
 from recorte.sinks.store import Store
 from recorte.sources.tables import Sources
 from recorte.stores import queries as stores
+from recorte.streaming.job import arriving_files
+from recorte.streaming.movements import MovementExtract
 from tests.comparison import assert_same_rows
 from tests.tables import JAN, A, B, frame, sources_of
 
@@ -112,6 +121,104 @@ def test_a_large_cell_of_identical_rows_is_written_by_many_tasks(spark, tmp_path
     assert cell.files > 1
 
 
+@pytest.mark.parametrize("table", ["cnpj_empresas", "cnpj_simples"])
+def test_a_key_that_a_national_table_repeats_is_joined_in_several_tasks(spark, small_tasks, table):
+    column = "natureza_juridica" if table == "cnpj_empresas" else "opcao_mei"
+    value = "1" if table == "cnpj_empresas" else 1
+    rows = [{"cnpj_basico": str(n) if n % 3 else "hot", column: value} for n in range(900)]
+    sources = sources_of(
+        spark,
+        cnpj_estabelecimentos=[{"data": JAN, "cnpj_basico": key} for key in ("hot", "hot", "1", "none", None)],
+        **{table: [row | {"data": JAN} for row in rows] if table == "cnpj_empresas" else rows},
+    )
+    sources = sources.replacing(table, sources.table(table).repartition(8).checkpoint())
+    enriched = enrich(sources.establishments, sources.companies, sources.tax_regimes)
+    placed = enriched.select("cnpj_basico", F.col(column).isNotNull(), F.spark_partition_id()).collect()
+    expected = {("hot", True): 600, ("1", True): 1, ("none", False): 1, (None, False): 1}
+    assert Counter(row[:2] for row in placed) == expected
+    assert len({task for key, _, task in placed if key == "hot"}) > 1
+
+
+@pytest.fixture(scope="module")
+def chain_tables(tables, tmp_path_factory) -> str:
+    """The registry, with a third of its establishments made over to one chain, under one name."""
+    folder = tmp_path_factory.mktemp("chain")
+    for name in ("cnpj_empresas", "cnpj_simples"):
+        shutil.copy(f"{tables}/{name}.parquet", folder)
+    table = pq.read_table(f"{tables}/cnpj_estabelecimentos.parquet")
+    chain = {"cnpj_basico": table["cnpj_basico"][0].as_py(), "nome_fantasia": "Padaria da Rede"}
+    rows = [row if zlib.crc32(str(row["cnpj"]).encode()) % 3 else row | chain for row in table.to_pylist()]
+    pq.write_table(pa.Table.from_pylist(rows, table.schema), folder / "cnpj_estabelecimentos.parquet")
+    return str(folder)
+
+
+@pytest.mark.parametrize("query", [registry.municipal_command_rank, models.closure_risk, models.activity_from_name])
+def test_a_chain_is_split_in_the_analyses_and_changes_no_result(spark, chain_tables, query, request, monkeypatch):
+    expected, tasks_of_largest_key = query(spark, chain_tables).toArrow(), []
+    request.getfixturevalue("small_tasks")
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(skew, "MIN_ROWS_PER_TASK", 20)
+    join = skew.salted_join
+
+    def watched(left, right, key, how, is_hot):
+        joined = join(left, right, key, how, is_hot)
+        if is_hot is not None:
+            placed = joined.withColumn("task", F.spark_partition_id()).where(is_hot)
+            keys = placed.groupBy(*key).agg(F.count("*").alias("rows"), F.count_distinct("task").alias("tasks"))
+            tasks_of_largest_key.append(keys.orderBy(F.desc("rows")).first().tasks)
+        return joined
+
+    for module in (skew, closure):
+        monkeypatch.setattr(module, "salted_join", watched)
+    assert_same_rows(query(spark, chain_tables), expected, tolerance=1e-6)
+    assert min(tasks_of_largest_key) > 1
+
+
+def test_a_large_streamed_cell_is_written_by_many_tasks(spark, tmp_path, small_tasks):
+    movements = spark.range(9_000, numPartitions=8).selectExpr("2024 AS ano", "if(id % 3 = 0, 1, 2 + id % 10) AS mes")
+    movements = movements.withColumn("id_municipio", F.lit(A))
+    movements.write.parquet(f"{tmp_path}/landing")
+    arrivals = arriving_files(spark, f"{tmp_path}/landing", movements.schema)
+    job = MovementExtract(arrivals, f"{tmp_path}/store", Cohort.from_codes(spark, [A]))
+    job.catch_up()
+    assert_same_rows(job.result().select(*movements.columns), movements)
+    assert job.cells.cells().where("periodo = '2024-01'").first().files > 1
+
+
+def test_an_extract_takes_few_spark_jobs(spark, tables, tmp_path):
+    sources, context = Sources(spark, tables), spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", tmp_path.name)
+    try:
+        cohort = Cohort.from_list(sources.municipalities)
+        extract_dataset(sources, cohort, Store(spark, str(tmp_path)), Settings(estimate=False), MOVEMENTS)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(tmp_path.name)) <= 20
+
+
+def test_tax_rows_are_not_repeated_for_each_snapshot(spark, tables):
+    assert "Generate" not in final_plan(registry.tax_regime_at_snapshot(spark, tables))
+
+
+def test_a_sample_shuffles_the_columns_only_of_the_rows_that_it_drew(spark, tables, monkeypatch):
+    def watched(step):
+        draws.append(final_plan(step))
+        return workspace.materialize(step)
+
+    draws = []
+    monkeypatch.setattr(sampling, "materialize", watched)
+    fetch = final_plan(labour.stratified_link_sample(spark, tables))
+    assert not re.search(r"(Exchange|Aggregate).*(cbo_2002|row#)", "".join(draws))
+    assert fetch.rindex("Exchange hashpartitioning") < fetch.index("BroadcastHashJoin")
+
+
+def test_a_few_wide_rows_are_not_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1000)
+    for value, small in ("'x'", True), ("array(named_struct('text', repeat('x', 600)))", False):
+        lookup = workspace.as_lookup(spark.range(2).selectExpr("id", f"{value} AS value"))
+        assert ("Broadcast" in final_plan(spark.range(99).join(lookup, "id"))) == small
+
+
 def test_only_a_counted_small_table_is_broadcast(spark, monkeypatch):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
     plans = [final_plan(spark.range(99).join(workspace.as_lookup(spark.range(rows)), "id")) for rows in (10, 11)]

@@ -7,8 +7,11 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from recorte.datasets import REGISTRY
+from recorte.errors import SettingsError, StoreError
+from recorte.jobs.validate import validate_store, verify_cells
 from recorte.operators.cohort import Cohort
 from recorte.sinks import versioned
+from recorte.sinks.store import Store
 from recorte.streaming.job import arriving_files
 from recorte.streaming.movements import JobBalance, LoadWaves, MovementExtract
 from recorte.streaming.registry import RegistryEnrichment, StatusChanges
@@ -57,6 +60,20 @@ def test_movements_are_appended_once_however_late(spark, deliver):
     assert_same_rows(stored, [(month, 2, "novo_caged") for month in ("2024-05", "2024-05", "2001-01")])
 
 
+def test_streamed_cells_make_a_store_that_validates_and_refuses_another_list(spark, deliver):
+    cohort = Cohort.from_codes(spark, [A])
+    send = partial(deliver, partial(MovementExtract, cohort=cohort), "caged_movimentacao")
+    assert send([movement(id_municipio=B)]).freshness().isEmpty()
+    send([movement()])
+    store = Store(spark, send([movement(), movement(month=6)]).folder)
+    verified = verify_cells(store, validate_store(store, cohort)).select("periodo", "linhas", "verified")
+    assert_same_rows(verified, [("2024-05", 2, True), ("2024-06", 1, True)])
+
+    for codes, error in ([B, A], StoreError), (["12"], SettingsError):
+        with pytest.raises(error):
+            deliver(partial(MovementExtract, cohort=Cohort.from_codes(spark, codes)), "caged_movimentacao", [])
+
+
 @pytest.mark.parametrize("crash", ["before", "after"])
 def test_a_late_movement_revises_its_own_month_once(deliver, crash):
     send = partial(deliver, JobBalance, "caged_movimentacao")
@@ -118,10 +135,14 @@ def test_an_earlier_manifest_line_that_arrives_later_only_counts(deliver):
     def line(number: int, path: str):
         return 1, number, f",CNPJ,snapshot,1,2023-01-14,{path},{number}0,{str(number) * 64},"
 
-    send = partial(deliver, ManifestState, "manifesto")
-    send([line(5, "a/b"), line(1, "c"), (1, 9, "torn")])
+    send = partial(deliver, partial(ManifestState, max_layers=2), "manifesto")
+    (first_layer,) = send([line(5, "a/b"), line(1, "c"), (1, 9, "torn")]).table.latest().folders
     job = send([line(2, "a\\b"), line(3, "c")], crash="after")
     assert_same_rows(job.result(), [(1, "a/b", 5, 50, "5" * 64, 2), (1, "c", 3, 30, "3" * 64, 2)])
+    assert first_layer in job.table.latest().folders
+
+    job = send([line(4, "c")], crash="before")
+    assert_same_rows(job.table.read(), [(1, "a/b", 5, 50, "5" * 64, 2), (1, "c", 4, 40, "4" * 64, 3)])
 
 
 def test_bad_files_are_set_aside_and_the_stream_goes_on(deliver):

@@ -63,3 +63,12 @@ def test_the_slower_of_two_writers_fails(spark, table, monkeypatch):
         patch.setattr(table, "latest", lambda: outdated)
         table.append(frame(spark, SCHEMA, [("second", 5)]))
     assert table.read().count() == 4
+
+
+def test_an_append_keeps_every_column_and_refuses_another_type(spark, table):
+    table.append(frame(spark, "note string, part string", [("new", "007")]))
+    table.append(frame(spark, "part string", [("bare",)]))
+    with pytest.raises(StoreError, match="key as int, not as string"):
+        table.append(frame(spark, "part string, key string", [("007", "x")]))
+    expected = [("007", 1, None), ("a/b [c]", 2, None), (None, 3, None), ("007", None, "new"), ("bare", None, None)]
+    assert_same_rows(table.read(), expected)
