@@ -19,10 +19,12 @@ from recorte.llm.batches import list_array, slices
 from recorte.llm.subwords import Bagger, SubwordModel
 from recorte.workspace import broadcast_if_small, materialize, stage
 
-# The G-statistic from which a subword's presence is taken to depend on the class; chance reaches it once in 600 times.
+# The G-statistic from which a subword's rate is taken to depend on the class; chance reaches it once in 600 times.
 LEAST_EVIDENCE = 10.0
+# In choosing the vocabulary, a document that keeps repeating a subword speaks for it only so many times.
+MOST_EVIDENCE_PER_DOCUMENT = 3
 # Before training, a subword in one of so many words is expected to move the log odds by about its own log ratio.
-PRIOR_WORDS = 100
+PRIOR_WORDS = 50
 # A text has about three subwords per byte.
 COUNTING_SLICE_BYTES = 1 << 19
 
@@ -38,8 +40,8 @@ def train(
     """Fit a model to the whole `text` of at most `max_examples` documents whose id has `toxic` 0 or 1 in `labels`.
 
     The sample goes by a seeded hash of the id, so it does not depend on partitioning. Of all its subwords, the
-    `vocabulary_size` that best tell the classes apart get embeddings, and the rest count as zero vectors. The two
-    bounds limit what is collected.
+    `vocabulary_size` that point to toxicity most surely get embeddings. The rest count as zero vectors, which dilute
+    a text but never cancel its abuse. The two bounds limit what is collected.
 
     Null ids and other labels are ignored. An id with both labels is toxic, and one with several texts gives the one of
     least hash. A null text is empty. With one class only, every score is that class's smoothed share; with none, 0.5.
@@ -71,37 +73,34 @@ def _readable(text: Column) -> Column:
 
 
 def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """In how many of a task's clean and toxic documents each subword occurs."""
-    counts = np.zeros((1 << subwords.HASH_BITS, 2), np.int32)
-    memo = []
+    """How often each subword occurs in a task's clean documents and in its toxic ones."""
+    counts, memo = np.zeros((1 << subwords.HASH_BITS, 2), np.int32), []
     for batch in slices(batches, "text", COUNTING_SLICE_BYTES):
-        document, subword, _ = subwords.counted(subwords.hash_bags(batch["text"], memo))
-        np.add.at(counts.ravel(), 2 * subword + batch["toxic"].to_numpy()[document], np.int32(1))
+        document, subword, count = subwords.counted(subwords.hash_bags(batch["text"], memo))
+        cells = 2 * subword + batch["toxic"].to_numpy()[document]
+        np.add.at(counts.ravel(), cells, np.minimum(count, MOST_EVIDENCE_PER_DOCUMENT).astype(np.int32))
     seen = np.flatnonzero(counts.view(np.int64))
     yield pa.record_batch({"subword": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
 
 def _telling_subwords(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the subwords with the most evidence, sorted, and how large an embedding to expect of each."""
-    all_clean, all_toxic = sample.agg(F.count_if(F.col("toxic") == 0), F.count_if(F.col("toxic") == 1)).first()
+    """The sorted hashes of the subwords that point to toxicity, and how large an embedding to expect of each."""
+    totals = [F.sum(name).alias(name) for name in ("clean", "toxic")]
+    counts = sample.mapInArrow(_count_subwords, "subword long, clean int, toxic int")
+    counts = materialize(counts.groupBy("subword").agg(*totals))
+    all_clean, all_toxic = counts.agg(*totals).first()
     if not (all_clean and all_toxic):
         return np.empty(0, np.int64), np.empty(0)
-    clean, toxic, rate = F.col("clean"), F.col("toxic"), all_toxic / (all_clean + all_toxic)
-
-    def surprise(some_clean: Column, some_toxic: Column) -> Column:
-        cells = (some_clean, 1 - rate), (some_toxic, rate)
-        return sum(F.when(n > 0, 2 * n * F.log(n / (p * (some_clean + some_toxic)))).otherwise(0) for n, p in cells)
 
-    log_ratio = F.log((toxic + rate) / all_toxic) - F.log((clean + 1 - rate) / all_clean)
+    clean, toxic, rate = F.col("clean"), F.col("toxic"), all_toxic / (all_clean + all_toxic)
+    cells = (clean, 1 - rate), (toxic, rate)
+    evidence = sum(F.when(n > 0, 2 * n * F.log(n / (share * (clean + toxic)))).otherwise(0) for n, share in cells)
+    log_ratio = F.log1p(toxic / rate) - F.log1p(clean / (1 - rate))
     best = (
-        sample.mapInArrow(_count_subwords, "subword long, clean int, toxic int")
-        .groupBy("subword")
-        .agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-        .withColumn("evidence", surprise(clean, toxic) + surprise(all_clean - clean, all_toxic - toxic))
-        .where(F.col("evidence") > LEAST_EVIDENCE)
-        .orderBy(F.desc("evidence"), "subword")
+        counts.where((evidence > LEAST_EVIDENCE) & (log_ratio > 0))
+        .orderBy(evidence.desc(), "subword")
         .limit(size)
-        .select("subword", (PRIOR_WORDS * F.abs(log_ratio) * (1 - LEAST_EVIDENCE / F.col("evidence"))).alias("spread"))
+        .select("subword", (PRIOR_WORDS * log_ratio * (1 - LEAST_EVIDENCE / evidence)).alias("spread"))
         .toArrow()
         .sort_by("subword")
     )
