@@ -63,8 +63,11 @@ def salted_join(
 ) -> DataFrame:
     """An inner or left join in which the rows of a key that is hot on either side are dealt out over the cluster.
 
-    `hot_right` must hold only for keys that the right side has, and that have no null in them.
+    `hot_right` must hold only for keys that the right side has, and that have no null in them. Keys of different types
+    are not salted, because the two sides might not agree on which of their equal values are hot.
     """
+    if left.select(*key).dtypes != right.select(*key).dtypes:
+        hot_left = hot_right = None
     salts = []
     if hot_left is not None:
         left, right = _deal_and_repeat(left, right, hot_left, "_left_piece")
