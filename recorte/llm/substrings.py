@@ -18,6 +18,7 @@ into single windows, which go to the buckets of their own hashes.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -47,7 +48,7 @@ RESULT = (
 PROBE = np.dtype([("hash", "<u4"), ("mark", "u1")])
 HIT = np.dtype([("hash", "<u4"), ("common", "?")])
 EXCERPT = np.dtype([("number", "<u4"), ("words", "<u2"), ("before", "<u2"), ("first_id", "<i8"), ("last_id", "<i8")])
-# Words of an excerpt that the document `first_id` has too. With no length, it is a note that the excerpt lies at `start`.
+# Words of an excerpt that the document `first_id` has too. With no length, it notes that the excerpt lies at `start`.
 STRETCH = np.dtype([("number", "<u4"), ("start", "<u4"), ("length", "<u2"), ("first_id", "<i8")])
 MANY = 127
 COMMON_ANCHOR = 1024
@@ -104,26 +105,31 @@ def _respace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _post(sender: int, addresses: np.ndarray, records: np.ndarray, excerpts: pa.BinaryArray | None = None) -> pa.Table:
-    """One parcel for each address, with its records and, compressed, the excerpts that go with them."""
+    """One parcel for each address, with its records and the excerpts that go with them.
+
+    Records are compressed with their first bytes together, then their second, and so on, since most of those repeat.
+    """
     order = np.argsort(addresses, kind="stable")
     addresses, counts = np.unique(addresses, return_counts=True)
-    offsets, packed = offsets_of(counts), [None] * len(addresses)
-    if excerpts is not None:
-        packed = map(zstandard.ZstdCompressor().compress, join_words(excerpts.take(order), offsets, b"").to_pylist())
+    offsets, compress = offsets_of(counts), zstandard.ZstdCompressor(level=1).compress
+    planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T
+    texts = [b""] * len(addresses) if excerpts is None else join_words(excerpts.take(order), offsets, b"").to_pylist()
     return pa.table(
         {
             "address": addresses.astype(np.int64),
             "sender": np.full(len(addresses), sender, np.int64),
-            "records": binary_array(records.take(order).view(np.uint8), offsets * records.itemsize),
-            "excerpts": pa.array(packed, pa.binary()),
+            "records": pa.array((compress(planes[:, low:high].tobytes()) for low, high in pairwise(offsets)), "binary"),
+            "excerpts": pa.array(map(compress, texts), "binary"),
         }
     )
 
 
 def _receive(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records in some parcels, and the sender of each."""
-    data, offsets = flat_bytes(parcels["records"].combine_chunks())
-    return data.view(kind), np.repeat(parcels["sender"].to_numpy(), np.diff(offsets) // kind.itemsize)
+    unpacked = map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist())
+    planes = [np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1) for data in unpacked]
+    records = np.hstack([np.empty((kind.itemsize, 0), np.uint8), *planes]).T.ravel().view(kind)
+    return records, np.repeat(parcels["sender"].to_numpy(), [each.shape[1] for each in planes])
 
 
 def _records(kind: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
@@ -184,7 +190,7 @@ class _AnchorSearch:
         self._reach = window - self._block
 
     def _anchors(self, shard: _Shard) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Each position that can be in a window's anchor, its bucket and hash as one key, and if a block starts there."""
+        """Each position where an anchor can start, its bucket and hash as one key, and whether a block starts there."""
         words = np.diff(shard.offsets)
         takes_part = (words >= self._window) & shard.rows["doc_id"].is_valid().to_numpy()
         counts = np.where(takes_part, words - self._block + 1, 0)
@@ -275,7 +281,7 @@ class _AnchorSearch:
         starts = np.repeat(places["start"].astype(np.int64), high - low) + stretches["start"]
         is_later = stretches["first_id"] < shard.ids[shard.document_at(starts)]
         opened, closed = (
-            np.bincount(edges[is_later], minlength=len(shard.bounds)) for edges in (starts, starts + stretches["length"])
+            np.bincount(ends[is_later], minlength=len(shard.bounds)) for ends in (starts, starts + stretches["length"])
         )
         return _without(shard, np.cumsum(opened - closed)[:-1] > 0)
 

@@ -72,8 +72,8 @@ def test_a_common_anchor_is_spread_over_the_buckets_and_copies_are_sent_once():
         shard = substrings._Shard(pa.table({"doc_id": range(rows), "text": texts * copies, "address": [0] * rows}))
         probes = search.announce(shard)
         hits = [search.probe(bucket, probes.slice(at, 1)) for at, bucket in enumerate(probes["address"].to_pylist())]
-        sent = search.excerpt(shard, pa.concat_tables(hits)).to_pylist()
-        return [len(parcel["records"]) // substrings.EXCERPT.itemsize for parcel in sent if parcel["address"] >= 0]
+        sent = search.excerpt(shard, pa.concat_tables(hits))
+        return [len(substrings._receive(sent.slice(bucket, 1), substrings.EXCERPT)[0]) for bucket in range(16)]
 
     assert max(excerpts_by_bucket(1)) < 1.5 * np.mean(excerpts_by_bucket(1))
     assert excerpts_by_bucket(2) == excerpts_by_bucket(9)
