@@ -1,0 +1,95 @@
+"""Exchanging many small records between numbered groups, packed so that Spark shuffles few, compressed rows.
+
+A record of a few bytes would cost ten times its size as a row of its own. So a group sends one parcel to each group
+that it has records for. Among very many groups those parcels would be nearly empty. They then go by way of relays: each
+takes what √n senders have for √n receivers, and repacks it by receiver. What arrives is the same either way.
+"""
+
+import math
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame, GroupedData
+
+from recorte.llm.batches import binary_array, flat_bytes, offsets_of
+
+PARCELS = "address long, lane long, records binary, texts binary"
+ENVELOPE = [("receiver", "<i4"), ("sender", "<i4"), ("text_bytes", "<i4")]
+MOST_DIRECT_GROUPS = 1024
+
+
+class Mail(NamedTuple):
+    """Records as they arrived, with the group that sent each and the text that came with it."""
+
+    records: np.ndarray
+    senders: np.ndarray
+    texts: pa.BinaryArray
+
+
+class Route:
+    """The way that records of one `kind` take among about so many `groups`."""
+
+    def __init__(self, kind: np.dtype, groups: int):
+        self._kind, self._letter = kind, np.dtype([*ENVELOPE, ("record", kind)])
+        self._relay_width = 1 if groups <= MOST_DIRECT_GROUPS else math.isqrt(groups)
+
+    def send(
+        self, sender: int, receivers: np.ndarray | int, *fields: np.ndarray | int, texts: pa.BinaryArray | None = None
+    ) -> pa.Table:
+        """The parcels for records with these `fields`. For one single receiver, they get a relay to themselves."""
+        letters = np.zeros(len(fields[0]), self._letter)
+        letters["receiver"], letters["sender"] = receivers, sender
+        for name, values in zip(self._kind.names, fields, strict=True):
+            letters["record"][name] = values
+        if texts is not None:
+            letters["text_bytes"] = np.diff(flat_bytes(texts)[1])
+        lane = sender // self._relay_width if np.ndim(receivers) else sender + 2**32
+        return _pack(letters, texts, letters["receiver"] // self._relay_width, lane)
+
+    def deliver(self, parcels: DataFrame) -> GroupedData:
+        """The parcels, grouped by the `address` of their receiver."""
+
+        def repack(held: pa.Table) -> pa.Table:
+            letters, texts = self._unpack(held)
+            return _pack(letters, texts, letters["receiver"], 0)
+
+        if self._relay_width > 1:
+            parcels = parcels.groupBy("address", "lane").applyInArrow(repack, PARCELS)
+        return parcels.groupBy("address")
+
+    def receive(self, parcels: pa.Table) -> Mail:
+        """What is in the parcels that were delivered to a group."""
+        letters, texts = self._unpack(parcels)
+        return Mail(letters["record"], letters["sender"].astype(np.int64), texts)
+
+    def _unpack(self, parcels: pa.Table) -> tuple[np.ndarray, pa.BinaryArray]:
+        decompress, width = zstandard.ZstdDecompressor().decompress, self._letter.itemsize
+        planes = (np.frombuffer(decompress(data), np.uint8) for data in parcels["records"].to_pylist())
+        rows = np.concatenate([np.empty((0, width), np.uint8), *(each.reshape(width, -1).T for each in planes)])
+        letters = rows.ravel().view(self._letter)
+        data = np.frombuffer(b"".join(map(decompress, parcels["texts"].drop_null().to_pylist())), np.uint8)
+        return letters, binary_array(data, offsets_of(letters["text_bytes"]))
+
+
+def _pack(letters: np.ndarray, texts: pa.BinaryArray | None, addresses: np.ndarray, lane: int) -> pa.Table:
+    """Letters are compressed with their first bytes together, then their second, and so on, as most of those repeat."""
+    order = np.argsort(addresses, kind="stable")
+    addresses, counts = np.unique(addresses, return_counts=True)
+    offsets, compress = offsets_of(counts), zstandard.ZstdCompressor(level=1).compress
+    rows = letters.view(np.uint8).reshape(-1, letters.itemsize).take(order, axis=0)
+    packed_texts = [None] * len(addresses)
+    if texts is not None:
+        data, text_offsets = flat_bytes(texts.take(order))
+        spans = pairwise(text_offsets[offsets])
+        packed_texts = [compress(data[low:high]) if low < high else None for low, high in spans]
+    return pa.table(
+        {
+            "address": addresses.astype(np.int64),
+            "lane": np.full(len(addresses), lane, np.int64),
+            "records": pa.array([compress(rows[low:high].T.tobytes()) for low, high in pairwise(offsets)], pa.binary()),
+            "texts": pa.array(packed_texts, pa.binary()),
+        }
+    )

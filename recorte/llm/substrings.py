@@ -18,13 +18,11 @@ into single windows, which go to the buckets of their own hashes.
 """
 
 from collections.abc import Callable, Iterator
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
@@ -39,16 +37,17 @@ from recorte.llm.batches import (
     split_words,
     xxh64,
 )
+from recorte.llm.parcels import PARCELS, Route
 
-PARCELS = "address long, sender long, records binary, excerpts binary"
 RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string, copies long"
 )
 # A mark is twice the occurrences in a shard, counted up to MANY, plus one if any of them is a block.
 PROBE = np.dtype([("hash", "<u4"), ("mark", "u1")])
 HIT = np.dtype([("hash", "<u4"), ("common", "?")])
-EXCERPT = np.dtype([("number", "<u4"), ("words", "<u2"), ("before", "<u2"), ("first_id", "<i8"), ("last_id", "<i8")])
-# Words of an excerpt that the document `first_id` has too. With no length, it notes that the excerpt lies at `start`.
+# `start` is where the anchor lies in the excerpt, but in a shard's note to itself where the excerpt lies in the shard.
+EXCERPT = np.dtype([("number", "<u4"), ("start", "<u4"), ("first_id", "<i8"), ("last_id", "<i8")])
+# Words of an excerpt that the document `first_id` has too. One without a length is a note that has come back.
 STRETCH = np.dtype([("number", "<u4"), ("start", "<u4"), ("length", "<u2"), ("first_id", "<i8")])
 MANY = 127
 COMMON_ANCHOR = 1024
@@ -65,7 +64,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20
 
     A null text has no words. Rows with the same id, repeated rows among them, take nothing from each other, and a row
     with a null id neither loses words nor causes a loss. Other columns are left out. An empty table gives no rows.
-    A task holds about thirty times `shard_bytes`, or the longest text; larger shards make fewer, fuller parcels.
+    A task holds some fifty times `shard_bytes`, or the longest text. A passage that is everywhere reaches its bucket
+    once from each shard, so give a very large corpus shards as large as the executors allow.
     """
     if not 1 <= window <= 10_000:
         raise SettingsError("A window has from 1 to 10,000 words.")
@@ -73,7 +73,7 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
     count = max(size // shard_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    search = _AnchorSearch(window, buckets=count // 2 + 1)
+    search = _AnchorSearch(window, shards=count, buckets=count // 2 + 1)
 
     shards = (
         docs.mapInArrow(_respace, "doc_id long, text binary, copies long")
@@ -81,16 +81,17 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20
         .groupBy("address")
     )
 
-    def at_buckets(parcels: DataFrame, step: Callable) -> DataFrame:
-        return parcels.groupBy("address").applyInArrow(lambda key, post: step(key[0].as_py(), post), PARCELS)
+    def at_buckets(mail: GroupedData, step: Callable) -> DataFrame:
+        return mail.applyInArrow(lambda key, parcels: step(key[0].as_py(), parcels), PARCELS)
 
-    def at_shards(parcels: DataFrame, step: Callable, schema: str) -> DataFrame:
-        both = shards.cogroup(parcels.groupBy("address"))
-        return both.applyInArrow(lambda rows, post: step(_Shard(rows), post), schema)
+    def at_shards(mail: GroupedData, step: Callable, schema: str) -> DataFrame:
+        return shards.cogroup(mail).applyInArrow(lambda rows, parcels: step(_Shard(rows), parcels), schema)
 
     probes = shards.applyInArrow(lambda rows: search.announce(_Shard(rows)), PARCELS)
-    excerpts = at_shards(at_buckets(probes, search.probe), search.excerpt, PARCELS)
-    cleaned = at_shards(at_buckets(excerpts, search.extend), search.remove, RESULT)
+    hits = at_buckets(search.probes.deliver(probes), search.probe)
+    excerpts = at_shards(search.hits.deliver(hits), search.excerpt, PARCELS)
+    stretches = at_buckets(search.excerpts.deliver(excerpts), search.extend)
+    cleaned = at_shards(search.stretches.deliver(stretches), search.remove, RESULT)
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
@@ -104,41 +105,6 @@ def _respace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
 
 
-def _post(sender: int, addresses: np.ndarray, records: np.ndarray, excerpts: pa.BinaryArray | None = None) -> pa.Table:
-    """One parcel for each address, with its records and the excerpts that go with them.
-
-    Records are compressed with their first bytes together, then their second, and so on, since most of those repeat.
-    """
-    order = np.argsort(addresses, kind="stable")
-    addresses, counts = np.unique(addresses, return_counts=True)
-    offsets, compress = offsets_of(counts), zstandard.ZstdCompressor(level=1).compress
-    planes = records.take(order).view(np.uint8).reshape(-1, records.itemsize).T
-    texts = [b""] * len(addresses) if excerpts is None else join_words(excerpts.take(order), offsets, b"").to_pylist()
-    return pa.table(
-        {
-            "address": addresses.astype(np.int64),
-            "sender": np.full(len(addresses), sender, np.int64),
-            "records": pa.array((compress(planes[:, low:high].tobytes()) for low, high in pairwise(offsets)), "binary"),
-            "excerpts": pa.array(map(compress, texts), "binary"),
-        }
-    )
-
-
-def _receive(parcels: pa.Table, kind: np.dtype) -> tuple[np.ndarray, np.ndarray]:
-    """All records in some parcels, and the sender of each."""
-    unpacked = map(zstandard.ZstdDecompressor().decompress, parcels["records"].to_pylist())
-    planes = [np.frombuffer(data, np.uint8).reshape(kind.itemsize, -1) for data in unpacked]
-    records = np.hstack([np.empty((kind.itemsize, 0), np.uint8), *planes]).T.ravel().view(kind)
-    return records, np.repeat(parcels["sender"].to_numpy(), [each.shape[1] for each in planes])
-
-
-def _records(kind: np.dtype, *fields: np.ndarray | int) -> np.ndarray:
-    records = np.empty(len(fields[0]), kind)
-    for name, values in zip(kind.names, fields, strict=True):
-        records[name] = values
-    return records
-
-
 def _reduce_by(reducer: np.ufunc, groups: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The least or greatest value of each group. Groups are numbered from 0 without gaps."""
     result = np.empty(groups.max(initial=-1) + 1, values.dtype)
@@ -147,15 +113,20 @@ def _reduce_by(reducer: np.ufunc, groups: np.ndarray, values: np.ndarray) -> np.
     return result
 
 
+def _word_bounds(texts: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The bytes of texts with a space after each word, the offsets of the words in them, and of the texts in those."""
+    data, text_offsets = flat_bytes(texts)
+    bounds = np.r_[0, np.flatnonzero(data == ord(" ")) + 1]
+    return data, bounds, np.searchsorted(bounds, text_offsets)
+
+
 class _Shard:
     """The words of some documents end to end, in an order that does not depend on how the rows arrived."""
 
     def __init__(self, rows: pa.Table):
         self.address = rows["address"][0].as_py()
         self.rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-        self.data, text_offsets = flat_bytes(self.rows["text"].combine_chunks())
-        self.bounds = np.r_[0, np.flatnonzero(self.data == ord(" ")) + 1]
-        self.offsets = np.searchsorted(self.bounds, text_offsets)
+        self.data, self.bounds, self.offsets = _word_bounds(self.rows["text"].combine_chunks())
         self.ids = self.rows["doc_id"].fill_null(0).to_numpy()
 
     def document_at(self, positions: np.ndarray) -> np.ndarray:
@@ -184,7 +155,9 @@ class _Shard:
 class _AnchorSearch:
     """The five steps, in their order."""
 
-    def __init__(self, window: int, buckets: int):
+    def __init__(self, window: int, shards: int, buckets: int):
+        self.probes, self.hits = Route(PROBE, shards), Route(HIT, shards)
+        self.excerpts, self.stretches = Route(EXCERPT, shards), Route(STRETCH, shards)
         self._window, self._buckets = window, buckets
         self._block = (window + 1) // 2
         self._reach = window - self._block
@@ -205,10 +178,10 @@ class _AnchorSearch:
         lasts = np.flatnonzero(np.diff(marked >> 1, append=-1))
         marks = 2 * np.minimum(np.diff(lasts, prepend=-1), MANY) + (marked[lasts] & 1)
         keys = marked[lasts] >> 1
-        return _post(shard.address, keys >> 32, _records(PROBE, keys, marks))
+        return self.probes.send(shard.address, keys >> 32, keys, marks)
 
     def probe(self, bucket: int, parcels: pa.Table) -> pa.Table:
-        probes, senders = _receive(parcels, PROBE)
+        probes, senders, _ = self.probes.receive(parcels)
         hashes = probes["hash"].copy()
         found = pc.index_in(hashes, value_set=pa.array(hashes[probes["mark"] & 1 == 1]))
         at, block = np.flatnonzero(found.is_valid()), found.drop_null().to_numpy()
@@ -216,10 +189,10 @@ class _AnchorSearch:
         occurrences = np.bincount(block, np.where(counts == MANY, COMMON_ANCHOR, counts))[block]
         # A block always finds itself.
         at, occurrences = at[occurrences > 1], occurrences[occurrences > 1]
-        return _post(bucket, senders[at], _records(HIT, hashes[at], occurrences >= COMMON_ANCHOR))
+        return self.hits.send(bucket, senders[at], hashes[at], occurrences >= COMMON_ANCHOR)
 
     def excerpt(self, shard: _Shard, parcels: pa.Table) -> pa.Table:
-        hits, buckets = _receive(parcels, HIT)
+        hits, buckets, _ = self.hits.receive(parcels)
         positions, keys, _ = self._anchors(shard)
         found = pc.index_in(keys, value_set=pa.array(buckets << 32 | hits["hash"]))
         anchors, hit = positions[np.flatnonzero(found.is_valid())], found.drop_null().to_numpy()
@@ -232,7 +205,6 @@ class _AnchorSearch:
         texts = pa.concat_arrays([shard.passages(starts[~common], stops[~common]), single])
         addresses = np.r_[buckets[hit[~common]], (xxh64(single, 0) % np.uint64(self._buckets)).view(np.int64)]
         before = np.r_[(anchors - starts)[~common], np.zeros_like(windows)]
-        words = np.r_[(stops - starts)[~common], np.full_like(windows, self._window)]
         starts = np.r_[starts[~common], windows]
 
         same_text = texts.dictionary_encode().indices.to_numpy().astype(np.int64)
@@ -240,19 +212,17 @@ class _AnchorSearch:
         _, first, number = np.unique(identity, return_index=True, return_inverse=True)
         ids = shard.ids[shard.document_at(starts)]
         span = _reduce_by(np.minimum, number, ids), _reduce_by(np.maximum, number, ids)
-        distinct = _records(EXCERPT, np.arange(len(first)), words[first], before[first], *span)
-        # The note takes an address that no bucket has, and is sent back from there as it is.
-        note = _post(shard.address, np.full(len(number), ~shard.address), _records(STRETCH, number, starts, 0, 0))
-        return pa.concat_tables([_post(shard.address, addresses[first], distinct, texts.take(first)), note])
+        fields = np.arange(len(first)), before[first], *span
+        sent = self.excerpts.send(shard.address, addresses[first], *fields, texts=texts.take(first))
+        # The note takes an address that no bucket has, and is sent back from there.
+        return pa.concat_tables([sent, self.excerpts.send(shard.address, ~shard.address, number, starts, 0, 0)])
 
     def extend(self, bucket: int, parcels: pa.Table) -> pa.Table:
+        excerpts, senders, texts = self.excerpts.receive(parcels)
         if bucket < 0:
-            return parcels.set_column(0, "address", parcels["sender"])
-        excerpts, senders = _receive(parcels, EXCERPT)
-        unpacked = map(zstandard.ZstdDecompressor().decompress, parcels["excerpts"].to_pylist())
-        data = np.frombuffer(b"".join(unpacked), np.uint8)
-        bounds = np.r_[0, np.flatnonzero(data == ord(" ")) + 1]
-        offsets, before = offsets_of(excerpts["words"]), excerpts["before"].astype(np.int64)
+            return self.stretches.send(bucket, ~bucket, excerpts["number"], excerpts["start"], 0, 0)
+        data, bounds, offsets = _word_bounds(texts)
+        before = excerpts["start"].astype(np.int64)
 
         # Column c holds the first document with the window that reaches c words to the right of the anchor.
         first_ids = np.full((len(excerpts), self._reach + 1), NO_ID)
@@ -268,12 +238,12 @@ class _AnchorSearch:
         lengths = np.diff(opens, append=first_ids.size) + self._window - 1
         row, column = np.divmod(opens, self._reach + 1)
         starts = before[row] - self._reach + column
-        stretches = _records(STRETCH, excerpts["number"][row], starts, lengths, first_ids[row, column])
-        useful = stretches["first_id"] < excerpts["last_id"][row]
-        return _post(bucket, senders[row[useful]], stretches[useful])
+        fields = excerpts["number"][row], starts, lengths, first_ids[row, column]
+        useful = first_ids[row, column] < excerpts["last_id"][row]
+        return self.stretches.send(bucket, senders[row[useful]], *(field[useful] for field in fields))
 
     def remove(self, shard: _Shard, parcels: pa.Table) -> pa.Table:
-        records, _ = _receive(parcels, STRETCH)
+        records = self.stretches.receive(parcels).records
         places, stretches = records[records["length"] == 0], records[records["length"] > 0]
         stretches = stretches[np.argsort(stretches["number"])]
         low, high = (np.searchsorted(stretches["number"], places["number"], side) for side in ("left", "right"))

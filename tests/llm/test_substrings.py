@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recorte.llm import queries, substrings
+from recorte.llm import parcels, queries, substrings
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -34,7 +34,9 @@ def assert_exact(docs, rows, window=13, **options):
     return found
 
 
-def test_a_passage_is_found_at_every_alignment_and_only_from_a_whole_window(spark):
+@pytest.mark.parametrize("direct", [1024, 1], ids=["direct", "by relays"])
+def test_a_passage_is_found_at_every_alignment_and_only_from_a_whole_window(spark, monkeypatch, direct):
+    monkeypatch.setattr(parcels, "MOST_DIRECT_GROUPS", direct)
     rows = []
     for case, (length, before, later_before) in enumerate(itertools.product([12, 13, 14, 60], range(8), [0, 3])):
         passage = prose(case, length)
@@ -64,7 +66,7 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_a_common_anchor_is_spread_over_the_buckets_and_copies_are_sent_once():
-    search = substrings._AnchorSearch(13, buckets=16)
+    search = substrings._AnchorSearch(13, shards=1, buckets=16)
     texts = [f"{prose(key, 7)} the same seven words in every text {prose(-key, 9)} ".encode() for key in range(1, 301)]
 
     def excerpts_by_bucket(copies: int) -> list[int]:
@@ -73,12 +75,17 @@ def test_a_common_anchor_is_spread_over_the_buckets_and_copies_are_sent_once():
         probes = search.announce(shard)
         hits = [search.probe(bucket, probes.slice(at, 1)) for at, bucket in enumerate(probes["address"].to_pylist())]
         sent = search.excerpt(shard, pa.concat_tables(hits))
-        return [len(substrings._receive(sent.slice(bucket, 1), substrings.EXCERPT)[0]) for bucket in range(16)]
+        return [len(search.excerpts.receive(sent.slice(bucket, 1)).records) for bucket in range(16)]
 
     assert max(excerpts_by_bucket(1)) < 1.5 * np.mean(excerpts_by_bucket(1))
     assert excerpts_by_bucket(2) == excerpts_by_bucket(9)
 
 
+def test_among_a_million_groups_a_sender_still_makes_few_parcels():
+    receivers = np.random.default_rng(0).integers(10**6, size=200_000)
+    assert len(parcels.Route(substrings.HIT, 10**6).send(7, receivers, receivers, True)) == 1000
+
+
 def test_the_texts_are_shuffled_once(spark, tables):
     result = queries.repeated_passages(spark, tables)
     result.collect()
