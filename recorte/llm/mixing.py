@@ -17,8 +17,6 @@ from recorte.operators.ranking import with_running_total
 from recorte.operators.skew import join_lookup, join_stored
 from recorte.workspace import materialize, stage
 
-ROWS_PER_RANGE = 10_000
-
 
 @dataclass(frozen=True)
 class Level:
@@ -135,11 +133,12 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
             "leaf",
             F.expr("budget div tokens").alias("whole_epochs"),
             (F.col("budget") % F.col("tokens")).alias("rest"),
-            F.ceil(F.col("documents") / ROWS_PER_RANGE).alias("ranges"),
+            F.ceil(F.sqrt("documents")).alias("ranges"),
         )
     )
 
     # Whole epochs take every row, so only the last one has to be put in order, and only to find where it ends.
+    # A leaf of n rows is ordered in √n ranges of as many rows, so neither a range nor their totals fill a task.
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(mixture.seed), "whole_epochs", "identity", "size"), 11) / 2.0**53
     turn = F.struct(draw.alias("draw"), "content", "number")
     queue = join_stored(rows.drop("row"), plan, ["leaf"]).withColumn("turn", turn)

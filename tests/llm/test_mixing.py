@@ -58,8 +58,7 @@ def test_budgets_add_up_and_stay_within_the_epochs(spark, share):
     assert all(0 <= found[leaf] <= 1.5 * size for leaf, size in supply.items())
 
 
-def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark, monkeypatch, as_if_large):
-    monkeypatch.setattr(mixing, "ROWS_PER_RANGE", 25)
+def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark, as_if_large):
     draw = random.Random(5)
     sources = draw.choices(["hot", "mid", "rare"], [20, 6, 2], k=900)
     rows = [(key, source, "w " * draw.randint(1, 30)) for key, source in enumerate(sources)]
