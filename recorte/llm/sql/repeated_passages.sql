@@ -9,12 +9,12 @@ WITH texts AS (
         string_agg(word, ' ') OVER (PARTITION BY line ORDER BY place ROWS BETWEEN CURRENT ROW AND 12 FOLLOWING)
             AS passage
     FROM words
-), judged AS (
+), compared AS (
     SELECT *, coalesce(place + 12 <= n_words AND doc_id > min(doc_id) OVER (PARTITION BY passage), false) AS repeats
     FROM windows
 ), covered AS (
     SELECT *, bool_or(repeats) OVER (PARTITION BY line ORDER BY place ROWS 12 PRECEDING) AS removed
-    FROM judged
+    FROM compared
 )
 SELECT
     texts.doc_id,
