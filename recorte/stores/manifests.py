@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.functions.text import matches
-from recorte.operators.inventory import file_checksum
+from recorte.operators.inventory import file_checksum, holds_bytes
 from recorte.sinks.plain_manifest import FIELDS
+from recorte.sinks.store import MANIFEST_FOLDER
 from recorte.sinks.versioned import VersionedTable
 from recorte.workspace import concurrently
 
@@ -64,8 +65,11 @@ def checksums(files: DataFrame) -> DataFrame:
 def audit_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Each logged path and each `.parquet` file as `ok`, `changed`, `lost` or `unlogged`.
 
-    A path's last line counts, not its latest time, because the clocks of the runs were off.
+    A path's last line counts, not its latest time, because the clocks of the runs were off. The Parquet files in which a
+    gathered store keeps its manifest of runs are no records, and are left out.
     """
+    if not holds_bytes(files):
+        files = files.where(~F.col("arquivo").startswith(f"{MANIFEST_FOLDER}/"))
     logged = entries.groupBy(*FILE).agg(F.max_by("sha256", "linha").alias("logged_sha256"))
     actual = checksums(files).withColumnRenamed("sha256", "actual_sha256")
     status = (
