@@ -19,6 +19,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,7 +58,8 @@ SHARD = pa.schema(
         "last_id": pa.int64(),
     }
 )
-TEXTS_PER_CALL = 1024
+# The library needs about a hundred times the size of what it encodes at once, and is fastest if that fits a cache.
+BYTES_PER_CALL = 512
 TOKENS_PER_READ = 1 << 18
 
 type Encoder = Callable[[pa.Array], pa.ListArray]
@@ -89,10 +91,11 @@ class LibraryEncoder:
             worker["tokenizer"].no_truncation()
             worker["tokenizer"].no_padding()
         ids, counts = [np.empty(0, np.int32)], [np.empty(0, np.int64)]
-        for group in itertools.batched(texts.cast(pa.string()).to_numpy(zero_copy_only=False), TEXTS_PER_CALL):
-            encoding = worker["tokenizer"].encode(group, is_pretokenized=True, add_special_tokens=False)
+        strings = texts.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        for low, high in sized_runs(pc.binary_length(texts).to_numpy(), BYTES_PER_CALL):
+            encoding = worker["tokenizer"].encode(strings[low:high], is_pretokenized=True, add_special_tokens=False)
             ids.append(np.array(encoding.ids, np.int32))
-            counts.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=len(group)))
+            counts.append(np.bincount(np.array(encoding.word_ids, np.int32), minlength=high - low))
         return list_array(np.concatenate(ids), offsets_of(np.concatenate(counts)))
 
 
