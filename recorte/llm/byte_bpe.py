@@ -33,7 +33,7 @@ from recorte.llm.vocabulary import Vocabulary
 
 OUTPUT_TYPES = {"ids": T.ArrayType(T.IntegerType()), "packed_ids": T.BinaryType(), "decoded": T.BinaryType()}
 
-type Batches = Iterator[pa.RecordBatch]
+Batches = Iterator[pa.RecordBatch]
 
 
 def encode(

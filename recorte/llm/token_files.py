@@ -62,7 +62,7 @@ SHARD = pa.schema(
 BYTES_PER_CALL = 512
 TOKENS_PER_READ = 1 << 18
 
-type Encoder = Callable[[pa.Array], pa.ListArray]
+Encoder = Callable[[pa.Array], pa.ListArray]
 
 
 class LibraryEncoder:
