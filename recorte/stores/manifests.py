@@ -65,8 +65,8 @@ def checksums(files: DataFrame) -> DataFrame:
 def audit_files(entries: DataFrame, files: DataFrame) -> DataFrame:
     """Each logged path and each `.parquet` file as `ok`, `changed`, `lost` or `unlogged`.
 
-    A path's last line counts, not its latest time, because the clocks of the runs were off. The Parquet files in which a
-    gathered store keeps its manifest of runs are no records, and are left out.
+    A path's last line counts, not its latest time, because the clocks of the runs were off. The Parquet files in which
+    a gathered store keeps its manifest of runs are no records, and are left out.
     """
     if not holds_bytes(files):
         files = files.where(~F.col("arquivo").startswith(f"{MANIFEST_FOLDER}/"))
