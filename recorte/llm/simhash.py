@@ -24,24 +24,34 @@ from recorte.operators.skew import join_lookup
 from recorte.workspace import spread, stage
 
 SHINGLE_SEED = 42
+SHINGLES_AT_ONCE = 1 << 16
 BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 
 
+def _set_bits(hashes: np.ndarray, owners: np.ndarray) -> np.ndarray:
+    """For each of the ascending `owners`, numbered from 0, how many of its hashes have each of the 64 bits set."""
+    # Counting the values of each byte first is eight times less work than counting bits.
+    cells = owners * 256
+    planes = hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
+    values = (np.bincount(cells + byte, minlength=cells[-1] + 256).reshape(-1, 256) for byte in planes)
+    return np.hstack([counts @ BITS_OF_BYTE for counts in values])
+
+
 def _fingerprints(texts: pa.Array, shingle_words: int) -> np.ndarray:
     words, offsets = split_words(pc.ascii_lower(texts))
     counts = np.diff(offsets)
     shingles = np.where(counts > 0, np.maximum(counts - shingle_words + 1, 1), 0)
-    lengths = np.repeat(np.minimum(counts, shingle_words), shingles)
-    members = words.take(ranges(ranges(offsets[:-1], shingles), lengths))
-    hashes = xxh64(join_words(members, offsets_of(lengths)), SHINGLE_SEED)
-
-    # Counting the values of each byte first is eight times less work than counting bits.
-    cells = np.repeat(np.arange(len(texts)) * 256, shingles)
-    votes = [
-        np.bincount(cells + byte, minlength=256 * len(texts)).reshape(-1, 256) @ BITS_OF_BYTE
-        for byte in hashes.astype("<u8").view(np.uint8).reshape(-1, 8).T
-    ]
-    return np.packbits(2 * np.hstack(votes) > shingles[:, None], bitorder="little").view("<i8")
+    firsts, votes = offsets_of(shingles), np.zeros((len(texts), 64))
+
+    # Shingles take many times the room of their text, so only some are spelled out at a time, however long it is.
+    for start in range(0, firsts[-1], SHINGLES_AT_ONCE):
+        numbers = np.arange(start, min(start + SHINGLES_AT_ONCE, firsts[-1]))
+        owners = np.searchsorted(firsts, numbers, "right") - 1
+        lengths = np.minimum(counts[owners], shingle_words)
+        members = words.take(ranges(offsets[owners] + numbers - firsts[owners], lengths))
+        hashes = xxh64(join_words(members, offsets_of(lengths)), SHINGLE_SEED)
+        votes[owners[0] : owners[-1] + 1] += _set_bits(hashes, owners - owners[0])
+    return np.packbits(2 * votes > shingles[:, None], bitorder="little").view("<i8")
 
 
 def fingerprint(text: Column, shingle_words: int = 3) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from recorte.llm import buckets, queries, simhash
 from recorte.llm.buckets import slabs
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import components, documents, odd_rows, prose, table_rows, words_of
+from tests.llm.corpus import ODD_TEXTS, components, documents, odd_rows, prose, table_rows, words_of
 
 
 def fingerprint_by_hand(text, size=3) -> int:
@@ -49,6 +49,15 @@ def test_odd_rows_and_near_copies(spark):
     assert_same_rows(unsigned(simhash.near_duplicates(documents(spark, rows)).collect()), expected)
 
 
+@pytest.mark.parametrize("at_once", [1, 7, 500])
+@pytest.mark.parametrize("size", [1, 3, 5])
+def test_a_fingerprint_is_the_same_wherever_its_shingles_are_cut_into_blocks(monkeypatch, at_once, size):
+    monkeypatch.setattr(simhash, "SHINGLES_AT_ONCE", at_once)
+    for texts in [*ODD_TEXTS, prose(2, 700), None], [None, ""]:
+        found = simhash._fingerprints(pa.array(texts, pa.string()), size).view(np.uint64)
+        assert found.tolist() == [fingerprint_by_hand(text, size) for text in texts]
+
+
 @pytest.mark.parametrize("distance", [1, 3, 4])
 def test_no_link_is_missed_in_crowded_buckets_or_along_chains(spark, monkeypatch, as_if_large, distance):
     monkeypatch.setattr(buckets, "ROWS_PER_SIDE", 16)
