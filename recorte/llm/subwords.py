@@ -5,7 +5,9 @@ seen shares most of them with the proper word. A text's vector is the average ov
 """
 
 import string
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -20,6 +22,10 @@ MULTIPLIER = np.uint32(0x9E3779B1)
 BLANK_WORDS = 30
 TRAINING_STEPS = 200
 LEARNING_RATE = 0.03
+# How many words are expanded at a time: into all their subwords, some twenty each, or into the few of a vocabulary.
+WORDS_PER_FULL_COUNT, WORDS_PER_KNOWN_COUNT = 1 << 17, 1 << 20
+
+SparseMatrix = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 def subword_hashes(words: pa.BinaryArray, wanted: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
@@ -53,17 +59,30 @@ def _by_word(values: np.ndarray, owners: np.ndarray, words: int) -> pa.ListArray
     return list_array(values[np.argsort(owners, kind="stable")], offsets_of(np.bincount(owners, minlength=words)))
 
 
-def counted(bags: pa.ListArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The bag, value and count of each distinct value in each bag."""
-    owners = pc.list_parent_indices(bags).to_numpy()
-    keys, counts = np.unique(owners << HASH_BITS | bags.flatten().to_numpy(), return_counts=True)
+def _counted(
+    words: pa.BinaryArray, offsets: np.ndarray, expand: Callable[[pa.BinaryArray], pa.ListArray], at_once: int
+) -> SparseMatrix:
+    """The text, value and count of each distinct value that the words of each text expand to, `at_once` at a time."""
+    keys = counts = np.empty(0, np.int64)
+    for start in range(0, len(words), at_once):
+        stretch = words.slice(start, at_once)
+        bags = joined_lists(expand(stretch), np.clip(offsets - start, 0, len(stretch)))
+        owners = pc.list_parent_indices(bags).to_numpy()
+        found, times = np.unique(owners << HASH_BITS | bags.flatten().to_numpy(), return_counts=True)
+        if len(keys):
+            found, place = np.unique(np.r_[keys, found], return_inverse=True)
+            times = np.bincount(place, np.r_[counts, times]).astype(np.int64)
+        keys, counts = found, times
     return keys >> HASH_BITS, keys & (1 << HASH_BITS) - 1, counts
 
 
-def hash_bags(texts: pa.Array, memo: list[pa.RecordBatch]) -> pa.ListArray:
-    """The hashes of all subwords of each text. `memo` is that of `encode_once`."""
-    words, offsets = split_words(texts)
-    return joined_lists(encode_once(words, lambda new: _by_word(*subword_hashes(new), len(new)), memo), offsets)
+def hash_counts(texts: pa.Array, memo: list[pa.RecordBatch]) -> SparseMatrix:
+    """The text, hash and count of each distinct subword of each text. `memo` is that of `encode_once`."""
+
+    def expand(words: pa.BinaryArray) -> pa.ListArray:
+        return encode_once(words, lambda new: _by_word(*subword_hashes(new), len(new)), memo)
+
+    return _counted(*split_words(texts), expand, WORDS_PER_FULL_COUNT)
 
 
 class Bagger:
@@ -74,10 +93,11 @@ class Bagger:
         self._is_known = np.zeros(1 << HASH_BITS, bool)
         self._is_known[vocabulary] = True
 
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    def __call__(self, texts: pa.Array) -> SparseMatrix:
         """A sparse matrix as text, subword, and how often the text has the subword per word."""
         words, offsets = split_words(texts)
-        text, subword, count = counted(joined_lists(encode_once(words, self._of_words, self._memo), offsets))
+        expand = partial(encode_once, encode=self._of_words, memo=self._memo)
+        text, subword, count = _counted(words, offsets, expand, WORDS_PER_KNOWN_COUNT)
         return text, subword, count / (np.diff(offsets) + BLANK_WORDS)[text]
 
     def _of_words(self, words: pa.BinaryArray) -> pa.ListArray:
@@ -105,7 +125,7 @@ class SubwordModel:
     weights: np.ndarray
     bias: np.ndarray
 
-    def probabilities(self, bags: tuple[np.ndarray, np.ndarray, np.ndarray], texts: int) -> np.ndarray:
+    def probabilities(self, bags: SparseMatrix, texts: int) -> np.ndarray:
         """For each text and class. Averaging is linear, so the embeddings can go through the weights before it."""
         return _softmax(_sparse_product(*bags, self.embeddings @ self.weights, texts) + self.bias)
 
@@ -123,7 +143,7 @@ class SubwordModel:
 def fit(
     vocabulary: np.ndarray,
     spreads: np.ndarray,
-    bags: tuple[np.ndarray, np.ndarray, np.ndarray],
+    bags: SparseMatrix,
     labels: np.ndarray,
     dimensions: int,
     seed: int,

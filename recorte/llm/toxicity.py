@@ -76,7 +76,7 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     """How often each subword occurs in a task's clean documents and in its toxic ones."""
     counts, memo = np.zeros((1 << subwords.HASH_BITS, 2), np.int32), []
     for batch in slices(batches, "text", COUNTING_SLICE_BYTES):
-        document, subword, count = subwords.counted(subwords.hash_bags(batch["text"], memo))
+        document, subword, count = subwords.hash_counts(batch["text"], memo)
         cells = 2 * subword + batch["toxic"].to_numpy()[document]
         np.add.at(counts.ravel(), cells, np.minimum(count, MOST_EVIDENCE_PER_DOCUMENT).astype(np.int32))
     seen = np.flatnonzero(counts.view(np.int64))
