@@ -33,6 +33,7 @@ def located_matches(text: Column, pattern: str) -> Column:
     """The leftmost non-overlapping matches of a pattern, each as `start`, exclusive `end` and `match`.
 
     Spark tells what matched but not where, so the places are summed from the lengths of the matches and their gaps.
+    A null text has no matches.
     """
 
     def locate(matches: Column) -> Column:

@@ -5,6 +5,8 @@ for its encoding, and those that pass are secrets too. What it takes to pass is
 encoding and length, so as to hold the share of false discoveries.
 """
 
+from string import ascii_letters, digits
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,9 +18,12 @@ PATTERN_KINDS = ["assign", "access", "hex"]
 KINDS = [*PATTERN_KINDS, "random"]
 ASSIGNMENT = r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 SHORTEST_ASSIGNED = 8
-ACCESS_KEY = r"AKIA[A-Z0-9]{12,}"
+ASSIGNED_VALUE = rf"""[:=]\x20*["']?[A-Za-z0-9+/_.=-]{{{SHORTEST_ASSIGNED}}}"""
+ACCESS_PREFIX = "AKIA"
+ACCESS_KEY = ACCESS_PREFIX + "[A-Z0-9]{12,}"
 HEX_KEY = r"[0-9a-f]{32,}"
-LONG_TOKEN = r"[A-Za-z0-9+/_-]{20,}"
+# Java looks a listed symbol up in one table, but tries ranges one after the other.
+LONG_TOKEN = f"[{ascii_letters}{digits}+/_-]{{20,}}"
 
 
 def _stratum(token: Column, encoding: Column) -> Column:
@@ -59,14 +64,18 @@ def _spans(text: Column, cuts: Column) -> Column:
         is_random = let(_tested(found.match), lambda test: test.p_value >= F.try_element_at(cuts, test.stratum))
         return ~found.match.rlike(rf"\A({ACCESS_KEY}|{HEX_KEY})\z") & is_random
 
-    spans = F.concat(
-        of_kind("assign", F.filter(located_matches(text, ASSIGNMENT), is_long_enough)),
-        of_kind("access", located_matches(text, ACCESS_KEY)),
-        of_kind("hex", located_matches(text, HEX_KEY)),
-        of_kind("random", F.filter(located_matches(text, LONG_TOKEN), is_new_and_random)),
-    )
+    # A pattern is tried only on texts with a part that each of its spans must have, and that is far cheaper to find.
+    def all_kinds(tokens: Column) -> Column:
+        assignments = located_matches(F.when(text.rlike(ASSIGNED_VALUE), text), ASSIGNMENT)
+        return F.concat(
+            of_kind("assign", F.filter(assignments, is_long_enough)),
+            of_kind("access", located_matches(F.when(text.contains(ACCESS_PREFIX), text), ACCESS_KEY)),
+            of_kind("hex", located_matches(F.when(F.size(tokens) > 0, text), HEX_KEY)),
+            of_kind("random", F.filter(tokens, is_new_and_random)),
+        )
+
     return F.transform(
-        F.sort_array(spans),
+        F.sort_array(let(located_matches(text, LONG_TOKEN), all_kinds)),
         lambda span: F.struct(F.lit(KINDS)[span.rank].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
 

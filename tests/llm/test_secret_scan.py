@@ -45,6 +45,14 @@ def test_the_patterns_find_what_a_regex_engine_does(spark):
     assert_same_rows(base, [(key, spans_by_hand(text)) for key, text in rows])
 
 
+def test_a_lone_secret_is_found_from_its_least_length_on(spark):
+    shortest = ["token=abcdefgh", "Secret' :  \"a.b.c.d.", "apikey=========", "AKIA" + "Q" * 12, "é" + "f" * 32]
+    rows = list(enumerate([*shortest, *(text[:-1] for text in shortest)]))
+    found = secret_scan.find_secrets(documents(spark, rows)).collect()
+    assert sorted(row.doc_id for row in found if row.secrets) == list(range(len(shortest)))
+    assert all(list(map(tuple, row.secrets)) == spans_by_hand(row.text) for row in found)
+
+
 def test_redaction_covers_every_span_and_nothing_else(spark):
     docs = documents(spark, tricky_rows())
     expected = []
