@@ -33,34 +33,45 @@ def train(
     docs: DataFrame,
     labels: DataFrame,
     max_examples: int = 20_000,
-    vocabulary_size: int = 4096,
     dimensions: int = 16,
     seed: int = 0,
 ) -> SubwordModel:
-    """Fit a model to the whole `text` of at most `max_examples` documents whose id has `toxic` 0 or 1 in `labels`.
+    """Fit a model to at most `max_examples` distinct, whole texts whose id has `toxic` 0 or 1 in `labels`.
 
-    The sample goes by a seeded hash of the id, so it does not depend on partitioning. Of all its subwords, the
-    `vocabulary_size` that point to toxicity most surely get embeddings. The rest count as zero vectors, which dilute
-    a text but never cancel its abuse. The two bounds limit what is collected.
+    The copies of a text are one example, with the label that most of them have, toxic in a tie. They are merged before
+    the sample is drawn, so they can neither fill it nor outvote other texts. The sample goes by a seeded hash of a
+    text's least id, so it does not depend on partitioning. Every subword that evidently points to toxicity gets an
+    embedding, and the hash space bounds their number. The rest count as zero vectors, which dilute a text but never
+    cancel its abuse.
 
     Null ids and other labels are ignored. An id with both labels is toxic, and one with several texts gives the one of
-    least hash. A null text is empty. With one class only, every score is that class's smoothed share; with none, 0.5.
+    least hash. A null text has no words, but is no copy of the empty one. With one class only, every score is that
+    class's smoothed share; with none, 0.5.
     """
-    chosen = materialize(
+    labelled = (
         labels.where(F.col("doc_id").isNotNull() & F.col("toxic").cast("int").isin(0, 1))
         .groupBy("doc_id")
         .agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
-        .withColumn("turn", F.xxhash64(F.lit(seed), "doc_id"))
+    )
+    digest = F.xxhash64(F.col("text").cast("string"))
+    texts = docs.select("doc_id", digest.alias("digest"), _readable(F.col("text")).alias("text"))
+    chosen = materialize(
+        texts.select("doc_id", "digest")
+        .join(labelled, "doc_id")
+        .groupBy("doc_id", "toxic")
+        .agg(F.min("digest").alias("digest"))
+        .groupBy("digest")
+        .agg(F.min("doc_id").alias("doc_id"), (F.avg("toxic") >= 0.5).cast("int").alias("toxic"))
+        .select("doc_id", "toxic", F.xxhash64(F.lit(seed), "doc_id").alias("turn"))
         .orderBy("turn")
         .limit(max_examples)
     )
     sample = stage(
-        docs.select("doc_id", _readable(F.col("text")).alias("text"))
-        .join(broadcast_if_small(chosen, max_examples), "doc_id")
+        texts.join(broadcast_if_small(chosen, max_examples), "doc_id")
         .groupBy("turn", "toxic")
-        .agg(F.min_by("text", F.xxhash64("text")).alias("text"))
+        .agg(F.min_by("text", "digest").alias("text"))
     )
-    vocabulary, spreads = _telling_subwords(sample, vocabulary_size)
+    vocabulary, spreads = _telling_subwords(sample)
     schema = "turn long, toxic int, subwords array<int>, shares array<double>"
     examples = sample.mapInArrow(partial(_as_bags, vocabulary=vocabulary), schema).toArrow().sort_by("turn")
     subword, share = (pc.list_flatten(examples[name]).to_numpy() for name in ("subwords", "shares"))
@@ -83,7 +94,7 @@ def _count_subwords(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
     yield pa.record_batch({"subword": seen, "clean": counts[seen, 0], "toxic": counts[seen, 1]})
 
 
-def _telling_subwords(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndarray]:
+def _telling_subwords(sample: DataFrame) -> tuple[np.ndarray, np.ndarray]:
     """The sorted hashes of the subwords that point to toxicity, and how large an embedding to expect of each."""
     totals = [F.sum(name).alias(name) for name in ("clean", "toxic")]
     counts = sample.mapInArrow(_count_subwords, "subword long, clean int, toxic int")
@@ -96,15 +107,13 @@ def _telling_subwords(sample: DataFrame, size: int) -> tuple[np.ndarray, np.ndar
     cells = (clean, 1 - rate), (toxic, rate)
     evidence = sum(F.when(n > 0, 2 * n * F.log(n / (share * (clean + toxic)))).otherwise(0) for n, share in cells)
     log_ratio = F.log1p(toxic / rate) - F.log1p(clean / (1 - rate))
-    best = (
+    telling = (
         counts.where((evidence > LEAST_EVIDENCE) & (log_ratio > 0))
-        .orderBy(evidence.desc(), "subword")
-        .limit(size)
         .select("subword", (PRIOR_WORDS * log_ratio * (1 - LEAST_EVIDENCE / evidence)).alias("spread"))
         .toArrow()
         .sort_by("subword")
     )
-    return best["subword"].to_numpy(), best["spread"].to_numpy()
+    return telling["subword"].to_numpy(), telling["spread"].to_numpy()
 
 
 def _as_bags(batches: Iterator[pa.RecordBatch], vocabulary: np.ndarray) -> Iterator[pa.RecordBatch]:

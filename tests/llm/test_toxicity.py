@@ -2,6 +2,7 @@
 
 import random
 import re
+import string
 import zlib
 
 import numpy as np
@@ -68,6 +69,40 @@ def test_training_depends_neither_on_partitioning_nor_on_repeated_rows(examples,
     assert np.array_equal(again.vocabulary, model.vocabulary) and np.allclose(again.embeddings, model.embeddings)
 
 
+def test_copies_of_a_text_are_one_example_with_the_label_of_most(spark, examples, model):
+    docs, labels = examples
+    copies = [(1000 + key, prose(1, 80)) for key in range(300)]
+    votes = spark.createDataFrame([(key, int(key % 10 == 0)) for key, _ in copies], LABELS)
+    again = toxicity.train(docs.union(documents(spark, copies)), labels.union(votes), max_examples=400)
+    assert np.array_equal(again.vocabulary, model.vocabulary) and np.allclose(again.embeddings, model.embeddings)
+
+
+def test_every_telling_subword_gets_an_embedding(spark):
+    draw = random.Random(0)
+    # These strings of letters are made up for the test, and stand for a large stock of insults.
+    insults = ["".join(draw.choices(string.ascii_lowercase, k=10)) for _ in range(300)]
+    rows = [(key, prose(key, 80) if key % 4 else " ".join(draw.sample(insults, 60))) for key in range(600)]
+    labels = spark.createDataFrame([(key, int(key % 4 == 0)) for key, _ in rows], LABELS)
+    clean = [text for key, text in rows if key % 4]
+    telling = np.setdiff1d(*(subwords.hash_counts(pa.array(texts), [])[1] for texts in (insults, clean)))
+    assert len(telling) > 8000
+    assert np.isin(telling, toxicity.train(documents(spark, rows), labels).vocabulary).all()
+
+
+def test_a_long_toxic_text_copied_over_a_third_of_the_rows_hides_no_other_abuse(spark, large_tables):
+    texts = dict(table_rows(large_tables, "documents", "doc_id", "text"))
+    training, held_out = [], []
+    for key, toxic in table_rows(large_tables, "labels", "doc_id", "toxic"):
+        (held_out if zlib.crc32(str(key).encode()) % 3 == 1 else training).append((key, texts[key], toxic))
+    longest, last = max((text for _, text, toxic in training if toxic), key=len), max(texts)
+    training += [(last + 1 + copy, longest, 1) for copy in range(len(training) // 2)]
+    labels = spark.createDataFrame([(key, toxic) for key, _, toxic in training], LABELS)
+    model = toxicity.train(documents(spark, training), labels)
+    abusive = [text for _, text, toxic in held_out if toxic and ABUSE_IN_TABLES.search(text)]
+    assert (scores(model, abusive) >= 0.7).mean() >= 0.97
+    assert (scores(model, [text for _, text, toxic in held_out if not toxic]) >= 0.7).mean() <= 0.005
+
+
 def test_odd_rows_are_scored_and_kept(spark, model):
     docs = documents(spark, [*odd_rows(), (70, sprinkled(70, INSULTS))]).withColumn("score", F.lit("x"))
     scored = toxicity.with_scores(docs, model)
