@@ -19,6 +19,22 @@ ENCODINGS = {
     "base64": "+/" + digits + ascii_uppercase + ascii_lowercase,
     "base64url": "-" + digits + ascii_uppercase + "_" + ascii_lowercase,
 }
+# Tokens without a digit have alphabets of their own, so that words and names do not raise the cuts of the others.
+LETTER_ENCODINGS = {
+    "lower letters": ascii_lowercase,
+    "upper letters": ascii_uppercase,
+    "letters": ascii_uppercase + ascii_lowercase,
+    "base64 letters": "+/" + ascii_uppercase + ascii_lowercase,
+    "base64url letters": "-" + ascii_uppercase + "_" + ascii_lowercase,
+}
+# Each letter with those that commonly follow it in the languages of western Europe.
+FOLLOWERS = dict(
+    entry.split(":")
+    for entry in """
+        a:cdilmnrstu b:aeo c:aehiot d:aeio e:acdeilmnrstu f:eio g:ae h:aeiot i:acdelmnost k:e l:aeilo m:aeio
+        n:acdegiost o:cdflmnrstu p:aeor q:u r:aeiost s:acehiostu t:aehiorstu u:aeilmnrst v:aei w:aei
+    """.split()
+)
 # A short token says little about single symbols, but words and names fill these classes very unevenly.
 SYMBOL_CLASSES = [digits, ascii_uppercase, "aeiou", "bcdfghjklmnpqrstvwxyz", "+/-_"]
 # The p-values at which a cut can be made.
@@ -26,9 +42,13 @@ LEVELS = [0.0, 1e-12, 1e-9, 1e-6, 1e-5, 1e-4, 3e-4, 0.001, 0.003, 0.01, 0.02, 0.
 
 
 def encoding_of(token: Column) -> Column:
-    """The smallest encoding that can write a token. Null if none can, or it lacks a digit or a letter, like a word."""
-    fitting = [F.when(token.rlike(rf"\A[{alphabet}]+\z"), name) for name, alphabet in ENCODINGS.items()]
-    return F.when(token.rlike("[0-9]") & token.rlike("[A-Za-z]"), F.coalesce(*fitting))
+    """The smallest encoding that can write a token. Null if none can, or it has no letter, like a number or a rule."""
+
+    def smallest(encodings: dict[str, str]) -> Column:
+        return F.coalesce(*(F.when(token.rlike(rf"\A[{alphabet}]+\z"), name) for name, alphabet in encodings.items()))
+
+    fitting = F.when(token.rlike("[0-9]"), smallest(ENCODINGS)).otherwise(smallest(LETTER_ENCODINGS))
+    return F.when(token.rlike("[A-Za-z]"), fitting)
 
 
 def _normal_tail(z: Column) -> Column:
@@ -61,7 +81,10 @@ def _chi_squared(token: Column, alphabet: Column, cells: Column) -> Column:
 def _uniformity(token: Column, alphabet: Column) -> Column:
     """The p-values of the chi-squared tests between classes of symbols, and between the symbols within them."""
     symbols = F.split(alphabet, "")
-    members = F.transform(F.lit(SYMBOL_CLASSES), lambda kind: F.array_intersect(F.split(kind, ""), symbols))
+    # Capitals alone would be a single class, so there it is they that are parted into vowels and consonants.
+    swapped = F.lit([kind.swapcase() for kind in SYMBOL_CLASSES])
+    kinds = F.when(alphabet == ascii_uppercase, swapped).otherwise(F.lit(SYMBOL_CLASSES))
+    members = F.transform(kinds, lambda kind: F.array_intersect(F.split(kind, ""), symbols))
     within = F.transform(members, lambda own: F.array_join(own, ""))
     overall = _chi_squared(token, alphabet, symbols)
 
@@ -101,7 +124,7 @@ def _order(token: Column, alphabet: Column) -> Column:
 
 def battery(token: Column, encoding: Column) -> Column:
     """The p-values of four nearly independent tests: uniform classes, uniform symbols, runs, serial correlation."""
-    alphabets = F.create_map(*(F.lit(part) for pair in ENCODINGS.items() for part in pair))
+    alphabets = F.create_map(*(F.lit(part) for pair in (ENCODINGS | LETTER_ENCODINGS).items() for part in pair))
     return let(alphabets[encoding], lambda alphabet: F.concat(_uniformity(token, alphabet), _order(token, alphabet)))
 
 
@@ -111,6 +134,43 @@ def combined(p_values: Column) -> Column:
     return let(evidence, lambda x: F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
 
 
+def _common_pair_chances(alphabet: str) -> list[float]:
+    """The chances that two random symbols are a pair in `FOLLOWERS`, and that three are two such pairs."""
+    symbols = alphabet.lower()
+    after = [sum(other in FOLLOWERS.get(symbol, "") for other in symbols) for symbol in symbols]
+    before = [sum(symbol in FOLLOWERS.get(other, "") for other in symbols) for symbol in symbols]
+    return [sum(after) / len(symbols) ** 2, math.sumprod(before, after) / len(symbols) ** 3]
+
+
+def _spelling(token: Column, encoding: Column) -> Column:
+    """The p-value of how many neighbouring letters are pairs common in words. Null for an encoding with digits."""
+    entries = [(name, _common_pair_chances(alphabet)) for name, alphabet in LETTER_ENCODINGS.items()]
+    pattern = "|".join(f"{letter}(?=[{followers}])" for letter, followers in FOLLOWERS.items())
+    steps = F.octet_length(token) - 1
+
+    def test(chances: Column) -> Column:
+        one, two = chances[0], chances[1]
+        variance = steps * one * (1 - one) + 2 * (steps - 1) * (two - one * one)
+        excess = F.regexp_count(token, F.lit(f"(?i){pattern}")) - steps * one
+        return F.when(chances.isNotNull(), _normal_tail(excess / F.sqrt(variance)))
+
+    return let(F.try_element_at(F.create_map(*(F.lit(part) for entry in entries for part in entry)), encoding), test)
+
+
+def p_value(token: Column, encoding: Column) -> Column:
+    """One p-value for a token, which is about uniform for random ones.
+
+    The battery alone cannot tell twenty random letters from a long word. So a token without digits also has its
+    spelling tested, and the smaller p-value counts, corrected for there being two (Šidák, 1967).
+    """
+
+    def overall(both: Column) -> Column:
+        least = F.array_min(both)
+        return F.when(both[1].isNull(), least).otherwise(least * (2 - least))
+
+    return let(F.array(combined(battery(token, encoding)), _spelling(token, encoding)), overall)
+
+
 def cuts(tested: DataFrame, false_discovery_rate: float, dismissal_rate: float) -> DataFrame:
     """For each `stratum` of tokens with a `p_value`, the `cut` from which a token counts as random.
 

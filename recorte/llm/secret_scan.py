@@ -35,7 +35,7 @@ def _tested(token: Column) -> Column:
     """A token's `stratum` and `p_value`; null if it has no encoding."""
 
     def test(encoding: Column) -> Column:
-        p_value = randomness.combined(randomness.battery(token, encoding))
+        p_value = randomness.p_value(token, encoding)
         result = F.struct(_stratum(token, encoding).alias("stratum"), p_value.alias("p_value"))
         return F.when(encoding.isNotNull(), result)
 
@@ -43,7 +43,7 @@ def _tested(token: Column) -> Column:
 
 
 def _corpus_cuts(texts: DataFrame, false_discovery_rate: float, dismissal_rate: float) -> Column:
-    """A map from stratum to cut, of at most 8 x 27 entries. Each token counts once, however often it was copied."""
+    """A map from stratum to cut, of at most 13 x 27 entries. Each token counts once, however often it was copied."""
     tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("token")).distinct()
     tested = tokens.select(F.inline(F.array_compact(F.array(_tested(F.col("token"))))))
     cuts = randomness.cuts(tested, false_discovery_rate, dismissal_rate).collect()

@@ -4,6 +4,7 @@ import hashlib
 import random
 import re
 import uuid
+from string import ascii_letters, ascii_lowercase, ascii_uppercase
 
 import numpy as np
 import pytest
@@ -79,6 +80,20 @@ def test_random_keys_are_found_and_look_alikes_are_not(spark):
     assert np.count_nonzero(flagged >= len(keys)) <= 0.02 * len(flagged)
 
 
+def test_keys_without_a_digit_are_redacted_and_long_words_are_not(spark):
+    draw = random.Random(4)
+    alphabets = [ascii_lowercase, ascii_uppercase, ascii_letters, ascii_letters + "+/", ascii_letters + "-_"]
+    # These keys are made up for the test.
+    keys = ["".join(draw.choices(each, k=length)) for each in alphabets for length in [20, 24, 40, 90] * 50]
+    words = ["internationalization", "inconstitucionalissimamente", "Rechtsschutzversicherung", "ELECTROENCEPHALOGRAM"]
+    words += ["AbstractSingletonProxyFactory", "valor_remuneracao_media", "/usr/local/share/fonts", "x" * 40, "-" * 40]
+    rows = [(at, f"use {token}, then stop") for at, token in enumerate(keys + words)]
+    found = dict(secret_scan.redact_secrets(documents(spark, rows)).collect())
+    redacted = np.array([found[at] == "use [SECRET], then stop" for at in range(len(keys))])
+    assert redacted.reshape(len(alphabets), -1).mean(axis=1).min() >= 0.97
+    assert all(found[at] == text for at, text in rows[len(keys) :])
+
+
 def battery_of(spark, tokens, encoding):
     frame = documents(spark, list(enumerate(tokens))).orderBy("doc_id")
     tests = frame.select(randomness.battery(F.col("text"), F.lit(encoding)).alias("tests"))
