@@ -5,10 +5,10 @@ the same words at some position, and a hash rolled over all positions is sure to
 both sides by comparing the text itself, as far as the neighbouring anchors. The extended hits of a repeat overlap, and
 join into the maximal one. Hashes only ever propose, so the result is exact.
 
-The texts are shuffled once, into shards. Shards and hash buckets then exchange parcels of fixed-size records:
+The texts are shuffled once, into shards. Shards and hash buckets then exchange hashes as columns, and text in parcels:
 
 1. A shard sends the hashes of its blocks and of all its positions.
-2. A bucket indexes the blocks, probes them, and sends back the hashes that hit.
+2. Spark matches the positions with the blocks, spilling if it must, and sends back the hashes that hit.
 3. A shard sends the distinct excerpts around its hits, and a note to itself of where they lie.
 4. A bucket extends the hits, and sends back the stretches that an earlier document has.
 5. A shard joins the stretches and removes them.
@@ -22,7 +22,7 @@ from collections.abc import Callable, Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
@@ -43,8 +43,7 @@ RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string, copies long"
 )
 # A mark is twice the occurrences in a shard, counted up to MANY, plus one if any of them is a block.
-PROBE = np.dtype([("hash", "<u4"), ("mark", "u1")])
-HIT = np.dtype([("hash", "<u4"), ("common", "?")])
+PROBES = "address long, bucket long, hashes array<int>, marks array<byte>"
 # `start` is where the anchor lies in the excerpt, but in a shard's note to itself where the excerpt lies in the shard.
 EXCERPT = np.dtype([("number", "<u4"), ("start", "<u4"), ("first_id", "<i8"), ("last_id", "<i8")])
 # Words of an excerpt that the document `first_id` has too. One without a length is a note that has come back.
@@ -87,9 +86,8 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20
     def at_shards(mail: GroupedData, step: Callable, schema: str) -> DataFrame:
         return shards.cogroup(mail).applyInArrow(lambda rows, parcels: step(_Shard(rows), parcels), schema)
 
-    probes = shards.applyInArrow(lambda rows: search.announce(_Shard(rows)), PARCELS)
-    hits = at_buckets(search.probes.deliver(probes), search.probe)
-    excerpts = at_shards(search.hits.deliver(hits), search.excerpt, PARCELS)
+    probes = shards.applyInArrow(lambda rows: search.announce(_Shard(rows)), PROBES)
+    excerpts = at_shards(search.probe(probes).groupBy("address"), search.excerpt, PARCELS)
     stretches = at_buckets(search.excerpts.deliver(excerpts), search.extend)
     cleaned = at_shards(search.stretches.deliver(stretches), search.remove, RESULT)
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
@@ -156,7 +154,6 @@ class _AnchorSearch:
     """The five steps, in their order."""
 
     def __init__(self, window: int, shards: int, buckets: int):
-        self.probes, self.hits = Route(PROBE, shards), Route(HIT, shards)
         self.excerpts, self.stretches = Route(EXCERPT, shards), Route(STRETCH, shards)
         self._window, self._buckets = window, buckets
         self._block = (window + 1) // 2
@@ -178,25 +175,38 @@ class _AnchorSearch:
         lasts = np.flatnonzero(np.diff(marked >> 1, append=-1))
         marks = 2 * np.minimum(np.diff(lasts, prepend=-1), MANY) + (marked[lasts] & 1)
         keys = marked[lasts] >> 1
-        return self.probes.send(shard.address, keys >> 32, keys, marks)
-
-    def probe(self, bucket: int, parcels: pa.Table) -> pa.Table:
-        probes, senders, _ = self.probes.receive(parcels)
-        hashes = probes["hash"].copy()
-        found = pc.index_in(hashes, value_set=pa.array(hashes[probes["mark"] & 1 == 1]))
-        at, block = np.flatnonzero(found.is_valid()), found.drop_null().to_numpy()
-        counts = (probes["mark"][at] >> 1).astype(np.int64)
-        occurrences = np.bincount(block, np.where(counts == MANY, COMMON_ANCHOR, counts))[block]
+        buckets, counts = np.unique(keys >> 32, return_counts=True)
+        return pa.table(
+            {
+                "address": np.full(len(buckets), shard.address),
+                "bucket": buckets,
+                "hashes": list_array(keys.astype(np.int32), offsets_of(counts)),
+                "marks": list_array(marks.astype(np.int8), offsets_of(counts)),
+            }
+        )
+
+    def probe(self, probes: DataFrame) -> DataFrame:
+        """Each `key` that hits a block, with the `address` of each shard that has it, and whether it is `common`."""
+        # There is a hash for every word, so they cross the shuffle in arrays, and become rows only after it.
+        rows = probes.repartition(self._buckets, "bucket").select(
+            "address", "bucket", F.inline(F.arrays_zip("hashes", "marks")).alias("hash", "mark")
+        )
+        same, count = Window.partitionBy("hash", "bucket"), F.shiftright(F.col("mark").bitwiseAND(0xFF), 1)
+        matched = rows.select(
+            "address",
+            F.shiftleft("bucket", 32).bitwiseOR(F.col("hash").bitwiseAND(0xFFFFFFFF)).alias("key"),
+            F.max(F.col("mark").bitwiseAND(1)).over(same).alias("is_block"),
+            F.sum(F.when(count == MANY, COMMON_ANCHOR).otherwise(count)).over(same).alias("occurrences"),
+        )
         # A block always finds itself.
-        at, occurrences = at[occurrences > 1], occurrences[occurrences > 1]
-        return self.hits.send(bucket, senders[at], hashes[at], occurrences >= COMMON_ANCHOR)
+        hits = matched.where((F.col("is_block") == 1) & (F.col("occurrences") > 1))
+        return hits.select("address", "key", (F.col("occurrences") >= COMMON_ANCHOR).alias("common"))
 
-    def excerpt(self, shard: _Shard, parcels: pa.Table) -> pa.Table:
-        hits, buckets, _ = self.hits.receive(parcels)
+    def excerpt(self, shard: _Shard, hits: pa.Table) -> pa.Table:
         positions, keys, _ = self._anchors(shard)
-        found = pc.index_in(keys, value_set=pa.array(buckets << 32 | hits["hash"]))
+        found, buckets = pc.index_in(keys, value_set=hits["key"].combine_chunks()), hits["key"].to_numpy() >> 32
         anchors, hit = positions[np.flatnonzero(found.is_valid())], found.drop_null().to_numpy()
-        document, common = shard.document_at(anchors), hits["common"][hit]
+        document, common = shard.document_at(anchors), hits["common"].to_numpy()[hit]
         starts = np.maximum(anchors - self._reach, shard.offsets[document])
         stops = np.minimum(anchors + self._window, shard.offsets[document + 1])
 

@@ -65,16 +65,14 @@ def test_odd_rows_and_clashing_columns(spark):
     assert_exact(documents(spark, []), [])
 
 
-def test_a_common_anchor_is_spread_over_the_buckets_and_copies_are_sent_once():
+def test_a_common_anchor_is_spread_over_the_buckets_and_copies_are_sent_once(spark):
     search = substrings._AnchorSearch(13, shards=1, buckets=16)
     texts = [f"{prose(key, 7)} the same seven words in every text {prose(-key, 9)} ".encode() for key in range(1, 301)]
 
     def excerpts_by_bucket(copies: int) -> list[int]:
         rows = len(texts) * copies
         shard = substrings._Shard(pa.table({"doc_id": range(rows), "text": texts * copies, "address": [0] * rows}))
-        probes = search.announce(shard)
-        hits = [search.probe(bucket, probes.slice(at, 1)) for at, bucket in enumerate(probes["address"].to_pylist())]
-        sent = search.excerpt(shard, pa.concat_tables(hits))
+        sent = search.excerpt(shard, search.probe(spark.createDataFrame(search.announce(shard))).toArrow())
         return [len(search.excerpts.receive(sent.slice(bucket, 1)).records) for bucket in range(16)]
 
     assert max(excerpts_by_bucket(1)) < 1.5 * np.mean(excerpts_by_bucket(1))
@@ -83,7 +81,7 @@ def test_a_common_anchor_is_spread_over_the_buckets_and_copies_are_sent_once():
 
 def test_among_a_million_groups_a_sender_still_makes_few_parcels():
     receivers = np.random.default_rng(0).integers(10**6, size=200_000)
-    assert len(parcels.Route(substrings.HIT, 10**6).send(7, receivers, receivers, True)) == 1000
+    assert len(parcels.Route(substrings.STRETCH, 10**6).send(7, receivers, receivers, 0, 0, 0)) == 1000
 
 
 def test_the_texts_are_shuffled_once(spark, tables):
@@ -93,5 +91,12 @@ def test_the_texts_are_shuffled_once(spark, tables):
     assert plan.count("FileScan") == 1
 
 
+def test_anchors_are_matched_by_spark_and_not_in_a_python_task(spark):
+    result = substrings.remove_repeats(documents(spark, [(key, prose(0, 40)) for key in range(2)]))
+    plan = result._jdf.queryExecution().optimizedPlan().toString()
+    # One step announces a shard's hashes, and one extends the hits.
+    assert plan.count("FlatMapGroupsInArrow") == 2 and "Window" in plan
+
+
 def test_the_query_matches_its_sql(spark, tables):
     assert_matches_sql(spark, queries.repeated_passages, tables)
