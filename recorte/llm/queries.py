@@ -5,9 +5,11 @@ from pyspark.sql import functions as F
 
 from recorte.llm import (
     byte_bpe,
+    lexical_search,
     mixing,
     recipe,
     secret_scan,
+    sharding,
     simhash,
     substrings,
     token_files,
@@ -18,9 +20,10 @@ from recorte.llm import (
 from recorte.llm.top_k import top_k
 from recorte.llm.vectors import quantise
 from recorte.sources.tables import Sources
-from recorte.workspace import new_folder
+from recorte.workspace import new_folder, stage
 
 QUERY_STRIDE, NEIGHBOURS, QUANTISATION_SCALE = 50, 5, 256
+SHARDS, SEARCH_RESULTS = 16, 20
 
 
 def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -108,3 +111,26 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
         "score",
         (F.col("score") >= recipe.TOXIC_FROM).cast("int").alias("predicted"),
     )
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document written to one of 16 shards of equal bytes and read back: its size, checksum, shard and place."""
+    corpus = sharding.ShardedCorpus(spark, new_folder(spark, "shards"))
+    corpus.write(Sources(spark, folder).table("documents"), SHARDS)
+    return corpus.read().select(
+        "doc_id",
+        sharding.record_size().alias("size"),
+        F.coalesce(F.crc32("text"), F.lit(0)).alias("text_crc32"),
+        F.lit("bytes").alias("law"),
+        "shard",
+        F.col("position").alias("slot"),
+        F.lit(None).cast("int").alias("grown_shard"),
+        "virtual_slot",
+    )
+
+
+def benchmark_search(spark: SparkSession, folder: str) -> DataFrame:
+    """For every benchmark item, the 20 documents that match it best by BM25, where a leak of it would be found."""
+    sources = Sources(spark, folder)
+    index = stage(lexical_search.build_index(sources.table("documents")))
+    return lexical_search.search(index, sources.table("benchmark"), SEARCH_RESULTS)

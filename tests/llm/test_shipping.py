@@ -3,10 +3,24 @@ import sys
 
 from pyspark import cloudpickle
 
-from recorte.llm import byte_bpe, simhash, substrings, token_files, top_k, toxicity, vector_dedup, web_archives
+from recorte.llm import (
+    byte_bpe,
+    lexical_search,
+    periodic_runs,
+    simhash,
+    substrings,
+    token_files,
+    top_k,
+    toxicity,
+    vector_dedup,
+    web_archives,
+)
 
 TASK_CODE = [
     byte_bpe._Encoder,
+    lexical_search._index,
+    lexical_search._search_segments,
+    periodic_runs._collapse,
     simhash._fingerprints,
     substrings._AnchorSearch,
     token_files._encode_documents,
