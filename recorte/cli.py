@@ -5,14 +5,23 @@ import logging
 import sys
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte import __version__
 from recorte.errors import RecorteError, StoreError
+from recorte.functions.names import cell_path
 from recorte.jobs.export import export_store, verify_export
+from recorte.jobs.fleet_extract import extract_stores
 from recorte.jobs.project import JOBS, Project
+from recorte.operators.inventory import well_named
 from recorte.session import build_session
+from recorte.sinks.pool import Pool
+from recorte.sources.mirror import Mirror, open_sources
+from recorte.sources.tables import Sources
+from recorte.stores import gathering
+from recorte.stores.replicas import FileFolder
+from recorte.stores.sealing import DEFAULT_RANGE_BYTES, Seal
 from recorte.workspace import materialize
 
 
@@ -21,6 +30,7 @@ def _parser() -> argparse.ArgumentParser:
     project.add_argument("--root", default=".", help="the store, with config.json and the list in it (default: here)")
     project.add_argument("--sources", help="the folder with the source tables, as <table>.parquet")
     project.add_argument("--municipalities", nargs="+", default=(), metavar="CODE", help="used without a list file")
+    project.set_defaults(run=_on_project)
 
     parser = argparse.ArgumentParser(prog="recorte", description="Municipal extracts of labour and company microdata.")
     parser.add_argument("--version", action="version", version=__version__)
@@ -33,6 +43,27 @@ def _parser() -> argparse.ArgumentParser:
     export.add_argument("target", help="a new folder")
     commands.add_parser("verify", parents=[project], help="check a received export against its manifest")
     commands.add_parser("settings", parents=[project], help="check the settings and the list, and show them")
+    estimate = commands.add_parser("estimate", parents=[project], help="show what each batch reads of the sources")
+    estimate.add_argument("job", nargs="?", default="all", choices=JOBS)
+
+    mirror = commands.add_parser("mirror", help="copy the sources by period and in key order, for faster extracts")
+    mirror.add_argument("sources", help="the folder with the source tables")
+    mirror.add_argument("target", help="the mirror, to be given as --sources from then on")
+    mirror.set_defaults(run=_mirror)
+    fleet = commands.add_parser("fleet", help="run the pending extracts of many stores into one pool")
+    fleet.add_argument("stores", help="the folder whose subfolders are the stores")
+    fleet.add_argument("sources", help="the folder with the source tables, or a mirror")
+    fleet.add_argument("pool", help="the folder of the pool")
+    fleet.set_defaults(run=_fleet)
+    seal = commands.add_parser("seal", help="store the digests of the byte ranges of all files in a folder")
+    seal.add_argument("original")
+    seal.add_argument("seal", help="a folder outside the original")
+    seal.add_argument("--range-bytes", type=int, default=DEFAULT_RANGE_BYTES)
+    seal.set_defaults(run=_seal)
+    repair = commands.add_parser("repair", help="name the damaged ranges of a replica, and mend a copy of it")
+    for name in ("seal", "replica", "original", "target"):
+        repair.add_argument(name)
+    repair.set_defaults(run=_repair)
     return parser
 
 
@@ -47,25 +78,57 @@ def _require_intact(cells: DataFrame) -> None:
         raise StoreError("\n".join(["The export is damaged.", *(f"{cell.status}: {cell.arquivo}" for cell in faults)]))
 
 
+def _on_project(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    project = Project.load(spark, arguments.root, arguments.sources, arguments.municipalities)
+    if arguments.command == "settings":
+        print(f"{project.cohort.size} municipalities in {project.cohort.batch_count} batches; {project.settings}")
+    elif arguments.command == "validate":
+        _show_totals(project.validate(), "files")
+    elif arguments.command == "export":
+        _show_totals(export_store(project.store, project.cohort, project.settings, arguments.target), "files")
+    elif arguments.command == "verify":
+        _require_intact(materialize(verify_export(spark, arguments.root)))
+    elif arguments.command == "estimate":
+        project.estimate(arguments.job).orderBy(F.desc("bytes"), "tipo", "lote").show(truncate=False)
+    elif arguments.dry_run:
+        project.run(arguments.job, dry_run=True).show(truncate=False)
+    else:
+        _show_totals(project.run(arguments.job), "cells")
+
+
+def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    parts = Mirror.create(Sources(spark, arguments.sources), arguments.target).parts()
+    _show_totals(parts.withColumnRenamed("tabela", "tipo"), "files")
+
+
+def _fleet(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    files = gathering.gather_files(spark, arguments.stores)
+    stores, sources = materialize(gathering.store_settings(files)), open_sources(spark, arguments.sources)
+    held = well_named(files).select("id_acervo", cell_path().alias("arquivo"))
+    cells = extract_stores(sources, stores, held, Pool(spark, arguments.pool))
+    cells.groupBy("tipo", "outcome").count().orderBy("tipo", "outcome").show(truncate=False)
+
+
+def _seal(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    seal = Seal.create(FileFolder.at(spark, arguments.original), arguments.seal, arguments.range_bytes)
+    print(f"{seal.files.count()} files sealed")
+
+
+def _repair(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    seal, replica = Seal(spark, arguments.seal), FileFolder.at(spark, arguments.replica)
+    damage = materialize(seal.damage(replica))
+    damage.orderBy("arquivo", "range").show(truncate=False)
+    seal.mend(replica, damage, FileFolder.at(spark, arguments.original), arguments.target)
+    print(f"{damage.count()} damaged range(s) mended")
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command. Returns 1, after a message, if the job refused to start or one of its checks failed."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger("recorte").setLevel(logging.INFO)
     try:
-        project = Project.load(build_session(), arguments.root, arguments.sources, arguments.municipalities)
-        if arguments.command == "settings":
-            print(f"{project.cohort.size} municipalities in {project.cohort.batch_count} batches; {project.settings}")
-        elif arguments.command == "validate":
-            _show_totals(project.validate(), "files")
-        elif arguments.command == "export":
-            _show_totals(export_store(project.store, project.cohort, project.settings, arguments.target), "files")
-        elif arguments.command == "verify":
-            _require_intact(materialize(verify_export(project.store.spark, arguments.root)))
-        elif arguments.dry_run:
-            project.run(arguments.job, dry_run=True).show(truncate=False)
-        else:
-            _show_totals(project.run(arguments.job), "cells")
+        arguments.run(build_session(), arguments)
     except RecorteError as error:
         print(f"recorte: {error}", file=sys.stderr)
         return 1

@@ -33,5 +33,9 @@ class CoverageWarning(RuntimeWarning):
     """A municipality has no record in a period, and the extract goes on."""
 
 
+class MisplacedWarning(RuntimeWarning):
+    """An adopted cell holds municipalities that are not in its batch, so it was written under another list."""
+
+
 class StoreError(RecorteError, RuntimeError):
     """A store or a stored table is not in the state it should be."""

@@ -2,7 +2,7 @@
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType
+from pyspark.sql.types import FractionalType, IntegralType
 
 from recorte.functions.text import is_digits, matches, zero_pad
 
@@ -28,8 +28,11 @@ def has_numeric_codes(records: DataFrame) -> bool:
 
 
 def municipality_code(records: DataFrame) -> Column:
-    """The `id_municipio` of `records` as text. An integer gets its leading zeros back."""
+    """The `id_municipio` of `records` as text. A whole number gets its leading zeros back."""
     code = F.col("id_municipio")
+    if isinstance(records.schema["id_municipio"].dataType, FractionalType):
+        whole = code.try_cast("long")
+        return F.when(whole == code, zero_pad(whole, MUNICIPALITY_DIGITS)).otherwise(code.cast("string"))
     return zero_pad(code, MUNICIPALITY_DIGITS) if has_numeric_codes(records) else code.cast("string")
 
 

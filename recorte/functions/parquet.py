@@ -4,25 +4,37 @@ Spark has no function for this, so Arrow parses the footer. It is cut out of the
 large the file, only those few kilobytes reach Python.
 """
 
+import itertools
 from collections.abc import Callable
 from typing import Any
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.errors import PySparkTypeError
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import LongType, StructField, StructType, TimestampType
+
+from recorte.frames import column
+from recorte.functions.codes import MUNICIPALITY_DIGITS
+from recorte.functions.instants import from_nanoseconds
 
 # What Arrow raises on bytes that are no Parquet file, depending on where the damage lies.
 DAMAGE = (pa.ArrowInvalid, pa.ArrowNotImplementedError, OSError, UnicodeDecodeError)
 
 COUNTS = pa.struct({"linhas": pa.int64(), "row_groups": pa.int32(), "colunas": pa.int32()})
 LEAVES = pa.list_(pa.struct({"column_name": pa.string(), "physical_type": pa.string()}))
+ROW_GROUPS = pa.list_(
+    pa.struct({"min_key": pa.string(), "max_key": pa.string(), "linhas": pa.int64(), "bytes": pa.int64()})
+)
+# The range that holds every municipality code.
+ANY_CODE = ("", chr(0x10FFFF))
 
 # A file ends with its footer, the footer's length as four little-endian bytes, and a mark of four bytes.
 TRAILER_BYTES = 8
 SPARK_SCHEMA_KEY = b"org.apache.spark.sql.parquet.row.metadata"
+NANOSECONDS = "nanoseconds"
 
 
 def parse_footer(tail: bytes | None) -> pq.FileMetaData | None:
@@ -43,19 +55,65 @@ def leaves_of(footer: pq.FileMetaData | None) -> list[tuple[str, str]] | None:
     return None if footer is None else [(leaf.path, leaf.physical_type) for leaf in footer.schema]
 
 
-def spark_schema_of(footer: pq.FileMetaData | None) -> str | None:
-    """The schema, as JSON, under which Spark can read a file, if any. It cannot read a column that has no type."""
+def row_groups_of(footer: pq.FileMetaData | None, size: int) -> list[tuple]:
+    """Each row group's range of municipality codes, its rows, and its share of a file of `size` bytes."""
     if footer is None:
+        return [(*ANY_CODE, None, size)]
+    groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
+    chunks = [{(chunk := group.column(at)).path_in_schema: chunk for at in range(group.num_columns)} for group in groups]
+    ends = list(itertools.accumulate(sum(chunk.total_compressed_size for chunk in own.values()) for own in chunks))
+    shares = [stop - start for start, stop in itertools.pairwise([0, *(size * end // (ends[-1] or 1) for end in ends)])]
+    described = zip(groups, chunks, shares, strict=True)
+    return [(*_code_range(own.get("id_municipio")), group.num_rows, share) for group, own, share in described]
+
+
+def _code_range(chunk: pq.ColumnChunkMetaData | None) -> tuple[str | None, str | None]:
+    if chunk is None or (facts := chunk.statistics) is None:
+        return ANY_CODE
+    if not facts.has_min_max:
+        return (None, None) if facts.null_count == chunk.num_values else ANY_CODE
+    if type(facts.min) is int:
+        clamped = (min(max(end, 0), 10**MUNICIPALITY_DIGITS - 1) for end in (facts.min, facts.max))
+        return tuple(str(end).zfill(MUNICIPALITY_DIGITS) for end in clamped)
+    return (facts.min, facts.max) if isinstance(facts.min, str) else ANY_CODE
+
+
+def spark_schema_of(file: pq.ParquetFile) -> str | None:
+    """The schema, as JSON, under which Spark can read a file, if any. It cannot read a column that has no type.
+
+    Nor can it read nanoseconds as times. They are read as numbers, and marked for `with_decoded_times`.
+    """
+    footer = file.metadata
+    # Arrow keeps Spark's note of the schema when it rewrites a file, even if it changes the types.
+    if (footer.created_by or "").startswith("parquet-mr") and SPARK_SCHEMA_KEY in (footer.metadata or {}):
+        return footer.metadata[SPARK_SCHEMA_KEY].decode()
+    typed = [field for field in file.schema_arrow if not pa.types.is_null(field.type)]
+    if any(pa.types.is_nested(field.type) and "timestamp[ns" in str(field.type) for field in typed):
         return None
-    if written := (footer.metadata or {}).get(SPARK_SCHEMA_KEY):
-        return written.decode()
-    typed = pa.schema(field for field in footer.schema.to_arrow_schema() if not pa.types.is_null(field.type))
     try:
-        return from_arrow_schema(typed, prefer_timestamp_ntz=True).json()
+        return StructType([_spark_field(file, field) for field in typed]).json()
     except PySparkTypeError:
         return None
 
 
+def _spark_field(file: pq.ParquetFile, field: pa.Field) -> StructField:
+    if not pa.types.is_timestamp(field.type) or field.type.unit != "ns":
+        return StructField(field.name, from_arrow_type(field.type, prefer_timestamp_ntz=True))
+    if dict(leaves_of(file.metadata))[field.name] == "INT96":
+        return StructField(field.name, TimestampType())
+    parts = (part[0].cast(pa.int64()) for part in file.iter_batches(columns=[field.name], use_threads=False))
+    is_finer = file.metadata.num_rows > 0 and any((part.drop_null().to_numpy() % 1000).any() for part in parts)
+    about = {"is_zoned": field.type.tz is not None, "is_finer": is_finer}
+    return StructField(field.name, LongType(), metadata={NANOSECONDS: about})
+
+
+def with_decoded_times(records: DataFrame) -> DataFrame:
+    """Turn the columns that `spark_schema_of` marked as nanoseconds into times, or into text if those would round."""
+    marked = {field.name: field.metadata[NANOSECONDS] for field in records.schema if NANOSECONDS in field.metadata}
+    times = {name: from_nanoseconds(column(name), **about) for name, about in marked.items()}
+    return records.withColumns(times) if times else records
+
+
 def arrow_function(read: Callable[[pa.Scalar], Any], result: pa.DataType) -> Callable[[Column | str], Column]:
     """A column function that applies `read` to each binary value, moving them in Arrow batches."""
 

@@ -11,6 +11,12 @@ def total_if_known(size: Column | str) -> Column:
     return F.when(F.count(size) == F.count("*"), F.coalesce(F.sum(size), F.lit(0)))
 
 
+def share_of(size: Column, part: Column, whole: Column) -> Column:
+    """`size` times `part` over `whole`, exactly and rounded down. Null for a share of nothing."""
+    product, whole = size.cast("decimal(19, 0)") * part.cast("decimal(17, 0)"), F.nullif(whole, F.lit(0))
+    return F.call_function("div", product - F.pmod(product, whole), whole)
+
+
 def size_label(size: Column) -> Column:
     """Bytes as `0.062 GB`: units of 1024³ to three decimals, halves to even."""
     gigabytes = F.bround(size / 1024**3, 3)

@@ -12,12 +12,12 @@ from recorte.operators.coverage import MISSING
 from recorte.operators.slices import CELL
 from recorte.settings import DEFAULT_LIST_FILE, SETTINGS_FILE, Settings
 from recorte.sinks.plain_manifest import MANIFEST_FILE, append_entries
-from recorte.sinks.reports import write_plain_csv, write_report
+from recorte.sinks.reports import write_plain_csv, write_plain_report
 from recorte.sinks.store import Store
 from recorte.sources.files import copy_files, inspect_files, records_on_disk
-from recorte.sources.filesystem import child_names, exists, publish_text
+from recorte.sources.filesystem import child_names, exists, publish_text, qualify
 from recorte.stores.manifests import parse_entries
-from recorte.workspace import spread
+from recorte.workspace import new_folder, spread
 
 
 def export_store(store: Store, cohort: Cohort, settings: Settings, target: str) -> DataFrame:
@@ -40,8 +40,9 @@ def export_store(store: Store, cohort: Cohort, settings: Settings, target: str)
     codes = cohort.members.coalesce(1).sortWithinPartitions("position").select("id_municipio")
     write_plain_csv(f"{export.root}/{DEFAULT_LIST_FILE}", codes.columns, codes.toLocalIterator())
     index = inventory.index_files(inspect_store(export)).orderBy("position").select(*inventory.INDEX_COLUMNS)
-    write_report(index, export.control_folder, inventory.INDEX_REPORT)
-    append_entries(export.root, copied.withColumn("arquivo", F.col("destino")))
+    write_plain_report(index, export.control_folder, inventory.INDEX_REPORT)
+    lines = qualify(store.spark, new_folder(store.spark, "lines"))
+    append_entries(export.root, copied.withColumn("arquivo", F.col("destino")), lines)
     return copied.select("tipo", *CELL, "linhas", "sha256", "arquivo", "destino")
 
 

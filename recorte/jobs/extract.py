@@ -1,7 +1,8 @@
 """Extracting a cohort's records into a store.
 
 However many periods and batches there are, a dataset's source is scanned for its period columns, then for the codes
-in the pending periods, and then once in full for the pending periods. A run with nothing to do stops after the first.
+in the pending periods, and then once in full for the pending periods. A run with nothing to do stops after the first, and
+a source that is partitioned or mirrored by period is spared that one too.
 """
 
 import json
@@ -22,8 +23,9 @@ from recorte.operators.periods import require_periods, time_axis
 from recorte.operators.slices import CELL, assign_cells, tag_regime
 from recorte.plans.sizing import period_sizes
 from recorte.settings import Settings
+from recorte.sinks.company_buckets import CompanyBuckets
 from recorte.sinks.store import RUN, Store
-from recorte.sources.tables import Sources
+from recorte.sources.tables import COMPANIES, Sources
 from recorte.workspace import materialize
 
 log = logging.getLogger(__name__)
@@ -48,15 +50,15 @@ def extract_dataset(
 ) -> str | None:
     """Bring one dataset of a store up to date. Returns the run in the manifest, or None if nothing had to be done.
 
-    Cells that lie in the store under their own names are adopted first. Unless the settings ask for more, a stored cell
-    is written again only if it lost a file or its batch has other municipalities now. Cells of a changed batch that
-    this run does not write are retired, so no record is ever in two batches. A run that fails its coverage check
-    retires only those that overlap what it did write. `batches` limits the run to some batches, for splitting a very
-    large extract into several commits.
+    Cells that lie in the store under their own names are adopted first, and reported if they hold codes of another
+    batch. Unless the settings ask for more, a stored cell is written again only if it lost a file or its batch has other
+    municipalities now. Cells of a changed batch that this run does not write are retired, so a run never leaves a
+    record that it wrote in two batches. A run that fails its coverage check retires only those that overlap what it did
+    write. `batches` limits the run to some batches, for splitting a very large extract into several commits.
     """
     cohort.require_valid()
-    source, bounds = sources.records(dataset), settings.bounds(dataset.grain)
-    labels = time_axis(source, dataset, bounds)
+    bounds = settings.bounds(dataset.grain)
+    labels = time_axis(sources.calendar(dataset), dataset, bounds)
     require_periods(labels, dataset, bounds)
 
     store.adopt(dataset, cohort)
@@ -70,9 +72,10 @@ def extract_dataset(
             current = materialize(holdings.join(differing_cells(stored, fresh), CELL, "left_anti"))
         labels = _periods_of(unfinished_cells(expected_cells(cohort, labels).where(in_scope), current))
 
+    source = sources.covering(dataset.table, labels, cohort.pushed_codes)
     due = cell_coverage(member_counts(source, dataset, cohort, labels), dataset, settings.coverage).where(in_scope)
     if settings.estimate:
-        due = due.withColumn("gb_estimados", _announce(sources, dataset, labels))
+        due = due.withColumn("gb_estimados", _announce(sources, cohort, dataset, labels))
     cleared = clear_cells(materialize(unfinished_cells(due, current)), dataset, settings.coverage)
     stale = stale_cells(holdings, cohort)
     if cleared.failure:
@@ -83,10 +86,10 @@ def extract_dataset(
     return run
 
 
-def _announce(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> Column:
+def _announce(sources: Sources, cohort: Cohort, dataset: Dataset, labels: Sequence[str]) -> Column:
     """Log the size of each period that is about to be read. Returns that size for a row's `periodo`."""
     log.info("%s: %d period(s) to read", dataset.title, len(labels))
-    sizes = period_sizes(sources, dataset, labels)
+    sizes = period_sizes(sources, dataset, labels, cohort)
     for label, size in sizes.items():
         log.info("%s %s: %s", dataset.title, label, size)
     return F.from_json(F.lit(json.dumps(sizes)), "map<string, string>")[F.col("periodo")]
@@ -94,12 +97,19 @@ def _announce(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> Colu
 
 def cell_records(sources: Sources, cohort: Cohort, dataset: Dataset, labels: Sequence[str]) -> DataFrame:
     """The cohort's records of some periods as a store keeps them: movements tagged, establishments enriched."""
-    records = assign_cells(sources.records(dataset).where(dataset.grain.among(labels)), dataset, cohort)
+    source = sources.covering(dataset.table, labels, cohort.pushed_codes).where(dataset.grain.among(labels))
+    return as_stored(sources, dataset, assign_cells(source, dataset, cohort), labels)
+
+
+def as_stored(sources: Sources, dataset: Dataset, records: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """Source `records` of the periods in `labels` with the columns that an extract adds to them."""
     if dataset is MOVEMENTS:
         return tag_regime(records)
-    if dataset is REGISTRY:
-        return enrich(records, sources.companies, sources.tax_regimes)
-    return records
+    if dataset is not REGISTRY:
+        return records
+    if sources.company_buckets and labels:
+        return CompanyBuckets(sources.spark, sources.company_buckets).refresh(sources).enrich(records)
+    return enrich(records, sources.covering(COMPANIES, labels), sources.tax_regimes)
 
 
 def _periods_of(cells: DataFrame) -> list[str]:

@@ -1,26 +1,38 @@
 """The entry point: a folder with a settings file and a municipality list, which is also the root of its store."""
 
 import posixpath
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY
+from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Dataset
 from recorte.errors import SettingsError
+from recorte.frames import union_all
+from recorte.functions.sizes import total_if_known
 from recorte.jobs.extract import extract
 from recorte.jobs.validate import validate_store
 from recorte.operators.cohort import Cohort
+from recorte.operators.periods import time_axis
 from recorte.plans.dry_run import dry_run as write_plans
+from recorte.plans.sizing import cell_reads
 from recorte.settings import SETTINGS_FILE, Settings, SettingsFile
 from recorte.sinks.store import Store
 from recorte.sources.filesystem import exists, qualify, read_text
+from recorte.sources.mirror import open_sources
 from recorte.sources.municipality_list import read_municipality_list
 from recorte.sources.tables import Sources
 
 JOBS = {"rais": (LINKS, EMPLOYERS), "caged": (MOVEMENTS,), "cnpj": (REGISTRY,), "all": DATASETS}
 
 
+def _datasets_of(job: str) -> Sequence[Dataset]:
+    if job not in JOBS:
+        raise SettingsError(f"Unknown job {job!r}; choose from {', '.join(JOBS)}.")
+    return JOBS[job]
+
+
 @dataclass(frozen=True)
 class Project:
     """Everything that the jobs of one store need."""
@@ -36,8 +48,8 @@ class Project:
     ) -> "Project":
         """Read `<root>/config.json`, which may be absent, and the list it names, and refuse either if it is unusable.
 
-        `inline` is the list only if there is no such file. Source tables lie in `source_folder`, or where the
-        settings' key `fontes` says, which maps table names to locations as `Sources` takes them.
+        `inline` is the list only if there is no such file. Source tables lie in `source_folder`, which may be a mirror,
+        or where the settings' key `fontes` says, which maps table names to locations as `Sources` takes them.
         """
         store = Store(spark, root)
         settings_file = f"{store.root}/{SETTINGS_FILE}"
@@ -47,15 +59,23 @@ class Project:
             cohort = Cohort.from_list(read_municipality_list(spark, list_file), given.batch_size)
         else:
             cohort = Cohort.from_codes(spark, inline, given.batch_size)
-        return cls(Sources(spark, source_folder, given.locations), cohort.require_valid(), store, given.settings)
+        sources = open_sources(spark, source_folder, given.locations, given.company_buckets)
+        return cls(sources, cohort.require_valid(), store, given.settings)
 
     def run(self, job: str = "all", dry_run: bool = False) -> DataFrame:
         """Run one of `JOBS` and return its cells. A dry run returns the plan, and writes nothing but the plan."""
-        if job not in JOBS:
-            raise SettingsError(f"Unknown job {job!r}; choose from {', '.join(JOBS)}.")
         if dry_run:
-            return write_plans(self.sources, self.cohort, self.settings, self.store.control_folder, JOBS[job])
-        return extract(self.sources, self.cohort, self.store, self.settings, JOBS[job])
+            return write_plans(self.sources, self.cohort, self.settings, self.store.control_folder, _datasets_of(job))
+        return extract(self.sources, self.cohort, self.store, self.settings, _datasets_of(job))
+
+    def estimate(self, job: str = "all") -> DataFrame:
+        """Per `tipo` and `lote`: the `row_groups`, `linhas` and `bytes` of the source that its selected cells touch."""
+        reads = []
+        for dataset in _datasets_of(job):
+            labels = time_axis(self.sources.calendar(dataset), dataset, self.settings.bounds(dataset.grain))
+            reads.append(cell_reads(self.sources, dataset, labels, self.cohort).withColumn("tipo", F.lit(dataset.tipo)))
+        totals = (total_if_known(name).alias(name) for name in ("row_groups", "linhas", "bytes"))
+        return union_all(reads).groupBy("tipo", "lote").agg(*totals)
 
     def validate(self) -> DataFrame:
         """Validate the store and return its index."""

@@ -12,6 +12,7 @@ from recorte.functions.names import cell_path
 from recorte.functions.periods import Bounds
 from recorte.jobs.export import export_store
 from recorte.jobs.extract import extract, extract_dataset
+from recorte.jobs.fleet_extract import extract_stores
 from recorte.jobs.project import Project
 from recorte.jobs.validate import recount_cells, validate_store, verify_cells, with_period
 from recorte.operators.cells import expected_cells, unfinished_cells
@@ -20,7 +21,9 @@ from recorte.operators.coverage import MISSING, MISSING_IN_SNAPSHOT
 from recorte.operators.periods import time_axis
 from recorte.operators.slices import CELL
 from recorte.settings import CoverageMode, Settings
+from recorte.sinks.pool import Pool
 from recorte.sinks.store import Store
+from recorte.sources.mirror import Mirror, MirroredSources
 from recorte.sources.tables import Sources
 from recorte.workspace import concurrently, new_folder
 
@@ -62,6 +65,34 @@ def extract_nationwide(spark: SparkSession, folder: str) -> DataFrame:
     return store.read(LINKS, NATIONWIDE_YEARS).drop("periodo")
 
 
+def municipal_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """Extract the links of the whole country, then serve the cohort's from that store, skipping all else in it."""
+    sources = Sources(spark, folder)
+    nation = Cohort.nationwide(sources.links, NATIONWIDE_BATCH_SIZE)
+    store = extracted_store(sources, nation, LINKS, coverage=CoverageMode.OFF)
+    return store.read(LINKS, municipalities=Cohort.from_list(sources.municipalities)).drop("periodo")
+
+
+def mirror_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """Mirror the six sources by period and in key order; returns the catalogue of the blocks that were stored."""
+    return Mirror.create(Sources(spark, folder), new_folder(spark, "mirror")).catalogue()
+
+
+def extract_from_mirror(spark: SparkSession, folder: str) -> DataFrame:
+    """Mirror the sources, then extract every dataset from the mirror and bucketed companies; returns the cells."""
+    sources = Sources(spark, folder)
+    mirror = Mirror.create(sources, new_folder(spark, "mirror"))
+    mirrored = MirroredSources(mirror, company_buckets=new_folder(spark, "buckets"))
+    cells = extracted_store(mirrored, Cohort.from_list(sources.municipalities), *DATASETS).cells()
+    return cells.select("base", "tipo", "lote", "periodo", "linhas", MISSING)
+
+
+def extract_fleet(spark: SparkSession, folder: str) -> DataFrame:
+    """Run the pending extracts of all stores into one pool; returns what became of every pending cell."""
+    sources = Sources(spark, folder)
+    return extract_stores(sources, sources.stores, sources.store_files, Pool(spark, new_folder(spark, "pool")))
+
+
 def extract_then_index(spark: SparkSession, folder: str) -> DataFrame:
     """Extract every dataset, validate and index the store, and check each cell's files against the manifest."""
     sources = Sources(spark, folder)

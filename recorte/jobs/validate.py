@@ -1,18 +1,20 @@
 """Validating and indexing one store from the files on its disk."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from recorte.datasets import Dataset, by_dataset
+from recorte.datasets import DATASETS, Dataset, by_dataset
 from recorte.errors import StoreError
 from recorte.frames import local_frame
 from recorte.operators import inventory
 from recorte.operators.cohort import Cohort
 from recorte.operators.slices import CELL
-from recorte.sinks.reports import write_reports
+from recorte.sinks.reports import write_plain_report
 from recorte.sinks.store import RUN, Store, held_files
 from recorte.sources.files import inspect_files
-from recorte.workspace import materialize
+from recorte.workspace import concurrently, materialize
 
 # The inventory operators take the files of many stores; here there is one.
 ONLY_STORE = 0
@@ -39,7 +41,8 @@ def validate_store(store: Store, cohort: Cohort) -> DataFrame:
     """Replace the store's CSV reports (index, misnamed files and a copy of the manifest), and return the index.
 
     An unreadable or empty file fails before the reports are written. Batches that the cohort does not have fail
-    after that, and misnamed files last. Absent cells are no fault.
+    after that, and misnamed files last. Absent cells are no fault, and adopted cells that hold codes outside their
+    batch are reported with a warning. Each report is one plain file.
     """
     batches = cohort.require_valid().batch_count
     inspected = inspect_store(store)
@@ -52,14 +55,13 @@ def validate_store(store: Store, cohort: Cohort) -> DataFrame:
     if not result.reports_written:
         raise failure()
     index = materialize(inventory.index_files(inspected).drop("id_acervo"))
-    write_reports(
-        store.control_folder,
-        {
-            inventory.INDEX_REPORT: index.orderBy("position").drop("position"),
-            inventory.MISNAMED_REPORT: inventory.misnamed_files(inspected.orderBy("arquivo")).drop("id_acervo"),
-            MANIFEST_REPORT: store.manifest().drop("esquema").orderBy(RUN, *CELL, "arquivo"),
-        },
-    )
+    reports = {
+        inventory.INDEX_REPORT: index.orderBy("position").drop("position"),
+        inventory.MISNAMED_REPORT: inventory.misnamed_files(inspected.orderBy("arquivo")).drop("id_acervo"),
+        MANIFEST_REPORT: store.manifest().drop("esquema").orderBy(RUN, *CELL, "arquivo"),
+    }
+    writes = [partial(write_plain_report, report, store.control_folder, name) for name, report in reports.items()]
+    concurrently(store.spark, writes + [partial(store.report_misplaced, dataset, cohort) for dataset in DATASETS])
     if result.verdict != inventory.OK:
         raise failure()
     return index

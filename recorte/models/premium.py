@@ -1,7 +1,5 @@
 """What each municipality pays for the same occupations, apart from its mix of jobs."""
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,90 +12,33 @@ from recorte.functions.codes import (
     is_year_end_job,
 )
 from recorte.functions.text import zero_pad
-from recorte.operators.graph import connected_components
-from recorte.operators.skew import join_lookup
+from recorte.models.occupation_effects import occupation_effects
 from recorte.workspace import broadcast_if_small, materialize
 
-TOLERANCE = 1e-13
-# Each effect is a node with one number: a year has a range of them, with its municipalities before its occupations.
-FIRST_OCCUPATION = 10**MUNICIPALITY_DIGITS
-NODES_PER_YEAR = 2 * FIRST_OCCUPATION
-
 
 def pay_premiums(links: DataFrame) -> DataFrame:
     """Per year and municipality: `jobs`, the `raw_ratio` of its geometric mean pay to the whole's, and its `premium`.
 
     Log pay is fitted as a municipality's effect plus an occupation's. Effects can be compared only among municipalities
     that shared occupations connect, so the largest such set is kept. The fit needs only the count and the sum of each
-    pair of municipality and occupation. Those pairs stay in Spark, for the connected sets and for every step of the
-    fit. Only vectors with one number for each year's municipalities and occupations are collected.
+    pair of municipality and occupation. Given the occupations' effects, a municipality's is the mean of what they leave
+    of its pay, so only those are solved for, and the premiums are a join of the pairs with them.
     """
     pay = declared_amount("valor_remuneracao_media")
-    first_node = F.col("ano").cast("long") * NODES_PER_YEAR
+    codes = (F.col(name).cast("int") for name in ("ano", "id_municipio", "cbo_2002"))
     pairs = materialize(
         links.where(is_year_end_job() & known("ano") & pay.isNotNull())
         .where(is_municipality_code("id_municipio") & is_occupation_code("cbo_2002"))
-        .groupBy(F.col("ano").cast("int").alias("ano"), "id_municipio", "cbo_2002")
-        .agg(F.count("*").alias("jobs"), F.sum(F.log(pay)).alias("total"))
-        .withColumn("src", first_node + F.col("id_municipio").cast("int"))
-        .withColumn("dst", first_node + FIRST_OCCUPATION + F.col("cbo_2002").cast("int"))
-        .drop("id_municipio", "cbo_2002")
+        .groupBy(*codes)
+        .agg(F.count("*"), F.sum(F.log(pay)))
+        .toDF("ano", "place", "occupation", "jobs", "total")
+    )
+    effects = occupation_effects(pairs)
+    kept = pairs.join(broadcast_if_small(links.sparkSession.createDataFrame(effects), len(effects)), ["ano", "occupation"])
+    jobs = F.col("jobs")
+    excess = F.col("total") - jobs * F.col("mean")
+    return kept.groupBy("ano", zero_pad(F.col("place"), MUNICIPALITY_DIGITS).alias("id_municipio")).agg(
+        F.sum(jobs).alias("jobs"),
+        F.exp(F.sum(excess) / F.sum(jobs)).alias("raw_ratio"),
+        F.exp(F.sum(excess - jobs * F.col("effect")) / F.sum(jobs)).alias("premium"),
     )
-    both_ways = F.stack(F.lit(2), "src", "dst", "dst", "src").alias("node", "neighbour")
-    edges = materialize(_largest_sets(pairs).select(both_ways, "jobs", "total"))
-    sums = edges.groupBy("node").agg(F.sum("jobs"), F.sum("total")).toArrow().sort_by("node")
-    nodes, jobs, totals = (each.to_numpy() for each in sums.columns)
-    years, codes = np.divmod(nodes, NODES_PER_YEAR)
-    year, is_place = np.unique(years, return_inverse=True)[1], codes < FIRST_OCCUPATION
-
-    def centred(values: np.ndarray) -> np.ndarray:
-        return values - _ratio_by(year, is_place * jobs * values, is_place * jobs)
-
-    means = centred(totals / jobs)
-    effects = centred(_least_squares(edges, nodes, year, jobs, jobs * means))
-    rows = {"ano": years, "id_municipio": codes, "jobs": jobs, "raw_ratio": np.exp(means), "premium": np.exp(effects)}
-    schema = "ano int, id_municipio int, jobs long, raw_ratio double, premium double"
-    fitted = links.sparkSession.createDataFrame(pa.table({name: each[is_place] for name, each in rows.items()}), schema)
-    return fitted.withColumn("id_municipio", zero_pad(F.col("id_municipio"), MUNICIPALITY_DIGITS))
-
-
-def _largest_sets(pairs: DataFrame) -> DataFrame:
-    """The pairs of each year's connected set with most jobs; in a tie, of the one with the smallest municipality."""
-    labelled = join_lookup(pairs, connected_components(pairs).toDF("src", "component"), ["src"])
-    sizes = labelled.groupBy("ano", "component").agg(F.sum("jobs").alias("jobs"))
-    largest = sizes.groupBy("ano").agg(F.min_by("component", F.struct(-F.col("jobs"), "component")).alias("component"))
-    return labelled.where(F.col("component").isin([row.component for row in largest.collect()]))
-
-
-def _ratio_by(year: np.ndarray, above: np.ndarray, below: np.ndarray) -> np.ndarray:
-    """For each node, the ratio of two sums over its year; 0 where there is nothing to divide by."""
-    above, below = np.bincount(year, above), np.bincount(year, below)
-    return np.divide(above, below, out=np.zeros(len(below)), where=below != 0)[year]
-
-
-def _neighbour_sums(edges: DataFrame, nodes: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """For each of the sorted `nodes`, the sum of its neighbours' `values` times the jobs that it shares with them."""
-    vector = edges.sparkSession.createDataFrame(pa.table({"neighbour": nodes, "value": values}))
-    joined = edges.join(broadcast_if_small(vector, len(nodes)), "neighbour")
-    sums = joined.groupBy("node").agg(F.sum(F.col("jobs") * F.col("value")).alias("sum"))
-    return sums.toArrow().sort_by("node")["sum"].to_numpy()
-
-
-def _least_squares(
-    edges: DataFrame, nodes: np.ndarray, year: np.ndarray, jobs: np.ndarray, totals: np.ndarray
-) -> np.ndarray:
-    """The effects whose sums by pair fit best, by conjugate gradients on the normal equations. A year's last one is 0.
-
-    All years share each pass over the `edges`, but each takes its own steps, and rests once it has converged.
-    """
-    scale = np.where(np.diff(year, append=-1) == 0, 1 / jobs, 0)
-    effects, residual = np.zeros(len(nodes)), totals.copy()
-    direction = scale * residual
-    while (is_off := np.abs(scale * residual) > TOLERANCE).any():
-        direction *= np.isin(year, year[is_off])
-        size, image = scale * residual**2, jobs * direction + _neighbour_sums(edges, nodes, direction)
-        step = _ratio_by(year, size, direction * image)
-        effects += step * direction
-        residual -= step * image
-        direction = scale * residual + _ratio_by(year, scale * residual**2, size) * direction
-    return effects

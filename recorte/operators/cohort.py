@@ -126,6 +126,11 @@ class Cohort:
         matched = self._prefiltered(records).join(self._lookup(), municipality_code(records) == F.col("_member"))
         return matched.drop("_member")
 
+    def with_batch(self, records: DataFrame, name: str) -> DataFrame:
+        """All `records`, with the batch of their code in a last column `name`; null if it is not in the cohort."""
+        lookup = self._lookup().withColumnRenamed("lote", name)
+        return records.join(lookup, municipality_code(records) == F.col("_member"), "left").drop("_member")
+
     def _lookup(self) -> DataFrame:
         return broadcast_if_small(self.members.select(F.col("id_municipio").alias("_member"), "lote"), self.size)
 

@@ -1,11 +1,16 @@
 """Adding company and tax-regime attributes to registered establishments."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.datasets import REGISTRY
 from recorte.frames import column, known, make_room, require_columns
 from recorte.functions.periods import SNAPSHOTS
+from recorte.operators.bloom import BloomFilter
 from recorte.operators.skew import fair_share, hot_keys, salted_join
 from recorte.sources.tables import COMPANIES, TAX_REGIMES
 from recorte.workspace import fits_broadcast, materialize
@@ -32,43 +37,57 @@ TAX_ATTRIBUTES = [
 ]
 
 
-def company_keys(establishments: DataFrame) -> DataFrame:
-    """The distinct companies and snapshots of some establishments."""
-    return establishments.where(known(*COMPANY_KEY)).select(*COMPANY_KEY).distinct()
+@dataclass(frozen=True, eq=False)
+class Lookup:
+    """A national `table`, the `key` by which establishments find their rows in it, and what they gain from those."""
+
+    table: str
+    key: list[str]
+    attributes: list[str]
+
+    def narrowed(self, rows: DataFrame) -> DataFrame:
+        """The key and the attributes of those of the table's `rows` that can match at all."""
+        names = [*self.key, *self.attributes]
+        return require_columns(rows, names, self.table).select(*names).where(known(*self.key))
+
+    def in_order(self, rows: DataFrame, joined: DataFrame) -> DataFrame:
+        """The columns that `rows` had before they were `joined`, and then the attributes."""
+        return joined.select(*map(column, rows.columns), *self.attributes)
+
 
+COMPANY_LOOKUP = Lookup(COMPANIES, COMPANY_KEY, COMPANY_ATTRIBUTES)
+TAX_LOOKUP = Lookup(TAX_REGIMES, TAX_KEY, TAX_ATTRIBUTES)
+LOOKUPS = (COMPANY_LOOKUP, TAX_LOOKUP)
 
-def companies_of(companies: DataFrame, keys: DataFrame) -> DataFrame:
-    """The company rows that have one of `keys`, each as often as in `companies`."""
-    return companies.join(keys, COMPANY_KEY, "left_semi").select(*map(column, companies.columns))
 
+def company_keys(establishments: DataFrame) -> DataFrame:
+    """The distinct companies and snapshots of some establishments."""
+    return establishments.where(known(*COMPANY_KEY)).select(*COMPANY_KEY).distinct()
 
-def tax_regimes_of(tax_regimes: DataFrame, keys: DataFrame) -> DataFrame:
-    """The tax-regime rows of the companies in `keys`, at whatever snapshot, each as often as in `tax_regimes`."""
-    return tax_regimes.join(keys, TAX_KEY, "left_semi").select(*map(column, tax_regimes.columns))
 
+def add_attributes(rows: DataFrame, tables: Mapping[Lookup, DataFrame], is_hot: Column | None = None) -> DataFrame:
+    """Add the attributes from each of `tables` in turn. No match gives nulls; several multiply the row.
 
-def _add_attributes(
-    rows: DataFrame, table: DataFrame, name: str, key: list[str], attributes: list[str], is_chain: Column | None
-) -> tuple[DataFrame, Column | None]:
-    """The joined rows, and which companies are hot now: the chains, and those that a repeated key multiplied."""
-    rows = make_room(rows, attributes)
-    table = require_columns(table, [*key, *attributes], name).select(*key, *attributes).where(known(*key))
-    is_repeated = hot_keys(table, key)
-    joined = salted_join(rows, table, key, "left", is_chain, is_repeated)
-    if is_repeated is not None:
-        is_multiplied = is_repeated if key == TAX_KEY else hot_keys(table, TAX_KEY)
-        is_chain = is_multiplied if is_chain is None else is_chain | is_multiplied
-    return joined.select(*map(column, rows.columns), *attributes), is_chain
+    The companies for which `is_hot` holds are salted, and so are those that a table repeats, in all joins from there on.
+    """
+    for turn, (lookup, table) in enumerate(tables.items(), start=1):
+        rows, table = make_room(rows, lookup.attributes), lookup.narrowed(table)
+        is_repeated = hot_keys(table, lookup.key)
+        rows = lookup.in_order(rows, salted_join(rows, table, lookup.key, "left", is_hot, is_repeated))
+        if is_repeated is not None and turn < len(tables):
+            is_multiplied = hot_keys(table, TAX_KEY)
+            is_hot = is_multiplied if is_hot is None else is_hot | is_multiplied
+    return rows
 
 
 def add_company(establishments: DataFrame, companies: DataFrame, is_chain: Column | None = None) -> DataFrame:
     """Add the company as of the same snapshot, never another. No match gives nulls; several multiply the row."""
-    return _add_attributes(establishments, companies, COMPANIES, COMPANY_KEY, COMPANY_ATTRIBUTES, is_chain)[0]
+    return add_attributes(establishments, {COMPANY_LOOKUP: companies}, is_chain)
 
 
 def add_tax_regime(establishments: DataFrame, tax_regimes: DataFrame, is_chain: Column | None = None) -> DataFrame:
     """Add the company's tax options, the same at every snapshot. No match gives nulls; several multiply the row."""
-    return _add_attributes(establishments, tax_regimes, TAX_REGIMES, TAX_KEY, TAX_ATTRIBUTES, is_chain)[0]
+    return add_attributes(establishments, {TAX_LOOKUP: tax_regimes}, is_chain)
 
 
 class CompanyCensus:
@@ -91,19 +110,33 @@ class CompanyCensus:
         sizes = self.keys.groupBy(company.alias("company")).agg(F.sum("rows").alias("rows"))
         return company.isin([chain.company for chain in sizes.where(F.col("rows") > limit).collect()])
 
+    def at_its_snapshots(self, table: DataFrame, lookup: Lookup) -> DataFrame:
+        """A national table without the snapshots at which there is no establishment."""
+        return table.where(SNAPSHOTS.among(self.labels)) if "data" in lookup.key else table
+
+    def reduce(self, table: DataFrame, lookup: Lookup) -> DataFrame:
+        """A national table cut down, at its scan, to the companies at hand.
+
+        That is exact if they are few enough to broadcast. If not, a Bloom filter of them lets a few others pass too.
+        """
+        table = self.at_its_snapshots(lookup.narrowed(table), lookup)
+        if fits_broadcast(self.size):
+            return table.join(F.broadcast(self.keys), lookup.key, "left_semi")
+        return self._companies.reduce(table)
+
+    @cached_property
+    def _companies(self) -> BloomFilter:
+        return BloomFilter(self.keys, TAX_KEY, self.size)
+
 
 def enrich(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFrame) -> DataFrame:
     """The establishments' own columns followed by the six company and six tax attributes.
 
-    Only their snapshots of the companies are read. If the companies at hand are few, both national tables are cut
-    down to them at their scans and never shuffled whole; if they are many, that would save no shuffle. Either way the
-    rows of a large chain are joined in many tasks, and so are those of a key that a national table repeats very often.
+    Only their snapshots of the companies are read, and both national tables are cut down to the companies at hand
+    before anything is shuffled. The rows of a large chain are joined in many tasks, and so are those of a key that a
+    national table repeats very often.
     """
     census = CompanyCensus(establishments)
-    companies = companies.where(SNAPSHOTS.among(census.labels))
-    if fits_broadcast(census.size):
-        companies = companies_of(companies, F.broadcast(census.keys))
-        tax_regimes = tax_regimes_of(tax_regimes, F.broadcast(census.keys))
-    is_chain = census.is_chain()
-    owned, is_hot = _add_attributes(establishments, companies, COMPANIES, COMPANY_KEY, COMPANY_ATTRIBUTES, is_chain)
-    return add_tax_regime(owned, tax_regimes, is_hot)
+    tables = zip(LOOKUPS, (companies, tax_regimes), strict=True)
+    reduced = {lookup: census.reduce(table, lookup) for lookup, table in tables}
+    return add_attributes(establishments, reduced, census.is_chain())

@@ -1,15 +1,19 @@
 """Finding the periods that a source holds. They come from the data, so a gap stays a gap."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, Dataset
 from recorte.errors import EmptySelectionError, SourceError
+from recorte.frames import union_all
 from recorte.functions.codes import municipality_code
-from recorte.functions.periods import UNBOUNDED, Bounds
+from recorte.functions.periods import UNBOUNDED, Bounds, Grain
 from recorte.functions.text import text_array
+from recorte.sources.tables import Sources
+from recorte.workspace import concurrently
 
 # The calendar bounds a time axis however many rows there are: this is over a century of daily snapshots.
 MAX_PERIODS = 50_000
@@ -42,6 +46,14 @@ def distinct_periods(records: DataFrame, dataset: Dataset, bounds: Bounds = UNBO
     return count_by_period(records, dataset).drop("linhas").where(dataset.grain.selects(F.col("periodo"), bounds))
 
 
+def available_periods(
+    sources: Sources, datasets: Sequence[Dataset] = DATASETS, bounds: Callable[[Grain], Bounds] = lambda _: UNBOUNDED
+) -> DataFrame:
+    """The `distinct_periods` of several datasets. A source that is partitioned or mirrored by period is not scanned."""
+    calendars = concurrently(sources.spark, [partial(sources.calendar, dataset) for dataset in datasets])
+    return union_all(map(distinct_periods, calendars, datasets, [bounds(dataset.grain) for dataset in datasets]))
+
+
 def _in_time_order(periods: DataFrame) -> list[Row]:
     rows = periods.orderBy("ordinal").take(MAX_PERIODS + 1)
     if len(rows) > MAX_PERIODS:

@@ -1,4 +1,4 @@
-"""The single steps of an extract, each ready to run on a folder of tables. They store nothing.
+"""The single steps of an extract, each ready to run on a folder of tables. They fill no store.
 
 They serve for looking into a run step by step, and for anyone who needs a slice without a store.
 """
@@ -13,9 +13,11 @@ from recorte.operators import enrichment
 from recorte.operators.cells import expected_cells
 from recorte.operators.cohort import Cohort
 from recorte.operators.coverage import MISSING, MISSING_IN_SNAPSHOT, cell_coverage, member_counts
-from recorte.operators.periods import census, count_by_period, distinct_periods, time_axes, time_axis
+from recorte.operators.periods import available_periods, census, count_by_period, time_axes, time_axis
 from recorte.operators.slices import CELL, assign_cells, select_slice, tag_regime
+from recorte.sinks.company_buckets import CompanyBuckets
 from recorte.sources.tables import Sources
+from recorte.workspace import new_folder
 
 
 def source_scan(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,17 +27,17 @@ def source_scan(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_years(spark: SparkSession, folder: str) -> DataFrame:
     """The years of each annual source."""
-    return Sources(spark, folder).each(distinct_periods, [LINKS, EMPLOYERS]).select("tipo", "periodo")
+    return available_periods(Sources(spark, folder), [LINKS, EMPLOYERS]).select("tipo", "periodo")
 
 
 def distinct_months(spark: SparkSession, folder: str) -> DataFrame:
     """The months of the movements."""
-    return distinct_periods(Sources(spark, folder).movements, MOVEMENTS).select("periodo")
+    return available_periods(Sources(spark, folder), [MOVEMENTS]).select("periodo")
 
 
 def distinct_snapshots(spark: SparkSession, folder: str) -> DataFrame:
     """The snapshots of the establishments."""
-    return distinct_periods(Sources(spark, folder).establishments, REGISTRY).select("periodo")
+    return available_periods(Sources(spark, folder), [REGISTRY]).select("periodo")
 
 
 def _labels(sources: Sources, dataset: Dataset) -> DataFrame:
@@ -100,18 +102,19 @@ def distinct_company_keys(spark: SparkSession, folder: str) -> DataFrame:
     return enrichment.company_keys(Sources(spark, folder).establishments)
 
 
+def _enriched_from_buckets(sources: Sources, lookup: enrichment.Lookup) -> DataFrame:
+    buckets = CompanyBuckets(sources.spark, new_folder(sources.spark, "buckets"))
+    return buckets.refresh(sources, [lookup]).enrich(sources.establishments, [lookup])
+
+
 def company_left_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every establishment in the country with its company's attributes at the same snapshot."""
-    sources = Sources(spark, folder)
-    is_chain = enrichment.CompanyCensus(sources.establishments).is_chain()
-    return enrichment.add_company(sources.establishments, sources.companies, is_chain)
+    """Every establishment in the country with its company's attributes at the same snapshot, joined from buckets."""
+    return _enriched_from_buckets(Sources(spark, folder), enrichment.COMPANY_LOOKUP)
 
 
 def tax_regime_left_join(spark: SparkSession, folder: str) -> DataFrame:
-    """Every establishment in the country with its company's tax options."""
-    sources = Sources(spark, folder)
-    is_chain = enrichment.CompanyCensus(sources.establishments).is_chain()
-    return enrichment.add_tax_regime(sources.establishments, sources.tax_regimes, is_chain)
+    """Every establishment in the country with its company's tax options, joined from buckets."""
+    return _enriched_from_buckets(Sources(spark, folder), enrichment.TAX_LOOKUP)
 
 
 def registry_projection(spark: SparkSession, folder: str) -> DataFrame:
@@ -123,7 +126,7 @@ def registry_projection(spark: SparkSession, folder: str) -> DataFrame:
 def partition_name(spark: SparkSession, folder: str) -> DataFrame:
     """The name of each of the cohort's cells, and its path in a store with one file per cell."""
     sources = Sources(spark, folder)
-    cohort, axes = Cohort.from_list(sources.municipalities), time_axes(sources.each(distinct_periods))
+    cohort, axes = Cohort.from_list(sources.municipalities), time_axes(available_periods(sources))
     cells = union_all(
         expected_cells(cohort, labels).withColumn("tipo", F.lit(dataset.tipo)) for dataset, labels in axes.items()
     )

@@ -34,15 +34,25 @@ def salt(pieces: Column | int) -> Column:
     return F.pmod(F.spark_partition_id(), F.lit(pieces))
 
 
-def hot_keys(frame: DataFrame, key: Sequence[str]) -> Column | None:
-    """Whether a row has one of the largest keys of `frame`, null among them. None if none is worth splitting.
+def key_digest(key: Sequence[str]) -> Column:
+    """A hash of a row's key, which is never null."""
+    return F.xxhash64(*(F.xxhash64(column(name).cast("string")) for name in key))
+
+
+def hot_digests(frame: DataFrame, key: Sequence[str]) -> list[int]:
+    """The `key_digest` of the keys of `frame` that are worth splitting.
 
     Two keys per core are taken at most, since no more can each have over a fair share.
     """
-    digest = F.xxhash64(*(F.xxhash64(column(name).cast("string")) for name in key))
-    counts = frame.groupBy(digest.alias("digest")).count().where(F.col("count") > MIN_ROWS_PER_TASK)
+    counts = frame.groupBy(key_digest(key).alias("digest")).count().where(F.col("count") > MIN_ROWS_PER_TASK)
     found = counts.orderBy(F.desc("count"), "digest").take(2 * frame.sparkSession.sparkContext.defaultParallelism)
-    return digest.isin([row.digest for row in found]) if found else None
+    return [row.digest for row in found]
+
+
+def hot_keys(frame: DataFrame, key: Sequence[str]) -> Column | None:
+    """Whether a row has one of the largest keys of `frame`, null among them. None if none is worth splitting."""
+    digests = hot_digests(frame, key)
+    return key_digest(key).isin(digests) if digests else None
 
 
 def _deal_and_repeat(dealt: DataFrame, repeated: DataFrame, is_hot: Column, name: str) -> tuple[DataFrame, DataFrame]:

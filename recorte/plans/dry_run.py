@@ -9,7 +9,7 @@ from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Da
 from recorte.frames import local_frame
 from recorte.functions.sizes import size_label
 from recorte.operators.cohort import Cohort
-from recorte.operators.periods import distinct_periods, require_periods, time_axes
+from recorte.operators.periods import available_periods, require_periods, time_axes
 from recorte.plans.sizing import bytes_by_dataset, estimate_bytes
 from recorte.settings import Settings
 from recorte.sinks.reports import write_plain_csv
@@ -29,12 +29,8 @@ def plan_extracts(
     Cells count whether stored already or not. `consultas` is the slices that are asked of the source: one per cell,
     but one per snapshot for the registry. However many they are, an extract serves them all from the same scan.
     """
-
-    def selected_periods(records: DataFrame, dataset: Dataset) -> DataFrame:
-        return distinct_periods(records, dataset, settings.bounds(dataset.grain))
-
     cohort.require_valid()
-    periods = materialize(sources.each(selected_periods, datasets))
+    periods = materialize(available_periods(sources, datasets, settings.bounds))
     axes = time_axes(periods)
     for dataset in datasets:
         require_periods(axes[dataset], dataset, settings.bounds(dataset.grain))
@@ -46,7 +42,7 @@ def plan_extracts(
             "tipo string, periods long, bytes_estimados long",
             tipo=[dataset.tipo for dataset in datasets],
             periods=[len(axes[dataset]) for dataset in datasets],
-            bytes_estimados=[estimate_bytes(sources, dataset, axes[dataset]) for dataset in datasets],
+            bytes_estimados=[estimate_bytes(sources, dataset, axes[dataset], cohort) for dataset in datasets],
         )
     return totals.orderBy(by_dataset(DATASETS.index)).select(*plan_columns(F.lit(cohort.batch_count)))
 

@@ -1,24 +1,23 @@
 """What the next extract of every store in a fleet will select, write and find missing.
 
-The sources are scanned once for all stores together, into a summary by period and municipality.
+The sources are scanned once for all stores together, into a bitmap of periods for each municipality.
 """
 
-from collections.abc import Mapping, Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, REGISTRY, Dataset, by_dataset
 from recorte.functions.names import cell_path
+from recorte.functions.periods import YEARS
 from recorte.functions.text import text_array
+from recorte.operators import presence
 from recorte.operators.periods import time_axes
+from recorte.operators.presence import Axes
 from recorte.plans.dry_run import plan_columns
 from recorte.plans.sizing import bytes_by_dataset
 from recorte.settings import CoverageMode
 from recorte.stores.fleet import store_members, valid_stores
-from recorte.workspace import as_lookup, spread
-
-type Axes = Mapping[Dataset, Sequence[str]]
+from recorte.workspace import materialize, spread
 
 BOUND_COLUMNS = list(dict.fromkeys(name for dataset in DATASETS for name in dataset.grain.bound_names))
 
@@ -27,6 +26,16 @@ def _within_bounds(dataset: Dataset, label: Column) -> Column:
     return dataset.grain.within(label, *map(F.col, dataset.grain.bound_names))
 
 
+def is_selected() -> Column:
+    """Whether a row's `periodo` of its `tipo` lies within the bounds of its store, which the row has as columns."""
+    return by_dataset(lambda dataset: _within_bounds(dataset, F.col("periodo")))
+
+
+def in_order_of_bounds(axes: Axes) -> Axes:
+    """The labels in the order in which bounds compare them, so that any store selects consecutive ones."""
+    return {dataset: sorted(labels, key=int if dataset.grain is YEARS else str) for dataset, labels in axes.items()}
+
+
 def _with_selection(stores: DataFrame, axes: Axes, *keep: str) -> DataFrame:
     """One row per store and `tipo`, with the array of `selected` labels in time order."""
 
@@ -76,75 +85,56 @@ def pending_cells(stores: DataFrame, files: DataFrame, axes: Axes) -> DataFrame:
     )
 
 
-def _populated_cells(stores: DataFrame, census: DataFrame) -> DataFrame:
-    """For the valid stores' selected cells that have source rows: `linhas`, codes `found`, and whether that is all."""
-    sized = valid_stores(stores).withColumn("codes", F.size("cohort"))
-    members = store_members(sized, "codes", "batch_size", *BOUND_COLUMNS)
-    batch_codes = F.least("batch_size", F.col("codes") - (F.col("lote") - 1) * F.col("batch_size"))
-    # Dealing out the batches before the join multiplies them by the periods also spares the grouping its shuffle.
-    return (
-        spread(members, "id_acervo", "lote")
-        .join(census, "id_municipio")
-        .where(by_dataset(lambda dataset: _within_bounds(dataset, F.col("periodo"))))
-        .groupBy("id_acervo", "lote", "tipo", "periodo")
-        .agg(
-            F.sum("linhas").alias("linhas"),
-            F.count("*").alias("found"),
-            (F.count("*") == F.max(batch_codes)).alias("complete"),
-        )
-    )
+def member_presence(stores: DataFrame, axes: Axes, census: DataFrame) -> DataFrame:
+    """Each member of every valid store, with its `lote`, the store's `mode`, and its presence in the selected periods.
+
+    There is a row for each dataset and word of the bitmaps, not for each period. `axes` must be `in_order_of_bounds`.
+    """
+    selections = _with_selection(valid_stores(stores), axes, "cohort", "batch_size", "mode")
+    first = presence.step_of(F.get("selected", 0), axes)
+    words = presence.for_each_word(selections.withColumn("first", first), F.col("first"), F.size("selected"))
+    members = store_members(words, "mode", "tipo", "word", "start", "stop")
+    return presence.with_presence(members, presence.presence_bitmaps(census, axes))
 
 
 def pending_snapshots(stores: DataFrame, files: DataFrame, registry_census: DataFrame) -> DataFrame:
     """The snapshots that a store must read again, with the rows of its whole cohort there. None at all fails."""
-    census = as_lookup(registry_census)
-    pending = pending_cells(stores, files, {REGISTRY: time_axes(census)[REGISTRY]})
-    snapshot = ["id_acervo", "periodo"]
-    rows = _populated_cells(stores, census).groupBy(*snapshot).agg(F.sum("linhas").alias("linhas"))
+    census = materialize(registry_census)
+    axes = in_order_of_bounds({REGISTRY: time_axes(census)[REGISTRY]})
+    cohorts = member_presence(stores, axes, census).groupBy("id_acervo", "word")
+    rows = F.get("rows", F.col("bit"))
     return (
-        pending.groupBy(*snapshot)
+        pending_cells(stores, files, axes)
+        .groupBy("id_acervo", "tipo", "periodo")
         .agg(F.count("*").alias("pending_batches"))
-        .join(rows, snapshot, "left")
-        .fillna(0, "linhas")
-        .withColumn("fails", F.col("linhas") == 0)
+        .withColumns(presence.word_and_bit(axes))
+        .join(cohorts.agg(presence.rows_by_bit(axes).alias("rows")), ["id_acervo", "word"])
+        .select("id_acervo", "periodo", "pending_batches", rows.alias("linhas"), (rows == 0).alias("fails"))
     )
 
 
 def coverage_outlook(stores: DataFrame, source_census: DataFrame) -> DataFrame:
-    """Whether each valid store's extract of each dataset would pass, warn or fail on missing municipalities.
-
-    What is missing is counted as expected minus found, so the absent pairs of code and period are never built.
-    """
-    census = as_lookup(source_census)
-    found = (
-        _populated_cells(stores, census)
-        .groupBy("id_acervo", "tipo")
-        .agg(F.sum("linhas").alias("linhas"), F.sum("found").alias("found"), F.count_if("complete").alias("complete"))
-    )
-    sized = valid_stores(stores).withColumn("codes", F.size("cohort"))
-    periods = F.size("selected").cast("long")
-    expected = (
-        _with_selection(sized, time_axes(census), "mode", "lotes", "codes")
-        .where(periods > 0)
-        .withColumns({"cells": periods * F.col("lotes"), "pairs": periods * F.col("codes")})
-    )
+    """Whether each valid store's extract of each dataset would pass, warn or fail on missing municipalities."""
+    census = materialize(source_census)
+    members = member_presence(stores, in_order_of_bounds(time_axes(census)), census)
     unchecked = F.col("mode") == CoverageMode.OFF.value
+    absent = F.when(unchecked, 0).otherwise(F.col("absent"))
+    measures = {
+        "cells": F.max(F.col("stop") - F.col("start")),
+        "linhas": F.sum(presence.rows_between("start", "stop")),
+        "missing_pairs": F.sum(F.bit_count(absent)),
+        "incomplete_cells": F.bit_count(F.bit_or(absent)),
+    }
     outcome = (
         F.when(unchecked, "unchecked")
-        .when(F.col("found") == F.col("pairs"), "pass")
+        .when(F.col("missing_pairs") == 0, "pass")
         .when(F.col("mode") == CoverageMode.STRICT.value, "fail")
         .otherwise("warn")
     )
     return (
-        expected.join(found, ["id_acervo", "tipo"], "left")
-        .fillna(0, ["linhas", "found", "complete"])
-        .select(
-            "id_acervo",
-            "tipo",
-            "cells",
-            "linhas",
-            F.when(unchecked, 0).otherwise(F.col("pairs") - F.col("found")).alias("missing_pairs"),
-            F.when(unchecked, 0).otherwise(F.col("cells") - F.col("complete")).alias("incomplete_cells"),
-            outcome.alias("outcome"),
-        )
+        members.groupBy("id_acervo", "tipo", "mode", "lote", "word")
+        .agg(*(measure.alias(name) for name, measure in measures.items()))
+        .groupBy("id_acervo", "tipo", "mode")
+        .agg(*(F.sum(name).alias(name) for name in measures))
+        .select("id_acervo", "tipo", *measures, outcome.alias("outcome"))
     )

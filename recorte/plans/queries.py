@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from recorte.datasets import CONTROL_FOLDER, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY
 from recorte.functions.sizes import size_label
 from recorte.operators.cohort import Cohort
-from recorte.operators.periods import census, distinct_periods, period_volumes, time_axes
+from recorte.operators.periods import available_periods, census, period_volumes, time_axes
 from recorte.plans import fleet
 from recorte.plans.dry_run import dry_run
+from recorte.plans.reads import batch_reads, source_zones
 from recorte.plans.sizing import bytes_by_dataset, bytes_by_period
 from recorte.settings import Settings
 from recorte.sources.tables import Sources
@@ -30,13 +31,13 @@ def source_periods(spark: SparkSession, folder: str) -> DataFrame:
 def scan_bytes_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """The source bytes that each single period costs to read, and the running total."""
     sources = Sources(spark, folder)
-    return bytes_by_period(sources.each(distinct_periods), sources.blocks)
+    return bytes_by_period(available_periods(sources), sources.blocks)
 
 
 def scan_bytes_estimate(spark: SparkSession, folder: str) -> DataFrame:
     """The source bytes that all periods of each dataset cost to read together."""
     sources = Sources(spark, folder)
-    return bytes_by_dataset(sources.each(distinct_periods), sources.blocks)
+    return bytes_by_dataset(available_periods(sources), sources.blocks)
 
 
 def block_sizes(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,25 +48,25 @@ def block_sizes(spark: SparkSession, folder: str) -> DataFrame:
 def extract_summary(spark: SparkSession, folder: str) -> DataFrame:
     """The periods, batches, slices, cells and source bytes of every store's extracts."""
     sources = Sources(spark, folder)
-    return fleet.fleet_plans(sources.stores, time_axes(sources.each(distinct_periods)), sources.blocks)
+    return fleet.fleet_plans(sources.stores, time_axes(available_periods(sources)), sources.blocks)
 
 
 def year_range(spark: SparkSession, folder: str) -> DataFrame:
     """The years within every store's bounds, which compare as numbers."""
     sources = Sources(spark, folder)
-    return fleet.store_periods(sources.stores, time_axes(sources.each(distinct_periods, [LINKS, EMPLOYERS])))
+    return fleet.store_periods(sources.stores, time_axes(available_periods(sources, [LINKS, EMPLOYERS])))
 
 
 def period_label_range(spark: SparkSession, folder: str) -> DataFrame:
     """The months and snapshots within every store's bounds, which compare as text."""
     sources = Sources(spark, folder)
-    return fleet.store_periods(sources.stores, time_axes(sources.each(distinct_periods, [MOVEMENTS, REGISTRY])))
+    return fleet.store_periods(sources.stores, time_axes(available_periods(sources, [MOVEMENTS, REGISTRY])))
 
 
 def selected_periods(spark: SparkSession, folder: str) -> DataFrame:
     """What every store's bounds select of the available periods."""
     sources = Sources(spark, folder)
-    return fleet.selected_periods(sources.stores, time_axes(sources.each(distinct_periods)))
+    return fleet.selected_periods(sources.stores, time_axes(available_periods(sources)))
 
 
 def empty_selection_gate(spark: SparkSession, folder: str) -> DataFrame:
@@ -76,13 +77,13 @@ def empty_selection_gate(spark: SparkSession, folder: str) -> DataFrame:
 def partition_grid(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that every store should hold."""
     sources = Sources(spark, folder)
-    return fleet.fleet_cells(sources.stores, time_axes(sources.each(distinct_periods))).drop("sobrescrever")
+    return fleet.fleet_cells(sources.stores, time_axes(available_periods(sources))).drop("sobrescrever")
 
 
 def pending_cells(spark: SparkSession, folder: str) -> DataFrame:
     """The cells that every store still has to extract."""
     sources = Sources(spark, folder)
-    return fleet.pending_cells(sources.stores, sources.store_files, time_axes(sources.each(distinct_periods)))
+    return fleet.pending_cells(sources.stores, sources.store_files, time_axes(available_periods(sources)))
 
 
 def pending_snapshots(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,3 +101,9 @@ def coverage_gate(spark: SparkSession, folder: str) -> DataFrame:
     """Whether every store's extracts would pass, warn or fail on missing municipalities."""
     sources = Sources(spark, folder)
     return fleet.coverage_outlook(sources.stores, sources.each(census))
+
+
+def batch_read_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The blocks, rows and bytes that each batch of every store would read from sources ordered by municipality."""
+    sources = Sources(spark, folder)
+    return batch_reads(sources.stores, source_zones(sources.each(census)), sources.blocks)

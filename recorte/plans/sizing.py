@@ -7,9 +7,14 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, REGISTRY, Dataset
+from recorte.errors import SourceError
 from recorte.frames import local_frame, union_all
 from recorte.functions.sizes import UNKNOWN_SIZE, size_label, total_if_known
+from recorte.operators.cohort import Cohort
+from recorte.operators.zones import touched_zones
+from recorte.sources.files import row_groups_at
 from recorte.sources.tables import BLOCKS, COMPANIES, TAX_REGIMES, Sources
+from recorte.workspace import materialize, spread
 
 # The dataset whose extract reads each dated table. The tax regimes have no date, and are read whole.
 READ_BY = {**{dataset.table: dataset.tipo for dataset in DATASETS}, COMPANIES: REGISTRY.tipo}
@@ -59,41 +64,85 @@ def _periods(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> DataF
     return periods.withColumn("tipo", F.lit(dataset.tipo))
 
 
-def _source_files(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> DataFrame | None:
-    """`file_path` and `file_size` for each source row of some periods, with its `periodo`, null for the tax regimes."""
-    selected, period = dataset.grain.among(labels), dataset.grain.label().alias("periodo")
-    tables = [(sources.records(dataset).where(selected), [period])]
-    if dataset is REGISTRY:
-        tables += [(sources.companies.where(selected), [period]), (sources.tax_regimes, [])]
+def _files_of(table: DataFrame, period: Column) -> DataFrame | None:
+    """`file_path` and `file_size` of each file of a table, once for each `periodo` in it. None if it has no files."""
     try:
-        files = union_all(table.select(table.metadataColumn("_metadata").alias("file"), *own) for table, own in tables)
+        rows = table.select(period.alias("periodo"), table.metadataColumn("_metadata").alias("file"))
     except AnalysisException:
         return None
-    return files.select("periodo", "file.file_path", "file.file_size")
+    return rows.select("periodo", "file.file_path", "file.file_size").distinct()
+
 
+def _touched_row_groups(files: DataFrame, cohort: Cohort, *per: str) -> DataFrame:
+    """The `blocks`, `linhas` and `bytes` of the row groups of `files` that span a code of the cohort, or of each `per`.
+
+    A file whose footer does not tell counts as one block, of unknown rows, that may hold any code.
+    """
+    opened = spread(files, "file_path").withColumn("groups", row_groups_at(F.col("file_path"), F.col("file_size")))
+    zones = materialize(opened.select("periodo", "file_path", F.inline("groups")))
+    reads = cohort.members.groupBy(*per).agg(F.collect_list("id_municipio").alias("keys"))
+    return touched_zones(reads, zones, ["linhas", "bytes"])
 
-def estimate_bytes(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> int | None:
+
+def cell_reads(sources: Sources, dataset: Dataset, labels: Sequence[str], cohort: Cohort) -> DataFrame:
+    """Per `lote` and `periodo`, the `row_groups`, `linhas` and `bytes` that reading just that cell would open.
+
+    It is a range join of the batches' codes against the statistics in the source's footers. On a source that is
+    ordered by municipality a batch touches few row groups; on an unordered one, all. A cell that touches none is left
+    out, and so are the tables that enrich the registry.
+    """
+    files = _files_of(sources.records(dataset).where(dataset.grain.among(labels)), dataset.grain.label())
+    if files is None:
+        raise SourceError(f"{dataset.table} is not a table of files, so what a read of it opens is unknown.")
+    by_cell = _touched_row_groups(files, cohort, "lote").groupBy("lote", "periodo")
+    amounts = (total_if_known(name).alias(name) for name in ("linhas", "bytes"))
+    return by_cell.agg(F.sum("blocks").alias("row_groups"), *amounts)
+
+
+def _source_files(sources: Sources, dataset: Dataset, labels: Sequence[str], cohort: Cohort | None) -> DataFrame | None:
+    """`file_path` and the `file_size` to read of each source file in each `periodo`, null for the tax regimes."""
+    selected, period = dataset.grain.among(labels), dataset.grain.label()
+    tables = [_files_of(sources.records(dataset).where(selected), period)]
+    if dataset is REGISTRY:
+        tables.append(_files_of(sources.companies.where(selected), period))
+        tables.append(_files_of(sources.tax_regimes, F.lit(None).cast("string")))
+    if any(files is None for files in tables):
+        return None
+    if cohort is not None:
+        touched = _touched_row_groups(tables[0], cohort).groupBy("periodo", "file_path")
+        tables[0] = touched.agg(F.sum("bytes").alias("file_size"))
+    return union_all(tables)
+
+
+def estimate_bytes(
+    sources: Sources, dataset: Dataset, labels: Sequence[str], cohort: Cohort | None = None
+) -> int | None:
     """The source bytes behind some periods of a dataset, or None if that is unknown.
 
-    The block catalogue says, if there is one. Otherwise it is the size of the source files that hold those periods.
+    The block catalogue says, if there is one. Otherwise it is the size of the source files that hold those periods,
+    less the row groups that cannot hold a municipality of `cohort`.
     """
     if not labels:
         return 0
     if sources.has(BLOCKS):
         return bytes_by_dataset(_periods(sources, dataset, labels), sources.blocks).first().bytes_estimados
-    if (files := _source_files(sources, dataset, labels)) is None:
+    if (files := _source_files(sources, dataset, labels, cohort)) is None:
         return None
     return files.drop("periodo").distinct().agg(total_if_known("file_size")).first()[0]
 
 
-def period_sizes(sources: Sources, dataset: Dataset, labels: Sequence[str]) -> dict[str, str]:
+def period_sizes(
+    sources: Sources, dataset: Dataset, labels: Sequence[str], cohort: Cohort | None = None
+) -> dict[str, str]:
     """What each period costs to read by itself, in GB as the plans print it. It is found like `estimate_bytes`."""
-    sizes = dict.fromkeys(labels, UNKNOWN_SIZE)
-    if labels and sources.has(BLOCKS):
-        sized = bytes_by_period(_periods(sources, dataset, labels), sources.blocks)
-        return sizes | dict(sized.select("periodo", "gb_estimados").collect())
-    if (files := _source_files(sources, dataset, labels)) is None:
-        return sizes
-    totals = files.distinct().groupBy("periodo").agg(F.sum("file_size").alias("bytes"))
-    undated = totals.where(F.col("periodo").isNull()).agg(total_if_known("bytes")).scalar()
-    return sizes | dict(totals.dropna().select("periodo", size_label(F.col("bytes") + undated)).collect())
+    if not labels:
+        return {}
+    periods = _periods(sources, dataset, labels)
+    if sources.has(BLOCKS):
+        return dict(bytes_by_period(periods, sources.blocks).select("periodo", "gb_estimados").collect())
+    if (files := _source_files(sources, dataset, labels, cohort)) is None:
+        return dict.fromkeys(labels, UNKNOWN_SIZE)
+    totals = dict(files.groupBy("periodo").agg(F.sum("file_size")).collect())
+    sizes = [totals.get(label, 0) + totals.get(None, 0) for label in labels]
+    sized = local_frame(sources.spark, "periodo string, bytes long", periodo=labels, bytes=sizes)
+    return dict(sized.select("periodo", size_label(F.col("bytes"))).collect())

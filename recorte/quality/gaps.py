@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, MOVEMENTS, by_dataset
 from recorte.functions.text import text_array
+from recorte.operators import presence
 from recorte.operators.cohort import Cohort
 from recorte.operators.periods import census, time_axes
 from recorte.workspace import materialize
@@ -14,13 +15,17 @@ MIN_DIFFERENCE = 10
 LOW_RATIO, HIGH_RATIO = 0.5, 1.5
 
 
+def _in_each_dataset(cohort: Cohort) -> DataFrame:
+    members = cohort.members.select("id_municipio", "lote")
+    return members.withColumn("tipo", F.explode(text_array([dataset.tipo for dataset in DATASETS])))
+
+
 def member_series(source_census: DataFrame, cohort: Cohort) -> DataFrame:
     """`linhas` of every member in every period of the census, 0 if none. `step` counts a dataset's periods from 0."""
     counts = materialize(source_census)
     axes = time_axes(counts)
-    members = cohort.members.select("id_municipio", "lote")
     return (
-        members.withColumn("tipo", F.explode(text_array([dataset.tipo for dataset in DATASETS])))
+        _in_each_dataset(cohort)
         .select("*", F.posexplode(by_dataset(lambda dataset: text_array(axes[dataset]))).alias("step", "periodo"))
         .join(cohort.restrict(counts).drop("ordinal"), ["tipo", "periodo", "id_municipio"], "left")
         .fillna(0, "linhas")
@@ -30,9 +35,15 @@ def member_series(source_census: DataFrame, cohort: Cohort) -> DataFrame:
 def missing_municipalities(source_census: DataFrame, cohort: Cohort) -> DataFrame:
     """Every member without a record in a period, with the run of consecutive periods that it is missing from.
 
-    A period that the whole source lacks neither breaks nor lengthens a gap.
+    A period that the whole source lacks neither breaks nor lengthens a gap. Only the gaps become rows.
     """
-    missing = member_series(source_census, cohort).where(F.col("linhas") == 0)
+    counts = materialize(source_census)
+    axes = time_axes(counts)
+    labels = presence.axis(axes)
+    words = presence.for_each_word(_in_each_dataset(cohort), F.lit(0), F.size(labels))
+    members = presence.with_presence(words, presence.presence_bitmaps(cohort.restrict(counts), axes))
+    missing = members.withColumn("step", F.explode(presence.steps_in("absent")))
+    missing = missing.withColumn("periodo", labels[F.col("step")])
     member = ["tipo", "id_municipio"]
     gaps = missing.withColumn("gap", F.col("step") - F.row_number().over(Window.partitionBy(*member).orderBy("step")))
     gap = Window.partitionBy(*member, "gap")

@@ -3,31 +3,45 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from recorte.datasets import REGISTRY
+from recorte.operators.bloom import bloom_semi_join, semi_join
 from recorte.operators.cohort import Cohort
-from recorte.operators.enrichment import TAX_KEY, companies_of, company_keys, tax_regimes_of
+from recorte.operators.enrichment import COMPANY_KEY, TAX_KEY, company_keys
 from recorte.operators.periods import time_axis
 from recorte.registry import activities, demography, ownership, sketches, succession, tax
 from recorte.registry.current import upsert_establishments
 from recorte.registry.history import CompanyHistory
 from recorte.sinks.versioned import VersionedTable
 from recorte.sources.tables import Sources
-from recorte.workspace import as_lookup, new_folder
+from recorte.workspace import materialize, new_folder
 
 
-def _cohort_keys(sources: Sources) -> DataFrame:
-    return company_keys(Cohort.from_list(sources.municipalities).restrict(sources.establishments))
+def _cohort_keys(sources: Sources, key: list[str]) -> DataFrame:
+    owners = company_keys(Cohort.from_list(sources.municipalities).restrict(sources.establishments))
+    return materialize(owners.select(*key).distinct())
 
 
 def cohort_companies(spark: SparkSession, folder: str) -> DataFrame:
     """The company records that own an establishment in the cohort at the same snapshot."""
     sources = Sources(spark, folder)
-    return companies_of(sources.companies, as_lookup(_cohort_keys(sources)))
+    return semi_join(sources.companies, _cohort_keys(sources, COMPANY_KEY))
 
 
 def cohort_tax_regimes(spark: SparkSession, folder: str) -> DataFrame:
     """The tax-regime records of the companies that had an establishment in the cohort at any snapshot."""
     sources = Sources(spark, folder)
-    return tax_regimes_of(sources.tax_regimes, as_lookup(_cohort_keys(sources).select(*TAX_KEY).distinct()))
+    return semi_join(sources.tax_regimes, _cohort_keys(sources, TAX_KEY))
+
+
+def company_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort's company records, found as for a cohort of any size: by a Bloom filter, then an exact join."""
+    sources = Sources(spark, folder)
+    return bloom_semi_join(sources.companies, _cohort_keys(sources, COMPANY_KEY))
+
+
+def tax_regime_semi_join(spark: SparkSession, folder: str) -> DataFrame:
+    """The cohort's tax-regime records, found as for a cohort of any size: by a Bloom filter, then an exact join."""
+    sources = Sources(spark, folder)
+    return bloom_semi_join(sources.tax_regimes, _cohort_keys(sources, TAX_KEY))
 
 
 def tax_regime_at_snapshot(spark: SparkSession, folder: str) -> DataFrame:

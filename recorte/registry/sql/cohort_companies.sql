@@ -1,2 +1 @@
-SELECT * FROM cnpj_empresas
-SEMI JOIN (FROM cnpj_estabelecimentos SEMI JOIN {{cohort}} USING (id_municipio)) USING (cnpj_basico, data)
+SELECT * FROM {{owning_companies}}

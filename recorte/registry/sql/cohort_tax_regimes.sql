@@ -1,3 +1 @@
-SELECT * FROM cnpj_simples
-SEMI JOIN (FROM cnpj_estabelecimentos SEMI JOIN {{cohort}} USING (id_municipio) WHERE data IS NOT NULL)
-    USING (cnpj_basico)
+SELECT * FROM {{owners_tax_regimes}}

@@ -2,7 +2,8 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 ROWS_PER_FILE = 2_000_000
 
@@ -13,8 +14,32 @@ OPTIONS = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
     "fs.file.impl.disable.cache": True,
 }
+# A reader skips whole row groups and pages, so in files that are searched by a key these are kept short.
+SKIPPING_OPTIONS = {"parquet.block.row.count.limit": 100_000, "parquet.page.row.count.limit": 5_000}
+# How many values of each key a row group is expected to hold at most, which sizes its Bloom filter.
+DISTINCT_KEYS = {"id_municipio": 1_000, "cnpj_basico": 100_000}
 
 
-def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
-    """Write `rows` into `folder`, which must not exist yet, as Snappy files of bounded size."""
-    rows.write.partitionBy(*partition_by).options(**OPTIONS).parquet(folder)
+def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = (), key: str | None = None) -> None:
+    """Write `rows` into `folder`, which must not exist yet, as Snappy files of bounded size.
+
+    If they come sorted by a `key`, a filter on it reads only the pages whose range holds its values. A Bloom filter
+    in each row group also turns away the values that are in range but absent.
+    """
+    options = OPTIONS
+    if key:
+        options = OPTIONS | SKIPPING_OPTIONS
+        options[f"parquet.bloom.filter.enabled#{key}"] = True
+        options[f"parquet.bloom.filter.expected.ndv#{key}"] = DISTINCT_KEYS[key]
+        # A column with a dictionary would get no Bloom filter, and many readers cannot skip by a dictionary.
+        options[f"parquet.enable.dictionary#{key}"] = False
+    rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
+
+
+def write_clustered(rows: DataFrame, folder: str, partition: str, key: str, order: Column) -> None:
+    """Write a folder for each value of `partition`, whose files each hold one range of `key`, sorted by `order`.
+
+    The ranges are of equal rows. A hot key fills several, among which it is divided by where its rows were read.
+    """
+    ranges = rows.repartitionByRange(F.col(partition), order, F.spark_partition_id())
+    write_parquet(ranges.sortWithinPartitions(partition, order), folder, [partition], key)

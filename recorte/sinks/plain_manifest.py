@@ -1,11 +1,21 @@
 """A store's log of writes as one CSV file, for people, spreadsheets and the receiver of an export."""
 
-import datetime
+import itertools
+import json
+import shutil
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from recorte.datasets import CONTROL_FOLDER
-from recorte.sinks.reports import write_plain_csv
+from recorte.functions.instants import utc_text
+from recorte.sinks.reports import write_lines, written_bytes
+from recorte.sources.filesystem import exists, publish_text, read_text, resolve, whole_file
 
 MANIFEST_FILE = f"{CONTROL_FOLDER}/manifesto_execucoes.csv"
 # The fields of a line. In older logs only registry lines have the last one, whatever the header says.
@@ -21,13 +31,49 @@ FIELDS = (
     "municipios_faltantes",
     "municipios_faltantes_snapshot",
 )
+APPENDING_FILE_SYSTEMS = {"local", "hdfs"}
 
 
-def append_entries(root: str, entries: DataFrame) -> None:
+def append_entries(root: str, entries: DataFrame, segment: str) -> None:
     """Add a line for each entry to the log of the store at the URI `root`. An empty cell has no path or checksum.
 
-    One file takes one writer, so the entries, one for each file written, are streamed to it.
+    Spark writes the lines into the folder at the URI `segment`, with a note of where in the log they are to begin.
+    Their bytes are then appended, which costs the same however long the log is. After a crash, a call with the same
+    `segment` adds just the bytes that are still lacking, so no line is lost, torn or repeated.
     """
-    ordered = entries.select(*FIELDS).coalesce(1).sortWithinPartitions(*FIELDS).toLocalIterator()
-    lines = ((time.astimezone(datetime.UTC).isoformat(), *rest) for time, *rest in ordered)
-    write_plain_csv(f"{root}/{MANIFEST_FILE}", FIELDS, lines, extend=True)
+    system, path = resolve(f"{root}/{MANIFEST_FILE}")
+    size, note = system.get_file_info(path).size or 0, f"{segment}/place.json"
+    if not exists(note):
+        lines = entries.select(*FIELDS).sortWithinPartitions(*FIELDS)
+        attempt = uuid.uuid4().hex
+        write_lines(lines.withColumn("timestamp_utc", utc_text(F.col("timestamp_utc"))), f"{segment}/{attempt}")
+        publish_text(note, json.dumps({"lines": attempt, "offset": size, "opening": _opening(system, path, size)}))
+
+    place = json.loads(read_text(note))
+    appended = max(size - place["offset"], 0)
+    with _appending(system, path, size) as stream:
+        for block in itertools.chain([place["opening"].encode()], written_bytes(f"{segment}/{place['lines']}")):
+            stream.write(block[appended:])
+            appended = max(appended - len(block), 0)
+
+
+def _opening(system: fs.FileSystem, path: str, size: int) -> str:
+    """What must come before new lines: the header of a new log, or the end of a line that another writer left torn."""
+    if not size:
+        return ",".join(FIELDS) + "\n"
+    with system.open_input_file(path) as log:
+        return "" if log.read_at(1, size - 1) == b"\n" else "\n"
+
+
+@contextmanager
+def _appending(system: fs.FileSystem, path: str, size: int) -> Iterator[pa.NativeFile]:
+    """A stream that continues a file of `size` bytes. An object store cannot append, so there it is a longer copy."""
+    if size and system.type_name in APPENDING_FILE_SYSTEMS:
+        with system.open_append_stream(path) as stream:
+            yield stream
+        return
+    with whole_file(system, path) as stream:
+        if size:
+            with system.open_input_stream(path) as earlier:
+                shutil.copyfileobj(earlier, stream)
+        yield stream

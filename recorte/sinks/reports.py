@@ -2,17 +2,17 @@
 
 import csv
 import io
-import shutil
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from recorte.sources.filesystem import exists, resolve, whole_file
-from recorte.workspace import concurrently
+from recorte.sources.filesystem import child_names, is_folder, qualify, resolve, whole_file
+from recorte.workspace import concurrently, new_folder
 
 # Quotes are doubled as in RFC 4180, and padding is data.
 CSV_OPTIONS = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+COPY_BYTES = 1 << 20
 
 
 def write_report(report: DataFrame, folder: str, name: str) -> None:
@@ -26,20 +26,42 @@ def write_reports(folder: str, reports: Mapping[str, DataFrame]) -> None:
     concurrently(spark, [partial(write_report, report, folder, name) for name, report in reports.items()])
 
 
-def write_plain_csv(uri: str, header: Sequence[str], rows: Iterable[Sequence], extend: bool = False) -> None:
-    """Write a short control table as one CSV file, whole or not at all. With `extend`, what the file had stays."""
-    system, path = resolve(uri)
-    is_continued = extend and exists(uri)
-    with whole_file(system, path) as stream:
-        if is_continued:
-            with system.open_input_file(path) as earlier:
-                shutil.copyfileobj(earlier, stream)
-                if earlier.size() and earlier.read_at(1, earlier.size() - 1) != b"\n":
-                    stream.write(b"\n")
-        with io.TextIOWrapper(stream, encoding="utf-8", newline="") as text:
-            writer = csv.writer(text, lineterminator="\n")
-            writer.writerows([] if is_continued else [header])
-            writer.writerows(rows)
+def write_plain_report(report: DataFrame, folder: str, name: str) -> None:
+    """Replace `<folder>/<name>.csv` by one CSV file with the rows in their order, whole or not at all.
+
+    The executors format the lines, and only their bytes are joined up here. A report that is a folder stays one.
+    """
+    spark = report.sparkSession
+    uri = qualify(spark, f"{folder}/{name}.csv")
+    if is_folder(uri):
+        write_report(report, folder, name)
+        return
+    write_lines(report, lines := qualify(spark, new_folder(spark, "lines")))
+    with whole_file(*resolve(uri)) as stream:
+        stream.write(f"{','.join(report.columns)}\n".encode())
+        stream.writelines(written_bytes(lines))
+
+
+def write_lines(rows: DataFrame, folder: str) -> None:
+    """Write `rows` into a new folder as CSV files without a header, which can be joined end to end."""
+    rows.write.options(**CSV_OPTIONS | {"header": False, "emptyValue": "", "compression": "none"}).csv(folder)
+
+
+def written_bytes(folder: str) -> Iterator[bytes]:
+    """What `write_lines` put into the folder at this URI, in order and in blocks of bounded size."""
+    system, path = resolve(folder)
+    for name in child_names(folder):
+        if name.startswith("part-"):
+            with system.open_input_stream(f"{path}/{name}") as part:
+                yield from iter(partial(part.read, COPY_BYTES), b"")
+
+
+def write_plain_csv(uri: str, header: Sequence[str], rows: Iterable[Sequence]) -> None:
+    """Write a short control table as one CSV file, whole or not at all."""
+    with whole_file(*resolve(uri)) as stream, io.TextIOWrapper(stream, encoding="utf-8", newline="") as text:
+        writer = csv.writer(text, lineterminator="\n")
+        writer.writerow(header)
+        writer.writerows(rows)
 
 
 def read_report(spark: SparkSession, folder: str, name: str) -> DataFrame:

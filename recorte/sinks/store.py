@@ -12,32 +12,38 @@ store with one file per cell, are adopted into the manifest where they are. The
 
 import json
 import math
+import warnings
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StringType, StructType
 
 from recorte.datasets import CONTROL_FOLDER, DATASETS, Dataset
-from recorte.errors import StoreError
+from recorte.errors import MisplacedWarning, StoreError
 from recorte.frames import column, empty_frame, make_room, union_all
 from recorte.functions.codes import municipality_code
-from recorte.functions.names import batch_in_name, cell_name, period_in_name
+from recorte.functions.exact import as_declared, union_exactly
+from recorte.functions.names import batch_in_name, cell_name, cell_path, period_in_name
+from recorte.functions.parquet import with_decoded_times
 from recorte.functions.periods import UNBOUNDED, Bounds
-from recorte.functions.text import is_one_of
+from recorte.functions.text import is_one_of, text_array
 from recorte.operators.cohort import Cohort
 from recorte.operators.coverage import Clearance
 from recorte.operators.inventory import dataset_files, named_cell_files
+from recorte.operators.placement import misplaced_cells
 from recorte.operators.skew import hot_keys, rows_per_task, salt, salted_join
 from recorte.operators.slices import CELL
 from recorte.sinks.parquet import write_parquet
 from recorte.sinks.plain_manifest import append_entries
+from recorte.sinks.reports import write_plain_report
 from recorte.sinks.versioned import VersionedTable, unique_version
 from recorte.sources.files import folder_entries, inspect_files, list_files, schema_on_disk, size_on_disk
-from recorte.sources.filesystem import child_names, publish_text, qualify
+from recorte.sources.filesystem import child_names, exists, publish_text, qualify
 from recorte.workspace import broadcast_if_small, fits_broadcast, materialize, spread
 
 MANIFEST_FOLDER = f"{CONTROL_FOLDER}/manifesto"
+MISPLACED_REPORT = "fora_do_lote"
 RUN = "execucao"
 WRITTEN, APPENDED, ADOPTED, RETIRED = "written", "appended", "adopted", "retired"
 
@@ -113,13 +119,24 @@ class Store:
         cells = self._checked_entries(dataset, UNBOUNDED).groupBy(*written_from)
         return materialize(cells.agg((F.count("lost") == 0).alias("intact")))
 
-    def read(self, dataset: Dataset, bounds: Bounds = UNBOUNDED, only: DataFrame | None = None) -> DataFrame:
+    def read(
+        self,
+        dataset: Dataset,
+        bounds: Bounds = UNBOUNDED,
+        only: DataFrame | None = None,
+        municipalities: Cohort | None = None,
+        schema: StructType | str | None = None,
+    ) -> DataFrame:
         """The stored records within `bounds`, followed by `lote` and `periodo`. Fails if one of their files is lost.
 
-        Only the folders of those cells are opened, and `only` may name still fewer by `periodo` and `lote`. A column
-        that the source gained or lost between runs is null where it is absent.
+        Only the folders of those cells are opened, and `only` may name still fewer by `periodo` and `lote`. For a few
+        `municipalities` just their batches are opened, and of these, being sorted, just the pages that hold them.
+
+        Cells may differ in their columns, and no value is changed for that. A column is null where it is absent, and
+        takes a type that holds all its variants exactly. Or the columns are those of a `schema`, in which case reading
+        a value that does not fit its type fails.
         """
-        blocks = self._blocks(dataset, Bounds(*bounds), only)
+        blocks = self._blocks(dataset, Bounds(*bounds), only, municipalities and municipalities.pushed_codes)
         if not blocks:
             raise StoreError(f"{self.root} holds no extract of {dataset.title}.")
         if lost := [block.lost for block in blocks if block.lost]:
@@ -127,18 +144,19 @@ class Store:
         scans = []
         for kind in dict.fromkeys((block.esquema, block.adopted) for block in blocks):
             own = [block for block in blocks if (block.esquema, block.adopted) == kind and block.periods]
-            scan = self._scan_named if own and own[0].adopted else self._scan_runs
+            scan = self._scan_named if kind[1] else self._scan_runs
             scans.append(scan(dataset, StructType.fromJson(json.loads(kind[0])), own))
-        records = union_all(scans)
-        return records.select(*map(column, records.drop(RUN, *CELL).columns), "lote", "periodo")
+        records = _as_one_table(scans, schema)
+        records = records.select(*map(column, records.drop(RUN, *CELL).columns), "lote", "periodo")
+        return municipalities.restrict(records) if municipalities else records
 
     def adopt(self, dataset: Dataset, cohort: Cohort) -> None:
         """Log the cohort's cells that lie under their own names and that the manifest has never heard of.
 
-        They stay as they are, and are taken to be of the present list. A cell with an unreadable file is not adopted,
-        and so counts as absent.
+        They stay as they are and count as finished, but their codes are checked, as `report_misplaced` says. A cell
+        with an unreadable file is not adopted, and so counts as absent.
         """
-        if not any(name.endswith(".parquet") for name in child_names(f"{self.root}/{dataset.folder}")):
+        if not self._has_named_cells(dataset):
             return
         files = named_cell_files(list_files(self.spark, self.root, [dataset.folder], fan_out=1))
         unknown = (
@@ -147,10 +165,33 @@ class Store:
             .join(cohort.batches(), "lote")
         )
         inspected = inspect_files(unknown, self.root).withColumn("esquema", schema_on_disk(self.root, F.col("arquivo")))
-        schemas = F.collect_set(F.coalesce("esquema", F.lit(""))).over(Window.partitionBy(*CELL))
-        sound = inspected.withColumn("schemas", F.size(schemas)).where("schemas = 1 AND esquema IS NOT NULL")
-        if not (sound := materialize(sound)).isEmpty():
+        is_sound = F.bool_and(F.col("esquema").isNotNull()).over(Window.partitionBy(*CELL))
+        if not (sound := materialize(inspected.withColumn("is_sound", is_sound).where("is_sound"))).isEmpty():
             self._commit(sound.withColumn("evento", F.lit(ADOPTED)), dataset, self._new_run())
+            self.report_misplaced(dataset, cohort)
+
+    def report_misplaced(self, dataset: Dataset, cohort: Cohort) -> int:
+        """How many adopted cells hold codes that their batch of `cohort` lacks, as after an edit of the list.
+
+        They are listed, with those codes, in `fora_do_lote_<tipo>.csv`, and a `MisplacedWarning` is raised. An extract
+        with `refresh` puts them right. Only the column of codes is read.
+        """
+        if not (self._has_named_cells(dataset) and self.has_entries(dataset)):
+            return 0
+        entries = self._checked_entries(dataset, UNBOUNDED).where(F.col("evento") == ADOPTED)
+        intact = entries.where(F.col("lost").isNull()).groupBy("esquema").agg(F.collect_set("arquivo").alias("paths"))
+        schemas = [(StructType.fromJson(json.loads(block.esquema)), [block]) for block in intact.collect()]
+        if not schemas:
+            return 0
+        records = _as_one_table([self._scan_named(dataset, *own) for own in schemas], "id_municipio string")
+        cells = materialize(misplaced_cells(records, cohort).withColumn("tipo", F.lit(dataset.tipo)))
+        report = f"{MISPLACED_REPORT}_{dataset.tipo}"
+        listed = cells.select(cell_path().alias("arquivo"), *cells.drop("tipo").columns).orderBy("arquivo")
+        write_plain_report(listed, self.control_folder, report)
+        if count := cells.count():
+            message = f"{count} adopted cell(s) of {dataset.title} hold codes outside their batch; see {report}.csv."
+            warnings.warn(message, MisplacedWarning, stacklevel=2)
+        return count
 
     def write(self, dataset: Dataset, records: DataFrame, cleared: Clearance, stale: DataFrame) -> str | None:
         """Store the cleared cells and retire the other `stale` ones, in one commit. Returns the run, if any was due.
@@ -182,23 +223,39 @@ class Store:
         self.log.append(_as_entries(events, dataset, run), delivery)
         self._update_plain_manifest()
 
+    def _has_named_cells(self, dataset: Dataset) -> bool:
+        return any(name.endswith(".parquet") for name in child_names(f"{self.root}/{dataset.folder}"))
+
     def _update_plain_manifest(self) -> None:
         """Copy the writes of all commits since the last copy, so that a crash after a commit loses no line."""
         marks, latest = f"{self.log.path}/_copied", self.log.latest().number
-        copied = max((int(name) for name in child_names(marks) if name.isdecimal()), default=0)
-        if copied < latest:
-            is_new = F.substring_index(RUN, "-", 1).cast("long") > copied
-            append_entries(self.root, self.manifest().where(is_new & F.col("evento").isin(WRITTEN, APPENDED)))
-            publish_text(f"{marks}/{latest}", "")
+        copied = next((number for number in range(latest, 0, -1) if exists(f"{marks}/{number}")), 0)
+        for number in range(copied + 1, latest + 1):
+            # A commit that compacts the log writes the entries of earlier runs again.
+            is_new = F.substring_index(RUN, "-", 1).cast("long") == number
+            writes = self.log.written_by(number).where(is_new & F.col("evento").isin(WRITTEN, APPENDED))
+            append_entries(self.root, writes, f"{self.log.path}/_lines/{number}")
+            publish_text(f"{marks}/{number}", "")
 
     def _write_files(
         self, dataset: Dataset, run: str, records: DataFrame, cells: DataFrame, count: int, rows: int
     ) -> DataFrame:
-        """Write the records of `cells` into the folder of a run, and return what is to be logged about them."""
+        """Write the records of `cells` into the folder of a run, and return what is to be logged about them.
+
+        The records are tallied as they pass into the writers, and the footers of the files found afterwards must come
+        to the same. Both tallies are taken in the last stage of a job, where Spark counts a repeated task only once.
+        """
         records, folder = make_room(records, [RUN]), f"{dataset.folder}/{RUN}={run}"
-        if rows:
-            write_parquet(self._by_cell(records, cells, count, rows), f"{self.root}/{folder}", CELL)
         files = self._with_files(cells.withColumnRenamed("linhas", "linhas_fonte"), folder)
+        if rows:
+            sent, found = Observation(), Observation()
+            dealt = self._by_cell(records, cells, count, rows).observe(sent, *_tally(F.lit(1)))
+            ordered = dealt.sortWithinPartitions(*CELL, "id_municipio")
+            write_parquet(ordered, f"{self.root}/{folder}", CELL, "id_municipio")
+            files = materialize(files.observe(found, *_tally(F.col("linhas"))))
+            if sent.get != found.get:
+                counts = f"{sent.get['rows']} records were written to {folder}, and its files hold {found.get['rows']}"
+                raise StoreError(f"{counts}, or hold them in other cells. Nothing was logged.")
         return files.withColumn("esquema", F.lit(records.drop(*CELL).schema.json()))
 
     def _by_cell(self, records: DataFrame, cells: DataFrame, count: int, rows: int) -> DataFrame:
@@ -225,10 +282,16 @@ class Store:
     def _entries_in_force(self) -> DataFrame:
         return _with_standing(self.manifest()).where("in_force").drop("in_force")
 
-    def _checked_entries(self, dataset: Dataset, bounds: Bounds, only: DataFrame | None = None) -> DataFrame:
+    def _checked_entries(
+        self, dataset: Dataset, bounds: Bounds, only: DataFrame | None = None, codes: Sequence[str] | None = None
+    ) -> DataFrame:
         """A dataset's entries in force, with `wanted` if asked for, and then `lost`, the path, if the file is."""
         entries = self._entries_in_force().where(F.col("tipo") == dataset.tipo)
         wanted = dataset.grain.selects(F.col("periodo"), bounds)
+        if codes is not None:
+            # An adopted cell may have been written under another list, and so hold any code.
+            may_hold = F.arrays_overlap(F.split("municipios", "[|]"), text_array(codes)) | (F.col("evento") == ADOPTED)
+            wanted &= F.coalesce(may_hold, F.lit(True))
         if only is not None:
             entries = entries.join(only.select(*CELL, F.lit(True).alias("listed")), CELL, "left")
             wanted &= F.col("listed").isNotNull()
@@ -239,35 +302,39 @@ class Store:
             .withColumn("lost", F.when(~size_on_disk(self.root, path).eqNullSafe(F.col("tamanho_bytes")), path))
         )
 
-    def _blocks(self, dataset: Dataset, bounds: Bounds, only: DataFrame | None) -> list[Row]:
+    def _blocks(
+        self, dataset: Dataset, bounds: Bounds, only: DataFrame | None, codes: Sequence[str] | None
+    ) -> list[Row]:
         """The cells to read as a few blocks of `periods` by `batches`, newest run first, with a `lost` file if any.
 
-        A block of `adopted` cells has their `names` too.
+        A block of `adopted` cells has the `paths` of their files too.
         """
         to_read, adopted = F.col("wanted") & F.col("arquivo").isNotNull(), F.col("evento") == ADOPTED
         periods = (
-            self._checked_entries(dataset, bounds, only)
+            self._checked_entries(dataset, bounds, only, codes)
             .groupBy(RUN, "esquema", adopted.alias("adopted"), "periodo")
             .agg(
                 F.sort_array(F.collect_set(F.when(to_read, F.col("lote")))).alias("batches"),
-                F.collect_set(F.when(to_read & adopted, F.col("particao"))).alias("names"),
+                F.collect_set(F.when(to_read & adopted, F.col("arquivo"))).alias("paths"),
                 F.min("lost").alias("lost"),
             )
         )
         blocks = periods.groupBy(RUN, "esquema", "adopted", "batches").agg(
             F.collect_list(F.when(F.size("batches") > 0, F.col("periodo"))).alias("periods"),
-            F.flatten(F.collect_list("names")).alias("names"),
+            F.flatten(F.collect_list("paths")).alias("paths"),
             F.min("lost").alias("lost"),
         )
-        return sorted(blocks.collect(), key=lambda block: block[RUN], reverse=True)
+        blocks = blocks.collect()
+        return sorted(blocks, key=lambda block: (block[RUN], len(block.esquema), block.esquema), reverse=True)
 
     def _scan_named(self, dataset: Dataset, schema: StructType, blocks: Sequence[Row]) -> DataFrame:
-        paths = [f"{self.root}/{dataset.folder}/{name}" for block in blocks for name in block.names]
-        records = self.spark.read.schema(schema).option("pathGlobFilter", "*.parquet").parquet(*paths)
-        name = F.regexp_extract(records.metadataColumn("_metadata")["file_path"], f".*/{dataset.folder}/([^/]+)", 1)
+        records, name = empty_frame(self.spark, schema), F.lit("")
+        if paths := [f"{self.root}/{path}" for block in blocks for path in block.paths]:
+            records = self.spark.read.schema(schema).parquet(*paths)
+            path = records.metadataColumn("_metadata")["file_path"]
+            name = F.regexp_extract(path, f".*/{dataset.folder}/([^/]+)", 1)
         cell = {"periodo": period_in_name(name), "lote": batch_in_name(name)}
-        code = {"id_municipio": municipality_code(records)} if "id_municipio" in schema.names else {}
-        return make_room(records, [RUN, *CELL]).withColumns(cell | code)
+        return _with_text_codes(with_decoded_times(make_room(records, [RUN, *CELL]).withColumns(cell)))
 
     def _scan_runs(self, dataset: Dataset, schema: StructType, blocks: Sequence[Row]) -> DataFrame:
         schema.add(RUN, "string").add("periodo", "string").add("lote", "integer")
@@ -284,6 +351,29 @@ class Store:
         return reader.parquet(*paths).where(in_force)
 
 
+def _tally(rows: Column) -> list[Column]:
+    """Aggregates: the sum of `rows`, and a checksum of the cells that they are in."""
+    mark = F.xxhash64("periodo", F.col("lote").cast("long")).bitwiseAND(0xFFFF)
+    return [F.coalesce(F.sum(rows), F.lit(0)).alias("rows"), F.coalesce(F.sum(rows * mark), F.lit(0)).alias("cells")]
+
+
+def _with_text_codes(records: DataFrame) -> DataFrame:
+    has_codes = "id_municipio" in records.columns
+    return records.withColumn("id_municipio", municipality_code(records)) if has_codes else records
+
+
+def _as_one_table(scans: Sequence[DataFrame], schema: StructType | str | None) -> DataFrame:
+    """The records of scans whose columns may differ, under a `schema` or else under the types that hold them all."""
+    declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    fields = [field for scan in scans for field in scan.schema] + list(declared or ())
+    if len({field.dataType for field in fields if field.name == "id_municipio"}) > 1:
+        scans = list(map(_with_text_codes, scans))
+    if declared is None:
+        return union_exactly(scans)
+    with_cell = StructType(list(declared)).add("lote", IntegerType()).add("periodo", StringType())
+    return union_all(as_declared(scan, with_cell) for scan in scans)
+
+
 def is_data_file(path: Column) -> Column:
     """Whether a path ends in a name that Spark gives to the files it writes."""
     return path.rlike(r"/part-[^/]*\.snappy\.parquet\z")

@@ -8,7 +8,7 @@ partition folders now in force. Nothing is ever removed. One job at a time may w
 import json
 import uuid
 from collections.abc import Callable, Sequence
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,7 +60,15 @@ class VersionedTable:
 
     def read(self, schema_if_new: StructType | str | None = None) -> DataFrame:
         """The rows in force now. Later changes do not disturb the result."""
-        commit = self.latest()
+        return self._rows(self.latest(), schema_if_new)
+
+    def written_by(self, number: int) -> DataFrame:
+        """The rows that one commit wrote. No folder of another is listed, so the cost does not grow with the table."""
+        commit = Commit(**json.loads(read_text(f"{self.path}/_commits/{number:012d}.json")))
+        own = [folder for folder in commit.folders if folder.startswith(f"versao={number:08d}-")]
+        return self._rows(replace(commit, folders=own))
+
+    def _rows(self, commit: Commit, schema_if_new: StructType | str | None = None) -> DataFrame:
         schema = StructType.fromJson(commit.schema) if commit.schema else schema_if_new
         if schema is None:
             raise StoreError(f"Nothing was written to {self.path} yet.")

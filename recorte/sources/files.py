@@ -11,6 +11,7 @@ import shutil
 from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -23,11 +24,13 @@ from recorte.frames import local_frame
 from recorte.functions.parquet import (
     COUNTS,
     LEAVES,
+    ROW_GROUPS,
     TRAILER_BYTES,
     arrow_function,
     counts_of,
     leaves_of,
     parse_footer,
+    row_groups_of,
     spark_schema_of,
 )
 from recorte.sources.filesystem import resolve, whole_file
@@ -85,9 +88,15 @@ def _count_records(system: fs.FileSystem, path: str) -> int:
         return sum(map(len, pq.ParquetFile(file).iter_batches(use_threads=False)))
 
 
+def _spark_schema(system: fs.FileSystem, path: str) -> str | None:
+    with system.open_input_file(path) as file:
+        footer = _footer(file)
+        return None if footer is None else spark_schema_of(pq.ParquetFile(file, metadata=footer))
+
+
 def schema_on_disk(root: str, path: Column) -> Column:
     """The Spark schema, as JSON, of the Parquet file at `path` below the URI `root`; null if Spark cannot read it."""
-    return _at_each_path(lambda system, each: spark_schema_of(_footer_at(system, each)), pa.string(), root, path)
+    return _at_each_path(_spark_schema, pa.string(), root, path)
 
 
 def records_on_disk(root: str, path: Column) -> Column:
@@ -105,6 +114,20 @@ def leaves_at(uri: Column) -> Column:
     return arrow_function(lambda each: leaves_of(_footer_at(*resolve(each.as_py()))), LEAVES)(uri)
 
 
+def row_groups_at(url: Column, size: Column) -> Column:
+    """The row groups of the source file of this `size` whose `_metadata.file_path` is `url`, from its footer alone."""
+
+    def read(file: pa.Scalar) -> list[tuple]:
+        try:
+            place = resolve(unquote(file["url"].as_py()))
+        except (pa.ArrowException, OSError):
+            # A source may lie where only Spark's own readers reach.
+            place = None
+        return row_groups_of(place and _footer_at(*place), file["size"].as_py())
+
+    return arrow_function(read, ROW_GROUPS)(F.struct(url.alias("url"), size.alias("size")))
+
+
 def size_on_disk(root: str, path: Column) -> Column:
     """The size of the file at `path` below the URI `root`; null if there is none."""
     return _at_each_path(lambda system, each: _size(system.get_file_info(each)), pa.int64(), root, path)
@@ -167,6 +190,20 @@ def read_lines(files: DataFrame) -> DataFrame:
     return spread(ranges, "uri", "start").mapInArrow(read_ranges, from_arrow_schema(LINES))
 
 
+def read_ranges(files: DataFrame, root: str, offsets: Column, size: int) -> DataFrame:
+    """Add `ranges`: the `size` bytes, or as many as there are, at each of the `offsets` into `arquivo` below `root`."""
+
+    def read_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, base = resolve(root)
+        for row in (batch.slice(at, 1) for batch in batches for at in range(len(batch))):
+            with system.open_input_file(f"{base}/{row['arquivo'][0]}") as file:
+                found = [file.read_at(size, min(offset, file.size())) for offset in row["ranges"][0].as_py()]
+            yield row.drop_columns("ranges").append_column("ranges", pa.array([found], pa.list_(pa.binary())))
+
+    asked = spread(files.withColumn("ranges", offsets), "arquivo", "ranges")
+    return asked.mapInArrow(read_each, files.withColumn("ranges", F.lit(None).cast("array<binary>")).schema)
+
+
 def copy_files(files: DataFrame, root: str, target: str) -> DataFrame:
     """Copy each `arquivo` below the URI `root` to its `destino` below the URI `target`, now, and return `files`.
 
@@ -178,7 +215,7 @@ def copy_files(files: DataFrame, root: str, target: str) -> DataFrame:
         for batch in batches:
             for file in batch.select(["arquivo", "destino"]).to_pylist():
                 with (
-                    source.open_input_stream(f"{source_base}/{file['arquivo']}") as original,
+                    source.open_input_file(f"{source_base}/{file['arquivo']}") as original,
                     whole_file(destination, f"{destination_base}/{file['destino']}") as copy,
                 ):
                     shutil.copyfileobj(original, copy, READ_BYTES)

@@ -19,6 +19,12 @@ def qualify(spark: SparkSession, path: str) -> str:
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(hadoop_path).toString()
 
 
+def has_entry(spark: SparkSession, folder: str, name: str) -> bool:
+    """Whether a folder has a file or folder of this name. It asks as Spark would, so Arrow need not reach it."""
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(folder), name)
+    return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()).exists(hadoop_path)
+
+
 def resolve(uri: str) -> tuple[fs.FileSystem, str]:
     """The file system of a full URI, and the path within it."""
     scheme, _, rest = uri.partition(":")
@@ -33,6 +39,12 @@ def exists(uri: str) -> bool:
     return system.get_file_info(path).type != fs.FileType.NotFound
 
 
+def is_folder(uri: str) -> bool:
+    """Whether there is a folder at `uri`."""
+    system, path = resolve(uri)
+    return system.get_file_info(path).type == fs.FileType.Directory
+
+
 def child_names(uri: str) -> list[str]:
     """The names directly in a folder, sorted; none if the folder is absent."""
     system, path = resolve(uri)

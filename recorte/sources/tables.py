@@ -1,14 +1,17 @@
 """The input tables, wherever they lie."""
 
+import copy
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Dataset
 from recorte.errors import SourceError
-from recorte.frames import require_columns, union_all
-from recorte.sources.filesystem import exists, qualify
+from recorte.frames import local_frame, require_columns, union_all
+from recorte.sources.filesystem import has_entry
+from recorte.sources.partitions import filled_partitions, listing_digest, partition_columns
 from recorte.workspace import concurrently
 
 COMPANIES = "cnpj_empresas"
@@ -27,28 +30,64 @@ class Sources:
     * the name of a catalog table;
     * the path of a Parquet file or folder, which is any text with a `/`;
     * the arguments of `spark.read.load`, such as `{"format": "orc", "path": "/lake/links"}`.
+
+    `company_buckets` may name a folder in which enrichments keep the two national tables bucketed from run to run.
     """
 
-    def __init__(self, spark: SparkSession, folder: str | None = None, locations: Mapping[str, Location] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str | None = None,
+        locations: Mapping[str, Location] | None = None,
+        company_buckets: str | None = None,
+    ):
         self.spark = spark
+        self.company_buckets = company_buckets
         self._folder = folder
         self._locations = dict(locations or {})
+        self._opened: dict[str, DataFrame] = {}
 
     def has(self, name: str) -> bool:
         """Whether an optional table is there."""
         if name in self._locations:
             return True
-        return self._folder is not None and exists(qualify(self.spark, self._default_path(name)))
+        return self._folder is not None and has_entry(self.spark, self._folder, f"{name}.parquet")
 
     def table(self, name: str) -> DataFrame:
         """A table with all its columns. Its files are listed once, so all steps of a job see the same ones."""
-        frame = self._open(self._locations[name] if name in self._locations else self._default_path(name))
-        self._locations[name] = frame
-        return frame
+        if name not in self._opened:
+            self._opened[name] = self._open(self._location(name))
+        return self._opened[name]
+
+    def covering(self, name: str, labels: Sequence[str], keys: Sequence[str] | None = None) -> DataFrame:
+        """At least the rows of a table in some periods and with some keys. Here it is left to filters to skip the rest."""
+        return self.table(name)
 
     def replacing(self, name: str, location: Location) -> "Sources":
         """The same sources with one table taken from elsewhere."""
-        return Sources(self.spark, self._folder, {**self._locations, name: location})
+        other = copy.copy(self)
+        other._locations = {**self._locations, name: location}
+        other._opened = {table: rows for table, rows in self._opened.items() if table != name}
+        return other
+
+    def listed_periods(self, dataset: Dataset) -> list[str] | None:
+        """The labels of a dataset's periods, if its source is Parquet that is partitioned by them. No record is read."""
+        records, path, grain = self.records(dataset), self._parquet_path(dataset.table), dataset.grain
+        if path is None or not set(grain.columns) <= set(partition_columns(records)):
+            return None
+        return filled_partitions(records, path).agg(F.collect_set(grain.label())).first()[0]
+
+    def calendar(self, dataset: Dataset) -> DataFrame:
+        """The cheapest table whose period columns hold just the periods of a dataset; if need be, its whole source."""
+        labels = self.listed_periods(dataset)
+        if labels is None:
+            return self.records(dataset)
+        return local_frame(self.spark, "periodo string", periodo=labels).select(*dataset.grain.parse(F.col("periodo")))
+
+    def state(self, name: str) -> str | None:
+        """A text that changes when a table does, for keeping what was derived from it. None unless it is at a path."""
+        path = self._parquet_path(name)
+        return path and listing_digest(self.spark, path)
 
     def records(self, dataset: Dataset) -> DataFrame:
         """The source of a dataset, which must have `id_municipio` and its period columns."""
@@ -116,6 +155,13 @@ class Sources:
         """The raw lines of those stores' CSV manifests."""
         return self.table("manifesto")
 
+    def _location(self, name: str) -> Location:
+        return self._locations[name] if name in self._locations else self._default_path(name)
+
+    def _parquet_path(self, name: str) -> str | None:
+        location = self._location(name)
+        return location if isinstance(location, str) and "/" in location else None
+
     def _default_path(self, name: str) -> str:
         if self._folder is None:
             raise SourceError(f"No location is known for the table {name}.")

@@ -2,7 +2,7 @@
 
 import json
 from collections import defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -14,14 +14,13 @@ from pyspark.sql import types as T
 from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 
 from recorte.frames import free_name
+from recorte.functions.exact import common_type
 from recorte.functions.parquet import DAMAGE, arrow_function
 from recorte.stores.records import municipality_codes, open_content, record_batches
 
 # A field is `large` if it has an integer that a double would round.
 FIELD = pa.struct({"name": pa.string(), "type": pa.string(), "large": pa.bool_()})
 SUMMARY = pa.struct({"codes": pa.list_(pa.string()), "fields": pa.list_(FIELD)})
-INTEGER_DIGITS = {T.ByteType: 3, T.ShortType: 5, T.IntegerType: 10, T.LongType: 19}
-MAX_DECIMAL_DIGITS = 38
 
 
 def summary(content: Column) -> Column:
@@ -68,29 +67,10 @@ def columns_by_dataset(summaries: DataFrame) -> dict[str, dict[str, T.DataType]]
     columns = defaultdict(dict)
     for tipo, name, types, large in sorted(merged.collect()):
         variants = T.StructType.fromJson({"fields": [{"name": name, "type": json.loads(kind)} for kind in types]})
-        columns[tipo][name] = _common_type((field.dataType for field in variants), large)
+        columns[tipo][name] = common_type((field.dataType for field in variants), large)
     return columns
 
 
-def _common_type(variants: Iterable[T.DataType], large: bool) -> T.DataType:
-    """A type that holds every value of all the variants exactly. Text, if no other does."""
-    types = {kind for kind in variants if not isinstance(kind, T.NullType)}
-    integers = {kind for kind in types if isinstance(kind, T.IntegralType)}
-    decimals = {kind for kind in types if isinstance(kind, T.DecimalType)}
-    if decimals and types == integers | decimals:
-        scale = max(kind.scale for kind in decimals)
-        digits = [kind.precision - kind.scale for kind in decimals] + [INTEGER_DIGITS[type(kind)] for kind in integers]
-        precision = max(digits) + scale
-        return T.DecimalType(precision, scale) if precision <= MAX_DECIMAL_DIGITS else T.StringType()
-    if len(types) == 1:
-        return types.pop()
-    if types and types == integers:
-        return T.LongType()
-    if types and not large and types <= integers | {T.FloatType(), T.DoubleType()}:
-        return T.DoubleType()
-    return T.StringType()
-
-
 def decode(files: DataFrame, origin: Sequence[str], columns: Mapping[str, T.DataType]) -> DataFrame:
     """The records in each file's `content`: its `origin` columns, `id_municipio` as text, and all of `columns`.
 
