@@ -12,27 +12,33 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import IntegralType
 
 from recorte.errors import SettingsError
-from recorte.llm.vectors import as_matrix
+from recorte.llm.vectors import as_matrix, is_finite
 from recorte.workspace import stage
 
 VALUES_PER_TILE = 1 << 20
 PAIRS_AT_ONCE = 1 << 17
 DIMENSION_BLOCKS = 8
-# Above this share of survivors, a matrix product over all candidates is cheaper than picking the survivors out.
-COMPACT_BELOW = 1 / 16
-LARGEST_SQUARED_NORM = 2.0**62
+# Until half of the pairs are out, picking the survivors costs more than it saves.
+COMPACT_BELOW = 1 / 2
 ROUNDING_ROOM = 1e-9
+# A score that a long cannot hold travels as this, or its negative, until it is known whether it is returned.
+OVERFLOW = 2**63 + 1
+FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.decimal128(20, 0)})
 
 
 def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     """For each query, the `k` candidates with the highest inner product: `query_id`, `rank`, `vec_id` and `score`.
 
-    Both tables have `vec_id` and a `vector` of integers; other columns are ignored. Ties go to the smaller id, a query
-    with fewer candidates gets them all, and no row is a candidate for a query with its own id. Repeated candidates each
-    take a rank, and queries that share an id share one ranking. Shorter vectors are filled up with zeros. A row takes
-    no part if its id or vector is null, a component is null, or its norm is 2^31 or more, so that scores may overflow.
+    Both tables have `vec_id` and a `vector` of whole numbers, as integers or, if they are too large for that, as
+    doubles. Other columns are ignored. Ties go to the smaller id, a query with fewer candidates gets them all, and no
+    row is a candidate for a query with its own id. Repeated candidates each take a rank, and queries that share an id
+    share one ranking. Shorter vectors are filled up with zeros. A row takes no part if its id or vector is null, or a
+    component is null or not finite. An empty table gives no rows. Scores are exact however large the vectors are, and
+    the job fails only if one that it returns does not fit a long.
 
     Each block of queries meets each tile of candidates in a group of bounded size, and nothing is broadcast.
     """
@@ -53,17 +59,20 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
     found = (
         dealt(queries, "block", blocks, "tile", tiles)
         .cogroup(dealt(candidates, "tile", tiles, "block", blocks))
-        .applyInArrow(lambda left, right: search(left, right), "query_id long, vec_id long, score long")
+        .applyInArrow(lambda left, right: search(left, right), from_arrow_schema(FOUND))
     )
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    best = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    complaint = F.format_string("The score of %d for query %d does not fit a long.", "vec_id", "query_id")
+    score = F.coalesce(F.col("score").try_cast("long"), F.raise_error(complaint))
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast("array<long>"))
-    mass = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    stored = stage(rows.withColumns({"mass": mass, "number": F.monotonically_increasing_id()}))
-    return stored.where(F.col("vec_id").isNotNull() & (F.col("mass") < LARGEST_SQUARED_NORM))
+    kind = "long" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
+    rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
+    stored = stage(rows.withColumns({"is_finite": is_finite(F.col("vector")), "number": F.monotonically_increasing_id()}))
+    return stored.where(F.col("vec_id").isNotNull() & F.col("is_finite"))
 
 
 class VerticalVectors:
@@ -87,39 +96,48 @@ def _kth_best_bound(
     leaders = by_strip.argmax(axis=2) + np.arange(strips) * length
     pairs = zip(queries.blocks, candidates.blocks, strict=True)
     scores = sum(np.einsum("dq,dqs->qs", ours, theirs[:, leaders]) for ours, theirs in pairs)
+    scores -= ROUNDING_ROOM * queries.left[0][:, None] * candidates.left[0][leaders]
     return np.sort(np.where(np.take_along_axis(allowed, leaders, axis=1), scores, -np.inf))[:, -k]
 
 
 def branch_and_bound(
     queries: VerticalVectors, candidates: VerticalVectors, allowed: np.ndarray, k: int
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The query, candidate and score of the `allowed` pairs that survive, with each query's `k` best and their ties."""
+    """The query, candidate and score of the `allowed` pairs that survive, with each query's `k` best and their ties.
+
+    The sums are in doubles, and the bounds leave room for their rounding.
+    """
     steps = iter(enumerate(zip(queries.blocks, candidates.blocks, strict=True), 1))
-    slack = ROUNDING_ROOM * queries.left[0] * candidates.left[0].max()
-    scores, needed = np.zeros(allowed.shape, queries.blocks[0].dtype), np.full(len(allowed), -np.inf)
+    scores, needed = np.zeros(allowed.shape), np.full(len(allowed), -np.inf)
+    room = np.outer(ROUNDING_ROOM * queries.left[0], candidates.left[0])
     for done, (ours, theirs) in steps:
         scores += ours.T @ theirs
-        needed = np.maximum(needed, _kth_best_bound(queries, candidates, scores, allowed, k) - slack)
-        alive = allowed & (scores + np.outer(queries.left[done], candidates.left[done]) >= needed[:, None])
+        needed = np.maximum(needed, _kth_best_bound(queries, candidates, scores, allowed, k))
+        alive = allowed & (scores + room + np.outer(queries.left[done], candidates.left[done]) >= needed[:, None])
         if np.count_nonzero(alive) < COMPACT_BELOW * alive.size:
             break
 
-    (query, candidate), scores = np.nonzero(alive), scores[alive]
+    (query, candidate), scores, needed = np.nonzero(alive), scores[alive], (needed[:, None] - room)[alive]
     for done, (ours, theirs) in steps:
-        scores += np.einsum("dp,dp->p", ours[:, query], theirs[:, candidate])
-        alive = scores + queries.left[done, query] * candidates.left[done, candidate] >= needed[query]
-        query, candidate, scores = query[alive], candidate[alive], scores[alive]
-    return query, candidate, scores.astype(np.int64)
+        scores += np.einsum("dp,dp->p", ours.take(query, axis=1), theirs.take(candidate, axis=1))
+        alive = np.flatnonzero(scores + queries.left[done][query] * candidates.left[done][candidate] >= needed)
+        query, candidate, scores, needed = query[alive], candidate[alive], scores[alive], needed[alive]
+    return query, candidate, scores
+
+
+def _exact_score(query: np.ndarray, candidate: np.ndarray) -> int:
+    score = math.sumprod(map(int, query.tolist()), map(int, candidate.tolist()))
+    return max(-OVERFLOW, min(score, OVERFLOW))
 
 
 def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, width: int) -> pa.Table:
-    found = [np.empty((3, 0), np.int64)]
+    found = []
     if len(queries) and len(candidates):
         query_ids, candidate_ids = queries["vec_id"].to_numpy(), candidates["vec_id"].to_numpy()
-        ours, theirs = (as_matrix(side["vector"], width, np.int64) for side in (queries, candidates))
-        # Doubles multiply much faster, and are exact as long as no sum reaches 2^53.
-        if int(np.abs(ours).max()) * int(np.abs(theirs).max()) * width < 2**53:
-            ours, theirs = ours.astype(np.float64), theirs.astype(np.float64)
+        vectors = queries["vector"], candidates["vector"]
+        given = [as_matrix(side, width, side.type.value_type.to_pandas_dtype()) for side in vectors]
+        ours, theirs = (matrix.astype(np.float64, copy=False) for matrix in given)
+        is_rounded = np.abs(ours).max() * np.abs(theirs).max() * width >= 2**53
         heaviest_first = np.argsort(-np.abs(ours).mean(axis=0) * np.abs(theirs).mean(axis=0))
         dimension_blocks = np.array_split(heaviest_first, min(DIMENSION_BLOCKS, width))
         tile = VerticalVectors(theirs, dimension_blocks)
@@ -128,7 +146,11 @@ def _search_tile(queries: pa.Table, candidates: pa.Table, k: int, width: int) ->
         for start in range(0, len(queries), step):
             ids, block = query_ids[start : start + step], VerticalVectors(ours[start : start + step], dimension_blocks)
             query, candidate, scores = branch_and_bound(block, tile, ids[:, None] != candidate_ids, k)
-            order = np.lexsort([candidate_ids[candidate], -scores, query])
+            if is_rounded:
+                pairs = zip(start + query, candidate, strict=True)
+                scores = np.array([_exact_score(given[0][one], given[1][other]) for one, other in pairs], object)
+            order = np.lexsort([candidate_ids[candidate], -np.unique(scores, return_inverse=True)[1], query])
             best = order[np.arange(len(order)) - np.searchsorted(query, query) < k]
-            found.append(np.stack([ids[query[best]], candidate_ids[candidate[best]], scores[best]]))
-    return pa.table(list(np.hstack(found)), ["query_id", "vec_id", "score"])
+            columns = [ids[query[best]], candidate_ids[candidate[best]], list(map(int, scores[best]))]
+            found.append(pa.record_batch(columns, FOUND))
+    return pa.Table.from_batches(found, FOUND)

@@ -13,8 +13,13 @@ def is_finite(vector: Column) -> Column:
 
 
 def quantise(vector: Column, scale: float) -> Column:
-    """Each component x as the integer floor(scale * x), computed in double precision. Null unless `is_finite`."""
-    return F.when(is_finite(vector), F.transform(vector, lambda value: F.floor(value.cast("double") * scale)))
+    """Each component x as floor(scale * x), in doubles, which hold it at any size. Null unless `is_finite`."""
+
+    def floored(value: Column) -> Column:
+        scaled = value.cast("double") * scale
+        return F.when(F.abs(scaled) < 2.0**53, F.floor(scaled).cast("double")).otherwise(scaled)
+
+    return F.when(is_finite(vector), F.transform(vector, floored))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray, width: int, dtype: type) -> np.ndarray:

@@ -1,10 +1,15 @@
+import math
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from recorte.llm import queries, top_k
 from recorte.llm.vectors import quantise
 from tests.comparison import assert_matches_sql, assert_same_rows
+from tests.llm.corpus import table_rows
 
 SCHEMA = "vec_id long, vector array<long>"
 
@@ -44,7 +49,8 @@ def test_candidates_are_dropped_before_their_last_dimensions_are_read(monkeypatc
 
 def test_odd_rows_and_clashing_columns(spark):
     usable = [(1, [1, 2]), (1, [5, -1]), (2, [3, 3]), (2, [3, 3]), (3, []), (4, [0, 0]), (5, [-1, 0, 9])]
-    unusable = [(6, None), (7, [1, None]), (None, [9, 9]), (8, [2**62, 1])]
+    usable.append((8, [2**60 + 1, 1]))
+    unusable = [(6, None), (7, [1, None]), (None, [9, 9])]
     clashing = dict.fromkeys(["tile", "score", "rank"], F.lit(0))
     rows = spark.createDataFrame(usable + unusable, SCHEMA).withColumns(clashing)
     assert_same_rows(top_k.top_k(rows, rows, 7), brute_force(usable, usable, 7))
@@ -60,3 +66,38 @@ def test_quantising_floors_and_refuses_what_is_not_finite(spark):
 
 def test_the_query_matches_its_sql(spark, large_tables):
     assert_matches_sql(spark, queries.nearest_embeddings, large_tables)
+
+
+def test_huge_components_take_part_and_are_scored_exactly(spark, tables, tmp_path):
+    rows = dict(table_rows(tables, "embeddings", "vec_id", "embedding"))
+    rows[50][0], rows[7][3] = 1e7, -3e13
+    # These two cancel each other for every query, and only an exact sum leaves the rest of the score.
+    rows[9][:2] = 2.0**100, -(2.0**100)
+    for key in range(0, len(rows), 50):
+        rows[key][1] = rows[key][0]
+    rows[9][2:] = rows[100][2:]
+    table = pa.table({"vec_id": list(rows), "embedding": pa.array(rows.values(), pa.list_(pa.float32()))})
+    pq.write_table(table, tmp_path / "embeddings.parquet")
+    stored = table_rows(str(tmp_path), "embeddings", "vec_id", "embedding")
+    whole = [(key, [math.floor(256 * value) for value in vector]) for key, vector in stored]
+    expected = list(brute_force([row for row in whole if row[0] % 50 == 0], whole, 5))
+    assert {7, 9, 50} <= {row[2] for row in expected}
+    assert_same_rows(queries.nearest_embeddings(spark, str(tmp_path)), expected)
+
+
+def test_only_a_returned_score_must_fit_a_long(spark):
+    rows = spark.createDataFrame([(1, [4]), (2, [3]), (3, [-(2**62)])], SCHEMA)
+    assert_same_rows(top_k.top_k(rows.where("vec_id = 1"), rows, 1), [(1, 1, 2, 12)])
+    with pytest.raises(Exception, match="score of 3 for query 1 does not fit a long"):
+        top_k.top_k(rows.where("vec_id = 1"), rows, 2).collect()
+
+
+def test_the_given_vectors_are_compacted_before_their_last_block(large_tables, monkeypatch):
+    vectors = np.floor(256 * np.array([row[0] for row in table_rows(large_tables, "embeddings", "embedding")]))
+    blocks = np.array_split(np.arange(vectors.shape[1]), top_k.DIMENSION_BLOCKS)
+    asked, tile = vectors[::50], vectors[1::4]
+    full_passes, bound = [], top_k._kth_best_bound
+    monkeypatch.setattr(top_k, "_kth_best_bound", lambda *state: full_passes.append(1) or bound(*state))
+    sides = (top_k.VerticalVectors(side, blocks) for side in (asked, tile))
+    top_k.branch_and_bound(*sides, np.ones((len(asked), len(tile)), bool), 5)
+    assert len(full_passes) < top_k.DIMENSION_BLOCKS
