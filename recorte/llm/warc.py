@@ -33,11 +33,12 @@ def base32(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
-def target_uri(url: str | None, page_id: int | None) -> str:
-    """The address in a header, where spaces and control characters must be escaped. A page without one gets a URN."""
+def target_uri(url: str | bytes | None, page_id: int | None) -> str:
+    """The address in a header, with spaces, control characters and stray bytes escaped. Without one, a URN."""
     if not url:
         return f"urn:page:{'unknown' if page_id is None else page_id}"
-    return re.sub(r"[\x00-\x20\x7f<>]", lambda found: f"%{ord(found[0]):02X}", url)
+    text = url.decode(errors="surrogateescape") if isinstance(url, bytes) else url
+    return re.sub(r"[\x00-\x20\x7f<>\udc80-\udcff]", lambda found: f"%{ord(found[0]) & 0xFF:02X}", text)
 
 
 def _record_id(*identity: object) -> str:

@@ -47,7 +47,8 @@ def write_packages(
 
     Of the pages with the same payload, the one with the largest `page_id` is a response, and the others are revisits
     of it, in whichever package it lies. Rows that tie for that id are all responses, and a null id is the smallest.
-    A null `html` is an empty payload, a null `url` becomes a URN, and other columns are left out. The Parquet table
+    A null `html` is an empty payload, a null `url` becomes a URN, bytes of one that are not UTF-8 are percent-encoded,
+    and other columns are left out. A very long page is one record, which its task holds whole. The Parquet table
     `manifest` lists the packages, none for an empty table; what a lost task left behind is not in it.
     """
     root = qualify(pages.sparkSession, folder)
@@ -56,7 +57,7 @@ def write_packages(
     payload = F.coalesce(F.col("html").cast("string"), F.lit("")).cast("binary")
     pages = pages.select(
         F.col("page_id").cast("long").alias("page_id"),
-        F.col("url").cast("string").alias("url"),
+        F.col("url").cast("string").cast("binary").alias("url"),
         payload.alias("payload"),
         F.unhex(F.sha1(payload)).alias("digest"),
     )

@@ -57,6 +57,15 @@ def test_odd_pages_come_back_whole_across_packages(spark, tmp_path, as_if_large)
     assert all(responses[row.refers_to_record] == row.refers_to for row in restored if row.record_type == "revisit")
 
 
+def test_an_address_that_is_not_utf8_is_escaped(spark, tmp_path):
+    urls = [(1, "https://example.org/café".encode("latin-1")), (2, b"https://example.org/\xff\xc3\xa9")]
+    pages = spark.createDataFrame(urls, "page_id long, url binary").selectExpr("page_id", "string(url) url", "'x' html")
+    web_archives.write_packages(pages, str(tmp_path))
+    records = web_archives.read_packages(web_archives.written_packages(spark, str(tmp_path)))
+    expected = [("https://example.org/caf%E9", 2), ("https://example.org/%FFé", None)]
+    assert_same_rows(records.select("url", "refers_to"), expected)
+
+
 def test_other_tools_can_read_a_package(spark, tmp_path):
     pages = spark.createDataFrame([(1, "https://www.b.example/x", "one"), (2, "http://a.example", "two")], SCHEMA)
     web_archives.write_packages(pages.coalesce(1), str(tmp_path))
