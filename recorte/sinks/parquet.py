@@ -36,10 +36,10 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
 
 
-def write_clustered(rows: DataFrame, folder: str, partition: str, key: str, order: Column) -> None:
-    """Write a folder for each value of `partition`, whose files each hold one range of `key`, sorted by `order`.
+def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str], key: str, order: Column) -> None:
+    """`write_parquet`, such that within a partition each file holds one range of `key`, sorted by `order`.
 
     The ranges are of equal rows. A hot key fills several, among which it is divided by where its rows were read.
     """
-    ranges = rows.repartitionByRange(F.col(partition), order, F.spark_partition_id())
-    write_parquet(ranges.sortWithinPartitions(partition, order), folder, [partition], key)
+    ranges = rows.repartitionByRange(*map(F.col, partition_by), order, F.spark_partition_id())
+    write_parquet(ranges.sortWithinPartitions(*partition_by, order), folder, partition_by, key)

@@ -95,7 +95,7 @@ class PoolRun:
     def write_records(self, dataset: Dataset, records: DataFrame) -> DataFrame:
         """Store a dataset's new pieces, which have `periodo`, in the order of their codes. Returns them, read back."""
         folder = _records_folder(self._pool.editions.root, self.name, dataset)
-        write_clustered(records, folder, "periodo", "id_municipio", municipality_code(records))
+        write_clustered(records, folder, ["periodo"], "id_municipio", municipality_code(records))
         stored = self._pool.spark.read.schema(records.schema).parquet(folder)
         self._schemas[dataset.tipo] = stored.schema.jsonValue()
         return stored

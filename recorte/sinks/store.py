@@ -43,8 +43,9 @@ from recorte.sources.filesystem import child_names, exists, publish_text, qualif
 from recorte.workspace import broadcast_if_small, fits_broadcast, materialize, spread
 
 MANIFEST_FOLDER = f"{CONTROL_FOLDER}/manifesto"
-MISPLACED_REPORT = "fora_do_lote"
+MISPLACED_REPORT, CODES = "fora_do_lote", "id_municipio string"
 RUN = "execucao"
+FOLDERS_FOR_ONE_TASK = 500
 WRITTEN, APPENDED, ADOPTED, RETIRED = "written", "appended", "adopted", "retired"
 
 # One entry for each file. An empty or a retired cell has one entry without a file. The last columns say what the cell
@@ -181,9 +182,8 @@ class Store:
         entries = self._checked_entries(dataset, UNBOUNDED).where(F.col("evento") == ADOPTED)
         intact = entries.where(F.col("lost").isNull()).groupBy("esquema").agg(F.collect_set("arquivo").alias("paths"))
         schemas = [(StructType.fromJson(json.loads(block.esquema)), [block]) for block in intact.collect()]
-        if not schemas:
-            return 0
-        records = _as_one_table([self._scan_named(dataset, *own) for own in schemas], "id_municipio string")
+        scans = [self._scan_named(dataset, *own) for own in schemas or [(StructType.fromDDL(CODES), [])]]
+        records = _as_one_table(scans, CODES)
         cells = materialize(misplaced_cells(records, cohort).withColumn("tipo", F.lit(dataset.tipo)))
         report = f"{MISPLACED_REPORT}_{dataset.tipo}"
         listed = cells.select(cell_path().alias("arquivo"), *cells.drop("tipo").columns).orderBy("arquivo")
@@ -246,7 +246,8 @@ class Store:
         to the same. Both tallies are taken in the last stage of a job, where Spark counts a repeated task only once.
         """
         records, folder = make_room(records, [RUN]), f"{dataset.folder}/{RUN}={run}"
-        files = self._with_files(cells.withColumnRenamed("linhas", "linhas_fonte"), folder)
+        to_list = spread(cells, *CELL) if count > FOLDERS_FOR_ONE_TASK else cells
+        files = self._with_files(to_list.withColumnRenamed("linhas", "linhas_fonte"), folder)
         if rows:
             sent, found = Observation(), Observation()
             dealt = self._by_cell(records, cells, count, rows).observe(sent, *_tally(F.lit(1)))
@@ -271,7 +272,7 @@ class Store:
     def _with_files(self, cells: DataFrame, folder: str) -> DataFrame:
         """Each cell once for each of its files, with what the file turned out to hold; an empty cell just once."""
         cell_folder = F.concat(F.lit(f"{folder}/periodo="), "periodo", F.lit("/lote="), "lote")
-        listed = spread(cells, *CELL).withColumn("inside", folder_entries(self.root, cell_folder))
+        listed = cells.withColumn("inside", folder_entries(self.root, cell_folder))
         data_files = F.filter("inside", lambda entry: is_data_file(entry["arquivo"]))
         inspected = inspect_files(listed.select(*cells.columns, F.inline_outer(data_files)), self.root)
         # Otherwise a cell whose files cannot be found again would be logged as empty, and count as finished.

@@ -30,6 +30,7 @@ from recorte.sources.tables import COMPANIES, TAX_REGIMES, Location, Sources
 from recorte.workspace import concurrently, materialize
 
 MIRROR = "mirror"
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 PARTS = "tabela string, periodo string, arquivo string, linhas long, min_key string, max_key string"
 BLOCKS = "tabela string, periodo string, block long, linhas long, null_keys long, min_key string, max_key string"
 
@@ -165,10 +166,13 @@ def _copy(sources: Sources, table: str, folder: str) -> DataFrame:
     layout = grain, key = LAYOUTS[table]
     rows = require_columns(sources.table(table), [key, *(grain.columns if grain else ())], table)
     partition = free_name("periodo", rows.columns)
-    labelled = rows.withColumn(partition, grain.label() if grain else F.lit(None).cast("string"))
-    write_clustered(labelled, folder, partition, key, layout.key_text(rows))
+    if grain:
+        write_clustered(rows.withColumn(partition, grain.label()), folder, [partition], key, layout.key_text(rows))
+    else:
+        # Partitioning by a constant would make the writer drop the order of the keys.
+        write_clustered(rows, f"{folder}/{partition}={NULL_PARTITION}", [], key, layout.key_text(rows))
 
-    stored = sources.spark.read.schema(labelled.schema).parquet(folder)
+    stored = sources.spark.read.schema(StructType(list(rows.schema)).add(partition, "string")).parquet(folder)
     file = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/", -2)
     places = stored.select(F.lit(table), partition, file, layout.key_text(rows))
     places = places.toDF("tabela", "periodo", "arquivo", "key")

@@ -43,15 +43,6 @@ def full_plans(session_option):
     session_option("spark.sql.maxMetadataStringLength", 10_000)
 
 
-@pytest.fixture
-def small_tasks(session_option, monkeypatch):
-    """Thresholds under which a few thousand rows are too many for one task, and nothing is broadcast."""
-    session_option("spark.sql.autoBroadcastJoinThreshold", -1)
-    session_option("spark.sql.adaptive.coalescePartitions.enabled", False)
-    monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", 10)
-    monkeypatch.setattr(skew, "MIN_ROWS_PER_TASK", 100)
-
-
 def test_periods_and_codes_reach_the_scan(spark, tmp_path):
     rows = [{"ano": 2023, "mes": month, "id_municipio": A} for month in (1, 2, 3)]
     frame(spark, MOVEMENTS.table, rows).write.partitionBy("ano", "mes").parquet(f"{tmp_path}/{MOVEMENTS.table}.parquet")
