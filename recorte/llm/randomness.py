@@ -1,6 +1,8 @@
 """A battery of tests for whether a token was drawn at random from its encoding's alphabet, as column expressions."""
 
 import math
+import re
+from statistics import fmean
 from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column, DataFrame
@@ -35,10 +37,18 @@ FOLLOWERS = dict(
         n:acdegiost o:cdflmnrstu p:aeor q:u r:aeiost s:acehiostu t:aehiorstu u:aeilmnrst v:aei w:aei
     """.split()
 )
+# Three kinds of neighbours that abound in words and names: common pairs of letters, those that carry a word or a number
+# on, and those that can occur at all where capitalised words and numbers are run together.
+WORD_PAIRS = [
+    "(?i)" + "|".join(f"{letter}(?=[{followers}])" for letter, followers in FOLLOWERS.items()),
+    "[A-Za-z](?=[a-z])|[0-9](?=[0-9])",
+    "[a-z](?=.)|[A-Z](?=[a-z])|[0-9](?=[^a-z])",
+]
 # A short token says little about single symbols, but words and names fill these classes very unevenly.
 SYMBOL_CLASSES = [digits, ascii_uppercase, "aeiou", "bcdfghjklmnpqrstvwxyz", "+/-_"]
 # The p-values at which a cut can be made.
 LEVELS = [0.0, 1e-12, 1e-9, 1e-6, 1e-5, 1e-4, 3e-4, 0.001, 0.003, 0.01, 0.02, 0.05, 0.1, 0.2, 0.3, 0.4, 0.5]
+IMPLAUSIBLE, PLAUSIBLE = 0.01, 0.2
 
 
 def encoding_of(token: Column) -> Column:
@@ -134,25 +144,23 @@ def combined(p_values: Column) -> Column:
     return let(evidence, lambda x: F.exp(-x) * (1 + x + x * x / 2 + x * x * x / 6))
 
 
-def _common_pair_chances(alphabet: str) -> list[float]:
-    """The chances that two random symbols are a pair in `FOLLOWERS`, and that three are two such pairs."""
-    symbols = alphabet.lower()
-    after = [sum(other in FOLLOWERS.get(symbol, "") for other in symbols) for symbol in symbols]
-    before = [sum(symbol in FOLLOWERS.get(other, "") for other in symbols) for symbol in symbols]
-    return [sum(after) / len(symbols) ** 2, math.sumprod(before, after) / len(symbols) ** 3]
+def _pair_moments(alphabet: str) -> list[float]:
+    """The mean and the variance of how many `WORD_PAIRS` two random symbols are, and its covariance with the next two."""
+    patterns = list(map(re.compile, WORD_PAIRS))
+    scores = [[sum(bool(kind.match(one + other)) for kind in patterns) for other in alphabet] for one in alphabet]
+    after, before = (list(map(fmean, lines)) for lines in (scores, zip(*scores, strict=True)))
+    mean, mean_square = fmean(after), fmean(score * score for line in scores for score in line)
+    return [mean, mean_square - mean**2, math.sumprod(before, after) / len(alphabet) - mean**2]
 
 
 def _spelling(token: Column, encoding: Column) -> Column:
-    """The p-value of how many neighbouring letters are pairs common in words. Null for an encoding with digits."""
-    entries = [(name, _common_pair_chances(alphabet)) for name, alphabet in LETTER_ENCODINGS.items()]
-    pattern = "|".join(f"{letter}(?=[{followers}])" for letter, followers in FOLLOWERS.items())
+    """The p-value of how many neighbouring symbols are `WORD_PAIRS`."""
+    entries = [(name, _pair_moments(alphabet)) for name, alphabet in (ENCODINGS | LETTER_ENCODINGS).items()]
     steps = F.octet_length(token) - 1
 
-    def test(chances: Column) -> Column:
-        one, two = chances[0], chances[1]
-        variance = steps * one * (1 - one) + 2 * (steps - 1) * (two - one * one)
-        excess = F.regexp_count(token, F.lit(f"(?i){pattern}")) - steps * one
-        return F.when(chances.isNotNull(), _normal_tail(excess / F.sqrt(variance)))
+    def test(moments: Column) -> Column:
+        excess = sum(F.regexp_count(token, F.lit(pattern)) for pattern in WORD_PAIRS) - steps * moments[0]
+        return _normal_tail(excess / F.sqrt(steps * moments[1] + 2 * (steps - 1) * moments[2]))
 
     return let(F.try_element_at(F.create_map(*(F.lit(part) for entry in entries for part in entry)), encoding), test)
 
@@ -160,15 +168,11 @@ def _spelling(token: Column, encoding: Column) -> Column:
 def p_value(token: Column, encoding: Column) -> Column:
     """One p-value for a token, which is about uniform for random ones.
 
-    The battery alone cannot tell twenty random letters from a long word. So a token without digits also has its
-    spelling tested, and the smaller p-value counts, corrected for there being two (Šidák, 1967).
+    The battery alone cannot tell twenty random symbols from a long word or a name in a program. So a token also has
+    its spelling tested, and the smaller p-value counts, corrected for there being two (Šidák, 1967).
     """
-
-    def overall(both: Column) -> Column:
-        least = F.array_min(both)
-        return F.when(both[1].isNull(), least).otherwise(least * (2 - least))
-
-    return let(F.array(combined(battery(token, encoding)), _spelling(token, encoding)), overall)
+    least = F.least(combined(battery(token, encoding)), _spelling(token, encoding))
+    return let(least, lambda smaller: smaller * (2 - smaller))
 
 
 def cuts(tested: DataFrame, false_discovery_rate: float, dismissal_rate: float) -> DataFrame:
@@ -178,10 +182,16 @@ def cuts(tested: DataFrame, false_discovery_rate: float, dismissal_rate: float)
     in fact. Then, as random tokens have uniform p-values, those above one half tell how many there can be at most
     (Storey, 2002). The cut rises until that many explain all but `false_discovery_rate` of the tokens above it. So it
     is higher in a stratum where the tests are weak, as they are for short tokens, or where look-alikes abound.
+
+    That bound leaves room for chance, which a crowd of look-alikes would fill. So where the implausible tokens
+    outnumber the plausible ones, the random ones are estimated from all the latter, and without that room.
     """
     above = [F.count_if(F.col("p_value") >= level) for level in LEVELS]
     everything, upper_half = above[0], above[-1] + 1
-    random_at_most = 2 * (upper_half + 2 * F.sqrt(upper_half))
+    plausible = above[LEVELS.index(PLAUSIBLE)]
+    is_crowded = everything - above[LEVELS.index(IMPLAUSIBLE)] > plausible
+    generous = 2 * (upper_half + 2 * F.sqrt(upper_half))
+    random_at_most = F.when(is_crowded, (plausible + 1) / (1 - PLAUSIBLE)).otherwise(generous)
     dismissing, explained = [], []
     for level, count in zip(LEVELS, above, strict=True):
         dismissing.append(F.when(level * everything <= dismissal_rate * (everything - count), level))

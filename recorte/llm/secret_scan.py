@@ -1,10 +1,12 @@
 """Finding and redacting secrets, in Spark SQL alone.
 
 Three patterns find the secrets of known shapes. Beyond those, every long token is put to a battery of randomness tests
-for its encoding, and those that pass are secrets too. What it takes to pass is set from the whole corpus, for each
-encoding and length, so as to hold the share of false discoveries.
+for its encoding, and those that pass are secrets too. So is a long segment between a token's separators, as a key in an
+address or behind a prefix is. What it takes to pass is set from the whole corpus, for each encoding and length, so as
+to hold the share of false discoveries.
 """
 
+import logging
 from string import ascii_letters, digits
 
 from pyspark.sql import Column, DataFrame
@@ -23,30 +25,46 @@ ACCESS_PREFIX = "AKIA"
 ACCESS_KEY = ACCESS_PREFIX + "[A-Z0-9]{12,}"
 HEX_KEY = r"[0-9a-f]{32,}"
 # Java looks a listed symbol up in one table, but tries ranges one after the other.
-LONG_TOKEN = f"[{ascii_letters}{digits}+/_-]{{20,}}"
+LONG_TOKEN = f"[{ascii_letters}{digits}+/_-]{{16,}}"
+LONG_SEGMENT = f"[{ascii_letters}{digits}]{{16,}}"
+# Tokens below this length are judged apart. Those that are written like a word cannot be told from one at all.
+SHORT_TOKEN = 20
+LIKE_A_WORD = r"\A([A-Za-z][a-z]+|[A-Z]+)\z"
+# A cut is also the share of the random keys that it misses.
+REPORTED_CUT = 0.1
+
+log = logging.getLogger(__name__)
 
 
 def _stratum(token: Column, encoding: Column) -> Column:
-    """Tokens are judged among those of their encoding whose length has the same power of two."""
-    return F.concat(encoding, F.lit(" "), F.length(F.bin(F.octet_length(token))))
+    """Tokens are judged among those of their encoding that are short too, or whose length has the same power of two."""
+    length = F.octet_length(token)
+    below = F.when(length < SHORT_TOKEN, SHORT_TOKEN).otherwise(F.pow(2, F.length(F.bin(length))).cast("long"))
+    return F.concat(encoding, F.lit(" under "), below)
 
 
 def _tested(token: Column) -> Column:
-    """A token's `stratum` and `p_value`; null if it has no encoding."""
+    """A token's `stratum` and `p_value`; null if it has no encoding, or is short and written like a word."""
 
     def test(encoding: Column) -> Column:
         p_value = randomness.p_value(token, encoding)
         result = F.struct(_stratum(token, encoding).alias("stratum"), p_value.alias("p_value"))
         return F.when(encoding.isNotNull(), result)
 
-    return let(randomness.encoding_of(token), test)
+    is_testable = (F.octet_length(token) >= SHORT_TOKEN) | ~token.rlike(LIKE_A_WORD)
+    return let(F.when(is_testable, randomness.encoding_of(token)), test)
 
 
 def _corpus_cuts(texts: DataFrame, false_discovery_rate: float, dismissal_rate: float) -> Column:
-    """A map from stratum to cut, of at most 13 x 27 entries. Each token counts once, however often it was copied."""
-    tokens = texts.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("token")).distinct()
+    """A map from stratum to cut, of at most 13 x 28 entries. Each token counts once, however often it was copied."""
+    wholes = texts.select(F.explode(F.regexp_extract_all("text", F.lit(LONG_TOKEN), 0)).alias("whole"))
+    with_segments = F.array_union(F.array("whole"), F.regexp_extract_all("whole", F.lit(LONG_SEGMENT), 0))
+    tokens = wholes.select(F.explode(with_segments).alias("token")).distinct()
     tested = tokens.select(F.inline(F.array_compact(F.array(_tested(F.col("token"))))))
     cuts = randomness.cuts(tested, false_discovery_rate, dismissal_rate).collect()
+    for stratum, cut in cuts:
+        if cut > REPORTED_CUT:
+            log.warning("Look-alikes crowd the stratum %s, so %.0f%% of its random keys are missed.", stratum, 100 * cut)
     return F.create_map(*(F.lit(value) for row in cuts for value in row)).cast("map<string, double>")
 
 
@@ -64,6 +82,16 @@ def _spans(text: Column, cuts: Column) -> Column:
         is_random = let(_tested(found.match), lambda test: test.p_value >= F.try_element_at(cuts, test.stratum))
         return ~found.match.rlike(rf"\A({ACCESS_KEY}|{HEX_KEY})\z") & is_random
 
+    def random_parts(whole: Column) -> Column:
+        def in_text(part: Column) -> Column:
+            return part.withField("start", whole.start + part.start).withField("end", whole.start + part.end)
+
+        def outermost(passing: Column) -> Column:
+            return F.when(F.get(passing, 0) == whole, F.array(whole)).otherwise(passing)
+
+        segments = located_matches(F.when(whole.match.rlike("[+/_-]"), whole.match), LONG_SEGMENT)
+        return let(F.filter(F.concat(F.array(whole), F.transform(segments, in_text)), is_new_and_random), outermost)
+
     # A pattern is tried only on texts with a part that each of its spans must have, and that is far cheaper to find.
     def all_kinds(tokens: Column) -> Column:
         assignments = located_matches(F.when(text.rlike(ASSIGNED_VALUE), text), ASSIGNMENT)
@@ -71,7 +99,7 @@ def _spans(text: Column, cuts: Column) -> Column:
             of_kind("assign", F.filter(assignments, is_long_enough)),
             of_kind("access", located_matches(F.when(text.contains(ACCESS_PREFIX), text), ACCESS_KEY)),
             of_kind("hex", located_matches(F.when(F.size(tokens) > 0, text), HEX_KEY)),
-            of_kind("random", F.filter(tokens, is_new_and_random)),
+            of_kind("random", F.flatten(F.transform(tokens, random_parts))),
         )
 
     return F.transform(
@@ -89,9 +117,10 @@ def find_secrets(docs: DataFrame, false_discovery_rate: float = 0.05, dismissal_
     """Add `secrets`, the spans in each whole `text` as `kind`, `start` and exclusive `end`, in code points.
 
     They are ordered by start, then as in `KINDS`. Spans of one kind never overlap; those of different kinds may. The
-    rates are those of `randomness.cuts`, and bear only on the kind `random`. A null or empty text has no spans, and an
-    empty table no rows. Each row is scanned alike, whatever its id and however often it is repeated. An existing column
-    `secrets` gets the suffix `_origem`.
+    rates are those of `randomness.cuts`, and bear only on the kind `random`. Where holding them misses over a tenth of
+    a stratum's keys, a warning is logged. A null or empty text has no spans, a very long one is scanned whole by one
+    task, and an empty table has no rows. Each row is scanned alike, whatever its id and however often it is repeated.
+    An existing column `secrets` gets the suffix `_origem`.
     """
     return make_room(docs, ["secrets"]).withColumn("secrets", _secrets_of(docs, false_discovery_rate, dismissal_rate))
 
@@ -121,6 +150,9 @@ def redacted(text: Column, spans: Column, mark: str) -> Column:
 def redact_secrets(
     docs: DataFrame, mark: str = "[SECRET]", false_discovery_rate: float = 0.05, dismissal_rate: float = 0.01
 ) -> DataFrame:
-    """The same rows and columns, with the spans of `find_secrets` replaced by `mark`. Other texts, and nulls, stay."""
+    """The same rows and columns, with the spans of `find_secrets` replaced by `mark`.
+
+    Other texts stay as they are, null and empty ones among them, and an empty table stays empty.
+    """
     secrets = _secrets_of(docs, false_discovery_rate, dismissal_rate)
     return docs.withColumn("text", redacted(F.col("text").cast("string"), secrets, mark))

@@ -4,7 +4,7 @@ import hashlib
 import random
 import re
 import uuid
-from string import ascii_letters, ascii_lowercase, ascii_uppercase
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import numpy as np
 import pytest
@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from recorte.llm import queries, randomness, secret_scan
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
+from tests.llm.randomness_by_hand import alphabet_of, battery_by_hand, cut_by_hand, p_value_by_hand
 
 ASSIGNMENT = r"""(?ai)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 PATTERNS = [("assign", ASSIGNMENT, 2, 8), ("access", "AKIA[A-Z0-9]+", 0, 16), ("hex", "[0-9a-f]+", 0, 32)]
@@ -20,6 +21,14 @@ FRAGMENTS = [
     *["token", "PassWord", "api_key", "apikey", "secret", "toKen", "ſecret", "=", ": ", " = ", '"', "'", " ", "\n"],
     *["short", "longenough", "AKIA", "ABCDEF123456", "ABCDE", "0123456789abcdef", "f" * 31, "🙂é", "﻿"],
 ]
+NAME_PARTS = """Http Sha256 Ctx Get Set User Token Utf8 Base64 Xml Json Req Resp Impl Factory Config V2 Id Buf Mgr
+    Handler Md5 Int32 Tls Url Db Async Parser""".split()
+KEY_FORMS = [
+    *[("{}", length) for length in (16, 19, 24, 32)],
+    ("https://hooks.example.org/services/incoming/webhook/{}", 24),
+    ("https://example.org/api/account/reset/{}/confirm", 32),
+    ("my_service_live_key_{}", 24),
+]
 
 
 def spans_by_hand(text):
@@ -94,6 +103,40 @@ def test_keys_without_a_digit_are_redacted_and_long_words_are_not(spark):
     assert all(found[at] == text for at, text in rows[len(keys) :])
 
 
+def test_short_and_embedded_keys_are_found_among_twenty_times_as_many_names(spark):
+    draw, planted = random.Random(5), []
+    for form, length in KEY_FORMS:
+        keys = ["".join(draw.choices(ascii_letters + digits, k=length)) for _ in range(60)]
+        planted += [(f"é {form.format(key)} end", key) for key in keys]
+    names = ["".join(draw.choices(NAME_PARTS, k=draw.randint(5, 8))) for _ in range(20 * len(planted))]
+    texts = [text for text, _ in planted] + names
+    found = dict(secret_scan.find_secrets(documents(spark, list(enumerate(texts)))).drop("text").collect())
+
+    is_caught = [any(key in text[span.start : span.end] for span in found[at]) for at, (text, key) in enumerate(planted)]
+    false = sum(bool(found[at]) for at in range(len(planted), len(texts)))
+    for (_, length), recall in zip(KEY_FORMS, np.reshape(is_caught, (len(KEY_FORMS), -1)).mean(axis=1), strict=True):
+        assert recall >= (0.85 if length < secret_scan.SHORT_TOKEN else 0.9)
+    assert false / (false + sum(is_caught)) <= 0.05
+    assert all(len(spans) <= 1 for spans in found.values())
+
+
+def test_the_battery_and_the_cuts_are_those_of_numpy(spark):
+    draw, alphabets = random.Random(6), (randomness.ENCODINGS | randomness.LETTER_ENCODINGS).values()
+    tokens = ["".join(draw.choices(alphabet, k=length)) for alphabet in alphabets for length in (16, 33, 200)]
+    tokens += ["".join(draw.choices(NAME_PARTS, k=6)) for _ in range(20)]
+    token, encoding = F.col("text"), randomness.encoding_of(F.col("text"))
+    tests = randomness.battery(token, encoding), randomness.p_value(token, encoding)
+    for text, battery, p_value in documents(spark, list(enumerate(tokens))).select(token, *tests).collect():
+        assert battery == pytest.approx(battery_by_hand(text, alphabet_of(text)), rel=0.01)
+        assert p_value == pytest.approx(p_value_by_hand(text), rel=0.02)
+
+    noise = np.random.default_rng(6)
+    strata = {str(crowd): np.r_[noise.uniform(size=200), noise.beta(0.3, 9, crowd)] for crowd in (0, 30, 300, 3000)}
+    rows = [(name, p_value) for name, p_values in strata.items() for p_value in p_values.tolist()]
+    cuts = randomness.cuts(spark.createDataFrame(rows, "stratum string, p_value double"), 0.05, 0.01)
+    assert dict(cuts.collect()) == {name: cut_by_hand(p_values, 0.05, 0.01) for name, p_values in strata.items()}
+
+
 def battery_of(spark, tokens, encoding):
     frame = documents(spark, list(enumerate(tokens))).orderBy("doc_id")
     tests = frame.select(randomness.battery(F.col("text"), F.lit(encoding)).alias("tests"))
