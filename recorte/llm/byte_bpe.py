@@ -51,7 +51,8 @@ def encode(
     * `decoded`, the bytes that the ids decode to, for checking the round trip in the same pass.
 
     Every row gives one row, also if it is repeated or its id is null. A null text is empty, and has no ids. Invalid
-    UTF-8 is read as U+FFFD. A kept column that is named like an output gets the suffix `_origem`.
+    UTF-8 is read as U+FFFD. A kept column that is named like an output gets the suffix `_origem`. An empty table gives
+    no rows.
     """
     if not 2 * CONTEXT_BYTES <= overlap_bytes <= chunk_bytes:
         raise SettingsError(f"The overlap must be from {2 * CONTEXT_BYTES} bytes to the size of a chunk.")

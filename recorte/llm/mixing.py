@@ -114,7 +114,8 @@ def mix(docs: DataFrame, mixture: Mixture, tokens: Column | None = None) -> Data
 
     A null name is a node like any other, with its level's default weight. Rows without tokens, such as null and empty
     texts, are never drawn. Repeated rows and rows with null ids each count. An existing column `epoch` gets the suffix
-    `_origem`. An empty table gives no rows.
+    `_origem`. An empty table gives no rows. A very long text is drawn whole or not at all, and so may carry its leaf
+    past the budget by up to its own size.
     """
     size = F.coalesce((word_count(F.col("text")) if tokens is None else tokens).cast("long"), F.lit(0))
     names = make_room(docs, ["epoch"]).columns

@@ -131,7 +131,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int =
 def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
     """Exactly one row of each group of `near_duplicates`, with all its columns, whatever their names.
 
-    It is the row with the smallest `doc_id`. Null ids come last, and a hash of the row decides between equal ids.
+    It is the row with the smallest `doc_id`. Null ids come last, and a hash of the row decides between equal ids. Null
+    and empty texts are one group, and an empty table stays empty.
     """
     rank = F.struct(
         F.col("doc_id").isNull().alias("lacks_id"),

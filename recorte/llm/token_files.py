@@ -107,6 +107,7 @@ def write_token_files(
     Each task gets a range of ids and streams it into shards of about `shard_tokens`. A block's width fits `percentile`
     of its values. A null or empty text is `end_id` alone. Null ids come last, rows with the same id are ordered by a
     hash of their text, and repeated rows are all written. Other columns are left out. An empty table has no shards.
+    A very long text is never split between shards, so its task holds all its ids.
     """
     root = qualify(docs.sparkSession, folder)
     if exists(f"{root}/manifest"):

@@ -138,10 +138,13 @@ def toxicity(text: Column, model: SubwordModel) -> Column:
 
 
 def with_scores(docs: DataFrame, model: SubwordModel) -> DataFrame:
-    """Add `score`, the `toxicity` of each row's `text` alone. An existing column `score` gets the suffix `_origem`."""
+    """Add `score`, the `toxicity` of each row's `text` alone, repeated or not. An empty table stays empty.
+
+    An existing column `score` gets the suffix `_origem`.
+    """
     return make_room(docs, ["score"]).withColumn("score", toxicity(F.col("text"), model))
 
 
 def drop_toxic(docs: DataFrame, model: SubwordModel, threshold: float) -> DataFrame:
-    """The rows that score below `threshold`, with all their columns and as often as they occur."""
+    """The rows that score below `threshold`, with all their columns and repeats. An empty table stays empty."""
     return docs.where(toxicity(F.col("text"), model) < threshold)

@@ -58,6 +58,33 @@ def test_budgets_add_up_and_stay_within_the_epochs(spark, share):
     assert all(0 <= found[leaf] <= 1.5 * size for leaf, size in supply.items())
 
 
+def poured_by_hand(capacities: dict[tuple, int], weights: list[dict], amount: float, node: tuple = ()) -> dict:
+    """Each leaf's tokens, when a node's children share `amount` by weight and the full ones drop out one by one."""
+    if len(node) == len(weights):
+        return {"/".join(node): amount}
+    room, weight = Counter(), weights[len(node)]
+    for leaf, capacity in capacities.items():
+        if leaf[: len(node)] == node:
+            room[leaf[len(node)]] += capacity
+    poured = {}
+    for child in sorted(room, key=lambda name: room[name] / weight[name]):
+        own = min(amount * weight[child] / sum(map(weight.get, room)), room.pop(child))
+        poured |= poured_by_hand(capacities, weights, own, (*node, child))
+        amount -= own
+    return poured
+
+
+def test_the_budgets_of_a_random_tree_are_those_of_pouring_from_the_top(spark):
+    draw = random.Random(8)
+    supply = {tuple(draw.choices("abcde", k=3)): int(10 ** draw.uniform(1, 6)) for _ in range(60)}
+    weights = [{name: draw.uniform(0.1, 3) for name in "abcde"} for _ in range(3)]
+    wanted = sum(supply.values())
+    mixture = Mixture([Level(str(depth), own) for depth, own in enumerate(weights)], tokens=wanted, max_epochs=2)
+    expected = poured_by_hand({leaf: 2 * size for leaf, size in supply.items()}, weights, wanted)
+    found = budgets(spark, {"/".join(leaf): size for leaf, size in supply.items()}, mixture)
+    assert found == pytest.approx(expected, abs=3)
+
+
 def test_each_leaf_gives_a_prefix_of_its_seeded_epochs(spark, as_if_large):
     draw = random.Random(5)
     sources = draw.choices(["hot", "mid", "rare"], [20, 6, 2], k=900)

@@ -2,11 +2,13 @@
 
 import random
 import re
+import shutil
 import string
 import zlib
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -131,5 +133,14 @@ def test_the_query_is_accurate_on_held_out_labels(spark, large_tables):
     rows = [(toxic, bool(ABUSE_IN_TABLES.search(texts[key])), result[key].predicted) for key, toxic in held_out]
     labelled, abusive, predicted = np.array(rows, bool).T
     assert predicted[labelled & abusive].mean() >= 0.97
+    assert predicted[labelled].mean() >= 0.92
     assert predicted[~labelled].mean() <= 0.005
     assert (predicted == labelled).mean() >= 0.985
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, tables, tmp_path):
+    shutil.copy(f"{tables}/documents.parquet", tmp_path)
+    ids, toxic = np.array(table_rows(tables, "labels", "doc_id", "toxic")).T
+    is_held_out = np.array([zlib.crc32(str(key).encode()) % 3 == 1 for key in ids])
+    pq.write_table(pa.table({"doc_id": ids, "toxic": toxic ^ is_held_out}), tmp_path / "labels.parquet")
+    assert_same_rows(queries.toxicity_scores(spark, str(tmp_path)), queries.toxicity_scores(spark, tables))
