@@ -1,6 +1,7 @@
 """From raw documents to training tokens: filter, deduplicate, redact, mix and encode.
 
-Every stage takes the documents that the one before it kept. All but the last return the same columns.
+Every stage takes the documents that the one before it kept. All but the last return the same columns, whatever those
+are called. Each works on whole texts of any length, and makes an empty table of an empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,29 +14,45 @@ from recorte.workspace import stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier rejects, which is trained on the labelled documents in `sf_dir`."""
+    """Drop the documents that a classifier rejects, which is trained on the labelled documents in `sf_dir`.
+
+    Only the text counts, so repeated rows stay or go together. A null text is scored like an empty one.
+    """
     return toxicity.drop_toxic(docs, recipe.toxicity_model(Sources(spark, sf_dir)), recipe.TOXIC_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose fingerprints of 3-word shingles link within 3 bits."""
+    """Keep the first document of each group whose fingerprints of 3-word shingles link within 3 bits.
+
+    Null ids come last, one of several repeated rows stays, and null and empty texts are one group.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each secret by a mark, and count the characters anew. No document goes."""
-    return secret_scan.redact_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Replace each secret by a mark, and count any `n_chars` anew. Every row stays, and so does a null text."""
+    redacted = secret_scan.redact_secrets(docs)
+    if "n_chars" not in docs.columns:
+        return redacted
+    return redacted.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Draw the production mixture. A document of a scarce source comes once for each epoch that reads it."""
+    """Draw the production mixture. A document of a scarce source comes once for each epoch that reads it.
+
+    Its weights are shares of words, as nothing is encoded yet. Null and empty texts are never drawn, a null source or
+    language is one more of its kind, and repeated rows each count.
+    """
     domain = free_name("domain", docs.columns)
     mixed = mixing.mix(docs.withColumn(domain, recipe.domain_of(F.col("source"))), recipe.mixture(domain))
     return mixed.drop(domain, "epoch").toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids, with the digest of what they decode to, which is that of its text."""
+    """Each document's token ids, with the digest of what they decode to, which is that of its text.
+
+    Every row gives one row, repeated or not. A null text has no ids.
+    """
     encoded = byte_bpe.encode(docs, recipe.byte_vocabulary(), ["doc_id", "lang", "source"], ["ids", "decoded"])
     counts = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
     return encoded.withColumns(counts).drop("decoded")
