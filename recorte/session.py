@@ -1,8 +1,9 @@
 """A Spark session set up for these jobs. Any other session works too."""
 
+import uuid
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 DEFAULTS = {
     "spark.ui.enabled": "false",
@@ -26,3 +27,27 @@ def build_session(master: str | None = None, options: Mapping[str, str] | None =
     """The running session, or a new one on `master`; without a master, `spark-submit` decides."""
     builder = SparkSession.builder.appName("recorte").config(map={**DEFAULTS, **(options or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def side_session(spark: SparkSession, options: Mapping[str, str] | None = None) -> SparkSession:
+    """A session with the present settings of `spark` and these `options`, which change no query outside it."""
+    session = spark.newSession()
+    inherited = session.conf.getAll
+    for name, value in {**spark.conf.getAll, **(options or {})}.items():
+        if inherited.get(name) != value and (session.conf.isModifiable(name) or not name.startswith("spark.")):
+            session.conf.set(name, value)
+    return session
+
+
+def observed(frame: DataFrame, observation: Observation, *measures: Column) -> DataFrame:
+    """`frame.observe`, but in a `side_session`.
+
+    In Spark 4.1 a session that has observed anything cannot be serialised, which fails the models fitted in it later.
+    """
+    spark, view = frame.sparkSession, f"observed_{uuid.uuid4().hex}"
+    frame.createGlobalTempView(view)
+    try:
+        shared = side_session(spark).table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+        return shared.observe(observation, *measures)
+    finally:
+        spark.catalog.dropGlobalTempView(view)

@@ -34,6 +34,7 @@ from recorte.operators.inventory import dataset_files, named_cell_files
 from recorte.operators.placement import misplaced_cells
 from recorte.operators.skew import hot_keys, rows_per_task, salt, salted_join
 from recorte.operators.slices import CELL
+from recorte.session import observed
 from recorte.sinks.parquet import write_parquet
 from recorte.sinks.plain_manifest import append_entries
 from recorte.sinks.reports import write_plain_report
@@ -250,10 +251,10 @@ class Store:
         files = self._with_files(to_list.withColumnRenamed("linhas", "linhas_fonte"), folder)
         if rows:
             sent, found = Observation(), Observation()
-            dealt = self._by_cell(records, cells, count, rows).observe(sent, *_tally(F.lit(1)))
+            dealt = observed(self._by_cell(records, cells, count, rows), sent, *_tally(F.lit(1)))
             ordered = dealt.sortWithinPartitions(*CELL, "id_municipio")
             write_parquet(ordered, f"{self.root}/{folder}", CELL, "id_municipio")
-            files = materialize(files.observe(found, *_tally(F.col("linhas"))))
+            files = materialize(observed(files, found, *_tally(F.col("linhas"))))
             if sent.get != found.get:
                 counts = f"{sent.get['rows']} records were written to {folder}, and its files hold {found.get['rows']}"
                 raise StoreError(f"{counts}, or hold them in other cells. Nothing was logged.")
@@ -371,7 +372,8 @@ def _as_one_table(scans: Sequence[DataFrame], schema: StructType | str | None) -
         scans = list(map(_with_text_codes, scans))
     if declared is None:
         return union_exactly(scans)
-    with_cell = StructType(list(declared)).add("lote", IntegerType()).add("periodo", StringType())
+    own = StructType([field for field in declared if field.name not in CELL])
+    with_cell = own.add("lote", IntegerType()).add("periodo", StringType())
     return union_all(as_declared(scan, with_cell) for scan in scans)
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from recorte.session import side_session
+
 # Only Spark's second generation of file sources answers a count from the footers.
 FOOTER_OPTIONS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
 
@@ -18,14 +20,9 @@ def partition_columns(table: DataFrame) -> list[str]:
 def filled_partitions(table: DataFrame, path: str) -> DataFrame:
     """The partition columns and `linhas` of each partition with rows, for the Parquet `table` read from `path`.
 
-    The executors open each file's footer and nothing else. The result belongs to a session of its own, so that the
-    options this takes change no other query.
+    The executors open each file's footer and nothing else.
     """
-    session = table.sparkSession.newSession()
-    inherited = session.conf.getAll
-    for name, value in (table.sparkSession.conf.getAll | FOOTER_OPTIONS).items():
-        if inherited.get(name) != value and (session.conf.isModifiable(name) or not name.startswith("spark.")):
-            session.conf.set(name, value)
+    session = side_session(table.sparkSession, FOOTER_OPTIONS)
     by_partition = session.read.schema(table.schema).parquet(path).groupBy(*partition_columns(table))
     return by_partition.agg(F.count("*").alias("linhas")).where(F.col("linhas") > 0)
 

@@ -4,6 +4,8 @@ import csv
 from pathlib import Path
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors
 
 from recorte.datasets import LINKS
 from recorte.errors import StoreError
@@ -50,6 +52,13 @@ def test_a_part_that_strays_before_the_commit_fails_the_run(deliver, store, tmp_
     assert store.manifest().isEmpty()
 
 
+def test_a_model_can_be_fitted_in_the_session_after_a_tallied_write(spark, deliver):
+    deliver((2020, A))
+    examples = spark.createDataFrame([(label, Vectors.dense(label)) for label in (0.0, 1.0)], ["label", "features"])
+    predicted = LogisticRegression(maxIter=1).fit(examples).transform(examples)
+    assert [row.prediction for row in predicted.collect()] == [0.0, 1.0]
+
+
 def test_a_commit_neither_reads_earlier_entries_nor_rewrites_the_plain_manifest(spark, deliver, store, tmp_path):
     deliver((2000, A))
     with recorded_jobs(spark) as early:
