@@ -5,7 +5,6 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -61,7 +60,7 @@ def near_duplicates(
         (F.col("place") % hasher.probes == 0).alias("indexed"),
         F.lit(True).alias("probing"),
     )
-    details = nodes.select("node", "family", "embedding", "signature", "copies")
+    details = nodes.select("node", "family", "embedding", "copies")
     verify = partial(_verify, hasher=hasher, threshold=threshold)
     found = stage(join_in_buckets(entries, verify, "src long, dst long, links long", details))
 
@@ -111,16 +110,23 @@ def _first_meetings(
 
 
 def _verify(tiles: pa.Table, hasher: CrossPolytopeHash, threshold: float) -> pa.Table:
-    """For each row with links in its tile: the rows that they stand for, and an edge of a forest that spans them."""
+    """For each row with links in its tile: the rows that they stand for, and an edge of a forest that spans them.
+
+    A signature outweighs its vector, and only linked rows need it, so it is computed again here rather than sent along.
+    """
     vectors = _scaled(tiles["embedding"], hasher.dimensions)
     squares = np.vecdot(vectors, vectors)
-    signatures = pc.list_flatten(tiles["signature"]).to_numpy().reshape(len(tiles), hasher.tables, hasher.probes)
+    signatures = np.empty((len(tiles), hasher.tables, hasher.probes), np.int64)
     node, table, copies = (tiles[name].to_numpy() for name in ("node", "table", "copies"))
     family = tiles["family"].combine_chunks().dictionary_encode().indices.to_numpy()
     roots, links = node.copy(), np.zeros(len(tiles), np.int64)
     for left, right, paired in slabs(tiles):
         cosines = vectors[left] @ vectors[right].T / np.sqrt(np.outer(squares[left], squares[right]))
         one, other = np.nonzero(paired & (cosines >= threshold) & (family[left, None] == family[right]))
+        if not len(one):
+            continue
+        linked = np.union1d(left[np.flatnonzero(np.bincount(one))], right[np.flatnonzero(np.bincount(other))])
+        signatures[linked] = hasher.signatures(vectors[linked])
         one, other = _first_meetings(left[one], right[other], table, node, signatures)
         np.add.at(links, one, copies[other])
         np.add.at(links, other, copies[one])

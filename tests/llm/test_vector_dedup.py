@@ -78,3 +78,14 @@ def test_odd_rows_and_clashing_columns(spark):
 def test_the_query_matches_comparing_all_pairs(spark, tables):
     rows = table_rows(tables, "embeddings", "vec_id", "embedding", "label")
     assert_same_rows(queries.embedding_duplicates(spark, tables), brute_force(rows))
+
+
+def test_the_query_finds_the_links_of_a_table_with_near_copies(spark, tables, tmp_path):
+    rows, draw = table_rows(tables, "embeddings", "vec_id", "embedding", "label"), np.random.default_rng(3)
+    for key, vector, label in rows[:60]:
+        copies = at_cosine(unit(np.array([vector] * 3)), 0.97, draw)
+        rows += [(10_000 * turn + key, copy, label) for turn, copy in enumerate(copies.tolist(), 1)]
+    spark.createDataFrame(rows, SCHEMA).write.parquet(f"{tmp_path}/embeddings.parquet")
+    expected = brute_force(rows)
+    assert sum(row[1] for row in expected) > 500
+    assert_same_rows(queries.embedding_duplicates(spark, str(tmp_path)), expected)
