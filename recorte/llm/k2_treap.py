@@ -119,7 +119,9 @@ class Treap:
         self._ceilings = np.maximum(*(self.impacts[side] for side in self._sides))
         self.cells_visited = 0
 
-    def best_columns(self, lengths: np.ndarray, rows: np.ndarray, weights: np.ndarray, rivals: np.ndarray) -> np.ndarray:
+    def best_columns(
+        self, lengths: np.ndarray, rows: np.ndarray, weights: np.ndarray, rivals: np.ndarray
+    ) -> np.ndarray:
         """Scores by query and column, where a query is `lengths` consecutive `rows` with `weights` from 0 up.
 
         `rivals` has, for each query, k scores that were found elsewhere, or zeros. A score is exact if it is among the

@@ -160,7 +160,7 @@ def _with_blocks(index: DataFrame, terms: DataFrame) -> DataFrame:
 
 
 def _search_segments(batches: Iterator[pa.RecordBatch], k: int) -> Iterator[pa.RecordBatch]:
-    """Each item's candidates from each segment. The scores that earlier segments gave it raise the bar in later ones."""
+    """Each item's candidates from each segment. Its scores in earlier segments raise the bar in later ones."""
     best_scores: dict[int, np.ndarray] = {}
     for segment in (row for batch in batches for row in batch.to_struct_array()):
         item, term, weight = segment["asked"].values.flatten()

@@ -108,7 +108,8 @@ def _collapse(batches: Iterator[pa.RecordBatch], min_length: int, min_repeats: i
     for batch in slices(batches, "text", SLICE_BYTES):
         words, offsets = split_words(batch["text"])
         # The same word is another symbol in each text, so no diagonal leaves its text.
-        symbols = np.repeat(np.arange(len(batch)) << 32, np.diff(offsets)) | words.dictionary_encode().indices.to_numpy()
+        text = np.repeat(np.arange(len(batch)), np.diff(offsets))
+        symbols = text << 32 | words.dictionary_encode().indices.to_numpy()
         runs = sorted(follow_diagonals(earlier_occurrences(symbols), min_length, min_repeats), key=_start_and_period)
         start, length, period = np.array(runs, np.int64).reshape(-1, 3).T
 

@@ -145,7 +145,7 @@ def combined(p_values: Column) -> Column:
 
 
 def _pair_moments(alphabet: str) -> list[float]:
-    """The mean and the variance of how many `WORD_PAIRS` two random symbols are, and its covariance with the next two."""
+    """The mean and variance of how many `WORD_PAIRS` two random symbols are, and its covariance with the next two."""
     patterns = list(map(re.compile, WORD_PAIRS))
     scores = [[sum(bool(kind.match(one + other)) for kind in patterns) for other in alphabet] for one in alphabet]
     after, before = (list(map(fmean, lines)) for lines in (scores, zip(*scores, strict=True)))

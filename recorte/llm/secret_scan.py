@@ -64,7 +64,7 @@ def _corpus_cuts(texts: DataFrame, false_discovery_rate: float, dismissal_rate:
     cuts = randomness.cuts(tested, false_discovery_rate, dismissal_rate).collect()
     for stratum, cut in cuts:
         if cut > REPORTED_CUT:
-            log.warning("Look-alikes crowd the stratum %s, so %.0f%% of its random keys are missed.", stratum, 100 * cut)
+            log.warning("Look-alikes crowd the stratum %s, so %.0f%% of its keys are missed.", stratum, 100 * cut)
     return F.create_map(*(F.lit(value) for row in cuts for value in row)).cast("map<string, double>")
 
 

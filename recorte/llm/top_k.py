@@ -71,8 +71,8 @@ def top_k(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
 def _usable(rows: DataFrame) -> DataFrame:
     kind = "long" if isinstance(rows.schema["vector"].dataType.elementType, IntegralType) else "double"
     rows = rows.select(F.col("vec_id").cast("long"), F.col("vector").cast(f"array<{kind}>"))
-    stored = stage(rows.withColumns({"is_finite": is_finite(F.col("vector")), "number": F.monotonically_increasing_id()}))
-    return stored.where(F.col("vec_id").isNotNull() & F.col("is_finite"))
+    marked = rows.withColumns({"is_finite": is_finite(F.col("vector")), "number": F.monotonically_increasing_id()})
+    return stage(marked).where(F.col("vec_id").isNotNull() & F.col("is_finite"))
 
 
 class VerticalVectors:

@@ -13,7 +13,7 @@ from tests.llm.runs_by_hand import kept_by_hand, runs_by_hand
 
 LOOPS = st.recursive(
     st.text("abc", max_size=4),
-    lambda inner: st.builds(lambda parts, times: "".join(parts) * times, st.lists(inner, max_size=3), st.integers(1, 5)),
+    lambda inner: st.builds(lambda parts, n: "".join(parts) * n, st.lists(inner, max_size=3), st.integers(1, 5)),
     max_leaves=8,
 )
 
@@ -56,7 +56,12 @@ def test_a_run_is_reported_before_the_rest_of_the_text_is_read():
 
 @pytest.mark.parametrize(
     "letters",
-    ["a" * 200_000, ("a" * 999 + "b") * 200, fibonacci_word(200_000), "".join(random.Random(1).choices("ab", k=200_000))],
+    [
+        "a" * 200_000,
+        ("a" * 999 + "b") * 200,
+        fibonacci_word(200_000),
+        "".join(random.Random(1).choices("ab", k=200_000)),
+    ],
     ids=["one word", "loops in a loop", "fibonacci", "two words"],
 )
 def test_the_most_repetitive_texts_visit_few_occurrences_per_word(letters):
@@ -67,7 +72,8 @@ def test_runs_at_the_limits_nested_and_overlapping(spark):
     def cycle(period, length):
         return " ".join(f"w{place % period}" for place in range(length))
 
-    texts = [cycle(*shape) for shape in [(1, 23), (1, 24), (8, 23), (8, 24), (9, 26), (9, 27), (700, 2099), (700, 2100)]]
+    shapes = [(1, 23), (1, 24), (8, 23), (8, 24), (9, 26), (9, 27), (700, 2099), (700, 2100)]
+    texts = [cycle(*shape) for shape in shapes]
     texts += [("x " * 30 + "y\n") * 4, "a b " * 15 + "a b c " * 10, " ".join(fibonacci_word(3000)), "Go go " * 12]
     found = {row[0]: row for row in assert_as_by_hand(spark, list(enumerate(texts)))}
     assert [len(found[number][3]) for number in range(10)] == [0, 1, 0, 1, 0, 1, 0, 1, 5, 2]

@@ -112,7 +112,7 @@ def test_short_and_embedded_keys_are_found_among_twenty_times_as_many_names(spar
     texts = [text for text, _ in planted] + names
     found = dict(secret_scan.find_secrets(documents(spark, list(enumerate(texts)))).drop("text").collect())
 
-    is_caught = [any(key in text[span.start : span.end] for span in found[at]) for at, (text, key) in enumerate(planted)]
+    is_caught = [any(key in text[start:end] for _, start, end in found[at]) for at, (text, key) in enumerate(planted)]
     false = sum(bool(found[at]) for at in range(len(planted), len(texts)))
     for (_, length), recall in zip(KEY_FORMS, np.reshape(is_caught, (len(KEY_FORMS), -1)).mean(axis=1), strict=True):
         assert recall >= (0.85 if length < secret_scan.SHORT_TOKEN else 0.9)

@@ -14,6 +14,8 @@ from recorte.sinks.editions import Editions
 from tests.comparison import assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, table_rows
 
+SLOT_SIZES = st.integers(0, 50) | st.integers(0, 10**6)
+
 
 def size_of(text: str | None) -> int:
     return len((text or "").encode()) + 1
@@ -33,7 +35,7 @@ def stored_loads(corpus: ShardedCorpus) -> list[int]:
     return loads_of((row.shard, row.position, size_of(row.text)) for row in corpus.read().collect())
 
 
-@given(st.lists(st.tuples(st.integers(0, 9), st.integers(0, 50) | st.integers(0, 10**6)), min_size=8), st.integers(1, 8))
+@given(st.lists(st.tuples(st.integers(0, 9), SLOT_SIZES), min_size=8), st.integers(1, 8))
 def test_no_shard_exceeds_the_lightest_by_more_than_its_smallest_slot(slots, shards):
     before, sizes = zip(*slots, strict=True)
     owners = balanced_owners(before, sizes, shards, 0)
