@@ -97,7 +97,7 @@ def _on_project(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _mirror(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    parts = Mirror.create(Sources(spark, arguments.sources), arguments.target).parts()
+    parts = Mirror.update(Sources(spark, arguments.sources), arguments.target).parts()
     _show_totals(parts.withColumnRenamed("tabela", "tipo"), "files")
 
 

@@ -5,6 +5,7 @@ large the file, only those few kilobytes reach Python.
 """
 
 import itertools
+import numbers
 from collections.abc import Callable
 from typing import Any
 
@@ -60,7 +61,8 @@ def row_groups_of(footer: pq.FileMetaData | None, size: int) -> list[tuple]:
     if footer is None:
         return [(*ANY_CODE, None, size)]
     groups = [footer.row_group(index) for index in range(footer.num_row_groups)]
-    chunks = [{(chunk := group.column(at)).path_in_schema: chunk for at in range(group.num_columns)} for group in groups]
+    paths = [leaf.path for leaf in footer.schema]
+    chunks = [{path: group.column(index) for index, path in enumerate(paths)} for group in groups]
     ends = list(itertools.accumulate(sum(chunk.total_compressed_size for chunk in own.values()) for own in chunks))
     shares = [stop - start for start, stop in itertools.pairwise([0, *(size * end // (ends[-1] or 1) for end in ends)])]
     described = zip(groups, chunks, shares, strict=True)
@@ -74,7 +76,7 @@ def _code_range(chunk: pq.ColumnChunkMetaData | None) -> tuple[str | None, str |
         return (None, None) if facts.null_count == chunk.num_values else ANY_CODE
     if type(facts.min) is int:
         clamped = (min(max(end, 0), 10**MUNICIPALITY_DIGITS - 1) for end in (facts.min, facts.max))
-        return tuple(str(end).zfill(MUNICIPALITY_DIGITS) for end in clamped)
+        return tuple(map(_code_text, clamped))
     return (facts.min, facts.max) if isinstance(facts.min, str) else ANY_CODE
 
 
@@ -107,6 +109,22 @@ def _spark_field(file: pq.ParquetFile, field: pa.Field) -> StructField:
     return StructField(field.name, LongType(), metadata={NANOSECONDS: about})
 
 
+def codes_in(file: pq.ParquetFile) -> set[str | None]:
+    """The municipality codes of a file's records as text, a whole number with its leading zeros. None is no code."""
+    if not file.metadata.num_rows:
+        return set()
+    if "id_municipio" not in file.schema_arrow.names:
+        return {None}
+    parts = file.iter_batches(columns=["id_municipio"], use_threads=False)
+    return {_code_text(value) for part in parts for value in part[0].unique().to_pylist()}
+
+
+def _code_text(value: object) -> str | None:
+    if isinstance(value, numbers.Number) and value % 1 == 0:
+        return str(int(value)).zfill(MUNICIPALITY_DIGITS)
+    return None if value is None else str(value)
+
+
 def with_decoded_times(records: DataFrame) -> DataFrame:
     """Turn the columns that `spark_schema_of` marked as nanoseconds into times, or into text if those would round."""
     marked = {field.name: field.metadata[NANOSECONDS] for field in records.schema if NANOSECONDS in field.metadata}

@@ -1,8 +1,8 @@
 """Extracting a cohort's records into a store.
 
 However many periods and batches there are, a dataset's source is scanned for its period columns, then for the codes
-in the pending periods, and then once in full for the pending periods. A run with nothing to do stops after the first, and
-a source that is partitioned or mirrored by period is spared that one too.
+in the pending periods, and then once in full for the pending periods. A run with nothing to do stops after the first,
+and a source that is partitioned or mirrored by period is spared that one too.
 """
 
 import json
@@ -51,10 +51,10 @@ def extract_dataset(
     """Bring one dataset of a store up to date. Returns the run in the manifest, or None if nothing had to be done.
 
     Cells that lie in the store under their own names are adopted first, and reported if they hold codes of another
-    batch. Unless the settings ask for more, a stored cell is written again only if it lost a file or its batch has other
-    municipalities now. Cells of a changed batch that this run does not write are retired, so a run never leaves a
-    record that it wrote in two batches. A run that fails its coverage check retires only those that overlap what it did
-    write. `batches` limits the run to some batches, for splitting a very large extract into several commits.
+    batch. Unless the settings ask for more, a stored cell is written again only if it lost a file or its batch has
+    other municipalities now. Cells of a changed batch that this run does not write are retired, so no record that a run
+    wrote is ever in two batches. A run that fails its coverage check retires only those that overlap what it did write.
+    `batches` limits the run to some batches, for splitting a very large extract into several commits.
     """
     cohort.require_valid()
     bounds = settings.bounds(dataset.grain)

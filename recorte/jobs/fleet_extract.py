@@ -75,7 +75,8 @@ def _wanted_pieces(stores: DataFrame, written: DataFrame, members: DataFrame, ax
     batches = written.groupBy(*BATCH_WORD).agg(F.bit_or(single_bit(F.col("bit"))).alias("wanted"))
     batches = join_lookup(batches, stores.select("id_acervo", "sobrescrever"), ["id_acervo"])
     afresh = F.bit_or(F.when(F.col("sobrescrever"), F.col("wanted")).otherwise(0)).alias("afresh")
-    bitmaps = members.join(batches, BATCH_WORD).groupBy(*presence.BITMAP).agg(F.bit_or("wanted").alias("wanted"), afresh)
+    by_municipality = members.join(batches, BATCH_WORD).groupBy(*presence.BITMAP)
+    bitmaps = by_municipality.agg(F.bit_or("wanted").alias("wanted"), afresh)
     step = F.col("step")
     return bitmaps.withColumn("step", F.explode(presence.steps_in("wanted"))).select(
         "tipo",

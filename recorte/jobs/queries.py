@@ -75,13 +75,13 @@ def municipal_lookup(spark: SparkSession, folder: str) -> DataFrame:
 
 def mirror_sources(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror the six sources by period and in key order; returns the catalogue of the blocks that were stored."""
-    return Mirror.create(Sources(spark, folder), new_folder(spark, "mirror")).catalogue()
+    return Mirror.update(Sources(spark, folder), new_folder(spark, "mirror")).catalogue()
 
 
 def extract_from_mirror(spark: SparkSession, folder: str) -> DataFrame:
     """Mirror the sources, then extract every dataset from the mirror and bucketed companies; returns the cells."""
     sources = Sources(spark, folder)
-    mirror = Mirror.create(sources, new_folder(spark, "mirror"))
+    mirror = Mirror.update(sources, new_folder(spark, "mirror"))
     mirrored = MirroredSources(mirror, company_buckets=new_folder(spark, "buckets"))
     cells = extracted_store(mirrored, Cohort.from_list(sources.municipalities), *DATASETS).cells()
     return cells.select("base", "tipo", "lote", "periodo", "linhas", MISSING)

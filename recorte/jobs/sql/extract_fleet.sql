@@ -21,8 +21,8 @@ WITH pieces AS (
     SELECT id_acervo, tipo, lote, periodo, linhas, if(mode = 'off', '', missing) AS missing,
         if(tipo = 'snapshot', printf('%d %s %09d', turn, periodo, lote), printf('%d %09d %s', turn, lote, periodo))
             AS moment,
-        if(tipo = 'snapshot', cohort_rows = 0 OR (mode = 'strict' AND cohort_has_gap), mode = 'strict' AND missing <> '')
-            AS fails
+        if(tipo = 'snapshot', cohort_rows = 0 OR (mode = 'strict' AND cohort_has_gap),
+            mode = 'strict' AND missing <> '') AS fails
     FROM {{store_cells}}
     JOIN coverage USING (id_acervo, tipo, lote, periodo)
     JOIN (SELECT id_acervo, mode FROM {{valid_stores}}) USING (id_acervo)
@@ -39,8 +39,8 @@ WITH pieces AS (
     GROUP BY ALL
 )
 SELECT id_acervo, tipo, lote, periodo,
-    CASE WHEN failure IS NULL OR moment < failure THEN 'written' WHEN moment = failure THEN 'failed' ELSE 'not_reached' END
-        AS outcome,
+    CASE WHEN failure IS NULL OR moment < failure THEN 'written' WHEN moment = failure THEN 'failed'
+        ELSE 'not_reached' END AS outcome,
     CASE WHEN outcome = 'written' THEN linhas END AS linhas,
     CASE WHEN outcome = 'written' THEN missing END AS municipios_faltantes
 FROM pending LEFT JOIN failures USING (id_acervo)

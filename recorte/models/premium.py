@@ -34,7 +34,8 @@ def pay_premiums(links: DataFrame) -> DataFrame:
         .toDF("ano", "place", "occupation", "jobs", "total")
     )
     effects = occupation_effects(pairs)
-    kept = pairs.join(broadcast_if_small(links.sparkSession.createDataFrame(effects), len(effects)), ["ano", "occupation"])
+    lookup = broadcast_if_small(links.sparkSession.createDataFrame(effects), len(effects))
+    kept = pairs.join(lookup, ["ano", "occupation"])
     jobs = F.col("jobs")
     excess = F.col("total") - jobs * F.col("mean")
     return kept.groupBy("ano", zero_pad(F.col("place"), MUNICIPALITY_DIGITS).alias("id_municipio")).agg(

@@ -21,7 +21,7 @@ from recorte.workspace import is_small, materialize
 WORDS_PER_BLOCK = 8
 # With so many bits for each key, one unmatched row in a thousand passes.
 BITS_PER_KEY = 16
-# That makes 32 MB, which is full at 17 million keys. At 34 million 3% of the unmatched rows pass, and at 67 million 32%.
+# That makes 32 MB, and is full at 17 million keys. At 34 million 3% of the unmatched rows pass, and at 67 million 32%.
 MAX_BLOCKS = 1 << 19
 
 

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from recorte.frames import column, is_hashable
 from recorte.operators.cohort import Cohort
+from recorte.operators.fingerprints import row_digest
 from recorte.operators.periods import for_each_period
 from recorte.operators.slices import CELL
 
@@ -29,12 +29,7 @@ def differing_cells(stored: DataFrame, fresh: DataFrame) -> DataFrame:
     """
 
     def signed(records: DataFrame, sign: int) -> DataFrame:
-        fields = []
-        for name, kind in sorted(records.dtypes):
-            value = column(name) if is_hashable(kind) else F.to_json(column(name))
-            fields.append(F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)))
-        digest = F.xxhash64(*fields).cast("decimal(20, 0)")
-        return records.select(*CELL, F.lit(sign).alias("count"), (digest * sign).alias("digest"))
+        return records.select(*CELL, F.lit(sign).alias("count"), (row_digest(records) * sign).alias("digest"))
 
     both = signed(stored, -1).union(signed(fresh, 1))
     balance = both.groupBy(*CELL).agg(F.sum("count").alias("count"), F.sum("digest").alias("digest"))

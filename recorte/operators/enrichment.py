@@ -45,6 +45,11 @@ class Lookup:
     key: list[str]
     attributes: list[str]
 
+    @property
+    def is_dated(self) -> bool:
+        """Whether the table has snapshots."""
+        return "data" in self.key
+
     def narrowed(self, rows: DataFrame) -> DataFrame:
         """The key and the attributes of those of the table's `rows` that can match at all."""
         names = [*self.key, *self.attributes]
@@ -68,7 +73,7 @@ def company_keys(establishments: DataFrame) -> DataFrame:
 def add_attributes(rows: DataFrame, tables: Mapping[Lookup, DataFrame], is_hot: Column | None = None) -> DataFrame:
     """Add the attributes from each of `tables` in turn. No match gives nulls; several multiply the row.
 
-    The companies for which `is_hot` holds are salted, and so are those that a table repeats, in all joins from there on.
+    The companies for which `is_hot` holds are salted, and so are those that a table repeats, from its join on.
     """
     for turn, (lookup, table) in enumerate(tables.items(), start=1):
         rows, table = make_room(rows, lookup.attributes), lookup.narrowed(table)
@@ -110,16 +115,12 @@ class CompanyCensus:
         sizes = self.keys.groupBy(company.alias("company")).agg(F.sum("rows").alias("rows"))
         return company.isin([chain.company for chain in sizes.where(F.col("rows") > limit).collect()])
 
-    def at_its_snapshots(self, table: DataFrame, lookup: Lookup) -> DataFrame:
-        """A national table without the snapshots at which there is no establishment."""
-        return table.where(SNAPSHOTS.among(self.labels)) if "data" in lookup.key else table
-
     def reduce(self, table: DataFrame, lookup: Lookup) -> DataFrame:
         """A national table cut down, at its scan, to the companies at hand.
 
         That is exact if they are few enough to broadcast. If not, a Bloom filter of them lets a few others pass too.
         """
-        table = self.at_its_snapshots(lookup.narrowed(table), lookup)
+        table = lookup.narrowed(table).where(SNAPSHOTS.among(self.labels) if lookup.is_dated else F.lit(True))
         if fits_broadcast(self.size):
             return table.join(F.broadcast(self.keys), lookup.key, "left_semi")
         return self._companies.reduce(table)

@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from recorte.frames import make_room
+from recorte.functions.names import cell_path
 from recorte.functions.text import pipe_list
 from recorte.operators.cohort import Cohort
-from recorte.operators.slices import CELL
 
 NO_CODE = "(sem código)"
 
@@ -19,8 +19,8 @@ def flag_misplaced(records: DataFrame, cohort: Cohort) -> DataFrame:
     return placed.withColumn("misplaced", ~F.col("misplaced").eqNullSafe(F.col("lote")))
 
 
-def misplaced_cells(records: DataFrame, cohort: Cohort) -> DataFrame:
-    """The cells with misplaced records: their number as `linhas`, and their codes as `municipios_fora_do_lote`."""
-    codes = pipe_list(F.collect_set(F.coalesce(F.col("id_municipio").cast("string"), F.lit(NO_CODE))))
-    by_cell = flag_misplaced(records, cohort).where("misplaced").groupBy(*CELL)
-    return by_cell.agg(F.count("*").alias("linhas"), codes.alias("municipios_fora_do_lote"))
+def misplaced_cells(codes: DataFrame, cohort: Cohort) -> DataFrame:
+    """From the `id_municipio` found in each `tipo`, `lote` and `periodo`: the cells with misplaced ones, and those."""
+    by_cell = flag_misplaced(codes, cohort).where("misplaced").groupBy(cell_path().alias("arquivo"), "lote", "periodo")
+    foreign = pipe_list(F.collect_set(F.coalesce("id_municipio", F.lit(NO_CODE))))
+    return by_cell.agg(foreign.alias("municipios_fora_do_lote"))

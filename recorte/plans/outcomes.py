@@ -24,7 +24,7 @@ BATCH_WORD = ["id_acervo", "tipo", "lote", "word"]
 
 
 class Outcomes(NamedTuple):
-    """The pending `cells`, each with its `outcome` and missing codes, and the `problems` of invalid or failing stores."""
+    """The pending `cells` with their `outcome` and missing codes, and the `problems` of invalid or failing stores."""
 
     cells: DataFrame
     problems: DataFrame
@@ -59,10 +59,9 @@ def run_outcomes(stores: DataFrame, pending: DataFrame, members: DataFrame, axes
     first = materialize(failures.groupBy("id_acervo").agg(F.min(F.struct("turn", "problem", "value")).alias("first")))
     is_before = F.col("first").isNull() | (F.col("turn") < F.col("first.turn"))
     outcome = F.when(is_before, WRITTEN).when(F.col("turn") == F.col("first.turn"), FAILED).otherwise(NOT_REACHED)
-    return Outcomes(
-        join_stored(cells, first, ["id_acervo"], "left").withColumn("outcome", outcome).drop("turn", "problem", "first"),
-        settings_problems(stores).union(first.select("id_acervo", "first.problem", "first.value")),
-    )
+    decided = join_stored(cells, first, ["id_acervo"], "left").withColumn("outcome", outcome)
+    problems = settings_problems(stores).union(first.select("id_acervo", "first.problem", "first.value"))
+    return Outcomes(decided.drop("turn", "problem", "first"), problems)
 
 
 def _place(title: Column) -> Column:

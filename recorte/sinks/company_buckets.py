@@ -1,10 +1,10 @@
 """The two national tables that enrich establishments, kept in sorted hash buckets of their join keys.
 
     _company_buckets/<edition>.json
-    <edition>/<table>/buckets/    a bucketed table, which each session enters into its catalog anew
-    <edition>/<table>/apart/      the rows of the few companies that would overfill a bucket
+    <edition>/<table>/buckets/periodo=<snapshot>/    a bucketed table, which each session enters into its catalog anew
+    <edition>/<table>/apart/periodo=<snapshot>/      the rows of the few companies that would overfill a bucket
 
-They are shuffled once, when they are bucketed. From then on an enrichment, in this run or any later one, sends only
+A snapshot is shuffled once, when it is bucketed. From then on an enrichment, in this run or any later one, sends only
 the establishments to where the buckets lie.
 """
 
@@ -13,18 +13,23 @@ import uuid
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from recorte.frames import make_room
+from recorte.frames import make_room, union_all
+from recorte.functions.periods import SNAPSHOTS
+from recorte.functions.text import is_one_of
 from recorte.operators.enrichment import LOOKUPS, TAX_KEY, CompanyCensus, Lookup, add_attributes
-from recorte.operators.skew import hot_digests, key_digest, rows_per_task
+from recorte.operators.fingerprints import carried_over, period_fingerprints
+from recorte.operators.skew import hot_digests, key_digest
 from recorte.sinks.editions import Editions
-from recorte.sinks.parquet import OPTIONS, SKIPPING_OPTIONS, write_parquet
+from recorte.sinks.parquet import OPTIONS, write_parquet
 from recorte.sources.tables import Sources
 from recorte.workspace import concurrently
 
-MIN_BUCKETS = 8
+# The number of buckets is set by the largest snapshot at the first refresh, and later snapshots must keep to it.
+MIN_BUCKETS, ROWS_PER_BUCKET = 8, 250_000
+UNDATED = "sempre"
 
 
 class CompanyBuckets:
@@ -35,16 +40,16 @@ class CompanyBuckets:
         self._editions = Editions(spark, root, "company_buckets")
 
     def refresh(self, sources: Sources, lookups: Sequence[Lookup] = LOOKUPS) -> "CompanyBuckets":
-        """Bucket each table whose files changed since it was last bucketed. One that is not at a path always is."""
-        tables = self._editions.description() if self._editions.latest() else {}
-        states = {lookup.table: sources.state(lookup.table) for lookup in lookups}
-        unchanged = {name for name, about in tables.items() if about["state"] and about["state"] == states.get(name)}
-        if due := [lookup for lookup in lookups if lookup.table not in unchanged]:
-            number, folder = self._editions.draft()
-            written = concurrently(self.spark, [partial(self._write, sources, lookup, folder) for lookup in due])
-            for lookup, about in zip(due, written, strict=True):
-                tables[lookup.table] = about | {"state": states[lookup.table]}
-            self._editions.publish(number, tables)
+        """Bucket the snapshots that are new or changed, and forget those that are gone.
+
+        A table whose files are as they were is not read at all. Any other is scanned once to find what has changed.
+        """
+        before = self._editions.description() if self._editions.latest() else {}
+        number, folder = self._editions.draft()
+        updates = [partial(self._updated, sources, lookup, before.get(lookup.table), folder) for lookup in lookups]
+        after = before | dict(zip((lookup.table for lookup in lookups), concurrently(self.spark, updates), strict=True))
+        if after != before:
+            self._editions.publish(number, after)
         return self
 
     def enrich(self, establishments: DataFrame, lookups: Sequence[Lookup] = LOOKUPS) -> DataFrame:
@@ -55,18 +60,16 @@ class CompanyBuckets:
         """
         tables, census = self._editions.description(), CompanyCensus(establishments)
         is_chain = census.is_chain()
-        repeated = [digest for lookup in lookups for digest in tables[lookup.table]["apart"]]
+        repeated = {digest for lookup in lookups for own in tables[lookup.table]["apart"].values() for digest in own}
         is_hot = F.lit(False) if is_chain is None else is_chain
         if repeated:
             is_hot |= key_digest(TAX_KEY).isin(repeated)
 
         usual, of_hot = establishments.where(~is_hot), {}
         for lookup in lookups:
-            about = tables[lookup.table]
-            bucketed = whole = self._bucketed(lookup, about)
-            if about["apart"]:
-                whole = bucketed.union(self.spark.read.schema(bucketed.schema).parquet(self._path(about, "apart")))
-            of_hot[lookup] = census.at_its_snapshots(whole.where(is_hot), lookup)
+            about, is_needed = tables[lookup.table], is_one_of("periodo", [*census.labels, UNDATED])
+            bucketed = self._bucketed(lookup, about).where(is_needed)
+            of_hot[lookup] = union_all([bucketed, *self._apart(lookup, about)]).where(is_needed & is_hot)
             usual = make_room(usual, lookup.attributes)
             matches = census.reduce(bucketed, lookup).hint("shuffle_merge")
             usual = lookup.in_order(usual, usual.join(matches, lookup.key, "left"))
@@ -74,34 +77,69 @@ class CompanyBuckets:
             return usual
         return usual.union(add_attributes(establishments.where(is_hot), of_hot, is_chain))
 
-    def _write(self, sources: Sources, lookup: Lookup, folder: str) -> dict:
+    def _updated(self, sources: Sources, lookup: Lookup, about: dict | None, folder: str) -> dict:
+        """Write into `folder` what the buckets that `about` describes lack of a table, and describe them anew."""
+        state = sources.state(lookup.table)
+        if about and state and state == about["state"]:
+            return about
         rows = lookup.narrowed(sources.table(lookup.table))
-        count = rows.count()
-        about = {
-            "name": f"{lookup.table}_{uuid.uuid4().hex}",
-            "folder": f"{folder}/{lookup.table}",
-            "columns": rows.schema.toNullable().toDDL(),
-            "buckets": max(math.ceil(count / rows_per_task(self.spark, count)), MIN_BUCKETS),
-            "apart": hot_digests(rows, TAX_KEY),
-        }
-        if about["apart"]:
-            is_apart = key_digest(TAX_KEY).isin(about["apart"])
-            write_parquet(rows.where(is_apart), self._path(about, "apart"))
-            rows = rows.where(~is_apart)
-        # With the snapshot first in the order, an enrichment of one snapshot skips the row groups of the others.
-        writer = rows.repartition(about["buckets"], *lookup.key).write.bucketBy(about["buckets"], *lookup.key)
-        writer = writer.sortBy(*reversed(lookup.key)).options(**OPTIONS, **SKIPPING_OPTIONS)
-        writer.saveAsTable(about["name"], "parquet", path=self._path(about, "buckets"))
+        columns, fingerprints = rows.schema.toNullable().toDDL(), period_fingerprints(rows, _period(lookup))
+        if not about or about["columns"] != columns:
+            buckets = max([MIN_BUCKETS, *(math.ceil(count / ROWS_PER_BUCKET) for count, _ in fingerprints.values())])
+            about = {"name": _unused_name(lookup), "columns": columns, "buckets": buckets, "periods": {}, "apart": {}}
+        periods = carried_over(fingerprints, about["periods"], folder)
+        if periods == about["periods"]:
+            return about | {"state": state}
+
+        in_use = {period["folder"] for period in periods.values()}
+        apart = {name: digests for name, digests in about["apart"].items() if name in in_use}
+        about = about | {"name": _unused_name(lookup), "state": state, "periods": periods, "apart": apart}
+        if folder in in_use:
+            due = rows.withColumn("periodo", _period(lookup)).where(is_one_of("periodo", _periods_in(about, folder)))
+            if digests := hot_digests(due, TAX_KEY):
+                apart[folder], is_apart = digests, key_digest(TAX_KEY).isin(digests)
+                write_parquet(due.where(is_apart), self._path(folder, lookup, "apart"), ["periodo"])
+                due = due.where(~is_apart)
+            writer = due.repartition(about["buckets"], *lookup.key).write.partitionBy("periodo").options(**OPTIONS)
+            writer = writer.bucketBy(about["buckets"], *lookup.key).sortBy(*lookup.key)
+            writer.saveAsTable(about["name"], "parquet", path=self._path(folder, lookup, "buckets"))
         return about
 
     def _bucketed(self, lookup: Lookup, about: dict) -> DataFrame:
-        location = self._path(about, "buckets").replace("\\", "\\\\").replace("'", "\\'")
+        key = ", ".join(lookup.key)
         self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {about['name']} ({about['columns']}) USING parquet "
-            f"CLUSTERED BY ({', '.join(lookup.key)}) SORTED BY ({', '.join(reversed(lookup.key))}) "
-            f"INTO {about['buckets']} BUCKETS LOCATION '{location}'"
+            f"CREATE TABLE IF NOT EXISTS {about['name']} ({about['columns']}, periodo string) USING parquet "
+            f"PARTITIONED BY (periodo) CLUSTERED BY ({key}) SORTED BY ({key}) INTO {about['buckets']} BUCKETS "
+            f"LOCATION {_quoted(self._editions.root)}"
         )
+        partitions = []
+        for label, period in about["periods"].items():
+            location = f"{self._path(period['folder'], lookup, 'buckets')}/periodo={label}"
+            partitions.append(f"PARTITION (periodo = {_quoted(label)}) LOCATION {_quoted(location)}")
+        if partitions:
+            self.spark.sql(f"ALTER TABLE {about['name']} ADD IF NOT EXISTS {' '.join(partitions)}")
         return self.spark.table(about["name"])
 
-    def _path(self, about: dict, part: str) -> str:
-        return f"{self._editions.root}/{about['folder']}/{part}"
+    def _apart(self, lookup: Lookup, about: dict) -> list[DataFrame]:
+        reader = self.spark.read.schema(f"{about['columns']}, periodo string")
+        stored = {folder: reader.parquet(self._path(folder, lookup, "apart")) for folder in about["apart"]}
+        return [rows.where(is_one_of("periodo", _periods_in(about, folder))) for folder, rows in stored.items()]
+
+    def _path(self, folder: str, lookup: Lookup, part: str) -> str:
+        return f"{self._editions.root}/{folder}/{lookup.table}/{part}"
+
+
+def _period(lookup: Lookup) -> Column:
+    return SNAPSHOTS.label() if lookup.is_dated else F.lit(UNDATED)
+
+
+def _periods_in(about: dict, folder: str) -> list[str]:
+    return [label for label, period in about["periods"].items() if period["folder"] == folder]
+
+
+def _unused_name(lookup: Lookup) -> str:
+    return f"{lookup.table}_{uuid.uuid4().hex}"
+
+
+def _quoted(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

@@ -24,7 +24,7 @@ from recorte.errors import MisplacedWarning, StoreError
 from recorte.frames import column, empty_frame, make_room, union_all
 from recorte.functions.codes import municipality_code
 from recorte.functions.exact import as_declared, union_exactly
-from recorte.functions.names import batch_in_name, cell_name, cell_path, period_in_name
+from recorte.functions.names import batch_in_name, cell_name, period_in_name
 from recorte.functions.parquet import with_decoded_times
 from recorte.functions.periods import UNBOUNDED, Bounds
 from recorte.functions.text import is_one_of, text_array
@@ -39,18 +39,19 @@ from recorte.sinks.parquet import write_parquet
 from recorte.sinks.plain_manifest import append_entries
 from recorte.sinks.reports import write_plain_report
 from recorte.sinks.versioned import VersionedTable, unique_version
-from recorte.sources.files import folder_entries, inspect_files, list_files, schema_on_disk, size_on_disk
+from recorte.sources.files import contents_on_disk, folder_entries, inspect_files, list_files, size_on_disk
 from recorte.sources.filesystem import child_names, exists, publish_text, qualify
 from recorte.workspace import broadcast_if_small, fits_broadcast, materialize, spread
 
 MANIFEST_FOLDER = f"{CONTROL_FOLDER}/manifesto"
-MISPLACED_REPORT, CODES = "fora_do_lote", "id_municipio string"
+MISPLACED_REPORT = "fora_do_lote"
 RUN = "execucao"
 FOLDERS_FOR_ONE_TASK = 500
 WRITTEN, APPENDED, ADOPTED, RETIRED = "written", "appended", "adopted", "retired"
 
 # One entry for each file. An empty or a retired cell has one entry without a file. The last columns say what the cell
 # was written from: its batch's codes, its source rows before enrichment, the size announced, and the records' schema.
+# An adopted file also has the codes that were found in it, as a JSON array.
 MANIFEST_COLUMNS = {
     "timestamp_utc": "timestamp",
     RUN: "string",
@@ -71,6 +72,7 @@ MANIFEST_COLUMNS = {
     "linhas_fonte": "long",
     "gb_estimados": "string",
     "esquema": "string",
+    "codigos_lidos": "string",
 }
 FILE_COLUMNS = ("arquivo", "linhas", "tamanho_bytes", "sha256")
 
@@ -166,7 +168,8 @@ class Store:
             .join(self.manifest(), ["tipo", *CELL], "left_anti")
             .join(cohort.batches(), "lote")
         )
-        inspected = inspect_files(unknown, self.root).withColumn("esquema", schema_on_disk(self.root, F.col("arquivo")))
+        opened = inspect_files(unknown, self.root).withColumn("found", contents_on_disk(self.root, F.col("arquivo")))
+        inspected = opened.withColumns({"esquema": F.col("found.schema"), "codigos_lidos": F.to_json("found.codes")})
         is_sound = F.bool_and(F.col("esquema").isNotNull()).over(Window.partitionBy(*CELL))
         if not (sound := materialize(inspected.withColumn("is_sound", is_sound).where("is_sound"))).isEmpty():
             self._commit(sound.withColumn("evento", F.lit(ADOPTED)), dataset, self._new_run())
@@ -176,19 +179,14 @@ class Store:
         """How many adopted cells hold codes that their batch of `cohort` lacks, as after an edit of the list.
 
         They are listed, with those codes, in `fora_do_lote_<tipo>.csv`, and a `MisplacedWarning` is raised. An extract
-        with `refresh` puts them right. Only the column of codes is read.
+        with `refresh` puts them right. The codes were logged at the adoption, so no record is read.
         """
         if not (self._has_named_cells(dataset) and self.has_entries(dataset)):
             return 0
-        entries = self._checked_entries(dataset, UNBOUNDED).where(F.col("evento") == ADOPTED)
-        intact = entries.where(F.col("lost").isNull()).groupBy("esquema").agg(F.collect_set("arquivo").alias("paths"))
-        schemas = [(StructType.fromJson(json.loads(block.esquema)), [block]) for block in intact.collect()]
-        scans = [self._scan_named(dataset, *own) for own in schemas or [(StructType.fromDDL(CODES), [])]]
-        records = _as_one_table(scans, CODES)
-        cells = materialize(misplaced_cells(records, cohort).withColumn("tipo", F.lit(dataset.tipo)))
+        entries = self._entries_in_force().where(F.col("tipo") == dataset.tipo)
+        cells = materialize(misplaced_cells(entries.withColumn("id_municipio", F.explode(_codes_found())), cohort))
         report = f"{MISPLACED_REPORT}_{dataset.tipo}"
-        listed = cells.select(cell_path().alias("arquivo"), *cells.drop("tipo").columns).orderBy("arquivo")
-        write_plain_report(listed, self.control_folder, report)
+        write_plain_report(cells.orderBy("arquivo"), self.control_folder, report)
         if count := cells.count():
             message = f"{count} adopted cell(s) of {dataset.title} hold codes outside their batch; see {report}.csv."
             warnings.warn(message, MisplacedWarning, stacklevel=2)
@@ -291,9 +289,8 @@ class Store:
         entries = self._entries_in_force().where(F.col("tipo") == dataset.tipo)
         wanted = dataset.grain.selects(F.col("periodo"), bounds)
         if codes is not None:
-            # An adopted cell may have been written under another list, and so hold any code.
-            may_hold = F.arrays_overlap(F.split("municipios", "[|]"), text_array(codes)) | (F.col("evento") == ADOPTED)
-            wanted &= F.coalesce(may_hold, F.lit(True))
+            held = F.when(F.col("evento") == ADOPTED, _codes_found()).otherwise(F.split("municipios", "[|]"))
+            wanted &= F.coalesce(F.arrays_overlap(held, text_array(codes)), F.lit(True))
         if only is not None:
             entries = entries.join(only.select(*CELL, F.lit(True).alias("listed")), CELL, "left")
             wanted &= F.col("listed").isNotNull()
@@ -353,6 +350,10 @@ class Store:
         return reader.parquet(*paths).where(in_force)
 
 
+def _codes_found() -> Column:
+    return F.from_json("codigos_lidos", "array<string>")
+
+
 def _tally(rows: Column) -> list[Column]:
     """Aggregates: the sum of `rows`, and a checksum of the cells that they are in."""
     mark = F.xxhash64("periodo", F.col("lote").cast("long")).bitwiseAND(0xFFFF)

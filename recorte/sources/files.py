@@ -23,10 +23,12 @@ from pyspark.sql.pandas.types import from_arrow_schema, from_arrow_type
 from recorte.frames import local_frame
 from recorte.functions.parquet import (
     COUNTS,
+    DAMAGE,
     LEAVES,
     ROW_GROUPS,
     TRAILER_BYTES,
     arrow_function,
+    codes_in,
     counts_of,
     leaves_of,
     parse_footer,
@@ -38,6 +40,7 @@ from recorte.workspace import materialize, spread
 
 ENTRIES = pa.list_(pa.struct({"arquivo": pa.string(), "tamanho_bytes": pa.int64()}))
 INSPECTION = pa.struct({"sha256": pa.string(), "counts": COUNTS})
+CONTENTS = pa.struct({"schema": pa.string(), "codes": pa.list_(pa.string())})
 LINES = pa.schema({"uri": pa.string(), "byte": pa.int64(), "texto": pa.string()})
 LINES_PER_BATCH = 10_000
 READ_BYTES = 8 << 20
@@ -88,15 +91,20 @@ def _count_records(system: fs.FileSystem, path: str) -> int:
         return sum(map(len, pq.ParquetFile(file).iter_batches(use_threads=False)))
 
 
-def _spark_schema(system: fs.FileSystem, path: str) -> str | None:
-    with system.open_input_file(path) as file:
-        footer = _footer(file)
-        return None if footer is None else spark_schema_of(pq.ParquetFile(file, metadata=footer))
+def _contents(system: fs.FileSystem, path: str) -> tuple[str, list[str | None]] | None:
+    with system.open_input_file(path) as stream:
+        if (footer := _footer(stream)) is None:
+            return None
+        try:
+            file = pq.ParquetFile(stream, metadata=footer)
+            return (schema := spark_schema_of(file)) and (schema, sorted(codes_in(file), key=str))
+        except DAMAGE:
+            return None
 
 
-def schema_on_disk(root: str, path: Column) -> Column:
-    """The Spark schema, as JSON, of the Parquet file at `path` below the URI `root`; null if Spark cannot read it."""
-    return _at_each_path(_spark_schema, pa.string(), root, path)
+def contents_on_disk(root: str, path: Column) -> Column:
+    """The Spark `schema`, as JSON, and the municipality `codes` of the file at `path`; null if Spark cannot read it."""
+    return _at_each_path(_contents, CONTENTS, root, path)
 
 
 def records_on_disk(root: str, path: Column) -> Column:

@@ -6,7 +6,8 @@
     <edition>/blocos/    the same for every block of rows
 
 An unsorted source must be scanned to find its periods, and again for any municipality. From a mirror the periods are
-known at once, and a slice opens only the files whose range can hold it, and in them only those pages.
+known at once, and a slice opens only the files whose range can hold it, and in them only those pages. An edition
+copies only the periods that changed, and refers to the folders of earlier editions for the others.
 """
 
 from collections.abc import Mapping, Sequence
@@ -22,6 +23,8 @@ from recorte.errors import SettingsError
 from recorte.frames import empty_frame, free_name, local_frame, require_columns, union_all
 from recorte.functions.codes import municipality_code
 from recorte.functions.periods import SNAPSHOTS, Grain
+from recorte.functions.text import is_one_of
+from recorte.operators.fingerprints import carried_over, period_fingerprints
 from recorte.operators.zones import BLOCK_ROWS, spanning, zone_map
 from recorte.sinks.editions import Editions
 from recorte.sinks.parquet import write_clustered, write_parquet
@@ -31,6 +34,7 @@ from recorte.workspace import concurrently, materialize
 
 MIRROR = "mirror"
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+KEY_COUNTS = "tabela string, periodo string, arquivo string, key string, linhas long"
 PARTS = "tabela string, periodo string, arquivo string, linhas long, min_key string, max_key string"
 BLOCKS = "tabela string, periodo string, block long, linhas long, null_keys long, min_key string, max_key string"
 
@@ -41,6 +45,14 @@ class Layout(NamedTuple):
     grain: Grain | None
     key: str
 
+    def columns(self) -> list[str]:
+        """The columns that the table must have."""
+        return [self.key, *(self.grain.columns if self.grain else ())]
+
+    def partition(self) -> Column:
+        """A row's period as its folder is named."""
+        return F.coalesce(self.grain.label(), F.lit(NULL_PARTITION)) if self.grain else F.lit(NULL_PARTITION)
+
     def key_text(self, rows: DataFrame) -> Column:
         """The key as text, neither stripped nor checked."""
         return municipality_code(rows) if self.key == "id_municipio" else F.col(self.key).cast("string")
@@ -53,37 +65,53 @@ LAYOUTS = {dataset.table: Layout(dataset.grain, "id_municipio") for dataset in D
 
 
 class Mirror:
-    """The mirror at `root`, as it was when this was opened: a later `create` disturbs no job that is reading it."""
+    """The mirror at `root`, as it was when this was opened: a later `update` disturbs no job that is reading it."""
 
     def __init__(self, spark: SparkSession, root: str):
         editions = Editions(spark, root, MIRROR)
-        self.spark = spark
-        self._about = editions.description()
-        self.folder = f"{editions.root}/{self._about['folder']}"
+        about = editions.description()
+        self.spark, self.root = spark, editions.root
+        self.folder = f"{editions.root}/{about['folder']}"
+        self._tables = about["tables"]
 
     @classmethod
-    def create(cls, sources: Sources, root: str, block_rows: int = BLOCK_ROWS) -> "Mirror":
-        """Copy every row of the six sources, unchanged. They and their catalogue come into force together.
+    def update(cls, sources: Sources, root: str, block_rows: int = BLOCK_ROWS) -> "Mirror":
+        """Make the mirror at `root`, which need not exist yet, hold every row of the six sources, unchanged.
 
-        Rows without a period, and all the tax regimes, make up their table's period null.
+        The periods that are new or changed are copied, and come into force together with their catalogue. Rows without
+        a period, and all the tax regimes, make up their table's period null.
         """
         if block_rows < 1:
             raise SettingsError(f"A block must have at least one row, not {block_rows}.")
         spark = sources.spark
         editions = Editions(spark, root, MIRROR)
+        earlier = cls(spark, root) if editions.latest() else None
         number, name = editions.draft()
-        folder = f"{editions.root}/{name}"
-        copies = concurrently(spark, [partial(_copy, sources, table, f"{folder}/{table}") for table in LAYOUTS])
-        counts = materialize(union_all(copies))
+
+        def copy(table: str) -> tuple[dict, DataFrame]:
+            layout = LAYOUTS[table]
+            rows = require_columns(sources.table(table), layout.columns(), table)
+            form = {"schema": rows.schema.jsonValue(), "block_rows": block_rows}
+            kept = earlier._tables[table]["periods"] if earlier and earlier._tables[table]["form"] == form else {}
+            periods = carried_over(period_fingerprints(rows, layout.partition()), kept, name)
+            due = [label for label, period in periods.items() if period["folder"] == name]
+            changed = rows if len(due) == len(periods) else rows.where(layout.partition().isin(due))
+            copied = _copy(changed, table, editions.root, name) if due else empty_frame(spark, KEY_COUNTS)
+            return {"form": form, "periods": periods}, copied
+
+        descriptions, copies = zip(*concurrently(spark, [partial(copy, table) for table in LAYOUTS]), strict=True)
+        tables, counts = dict(zip(LAYOUTS, descriptions, strict=True)), materialize(union_all(copies))
+        blocks = zone_map(counts, ["tabela", "periodo"], block_rows)
         parts = counts.groupBy("tabela", "periodo", "arquivo").agg(
             F.sum("linhas").alias("linhas"), F.min("key").alias("min_key"), F.max("key").alias("max_key")
         )
-        write_parquet(parts, f"{folder}/partes")
-        write_parquet(zone_map(counts, ["tabela", "periodo"], block_rows), f"{folder}/blocos")
-        by_table = spark.read.schema(PARTS).parquet(f"{folder}/partes").groupBy("tabela")
-        periods = dict(by_table.agg(F.sort_array(F.collect_set("periodo"))).collect())
-        schemas = {table: sources.table(table).schema.jsonValue() for table in LAYOUTS}
-        editions.publish(number, {"folder": name, "schemas": schemas, "periods": periods})
+        if earlier:
+            is_kept = _lies_elsewhere(tables, name)
+            parts = parts.union(earlier.parts().where(is_kept))
+            blocks = blocks.union(earlier.catalogue().where(is_kept))
+        write_parquet(parts, f"{editions.root}/{name}/partes")
+        write_parquet(blocks, f"{editions.root}/{name}/blocos")
+        editions.publish(number, {"folder": name, "tables": tables})
         return cls(spark, root)
 
     def catalogue(self) -> DataFrame:
@@ -96,20 +124,20 @@ class Mirror:
 
     def periods(self, table: str) -> list[str]:
         """The labels of the periods in which a table has rows. It takes no Spark job."""
-        return self._about["periods"].get(table, [])
+        return [label for label in self._tables[table]["periods"] if label != NULL_PARTITION]
 
     def read(self, table: str, periods: Sequence[str] | None = None, keys: Sequence[str] | None = None) -> DataFrame:
-        """A table as it was copied, or its rows of some `periods` and `keys`, from just the files that may have them."""
-        schema = StructType.fromJson(self._about["schemas"][table])
-        paths = [f"{self.folder}/{table}"]
-        if keys is not None:
+        """A table as it was copied, or its rows of some `periods` and `keys`, from the files that can have them."""
+        schema = StructType.fromJson(self._tables[table]["form"]["schema"])
+        if keys is None:
+            stored, partition = self._tables[table]["periods"], free_name("periodo", schema.names)
+            labels = [label for label in stored if periods is None or label in periods]
+            paths = [f"{self.root}/{stored[label]['folder']}/{table}/{partition}={label}" for label in labels]
+        else:
             parts = self.parts().where(F.col("tabela") == table)
-            parts = parts if periods is None else parts.where(F.col("periodo").isin(*periods))
+            parts = parts if periods is None else parts.where(is_one_of("periodo", periods))
             holding = spanning(parts, local_frame(self.spark, "key string", key=keys))
-            paths = [f"{paths[0]}/{file}" for file in holding.agg(F.collect_set("arquivo")).first()[0]]
-        elif periods is not None:
-            partition = free_name("periodo", schema.names)
-            paths = [f"{paths[0]}/{partition}={label}" for label in self.periods(table) if label in periods]
+            paths = [f"{self.root}/{file}" for file in holding.agg(F.collect_set("arquivo")).first()[0]]
         if not paths:
             return empty_frame(self.spark, schema)
         rows = self.spark.read.schema(schema).option("recursiveFileLookup", True).parquet(*paths)
@@ -161,19 +189,24 @@ def open_sources(
     return Sources(spark, folder, locations, company_buckets)
 
 
-def _copy(sources: Sources, table: str, folder: str) -> DataFrame:
-    """Copy one table. Returns its `linhas` per `periodo`, `arquivo` and `key`, as they are read back from the copy."""
-    layout = grain, key = LAYOUTS[table]
-    rows = require_columns(sources.table(table), [key, *(grain.columns if grain else ())], table)
-    partition = free_name("periodo", rows.columns)
-    if grain:
-        write_clustered(rows.withColumn(partition, grain.label()), folder, [partition], key, layout.key_text(rows))
+def _lies_elsewhere(tables: Mapping[str, dict], edition: str) -> Column:
+    """Whether a row's `tabela` and `periodo` are in force, but were copied by another edition than this."""
+    periods = [(table, *period) for table, about in tables.items() for period in about["periods"].items()]
+    elsewhere = [f"{table}/{label}" for table, label, period in periods if period["folder"] != edition]
+    return F.concat_ws("/", "tabela", F.coalesce("periodo", F.lit(NULL_PARTITION))).isin(elsewhere)
+
+
+def _copy(rows: DataFrame, table: str, root: str, edition: str) -> DataFrame:
+    """Copy rows of a table. Returns their `linhas` per `periodo`, `arquivo` and `key`, as read back from the copy."""
+    layout, folder = LAYOUTS[table], f"{root}/{edition}/{table}"
+    partition, key = free_name("periodo", rows.columns), layout.key_text(rows)
+    if layout.grain:
+        write_clustered(rows.withColumn(partition, layout.grain.label()), folder, [partition], layout.key, key)
     else:
         # Partitioning by a constant would make the writer drop the order of the keys.
-        write_clustered(rows, f"{folder}/{partition}={NULL_PARTITION}", [], key, layout.key_text(rows))
+        write_clustered(rows, f"{folder}/{partition}={NULL_PARTITION}", [], layout.key, key)
 
-    stored = sources.spark.read.schema(StructType(list(rows.schema)).add(partition, "string")).parquet(folder)
-    file = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/", -2)
-    places = stored.select(F.lit(table), partition, file, layout.key_text(rows))
-    places = places.toDF("tabela", "periodo", "arquivo", "key")
+    stored = rows.sparkSession.read.schema(StructType(list(rows.schema)).add(partition, "string")).parquet(folder)
+    file = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/", -4)
+    places = stored.select(F.lit(table), partition, file, key).toDF("tabela", "periodo", "arquivo", "key")
     return places.groupBy(*places.columns).agg(F.count("*").alias("linhas"))

@@ -1,12 +1,19 @@
 """What can be learnt about a table of files from its folders and footers, without reading a record."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.session import side_session
 
 # Only Spark's second generation of file sources answers a count from the footers.
-FOOTER_OPTIONS = {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"}
+FOOTER_OPTIONS = {
+    "spark.sql.sources.useV1SourceList": "",
+    "spark.sql.parquet.aggregatePushdown": "true",
+    "spark.sql.orc.aggregatePushdown": "true",
+}
+FORMATS_WITH_FOOTERS = ("parquet", "orc")
 
 
 def partition_columns(table: DataFrame) -> list[str]:
@@ -17,13 +24,13 @@ def partition_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if f"/{name}=" in first]
 
 
-def filled_partitions(table: DataFrame, path: str) -> DataFrame:
-    """The partition columns and `linhas` of each partition with rows, for the Parquet `table` read from `path`.
+def filled_partitions(table: DataFrame, location: Mapping[str, str]) -> DataFrame:
+    """The partition columns and `linhas` of each partition with rows, for the `table` loaded from `location`.
 
     The executors open each file's footer and nothing else.
     """
     session = side_session(table.sparkSession, FOOTER_OPTIONS)
-    by_partition = session.read.schema(table.schema).parquet(path).groupBy(*partition_columns(table))
+    by_partition = session.read.schema(table.schema).load(**location).groupBy(*partition_columns(table))
     return by_partition.agg(F.count("*").alias("linhas")).where(F.col("linhas") > 0)
 
 

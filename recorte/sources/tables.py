@@ -11,7 +11,7 @@ from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Da
 from recorte.errors import SourceError
 from recorte.frames import local_frame, require_columns, union_all
 from recorte.sources.filesystem import has_entry
-from recorte.sources.partitions import filled_partitions, listing_digest, partition_columns
+from recorte.sources.partitions import FORMATS_WITH_FOOTERS, filled_partitions, listing_digest, partition_columns
 from recorte.workspace import concurrently
 
 COMPANIES = "cnpj_empresas"
@@ -60,7 +60,7 @@ class Sources:
         return self._opened[name]
 
     def covering(self, name: str, labels: Sequence[str], keys: Sequence[str] | None = None) -> DataFrame:
-        """At least the rows of a table in some periods and with some keys. Here it is left to filters to skip the rest."""
+        """At least the rows of a table in some periods and with some keys. Here, filters must skip the rest."""
         return self.table(name)
 
     def replacing(self, name: str, location: Location) -> "Sources":
@@ -71,11 +71,11 @@ class Sources:
         return other
 
     def listed_periods(self, dataset: Dataset) -> list[str] | None:
-        """The labels of a dataset's periods, if its source is Parquet that is partitioned by them. No record is read."""
-        records, path, grain = self.records(dataset), self._parquet_path(dataset.table), dataset.grain
-        if path is None or not set(grain.columns) <= set(partition_columns(records)):
+        """The labels of a dataset's periods, if its Parquet or ORC files are partitioned by them. No record is read."""
+        records, files, grain = self.records(dataset), self._files(dataset.table), dataset.grain
+        if files is None or not set(grain.columns) <= set(partition_columns(records)):
             return None
-        return filled_partitions(records, path).agg(F.collect_set(grain.label())).first()[0]
+        return filled_partitions(records, files).agg(F.collect_set(grain.label())).first()[0]
 
     def calendar(self, dataset: Dataset) -> DataFrame:
         """The cheapest table whose period columns hold just the periods of a dataset; if need be, its whole source."""
@@ -86,8 +86,8 @@ class Sources:
 
     def state(self, name: str) -> str | None:
         """A text that changes when a table does, for keeping what was derived from it. None unless it is at a path."""
-        path = self._parquet_path(name)
-        return path and listing_digest(self.spark, path)
+        files = self._files(name)
+        return files and listing_digest(self.spark, files["path"])
 
     def records(self, dataset: Dataset) -> DataFrame:
         """The source of a dataset, which must have `id_municipio` and its period columns."""
@@ -158,9 +158,13 @@ class Sources:
     def _location(self, name: str) -> Location:
         return self._locations[name] if name in self._locations else self._default_path(name)
 
-    def _parquet_path(self, name: str) -> str | None:
+    def _files(self, name: str) -> Mapping[str, str] | None:
+        """The arguments of `spark.read.load` for a table, if it is files with footers at a path."""
         location = self._location(name)
-        return location if isinstance(location, str) and "/" in location else None
+        if isinstance(location, str) and "/" in location:
+            return {"format": "parquet", "path": location}
+        has_footers = isinstance(location, Mapping) and location.get("format") in FORMATS_WITH_FOOTERS
+        return location if has_footers and "path" in location else None
 
     def _default_path(self, name: str) -> str:
         if self._folder is None:

@@ -19,7 +19,7 @@ from recorte.workspace import as_lookup, materialize, spread, spread_if_narrow
 
 @dataclass(frozen=True)
 class FileTable:
-    """Files as the `rows` of a table: their bytes in `conteudo`, where null is empty, under a unique, non-null `key`."""
+    """Files as `rows`, with their bytes in `conteudo`, where null is empty, under a unique, non-null `key`."""
 
     rows: DataFrame
     key: Sequence[str] = ("id_acervo", "arquivo")

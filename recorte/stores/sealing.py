@@ -46,7 +46,8 @@ class Seal:
         folder = f"{editions.root}/{name}"
         write_parquet(_range_digests(original, stretch_bytes, range_bytes), f"{folder}/ranges")
         write_parquet(_roots(spark.read.parquet(f"{folder}/ranges"), key), f"{folder}/files")
-        editions.publish(number, {"folder": name, "key": key, "range_bytes": range_bytes, "stretch_bytes": stretch_bytes})
+        sizes = {"range_bytes": range_bytes, "stretch_bytes": stretch_bytes}
+        editions.publish(number, {"folder": name, "key": key, **sizes})
         return cls(spark, root)
 
     def damage(self, replica: Files) -> DataFrame:

@@ -11,7 +11,8 @@ def ranges_of(content: bytes, size: int) -> list[bytes]:
 def root_by_hand(content: bytes, size: int) -> str:
     level = [hashlib.sha256(part).digest() for part in ranges_of(content, size) or [b""]]
     while len(level) > 1:
-        level = [hashlib.sha256(b"".join(pair)).digest() if pair[1:] else pair[0] for pair in itertools.batched(level, 2)]
+        pairs = itertools.batched(level, 2)
+        level = [hashlib.sha256(b"".join(pair)).digest() if len(pair) == 2 else pair[0] for pair in pairs]
     return level[0].hex()
 
 

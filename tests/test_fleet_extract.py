@@ -2,6 +2,7 @@
 
 import hashlib
 
+from recorte.cli import main
 from recorte.datasets import LINKS, MOVEMENTS, REGISTRY
 from recorte.jobs.fleet_extract import extract_stores
 from recorte.plans import queries as plans
@@ -9,7 +10,7 @@ from recorte.quality import queries as quality
 from recorte.sinks.pool import FILES, PROBLEMS, Pool
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.plans import executed_nodes
-from tests.tables import JAN, JUN, A, B, C, frame, rows_with, sources_of
+from tests.tables import JAN, JUN, A, B, C, frame, parquet_bytes, rows_with, sources_of
 
 STORE = "id_acervo lista_municipios lote_tamanho validacao_municipios competencia_final sobrescrever"
 STORES = [
@@ -59,7 +60,8 @@ def test_each_store_gets_as_far_as_it_would_alone_and_shared_records_are_stored_
     }
     assert len(cells) == 17 + 8 + 2 + 1
     reasons = [(2, "missing_municipalities", f"RAIS vinculos 2021 lote 02: {B}"), (3, "no_period", "Novo CAGED")]
-    assert_same_rows(pool.log(PROBLEMS).drop("execucao"), [*reasons, (4, "empty_snapshot", f"CNPJ {JAN}"), (5, "bad_code", "12")])
+    reasons += [(4, "empty_snapshot", f"CNPJ {JAN}"), (5, "bad_code", "12")]
+    assert_same_rows(pool.log(PROBLEMS).drop("execucao"), reasons)
     files = pool.log(FILES).collect()
     assert sum(file.linhas for file in files) == 3 + 1 + 3
     assert all(hashlib.sha256((tmp_path / file.arquivo).read_bytes()).hexdigest() == file.sha256 for file in files)
@@ -73,6 +75,18 @@ def test_each_store_gets_as_far_as_it_would_alone_and_shared_records_are_stored_
     assert_same_rows(pool.read(2, LINKS, period="2020").select("lote", "idade"), [(1, 30), (2, 1)])
 
 
+def test_the_command_line_extracts_for_the_stores_in_a_folder(spark, lake, tmp_path, capsys):
+    store = tmp_path / "stores/7"
+    (store / LINKS.folder).mkdir(parents=True)
+    (store / "municipios.csv").write_text(f"id_municipio\n{A}\n")
+    (store / LINKS.folder / "rais_vinculos_lote01_2020.parquet").write_bytes(parquet_bytes(ano=[2020]))
+    _, sources = lake(rais_vinculos=rows_with("ano id_municipio", (2020, A), (2021, A)))
+    assert main(["fleet", str(store.parent), sources, f"{tmp_path}/pool"]) == 0
+    assert_same_rows(Pool(spark, f"{tmp_path}/pool").read(7, LINKS).select("ano", "lote"), [(2021, 1)])
+    assert main(["estimate", "rais", "--root", str(store), "--sources", sources]) == 0
+    assert "row_groups" in capsys.readouterr().out
+
+
 def test_bitmaps_of_several_words_form_no_row_for_each_member_and_period(lake):
     codes = [str(3_500_000 + number) for number in range(30)]
     months = [(1990 + step // 12, 1 + step % 12, step) for step in range(150)] + [(12_000, 1, 1)]
@@ -86,5 +100,6 @@ def test_bitmaps_of_several_words_form_no_row_for_each_member_and_period(lake):
     assert_matches_sql(spark, plans.coverage_gate, folder)
     counted = [node for node in executed_nodes(plans.coverage_gate(spark, folder)) if "Join" in node.nodeName()]
     assert max(node.longMetric("numOutputRows").value() for node in counted) <= 40 * 30 * 3
-    spark, folder = lake(caged_movimentacao=rows_with("ano mes id_municipio", *rows[:-30]), municipios=enumerate([*codes, A]))
+    four_digit_years = rows_with("ano mes id_municipio", *(row for row in rows if row[0] < 10_000))
+    spark, folder = lake(caged_movimentacao=four_digit_years, municipios=enumerate([*codes, A]))
     assert_matches_sql(spark, quality.missing_municipalities, folder)

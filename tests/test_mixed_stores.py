@@ -104,6 +104,7 @@ def test_cells_of_a_shifted_list_are_kept_and_reported_until_a_refresh(spark, tm
         extract_dataset(*job, Settings(), LINKS)
     (line,) = csv.DictReader((tmp_path / "dados/controle/fora_do_lote_vinculos.csv").read_text().splitlines())
     assert (line["lote"], line["periodo"], line["municipios_fora_do_lote"]) == ("1", "2020", C)
+    assert_same_rows(store.read(LINKS, municipalities=Cohort.from_codes(spark, [C])).select("lote"), [(1,), (2,)])
 
     index = tmp_path / "dados/controle/indice_particoes.csv"
     index.write_text("an older index")

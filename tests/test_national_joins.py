@@ -12,7 +12,7 @@ from recorte.sinks.company_buckets import CompanyBuckets
 from recorte.sources.tables import COMPANIES, TAX_REGIMES, Sources
 from tests.comparison import assert_same_rows
 from tests.plans import executed_nodes, shuffled_rows
-from tests.tables import JAN, JUN, folder_of, frame, sources_of
+from tests.tables import DEC, JAN, JUN, folder_of, frame, sources_of
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
 
@@ -91,6 +91,28 @@ def test_buckets_serve_a_later_run_without_an_exchange_until_their_source_change
     assert enriched.where("porte IS NOT NULL").count() == 21
 
 
+def test_a_refresh_buckets_only_the_snapshots_that_are_new_or_changed(spark, tmp_path):
+    rows, buckets = national_rows(30), CompanyBuckets(spark, str(tmp_path))
+    rows[COMPANIES] += [{"data": day, "cnpj_basico": "5"} for day in (JAN, JUN)] * 150
+    buckets.refresh(sources_of(spark, **rows))
+    before = set(tmp_path.glob("*/*/*/periodo=*"))
+
+    rows[COMPANIES] = [row if row["data"] == JAN else row | {"data": DEC} for row in rows[COMPANIES]]
+    sources = sources_of(spark, **rows)
+    for _ in range(2):
+        buckets.refresh(sources)
+    assert {path.name for path in set(tmp_path.glob("*/*/*/periodo=*")) - before} == {f"periodo={DEC}"}
+    assert len(list(tmp_path.glob("_company_buckets/*"))) == 2
+    keys = [(day, key) for day in (JAN, JUN, DEC) for key in "45"]
+    establishments = frame(spark, "data date, cnpj_basico string", keys)
+    assert_same_rows(buckets.enrich(establishments), plainly_enriched(establishments, sources))
+
+
+def test_empty_national_tables_make_empty_buckets(spark, tmp_path):
+    enriched = CompanyBuckets(spark, str(tmp_path)).refresh(sources_of(spark)).enrich(establishments_of(spark, ["1"]))
+    assert_same_rows(enriched, [(JAN, "1", 0, *[None] * 12)])
+
+
 def test_hot_keys_on_either_side_of_the_buckets_are_split(spark, tmp_path):
     rows = national_rows(30)
     rows[TAX_REGIMES] += [{"cnpj_basico": "5", "opcao_mei": n} for n in range(400)]

@@ -46,8 +46,10 @@ def table_of(spark, files: dict) -> FileTable:
 
 
 def assert_sealed_and_located(seal: Seal, replica) -> None:
-    assert_same_rows(seal.files, [(name, len(content), root_by_hand(content, SIZE)) for name, content in ORIGINAL.items()])
-    damage = {name: damage_by_hand(ORIGINAL.get(name, b""), REPLICA.get(name, b""), SIZE) for name in ORIGINAL | REPLICA}
+    sealed = [(name, len(content), root_by_hand(content, SIZE)) for name, content in ORIGINAL.items()]
+    assert_same_rows(seal.files, sealed)
+    names = ORIGINAL | REPLICA
+    damage = {name: damage_by_hand(ORIGINAL.get(name, b""), REPLICA.get(name, b""), SIZE) for name in names}
     assert damage["deep/flipped.gz"] == {72: SIZE}
     assert_same_rows(seal.damage(replica), [(name, *each) for name, own in damage.items() for each in own.items()])
 
@@ -59,7 +61,8 @@ def test_a_table_is_mended_from_the_damaged_ranges_of_the_original_alone(spark,
 
     only_damaged = ORIGINAL | {"intact": None, "deep/flipped.gz": bytes(497) + NOISE[497:504]}
     damage = seal.damage(replica).checkpoint()
-    assert_same_rows(seal.mend(replica, damage, table_of(spark, only_damaged), f"{tmp_path}/mended").rows, ORIGINAL.items())
+    mended = seal.mend(replica, damage, table_of(spark, only_damaged), f"{tmp_path}/mended")
+    assert_same_rows(mended.rows, ORIGINAL.items())
     with pytest.raises(Exception, match="no longer matches its seal: cut"):
         seal.mend(replica, damage, table_of(spark, ORIGINAL | {"cut": NOISE[:199]}), f"{tmp_path}/refused")
     assert not list(tmp_path.glob("refused/_commits/*"))

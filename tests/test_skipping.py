@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recorte.cli import main
-from recorte.datasets import LINKS, MOVEMENTS, REGISTRY
+from recorte.datasets import EMPLOYERS, LINKS, MOVEMENTS, REGISTRY
 from recorte.errors import StoreError
 from recorte.jobs.extract import cell_records, extract_dataset
 from recorte.jobs.project import Project
@@ -72,6 +72,12 @@ def test_the_periods_of_a_partitioned_source_need_no_record(spark, tmp_path):
     assert extract_dataset(Sources(spark, str(tmp_path)), *job) is None
 
 
+def test_the_snapshots_of_partitioned_orc_files_are_listed_too(spark, tmp_path):
+    frame(spark, REGISTRY.table, [{"data": JAN}, {"data": None}]).write.partitionBy("data").orc(f"{tmp_path}/orc")
+    sources = Sources(spark, locations={REGISTRY.table: {"format": "orc", "path": f"{tmp_path}/orc"}})
+    assert sources.listed_periods(REGISTRY) == [str(JAN)]
+
+
 @pytest.fixture(scope="module")
 def mirror(spark, rough_tables, tmp_path_factory):
     root = tmp_path_factory.mktemp("mirror")
@@ -94,9 +100,10 @@ def test_a_mirror_lists_periods_without_a_job_and_opens_only_the_parts_that_can_
     with recorded_jobs(spark) as jobs:
         periods = mirror.periods(COMPANIES)
     assert (jobs, periods) == ([], time_axis(sources.companies, REGISTRY))
-    key = sources.companies.where(REGISTRY.grain.among(periods[:2])).where("length(cnpj_basico) = 8").first().cnpj_basico
+    early = sources.companies.where(REGISTRY.grain.among(periods[:2]))
+    key = early.where("length(cnpj_basico) = 8").first().cnpj_basico
     served = mirror.read(COMPANIES, periods[:2], [key])
-    assert_same_rows(served, sources.companies.where(REGISTRY.grain.among(periods[:2]) & (F.col("cnpj_basico") == key)))
+    assert_same_rows(served, early.where(F.col("cnpj_basico") == key))
     assert len(served.inputFiles()) == 2
     assert mirror.read(COMPANIES, keys=["\U0001f600"]).inputFiles() == []
 
@@ -114,18 +121,36 @@ def test_an_extract_gets_the_same_records_from_a_mirror_and_buckets(spark, mirro
 
 
 def test_a_mirror_that_was_not_finished_is_none(spark, tmp_path, monkeypatch):
-    sources = sources_of(spark).replacing(LINKS.table, frame(spark, "ano int, id_municipio long, periodo int", [(1, 2, 3)]))
+    links = frame(spark, "ano int, id_municipio long, periodo int", [(1, 2, 3)])
+    sources = sources_of(spark).replacing(LINKS.table, links)
     with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
         patch.setattr(Editions, "publish", lambda *_: 1 / 0)
-        Mirror.create(sources, str(tmp_path))
+        Mirror.update(sources, str(tmp_path))
     with pytest.raises(StoreError, match="no mirror"):
         Mirror(spark, str(tmp_path))
-    mirror = Mirror.create(sources, str(tmp_path))
+    mirror = Mirror.update(sources, str(tmp_path))
     assert_same_rows(mirror.catalogue(), [(LINKS.table, "1", 1, 1, 0, "0000002", "0000002")])
     assert_same_rows(mirror.read(LINKS.table, ["1"]), [(1, 2, 3)])
     assert mirror.periods(COMPANIES) == mirror.read(COMPANIES).collect() == []
 
 
+def test_an_update_copies_only_the_periods_that_changed_and_leaves_open_readers_alone(spark, tmp_path):
+    def updated(*rows: tuple) -> Mirror:
+        sources = sources_of(spark, rais_vinculos=rows_with("ano id_municipio", *rows), cnpj_simples=[{}])
+        return Mirror.update(sources, str(tmp_path), block_rows=1)
+
+    first = [(None, A), (2019, A), (2020, B), (2021, A)]
+    second = [(None, A), (2020, B), (2021, A), (2021, C), (2022, D)]
+    older, before = updated(*first), set(tmp_path.glob("*/*/periodo=*"))
+    newer = updated(*second)
+    assert {path.name for path in set(tmp_path.glob("*/*/periodo=*")) - before} == {"periodo=2021", "periodo=2022"}
+    for mirror, rows in (older, first), (newer, second):
+        assert_same_rows(mirror.read(LINKS.table).select("ano", "id_municipio"), rows)
+        assert_same_rows(mirror.catalogue().select(F.col("periodo").cast("int"), "min_key"), [*rows, (None, None)])
+    assert newer.periods(LINKS.table) == ["2020", "2021", "2022"]
+    assert_same_rows(newer.read(LINKS.table, keys=[A]).select("ano"), [(None,), (2021,)])
+
+
 def test_a_zone_map_cuts_hot_and_null_keys_into_blocks(spark, monkeypatch, small_tasks):
     monkeypatch.setattr(zones, "BLOCKS_PER_ARRAY", 2)
     counts = [(None, None, 4), (None, "b", 6), (None, "b", 5), (None, "", 1), (None, "c", 1), ("x", "a", 3)]
@@ -139,7 +164,8 @@ def test_the_range_join_finds_what_comparing_all_pairs_does(spark):
     texts = list({"".join(draw.choices("01é", k=draw.randint(0, 11))) for _ in range(300)})
     ranges = [(None, None), *(tuple(sorted(draw.choices(texts, k=2))) for _ in range(100))]
     ranges += itertools.pairwise(sorted(texts))
-    found = zones.spanning(frame(spark, "min_key string, max_key string", ranges), frame(spark, "key string", zip(texts)))
+    keys = frame(spark, "key string", zip(texts))
+    found = zones.spanning(frame(spark, "min_key string, max_key string", ranges), keys)
     expected = [(low, high, key) for low, high in ranges[1:] for key in texts if low <= key <= high]
     assert_same_rows(found.select("min_key", "max_key", "key"), expected)
 
@@ -153,17 +179,19 @@ def test_the_estimate_is_the_row_groups_that_a_read_opens(spark, tmp_path):
     assert_same_rows(estimated, [(1, 1, 100), (2, 3, 300)])
     assert scanned_rows(Cohort.from_codes(spark, [CODES[3], CODES[150]]).restrict(sources.links)) == 300
     assert estimate_bytes(sources, LINKS, ["2020"], cohort) == pytest.approx(path.stat().st_size * 3 / 60, rel=0.1)
+    project = Project(sources.replacing(EMPLOYERS.table, str(path)), cohort, Store(spark, str(tmp_path)), Settings())
+    assert_same_rows(project.estimate("rais").where("lote = 2").select("row_groups", "linhas"), [(3, 300)] * 2)
 
 
 def test_a_batch_pays_for_the_blocks_that_span_its_codes(lake):
     links = [(2020, None)] * 500 + [(2020, A)] * 700 + [(2020, C)] * 300 + [(2020, D)] * 100 + [(2021, D)]
-    sizes = [(LINKS.table, "2020", 2**62), (LINKS.table, "2021", None), (COMPANIES, str(JAN), 20), ("cnpj_simples", None, 3)]
+    sizes = [(LINKS.table, "2020", 2**62), (LINKS.table, "2021", None), (REGISTRY.table, str(JAN), 100)]
     stores = rows_with("id_acervo lista_municipios lote_tamanho ano_final", (1, [A, C, B], 2, 2020), (2, [A], 1, None))
     found = batch_read_estimates(
         *lake(
             rais_vinculos=rows_with("ano id_municipio", *links),
             cnpj_estabelecimentos=[{"data": JAN, "id_municipio": C}],
-            fonte_blocos=[*sizes, (REGISTRY.table, str(JAN), 100)],
+            fonte_blocos=[*sizes, (COMPANIES, str(JAN), 20), ("cnpj_simples", None, 3)],
             acervos=stores,
         )
     )
