@@ -39,7 +39,10 @@ def shuffled_rows(result: DataFrame, having: str) -> list[int]:
 
 @contextmanager
 def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
-    """A list that gets the number of tasks of each Spark job that the block runs."""
+    """A list that gets the number of tasks of each Spark job that the block runs.
+
+    They are ascending, since adaptive execution submits independent stages in no fixed order.
+    """
     context, group, tasks = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
@@ -48,5 +51,5 @@ def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
         context.setLocalProperty("spark.jobGroup.id", None)
     context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
-    for job in sorted(tracker.getJobIdsForGroup(group)):
-        tasks.append(tracker.getStageInfo(max(tracker.getJobInfo(job).stageIds)).numTasks)
+    last_stages = (max(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
+    tasks.extend(sorted(tracker.getStageInfo(stage).numTasks for stage in last_stages))
