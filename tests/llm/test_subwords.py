@@ -41,3 +41,24 @@ def test_counts_are_the_same_wherever_the_texts_are_cut_into_stretches(monkeypat
 
 def test_texts_without_words_have_no_subwords():
     assert as_dict(subwords.hash_counts(pa.array([None, "", " "]), [])) == {}
+
+
+def test_training_ends_where_the_loss_has_no_slope():
+    draw = np.random.default_rng(0)
+    shares, spreads = draw.dirichlet(np.ones(6), 40), np.linspace(2, 5, 6)
+    labels = (shares[:, 0] + shares[:, 1] > 0.4).astype(int)
+    text, subword = np.nonzero(shares)
+    model = subwords.fit(np.arange(6), spreads, (text, subword, shares[text, subword]), labels, dimensions=3, seed=0)
+
+    def loss(values: np.ndarray) -> float:
+        units, weights, bias = values[:18].reshape(6, 3), values[18:24].reshape(3, 2), values[24:]
+        logits = np.vstack([shares @ (spreads[:, None] * units) @ weights + bias, bias, bias])
+        surprise = np.logaddexp(*logits.T) - logits[np.arange(len(logits)), [*labels, 0, 1]]
+        return surprise.sum() + np.square(values[:24]).sum() / 2
+
+    def steepest_slope(values: np.ndarray) -> float:
+        return max(abs(loss(values + step) - loss(values - step)) / 2e-5 for step in 1e-5 * np.eye(len(values)))
+
+    fitted = np.r_[(model.embeddings / spreads[:, None]).ravel(), model.weights.ravel(), model.bias]
+    assert steepest_slope(fitted) < 0.02 * steepest_slope(fitted / 2)
+    assert loss(fitted) < 0.6 * loss(np.zeros_like(fitted))
