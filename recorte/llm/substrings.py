@@ -5,24 +5,28 @@ the same words at some position, and a hash rolled over all positions is sure to
 both sides by comparing the text itself, as far as the neighbouring anchors. The extended hits of a repeat overlap, and
 join into the maximal one. Hashes only ever propose, so the result is exact.
 
-The texts are shuffled once, into shards. Shards and hash buckets then exchange hashes as columns, and text in parcels:
+The texts are shuffled once, into shards, and each shard and each hash bucket is a Spark partition of its own:
 
-1. A shard sends the hashes of its blocks and of all its positions.
-2. Spark matches the positions with the blocks, spilling if it must, and sends back the hashes that hit.
-3. A shard sends the distinct excerpts around its hits, and a note to itself of where they lie.
-4. A bucket extends the hits, and sends back the stretches that an earlier document has.
+1. A shard lists the hashes of its blocks and of all its positions.
+2. Spark matches the positions with the blocks, and returns the hashes that hit.
+3. A shard lists the distinct excerpts around its hits, with the places where they lie.
+4. Spark sorts a bucket's excerpts by anchor and document. One pass extends the hits into the stretches that repeat.
 5. A shard joins the stretches and removes them.
 
-Shards send equal hashes and excerpts only once. The excerpts of a very common anchor are still many, so they are cut
-into single windows, which go to the buckets of their own hashes.
+A row for each word would outweigh the text many times, so steps 1 and 3 give one row of arrays for each bucket. The
+buckets are bounded in number, which keeps those rows full at any size of corpus. They become single rows after the
+shuffle, where Spark's sort splits them further and spills if it must. The excerpts of a very common anchor are cut into
+single windows, which go to the buckets of their own hashes.
 """
 
 from collections.abc import Callable, Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData, Window
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
@@ -37,23 +41,41 @@ from recorte.llm.batches import (
     split_words,
     xxh64,
 )
-from recorte.llm.parcels import PARCELS, Route
 
 RESULT = (
     "doc_id long, n_words long, n_removed long, removed array<struct<start: long, end: long>>, text string, copies long"
 )
-# A mark is twice the occurrences in a shard, counted up to MANY, plus one if any of them is a block.
-PROBES = "address long, bucket long, hashes array<int>, marks array<byte>"
-# `start` is where the anchor lies in the excerpt, but in a shard's note to itself where the excerpt lies in the shard.
-EXCERPT = np.dtype([("number", "<u4"), ("start", "<u4"), ("first_id", "<i8"), ("last_id", "<i8")])
-# Words of an excerpt that the document `first_id` has too. One without a length is a note that has come back.
-STRETCH = np.dtype([("number", "<u4"), ("start", "<u4"), ("length", "<u2"), ("first_id", "<i8")])
-MANY = 127
+# A key is a bucket, a section of it and a hash. The hash travels above a mark of four bits: twice the rounded-up binary
+# logarithm of its occurrences in a shard, at most MANY, plus one if any of them is a block.
+PROBES = "address int, bucket int, sections array<byte>, hashes array<int>"
+KEY_BITS, HASH_BITS = 36, 28
+MANY = 7
 COMMON_ANCHOR = 1024
+# An excerpt has so many words `before` its anchor, and so many of the `places` as `counts` says. Its text is a line of
+# `lines`, which is compressed because Spark's default codec hardly shrinks prose.
+EXCERPTS = (
+    "address int, bucket int, hash array<int>, before array<short>, first_id array<long>, counts array<int>, "
+    "places array<int>, lines binary"
+)
+EXCERPT = "address int, hash int, before short, first_id long, places array<int>, text binary"
+# Words of a shard that the document `first_id` has too.
+STRETCH = "address int, start int, length int, first_id long"
+TEXT_BYTES_PER_ROW = 2048
+SHARDS_PER_SECTION = 4
 NO_ID = np.iinfo(np.int64).max
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
+def layout(size: int, shard_bytes: int, cores: int) -> tuple[int, int, int]:
+    """The shards, the buckets and the sections of a bucket for `size` bytes of text.
+
+    No shard is divided among more buckets than it can fill. From there on, sections keep chance hits rare.
+    """
+    shards = max(size // shard_bytes + 1, cores)
+    buckets = max(min(shards // SHARDS_PER_SECTION + 1, shard_bytes // TEXT_BYTES_PER_ROW), cores)
+    return shards, buckets, min(shards // (SHARDS_PER_SECTION * buckets) + 1, 1 << KEY_BITS - HASH_BITS)
+
+
 def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20) -> DataFrame:
     """Remove each word that is covered by `window` consecutive words which a document with a smaller `doc_id` has too.
 
@@ -63,33 +85,33 @@ def remove_repeats(docs: DataFrame, window: int = 13, shard_bytes: int = 4 << 20
 
     A null text has no words. Rows with the same id, repeated rows among them, take nothing from each other, and a row
     with a null id neither loses words nor causes a loss. Other columns are left out. An empty table gives no rows.
-    A task holds some fifty times `shard_bytes`, or the longest text. A passage that is everywhere reaches its bucket
-    once from each shard, so give a very large corpus shards as large as the executors allow.
+    A task holds some fifty times `shard_bytes`, or the longest text, and never a whole bucket or group of copies.
+    There is at most one bucket for every 2 KB of a shard, so give a very large corpus shards as large as the executors
+    allow.
     """
     if not 1 <= window <= 10_000:
         raise SettingsError("A window has from 1 to 10,000 words.")
     text = F.make_valid_utf8(F.col("text").cast("string"))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     size = docs.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 32)).first()[0] or 0
-    count = max(size // shard_bytes + 1, docs.sparkSession.sparkContext.defaultParallelism)
-    search = _AnchorSearch(window, shards=count, buckets=count // 2 + 1)
+    count, buckets, sections = layout(size, shard_bytes, docs.sparkSession.sparkContext.defaultParallelism)
+    search = _AnchorSearch(window, buckets, sections)
 
     shards = (
         docs.mapInArrow(_respace, "doc_id long, text binary, copies long")
-        .withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count).cast("long")))
+        .withColumn("address", F.pmod(F.xxhash64("doc_id", "text"), F.lit(count)).cast("int"))
+        .repartitionById(count, "address")
         .groupBy("address")
     )
 
-    def at_buckets(mail: GroupedData, step: Callable) -> DataFrame:
-        return mail.applyInArrow(lambda key, parcels: step(key[0].as_py(), parcels), PARCELS)
-
-    def at_shards(mail: GroupedData, step: Callable, schema: str) -> DataFrame:
-        return shards.cogroup(mail).applyInArrow(lambda rows, parcels: step(_Shard(rows), parcels), schema)
+    def at_shards(found: DataFrame, step: Callable, schema: str) -> DataFrame:
+        paired = shards.cogroup(found.repartitionById(count, "address").groupBy("address"))
+        return paired.applyInArrow(lambda rows, theirs: step(_Shard(rows), theirs), schema)
 
     probes = shards.applyInArrow(lambda rows: search.announce(_Shard(rows)), PROBES)
-    excerpts = at_shards(search.probe(probes).groupBy("address"), search.excerpt, PARCELS)
-    stretches = at_buckets(search.excerpts.deliver(excerpts), search.extend)
-    cleaned = at_shards(search.stretches.deliver(stretches), search.remove, RESULT)
+    excerpts = at_shards(search.probe(probes), search.excerpt, EXCERPTS).repartitionById(buckets, "bucket")
+    ordered = excerpts.mapInArrow(_single_excerpts, EXCERPT).sortWithinPartitions("hash", "first_id")
+    cleaned = at_shards(ordered.mapInArrow(search.extend, STRETCH), _remove, RESULT)
     return cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
@@ -103,11 +125,10 @@ def _respace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from rows.aggregate([([], "count_all")]).rename_columns({"count_all": "copies"}).to_batches()
 
 
-def _reduce_by(reducer: np.ufunc, groups: np.ndarray, values: np.ndarray) -> np.ndarray:
-    """The least or greatest value of each group. Groups are numbered from 0 without gaps."""
-    result = np.empty(groups.max(initial=-1) + 1, values.dtype)
-    result[groups] = values
-    reducer.at(result, groups, values)
+def _least_by(groups: np.ndarray, values: np.ndarray) -> np.ndarray:
+    """The least value of each group. Groups are numbered from 0 without gaps."""
+    result = np.full(groups.max(initial=-1) + 1, NO_ID)
+    np.minimum.at(result, groups, values)
     return result
 
 
@@ -151,11 +172,10 @@ class _Shard:
 
 
 class _AnchorSearch:
-    """The five steps, in their order."""
+    """The first four steps, in their order."""
 
-    def __init__(self, window: int, shards: int, buckets: int):
-        self.excerpts, self.stretches = Route(EXCERPT, shards), Route(STRETCH, shards)
-        self._window, self._buckets = window, buckets
+    def __init__(self, window: int, buckets: int, sections: int = 1):
+        self._window, self._buckets, self._sections = window, buckets, sections
         self._block = (window + 1) // 2
         self._reach = window - self._block
 
@@ -166,37 +186,43 @@ class _AnchorSearch:
         counts = np.where(takes_part, words - self._block + 1, 0)
         positions = ranges(shard.offsets[:-1], counts)
         hashes = shard.rolling_hashes(self._block)[positions]
-        keys = ((hashes >> 32) * np.uint64(self._buckets) >> 32 << 32 | hashes & 0xFFFFFFFF).view(np.int64)
-        return positions, keys, (positions - np.repeat(shard.offsets[:-1], counts)) % self._block == 0
+        return positions, self._keys(hashes), (positions - np.repeat(shard.offsets[:-1], counts)) % self._block == 0
+
+    def _keys(self, hashes: np.ndarray) -> np.ndarray:
+        buckets = (hashes >> KEY_BITS) * np.uint64(self._buckets) >> 64 - KEY_BITS
+        within = (hashes & (1 << KEY_BITS) - 1) * np.uint64(self._sections) >> KEY_BITS - HASH_BITS
+        return (buckets << KEY_BITS | within).view(np.int64)
 
     def announce(self, shard: _Shard) -> pa.Table:
         _, keys, is_block = self._anchors(shard)
         marked = np.sort(keys << 1 | is_block)
         lasts = np.flatnonzero(np.diff(marked >> 1, append=-1))
-        marks = 2 * np.minimum(np.diff(lasts, prepend=-1), MANY) + (marked[lasts] & 1)
-        keys = marked[lasts] >> 1
-        buckets, counts = np.unique(keys >> 32, return_counts=True)
+        keys, magnitudes = marked[lasts] >> 1, np.frexp(np.diff(lasts, prepend=-1) - 1)[1]
+        hashes = keys << 4 | np.minimum(magnitudes, MANY) << 1 | marked[lasts] & 1
+        buckets, counts = np.unique(keys >> KEY_BITS, return_counts=True)
         return pa.table(
             {
-                "address": np.full(len(buckets), shard.address),
-                "bucket": buckets,
-                "hashes": list_array(keys.astype(np.int32), offsets_of(counts)),
-                "marks": list_array(marks.astype(np.int8), offsets_of(counts)),
+                "address": np.full(len(buckets), shard.address, np.int32),
+                "bucket": buckets.astype(np.int32),
+                "sections": list_array((keys >> HASH_BITS).astype(np.int8), offsets_of(counts)),
+                "hashes": list_array(hashes.astype(np.int32), offsets_of(counts)),
             }
         )
 
     def probe(self, probes: DataFrame) -> DataFrame:
         """Each `key` that hits a block, with the `address` of each shard that has it, and whether it is `common`."""
-        # There is a hash for every word, so they cross the shuffle in arrays, and become rows only after it.
-        rows = probes.repartition(self._buckets, "bucket").select(
-            "address", "bucket", F.inline(F.arrays_zip("hashes", "marks")).alias("hash", "mark")
+        rows = probes.repartitionById(self._buckets, "bucket").select(
+            "address", "bucket", F.inline(F.arrays_zip("sections", "hashes")).alias("section", "hash")
         )
-        same, count = Window.partitionBy("hash", "bucket"), F.shiftright(F.col("mark").bitwiseAND(0xFF), 1)
-        matched = rows.select(
+        section = F.shiftleft(F.col("section").cast("long").bitwiseAND(0xFF), HASH_BITS)
+        key = F.shiftleft(F.col("bucket").cast("long"), KEY_BITS) + section + F.shiftrightunsigned("hash", 4)
+        same, magnitude = Window.partitionBy("key", "bucket"), F.shiftright("hash", 1).bitwiseAND(MANY)
+        count = F.get(F.lit([*(1 << each for each in range(MANY)), COMMON_ANCHOR]), magnitude)
+        matched = rows.withColumn("key", key).select(
             "address",
-            F.shiftleft("bucket", 32).bitwiseOR(F.col("hash").bitwiseAND(0xFFFFFFFF)).alias("key"),
-            F.max(F.col("mark").bitwiseAND(1)).over(same).alias("is_block"),
-            F.sum(F.when(count == MANY, COMMON_ANCHOR).otherwise(count)).over(same).alias("occurrences"),
+            "key",
+            F.max(F.col("hash").bitwiseAND(1)).over(same).alias("is_block"),
+            F.sum(count).over(same).alias("occurrences"),
         )
         # A block always finds itself.
         hits = matched.where((F.col("is_block") == 1) & (F.col("occurrences") > 1))
@@ -204,7 +230,7 @@ class _AnchorSearch:
 
     def excerpt(self, shard: _Shard, hits: pa.Table) -> pa.Table:
         positions, keys, _ = self._anchors(shard)
-        found, buckets = pc.index_in(keys, value_set=hits["key"].combine_chunks()), hits["key"].to_numpy() >> 32
+        found = pc.index_in(keys, value_set=hits["key"].combine_chunks())
         anchors, hit = positions[np.flatnonzero(found.is_valid())], found.drop_null().to_numpy()
         document, common = shard.document_at(anchors), hits["common"].to_numpy()[hit]
         starts = np.maximum(anchors - self._reach, shard.offsets[document])
@@ -213,26 +239,46 @@ class _AnchorSearch:
         windows = np.unique(ranges(starts[common], (stops - starts)[common] - self._window + 1))
         single = shard.passages(windows, windows + self._window)
         texts = pa.concat_arrays([shard.passages(starts[~common], stops[~common]), single])
-        addresses = np.r_[buckets[hit[~common]], (xxh64(single, 0) % np.uint64(self._buckets)).view(np.int64)]
+        keys = np.r_[hits["key"].to_numpy()[hit[~common]], self._keys(xxh64(single, 0))]
         before = np.r_[(anchors - starts)[~common], np.zeros_like(windows)]
         starts = np.r_[starts[~common], windows]
 
-        same_text = texts.dictionary_encode().indices.to_numpy().astype(np.int64)
-        identity = (same_text * (self._reach + 1) + before) * self._buckets + addresses
-        _, first, number = np.unique(identity, return_index=True, return_inverse=True)
-        ids = shard.ids[shard.document_at(starts)]
-        span = _reduce_by(np.minimum, number, ids), _reduce_by(np.maximum, number, ids)
-        fields = np.arange(len(first)), before[first], *span
-        sent = self.excerpts.send(shard.address, addresses[first], *fields, texts=texts.take(first))
-        # The note takes an address that no bucket has, and is sent back from there.
-        return pa.concat_tables([sent, self.excerpts.send(shard.address, ~shard.address, number, starts, 0, 0)])
-
-    def extend(self, bucket: int, parcels: pa.Table) -> pa.Table:
-        excerpts, senders, texts = self.excerpts.receive(parcels)
-        if bucket < 0:
-            return self.stretches.send(bucket, ~bucket, excerpts["number"], excerpts["start"], 0, 0)
-        data, bounds, offsets = _word_bounds(texts)
-        before = excerpts["start"].astype(np.int64)
+        same_text = texts.dictionary_encode().indices.to_numpy()
+        identity = ((keys >> KEY_BITS) * (self._reach + 1) + before) * len(texts) + same_text
+        # A single window may read like an anchor's excerpt, but it has another key.
+        identity = 2 * identity + (np.arange(len(texts)) >= len(texts) - len(single))
+        order = np.lexsort([starts, identity])
+        opens = np.flatnonzero(np.diff(identity[order], prepend=-1))
+        first, place_offsets = order[opens], np.r_[opens, len(order)]
+        buckets, counts = np.unique(keys[first] >> KEY_BITS, return_counts=True)
+        offsets = offsets_of(counts)
+        return pa.table(
+            {
+                "address": np.full(len(buckets), shard.address, np.int32),
+                "bucket": buckets.astype(np.int32),
+                "hash": list_array(keys[first].astype(np.int32), offsets),
+                "before": list_array(before[first].astype(np.int16), offsets),
+                "first_id": list_array(shard.ids[shard.document_at(starts[first])], offsets),
+                "counts": list_array(np.diff(place_offsets).astype(np.int32), offsets),
+                "places": list_array(starts[order].astype(np.int32), place_offsets[offsets]),
+                "lines": _compressed_lines(texts.take(first), offsets),
+            }
+        )
+
+    def extend(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """An anchor's earliest documents come first, so only its distinct excerpts are remembered between batches."""
+        known = []
+        for batch in slices(batches, "text"):
+            excerpts = pa.concat_batches([*known, batch])
+            yield self._stretches(excerpts, len(excerpts) - len(batch))
+            last = excerpts.filter(pc.equal(excerpts["hash"], excerpts["hash"][-1]))
+            same_text = last["text"].dictionary_encode().indices.to_numpy()
+            known = [last.take(np.unique(np.c_[same_text, last["before"].to_numpy()], return_index=True, axis=0)[1])]
+
+    def _stretches(self, excerpts: pa.RecordBatch, answered: int) -> pa.RecordBatch:
+        """What an earlier document may have of each excerpt, but for the first few, which are `answered` already."""
+        data, bounds, offsets = _word_bounds(excerpts["text"])
+        before, own_ids = excerpts["before"].to_numpy().astype(np.int64), excerpts["first_id"].to_numpy()
 
         # Column c holds the first document with the window that reaches c words to the right of the anchor.
         first_ids = np.full((len(excerpts), self._reach + 1), NO_ID)
@@ -242,28 +288,53 @@ class _AnchorSearch:
             edges = bounds[np.c_[starts[fits], starts[fits] + self._window]].ravel()
             extended = binary_array(data, np.r_[edges, len(data)]).take(np.arange(0, len(edges), 2))
             same = extended.dictionary_encode().indices.to_numpy()
-            first_ids[fits, column] = _reduce_by(np.minimum, same, excerpts["first_id"][fits])[same]
+            first_ids[fits, column] = _least_by(same, own_ids[fits])[same]
 
         opens = np.flatnonzero(np.c_[np.ones(len(excerpts), bool), first_ids[:, 1:] != first_ids[:, :-1]])
         lengths = np.diff(opens, append=first_ids.size) + self._window - 1
         row, column = np.divmod(opens, self._reach + 1)
-        starts = before[row] - self._reach + column
-        fields = excerpts["number"][row], starts, lengths, first_ids[row, column]
-        useful = first_ids[row, column] < excerpts["last_id"][row]
-        return self.stretches.send(bucket, senders[row[useful]], *(field[useful] for field in fields))
-
-    def remove(self, shard: _Shard, parcels: pa.Table) -> pa.Table:
-        records = self.stretches.receive(parcels).records
-        places, stretches = records[records["length"] == 0], records[records["length"] > 0]
-        stretches = stretches[np.argsort(stretches["number"])]
-        low, high = (np.searchsorted(stretches["number"], places["number"], side) for side in ("left", "right"))
-        stretches = stretches[ranges(low, high - low)]
-        starts = np.repeat(places["start"].astype(np.int64), high - low) + stretches["start"]
-        is_later = stretches["first_id"] < shard.ids[shard.document_at(starts)]
-        opened, closed = (
-            np.bincount(ends[is_later], minlength=len(shard.bounds)) for ends in (starts, starts + stretches["length"])
+        first_ids, counts = first_ids[row, column], excerpts["places"].value_lengths().to_numpy()[row]
+        useful = np.flatnonzero((row >= answered) & (first_ids < np.where(counts > 1, NO_ID, own_ids[row])))
+        places, each = excerpts["places"].take(row[useful]).flatten().to_numpy(), np.repeat(useful, counts[useful])
+        return pa.record_batch(
+            {
+                "address": excerpts["address"].take(row[each]),
+                "start": (places + before[row[each]] - self._reach + column[each]).astype(np.int32),
+                "length": lengths[each].astype(np.int32),
+                "first_id": first_ids[each],
+            }
         )
-        return _without(shard, np.cumsum(opened - closed)[:-1] > 0)
+
+
+def _compressed_lines(texts: pa.BinaryArray, offsets: np.ndarray) -> pa.BinaryArray:
+    """The texts between each two `offsets` as one value, with a line break for the space that ends each."""
+    data, bounds = flat_bytes(texts)
+    data, compress = data.copy(), zstandard.ZstdCompressor(level=1).compress
+    data[bounds[1:] - 1] = ord("\n")
+    return pa.array([compress(data[low:high]) for low, high in pairwise(bounds[offsets])], pa.binary())
+
+
+def _single_excerpts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    decompress = zstandard.ZstdDecompressor().decompress
+    for batch in slices(batches, "lines"):
+        data = np.frombuffer(bytearray().join(map(decompress, batch["lines"].to_pylist())), np.uint8)
+        ends = np.flatnonzero(data == ord("\n"))
+        data[ends] = ord(" ")
+        yield pa.record_batch(
+            {
+                "address": np.repeat(batch["address"].to_numpy(), batch["hash"].value_lengths().to_numpy()),
+                **{name: batch[name].flatten() for name in ("hash", "before", "first_id")},
+                "places": list_array(batch["places"].flatten(), offsets_of(batch["counts"].flatten().to_numpy())),
+                "text": binary_array(data, np.r_[0, ends + 1]),
+            }
+        )
+
+
+def _remove(shard: _Shard, stretches: pa.Table) -> pa.Table:
+    starts, lengths, first_ids = (stretches[name].to_numpy() for name in ("start", "length", "first_id"))
+    is_later = first_ids < shard.ids[shard.document_at(starts)]
+    opened, closed = (np.bincount(ends[is_later], minlength=len(shard.bounds)) for ends in (starts, starts + lengths))
+    return _without(shard, np.cumsum(opened - closed)[:-1] > 0)
 
 
 def _without(shard: _Shard, is_removed: np.ndarray) -> pa.Table:

@@ -6,7 +6,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from recorte.llm import parcels, queries, substrings
+from recorte.llm import queries, substrings
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.llm.corpus import documents, odd_rows, prose, words_of
 
@@ -34,9 +34,9 @@ def assert_exact(docs, rows, window=13, **options):
     return found
 
 
-@pytest.mark.parametrize("direct", [1024, 1], ids=["direct", "by relays"])
-def test_a_passage_is_found_at_every_alignment_and_only_from_a_whole_window(spark, monkeypatch, direct):
-    monkeypatch.setattr(parcels, "MOST_DIRECT_GROUPS", direct)
+@pytest.mark.parametrize("batch_rows", [10_000, 3], ids=["whole anchors", "anchors across batches"])
+def test_a_passage_is_found_at_every_alignment_and_only_from_a_whole_window(spark, session_option, batch_rows):
+    session_option("spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows)
     rows = []
     for case, (length, before, later_before) in enumerate(itertools.product([12, 13, 14, 60], range(8), [0, 3])):
         passage = prose(case, length)
@@ -66,22 +66,49 @@ def test_odd_rows_and_clashing_columns(spark):
 
 
 def test_a_common_anchor_is_spread_over_the_buckets_and_copies_are_sent_once(spark):
-    search = substrings._AnchorSearch(13, shards=1, buckets=16)
+    search = substrings._AnchorSearch(13, buckets=16)
     texts = [f"{prose(key, 7)} the same seven words in every text {prose(-key, 9)} ".encode() for key in range(1, 301)]
 
     def excerpts_by_bucket(copies: int) -> list[int]:
         rows = len(texts) * copies
         shard = substrings._Shard(pa.table({"doc_id": range(rows), "text": texts * copies, "address": [0] * rows}))
         sent = search.excerpt(shard, search.probe(spark.createDataFrame(search.announce(shard))).toArrow())
-        return [len(search.excerpts.receive(sent.slice(bucket, 1)).records) for bucket in range(16)]
+        return [len(sent["hash"][bucket]) for bucket in range(16)]
 
     assert max(excerpts_by_bucket(1)) < 1.5 * np.mean(excerpts_by_bucket(1))
     assert excerpts_by_bucket(2) == excerpts_by_bucket(9)
 
 
-def test_among_a_million_groups_a_sender_still_makes_few_parcels():
-    receivers = np.random.default_rng(0).integers(10**6, size=200_000)
-    assert len(parcels.Route(substrings.STRETCH, 10**6).send(7, receivers, receivers, 0, 0, 0)) == 1000
+def test_a_passage_in_every_shard_is_traced_to_its_first_document_a_few_excerpts_at_a_time(spark, session_option):
+    session_option("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    keys = random.Random(0).sample(range(-500, 500), 150)
+    rows = [(key, f"{prose(key + 1000, key % 9)} {prose(0, 20 + key % 11)} {prose(key + 3000, 5)}") for key in keys]
+    assert_exact(documents(spark, rows), rows, shard_bytes=2000)
+
+
+def test_the_bytes_that_a_shard_sends_stay_flat_from_hundreds_to_millions_of_shards():
+    shard_bytes, row_overhead = 4 << 20, 100
+    texts = [f"{prose(key, 1000)} ".encode() for key in range(shard_bytes // len(prose(0, 1000)))]
+    shard = substrings._Shard(pa.table({"doc_id": range(len(texts)), "text": texts, "address": [0] * len(texts)}))
+
+    def bytes_sent(shards: int) -> int:
+        search = substrings._AnchorSearch(13, *substrings.layout(shards * shard_bytes, shard_bytes, cores=8)[1:])
+        _, keys, is_block = search._anchors(shard)
+        hits = pa.table({"key": keys[is_block], "common": np.zeros(is_block.sum(), bool)})
+        sent = search.announce(shard), search.excerpt(shard, hits)
+        return sum(rows.nbytes + row_overhead * len(rows) for rows in sent)
+
+    few, more, many, most = map(bytes_sent, [200, 1100, 10_000, 25_000_000])
+    assert more < 1.1 * few and many < 1.2 * few and most < 1.001 * many
+
+
+def test_the_keys_of_the_largest_corpus_come_back_from_spark_unchanged(spark):
+    search = substrings._AnchorSearch(13, buckets=5, sections=substrings.layout(10**14, 4 << 20, cores=8)[2])
+    texts = [f"{prose(0, 3000)} ".encode()] * 2
+    shard = substrings._Shard(pa.table({"doc_id": [1, 2], "text": texts, "address": [0, 0]}))
+    _, keys, is_block = search._anchors(shard)
+    hits = search.probe(spark.createDataFrame(search.announce(shard))).collect()
+    assert sorted(hit.key for hit in hits) == np.unique(keys[is_block]).tolist()
 
 
 def test_the_texts_are_shuffled_once(spark, tables):
@@ -89,13 +116,14 @@ def test_the_texts_are_shuffled_once(spark, tables):
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
     assert plan.count("FileScan") == 1
+    assert "hashpartitioning" not in plan
 
 
 def test_anchors_are_matched_by_spark_and_not_in_a_python_task(spark):
     result = substrings.remove_repeats(documents(spark, [(key, prose(0, 40)) for key in range(2)]))
     plan = result._jdf.queryExecution().optimizedPlan().toString()
-    # One step announces a shard's hashes, and one extends the hits.
-    assert plan.count("FlatMapGroupsInArrow") == 2 and "Window" in plan
+    # The only groups that Python holds are shards.
+    assert plan.count("FlatMapGroupsInArrow") == 1 and "Window" in plan
 
 
 def test_the_query_matches_its_sql(spark, tables):
