@@ -1,11 +1,15 @@
 """What can be learnt about a table of files from its folders and footers, without reading a record."""
 
+import json
 from collections.abc import Mapping
+from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.session import side_session
+from recorte.sources.filesystem import qualify
 
 # Only Spark's second generation of file sources answers a count from the footers.
 FOOTER_OPTIONS = {
@@ -24,7 +28,27 @@ def partition_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if f"/{name}=" in first]
 
 
-def filled_partitions(table: DataFrame, location: Mapping[str, str]) -> DataFrame:
+def registered_folders(table: DataFrame, name: str) -> Mapping[str, Any] | None:
+    """The arguments of `spark.read.load` for the partitions of `table`, which the catalog knows by this `name`.
+
+    Folders that were never registered, or have been dropped, are left out. It is None where the names of folders
+    cannot stand for the catalog: for a view, a format without footers, or a partition that was moved or renamed.
+    """
+    spark, arguments = table.sparkSession, {"name": name}
+    about = json.loads(spark.sql("DESCRIBE TABLE EXTENDED IDENTIFIER(:name) AS JSON", arguments).first()[0])
+    form = about.get("provider", "").lower()
+    if form not in FORMATS_WITH_FOOTERS or about.get("partition_provider") != "Catalog":
+        return None
+    root = qualify(spark, about["location"])
+    partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", arguments).collect()
+    files = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", table._jdf.inputFiles()).splitlines()
+    folders = {qualify(spark, unquote(folder)) for folder in {file.rpartition("/")[0] for file in files}}
+    if not folders or not folders <= {f"{root}/{row.partition}" for row in partitions}:
+        return None
+    return {"format": form, "path": sorted(folders), "basePath": root}
+
+
+def filled_partitions(table: DataFrame, location: Mapping[str, Any]) -> DataFrame:
     """The partition columns and `linhas` of each partition with rows, for the `table` loaded from `location`.
 
     The executors open each file's footer and nothing else.

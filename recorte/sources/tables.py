@@ -11,7 +11,13 @@ from recorte.datasets import DATASETS, EMPLOYERS, LINKS, MOVEMENTS, REGISTRY, Da
 from recorte.errors import SourceError
 from recorte.frames import local_frame, require_columns, union_all
 from recorte.sources.filesystem import has_entry
-from recorte.sources.partitions import FORMATS_WITH_FOOTERS, filled_partitions, listing_digest, partition_columns
+from recorte.sources.partitions import (
+    FORMATS_WITH_FOOTERS,
+    filled_partitions,
+    listing_digest,
+    partition_columns,
+    registered_folders,
+)
 from recorte.workspace import concurrently
 
 COMPANIES = "cnpj_empresas"
@@ -71,9 +77,15 @@ class Sources:
         return other
 
     def listed_periods(self, dataset: Dataset) -> list[str] | None:
-        """The labels of a dataset's periods, if its Parquet or ORC files are partitioned by them. No record is read."""
+        """The labels of a dataset's periods, if its Parquet or ORC files are partitioned by them. No record is read.
+
+        The files may be at a path or make up a catalog table, of which only the registered partitions count.
+        """
         records, files, grain = self.records(dataset), self._files(dataset.table), dataset.grain
-        if files is None or not set(grain.columns) <= set(partition_columns(records)):
+        location = self._location(dataset.table)
+        if not (files or isinstance(location, str)) or not set(grain.columns) <= set(partition_columns(records)):
+            return None
+        if not (files := files or registered_folders(records, location)):
             return None
         return filled_partitions(records, files).agg(F.collect_set(grain.label())).first()[0]
 
