@@ -4,11 +4,14 @@ Every stage takes the documents that the one before it kept. All but the last re
 are called. Each works on whole texts of any length, and makes an empty table of an empty one.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.frames import free_name
 from recorte.llm import byte_bpe, mixing, recipe, secret_scan, simhash, toxicity
+from recorte.llm.restart import run_restartable
 from recorte.sources.tables import Sources
 from recorte.workspace import stage
 
@@ -67,6 +70,18 @@ STAGES = [
 ]
 
 
+def resume(spark: SparkSession, sf_dir: str, work_folder: str) -> DataFrame:
+    """Like `run`, but keep the results in `work_folder`, and go on after the last stage that finished there.
+
+    Everything runs anew if the files of `documents` or `labels` have changed. After a change of the recipe, take
+    another folder.
+    """
+    sources = Sources(spark, sf_dir)
+    inputs = " ".join(map(sources.state, ["documents", "labels"]))
+    stages = [(name, partial(apply, spark, sf_dir=sf_dir)) for name, apply in STAGES]
+    return run_restartable(sources.table("documents"), stages, work_folder, inputs)
+
+
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet to the shared folder, and read from there."""
     docs = Sources(spark, sf_dir).table("documents")
