@@ -1,6 +1,7 @@
 import hashlib
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -43,6 +44,24 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
     assert_same_rows(corpus_pipeline.run(spark, tables), map(tuple, encoded))
 
 
+def test_a_resumed_run_finishes_with_the_stages_that_were_left(spark, data_root, tmp_path, monkeypatch):
+    def crash(spark, docs, sf_dir):
+        raise InterruptedError
+
+    def resume_with(stages):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.resume(spark, folder, str(tmp_path))
+
+    folder, (*earlier, (last, encode)) = str(data_root / "sf0.001"), corpus_pipeline.STAGES
+    with pytest.raises(InterruptedError):
+        resume_with([*earlier, (last, crash)])
+    finished = [(name, crash) for name, _ in earlier]
+    mixed, encoded = resume_with(finished), resume_with([*finished, (last, encode)])
+    expected = [(row.doc_id, hashlib.sha256(row.text.encode()).hexdigest()) for row in mixed.collect()]
+    assert expected
+    assert_same_rows(encoded.select("doc_id", "decoded_sha256"), expected)
+
+
 def test_odd_rows_clashing_columns_and_an_empty_table(spark, tables):
     types = {"lang": "string", "source": "string", "n_chars": "long"}
     nothing = {name: F.lit(None).cast(kind) for name, kind in types.items()}
