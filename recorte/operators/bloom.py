@@ -3,12 +3,16 @@
 What is broadcast instead is a split-block Bloom filter (Putze, Sanders and Singler, 2007) in the form of a table. A key
 belongs to one row of it, and sets one bit in each of that row's words. So the filter is built by an aggregation and
 probed by a join, both in generated code, and its size has a bound whatever the number of keys.
+
+Once that bound is reached, more keys would soon set every bit. So each then takes only a lane of four, two or one of
+its row's words, whichever lets the fewest other rows pass. A filter that would hardly drop any is not built at all.
 """
 
 import functools
 import math
 import operator
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,34 +25,70 @@ from recorte.workspace import is_small, materialize
 WORDS_PER_BLOCK = 8
 # With so many bits for each key, one unmatched row in a thousand passes.
 BITS_PER_KEY = 16
-# That makes 32 MB, and is full at 17 million keys. At 34 million 3% of the unmatched rows pass, and at 67 million 32%.
+# That makes 32 MB, and is full at 17 million keys. At 34 million 3% of the unmatched rows pass, and at 67 million 16%.
 MAX_BLOCKS = 1 << 19
+# Building and probing a filter pays only if no larger share of the unmatched rows passes it.
+MAX_PASSING = 0.6
+
+
+class Shape(NamedTuple):
+    """A filter's `blocks`, and in how many `words` of its block a key sets a bit."""
+
+    blocks: int
+    words: int
+
+    @classmethod
+    def best_for(cls, count: int) -> "Shape":
+        """The shape of a filter for `count` keys."""
+        blocks = min(math.ceil(count * BITS_PER_KEY / (64 * WORDS_PER_BLOCK)) or 1, MAX_BLOCKS)
+        shapes = [cls(blocks, words) for words in range(WORDS_PER_BLOCK, 0, -1) if WORDS_PER_BLOCK % words == 0]
+        return min(shapes, key=lambda shape: shape.passing(count))
+
+    @property
+    def lanes(self) -> int:
+        """The lanes of a block."""
+        return WORDS_PER_BLOCK // self.words
+
+    def passing(self, count: int) -> float:
+        """The share of other values that pass once `count` keys are in, a Poisson number of them in each lane."""
+        load = count / (self.blocks * self.lanes)
+        all_clear = [math.exp(load * ((63 / 64) ** bits - 1)) for bits in range(self.words + 1)]
+        return sum((-1) ** bits * math.comb(self.words, bits) * chance for bits, chance in enumerate(all_clear))
 
 
 class BloomFilter:
-    """The values of `key` in the stored table `keys`, of which there are at most `count`, give or take a few more."""
+    """The values of `key` in `keys`, and a few more. `count`, about how many differ, decides only how few."""
 
     def __init__(self, keys: DataFrame, key: Sequence[str], count: int):
         self._key, self._types = key, keys.select(*key).dtypes
-        blocks = min(math.ceil(count * BITS_PER_KEY / (64 * WORDS_PER_BLOCK)) or 1, MAX_BLOCKS)
-        digest = F.xxhash64(*key)
-        self._block = F.pmod(F.xxhash64(digest), F.lit(blocks))
-        self._bits = {f"_word_{word}": _six_bits(digest, word) for word in range(WORDS_PER_BLOCK)}
-        words = [F.bit_or(single_bit(bit)).alias(name) for name, bit in self._bits.items()]
-        self._words = materialize(keys.where(known(*key)).groupBy(self._block.alias("_block")).agg(*words))
+        shape, digest = Shape.best_for(count), F.xxhash64(*key)
+        self._block = F.pmod(F.xxhash64(digest), F.lit(shape.blocks))
+        self._masks = {f"_word_{word}": _mask(digest, word, shape) for word in range(WORDS_PER_BLOCK)}
+        self._words = None
+        if shape.passing(count) <= MAX_PASSING:
+            words = [F.bit_or(mask).alias(name) for name, mask in self._masks.items()]
+            self._words = materialize(keys.where(known(*key)).groupBy(self._block.alias("_block")).agg(*words))
 
     def reduce(self, rows: DataFrame) -> DataFrame:
         """The `rows` that may have one of the keys, without a shuffle. None that has one is ever dropped.
 
-        Equal values of different types hash differently, so then all rows stay.
+        All rows stay if the keys are too many for a filter, or of another type, as equal values then hash differently.
         """
-        if rows.select(*self._key).dtypes != self._types:
+        if self._words is None or rows.select(*self._key).dtypes != self._types:
             return rows
-        is_set = (F.bit_get(name, bit) == 1 for name, bit in self._bits.items())
+        is_set = (F.bitwise_not(name).bitwiseAND(mask) == 0 for name, mask in self._masks.items())
         may_match = functools.reduce(operator.and_, is_set, self._block == F.col("_block"))
         return rows.where(known(*self._key)).join(F.broadcast(self._words), may_match, "left_semi")
 
 
+def _mask(digest: Column, word: int, shape: Shape) -> Column:
+    """The bit that a key sets in a word of its block, or none if that word is in another lane."""
+    bit = single_bit(_six_bits(digest, word))
+    if shape.lanes == 1:
+        return bit
+    return F.when(_six_bits(digest, WORDS_PER_BLOCK) % shape.lanes == word // shape.words, bit).otherwise(0)
+
+
 def _six_bits(digest: Column, group: int) -> Column:
     return F.shiftrightunsigned(digest, 6 * group).bitwiseAND(63).cast("int")
 

@@ -127,7 +127,9 @@ class CompanyCensus:
 
     @cached_property
     def _companies(self) -> BloomFilter:
-        return BloomFilter(self.keys, TAX_KEY, self.size)
+        # A company is one key of the filter, in however many snapshots it is.
+        companies = self.keys.agg(F.approx_count_distinct("cnpj_basico")).first()[0]
+        return BloomFilter(self.keys, TAX_KEY, companies)
 
 
 def enrich(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFrame) -> DataFrame:

@@ -6,12 +6,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from recorte.operators import bloom
-from recorte.operators.bloom import BloomFilter, bloom_semi_join, semi_join
+from recorte.operators.bloom import BloomFilter, Shape, bloom_semi_join, semi_join
 from recorte.operators.enrichment import add_company, add_tax_regime, enrich
 from recorte.sinks.company_buckets import CompanyBuckets
 from recorte.sources.tables import COMPANIES, TAX_REGIMES, Sources
 from tests.comparison import assert_same_rows
-from tests.plans import executed_nodes, shuffled_rows
+from tests.plans import executed_nodes, recorded_jobs, shuffled_rows
 from tests.tables import DEC, JAN, JUN, folder_of, frame, sources_of
 
 pytestmark = pytest.mark.usefixtures("small_tasks")
@@ -44,6 +44,35 @@ def test_a_filter_keeps_every_key_and_few_others(spark, monkeypatch, max_blocks,
     assert is_key[False] < passing * 100_000
 
 
+@pytest.mark.parametrize(("max_blocks", "words", "passing"), [(50, 4, 0.1), (25, 2, 0.32), (15, 1, 0.5)])
+def test_an_overfull_filter_sets_fewer_bits_and_passes_what_it_expects(spark, monkeypatch, max_blocks, words, passing):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", max_blocks)
+    passed = BloomFilter(keyed(spark, 5_000), ["cnpj_basico"], 5_000).reduce(keyed(spark, 55_000))
+    is_key, shape = Counter(int(row.cnpj_basico) < 5_000 for row in passed.collect()), Shape.best_for(5_000)
+    assert (shape.words, is_key[True]) == (words, 5_000)
+    assert is_key[False] / 50_000 == pytest.approx(shape.passing(5_000), abs=0.02)
+    assert is_key[False] / 50_000 < passing < Shape(max_blocks, bloom.WORDS_PER_BLOCK).passing(5_000)
+
+
+def test_a_filter_that_would_drop_little_is_not_built_and_the_join_stays_exact(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 1)
+    rows, keys = keyed(spark, 3_000), keyed(spark, 0, 3_000, 3)
+    with recorded_jobs(spark) as jobs:
+        assert BloomFilter(keys, ["cnpj_basico"], 1_000).reduce(rows) is rows
+    assert jobs == []
+    assert_same_rows(bloom_semi_join(rows, keys), keys)
+
+
+def test_companies_in_many_snapshots_count_once_in_the_size_of_their_filter(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "MAX_BLOCKS", 4)
+    sources = sources_of(spark, **national_rows(4_000))
+    snapshot = F.date_add(F.lit(JAN), (F.col("id") / 100).cast("int")).alias("data")
+    establishments = spark.range(4_000).select(snapshot, (F.col("id") % 100).cast("string").alias("cnpj_basico"))
+    enriched = enrich(establishments, sources.companies, sources.tax_regimes)
+    assert max(shuffled_rows(enriched, "opcao_mei")) < 70
+    assert_same_rows(enriched, plainly_enriched(establishments, sources))
+
+
 def test_a_semi_join_shuffles_little_more_than_its_matches(spark):
     rows = keyed(spark, 50_000).withColumn("payload", F.rand(1))
     matched = semi_join(rows, keyed(spark, 0, 50_000, 50).checkpoint())
