@@ -59,7 +59,7 @@ class Project:
             cohort = Cohort.from_list(read_municipality_list(spark, list_file), given.batch_size)
         else:
             cohort = Cohort.from_codes(spark, inline, given.batch_size)
-        sources = open_sources(spark, source_folder, given.locations, given.company_buckets)
+        sources = open_sources(spark, source_folder, given.locations, given.company_buckets, given.ledger)
         return cls(sources, cohort.require_valid(), store, given.settings)
 
     def run(self, job: str = "all", dry_run: bool = False) -> DataFrame:

@@ -80,6 +80,7 @@ class SettingsFile:
         self.batch_size = self._value("lote_tamanho", int, DEFAULT_BATCH_SIZE)
         self.locations = self._value("fontes", dict, {})
         self.company_buckets = self._value("pasta_empresas", str, None)
+        self.ledger = self._value("pasta_inventario", str, None)
         self.settings = Settings(
             years=self._bounds(YEARS, int),
             months=self._bounds(MONTHS, str),

@@ -29,6 +29,7 @@ from recorte.operators.zones import BLOCK_ROWS, spanning, zone_map
 from recorte.sinks.editions import Editions
 from recorte.sinks.parquet import write_clustered, write_parquet
 from recorte.sources.filesystem import has_entry
+from recorte.sources.ledger import LedgeredSources
 from recorte.sources.tables import COMPANIES, TAX_REGIMES, Location, Sources
 from recorte.workspace import concurrently, materialize
 
@@ -182,10 +183,13 @@ def open_sources(
     folder: str | None,
     locations: Mapping[str, Location] | None = None,
     company_buckets: str | None = None,
+    ledger: str | None = None,
 ) -> Sources:
-    """The `Sources` in a folder that is either a mirror or has the tables themselves."""
+    """The `Sources` in a folder that is either a mirror or has the tables themselves, which may keep a `ledger`."""
     if folder is not None and has_entry(spark, folder, f"_{MIRROR}"):
         return MirroredSources(Mirror(spark, folder), folder, locations, company_buckets)
+    if ledger:
+        return LedgeredSources(spark, ledger, folder, locations, company_buckets)
     return Sources(spark, folder, locations, company_buckets)
 
 

@@ -28,6 +28,11 @@ def partition_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if f"/{name}=" in first]
 
 
+def input_files(table: DataFrame) -> list[str]:
+    """The URLs of a table's files, fetched from the JVM in one call."""
+    return table.sparkSession._jvm.org.apache.hadoop.util.StringUtils.join("\n", table._jdf.inputFiles()).splitlines()
+
+
 def registered_folders(table: DataFrame, name: str) -> Mapping[str, Any] | None:
     """The arguments of `spark.read.load` for the partitions of `table`, which the catalog knows by this `name`.
 
@@ -41,7 +46,7 @@ def registered_folders(table: DataFrame, name: str) -> Mapping[str, Any] | None:
         return None
     root = qualify(spark, about["location"])
     partitions = spark.sql("SHOW PARTITIONS IDENTIFIER(:name)", arguments).collect()
-    files = spark._jvm.org.apache.hadoop.util.StringUtils.join("\n", table._jdf.inputFiles()).splitlines()
+    files = input_files(table)
     folders = {qualify(spark, unquote(folder)) for folder in {file.rpartition("/")[0] for file in files}}
     if not folders or not folders <= {f"{root}/{row.partition}" for row in partitions}:
         return None
