@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from recorte.frames import free_name
 from recorte.llm import byte_bpe, mixing, recipe, secret_scan, simhash, toxicity
 from recorte.llm.restart import run_restartable
+from recorte.llm.token_rates import with_token_estimate
 from recorte.sources.tables import Sources
 from recorte.workspace import stage
 
@@ -43,22 +44,28 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the production mixture. A document of a scarce source comes once for each epoch that reads it.
 
-    Its weights are shares of words, as nothing is encoded yet. Null and empty texts are never drawn, a null source or
-    language is one more of its kind, and repeated rows each count.
+    Its weights are shares of the tokens that `encode` will make, at the measured rate of each domain and language.
+    Null and empty texts are never drawn, a null source or language is one more of its kind, and repeated rows each
+    count.
     """
-    domain = free_name("domain", docs.columns)
-    mixed = mixing.mix(docs.withColumn(domain, recipe.domain_of(F.col("source"))), recipe.mixture(domain))
-    return mixed.drop(domain, "epoch").toDF(*docs.columns)
+    domain, tokens = free_name("domain", docs.columns), free_name("tokens", docs.columns)
+    placed = docs.withColumn(domain, recipe.domain_of(F.col("source")))
+    sized = with_token_estimate(placed, recipe.byte_vocabulary(), [domain, "lang"], tokens)
+    mixed = mixing.mix(sized, recipe.mixture(domain), F.col(tokens))
+    return mixed.drop(domain, tokens, "epoch").toDF(*docs.columns)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each document's token ids, with the digest of what they decode to, which is that of its text.
 
-    Every row gives one row, repeated or not. A null text has no ids.
+    Every row gives one row. Repeated ones are encoded once, and told apart by `epoch`, from 0. A null text has no ids.
     """
-    encoded = byte_bpe.encode(docs, recipe.byte_vocabulary(), ["doc_id", "lang", "source"], ["ids", "decoded"])
+    kept = ["doc_id", "lang", "source"]
+    distinct = docs.groupBy(*kept, "text").agg(F.count("*").alias("reads"))
+    encoded = byte_bpe.encode(distinct, recipe.byte_vocabulary(), [*kept, "reads"], ["ids", "decoded"])
     counts = {"n_tokens": F.size("ids").cast("long"), "decoded_sha256": F.sha2("decoded", 256)}
-    return encoded.withColumns(counts).drop("decoded")
+    epoch = F.explode(F.sequence(F.lit(0), F.col("reads") - 1))
+    return encoded.withColumns(counts).withColumn("epoch", epoch).drop("decoded", "reads")
 
 
 STAGES = [
