@@ -1,4 +1,5 @@
 import hashlib
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -41,6 +42,10 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tables):
     decoded = recipe.byte_vocabulary().decode(pa.array([row.ids for row in encoded])).to_pylist()
     assert sorted(decoded) == sorted(row.text.encode() for row in mixed)
     assert [row.decoded_sha256 for row in encoded] == [hashlib.sha256(data).hexdigest() for data in decoded]
+    reads = Counter(row.doc_id for row in mixed)
+    assert max(reads.values()) == 2
+    numbered = [(key, epoch) for key in reads for epoch in range(reads[key])]
+    assert sorted((row.doc_id, row.epoch) for row in encoded) == sorted(numbered)
     assert_same_rows(corpus_pipeline.run(spark, tables), map(tuple, encoded))
 
 
