@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from recorte.llm.batches import sized_runs
 from recorte.operators.skew import join_stored
-from recorte.workspace import materialize
+from recorte.workspace import materialize, stage
 
 ROWS_PER_SIDE = 512
 ROWS_PER_GROUP = 20_000
@@ -26,10 +26,14 @@ def join_in_buckets(
     any size is shared by many tasks. `verify` gets whole tiles, with the columns of their nodes in `details`, and goes
     through them with `slabs`.
     """
+    # The buckets of one lowest node stay together, but are dealt over a few lanes if they would overfill a group.
+    lanes = F.ceil(F.least(F.count("*"), F.lit(2 * ROWS_PER_SIDE)) / ROWS_PER_SLAB)
+    anchor = [] if details is None else [F.hash(F.min("node"), F.pmod("bucket", lanes)).alias("anchor")]
     counts = entries.groupBy("bucket").agg(
         F.count("*").alias("entries"),
         F.ceil(F.count_if("indexed") / ROWS_PER_SIDE).alias("across"),
         F.ceil(F.count_if("probing") / ROWS_PER_SIDE).alias("down"),
+        *anchor,
     )
     across, down = F.col("across"), F.col("down")
     grids = materialize(counts.where((F.col("entries") > 1) & (across > 0) & (down > 0)))
@@ -46,10 +50,23 @@ def join_in_buckets(
         .withColumn("probing", F.col("probing") & (F.expr("tile div across") == row))
         .drop("across", "down")
     )
-    if details is not None:
-        tiled = tiled.join(details.hint("shuffle_merge"), "node")
-    grouped = tiled.withColumn("group", F.pmod(F.xxhash64("bucket", "tile"), F.lit(groups))).groupBy("group")
-    return grouped.applyInArrow(lambda tiles: verify(tiles), schema)
+    if details is None:
+        placed = tiled.withColumn("group", F.pmod(F.xxhash64("bucket", "tile"), F.lit(groups)))
+    else:
+        placed = _placed_with_details(tiled, details, groups)
+    return placed.groupBy("group").applyInArrow(lambda tiles: verify(tiles), schema)
+
+
+def _placed_with_details(tiled: DataFrame, details: DataFrame, groups: int) -> DataFrame:
+    """The entries in their `group`, to which a node's `details` travel once, however many entries it has there.
+
+    Near copies share many buckets. Those have the same `anchor`, so their tiles fall into the same group.
+    """
+    group = F.pmod(F.xxhash64("anchor", "tile"), F.lit(groups)).alias("group")
+    entry = F.struct(*tiled.drop("node", "anchor").columns)
+    visits = stage(tiled.groupBy("node", group).agg(F.collect_list(entry).alias("entries")))
+    arrived = join_stored(details, visits, ["node"]).repartition("group")
+    return arrived.select("group", *details.columns, F.inline("entries"))
 
 
 def slabs(tiles: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:

@@ -13,9 +13,10 @@ from recorte.llm.batches import list_array
 from recorte.llm.buckets import join_in_buckets, slabs
 from recorte.llm.cross_polytope import CrossPolytopeHash, finds
 from recorte.llm.vectors import as_matrix, is_finite
+from recorte.operators.bloom import BloomFilter
 from recorte.operators.graph import lowest_connected, lowest_reachable
 from recorte.operators.skew import join_lookup
-from recorte.workspace import materialize, stage
+from recorte.workspace import stage
 
 CONTENT = ["content_low", "content_high"]
 
@@ -39,27 +40,22 @@ def near_duplicates(
     is_usable = F.col("label").isNotNull() & is_finite(vector) & F.exists(vector, lambda value: value != 0)
     family = F.concat_ws(":", F.size(vector), F.col("label").cast("string"))
     content = {name: F.xxhash64(F.lit(name), family, vector) for name in CONTENT}
-    distinct = materialize(
+    nodes = stage(
         embeddings.where(is_usable)
         .select("vec_id", "label", "embedding")
         .withColumns({**content, "family": family})
         .groupBy(*CONTENT, "family", "embedding")
         .agg(F.min("vec_id").alias("rank"), F.count("*").alias("copies"))
+        .withColumn("node", F.monotonically_increasing_id())
     )
-    families = distinct.groupBy("family", F.size(vector).alias("width")).count()
-    width, rows = families.agg(F.max("width"), F.max("count")).first()
+    families = nodes.groupBy("family", F.size(vector).alias("width")).count()
+    width, rows, total = families.agg(F.max("width"), F.max("count"), F.sum("count")).first()
     hasher = CrossPolytopeHash.tuned(width or 1, rows or 0, threshold, miss_rate, probes, seed)
-    signed = distinct.withColumn("signature", F.lit(None).cast("array<long>")).schema
-    nodes = distinct.mapInArrow(partial(_sign, hasher=hasher), signed)
-    nodes = stage(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    entries = nodes.select("node", "family", F.posexplode("signature").alias("place", "code")).select(
-        "node",
-        F.floor(F.col("place") / hasher.probes).alias("table"),
-        F.xxhash64("family", F.floor(F.col("place") / hasher.probes), "code").alias("bucket"),
-        (F.col("place") % hasher.probes == 0).alias("indexed"),
-        F.lit(True).alias("probing"),
-    )
+    # Most probes ask for a bucket that is nobody's own. A filter of the owned ones ends them before any shuffle.
+    every_entry = _entries(nodes, hasher)
+    owned = BloomFilter(every_entry.where("indexed"), ["bucket"], (total or 0) * hasher.tables)
+    entries = stage(owned.reduce(every_entry))
     details = nodes.select("node", "family", "embedding", "copies")
     verify = partial(_verify, hasher=hasher, threshold=threshold)
     found = stage(join_in_buckets(entries, verify, "src long, dst long, links long", details))
@@ -81,6 +77,20 @@ def near_duplicates(
     )
 
 
+def _entries(nodes: DataFrame, hasher: CrossPolytopeHash) -> DataFrame:
+    """Each `bucket` that a `node` probes in each `table`. It is `indexed` in the first of them."""
+    schema = "node long, family string, signature array<long>"
+    signed = nodes.select("node", "family", "embedding").mapInArrow(partial(_sign, hasher=hasher), schema)
+    table = F.floor(F.col("place") / hasher.probes)
+    return signed.select("node", "family", F.posexplode("signature").alias("place", "code")).select(
+        "node",
+        table.alias("table"),
+        F.xxhash64("family", table, "code").alias("bucket"),
+        (F.col("place") % hasher.probes == 0).alias("indexed"),
+        F.lit(True).alias("probing"),
+    )
+
+
 def _scaled(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
     """The vectors, each scaled by a power of two, which changes no cosine and lets no square overflow."""
     vectors = as_matrix(embeddings, width, np.float64)
@@ -90,7 +100,8 @@ def _scaled(embeddings: pa.Array | pa.ChunkedArray, width: int) -> np.ndarray:
 def _sign(batches: Iterator[pa.RecordBatch], hasher: CrossPolytopeHash) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         codes = hasher.signatures(_scaled(batch["embedding"], hasher.dimensions))
-        yield batch.append_column("signature", list_array(codes.ravel(), np.arange(len(batch) + 1) * codes[0].size))
+        signatures = list_array(codes.ravel(), np.arange(len(batch) + 1) * codes[0].size)
+        yield batch.drop_columns("embedding").append_column("signature", signatures)
 
 
 def _first_meetings(
