@@ -69,6 +69,25 @@ def known(*names: str) -> Column:
     return functools.reduce(operator.and_, (F.col(name).isNotNull() for name in names))
 
 
+def equal_by_hash(left: Sequence[Column], right: Sequence[Column]) -> Column:
+    """Whether two keys of the same types are equal, stated so that a join looks rows up by one long, their hash.
+
+    A broadcast join on a long is faster than one on text. The keys are then compared exactly, but as a range,
+    since an equality would become a join key again.
+    """
+    exact = (mine.between(theirs, theirs) for mine, theirs in zip(left, right, strict=True))
+    return functools.reduce(operator.and_, exact, F.xxhash64(*left) == F.xxhash64(*right))
+
+
+def join_by_hash(rows: DataFrame, lookup: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The inner join on the columns in `key`, by `equal_by_hash` unless their types differ."""
+    if rows.select(*key).dtypes != lookup.select(*key).dtypes:
+        return rows.join(lookup, list(key))
+    theirs = {name: free_name(f"_{name}", [*rows.columns, *lookup.columns]) for name in key}
+    is_match = equal_by_hash([*map(column, key)], [*map(column, theirs.values())])
+    return rows.join(lookup.withColumnsRenamed(theirs), is_match).drop(*theirs.values())
+
+
 def sum_where(condition: Column, name: str) -> Column:
     """Aggregate: the sum of a column over the rows that meet `condition`, 0 if none does."""
     return F.sum(F.when(condition, F.col(name)).otherwise(0))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from recorte.errors import SettingsError
-from recorte.frames import local_frame, require_columns
+from recorte.frames import equal_by_hash, local_frame, require_columns
 from recorte.functions.codes import MUNICIPALITY_CODE, has_numeric_codes, is_municipality_code, municipality_code
 from recorte.functions.text import is_one_of, pipe_list, strip
 from recorte.operators.ranking import with_position
@@ -123,8 +123,8 @@ class Cohort:
 
     def route(self, records: DataFrame) -> DataFrame:
         """The records of the cohort, with their batch in a last column `lote`."""
-        matched = self._prefiltered(records).join(self._lookup(), municipality_code(records) == F.col("_member"))
-        return matched.drop("_member")
+        is_member = equal_by_hash([municipality_code(records)], [F.col("_member")])
+        return self._prefiltered(records).join(self._lookup(), is_member).drop("_member")
 
     def with_batch(self, records: DataFrame, name: str) -> DataFrame:
         """All `records`, with the batch of their code in a last column `name`; null if it is not in the cohort."""

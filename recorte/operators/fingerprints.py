@@ -1,24 +1,47 @@
 """Telling whether rows have changed, without keeping or shuffling them."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.frames import column, is_hashable
 
+# Hashes are summed in three limbs, since longs add much faster than decimals. That is exact for 2^41 rows a period.
+LIMB_BITS = 22
+
 
 def row_digest(rows: DataFrame) -> Column:
     """A hash of a whole row that can be summed without overflow. A null counts as if its column were absent."""
+    return _row_hash(rows).cast("decimal(20, 0)")
+
+
+def _row_hash(rows: DataFrame) -> Column:
     fields = []
     for name, kind in sorted(rows.dtypes):
         value = column(name) if is_hashable(kind) else F.to_json(column(name))
         fields.append(F.when(value.isNotNull(), F.xxhash64(F.lit(name), value)))
-    return F.xxhash64(*fields).cast("decimal(20, 0)")
+    return F.xxhash64(*fields)
 
 
-def period_fingerprints(rows: DataFrame, period: Column) -> dict[str, list[int]]:
-    """For each `period`, the count of its rows and the sum of their digests, which no order of them changes."""
-    totals = rows.groupBy(period).agg(F.count("*"), F.sum(row_digest(rows)))
-    return {label: [count, int(digest)] for label, count, digest in totals.collect()}
+def period_fingerprints(rows: DataFrame, period: Column, columns: Sequence[str]) -> dict[str, list[int]]:
+    """For each `period`, the count of its rows and the sum of their digests, which no order of them changes.
+
+    The rows are grouped by the `columns` that the period is made of, so that its label is not formatted for each.
+    """
+    digest, mask = F.col("_digest"), (1 << LIMB_BITS) - 1
+    amounts = {
+        "_rows": F.lit(1),
+        "_low": digest.bitwiseAND(mask),
+        "_middle": F.shiftright(digest, LIMB_BITS).bitwiseAND(mask),
+        "_high": F.shiftright(digest, 2 * LIMB_BITS),
+    }
+    groups = rows.select(*columns, _row_hash(rows).alias("_digest")).groupBy(*columns)
+    sums = groups.agg(*(F.sum(amount).alias(name) for name, amount in amounts.items())).where(F.col("_rows") > 0)
+    return {
+        label: [count, low + (middle << LIMB_BITS) + (high << 2 * LIMB_BITS)]
+        for label, count, low, middle, high in sums.groupBy(period).sum(*amounts).collect()
+    }
 
 
 def carried_over(fingerprints: dict[str, list[int]], earlier: dict[str, dict], folder: str) -> dict[str, dict]:

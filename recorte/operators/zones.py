@@ -2,12 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from recorte.frames import join_by_hash
 from recorte.operators.ranking import with_running_total
 from recorte.operators.skew import join_lookup, join_stored
-from recorte.workspace import materialize
+from recorte.workspace import as_lookup, materialize
 
 BLOCK_ROWS = 500
 BLOCKS_PER_ARRAY = 1 << 14
@@ -41,6 +42,23 @@ def zone_map(counts: DataFrame, group: Sequence[str], block_rows: int = BLOCK_RO
     )
 
 
+def edge_counts(rows: DataFrame, group: Sequence[str], file_order: Column, block_rows: int = BLOCK_ROWS) -> DataFrame:
+    """Counts for `zone_map`, about two for each block, of rows that are stored in the order of their `key`.
+
+    `rows` have a `file` and their number in it as `row`, from 0; `file_order` sorts the files of a group, which may not
+    be null. Only the rows at either end of a block or a file are kept, and the first after the null keys. Each has as
+    `linhas` the rows from it to the next. So blocks and files keep their sizes and ranges, and no key is shuffled.
+    """
+    file, row, size, nulls = [*group, "file"], F.col("row"), F.col("size"), F.col("nulls")
+    files = rows.groupBy(*file).agg(F.count("*").alias("size"), F.count_if(F.col("key").isNull()).alias("nulls"))
+    files = files.withColumn("offset", F.sum(size).over(Window.partitionBy(*group).orderBy(file_order)) - size)
+    first = row - (F.col("offset") + row) % block_rows
+    edges = [F.lit(0), first, first + block_rows - 1, first + block_rows, nulls, size - 1, size]
+    following = F.least(*(F.when(edge > row, edge) for edge in edges))
+    kept = join_by_hash(rows, as_lookup(files), file).where(row.isin(*edges))
+    return kept.select(*file, "key", (following - row).alias("linhas"))
+
+
 def spanning(zones: DataFrame, keys: DataFrame) -> DataFrame:
     """Each zone with each `key` of the stored table `keys` that lies from its `min_key` to its `max_key`, as text.
 

@@ -83,7 +83,8 @@ class CompanyBuckets:
         if about and state and state == about["state"]:
             return about
         rows = lookup.narrowed(sources.table(lookup.table))
-        columns, fingerprints = rows.schema.toNullable().toDDL(), period_fingerprints(rows, _period(lookup))
+        columns = rows.schema.toNullable().toDDL()
+        fingerprints = period_fingerprints(rows, _period(lookup), SNAPSHOTS.columns if lookup.is_dated else ())
         if not about or about["columns"] != columns:
             buckets = max([MIN_BUCKETS, *(math.ceil(count / ROWS_PER_BUCKET) for count, _ in fingerprints.values())])
             about = {"name": _unused_name(lookup), "columns": columns, "buckets": buckets, "periods": {}, "apart": {}}
@@ -95,7 +96,8 @@ class CompanyBuckets:
         apart = {name: digests for name, digests in about["apart"].items() if name in in_use}
         about = about | {"name": _unused_name(lookup), "state": state, "periods": periods, "apart": apart}
         if folder in in_use:
-            due = rows.withColumn("periodo", _period(lookup)).where(is_one_of("periodo", _periods_in(about, folder)))
+            due = rows.where(SNAPSHOTS.among(_periods_in(about, folder))) if lookup.is_dated else rows
+            due = due.withColumn("periodo", _period(lookup))
             if digests := hot_digests(due, TAX_KEY):
                 apart[folder], is_apart = digests, key_digest(TAX_KEY).isin(digests)
                 write_parquet(due.where(is_apart), self._path(folder, lookup, "apart"), ["periodo"])

@@ -1,10 +1,12 @@
 """How this package writes Parquet."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from recorte.sinks.ranges import by_key_range
+
 ROWS_PER_FILE = 2_000_000
 
 OPTIONS = {
@@ -36,10 +38,28 @@ def write_parquet(rows: DataFrame, folder: str, partition_by: Sequence[str] = ()
     rows.write.partitionBy(*partition_by).options(**options).parquet(folder)
 
 
-def write_clustered(rows: DataFrame, folder: str, partition_by: Sequence[str], key: str, order: Column) -> None:
+def write_clustered(
+    rows: DataFrame,
+    folder: str,
+    partition_by: Sequence[str],
+    key: str,
+    order: Column,
+    sizes: Mapping[str, int] | None = None,
+) -> None:
     """`write_parquet`, such that within a partition each file holds one range of `key`, sorted by `order`.
 
     The ranges are of equal rows. A hot key fills several, among which it is divided by where its rows were read.
+
+    For a stored table with at most one partition column, pass the rows of each of its values as `sizes`, or all rows
+    under any one name. The table is then decoded once instead of twice, and the ranges have a bounded size.
     """
-    ranges = rows.repartitionByRange(*map(F.col, partition_by), order, F.spark_partition_id())
+    if sizes:
+        ranges = by_key_range(rows, F.col(*partition_by) if partition_by else F.lit(*sizes), order, sizes)
+    else:
+        ranges = rows.repartitionByRange(*map(F.col, partition_by), order, F.spark_partition_id())
     write_parquet(ranges.sortWithinPartitions(*partition_by, order), folder, partition_by, key)
+
+
+def written_order(name: Column) -> Column:
+    """What sorts the files of one write and partition as their rows came: the numbers of task and file in a `name`."""
+    return F.array(*(F.regexp_extract(name, r"^part-([0-9]+)-.*c([0-9]+)\.", group).cast("int") for group in (1, 2)))

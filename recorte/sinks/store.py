@@ -21,7 +21,7 @@ from pyspark.sql.types import IntegerType, StringType, StructType
 
 from recorte.datasets import CONTROL_FOLDER, DATASETS, Dataset
 from recorte.errors import MisplacedWarning, StoreError
-from recorte.frames import column, empty_frame, make_room, union_all
+from recorte.frames import column, empty_frame, join_by_hash, make_room, union_all
 from recorte.functions.codes import municipality_code
 from recorte.functions.exact import as_declared, union_exactly
 from recorte.functions.names import batch_in_name, cell_name, period_in_name
@@ -264,8 +264,11 @@ class Store:
         pieces = cells.where(F.col("linhas") > 0).select(*CELL, F.ceil(F.col("linhas") / per_task).alias("_pieces"))
         # Small cells cost by the file, not by the byte, so the number of tasks is not left to adaptive execution.
         tasks = max(self.spark.sparkContext.defaultParallelism, 2 * math.ceil(rows / per_task))
-        is_hot = None if fits_broadcast(count) else hot_keys(records, CELL)
-        due = salted_join(records, broadcast_if_small(pieces, count), CELL, "inner", is_hot)
+        pieces = broadcast_if_small(pieces, count)
+        if fits_broadcast(count):
+            due = join_by_hash(records, pieces, CELL)
+        else:
+            due = salted_join(records, pieces, CELL, "inner", hot_keys(records, CELL))
         return due.repartition(tasks, *CELL, salt(F.col("_pieces"))).drop("_pieces")
 
     def _with_files(self, cells: DataFrame, folder: str) -> DataFrame:

@@ -25,9 +25,9 @@ from recorte.functions.codes import municipality_code
 from recorte.functions.periods import SNAPSHOTS, Grain
 from recorte.functions.text import is_one_of
 from recorte.operators.fingerprints import carried_over, period_fingerprints
-from recorte.operators.zones import BLOCK_ROWS, spanning, zone_map
+from recorte.operators.zones import BLOCK_ROWS, edge_counts, spanning, zone_map
 from recorte.sinks.editions import Editions
-from recorte.sinks.parquet import write_clustered, write_parquet
+from recorte.sinks.parquet import write_clustered, write_parquet, written_order
 from recorte.sources.filesystem import has_entry
 from recorte.sources.ledger import LedgeredSources
 from recorte.sources.tables import COMPANIES, TAX_REGIMES, Location, Sources
@@ -48,7 +48,11 @@ class Layout(NamedTuple):
 
     def columns(self) -> list[str]:
         """The columns that the table must have."""
-        return [self.key, *(self.grain.columns if self.grain else ())]
+        return [self.key, *self.period_columns()]
+
+    def period_columns(self) -> tuple[str, ...]:
+        """The columns that hold a row's period."""
+        return self.grain.columns if self.grain else ()
 
     def partition(self) -> Column:
         """A row's period as its folder is named."""
@@ -94,11 +98,13 @@ class Mirror:
             rows = require_columns(sources.table(table), layout.columns(), table)
             form = {"schema": rows.schema.jsonValue(), "block_rows": block_rows}
             kept = earlier._tables[table]["periods"] if earlier and earlier._tables[table]["form"] == form else {}
-            periods = carried_over(period_fingerprints(rows, layout.partition()), kept, name)
-            due = [label for label, period in periods.items() if period["folder"] == name]
-            changed = rows if len(due) == len(periods) else rows.where(layout.partition().isin(due))
-            copied = _copy(changed, table, editions.root, name) if due else empty_frame(spark, KEY_COUNTS)
-            return {"form": form, "periods": periods}, copied
+            periods = carried_over(period_fingerprints(rows, layout.partition(), layout.period_columns()), kept, name)
+            due = {label: period["fingerprint"][0] for label, period in periods.items() if period["folder"] == name}
+            about = {"form": form, "periods": periods}
+            if not due:
+                return about, empty_frame(spark, KEY_COUNTS)
+            changed = rows if len(due) == len(periods) else rows.where(layout.partition().isin(*due))
+            return about, _copy(changed, table, editions.root, name, due, block_rows)
 
         descriptions, copies = zip(*concurrently(spark, [partial(copy, table) for table in LAYOUTS]), strict=True)
         tables, counts = dict(zip(LAYOUTS, descriptions, strict=True)), materialize(union_all(copies))
@@ -200,17 +206,23 @@ def _lies_elsewhere(tables: Mapping[str, dict], edition: str) -> Column:
     return F.concat_ws("/", "tabela", F.coalesce("periodo", F.lit(NULL_PARTITION))).isin(elsewhere)
 
 
-def _copy(rows: DataFrame, table: str, root: str, edition: str) -> DataFrame:
-    """Copy rows of a table. Returns their `linhas` per `periodo`, `arquivo` and `key`, as read back from the copy."""
+def _copy(rows: DataFrame, table: str, root: str, edition: str, sizes: Mapping[str, int], block_rows: int) -> DataFrame:
+    """Copy rows of a table, whose periods have these `sizes`. Returns their `edge_counts`, read back from the copy."""
     layout, folder = LAYOUTS[table], f"{root}/{edition}/{table}"
     partition, key = free_name("periodo", rows.columns), layout.key_text(rows)
     if layout.grain:
-        write_clustered(rows.withColumn(partition, layout.grain.label()), folder, [partition], layout.key, key)
+        write_clustered(rows.withColumn(partition, layout.partition()), folder, [partition], layout.key, key, sizes)
     else:
         # Partitioning by a constant would make the writer drop the order of the keys.
-        write_clustered(rows, f"{folder}/{partition}={NULL_PARTITION}", [], layout.key, key)
+        write_clustered(rows, f"{folder}/{partition}={NULL_PARTITION}", [], layout.key, key, sizes)
 
     stored = rows.sparkSession.read.schema(StructType(list(rows.schema)).add(partition, "string")).parquet(folder)
-    file = F.substring_index(stored.metadataColumn("_metadata")["file_path"], "/", -4)
-    places = stored.select(F.lit(table), partition, file, key).toDF("tabela", "periodo", "arquivo", "key")
-    return places.groupBy(*places.columns).agg(F.count("*").alias("linhas"))
+    about, label = stored.metadataColumn("_metadata"), F.coalesce(partition, F.lit(NULL_PARTITION))
+    places = stored.select(label, about["file_name"], about["row_index"], key).toDF("label", "file", "row", "key")
+    return edge_counts(places, ["label"], written_order(F.col("file")), block_rows).select(
+        F.lit(table).alias("tabela"),
+        F.nullif("label", F.lit(NULL_PARTITION)).alias("periodo"),
+        F.concat(F.lit(f"{edition}/{table}/{partition}="), "label", F.lit("/"), "file").alias("arquivo"),
+        "key",
+        "linhas",
+    )

@@ -53,3 +53,18 @@ def recorded_jobs(spark: SparkSession) -> Iterator[list[int]]:
     tracker = context.statusTracker()
     last_stages = (max(tracker.getJobInfo(job).stageIds) for job in tracker.getJobIdsForGroup(group))
     tasks.extend(sorted(tracker.getStageInfo(stage).numTasks for stage in last_stages))
+
+
+@contextmanager
+def recorded_shuffles(spark: SparkSession) -> Iterator[list[int]]:
+    """A list that gets the rows that each stage of the block's Spark jobs wrote to a shuffle."""
+    context, group, rows = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield rows
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, status = context.statusTracker(), context._jsc.sc().statusStore()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    rows.extend(status.lastStageAttempt(stage).shuffleWriteRecords() for stage in stages if tracker.getStageInfo(stage))

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from recorte import workspace
+from recorte.frames import join_by_hash
 from recorte.operators import graph, sampling
 from recorte.operators.enrichment import COMPANY_ATTRIBUTES, TAX_ATTRIBUTES, enrich
 from recorte.operators.ranking import with_running_total
@@ -25,6 +26,16 @@ def test_running_totals_carry_over_from_bucket_to_bucket(spark):
     assert_same_rows(totals.select("g", "v", "w", "running_total", "group_total"), plain_windows)
 
 
+@pytest.mark.parametrize("kind", ["int", "long"])
+def test_a_join_by_hash_is_exact_even_if_hashes_collide(spark, monkeypatch, kind):
+    monkeypatch.setattr(F, "xxhash64", lambda *key: F.pmod(F.hash(*key), F.lit(2)).cast("long"))
+    keys = list(itertools.product(["a", "b", "", None], [1, 2, None]))
+    rows = frame(spark, "name string, number int, _name int", [(*key, 0) for key in keys * 2])
+    lookup = frame(spark, f"name string, number {kind}, value int", [(*key, n) for n, key in enumerate(keys[1:] * 2)])
+    expected = rows.join(lookup, ["name", "number"])
+    assert_same_rows(join_by_hash(rows, F.broadcast(lookup), ["name", "number"]), expected)
+
+
 @pytest.mark.parametrize("broadcast_rows", [0, 100])
 def test_enrichment_matches_the_same_snapshot_and_deduplicates_nothing(spark, monkeypatch, broadcast_rows):
     monkeypatch.setattr(workspace, "MAX_BROADCAST_ROWS", broadcast_rows)

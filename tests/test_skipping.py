@@ -16,16 +16,18 @@ from recorte.jobs.extract import cell_records, extract_dataset
 from recorte.jobs.project import Project
 from recorte.operators import zones
 from recorte.operators.cohort import Cohort
+from recorte.operators.fingerprints import period_fingerprints, row_digest
 from recorte.operators.periods import time_axis
 from recorte.plans.queries import batch_read_estimates
 from recorte.plans.sizing import cell_reads, estimate_bytes
 from recorte.settings import Settings
 from recorte.sinks.editions import Editions
+from recorte.sinks.parquet import OPTIONS
 from recorte.sinks.store import Store
 from recorte.sources.mirror import LAYOUTS, Mirror
 from recorte.sources.tables import COMPANIES, Sources
 from tests.comparison import assert_same_rows
-from tests.plans import recorded_jobs, scanned_rows
+from tests.plans import recorded_jobs, recorded_shuffles, scanned_rows
 from tests.tables import JAN, A, B, C, D, frame, rows_with, sources_of
 
 CODES = [str(3_500_000 + 2 * number) for number in range(200)]
@@ -38,6 +40,10 @@ def spoil_records(path) -> None:
     path.write_bytes(content[:4] + b"\xff" * (len(content) - footer - 4) + content[-footer:])
 
 
+def nulls_first(key: str | None) -> tuple:
+    return key is not None, key
+
+
 def test_one_municipality_is_a_small_share_of_reading_a_nationwide_store(spark, tmp_path):
     code = (3_500_000 + 2 * (F.col("id") % 200)).cast("string").alias("id_municipio")
     links = spark.range(200_000, numPartitions=1).select(F.lit(2020).alias("ano"), code, "id")
@@ -151,6 +157,54 @@ def test_an_update_copies_only_the_periods_that_changed_and_leaves_open_readers_
     assert_same_rows(newer.read(LINKS.table, keys=[A]).select("ano"), [(None,), (2021,)])
 
 
+@pytest.mark.parametrize("block_rows", [1, 7])
+def test_a_period_is_cut_into_bounded_ranges_and_catalogued_across_them(spark, tmp_path, monkeypatch, block_rows):
+    monkeypatch.setattr("recorte.sinks.ranges.MAX_RANGE_ROWS", 100)
+    monkeypatch.setitem(OPTIONS, "maxRecordsPerFile", 90)
+    keys = [None] * 230 + [""] * 3 + [CODES[50]] * 350 + CODES + ["\x00", "\x02", "é", "\uffff", "\U0001f600"]
+    random.Random(3).shuffle(keys)
+    by_year = {2020: keys, 202: keys[:120], None: keys[:5]}
+    rows = [(year, key, 1) for year, own in by_year.items() for key in own]
+    links = frame(spark, "ano int, id_municipio string, _range int", rows).repartition(12)
+    mirror = Mirror.update(sources_of(spark).replacing(LINKS.table, links), str(tmp_path), block_rows)
+    assert_same_rows(mirror.read(LINKS.table), rows)
+
+    def span(stretch: list) -> tuple:
+        filled = [key for key in stretch if key is not None]
+        return min(filled, default=None), max(filled, default=None)
+
+    blocks = [
+        (LINKS.table, year and str(year), number, len(block), block.count(None), *span(block))
+        for year, own in by_year.items()
+        for number, block in enumerate(itertools.batched(sorted(own, key=nulls_first), block_rows), start=1)
+    ]
+    assert_same_rows(mirror.catalogue(), blocks)
+    parts = mirror.parts().where("periodo = '2020'").orderBy("arquivo").collect()
+    held = [pq.ParquetFile(tmp_path / part.arquivo).read()["id_municipio"].to_pylist() for part in parts]
+    assert [(part.linhas, part.min_key, part.max_key) for part in parts] == [(len(own), *span(own)) for own in held]
+    assert list(itertools.chain(*held)) == sorted(keys, key=nulls_first)
+    tasks = itertools.groupby(parts, lambda part: part.arquivo.rpartition(".c")[0])
+    assert max(sum(part.linhas for part in own) for _, own in tasks) <= 200
+
+
+def test_mirroring_shuffles_the_rows_once_and_their_keys_not_again(spark, tmp_path):
+    key = F.lpad((F.col("id") * 7_919 % 60_000).cast("string"), 8, "0").alias("cnpj_basico")
+    sources = sources_of(spark).replacing(COMPANIES, spark.range(60_000).select(F.lit(JAN).alias("data"), key))
+    with recorded_shuffles(spark) as shuffled:
+        mirror = Mirror.update(sources, str(tmp_path))
+    assert 60_000 <= sum(shuffled) <= 1.1 * 60_000
+    blocks = [(number + 1, 500, f"{500 * number:08d}", f"{500 * number + 499:08d}") for number in range(120)]
+    assert_same_rows(mirror.catalogue().select("block", "linhas", "min_key", "max_key"), blocks)
+
+
+def test_a_fingerprint_is_the_exact_sum_of_the_digests_of_a_period(spark):
+    rows = spark.range(1_000).select(F.nullif(F.col("id") % 7 / 2, F.lit(3.0)).alias("ano"), "id")
+    year = LINKS.grain.label()
+    totals = rows.groupBy(year).agg(F.count("*"), F.sum(row_digest(rows))).collect()
+    assert period_fingerprints(rows, year, ["ano"]) == {label: [count, int(total)] for label, count, total in totals}
+    assert period_fingerprints(rows.where("id < 0"), F.lit("all"), []) == {}
+
+
 def test_a_zone_map_cuts_hot_and_null_keys_into_blocks(spark, monkeypatch, small_tasks):
     monkeypatch.setattr(zones, "BLOCKS_PER_ARRAY", 2)
     counts = [(None, None, 4), (None, "b", 6), (None, "b", 5), (None, "", 1), (None, "c", 1), ("x", "a", 3)]
