@@ -46,18 +46,19 @@ def extract_stores(sources: Sources, stores: DataFrame, files: DataFrame, pool:
     is_written = F.col("outcome") == WRITTEN
 
     earlier, run = latest_entries(pool.log(PIECES), PIECE), PoolRun(pool)
-    wanted = _wanted_pieces(stores, cells.where(is_written), members, axes).join(earlier, PIECE, "left")
-    due = materialize(wanted.where(F.col("afresh") | (F.coalesce("linhas", F.lit(0)) == 0)).select(*PIECE))
+    wanted = materialize(_wanted_pieces(stores, cells.where(is_written), members, axes).join(earlier, PIECE, "left"))
+    is_due = F.col("afresh") | (F.coalesce("linhas", F.lit(0)) == 0)
+    due = wanted.where(is_due).select(*PIECE)
     counts = concurrently(sources.spark, [partial(_pool_dataset, sources, dataset, due, run) for dataset in DATASETS])
     pieces = materialize(due.join(union_all(counts), PIECE, "left").fillna(0, "linhas"))
 
-    in_force = earlier.drop(RUN).join(due, PIECE, "left_anti").unionByName(pieces).join(wanted, PIECE, "left_semi")
+    in_force = wanted.where(~is_due).select(*PIECE, "linhas").unionByName(pieces)
     pooled = presence.with_presence(members.drop("present", "absent"), presence.presence_bitmaps(in_force, axes))
     batches = pooled.groupBy(*BATCH_WORD).agg(
         presence.rows_by_bit(axes).alias("rows"), F.sort_array(F.collect_list("id_municipio")).alias("municipios")
     )
     logged = {"linhas": F.when(is_written, F.get("rows", F.col("bit"))), MISSING: F.when(is_written, F.col(MISSING))}
-    cells = cells.join(materialize(batches), BATCH_WORD).withColumns(logged)
+    cells = materialize(cells.join(batches, BATCH_WORD).withColumns(logged).drop("rows", "word", "bit"))
     entries = cells.where(is_written).withColumn("timestamp_utc", F.current_timestamp())
     run.commit({CELLS: entries, PIECES: pieces, PROBLEMS: problems})
     return cells.select(*FLEET_CELL, "outcome", "linhas", MISSING)

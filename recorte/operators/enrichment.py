@@ -8,15 +8,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from recorte.datasets import REGISTRY
-from recorte.frames import column, known, make_room, require_columns
+from recorte.frames import column, free_name, known, make_room, require_columns
 from recorte.functions.periods import SNAPSHOTS
 from recorte.operators.bloom import BloomFilter
-from recorte.operators.skew import fair_share, hot_keys, salted_join
+from recorte.operators.skew import hot_keys, rows_per_task, salted_join, share_salt
 from recorte.sources.tables import COMPANIES, TAX_REGIMES
 from recorte.workspace import fits_broadcast, materialize
 
 COMPANY_KEY = ["cnpj_basico", "data"]
 TAX_KEY = ["cnpj_basico"]
+# Joined by company, a row is compared with each snapshot of its company. This bounds those comparisons.
+MAX_COMPARED_SNAPSHOTS = 256
 
 # The attributes that an enriched establishment gains, in the order of their columns.
 COMPANY_ATTRIBUTES = [
@@ -70,14 +72,22 @@ def company_keys(establishments: DataFrame) -> DataFrame:
     return establishments.where(known(*COMPANY_KEY)).select(*COMPANY_KEY).distinct()
 
 
-def add_attributes(rows: DataFrame, tables: Mapping[Lookup, DataFrame], is_hot: Column | None = None) -> DataFrame:
+def add_attributes(
+    rows: DataFrame, tables: Mapping[Lookup, DataFrame], is_hot: Column | None = None, by_company: bool = False
+) -> DataFrame:
     """Add the attributes from each of `tables` in turn. No match gives nulls; several multiply the row.
 
     The companies for which `is_hot` holds are salted, and so are those that a table repeats, from its join on.
+    With `by_company`, `tables` are both national ones, and `rows` are shuffled once for the two. That takes keys of the
+    same types on all sides, and a company table without hot keys; otherwise each join has its own shuffle.
     """
+    tables = {lookup: lookup.narrowed(table) for lookup, table in tables.items()}
+    repeated = {lookup: hot_keys(table, lookup.key) for lookup, table in tables.items()}
+    same_types = all(rows.select(*each.key).dtypes == table.select(*each.key).dtypes for each, table in tables.items())
+    if by_company and same_types and repeated[COMPANY_LOOKUP] is None:
+        return _join_by_company(rows, tables[COMPANY_LOOKUP], tables[TAX_LOOKUP], is_hot, repeated[TAX_LOOKUP])
     for turn, (lookup, table) in enumerate(tables.items(), start=1):
-        rows, table = make_room(rows, lookup.attributes), lookup.narrowed(table)
-        is_repeated = hot_keys(table, lookup.key)
+        rows, is_repeated = make_room(rows, lookup.attributes), repeated[lookup]
         rows = lookup.in_order(rows, salted_join(rows, table, lookup.key, "left", is_hot, is_repeated))
         if is_repeated is not None and turn < len(tables):
             is_multiplied = hot_keys(table, TAX_KEY)
@@ -85,6 +95,25 @@ def add_attributes(rows: DataFrame, tables: Mapping[Lookup, DataFrame], is_hot:
     return rows
 
 
+def _join_by_company(
+    rows: DataFrame, companies: DataFrame, tax_regimes: DataFrame, is_hot: Column | None, is_repeated: Column | None
+) -> DataFrame:
+    """Both left joins on the same key, the company and its salt, so that the second needs no shuffle of `rows`."""
+    attributes = [*COMPANY_ATTRIBUTES, *TAX_ATTRIBUTES]
+    rows, key = make_room(rows, attributes), TAX_KEY
+    own = rows.columns
+    if is_hot is not None:
+        key = [*key, free_name("_piece", own)]
+        rows, (companies, tax_regimes) = share_salt(rows, [companies, tax_regimes], is_hot, key[-1])
+    theirs = {name: free_name(f"_company_{name}", own) for name in [*key, "data"]}
+    # As an equality the snapshot would become a join key, and Spark partitions by all of those.
+    same_snapshot = F.col("data").between(F.col(theirs["data"]), F.col(theirs["data"]))
+    same_company = [F.col(name) == F.col(theirs[name]) for name in key]
+    rows = rows.join(companies.withColumnsRenamed(theirs), [*same_company, same_snapshot], "left")
+    joined = salted_join(rows.drop(*theirs.values()), tax_regimes, key, "left", hot_right=is_repeated)
+    return joined.select(*map(column, own), *attributes)
+
+
 def add_company(establishments: DataFrame, companies: DataFrame, is_chain: Column | None = None) -> DataFrame:
     """Add the company as of the same snapshot, never another. No match gives nulls; several multiply the row."""
     return add_attributes(establishments, {COMPANY_LOOKUP: companies}, is_chain)
@@ -108,7 +137,7 @@ class CompanyCensus:
 
     def is_chain(self) -> Column | None:
         """Whether a row's company, or the lack of one, has too many rows for one task. None if no company has."""
-        limit = fair_share(self.keys.sparkSession, sum(snapshot.rows for snapshot in self._snapshots))
+        limit = rows_per_task(self.keys.sparkSession, sum(snapshot.rows for snapshot in self._snapshots))
         if sum(snapshot.most for snapshot in self._snapshots) <= limit:
             return None
         company = F.coalesce(F.col("cnpj_basico").cast("string"), F.lit(""))
@@ -136,10 +165,11 @@ def enrich(establishments: DataFrame, companies: DataFrame, tax_regimes: DataFra
     """The establishments' own columns followed by the six company and six tax attributes.
 
     Only their snapshots of the companies are read, and both national tables are cut down to the companies at hand
-    before anything is shuffled. The rows of a large chain are joined in many tasks, and so are those of a key that a
-    national table repeats very often.
+    before anything is shuffled. The establishments are shuffled once for both joins. The rows of a large chain are
+    joined in many tasks, and so are those of a key that a national table repeats very often.
     """
     census = CompanyCensus(establishments)
     tables = zip(LOOKUPS, (companies, tax_regimes), strict=True)
     reduced = {lookup: census.reduce(table, lookup) for lookup, table in tables}
-    return add_attributes(establishments, reduced, census.is_chain())
+    by_company = len(census.labels) <= MAX_COMPARED_SNAPSHOTS
+    return add_attributes(establishments, reduced, census.is_chain(), by_company)

@@ -63,6 +63,14 @@ def _deal_and_repeat(dealt: DataFrame, repeated: DataFrame, is_hot: Column, name
     return dealt.withColumn(name, F.when(is_hot, piece).otherwise(0)), repeated.withColumn(name, every_piece)
 
 
+def share_salt(
+    rows: DataFrame, tables: Sequence[DataFrame], is_hot: Column, name: str
+) -> tuple[DataFrame, list[DataFrame]]:
+    """Salt `rows` once, in the column `name`, so that one shuffle of them serves their joins with all `tables`."""
+    dealt, repeated = zip(*(_deal_and_repeat(rows, table, is_hot, name) for table in tables), strict=True)
+    return dealt[0], list(repeated)
+
+
 def salted_join(
     left: DataFrame,
     right: DataFrame,

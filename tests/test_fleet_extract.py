@@ -9,7 +9,7 @@ from recorte.plans import queries as plans
 from recorte.quality import queries as quality
 from recorte.sinks.pool import FILES, PROBLEMS, Pool
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.plans import executed_nodes
+from tests.plans import executed_nodes, shuffled_rows
 from tests.tables import JAN, JUN, A, B, C, frame, parquet_bytes, rows_with, sources_of
 
 STORE = "id_acervo lista_municipios lote_tamanho validacao_municipios competencia_final sobrescrever"
@@ -75,6 +75,11 @@ def test_each_store_gets_as_far_as_it_would_alone_and_shared_records_are_stored_
     assert_same_rows(pool.read(2, LINKS, period="2020").select("lote", "idade"), [(1, 30), (2, 1)])
 
 
+def test_the_cells_that_were_logged_are_returned_without_another_join(spark, tmp_path, session_option):
+    session_option("spark.sql.autoBroadcastJoinThreshold", -1)
+    assert shuffled_rows(fleet_run(spark, Pool(spark, str(tmp_path)), 30), "id_acervo") == []
+
+
 def test_the_command_line_extracts_for_the_stores_in_a_folder(spark, lake, tmp_path, capsys):
     store = tmp_path / "stores/7"
     (store / LINKS.folder).mkdir(parents=True)

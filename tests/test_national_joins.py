@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from recorte.operators import bloom
+from recorte.operators import bloom, enrichment
 from recorte.operators.bloom import BloomFilter, Shape, bloom_semi_join, semi_join
 from recorte.operators.enrichment import add_company, add_tax_regime, enrich
 from recorte.sinks.company_buckets import CompanyBuckets
@@ -100,6 +100,31 @@ def test_an_enrichment_of_too_many_companies_to_broadcast_still_drops_the_others
     assert_same_rows(enriched, plainly_enriched(establishments, sources))
 
 
+@pytest.mark.parametrize("chain", [[], ["4"] * 600], ids=["even", "with a chain"])
+def test_an_enrichment_shuffles_the_establishments_once(spark, chain):
+    sources = sources_of(spark, **national_rows(60))
+    establishments = establishments_of(spark, [*chain, *map(str, range(70)), None])
+    enriched = enrich(establishments, sources.companies, sources.tax_regimes)
+    assert shuffled_rows(enriched, "unit") == [len(chain) + 71]
+    assert_same_rows(enriched, plainly_enriched(establishments, sources))
+
+
+@pytest.mark.parametrize(("kind", "snapshots"), [("string", 2), ("string", 1), ("long", 2)])
+def test_null_and_repeated_keys_are_enriched_as_by_plain_joins(spark, monkeypatch, kind, snapshots):
+    monkeypatch.setattr(enrichment, "MAX_COMPARED_SNAPSHOTS", snapshots)
+    keys = [(JAN, "1"), (JAN, "1"), (JUN, "1"), (None, "1"), (JUN, "2"), (JAN, None), (None, None)]
+    companies = [{"data": day, "cnpj_basico": key, "porte": "1"} for day, key in keys if day != JUN]
+    sources = sources_of(spark, cnpj_empresas=companies, cnpj_simples=[{"cnpj_basico": "1", "opcao_mei": 1}] * 3)
+    establishments = frame(spark, "data date, cnpj_basico string", keys).withColumns(
+        {"cnpj_basico": F.col("cnpj_basico").cast(kind), "porte": F.lit("own"), "_company_data": F.lit(0)}
+    )
+    enriched, expected = enrich(establishments, sources.companies, sources.tax_regimes), Counter()
+    expected.update({(JAN, "1", 1): 12, (JUN, None, 1): 3, (None, None, 1): 3})
+    expected.update([(JUN, None, None), (JAN, None, None), (None, None, None)])
+    assert_same_rows(enriched.select("data", "porte", "opcao_mei"), list(expected.elements()))
+    assert enriched.schema == plainly_enriched(establishments, sources).schema
+
+
 def test_buckets_serve_a_later_run_without_an_exchange_until_their_source_changes(spark, tmp_path):
     folder, root = folder_of(tmp_path, **national_rows(300)), tmp_path / "d'água e sal"
     establishments = establishments_of(spark, [*map(str, range(50)), "7", "unknown", None])
