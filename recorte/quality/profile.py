repeated_records: shuffle whole rows only where their hash repeats

Symptom: Counting exact copies shuffled 323 MB for 0.09 GB of input.
Evidence: Grouping by all columns merged almost nothing before the shuffle: 2,391,508 of 2,410,543 employment links went through it whole, 147 MB.
Fix: Count row hashes first, then compare in all columns only the rows that pass a Bloom filter, of bounded size, of the repeated hashes. Collisions change no figure.
Effect: at 1 GB of input CPU 415 -> 369 s, shuffle 3.33 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.91 -> 1.82 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 503 -> 235 MB; at 6 GB of input CPU 2358 -> 1336 s, shuffle 18.92 -> 3.88 GB, spill 5.41 -> 0.00 GB, read 5.46 -> 10.93 GB, longest task 43 -> 12 s, peak JVM execution memory of a task 1074 -> 638 MB; with hot keys, at 1 GB of input CPU 450 -> 385 s, shuffle 3.32 -> 0.63 GB, spill 0.00 -> 0.00 GB, read 0.90 -> 1.80 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 503 -> 235 MB.

@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from recorte.datasets import DATASETS, Dataset
-from recorte.frames import column, free_name, make_room, sum_where
+from recorte.frames import column, free_name, hashable_columns, make_room, sum_where, union_all
 from recorte.functions.codes import is_municipality_code, municipality_code
 from recorte.functions.text import strip
+from recorte.operators.bloom import BloomFilter
 from recorte.sinks.versioned import VersionedTable
 from recorte.sources.tables import Sources
-from recorte.workspace import concurrently
+from recorte.workspace import concurrently, materialize
 
 ROUTABLE = "routable"
 
@@ -96,18 +97,37 @@ def column_profile(records: DataFrame, dataset: Dataset) -> DataFrame:
 
 
 def repeated_records(records: DataFrame, dataset: Dataset) -> DataFrame:
-    """Per period: rows, distinct rows, those of them that repeat, and the most copies of one row."""
-    copies = free_name("copies", records.columns)
-    summary = (
-        records.where(dataset.grain.is_known())
+    """Per period: rows, distinct rows, those of them that repeat, and the most copies of one row.
+
+    A row whose hash occurs once has no copy, so of most rows only the hash is shuffled. Those that pass a Bloom filter
+    of the repeated hashes are compared in all their columns, so a collision changes no figure.
+    """
+    period = dataset.grain.columns
+    digest, copies = free_name("digest", records.columns), free_name("copies", records.columns)
+    hashed = records.where(dataset.grain.is_known()).withColumn(digest, F.xxhash64(*hashable_columns(records)))
+    # The hashes that occur once are added up in one row for each period, whose digest is null.
+    tallies = materialize(
+        hashed.groupBy(*period, digest)
+        .count()
+        .groupBy(*period, F.when(F.col("count") > 1, F.col(digest)).alias(digest))
+        .agg(F.sum("count").alias("linhas"))
+    )
+    shared = tallies.where(F.col(digest).isNotNull())
+    repeated = (
+        BloomFilter(shared, [digest], shared.count())
+        .reduce(hashed)
         .groupBy(*map(column, records.columns))
         .agg(F.count("*").alias(copies))
-        .groupBy(*dataset.grain.columns)
+        .where(F.col(copies) > 1)
+    )
+    summary = (
+        union_all([tallies.drop(digest), repeated.select(*period, copies)])
+        .groupBy(*period)
         .agg(
-            F.sum(copies).alias("linhas"),
-            F.count("*").alias("distinct_rows"),
-            F.count_if(F.col(copies) > 1).alias("repeated_rows"),
-            F.max(copies).alias("max_copies"),
+            F.sum("linhas").alias("linhas"),
+            (F.sum("linhas") - F.coalesce(F.sum(F.col(copies) - 1), F.lit(0))).alias("distinct_rows"),
+            F.count(copies).alias("repeated_rows"),
+            F.coalesce(F.max(copies), F.lit(1)).alias("max_copies"),
         )
     )
     return _by_period(summary, dataset)

@@ -5,6 +5,7 @@ from recorte.quality.profile import quarantine_unroutable
 from recorte.sinks.versioned import VersionedTable
 from recorte.sources.tables import Sources
 from tests.comparison import assert_same_rows
+from tests.plans import shuffled_rows
 from tests.tables import JAN, JUN, A, B, C, instant, rows_with
 
 NAN = float("nan")
@@ -83,6 +84,23 @@ def test_copies_are_equal_also_in_null_and_nan(lake):
     assert_same_rows(found, [("vinculos", "2020", 6, 3, 2, 3), ("vinculos", "2021", 1, 1, 0, 1)])
 
 
+def test_rows_with_one_hash_are_copies_only_if_they_are_equal(lake):
+    # Spark's hash skips nulls, so it cannot tell in which of two columns a value stands.
+    rows = [(2020, "1", None, 1.0), (2020, None, "1", 1.0), (2021, "", "", 0.0), (2021, "", "", -0.0)]
+    links = rows_with("ano sexo cbo_2002 tempo_emprego", *rows, *[(2022, None, None, None)] * 4)
+    assert_same_rows(
+        queries.repeated_records(*lake(rais_vinculos=links)).drop("tipo"),
+        [("2020", 2, 2, 0, 1), ("2021", 2, 1, 1, 2), ("2022", 4, 1, 1, 4)],
+    )
+
+
+def test_rows_without_a_copy_are_not_shuffled_whole(lake):
+    links = rows_with("ano idade", *((2020, number) for number in [*range(2_000), *range(10)]))
+    found = queries.repeated_records(*lake(rais_vinculos=links))
+    assert 10 <= sum(shuffled_rows(found, "idade")) < 100
+    assert_same_rows(found, [("vinculos", "2020", 2_010, 2_000, 10, 2)])
+
+
 def test_matches_multiply_and_repeated_keys_may_conflict(lake):
     tables = lake(
         cnpj_estabelecimentos=rows_with(
