@@ -83,8 +83,8 @@ class _Frontier:
 
     def only(self, wanted: np.ndarray) -> "_Frontier":
         *of_ranges, term, band = vars(self).values()
-        theirs = np.repeat(wanted, self.paths)
-        return _Frontier(*(values[wanted] for values in of_ranges), term[theirs], band[theirs])
+        theirs, kept = np.repeat(wanted, self.paths), np.flatnonzero(wanted)
+        return _Frontier(*(values[kept] for values in of_ranges), term[theirs], band[theirs])
 
     @staticmethod
     def joined(*parts: "_Frontier") -> "_Frontier":
@@ -139,7 +139,11 @@ class Treap:
             opened = frontier.only(is_next)
             halves = [self._descend(opened, side, rows, weights, board, width) for side in (0, 1)]
             frontier = _Frontier.joined(frontier.only(is_open & ~is_next), *halves)
-            needed = np.maximum(np.partition(board, width, axis=1)[:, width], 1)
+            # The k-th best score rises only once k scores exceed it, and matters only while ranges are left.
+            searching = np.flatnonzero(np.bincount(frontier.query))
+            ahead = (board > needed[:, None])[searching].sum(axis=1, dtype=np.int32)
+            rising = searching[ahead >= rivals.shape[1]]
+            needed[rising] = np.partition(board[rising], width, axis=1)[:, width]
         return board[:, :width]
 
     def _descend(
@@ -148,22 +152,22 @@ class Treap:
         """The left or right halves of `ranges`. The points that the paths meet in their own rows go on the `board`."""
         cell = self._sides[side].take(ranges.band)
         arrived = np.flatnonzero(cell > 0)
-        cell, term = cell[arrived].astype(np.intp), ranges.term[arrived]
+        cell, term = cell.take(arrived).astype(np.intp), ranges.term.take(arrived)
         offsets = np.searchsorted(arrived, offsets_of(ranges.paths))
-        row, shift = rows[term], ranges.shift - 1
+        row, shift, paths = rows.take(term), ranges.shift - 1, np.diff(offsets)
         self.cells_visited += len(cell)
 
-        met = np.flatnonzero(self.rows[cell] == row)
-        origin = ranges.query * board.shape[1]
-        places = origin[np.searchsorted(offsets, met, "right") - 1] + self.columns[cell[met]]
-        np.add.at(board.reshape(-1), places, weights[term[met]] * self.impacts[cell[met]])
+        met = np.flatnonzero(self.rows.take(cell) == row)
+        origin, weight, point = ranges.query * board.shape[1], weights.take(term), cell.take(met)
+        places = np.repeat(origin, paths).take(met) + self.columns.take(point)
+        np.add.at(board.reshape(-1), places, weight.take(met) * self.impacts.take(point))
 
-        band = 2 * cell + (row >> np.repeat(np.maximum(shift - 1, 0), np.diff(offsets)) & 1)
-        hope = np.diff(offsets_of(weights[term] * self._ceilings[band])[offsets])
+        band = 2 * cell + (row >> np.repeat(np.maximum(shift - 1, 0), paths) & 1)
+        hope = np.diff(offsets_of(weight * self._ceilings.take(band))[offsets])
         first, bound, live = ranges.first + (side << shift), np.zeros_like(hope), hope > 0
         stop = np.minimum(first + (1 << shift), width)
         bound[live] = hope[live] + _maxima(board.reshape(-1), (origin + first)[live], (origin + stop)[live])
-        return _Frontier(ranges.query, first, shift, bound, np.diff(offsets), term, band)
+        return _Frontier(ranges.query, first, shift, bound, paths, term, band)
 
 
 def _leading(query: np.ndarray, bound: np.ndarray, is_open: np.ndarray) -> np.ndarray:

@@ -105,9 +105,14 @@ def split_terms(texts: pa.Array) -> tuple[pa.BinaryArray, np.ndarray]:
 
 
 def _count_terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The texts that have terms, and their terms, counted by where they begin without cutting them out."""
     for batch in slices(batches, "text"):
-        lengths = np.diff(split_terms(batch["text"])[1])
-        yield pa.record_batch({"documents": [np.count_nonzero(lengths)], "terms": [lengths.sum()]})
+        data, offsets = flat_bytes(batch["text"])
+        in_term = np.frombuffer(data.tobytes().translate(FOLDED), np.uint8) != ord(" ")
+        starts, begins = offsets[:-1][np.diff(offsets) > 0], in_term & ~np.roll(in_term, 1)
+        begins[starts] = in_term[starts]
+        documents = np.count_nonzero(np.logical_or.reduceat(in_term, starts))
+        yield pa.record_batch({"documents": [documents], "terms": [np.count_nonzero(begins)]})
 
 
 def _index(batches: Iterator[pa.RecordBatch], scoring: _Scoring, size: int) -> Iterator[pa.RecordBatch]:

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -82,6 +83,28 @@ def test_ranges_that_cannot_win_stay_unopened_and_the_grid_is_compressed():
     assert visited[0] < visited[1] / 5
 
 
+def test_scores_are_not_ranked_again_while_none_beats_the_rivals(monkeypatch):
+    ranked, partition = [], np.partition
+
+    def recorded(board, *args, **options):
+        ranked.append(len(board))
+        return partition(board, *args, **options)
+
+    monkeypatch.setattr(np, "partition", recorded)
+    treap = treap_of({(column % 2, column): 5 for column in range(64)})
+    scores = treap.best_columns(np.array([2]), np.arange(2), np.ones(2, np.int64), np.full((1, 3), 5))
+    assert scores.tolist() == [[5] * 64]
+    assert sum(ranked) == 0
+
+
+@given(st.lists(st.none() | st.text("aZ9é _\t\0", max_size=6), min_size=1))
+def test_terms_are_counted_within_each_text_also_if_it_is_null_empty_or_repeated(texts):
+    batch = pa.record_batch({"text": pa.array(texts, pa.string())})
+    (totals,) = next(lexical_search._count_terms([batch])).to_pylist()
+    lengths = [terms_of(text).total() for text in texts]
+    assert totals == {"documents": sum(map(bool, lengths)), "terms": sum(lengths)}
+
+
 def test_the_benchmark_items_find_what_scoring_every_document_finds(spark, tables):
     docs, items = table_rows(tables, "documents", "doc_id", "text"), table_rows(tables, "benchmark", "item_id", "text")
     assert_same_rows(queries.benchmark_search(spark, tables), ranked_by_hand(docs, items, 20))
